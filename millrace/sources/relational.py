@@ -1,0 +1,64 @@
+"""Whole and incremental scans of a table that is a Parquet dataset or lives in a database."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from millrace.sources.datasets import Dataset
+from millrace.storage import Journal
+
+
+def is_database(location: str) -> bool:
+    return location.startswith("jdbc:")
+
+
+def scan_table(
+    spark: SparkSession,
+    location: str,
+    table: Dataset,
+    time_column: str,
+    since: int | None = None,
+    until: int | None = None,
+) -> DataFrame:
+    """Rows with `since` <= time < `until`, both optional and in epoch microseconds.
+
+    The range is pushed down to the source. A JDBC URL is read in parallel slices of the time column.
+    """
+    limits = [(">=", since), ("<", until)]
+    conditions = [f"`{time_column}` {side} timestamp_micros({at}L)" for side, at in limits if at is not None]
+    in_range = " AND ".join(conditions) or "true"
+    if not is_database(location):
+        columns = StructType.fromDDL(table.schema).names
+        return table.read(spark, location).select(*columns).where(in_range)
+
+    reader = spark.read.format("jdbc").options(url=location, dbtable=table.name, fetchsize=10_000)
+    rows = reader.load().where(in_range)
+    first, last = rows.agg(F.min(time_column).cast("string"), F.max(time_column).cast("string")).first()
+    if first is None:
+        return rows
+    slices = spark.sparkContext.defaultParallelism
+    reader = reader.options(partitionColumn=time_column, lowerBound=first, upperBound=last, numPartitions=slices)
+    return reader.load().where(in_range)
+
+
+def advance_mark(spark: SparkSession, state: str, until: int, export: Callable[[int | None, int], int]) -> int:
+    """Call `export(mark, until)` for what lies past the stored high-water mark; return the rows it reports.
+
+    Ranges are half-open, so rows that share a time are never split or skipped. The end of a range is noted
+    before the export and the mark moves only after it. An interrupted range is therefore repeated with the
+    same bounds, even under a later clock, and `export` can recognise it.
+    """
+    journal = Journal(spark, f"{state}/marks")
+    stored = journal.latest() or {"mark": None, "planned": None}
+    mark, exported = stored["mark"], 0
+    for end in (stored["planned"], until):
+        if end is not None and (mark is None or end > mark):
+            journal.append({"mark": mark, "planned": end})
+            exported += export(mark, end)
+            journal.append({"mark": end, "planned": None})
+            mark = end
+    return exported

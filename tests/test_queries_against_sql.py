@@ -1,0 +1,20 @@
+"""Every query that has an SQL statement of its result gives that result on the shared datasets."""
+
+from __future__ import annotations
+
+import pytest
+
+from millrace.plans.catalog import all_queries, check_sql
+from tests.support import assert_matches_sql
+
+STATED = {name: query for name, query in all_queries().items() if check_sql(query)}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_gives_the_rows_of_its_sql(spark, data_dir, duck, name):
+    query, statement = STATED[name], check_sql(STATED[name])
+    result = assert_matches_sql(query(spark, data_dir), duck, statement)
+
+    stated = {column for column, *_ in duck.execute(f"DESCRIBE {statement}").fetchall()}
+    for column in set(result.column_names) - stated:
+        assert result[column].null_count == 0, f"{column} is assigned by the job and must be filled"
