@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import os
+import random
 from collections.abc import Iterator
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from millrace.operators.skew import MIN_BYTES_SETTING
 from millrace.session import build_session
-from tests.support import connect_to_datasets
+from millrace.sources.datasets import DATASETS
+from millrace.streaming.runner import session_settings
+from tests.awkward import awkward_datasets
+from tests.support import add_file, connect_to_datasets
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--dataset", default="sf0.01", help="folder in TEST_DATA_DIR on which whole queries are checked")
+    parser.addoption("--awkward-seed", type=int, default=1, help="seed of the datasets that the tests build")
     parser.addoption("--spark-conf", action="append", default=[], metavar="KEY=VALUE", help="a further Spark setting")
 
 
@@ -41,3 +47,28 @@ def data_dir(pytestconfig: pytest.Config) -> str:
 @pytest.fixture(scope="session")
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connect_to_datasets(data_dir)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory, pytestconfig: pytest.Config) -> str:
+    """The awkward datasets, each shuffled over two files."""
+    folder, seed = tmp_path_factory.mktemp("awkward"), pytestconfig.getoption("--awkward-seed")
+    for name, rows in awkward_datasets(seed).items():
+        shuffled = random.Random(seed).sample(rows, len(rows))
+        add_file(folder, DATASETS[name], shuffled[::2])
+        add_file(folder, DATASETS[name], shuffled[1::2])
+    return str(folder)
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Take the paths meant for large inputs: nothing is small enough to broadcast, and busy keys are split."""
+    with session_settings(spark, {MIN_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def far_from_utc(spark: SparkSession) -> Iterator[None]:
+    """A session time zone whose days and hours both differ from UTC's."""
+    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
+        yield

@@ -4,13 +4,54 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from millrace.sources.datasets import DATASETS
+from millrace.plans.catalog import Query, check_sql
+from millrace.sources.datasets import DATASETS, Dataset
+from tests import brute_force
+from tests.awkward import START
+
+
+def at(seconds: float) -> datetime:
+    """An instant that many seconds after a whole UTC hour."""
+    return START + timedelta(seconds=seconds)
+
+
+def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
+    """Rows are tuples in the schema's order, or mappings that leave null columns out."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named = [row if isinstance(row, Mapping) else dict(zip(columns.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, columns)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def add_file(data_dir: str | Path, dataset: Dataset, rows: Iterable[Sequence | Mapping]) -> str:
+    """Add one file to a dataset's folder, newer than the others, and return the folder."""
+    folder = Path(dataset.path(str(data_dir)))
+    folder.mkdir(parents=True, exist_ok=True)
+    number = len(list(folder.iterdir()))
+    hidden = folder / f".part-{number}"
+    pq.write_table(arrow_table(dataset.schema, rows), hidden)
+    os.utime(hidden, (at(number).timestamp(),) * 2)
+    hidden.rename(folder / f"part-{number}.parquet")
+    return str(folder)
+
+
+def logged(offset: int, seconds: float, partition: int = 0, **columns: object) -> dict:
+    """A row of a log."""
+    return {"log_offset": offset, "log_partition": partition, "log_time": at(seconds), **columns}
 
 
 def connect_to_datasets(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -61,3 +102,21 @@ def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection,
     assert types(actual) == types(expected), f"{types(actual)} instead of {types(expected)}"
     assert_same_rows(actual, rows_of(expected))
     return whole
+
+
+def has_exact_answer(query: Query) -> bool:
+    return query.__name__ in brute_force.RESULTS or check_sql(query) is not None
+
+
+def assert_exact_answer(query: Query, result: DataFrame, connection: duckdb.DuckDBPyConnection) -> None:
+    """`result` is what the query's SQL or its brute-force version gives. Columns they leave out are filled."""
+    statement = check_sql(query)
+    if statement:
+        whole = assert_matches_sql(result, connection, statement)
+        stated = [column for column, *_ in connection.execute(f"DESCRIBE {statement}").fetchall()]
+    else:
+        whole = result.toArrow()
+        stated = [column for column in whole.column_names if column != "alert_ms"]
+        assert_same_rows(whole.select(stated), brute_force.RESULTS[query.__name__](connection))
+    for column in set(whole.column_names) - set(stated):
+        assert whole[column].null_count == 0, f"{column} is assigned by the job and must be filled"
