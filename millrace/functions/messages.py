@@ -32,17 +32,22 @@ def header_text(headers: str, name: str) -> Column:
     return F.try_validate_utf8(last["header_value"].cast("string"))
 
 
-def framed_schema_id(payload: str) -> Column:
-    """The schema id in a payload's frame; null if the payload is not framed."""
-    return F.expr(f"""CASE WHEN length({payload}) >= {FRAME_BYTES} AND substring({payload}, 1, 1) = X'00'
-        THEN bigint(conv(hex(substring({payload}, 2, 4)), 16, 10)) END""")
+def frame_of(payload: str) -> Column:
+    """The bytes of a payload's frame; null if the payload is not framed."""
+    is_framed = (F.length(payload) >= FRAME_BYTES) & (F.substring(payload, 1, 1) == F.lit(b"\0"))
+    return F.when(is_framed, F.substring(payload, 1, FRAME_BYTES))
 
 
 def framed_body(payload: str) -> Column:
-    return F.expr(f"substring({payload}, {FRAME_BYTES + 1})")
+    return F.substr(payload, F.lit(FRAME_BYTES + 1))
+
+
+def framed_schema_id(payload: str) -> Column:
+    """The schema id in a payload's frame; null if the payload is not framed."""
+    return F.conv(F.hex(frame_of(payload)), 16, 10).cast("bigint")
 
 
-def frame(schema_id: str, body: str) -> Column:
-    """`body` behind the frame that names its schema; null if the id does not fit the frame."""
-    return F.expr(f"""CASE WHEN {schema_id} BETWEEN 0 AND {LARGEST_SCHEMA_ID}
-        THEN concat(unhex(lpad(hex({schema_id}), {2 * FRAME_BYTES}, '0')), {body}) END""")
+def frame_for(schema_id: str) -> Column:
+    """The frame that names a schema; null if the id does not fit one."""
+    digits = F.lpad(F.hex(schema_id), 2 * FRAME_BYTES, "0")
+    return F.when(F.col(schema_id).between(0, LARGEST_SCHEMA_ID), F.unhex(digits))

@@ -1,29 +1,38 @@
-"""Numeric expressions that are explicit about null, NaN and infinity. Arguments are column names or SQL."""
+"""Numeric expressions that are explicit about null, NaN and infinity."""
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_finite(*values: str) -> Column:
-    """True if all values are ordinary numbers. Spark orders NaN above infinity, so one test covers both."""
-    return F.expr(" AND ".join(f"abs({value}) < double('inf')" for value in values))
+def is_finite(*names: str) -> Column:
+    """True if all columns hold ordinary numbers. Spark orders NaN above infinity, so one test covers both."""
+    return reduce(and_, (F.abs(name) < math.inf for name in names))
+
+
+def finite_or_null(name: str) -> Column:
+    """The column as a double, with NaN and infinities turned into null so that aggregates skip them."""
+    return F.when(is_finite(name), F.col(name).cast("double"))
 
 
-def finite_or_null(value: str) -> Column:
-    """The value as a double, with NaN and infinities turned into null so that aggregates skip them."""
-    return F.expr(f"CASE WHEN abs({value}) < double('inf') THEN double({value}) END")
+def exceeds(name: str, limit: float) -> Column:
+    """`name > limit` as IEEE 754 has it: NaN exceeds nothing."""
+    return (F.col(name) > limit) & ~F.isnan(name)
 
 
-def exceeds(value: str, limit: float) -> Column:
-    """`value > limit` as IEEE 754 has it: NaN exceeds nothing."""
-    return F.expr(f"{value} > {limit} AND NOT isnan({value})")
+def only_if(name: str, condition: Column) -> Column:
+    """The column where `condition` holds and null elsewhere, which makes an aggregate skip the other rows."""
+    return F.when(condition, F.col(name))
 
 
-def total(value: str, where: str = "true") -> Column:
-    """Aggregate: the sum over the rows that meet `where`, and 0 rather than null when there are none."""
-    return F.expr(f"coalesce(sum({value}) FILTER (WHERE {where}), 0)")
+def total(value: str | Column) -> Column:
+    """Aggregate: the sum, and 0 rather than null when there are no values."""
+    return F.coalesce(F.sum(value), F.lit(0))
 
 
 def to_cents(price: str) -> Column:
@@ -31,4 +40,4 @@ def to_cents(price: str) -> Column:
 
     Widening first matters: the float 1.005 is 1.00499999523..., although it prints as 1.005.
     """
-    return F.expr(f"try_cast(double({price}) AS decimal(10,2))")
+    return F.col(price).cast("double").try_cast("decimal(10,2)")

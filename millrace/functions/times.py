@@ -1,4 +1,4 @@
-"""Time arithmetic in UTC, whatever the session's time zone. Arguments are column names or SQL."""
+"""Time arithmetic in UTC, whatever the session's time zone. Durations are whole seconds."""
 
 from __future__ import annotations
 
@@ -19,50 +19,53 @@ EARLIEST_MILLIS = -30_610_224_000_000
 LATEST_MILLIS = 253_402_300_799_999
 
 
-def _floored_micros(time: str, seconds: int) -> str:
-    return f"(unix_micros({time}) - pmod(unix_micros({time}), {seconds * MICROS}L))"
+def _floored_micros(time: str | Column, seconds: int) -> Column:
+    micros = F.unix_micros(time)
+    return micros - F.pmod(micros, seconds * MICROS)
 
 
-def _period(time: str, seconds: int) -> str:
-    return f"({_floored_micros(time, seconds)} div {seconds * MICROS}L)"
-
-
-def floor_time(time: str, seconds: int) -> Column:
+def floor_time(time: str | Column, seconds: int) -> Column:
     """Start of the period of that many seconds, counted from the epoch, that holds `time`."""
-    return F.expr(f"timestamp_micros({_floored_micros(time, seconds)})")
+    return F.timestamp_micros(_floored_micros(time, seconds))
 
 
-def period_no(time: str, seconds: int) -> Column:
+def period_no(time: str | Column, seconds: int) -> Column:
     """Number of the period of that many seconds that holds `time`; negative before the epoch."""
-    return F.expr(_period(time, seconds))
+    return F.call_function("div", _floored_micros(time, seconds), F.lit(seconds * MICROS))
 
 
-def shift_time(time: str, seconds: int) -> Column:
+def shift_time(time: str | Column, seconds: int) -> Column:
     """`time` moved by elapsed seconds, unaffected by daylight saving."""
-    return F.expr(f"timestamp_micros(unix_micros({time}) + {seconds * MICROS}L)")
+    return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS)
 
 
-def utc_date(time: str) -> Column:
-    return F.expr(f"date_from_unix_date(int({_period(time, DAY)}))")
+def utc_date(time: str | Column) -> Column:
+    return F.date_from_unix_date(period_no(time, DAY).cast("int"))
 
 
-def utc_monday(time: str) -> Column:
+def utc_monday(time: str | Column) -> Column:
     """The Monday of the UTC week that holds `time`."""
     return F.trunc(utc_date(time), "week")
 
 
-def _within_calendar(millis: str, value: str) -> Column:
-    return F.expr(f"CASE WHEN {millis} BETWEEN {EARLIEST_MILLIS} AND {LATEST_MILLIS} THEN {value} END")
+def _within_calendar(millis: str) -> Column:
+    column = F.col(millis)
+    return F.when(column.between(EARLIEST_MILLIS, LATEST_MILLIS), column)
 
 
 def instant_from_millis(millis: str) -> Column:
     """Epoch milliseconds as an instant; null outside the years 1000 to 9999. Units are never guessed."""
-    return _within_calendar(millis, f"timestamp_millis({millis})")
+    return F.timestamp_millis(_within_calendar(millis))
+
+
+def local_time_from_micros(micros: Column) -> Column:
+    """Microseconds since 1970 on a local clock as a time without zone."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01'") + micros * F.expr("INTERVAL '0.000001' SECOND")
 
 
 def local_time_from_millis(millis: str) -> Column:
     """Milliseconds on a local clock as a time without zone; null outside the years 1000 to 9999."""
-    return _within_calendar(millis, f"TIMESTAMP_NTZ'1970-01-01' + {millis} * INTERVAL '0.001' SECOND")
+    return local_time_from_micros(_within_calendar(millis) * 1000)
 
 
 def epoch_micros(moment: datetime) -> int:

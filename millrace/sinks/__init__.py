@@ -1 +1 @@
-"""Outputs that take each load exactly once: folders, keyed tables and growing tables."""
+"""Outputs that take each load exactly once: folders, keyed tables, growing tables and collections."""

@@ -1,61 +1,29 @@
-"""Append-only outputs: topics, quarantines, collections and insert-only tables kept as folders."""
+"""Append-only outputs kept as folders: topics, quarantines and insert-only tables."""
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
-from typing import Literal
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from millrace.storage import Folder, no_rows
+from millrace.sources.folders import LOAD_COLUMN, read_folder, stream_folder
+from millrace.storage import Folder, no_rows, write_rows
 
-_LOAD = "_load"
 
+def load_name(given: str | None = None) -> str:
+    """The given name of a load, or one that is not the repetition of an earlier load."""
+    if given is not None and not re.fullmatch(r"[\w.-]+", given, re.ASCII):
+        raise ValueError(f"a load name takes letters, digits, '.', '_' and '-' only, not {given!r}")
+    return given or f"run-{uuid.uuid4().hex}"
 
-def new_load() -> str:
-    """A name for a load that is not the repetition of an earlier one."""
-    return f"run-{uuid.uuid4().hex}"
 
-
-def write_rows(
-    rows: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    file_format: str = "parquet",
-    mode: Literal["error", "append"] = "error",
-) -> int:
-    """Write `rows` to a folder, which by default must be new, and return their number.
-
-    Rows are rebalanced by the partition columns: adaptive execution gathers small values into few files and
-    splits large ones over many tasks.
-    """
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    written = Observation()
-    writer = rows.observe(written, F.expr("count(*) AS rows")).write.format(file_format).mode(mode)
-    writer.partitionBy(*partition_by).save(path)
-    return written.get["rows"]
-
-
-def read_folder(
-    spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
-) -> DataFrame:
-    """The columns of `schema` from a folder that a job writes; no rows if it has written none yet.
-
-    Spark reads an empty partition value back as null. The `partition_by` columns, never null, get it back.
-    """
-    if not Folder(spark, path).exists():
-        return no_rows(spark, schema)
-    columns = [
-        f"coalesce(`{column.name}`, '') AS `{column.name}`"
-        if column.name in partition_by and column.dataType == StringType()
-        else f"`{column.name}`"
-        for column in StructType.fromDDL(schema)
-    ]
-    return spark.read.schema(schema).format(file_format).load(path).selectExpr(*columns)
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns of `schema` from a Parquet folder that a job writes; no rows if it has written none yet."""
+    return read_folder(spark, path, schema) if Folder(spark, path).exists() else no_rows(spark, schema)
 
 
 class LoadFolder:
@@ -73,37 +41,64 @@ class LoadFolder:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
     ):
-        self._spark, self._folder, self._schema = spark, Folder(spark, path), schema
-        self._partition_by, self._format = partition_by, file_format
+        self.folder, self.schema = Folder(spark, path), schema
+        self._spark, self._partition_by, self._format = spark, partition_by, file_format
 
     def __contains__(self, load: str) -> bool:
-        return f"{_LOAD}={load}" in self._folder
+        return _child(load) in self.folder
 
     def loads(self) -> list[str]:
-        return [name.removeprefix(f"{_LOAD}=") for name in self._folder.names()]
+        return [name.removeprefix(_child("")) for name in self.folder.names()]
 
     def append(self, rows: DataFrame, load: str) -> int:
         """Add the folder's columns of `rows` unless the load is there; return the number of rows added."""
         if load in self:
             return 0
-        schema = StructType.fromDDL(self._schema)
-        with self._folder.publishing(f"{_LOAD}={load}") as staged:
+        schema = StructType.fromDDL(self.schema)
+        with self.folder.publishing(_child(load)) as staged:
             return write_rows(rows.select(*schema.names).to(schema), staged, self._partition_by, self._format)
 
     def read(self, load: str | None = None) -> DataFrame:
         """All rows, or those of one load."""
-        if not self.loads():
-            return no_rows(self._spark, self._schema)
-        path = self._folder / f"{_LOAD}={load}" if load else self._folder.path
-        return read_folder(self._spark, path, self._schema, self._partition_by, self._format)
+        if load is None and not self.loads():
+            return no_rows(self._spark, self.schema)
+        path = self.folder / _child(load) if load else self.folder.path
+        return read_folder(self._spark, path, self.schema, self._format)
 
     def stream(self) -> DataFrame:
-        """Follow the folder as a stream."""
-        self._folder.create()
-        reader = self._spark.readStream.schema(f"{self._schema}, {_LOAD} string").format(self._format)
-        return reader.load(self._folder.path).drop(_LOAD)
+        """Follow a folder of Parquet loads as a stream."""
+        self.folder.create()
+        return stream_folder(self._spark, self.folder.path, self.schema)
+
+
+def _child(load: str) -> str:
+    return f"{LOAD_COLUMN}={load}"
+
+
+def append_split(rows: DataFrame, by: str, outputs: Mapping[str, LoadFolder], load: str) -> None:
+    """Append each row to the output that its column `by` names, if any, in one pass over `rows`.
+
+    The outputs share their columns and their file system. After a stop between two of them, repeating the
+    call completes those that lack the load.
+    """
+    staged = Folder(rows.sparkSession, next(iter(outputs.values())).folder.staging_path())
+    rows.where(F.col(by).isin(*outputs)).write.partitionBy(by).parquet(staged.path)
+    for name, output in outputs.items():
+        if load not in output and f"{by}={name}" in staged:
+            output.folder.publish(staged / f"{by}={name}", _child(load))
+
+
+class Quarantine(LoadFolder):
+    """A folder for rejected input: the rows as they came, plus the `reason`."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, f"{schema}, reason string")
+
+    def take(self, judged: DataFrame, load: str) -> int:
+        """Append the rows that have a reason; return their number."""
+        return self.append(judged.where("reason IS NOT NULL"), load)
 
 
-def quarantine_folder(spark: SparkSession, path: str, schema: str) -> LoadFolder:
-    """A folder for rejected input: the rows as they came, plus a `reason`."""
-    return LoadFolder(spark, path, f"{schema}, reason string")
+def accepted(judged: DataFrame) -> DataFrame:
+    """The rows that a quarantine does not take."""
+    return judged.where("reason IS NULL").drop("reason")

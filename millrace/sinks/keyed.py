@@ -11,28 +11,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.operators.changelog import latest_per_key
-from millrace.sinks.folders import write_rows
-from millrace.storage import Folder, no_rows
+from millrace.storage import Folder, estimated_bytes, no_rows, write_rows
 
 
 class _Part(NamedTuple):
-    """A sub-folder of the table: all of its rows (`full`) or one load's changes (`changes`)."""
+    """A sub-folder of the table: the net changes of the loads numbered `since` to `number`."""
 
-    number: str
-    kind: str
+    number: int
+    since: int
     load: str
 
+    @classmethod
+    def parse(cls, name: str) -> _Part:
+        number, since, load = name.split(".", 2)
+        return cls(int(number), int(since), load)
+
     @property
     def name(self) -> str:
-        return ".".join(self)
+        return f"{self.number:010d}.{self.since:010d}.{self.load}"
+
+
+def _parts(folder: Folder) -> list[_Part]:
+    return [_Part.parse(name) for name in folder.names()]
+
+
+def _live(parts: list[_Part]) -> list[_Part]:
+    """The parts that no later one has absorbed, newest first."""
+    live = []
+    for part in reversed(parts):
+        if not live or part.number < live[-1].since:
+            live.append(part)
+    return live
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a keyed table that neither readers nor a replay of its last load need.
+
+    A retention job may empty them. The folders themselves record which loads were applied and must stay.
+    """
+    folder = Folder(spark, path)
+    earlier = _parts(folder)[:-1]
+    needed = _live(earlier)
+    return [folder / part.name for part in earlier if part not in needed]
 
 
 class KeyedTable:
     """One row per key, changed by named loads that apply whole and at most once. It has one writer.
 
-    A load normally stores just its changes, and readers lay them over the last full copy. When more than
-    `pending_loads` have piled up, the next load merges them into a new full copy instead; with 0 every load
-    does. Older folders stay, so running readers are safe and a replayed batch can see the table as it was.
+    A load stores just its changes, and readers take the last change of each key. So that they have few
+    folders to read, every `fan_in`-th load absorbs the changes since the last such load, every `fan_in`-th
+    of those absorbs its peers, and so on. Over n loads a row is therefore rewritten only log(n) times.
+    Absorbed folders stay, so running readers are safe and a replayed batch can see the table as it was.
 
     Later loads win, unless `version` names columns that order a key's changes. Then the highest version
     wins in whatever load it comes, and deletes are remembered so that stale rows cannot revive a key.
@@ -45,19 +74,19 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         version: Sequence[str] = (),
-        pending_loads: int = 16,
+        fan_in: int = 8,
     ):
         self._spark, self._folder = spark, Folder(spark, path)
-        self._keys, self._version, self._pending_loads = list(keys), list(version), pending_loads
+        self._keys, self._version, self._fan_in = list(keys), list(version), fan_in
         self._stored_schema = f"{schema}, _deleted boolean, _number bigint"
         self._columns = StructType.fromDDL(schema).names
 
     def __contains__(self, load: str) -> bool:
-        return any(part.load == load for part in self._parts())
+        return any(part.load == load for part in _parts(self._folder))
 
     def read(self, before: str | None = None) -> DataFrame:
-        """The live rows, now or as they were before the named load."""
-        parts = self._current(before)
+        """The live rows, now or as they were before the named load. Filters on keys reach the files."""
+        parts = _live(list(takewhile(lambda part: part.load != before, _parts(self._folder))))
         rows = self._scan(parts)
         if len(parts) > 1:
             rows = self._winners(rows)
@@ -68,53 +97,47 @@ class KeyedTable:
 
         Without version columns, `changes` must have one row per key.
         """
-        deleted = f"coalesce({delete_when}, false) AS _deleted"
-        return self._apply(changes.selectExpr(*self._columns, deleted), load)
+        deleted = F.expr(f"coalesce({delete_when}, false) AS _deleted")
+        return self._apply(changes.select(*self._columns, deleted), load)
 
     def replace(self, old: DataFrame, new: DataFrame, load: str) -> int:
         """Make the rows `old`, read from this table, into the rows `new`, storing only what differs."""
-        if not self._parts():
+        if not estimated_bytes(old):
             return self.merge(new, load)
-        both = new.selectExpr(*self._columns, "false AS _old").union(old.selectExpr(*self._columns, "true"))
-        sides = both.groupBy(*self._columns).agg(F.expr("bool_and(_old) AS _deleted"), F.expr("count(*) AS _sides"))
+        added = new.select(*self._columns, F.lit(False).alias("_deleted"))
+        both = added.union(old.select(*self._columns, F.lit(True)))
+        sides = both.groupBy(*self._columns).agg(
+            F.bool_and("_deleted").alias("_deleted"), F.count("*").alias("_sides")
+        )
         differences = sides.where("_sides = 1").drop("_sides")
-        return self._apply(latest_per_key(differences, self._keys, ["NOT _deleted"]), load)
-
-    def superseded(self) -> list[str]:
-        """Folders that neither the table nor a replay of its last load needs, for a retention job to expire."""
-        parts = self._parts()
-        needed = self._current(parts[-1].load) + parts[-1:] if parts else []
-        return [self._folder / part.name for part in parts if part not in needed]
+        return self._apply(latest_per_key(differences, self._keys, [~F.col("_deleted")]), load)
 
     def _apply(self, changes: DataFrame, load: str) -> int:
-        if load in self:
+        parts = _parts(self._folder)
+        if any(part.load == load for part in parts):
             return 0
-        current = self._current()
-        number = int(current[-1].number) + 1 if current else 0
+        number = parts[-1].number + 1 if parts else 0
+        span = 1
+        while (number + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        absorbed = [part for part in _live(parts) if part.number > number - span]
+        since = absorbed[-1].since if absorbed else number
+
         rows = changes.withColumn("_number", F.lit(number)).to(StructType.fromDDL(self._stored_schema))
-        rewrite = len(current) > self._pending_loads
-        if rewrite:
-            rows = rows.unionByName(self._scan(current))
-        if rewrite or self._version:
+        if absorbed:
+            rows = rows.unionByName(self._scan(absorbed))
+        if absorbed or self._version:
             rows = self._winners(rows)
-        if rewrite and not self._version:
+        if since == 0 and not self._version:
             rows = rows.where("NOT _deleted")
-        part = _Part(f"{number:010d}", "full" if rewrite or not current else "changes", load)
-        with self._folder.publishing(part.name) as staged:
+        with self._folder.publishing(_Part(number, since, load).name) as staged:
             return write_rows(rows, staged)
 
-    def _parts(self) -> list[_Part]:
-        return [_Part(*name.split(".", 2)) for name in self._folder.names()]
-
-    def _current(self, before: str | None = None) -> list[_Part]:
-        """The last full copy and the changes after it."""
-        parts = list(takewhile(lambda part: part.load != before, self._parts()))
-        return parts[max((i for i, part in enumerate(parts) if part.kind == "full"), default=0) :]
-
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return no_rows(self._spark, self._stored_schema)
-        return self._spark.read.schema(self._stored_schema).parquet(*(self._folder / part.name for part in parts))
+        paths = [self._folder / part.name for part in parts]
+        return self._spark.read.schema(self._stored_schema).parquet(*paths)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._keys, [*self._version, "_number"])

@@ -1,53 +1,130 @@
-"""An insert-only table that is created from a record's schema and can grow with it."""
+"""Insert-only tables that are created from a record's schema and grow with it, in a folder or a database."""
 
 from __future__ import annotations
 
+import uuid
+from abc import ABC, abstractmethod
 from dataclasses import asdict
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators.contracts import Contract, ContractError, Field
-from millrace.sinks.folders import LoadFolder
+from millrace.sinks.folders import LoadFolder, load_name
+from millrace.sources.database import Database, is_database
 from millrace.storage import Journal
 
 
-class DefinedTable:
-    """A folder of loads with a stored definition. Rows stored before a column was added read null in it."""
+class Table(ABC):
+    """A table with a definition. Rows stored before a column was added read null in it."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
-        self._definitions = Journal(spark, f"{path}/_definition")
-        stored = self._definitions.latest()
-        self._definition = None if stored is None else Contract(tuple(Field(**field) for field in stored))
-
-    def exists(self) -> bool:
-        return self._definition is not None
+    def __init__(self, name: str, definition: Contract | None):
+        self._name, self._definition = name, definition
 
     @property
     def definition(self) -> Contract:
         if self._definition is None:
-            raise ContractError(f"there is no table at {self._path}")
+            raise ContractError(f"there is no table {self._name}")
         return self._definition
 
-    def admit(self, record: Contract, create: bool = True, evolve: bool = True) -> DefinedTable:
+    def admit(self, record: Contract, create: bool = True, evolve: bool = True) -> Self:
         """Make the table ready for records of this schema, or raise and leave it as it is.
 
         A missing table is created if `create` allows. New optional fields become columns if `evolve` allows.
         """
-        definition = record if create and not self.exists() else self.definition.evolve(record)
+        is_new = self._definition is None
+        definition = record if is_new and create else self.definition.evolve(record)
         if definition != self._definition:
-            if self.exists() and not evolve:
-                raise ContractError(f"the table at {self._path} may not gain columns")
-            self._definitions.append([asdict(field) for field in definition.fields])
+            if not is_new and not evolve:
+                raise ContractError(f"table {self._name} may not gain columns")
+            self._define(definition)
             self._definition = definition
         return self
 
+    @abstractmethod
+    def append(self, rows: DataFrame, load: str) -> int:
+        """Insert `rows`, all or none, unless the load is there; return the number of rows added."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """All rows, in the columns of the present definition."""
+
+    @abstractmethod
+    def _define(self, definition: Contract) -> None:
+        """Create the table, or add the columns that it lacks."""
+
+
+class FolderTable(Table):
+    """A folder of Parquet loads, with the definition stored beside them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._definitions = spark, Journal(spark, f"{path}/_definition")
+        stored = self._definitions.latest()
+        super().__init__(path, stored and Contract(tuple(Field(**field) for field in stored)))
+
     def append(self, rows: DataFrame, load: str) -> int:
-        """Insert `rows` unless the load is there; return the number of rows added."""
         return self._rows().append(self.definition.project(rows), load)
 
     def read(self) -> DataFrame:
         return self._rows().read()
 
+    def _define(self, definition: Contract) -> None:
+        self._definitions.append([asdict(field) for field in definition.fields])
+
     def _rows(self) -> LoadFolder:
-        return LoadFolder(self._spark, self._path, self.definition.schema)
+        return LoadFolder(self._spark, self._name, self.definition.schema)
+
+
+class DatabaseTable(Table):
+    """A table in a JDBC database, with a ledger table of the loads that it has taken.
+
+    Tasks write a load in parallel to a staging table. One transaction then moves it over and notes it in the
+    ledger. A task that committed its rows and was retried all the same would double them, so a load whose
+    staged rows do not add up is refused, and can be repeated.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, name: str):
+        self._spark, self._database, self._ledger = spark, Database(spark, url), f"{name}_loads"
+        columns = self._database.read(name).dtypes if name in self._database else None
+        super().__init__(name, columns and Contract(tuple(Field(*column) for column in columns)))
+
+    def append(self, rows: DataFrame, load: str) -> int:
+        database, staged = self._database, f"staged_{uuid.uuid4().hex[:16]}"
+        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {database / self._ledger} (load_name varchar(200))")
+        if not database.read(self._ledger).where(F.col("load_name") == load).isEmpty():
+            return 0
+
+        rows = self.definition.project(rows)
+        columns = ", ".join(f"`{name}`" for name in rows.columns)
+        self._spark.sql(f"CREATE TABLE {database / staged} ({self.definition.schema})")
+        try:
+            rows.writeTo(database / staged).append()
+            expected = rows.count()
+            if database.read(staged).count() != expected:
+                raise RuntimeError(f"load {load} of {self._name} was not staged exactly once; repeat it")
+            database.transaction(
+                f"INSERT INTO `{self._name}` ({columns}) SELECT {columns} FROM `{staged}`",
+                f"INSERT INTO `{self._ledger}` VALUES ('{load_name(load)}')",
+            )
+        finally:
+            self._spark.sql(f"DROP TABLE {database / staged}")
+        return expected
+
+    def read(self) -> DataFrame:
+        return self._database.read(self._name)
+
+    def _define(self, definition: Contract) -> None:
+        table = self._database / self._name
+        if self._definition is None:
+            self._spark.sql(f"CREATE TABLE {table} ({definition.ddl})")
+        else:
+            added = Contract(definition.fields[len(self._definition.fields) :])
+            self._spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.ddl})")
+
+
+def open_table(spark: SparkSession, tables: str, name: str) -> Table:
+    """The table `name` in `tables`, which is a JDBC URL or a folder of tables."""
+    if is_database(tables):
+        return DatabaseTable(spark, tables, name)
+    return FolderTable(spark, f"{tables}/{name}")

@@ -1,7 +1,7 @@
 """Raw messages from a folder or from a broker, in one shape.
 
-A location of the form `kafka://host:port[,host:port]` names a broker and needs Spark's Kafka connector on the
-class path. Any other location is a Parquet file or folder.
+A location of the form `kafka://host:port[,host:port]` names a broker and needs Spark's Kafka connector on
+the class path. Any other location is a Parquet file or folder.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ def connection_options(location: str) -> dict[str, str]:
 def subscription_options(location: str, topics: Sequence[str]) -> dict[str, str]:
     """Read the topics, or all that are not the broker's own, from their beginning and with headers."""
     selection = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": "(?!__).*"}
-    return {**connection_options(location), **selection, "startingOffsets": "earliest", "includeHeaders": "true"}
+    from_beginning = {"startingOffsets": "earliest", "includeHeaders": "true"}
+    return connection_options(location) | selection | from_beginning
 
 
 def from_broker_columns(rows: DataFrame) -> DataFrame:
@@ -43,14 +44,15 @@ def from_broker_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_broker_columns(messages: DataFrame) -> DataFrame:
-    """Messages as the connector writes them; the broker assigns partitions and offsets."""
-    return messages.selectExpr(
-        "topic",
-        "binary(record_key) AS key",
-        "payload AS value",
-        "transform(headers, h -> named_struct('key', h.header_key, 'value', h.header_value)) AS headers",
-    )
+def _of_topics(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
+    return messages.where(F.col("topic").isin(*topics)) if topics else messages
+
+
+def read_messages(spark: SparkSession, location: str, topics: Sequence[str] = ()) -> DataFrame:
+    """The messages that the given topics, or all, hold now."""
+    if is_broker(location):
+        return from_broker_columns(spark.read.load(format="kafka", **subscription_options(location, topics)))
+    return _of_topics(MESSAGES.read(spark, location), topics)
 
 
 def stream_messages(
@@ -58,7 +60,6 @@ def stream_messages(
 ) -> DataFrame:
     """Stream the messages of the given topics, or of all."""
     if is_broker(location):
-        reader = spark.readStream.format("kafka").options(**subscription_options(location, topics))
-        return from_broker_columns(reader.load())
-    messages = MESSAGES.stream(spark, location, files_per_batch)
-    return messages.where(F.col("topic").isin(*topics)) if topics else messages
+        rows = spark.readStream.load(format="kafka", **subscription_options(location, topics))
+        return from_broker_columns(rows)
+    return _of_topics(MESSAGES.stream(spark, location, files_per_batch), topics)

@@ -7,13 +7,13 @@ the sender and need not.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.storage import Folder
+from millrace.sources.folders import read_folder, stream_folder
 
+# What identifies a record, the order of arrival, and the order by the sender's clock.
 POSITION = ("log_partition", "log_offset")
 LOG_ORDER = ("log_offset", "log_partition")
 TIME_ORDER = ("log_time", *LOG_ORDER)
@@ -34,26 +34,19 @@ class Dataset:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(path)
+        return read_folder(spark, path, self.schema)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return self.read(spark, self.path(data_dir))
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-        """Stream the files at `path`, oldest first. By default all that are new form one batch."""
-        if Folder(spark, path).is_file():
-            # The file source takes folders and patterns only, so a file is named by a pattern for itself.
-            parent, slash, name = re.sub(r"([*?\[\]{},\\])", r"\\\1", path).rpartition("/")
-            path = f"{parent}{slash}{{{name}}}"
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
+        return stream_folder(spark, path, self.schema, files_per_batch)
 
 
 TELEMETRY = Dataset(
     "temperature_telemetry",
-    f"{_LOG}, record_key string, schema_version int, id bigint, temperature int, humidity int, read_at bigint",
+    f"""{_LOG}, record_key string, schema_version int, id bigint, temperature int, humidity int,
+    read_at bigint""",
 )
 DEVICE_UPDATES = Dataset(
     "device_updates",
@@ -62,7 +55,8 @@ DEVICE_UPDATES = Dataset(
 )
 SENSOR_READINGS = Dataset(
     "sensor_telemetry",
-    f"{_LOG}, sensor_id string, measured_at timestamp, temperature float, humidity float, soil_fertility float",
+    f"""{_LOG}, sensor_id string, measured_at timestamp, temperature float, humidity float,
+    soil_fertility float""",
 )
 TILL_FEED = Dataset(
     "transaction_feed",

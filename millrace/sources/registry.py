@@ -13,17 +13,22 @@ from millrace.sources.datasets import SCHEMA_VERSIONS
 SUBJECT_SUFFIX = "-value"
 
 
-def subject_of(topic: str) -> Column:
+def subject_of(topic: str | Column) -> Column:
     """The subject of each value of the column `topic`."""
-    return F.expr(f"concat({topic}, '{SUBJECT_SUFFIX}')")
+    return F.concat(topic, F.lit(SUBJECT_SUFFIX))
 
 
-def registered_schemas(spark: SparkSession, path: str) -> DataFrame:
+def valid_schemas(versions: DataFrame) -> DataFrame:
     """schema_id, subject, version_no, fingerprint, layout and fields of every valid flat record schema."""
-    parsed = SCHEMA_VERSIONS.read(spark, path).withColumn("parsed", parse_schema("schema_text"))
+    parsed = versions.withColumn("parsed", parse_schema("schema_text"))
     return parsed.where("parsed.layout IS NOT NULL").select("schema_id", "subject", "version_no", "parsed.*")
 
 
+def registered_schemas(spark: SparkSession, path: str) -> DataFrame:
+    """The `valid_schemas` of the registry table at `path`, as it is now."""
+    return valid_schemas(SCHEMA_VERSIONS.read(spark, path))
+
+
 def latest_versions(schemas: DataFrame) -> DataFrame:
     """The highest version of each subject."""
     return latest_per_key(schemas, ["subject"], ["version_no", "schema_id"])

@@ -6,46 +6,50 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from millrace.sources.database import Database, is_database
 from millrace.sources.datasets import Dataset
 from millrace.storage import Journal
 
-
-def is_database(location: str) -> bool:
-    return location.startswith("jdbc:")
+# A database serves only so many connections, however large the cluster is.
+MAX_CONNECTIONS = 64
 
 
 def scan_table(
     spark: SparkSession,
     location: str,
     table: Dataset,
-    time_column: str,
+    time: str,
     since: int | None = None,
     until: int | None = None,
 ) -> DataFrame:
-    """Rows with `since` <= time < `until`, both optional and in epoch microseconds.
+    """Rows with `since` <= `time` < `until`, both optional and in epoch microseconds.
 
     The range is pushed down to the source. A JDBC URL is read in parallel slices of the time column.
     """
-    limits = [(">=", since), ("<", until)]
-    conditions = [f"`{time_column}` {side} timestamp_micros({at}L)" for side, at in limits if at is not None]
-    in_range = " AND ".join(conditions) or "true"
+    in_range = F.lit(True)
+    if since is not None:
+        in_range &= F.col(time) >= F.timestamp_micros(F.lit(since))
+    if until is not None:
+        in_range &= F.col(time) < F.timestamp_micros(F.lit(until))
     if not is_database(location):
-        columns = StructType.fromDDL(table.schema).names
-        return table.read(spark, location).select(*columns).where(in_range)
+        return table.read(spark, location).where(in_range)
 
-    reader = spark.read.format("jdbc").options(url=location, dbtable=table.name, fetchsize=10_000)
-    rows = reader.load().where(in_range)
-    first, last = rows.agg(F.min(time_column).cast("string"), F.max(time_column).cast("string")).first()
+    database = Database(spark, location)
+    rows = database.read(table.name).where(in_range)
+    first, last = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
     if first is None:
         return rows
-    slices = spark.sparkContext.defaultParallelism
-    reader = reader.options(partitionColumn=time_column, lowerBound=first, upperBound=last, numPartitions=slices)
-    return reader.load().where(in_range)
+    slices = min(spark.sparkContext.defaultParallelism, MAX_CONNECTIONS)
+    sliced = database.read(
+        table.name, partitionColumn=time, lowerBound=first, upperBound=last, numPartitions=slices
+    )
+    return sliced.where(in_range)
 
 
-def advance_mark(spark: SparkSession, state: str, until: int, export: Callable[[int | None, int], int]) -> int:
+def advance_mark(
+    spark: SparkSession, state: str, until: int, export: Callable[[int | None, int], int]
+) -> int:
     """Call `export(mark, until)` for what lies past the stored high-water mark; return the rows it reports.
 
     Ranges are half-open, so rows that share a time are never split or skipped. The end of a range is noted

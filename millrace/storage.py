@@ -9,11 +9,12 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,7 +24,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._locate = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._locate = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._locate(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -53,16 +55,31 @@ class Folder:
         """Sorted names of the children that Spark does not treat as hidden; none if the folder is missing."""
         if not self.exists():
             return []
-        names = (child.getPath().getName() for child in self._files.listStatus(self._root))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._files.listStatus(self._root)
+        )
+        # One call into the JVM instead of several per child: a stream's folders get one child per batch.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+        names = (path.rpartition("/")[2] for path in listing.split("\n") if path)
         return sorted(name for name in names if "=" in name or not name.startswith(("_", ".")))
 
+    def staging_path(self) -> str:
+        """A new hidden path in this folder, which readers ignore."""
+        return self / f"_staged-{uuid.uuid4().hex}"
+
+    def publish(self, staged: str, name: str) -> None:
+        """Make what was written to `staged` appear as the child `name`, all at once."""
+        if not self.exists():
+            self.create()
+        if name in self or not self._files.rename(self._locate(staged), self._locate(self / name)):
+            raise FileExistsError(f"could not publish {self / name}: is a second writer running?")
+
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
-        """Yield a hidden path to write to, and rename it to `name` if the block succeeds."""
-        staged = self / f"_staged-{uuid.uuid4().hex}"
+        """Yield a hidden path to write to, and publish it as `name` if the block succeeds."""
+        staged = self.staging_path()
         yield staged
-        if name in self or not self._files.rename(self._locate(staged), self._locate(self / name)):
-            raise FileExistsError(f"could not publish {self / name}: is a second writer running?")
+        self.publish(staged, name)
 
     def write_text(self, name: str, text: str) -> None:
         with self.publishing(name) as staged:
@@ -97,6 +114,26 @@ class Journal:
         self._folder.write_text(f"{number:010d}.json", json.dumps(value))
 
 
+def write_rows(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+    mode: Literal["error", "append"] = "error",
+) -> int:
+    """Write `rows` to a folder, which by default must be new, and return their number.
+
+    Rows are rebalanced by the partition columns: adaptive execution gathers small values into few files and
+    splits large ones over many tasks.
+    """
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    written = Observation()
+    counted = rows.observe(written, F.expr("count(*) AS rows"))
+    counted.write.save(path, file_format, mode, list(partition_by) or None)
+    return written.get["rows"]
+
+
 def scratch(spark: SparkSession) -> Folder:
     """A new folder under `spark.checkpoint.dir`, which every executor can reach.
 
@@ -116,10 +153,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer their real size.
     """
-    spark = rows.sparkSession
-    path = scratch(spark).path
+    path = scratch(rows.sparkSession).path
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_if_any(rows: DataFrame) -> DataFrame | None:
+    """Like `materialize`, but None without rows, so that a loop can end without a further pass."""
+    path = scratch(rows.sparkSession).path
+    return rows.sparkSession.read.schema(rows.schema).parquet(path) if write_rows(rows, path) else None
 
 
 @contextmanager
@@ -135,3 +177,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS blank) WHERE false")
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, on which Spark bases its own broadcasts; 0 only for `no_rows`."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Is the frame within `spark.sql.autoBroadcastJoinThreshold`, and so fit for a broadcast or one task?"""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= max(limit, 0)
+
+
+def measured(summary: DataFrame) -> DataFrame:
+    """An aggregate with its real size. Estimates take it to be as large as its input."""
+    return summary if is_small(summary) else materialize(summary)

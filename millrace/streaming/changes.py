@@ -33,7 +33,11 @@ class ChangeTopic(LoadFolder):
 
 
 def publish_changes(
-    aggregate: DataFrame, state: str, run: Run, topic: ChangeTopic | None = None, table: KeyedTable | None = None
+    aggregate: DataFrame,
+    state: str,
+    run: Run,
+    topic: ChangeTopic | None = None,
+    table: KeyedTable | None = None,
 ) -> Report:
     """Run a streaming aggregate and send the rows that each batch changes to a topic, a table or both."""
     first = table if topic is None else topic

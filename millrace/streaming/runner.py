@@ -11,45 +11,26 @@ import logging
 import threading
 import time
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millrace.session import session_settings
 from millrace.storage import Folder
+from millrace.streaming.settings import EMPTY_BATCHES, stream_settings
 
 log = logging.getLogger(__name__)
 
 # Row counts by name, as a job reports them for one run.
 Report = dict[str, int]
-# Takes a micro-batch and its load name, and may return counts for the report.
-BatchHandler = Callable[[DataFrame, str], Mapping[str, int] | None]
-
-_STREAMING = "spark.sql.streaming"
-_DEFAULTS = {
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # With a single stateful operator, late rows are judged by the current watermark, not the one before.
-    f"{_STREAMING}.statefulOperator.allowMultiple": "false",
-}
-_STATE_ON_DISK = {
-    f"{_STREAMING}.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-# Hadoop's local file system keeps checksums already, and its default rename starts several processes.
-_LOCAL_CHECKPOINTS = {
-    f"{_STREAMING}.checkpoint.fileChecksum.enabled": "false",
-    f"{_STREAMING}.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-_HEAP_STATE_INPUT_BYTES = 64 << 20
-_INPUT_BYTES_PER_STATE_PARTITION = 1 << 20
+# Takes a micro-batch and its load name, and returns counts for the report.
+BatchHandler = Callable[[DataFrame, str], Mapping[str, int]]
+
 _POLL_SECONDS = 0.2
-_PROGRESS_SECONDS = 10
+_PROGRESS_SECONDS = 5
 
 _starting = threading.Lock()
 
@@ -60,9 +41,9 @@ class Run:
 
     # Keep running, and look for new input at this interval in seconds.
     interval: float | None = None
-    # Stop after this many seconds.
+    # Stop after this many seconds, once the batch in flight is committed.
     seconds: float | None = None
-    # Stop when this event is set.
+    # Stop in the same way when this event is set.
     stop: threading.Event | None = None
     # Take at most this many input files into one batch.
     files_per_batch: int | None = None
@@ -74,6 +55,10 @@ class Run:
         """A run over a source that will not grow."""
         return cls(total_bytes=Folder(spark, source).size())
 
+    def is_over(self, elapsed: float) -> bool:
+        timed_out = self.seconds is not None and elapsed >= self.seconds
+        return timed_out or (self.stop is not None and self.stop.is_set())
+
 
 BACKLOG = Run()
 
@@ -83,66 +68,68 @@ def counted(rows: DataFrame, name: str) -> DataFrame:
     return rows.observe(name, F.expr("count(*) AS rows"))
 
 
-def append_stream(rows: DataFrame, output: str, state: str, run: Run, partition_by: Sequence[str] = ()) -> Report:
+def append_stream(
+    rows: DataFrame, output: str, state: str, run: Run, partition_by: Sequence[str] = ()
+) -> Report:
     """Append a stream to a Parquet folder exactly once, through Spark's own file sink."""
     writer = rows.writeStream.format("parquet").option("path", output).partitionBy(*partition_by)
     return run_stream(rows.sparkSession, writer, state, run)
 
 
+def run_stream(spark: SparkSession, writer: DataStreamWriter, state: str, run: Run) -> Report:
+    """Run any stream writer to its end and report the totals of its `counted` points."""
+    query = _start(spark, writer, state, run, empty_batches=True)
+    report, noted = Counter(), -1
+
+    def note_progress() -> None:
+        nonlocal noted
+        for progress in query.recentProgress:
+            if progress.observedMetrics and progress.batchId > noted:
+                counts = {name: row["rows"] for name, row in progress.observedMetrics.items()}
+                log.info("batch %d of %s: %s", progress.batchId, state, counts)
+                report.update(counts)
+                noted = progress.batchId
+
+    _supervise(query, run, on_progress=note_progress)
+    return dict(report)
+
+
 def for_each_batch(
     rows: DataFrame,
     handle: BatchHandler,
     state: str,
     run: Run,
     output_mode: str = "append",
-    until: Callable[[], bool] | None = None,
+    until: Callable[[], bool] = lambda: False,
 ) -> Report:
     """Hand every micro-batch to `handle` and add up the counts that it returns.
 
     The load name joins the checkpoint's identity to the batch number. A replay repeats it, while a stream
     that starts afresh on the same outputs is not mistaken for a replay.
     """
-    spark, report = rows.sparkSession, Counter()
-    checkpoint = Folder(spark, state)
+    spark, report, handling = rows.sparkSession, Counter(), threading.Lock()
+    folder = Folder(spark, state)
 
     def handle_named(batch: DataFrame, batch_id: int) -> None:
-        stream_id = json.loads(checkpoint.read_text("checkpoint/metadata"))["id"]
-        counts = handle(batch, f"batch-{stream_id[:8]}-{batch_id:010d}") or {}
-        log.info("batch %d of %s: %s", batch_id, state, counts)
-        report.update(counts)
+        with handling:
+            stream_id = json.loads(folder.read_text("checkpoint/metadata"))["id"]
+            counts = handle(batch, f"batch-{stream_id[:8]}-{batch_id:010d}")
+            log.info("batch %d of %s: %s", batch_id, state, counts)
+            report.update(counts)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_named)
     # In update mode a batch without input can emit nothing; the next real one releases old state as well.
-    settings = {f"{_STREAMING}.noDataMicroBatches.enabled": "false"} if output_mode == "update" else {}
-    _supervise(_start(spark, writer, state, run, settings), run, until)
-    return dict(report)
+    query = _start(spark, writer, state, run, empty_batches=output_mode != "update")
+    _supervise(query, run, until)
+    # Stopping does not interrupt Python, so a batch that had just begun may still be writing.
+    with handling:
+        return dict(report)
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, state: str, run: Run) -> Report:
-    """Run any stream writer to its end and report the totals of its `counted` points."""
-    query = _start(spark, writer, state, run, {f"{_STREAMING}.noDataMicroBatches.enabled": "true"})
-    batches: dict[int, Report] = {}
-
-    def note_progress() -> None:
-        for progress in query.recentProgress:
-            if progress.observedMetrics and progress.batchId not in batches:
-                batches[progress.batchId] = {name: row["rows"] for name, row in progress.observedMetrics.items()}
-                log.info("batch %d of %s: %s", progress.batchId, state, batches[progress.batchId])
-
-    _supervise(query, run, on_progress=note_progress)
-    report = Counter()
-    for counts in batches.values():
-        report.update(counts)
-    return dict(report)
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter, state: str, run: Run, required: dict[str, str]) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, state: str, run: Run, empty_batches: bool
+) -> StreamingQuery:
     checkpoint = Folder(spark, f"{state}/checkpoint")
-    defaults = dict(_DEFAULTS)
-    if checkpoint.is_local():
-        defaults |= _LOCAL_CHECKPOINTS
-    if run.total_bytes is None or run.total_bytes > _HEAP_STATE_INPUT_BYTES:
-        defaults |= _STATE_ON_DISK
     if run.interval is None:
         writer = writer.trigger(availableNow=True)
     else:
@@ -150,36 +137,15 @@ def _start(spark: SparkSession, writer: DataStreamWriter, state: str, run: Run,
 
     # A query copies the session's settings as it starts, so they need to hold for that moment only.
     with _starting:
-        settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        if run.total_bytes is not None:
-            # Adaptive execution does not resize stateful shuffles, and each partition costs files per batch.
-            most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            wanted = run.total_bytes // _INPUT_BYTES_PER_STATE_PARTITION + 1
-            settings["spark.sql.shuffle.partitions"] = str(min(most, wanted))
-        with session_settings(spark, settings | required):
+        settings = stream_settings(spark, checkpoint, run.total_bytes)
+        with session_settings(spark, settings | {EMPTY_BATCHES: str(empty_batches)}):
             return writer.option("checkpointLocation", checkpoint.path).start()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply `settings` inside the block and put the session back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _supervise(
     query: StreamingQuery,
     run: Run,
-    until: Callable[[], bool] | None = None,
+    until: Callable[[], bool] = lambda: False,
     on_progress: Callable[[], None] = lambda: None,
 ) -> None:
     started = reported = time.monotonic()
@@ -189,8 +155,7 @@ def _supervise(
             if now - reported >= _PROGRESS_SECONDS:
                 on_progress()
                 reported = now
-            timed_out = run.seconds is not None and now - started >= run.seconds
-            if timed_out or (run.stop and run.stop.is_set()) or (until and until()):
+            if run.is_over(now - started) or until():
                 _await_commit(query)
                 break
     finally:

@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from millrace.operators.sessions import merge_spans, sessions_near
+from millrace.operators.sessions import Merge, merge_spans, sessions_near
 from millrace.sinks.keyed import KeyedTable
 
 
 def extend_sessions(
-    table: KeyedTable, events: DataFrame, load: str, key: str, gap_seconds: int, **aggregates: str
+    table: KeyedTable, events: DataFrame, load: str, key: str, gap_seconds: int, **merges: Merge
 ) -> int:
-    """Merge events, which have a log_time, into a table keyed by `key` and first_time; return rows written."""
-    spans = events.selectExpr(key, "log_time AS first_time", "log_time AS last_time", *aggregates)
+    """Merge events, which have a log_time, into a table keyed by `key` and first_time.
+
+    Returns the number of rows written. `merges` is as for `merge_spans`.
+    """
+    spans = events.selectExpr(key, "log_time AS first_time", "log_time AS last_time", *merges)
     touched = sessions_near(table.read(before=load), spans, key, gap_seconds)
-    return table.replace(touched, merge_spans(spans.unionByName(touched), key, gap_seconds, **aggregates), load)
+    return table.replace(touched, merge_spans(spans.unionByName(touched), key, gap_seconds, **merges), load)
