@@ -35,6 +35,8 @@ _ARROW_TYPES = {
     "bytes": pa.binary(),
     "string": pa.binary(),
 }
+# The Avro primitives that SQL names differently.
+_SQL_NAMES = {"long": "bigint", "bytes": "binary", "null": "binary"}
 _FIXED_WIDTH = {"boolean": np.dtype("u1"), "float": np.dtype("<f4"), "double": np.dtype("<f8")}
 
 
@@ -51,6 +53,10 @@ class ReaderField(NamedTuple):
     default_json: str | None = None
     lenient: bool = False
 
+    @property
+    def sql_type(self) -> str:
+        return _SQL_NAMES.get(self.type, self.type)
+
 
 def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
@@ -214,7 +220,8 @@ def encode_records(layout: list, records: pa.StructArray) -> pa.Array:
             return pa.nulls(size, pa.binary())
         options = [_encode_as(kind, values) for kind in kinds]
         if isinstance(branches, list):
-            options = [pc.binary_join_element_wise(bytes([2 * i]), body, b"") for i, body in enumerate(options)]
+            numbered = enumerate(options)
+            options = [pc.binary_join_element_wise(bytes([2 * index]), body, b"") for index, body in numbered]
         parts.append(pc.coalesce(*options))
     return pc.binary_join_element_wise(*parts, b"")
 

@@ -6,6 +6,7 @@ import hashlib
 import json
 import re
 import sys
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -101,15 +102,28 @@ def parse_schema(text: str) -> Column:
     return F.arrow_udf(parse_avro_schema, result_type).asNondeterministic()(text)
 
 
+def _names_where(fields: str, condition: Callable[[Column], Column]) -> Column:
+    return F.sort_array(F.filter(fields, condition)["name"])
+
+
 def added_without_default(reader: str, writer: str) -> Column:
     """Sorted names of the `reader` fields that the `writer` fields lack and that have no default."""
-    return F.expr(f"""array_sort(filter({reader}, field ->
-        field.default_json IS NULL AND NOT array_contains({writer}.name, field.name)).name)""")
+
+    def is_unsupplied(field: Column) -> Column:
+        return field["default_json"].isNull() & ~F.array_contains(F.col(writer)["name"], field["name"])
+
+    return _names_where(reader, is_unsupplied)
 
 
 def retyped_beyond_reading(reader: str, writer: str) -> Column:
     """Sorted names of the shared fields in which some written branch fits no branch of the reader."""
-    pairs = ", ".join(f"'{written}>{read}'" for written, types in READABLE_AS.items() for read in types)
-    return F.expr(f"""array_sort(filter({reader}, field ->
-        exists({writer}, old -> old.name = field.name AND exists(old.branches, written ->
-            NOT exists(field.branches, branch -> concat(written, '>', branch) IN ({pairs}))))).name)""")
+    readable_as = F.from_json(F.lit(json.dumps(READABLE_AS)), "map<string, array<string>>")
+
+    def is_retyped(field: Column) -> Column:
+        def is_unreadable(branch: Column) -> Column:
+            return ~F.arrays_overlap(readable_as[branch], field["branches"])
+
+        namesakes = F.filter(writer, lambda written: written["name"] == field["name"])
+        return F.exists(F.flatten(namesakes["branches"]), is_unreadable)
+
+    return _names_where(reader, is_retyped)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 FRAME_BYTES = 5
 LARGEST_SCHEMA_ID = 0xFFFFFFFF
 
+HEADER_LIST = "array<struct<header_key string, header_value binary>>"
+
 
 def split_keyed_line(line: str, separator: str = ",") -> tuple[Column, Column]:
     """Key and value of a line, cut at the first separator and not trimmed; both null without one."""
@@ -18,12 +20,8 @@ def split_keyed_line(line: str, separator: str = ",") -> tuple[Column, Column]:
 
 def headers_of(**values: str) -> Column:
     """A header list with the given names and UTF-8 values."""
-    return F.array(
-        *(
-            F.struct(F.lit(name).alias("header_key"), F.lit(value.encode()).alias("header_value"))
-            for name, value in values.items()
-        )
-    )
+    headers = (F.struct(F.lit(name), F.lit(value.encode())) for name, value in values.items())
+    return F.array(*headers).cast(HEADER_LIST)
 
 
 def header_text(headers: str, name: str) -> Column:

@@ -10,19 +10,29 @@ from pyspark.sql import functions as F
 from millrace.operators.ordered import OrderedGroups, following, previous
 from millrace.sources.datasets import LOG_ORDER, TIME_ORDER
 
+# Among simultaneous rows, those that are looked up come before those that look.
+_SOUGHT, _SEEKING = 0, 1
 
-def join_as_of(events: DataFrame, changes: DataFrame, key: str, values: Sequence[str], name: str) -> DataFrame:
+
+def _interleave(seeking: DataFrame, sought: DataFrame) -> DataFrame:
+    return seeking.withColumn("_side", F.lit(_SEEKING)).unionByName(
+        sought.withColumn("_side", F.lit(_SOUGHT)), allowMissingColumns=True
+    )
+
+
+def join_as_of(
+    events: DataFrame, changes: DataFrame, key: str, values: Sequence[str], name: str
+) -> DataFrame:
     """One row per event record, with struct `name` of the `values` that its key had at its log_time.
 
     Both sides are logs. A change applies from its own log_time on; among simultaneous changes the last in
     log order wins. The struct is null before the key's first change. Null keys are left out.
     """
-    changed = changes.select(key, *TIME_ORDER, F.lit(0).alias("_side"), F.struct(*values).alias("_change"))
-    both = events.withColumn("_side", F.lit(1)).unionByName(changed, allowMissingColumns=True)
-    both = both.where(f"{key} IS NOT NULL")
-    groups = OrderedGroups(both, [key], ["log_time", "_side", *LOG_ORDER])
-    scanned = groups.scan(both.distinct(), **{name: previous("_change")})
-    return scanned.where("_side = 1").select(*events.columns, name)
+    changed = changes.select(key, *TIME_ORDER, F.struct(*values).alias("_change"))
+    both = _interleave(events, changed).where(F.col(key).isNotNull())
+    by_time = OrderedGroups(both, [key], ["log_time", "_side", *LOG_ORDER])
+    scanned = by_time.scan(both.distinct(), **{name: previous(F.col("_change"))})
+    return scanned.where(F.col("_side") == _SEEKING).select(*events.columns, name)
 
 
 def next_time(
@@ -32,8 +42,8 @@ def next_time(
 
     `ties` are integer columns that tell simultaneous rows apart, which lets them be split over tasks.
     """
-    marks = others.selectExpr(*keys, time, "0 AS _side", *(f"0 AS {tie}" for tie in ties))
-    both = rows.withColumn("_side", F.lit(1)).unionByName(marks, allowMissingColumns=True)
-    groups = OrderedGroups(both, keys, [time, "_side", *ties])
-    scanned = groups.scan(both.distinct(), **{name: following(f"IF(_side = 0, {time}, NULL)")})
-    return scanned.where("_side = 1").select(*rows.columns, name)
+    both = _interleave(rows, others.select(*keys, time, *(F.lit(0).alias(tie) for tie in ties)))
+    by_time = OrderedGroups(both, keys, [time, "_side", *ties])
+    sought_time = F.when(F.col("_side") == _SOUGHT, F.col(time))
+    scanned = by_time.scan(both.distinct(), **{name: following(sought_time)})
+    return scanned.where(F.col("_side") == _SEEKING).select(*rows.columns, name)

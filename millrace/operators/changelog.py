@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.frames import is_known_empty
 from millrace.sources.datasets import LOG_ORDER, POSITION
 
+Order = Sequence[str | Column]
+
 
 def records(log: DataFrame, *columns: str | Column) -> DataFrame:
     """Position and `columns` of each record, however often it was delivered.
@@ -19,28 +22,36 @@ def records(log: DataFrame, *columns: str | Column) -> DataFrame:
     return log.select(*POSITION, *columns).distinct()
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
-    values = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
-    winner = F.expr(f"{pick}(struct({values}), struct({', '.join(order)})) AS _winner")
-    return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*")
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Order, pick: Callable[[Column, Column], Column]
+) -> DataFrame:
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    winners = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_winner"))
+    return winners.select(*keys, "_winner.*")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = LOG_ORDER) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Order = LOG_ORDER) -> DataFrame:
     """Each key's last row by `order`, nulls and all. Works on batches and streams.
 
     It is an aggregate rather than a window, so a busy key sends one row per task into the shuffle.
     """
-    return _one_per_key(rows, keys, order, "max_by")
+    return _one_per_key(rows, keys, order, F.max_by)
 
 
-def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = LOG_ORDER) -> DataFrame:
+def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Order = LOG_ORDER) -> DataFrame:
     """Each key's first row by `order`."""
-    return _one_per_key(rows, keys, order, "min_by")
+    return _one_per_key(rows, keys, order, F.min_by)
+
 
+def within_range(stored: DataFrame, batch: DataFrame, along: str) -> DataFrame:
+    """The stored rows whose column `along` lies between its least and its greatest value in `batch`.
 
-def extent(rows: DataFrame, value: str | Column) -> tuple[Column, Column]:
-    """The least and greatest `value` as scalar subqueries, which file scans can use to skip data."""
-    return rows.agg(F.min(value)).scalar(), rows.agg(F.max(value)).scalar()
+    The bounds are scalar subqueries, which file scans use to skip partitions and row groups.
+    """
+    if is_known_empty(stored):
+        return stored
+    least, greatest = (batch.agg(bound(along)).scalar() for bound in (F.min, F.max))
+    return stored.where(F.col(along).between(least, greatest))
 
 
 def not_yet_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str], along: str) -> DataFrame:
@@ -50,6 +61,7 @@ def not_yet_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str], alo
     range of it are read, so the output itself serves as the memory of what was seen, for ever and at a
     cost that follows the batch.
     """
-    nearby = stored.where(F.col(along).between(*extent(batch, along)))
-    seen = nearby.selectExpr(*(f"{key} AS _seen_{key}" for key in keys))
-    return batch.join(seen, F.expr(" AND ".join(f"{key} <=> _seen_{key}" for key in keys)), "left_anti")
+    if is_known_empty(stored):
+        return batch
+    seen = within_range(stored, batch, along).select(*(F.col(key).alias(f"_seen_{key}") for key in keys))
+    return batch.join(seen, [F.col(key).eqNullSafe(F.col(f"_seen_{key}")) for key in keys], "left_anti")

@@ -2,80 +2,110 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.frames import materialize
 from millrace.operators.skew import crowded_keys, lookup_join
-from millrace.storage import materialize
-
-_RESULT = ("kept", "total - kept AS removed", "passes", "mean", "deviation")
 
 
 def clip_outliers(
-    rows: DataFrame, key: str, value: str, deviations: float = 3.0, array_limit: int = 100_000
+    rows: DataFrame, key: str, value: str, deviations: float = 3.0, array_limit: int = 20_000
 ) -> DataFrame:
-    """Per key: values `kept` and `removed`, the `passes` that removed any, and the `mean` and `deviation` left.
+    """Per key: values `kept` and `removed`, the `passes` that removed any, the `mean` and `deviation` left.
 
     Each pass removes the values more than `deviations` sample standard deviations from the mean, until one
     removes nothing. Equal rows count once. Keys with at most `array_limit` rows run all their passes on an
     array; larger keys take one distributed aggregation per pass.
     """
-    values = rows.distinct().selectExpr(key, f"double({value}) AS value")
+    if deviations < 1:
+        raise ValueError("clipping at less than one deviation could remove every value")
+    values = rows.distinct().select(key, F.col(value).cast("double").alias("value"))
     crowded = crowded_keys(rows, [key], array_limit)
     if crowded is None:
-        return _clip_arrays(values, key, deviations)
-    few = lookup_join(values, crowded, [key], "left_anti")
-    many = materialize(lookup_join(values, crowded, [key], "left_semi"))
-    return _clip_arrays(few, key, deviations).unionByName(_narrow_ranges(many, crowded, key, deviations))
+        clipped = _clip_arrays(values, key, deviations)
+    else:
+        few = lookup_join(values, crowded, [key], "left_anti")
+        many = materialize(lookup_join(values, crowded, [key], "left_semi"))
+        clipped = _clip_arrays(few, key, deviations).unionByName(_narrow_ranges(many, crowded, deviations))
+    removed = F.col("total") - F.col("kept")
+    return clipped.select(key, "kept", removed.alias("removed"), "passes", "mean", "deviation")
+
+
+def _with_moments(values: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """`use(mean, deviation)` of an array, by Welford's method. A single value has a null deviation."""
+
+    def add(moments: Column, value: Column) -> Column:
+        count, step = moments["count"] + 1, value - moments["mean"]
+        return F.struct(
+            count.alias("count"),
+            (moments["mean"] + step / count).alias("mean"),
+            (moments["squares"] + step * step * moments["count"] / count).alias("squares"),
+        )
 
+    def finish(moments: Column) -> Column:
+        return use(moments["mean"], F.sqrt(F.try_divide(moments["squares"], moments["count"] - 1)))
 
-def _with_moments(values: str, result: str) -> str:
-    """SQL for `result`, which may use m.n, m.mean and m.squares of the array, by Welford's method."""
-    return f"""aggregate({values}, named_struct('n', 0D, 'mean', 0D, 'squares', 0D),
-        (m, x) -> named_struct(
-            'n', m.n + 1,
-            'mean', m.mean + (x - m.mean) / (m.n + 1),
-            'squares', m.squares + (x - m.mean) * (x - m.mean) * m.n / (m.n + 1)),
-        m -> {result})"""
+    nothing = F.struct(*(F.lit(0.0).alias(name) for name in ("count", "mean", "squares")))
+    return F.aggregate(values, nothing, add, finish)
 
 
 def _clip_arrays(values: DataFrame, key: str, deviations: float) -> DataFrame:
-    deviation = "sqrt(m.squares / nullif(m.n - 1, 0))"
-    inliers = _with_moments("clip.kept", f"filter(clip.kept, v -> m.n = 1 OR abs(v - m.mean) <= {deviations}D * {deviation})")
-    clipped = values.groupBy(key).agg(F.expr("sort_array(collect_list(value)) AS series")).selectExpr(
+    def progress(kept: Column, size_before: Column, passes: Column) -> Column:
+        return F.struct(kept.alias("kept"), size_before.alias("size_before"), passes.alias("passes"))
+
+    def one_pass(state: Column, _: Column) -> Column:
+        def inliers(mean: Column, deviation: Column) -> Column:
+            reach = deviations * F.coalesce(deviation, F.lit(0.0))
+            return F.filter(state["kept"], lambda value: F.abs(value - mean) <= reach)
+
+        size = F.size(state["kept"])
+        clipped = progress(_with_moments(state["kept"], inliers), size, state["passes"] + 1)
+        return F.when(size == state["size_before"], state).otherwise(clipped)
+
+    def summary(mean: Column, deviation: Column) -> Column:
+        return F.struct(mean.alias("mean"), deviation.alias("deviation"))
+
+    series = values.groupBy(key).agg(F.sort_array(F.collect_list("value")).alias("series"))
+    # There cannot be more passes than values, so the series also serves as the loop's counter.
+    outcome = F.aggregate("series", progress(F.col("series"), F.lit(-1), F.lit(-1)), one_pass)
+    settled = series.withColumn("outcome", outcome).select(
         key,
-        "bigint(size(series)) AS total",
-        f"""aggregate(series, named_struct('kept', series, 'size_before', -1, 'passes', -1),
-            (clip, unused) -> IF(size(clip.kept) = clip.size_before, clip, named_struct(
-                'kept', {inliers}, 'size_before', size(clip.kept), 'passes', clip.passes + 1))) AS outcome""",
+        F.size("series").cast("bigint").alias("total"),
+        F.size("outcome.kept").cast("bigint").alias("kept"),
+        "outcome.passes",
+        _with_moments(F.col("outcome.kept"), summary).alias("summary"),
     )
-    summary = f"""array(named_struct(
-        'kept', bigint(m.n), 'passes', outcome.passes, 'mean', m.mean, 'deviation', {deviation}))"""
-    return clipped.selectExpr(key, "total", f"inline({_with_moments('outcome.kept', summary)})").selectExpr(key, *_RESULT)
+    return settled.select(key, "total", "kept", "passes", "summary.*")
 
 
-def _narrow_ranges(values: DataFrame, keys: DataFrame, key: str, deviations: float) -> DataFrame:
+def _narrow_ranges(values: DataFrame, keys: DataFrame, deviations: float) -> DataFrame:
     """The kept values always form a range, so two bounds per key are all that a pass hands to the next."""
-    ranges = keys.selectExpr(key, "double('-inf') AS low", "double('inf') AS high", "bigint(NULL) AS total")
-    reach = f"{deviations}D * deviation"
-    is_settled = f"lowest = highest OR (lowest >= mean - {reach} AND highest <= mean + {reach})"
-    settled = []
+    (key,) = keys.columns
+    low, high = (F.col("mean") + sign * deviations * F.col("deviation") for sign in (-1, 1))
+    lowest, highest = F.col("lowest"), F.col("highest")
+    is_settled = (lowest == highest) | ((lowest >= low) & (highest <= high))
+
+    unbounded = {"low": F.lit(-math.inf), "high": F.lit(math.inf), "total": F.lit(None).cast("bigint")}
+    ranges, settled = keys.withColumns(unbounded), []
     while not ranges.isEmpty():
         kept = lookup_join(values, ranges, [key]).where("value BETWEEN low AND high")
-        stats = materialize(
+        statistics = materialize(
             kept.groupBy(key).agg(
-                F.expr("count(*) AS kept"),
-                F.expr("coalesce(max(total), count(*)) AS total"),
-                F.expr("avg(value) AS mean"),
-                F.expr("stddev_samp(value) AS deviation"),
-                F.expr("min(value) AS lowest"),
-                F.expr("max(value) AS highest"),
+                F.coalesce(F.max("total"), F.count("*")).alias("total"),
+                F.count("*").alias("kept"),
+                F.avg("value").alias("mean"),
+                F.stddev_samp("value").alias("deviation"),
+                F.min("value").alias("lowest"),
+                F.max("value").alias("highest"),
             )
         )
-        settled.append(stats.where(is_settled).withColumn("passes", F.lit(len(settled))))
-        ranges = stats.where(f"NOT ({is_settled})").selectExpr(
-            key, f"greatest(lowest, mean - {reach}) AS low", f"least(highest, mean + {reach}) AS high", "total"
+        settled.append(statistics.where(is_settled).withColumn("passes", F.lit(len(settled))))
+        ranges = statistics.where(~is_settled).select(
+            key, "total", F.greatest(lowest, low).alias("low"), F.least(highest, high).alias("high")
         )
-    return reduce(DataFrame.unionByName, settled).selectExpr(key, *_RESULT)
+    return reduce(DataFrame.unionByName, settled).drop("lowest", "highest")

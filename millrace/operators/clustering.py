@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SUMMARY_CELLS = 20_000
-_CELLS_PER_DEVIATION = 6
+_CELLS_PER_DEVIATION = 4
 _RESTARTS = 24
 _MAX_PASSES = 100
 # Refinement ends when at most this share of the points would still change cluster.
-_SETTLED_SHARE = 0.001
+_SETTLED_SHARE = 0.002
 
 
 def cluster(rows: DataFrame, features: Sequence[str], clusters: int, name: str, seed: int = 7) -> DataFrame:
@@ -26,83 +26,88 @@ def cluster(rows: DataFrame, features: Sequence[str], clusters: int, name: str,
 
     `rows` is read several times, so materialize it first if it is costly.
     """
-    moments = rows.agg(*(F.struct(F.avg(feature), F.stddev_pop(feature)) for feature in features)).first()
-    axes = [
-        f"(({feature} - {mean!r}D) / {deviation!r}D)" if deviation else "0D"
-        for feature, (mean, deviation) in zip(features, moments)
-    ]
-    points, weights = _summary(rows, axes, clusters)
-    if not len(points):
+    points = rows.withColumn("_point", _standardised(rows, features))
+    cells, weights = _summary(points, len(features), clusters)
+    if not len(cells):
         return rows.withColumn(name, F.lit(0))
 
     random = np.random.default_rng(seed)
-    starts = (_weighted_lloyd(points, weights, min(clusters, len(points)), random) for _ in range(_RESTARTS))
+    starts = (_weighted_lloyd(cells, weights, clusters, random) for _ in range(_RESTARTS))
     centres, _ = min(starts, key=lambda start: start[1])
-    centroids, _ = _lloyd_pass(rows, axes, centres, centres)
+    centroids, _ = _lloyd_pass(points, centres, centres)
     for _ in range(_MAX_PASSES):
-        next_centroids, moving = _lloyd_pass(rows, axes, centroids, centres)
+        next_centroids, moving = _lloyd_pass(points, centroids, centres)
         if moving <= _SETTLED_SHARE:
             break
         centres, centroids = centroids, next_centroids
-    return rows.withColumn(name, F.expr(_nearest(axes, centres)))
+    return points.withColumn(name, _nearest(centres)).drop("_point")
+
+
+def _standardised(rows: DataFrame, features: Sequence[str]) -> Column:
+    """The features as an array, each with mean 0 and deviation 1; a constant one is 0."""
+    moments = rows.agg(*(F.struct(F.avg(feature), F.stddev_pop(feature)) for feature in features)).first()
+    return F.array(
+        *(
+            (F.col(feature) - mean) / deviation if deviation else F.lit(0.0)
+            for feature, (mean, deviation) in zip(features, moments)
+        )
+    )
+
 
+def _size_and_centroid(dimensions: int) -> list[Column]:
+    centroid = F.array(*(F.avg(F.col("_point")[axis]) for axis in range(dimensions)))
+    return [F.count("*").alias("size"), centroid.alias("centroid")]
 
-def _summary(rows: DataFrame, axes: list[str], clusters: int) -> tuple[np.ndarray, np.ndarray]:
+
+def _summary(points: DataFrame, dimensions: int, clusters: int) -> tuple[np.ndarray, np.ndarray]:
     """Centroids and sizes of the fullest grid cells. Cells widen with the distance from the mean."""
-    grid = [f"floor(asinh({axis}) * {_CELLS_PER_DEVIATION})" for axis in axes]
+    grid = F.transform("_point", lambda value: F.floor(F.asinh(value) * _CELLS_PER_DEVIATION))
     # If the grid cannot tell enough points apart, the distinct points themselves are the cells.
-    for cell in (grid, axes):
-        cells = rows.groupBy(F.expr(f"array({', '.join(cell)}) AS cell"))
-        sized = cells.agg(F.expr("count(*) AS weight"), _centroid(axes))
-        fullest = sized.orderBy(F.desc("weight"), F.xxhash64("cell")).limit(_SUMMARY_CELLS).collect()
+    for cell in (grid, F.col("_point")):
+        cells = points.groupBy(cell.alias("cell")).agg(*_size_and_centroid(dimensions))
+        fullest = cells.orderBy(F.desc("size"), F.xxhash64("cell")).limit(_SUMMARY_CELLS).collect()
         if len(fullest) >= clusters:
             break
-    return np.array([row.centroid for row in fullest]), np.array([row.weight for row in fullest], float)
-
-
-def _centroid(axes: list[str]) -> Column:
-    return F.expr(f"array({', '.join(f'avg({axis})' for axis in axes)}) AS centroid")
+    return np.array([row.centroid for row in fullest]), np.array([row.size for row in fullest], float)
 
 
 def _weighted_lloyd(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
+    cells: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
 ) -> tuple[np.ndarray, float]:
     """Centres and cost of one run from a k-means++ start."""
 
     def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
+        return ((cells[:, None] - centres) ** 2).sum(axis=2)
 
     chosen, odds = [], weights
     while len(chosen) < clusters and odds.any():
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * distances(points[chosen]).min(axis=1)
-    centres = points[chosen]
+        chosen.append(random.choice(len(cells), p=odds / odds.sum()))
+        odds = weights * distances(cells[chosen]).min(axis=1)
+    centres = cells[chosen]
     for _ in range(_MAX_PASSES):
         nearest, before = distances(centres).argmin(axis=1), centres.copy()
         for index in np.unique(nearest):
-            centres[index] = np.average(points[nearest == index], axis=0, weights=weights[nearest == index])
+            centres[index] = np.average(cells[nearest == index], axis=0, weights=weights[nearest == index])
         if np.array_equal(centres, before):
             break
     return centres, float(weights @ distances(centres).min(axis=1))
 
 
-def _nearest(axes: list[str], centres: np.ndarray) -> str:
-    """SQL for the number of the centre nearest to a row."""
-    candidates = [
-        f"struct({' + '.join(f'pow({axis} - {at!r}D, 2)' for axis, at in zip(axes, centre))}, {index} AS centre)"
-        for index, centre in enumerate(centres.tolist())
-    ]
-    return f"array_min(array({', '.join(candidates)})).centre"
+def _nearest(centres: np.ndarray) -> Column:
+    """The number of the centre nearest to a row's point."""
+    axes = [F.col("_point")[axis] for axis in range(centres.shape[1])]
+    distances = F.array(
+        *(sum((axis - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres.tolist())
+    )
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _lloyd_pass(
-    rows: DataFrame, axes: list[str], centres: np.ndarray, earlier: np.ndarray
-) -> tuple[np.ndarray, float]:
+def _lloyd_pass(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:
     """Centroids of the clusters around `centres`, and the share of rows that `earlier` placed elsewhere."""
-    assigned = rows.withColumn("_cluster", F.expr(_nearest(axes, centres))).groupBy("_cluster")
-    moved = F.expr(f"count_if(_cluster != {_nearest(axes, earlier)}) AS moved")
-    found = assigned.agg(F.expr("count(*) AS size"), moved, _centroid(axes)).collect()
+    assigned = points.select("_point", _nearest(centres).alias("cluster"), _nearest(earlier).alias("before"))
+    moved = F.count_if(F.col("cluster") != F.col("before")).alias("moved")
+    found = assigned.groupBy("cluster").agg(moved, *_size_and_centroid(centres.shape[1])).collect()
     centroids = centres.copy()
     for row in found:
-        centroids[row["_cluster"]] = row.centroid
+        centroids[row.cluster] = row.centroid
     return centroids, sum(row.moved for row in found) / sum(row.size for row in found)

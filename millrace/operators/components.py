@@ -2,66 +2,53 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.frames import materialize, materialize_if_any
 from millrace.operators.skew import lookup_join
-from millrace.storage import materialize
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def label_components(rows: DataFrame, node: str, edges: DataFrame, task_edges: int = 200_000) -> DataFrame:
+def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add `component` to `rows`: a number shared by exactly those whose bigint `node` is connected.
 
-    `edges` has the bigint columns a and b. Every pass merges each node into the lowest-ranking node around
-    it. Ranks are hashes that change with the pass, so even a long chain shrinks by a constant factor each
-    time. Once a count shows at most `task_edges` edges left, one task finishes that remainder.
+    `edges` has the bigint columns a and b. Every pass merges each node into the lowest-ranking node within
+    two steps. Ranks are hashes that change with the pass, so even a long chain shrinks by a constant factor
+    each time. When no edge is left, the merges are followed back to the original nodes.
     """
-    edges = materialize(edges.where("a != b").select("a", "b"))
     merges = []
-    while True:
-        merges.append(materialize(_lowest_around(edges, seed=len(merges))))
-        for end in ("a", "b"):
-            edges = _relabel(edges, end, merges[-1])
-        edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        remaining = edges.count()
-        if remaining <= task_edges:
-            break
-    if remaining:
-        merges.append(edges.coalesce(1).mapInArrow(_finish, "node bigint, label bigint"))
-
+    remaining = materialize_if_any(_simplified(edges))
+    while remaining is not None:
+        one_step = materialize(_lowest_around(remaining, seed=len(merges)))
+        merges.append(materialize(_relabel(one_step, "label", one_step)))
+        contracted = _relabel(_relabel(remaining, "a", merges[-1]), "b", merges[-1])
+        remaining = materialize_if_any(_simplified(contracted))
+
+    unmerged = rows.withColumn("component", F.col(node))
+    if not merges:
+        return unmerged
     labels = merges.pop()
     while merges:
         labels = materialize(_relabel(merges.pop(), "label", labels))
-    return _relabel(rows.withColumn("component", F.col(node)), "component", labels)
+    return _relabel(unmerged, "component", labels)
+
+
+def _simplified(edges: DataFrame) -> DataFrame:
+    """Each link between two different nodes once."""
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where("a < b").distinct()
 
 
 def _lowest_around(edges: DataFrame, seed: int) -> DataFrame:
-    lower = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS offer")
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS label"))
+    """Each `node` with the `label` of the lowest-ranking one among itself and its neighbours."""
+    rank_a, rank_b, rank = (F.xxhash64(F.lit(seed), name) for name in ("a", "b", "offer"))
+    lower = F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer", rank).alias("label"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = lookup_join(rows, labels.selectExpr(f"node AS {column}", "label AS _label"), [column], "left")
+    """Replace the nodes in `column` by their labels, where they have one."""
+    renamed = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
+    joined = lookup_join(rows, renamed, [column], "left")
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over a small edge list: hook roots to lower roots and shorten paths until all edges agree."""
-    edges = pa.Table.from_batches(batches)
-    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-    parent, ends = np.arange(len(nodes)), ends.reshape(2, -1)
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
-        ends = parent[ends]
-    yield pa.record_batch({"node": nodes, "label": nodes[parent]})

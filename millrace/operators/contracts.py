@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VarcharType
+from pyspark.sql.types import StructField, StructType, VarcharType
 
 
 class ContractError(ValueError):
@@ -21,6 +21,17 @@ class Field:
     required: bool = False
     max_length: int | None = None
 
+    @classmethod
+    def of(cls, column: StructField) -> Field:
+        if isinstance(column.dataType, VarcharType):
+            return cls(column.name, "string", not column.nullable, column.dataType.length)
+        return cls(column.name, column.dataType.simpleString(), not column.nullable)
+
+    @property
+    def ddl(self) -> str:
+        kind = self.type if self.max_length is None else f"varchar({self.max_length})"
+        return f"`{self.name}` {kind}{' NOT NULL' if self.required else ''}"
+
 
 @dataclass(frozen=True)
 class Contract:
@@ -29,27 +40,26 @@ class Contract:
     @classmethod
     def parse(cls, ddl: str) -> Contract:
         """From column definitions such as `id bigint NOT NULL, name varchar(50)`."""
-        return cls(
-            tuple(
-                Field(column.name, "string", not column.nullable, column.dataType.length)
-                if isinstance(column.dataType, VarcharType)
-                else Field(column.name, column.dataType.simpleString(), not column.nullable)
-                for column in StructType.fromDDL(ddl)
-            )
-        )
+        return cls(tuple(map(Field.of, StructType.fromDDL(ddl))))
 
     @property
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def ddl(self) -> str:
+        """The column definitions, with lengths and constraints."""
+        return ", ".join(field.ddl for field in self.fields)
+
     @property
     def schema(self) -> str:
-        """The columns as they are stored."""
+        """The columns as files store them."""
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
     def retyped(self, types: Mapping[str, str]) -> Contract:
         """The contract of the same rows after the named fields have been converted to other types."""
-        return Contract(tuple(replace(field, type=types.get(field.name, field.type)) for field in self.fields))
+        fields = (replace(field, type=types.get(field.name, field.type)) for field in self.fields)
+        return Contract(tuple(fields))
 
     def check(self, rows: DataFrame) -> None:
         """Raise unless `rows` has every required column, and the contract's type in each one it has."""
@@ -64,27 +74,27 @@ class Contract:
         """Read `rows` through the contract: other columns are dropped and absent optional ones are null."""
         self.check(rows)
         present = set(rows.columns)
-        return rows.selectExpr(
+        return rows.select(
             *(
-                f"`{field.name}`" if field.name in present else f"CAST(NULL AS {field.type}) AS `{field.name}`"
+                field.name if field.name in present else F.lit(None).cast(field.type).alias(field.name)
                 for field in self.fields
             )
         )
 
     def missing_fields(self) -> Column:
-        """Names of a row's required fields that are null, joined by commas; empty if there are none."""
-        names = [f"IF(`{field.name}` IS NULL, '{field.name}', NULL)" for field in self.fields if field.required]
-        return F.expr(f"concat_ws({', '.join([repr(','), *names])})")
+        """Names of a row's required fields that are null, joined by commas; null if there are none."""
+        names = (F.when(F.isnull(field.name), field.name) for field in self.fields if field.required)
+        return F.nullif(F.concat_ws(",", *names), F.lit(""))
 
     def violation(self) -> Column:
         """The first reason why a row does not conform, or null if it does."""
         reasons = []
         for field in self.fields:
             if field.required:
-                reasons.append(f"IF(`{field.name}` IS NULL, 'missing_{field.name}', NULL)")
+                reasons.append(F.when(F.isnull(field.name), f"missing_{field.name}"))
             if field.max_length is not None:
-                reasons.append(f"IF(length(`{field.name}`) > {field.max_length}, 'long_{field.name}', NULL)")
-        return F.expr(f"coalesce({', '.join([*reasons, 'string(NULL)'])})")
+                reasons.append(F.when(F.length(field.name) > field.max_length, f"long_{field.name}"))
+        return F.coalesce(*reasons, F.lit(None).cast("string"))
 
     def evolve(self, record: Contract) -> Contract:
         """This contract plus the optional fields that `record` adds.
@@ -93,12 +103,12 @@ class Contract:
         """
         known = {field.name: field for field in self.fields}
         for field in record.fields:
+            stored_type = known.get(field.name, field).type
+            if stored_type != field.type:
+                raise ContractError(f"{field.name} cannot change from {stored_type} to {field.type}")
             if field.name not in known and field.required:
                 raise ContractError(f"new field {field.name} must be optional")
-            if known.get(field.name, field).type != field.type:
-                raise ContractError(f"{field.name} cannot change from {known[field.name].type} to {field.type}")
-        supplied = {field.name for field in record.fields}
         for field in self.fields:
-            if field.required and field.name not in supplied:
+            if field.required and field.name not in record.names:
                 raise ContractError(f"required field {field.name} cannot be dropped")
         return Contract(self.fields + tuple(field for field in record.fields if field.name not in known))

@@ -11,9 +11,13 @@ per partition and window, so the log itself is only aggregated and joined, never
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.frames import measured
+from millrace.functions.numbers import only_if
 from millrace.functions.times import MICROS, floor_time, period_no
 from millrace.operators.skew import lookup_join
 
@@ -21,29 +25,28 @@ from millrace.operators.skew import lookup_join
 def clock_ticks(log: DataFrame, seconds: int) -> DataFrame:
     """The first offset per partition and window: all that graces of whole windows need to know of `log`."""
     windows = log.groupBy("log_partition", floor_time("log_time", seconds).alias("log_time"))
-    return windows.agg(F.expr("min(log_offset) AS log_offset"))
+    return windows.agg(F.min("log_offset").alias("log_offset"))
 
 
-def _closing_offsets(log: DataFrame, seconds: int, graces: dict[str, int]) -> DataFrame:
+def _closing_offsets(log: DataFrame, seconds: int, graces: Mapping[str, int]) -> DataFrame:
     """Per partition and window, the offset at which it closes under each grace; null while it is open."""
-    remainders = sorted({0, *(grace % seconds for grace in graces.values())})
-    into_window = f"pmod(unix_micros(log_time), {seconds * MICROS}L)"
-    firsts = log.groupBy("log_partition", period_no("log_time", seconds).alias("_window")).agg(
-        *(
-            F.expr(f"min(log_offset) FILTER (WHERE {into_window} >= {rest * MICROS}L) AS first_from_{rest}")
-            for rest in remainders
-        )
-    )
-    ahead = "PARTITION BY log_partition ORDER BY _window DESC RANGE BETWEEN"
-    closings = []
-    for name, grace in graces.items():
+
+    def first_offset(rest: int) -> Column:
+        is_that_far_in = F.pmod(F.unix_micros("log_time"), seconds * MICROS) >= rest * MICROS
+        return F.min(only_if("log_offset", is_that_far_in)).alias(f"first_from_{rest}")
+
+    def closing_offset(grace: int) -> Column:
         # The grace ends `rest` seconds into the window that lies `distance` windows ahead.
         distance, rest = divmod(seconds + grace, seconds)
-        closings.append(f"""least(
-            min(first_from_{rest}) OVER ({ahead} {distance} PRECEDING AND {distance} PRECEDING),
-            min(first_from_0) OVER ({ahead} UNBOUNDED PRECEDING AND {distance + 1} PRECEDING)
-        ) AS _closed_{name}""")
-    return firsts.selectExpr("log_partition", "_window", *closings)
+        ahead = Window.partitionBy("log_partition").orderBy(F.desc("_window"))
+        there = F.min(f"first_from_{rest}").over(ahead.rangeBetween(-distance, -distance))
+        beyond = F.min("first_from_0").over(ahead.rangeBetween(Window.unboundedPreceding, -distance - 1))
+        return F.least(there, beyond)
+
+    rests = sorted({0, *(grace % seconds for grace in graces.values())})
+    windows = log.groupBy("log_partition", period_no("log_time", seconds).alias("_window"))
+    closings = (closing_offset(grace).alias(name) for name, grace in graces.items())
+    return windows.agg(*map(first_offset, rests)).select("log_partition", "_window", *closings)
 
 
 def flag_late(log: DataFrame, seconds: int, clock: DataFrame | None = None, **graces: int) -> DataFrame:
@@ -52,7 +55,7 @@ def flag_late(log: DataFrame, seconds: int, clock: DataFrame | None = None, **gr
     Windows are tumbling and last `seconds`. `clock` holds the records that move the partitions' clocks, or
     their `clock_ticks`. It must cover `log`, which is also the default.
     """
-    closings = _closing_offsets(log if clock is None else clock, seconds, graces)
+    closings = measured(_closing_offsets(log if clock is None else clock, seconds, graces))
     windowed = log.withColumn("_window", period_no("log_time", seconds))
-    verdicts = [f"coalesce(log_offset > _closed_{name}, false) AS {name}" for name in graces]
-    return lookup_join(windowed, closings, ["log_partition", "_window"]).selectExpr(*log.columns, *verdicts)
+    verdicts = (F.coalesce(F.col("log_offset") > F.col(name), F.lit(False)).alias(name) for name in graces)
+    return lookup_join(windowed, closings, ["log_partition", "_window"]).select(*log.columns, *verdicts)

@@ -9,64 +9,81 @@ the result.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.operators.skew import busy_key_cuts, key_digest
+from millrace.operators.skew import SAMPLES_PER_SLICE, sample_slices
 
 SEGMENT = "_segment"
 
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
 
 @dataclass(frozen=True)
 class Scan:
     """An order-dependent value in terms that can be applied to rows and to segment summaries alike."""
 
-    value: str
-    # Folds {value} over the other rows on one side of the current one.
-    fold: str
-    # Aggregates a whole segment into what `fold` needs from it.
-    summary: str
-    # Combines the fold over the own segment, the one over other segments, and the current value.
-    combine: str
+    value: Column
+    # Folds a column over the rows on one side of the current one in a window.
+    fold: Callable[[Column, WindowSpec], Column]
+    # Given the rows' order, aggregates a whole segment into what `fold` needs from it.
+    summary: Callable[[Column], Column]
+    # Combines the fold inside the row's own segment with the one over the segments outside it.
+    combine: Callable[[Column, Column], Column]
+
 
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
-def running_sum(value: str) -> Scan:
+
+def running_sum(value: Column) -> Scan:
     """Sum up to and including the current row. Nulls add nothing and an empty sum is 0."""
     return Scan(
         value,
-        f"sum({{value}}) OVER ({{window}} {_EARLIER})",
-        "sum({value})",
-        "coalesce({outside}, 0) + coalesce({inside}, 0) + coalesce({value}, 0)",
+        fold=lambda column, window: F.sum(column).over(_earlier(window)),
+        summary=lambda order: F.sum(value),
+        combine=lambda inside, outside: F.zeroifnull(outside) + F.zeroifnull(inside) + F.zeroifnull(value),
     )
 
 
-def max_before(value: str) -> Scan:
+def row_number() -> Scan:
+    """The row's place within its key, from 1."""
+    return running_sum(F.lit(1))
+
+
+def max_before(value: Column) -> Scan:
     """Greatest value among the earlier rows."""
-    return Scan(value, f"max({{value}}) OVER ({{window}} {_EARLIER})", "max({value})", "greatest({inside}, {outside})")
+    return Scan(
+        value,
+        fold=lambda column, window: F.max(column).over(_earlier(window)),
+        summary=lambda order: F.max(value),
+        combine=F.greatest,
+    )
 
 
-def previous(value: str) -> Scan:
+def previous(value: Column) -> Scan:
     """The nearest non-null value among the earlier rows."""
     return Scan(
         value,
-        f"last({{value}}, true) OVER ({{window}} {_EARLIER})",
-        "max_by({value}, struct({order})) FILTER (WHERE ({value}) IS NOT NULL)",
-        "coalesce({inside}, {outside})",
+        fold=lambda column, window: F.last(column, ignorenulls=True).over(_earlier(window)),
+        summary=lambda order: F.max_by(value, F.when(value.isNotNull(), order)),
+        combine=F.coalesce,
     )
 
 
-def following(value: str) -> Scan:
+def following(value: Column) -> Scan:
     """The nearest non-null value among the later rows."""
+
+    def lead_ignoring_nulls(column: Column, window: WindowSpec) -> Column:
+        # `F.lead` lacks the last argument, and `F.first` over all later rows takes quadratic time.
+        return F.call_function("lead", column, F.lit(1), F.lit(None), F.lit(True)).over(window)
+
     return Scan(
         value,
-        "lead({value}) IGNORE NULLS OVER ({window})",
-        "min_by({value}, struct({order})) FILTER (WHERE ({value}) IS NOT NULL)",
-        "coalesce({inside}, {outside})",
+        fold=lead_ignoring_nulls,
+        summary=lambda order: F.min_by(value, F.when(value.isNotNull(), order)),
+        combine=F.coalesce,
     )
 
 
@@ -79,56 +96,56 @@ class OrderedGroups:
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._keys, self._order = list(keys), ", ".join(order)
-        types = dict(like.dtypes)
-        self._position = [
-            f"unix_micros({name})" if types[name] == "timestamp" else f"bigint({name})" for name in order
-        ]
-        self._cuts = busy_key_cuts(like, keys, self._position)
+        self._keys, self._order = list(keys), list(order)
+        times = {name for name, kind in like.dtypes if kind == "timestamp"}
+        # The digest only steers placement, so collisions do no harm.
+        self._digest = F.xxhash64(*keys)
+        self._place = F.array(self._digest, *(F.unix_micros(name) if name in times else name for name in order))
+        self._cuts = self._find_cuts(like)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column per scan. The result keeps a segment column, so scanning it again needs no shuffle."""
+        """Add one column per scan. The result keeps its segments, so scanning it again needs no shuffle."""
         if SEGMENT not in rows.columns:
             rows = rows.withColumn(SEGMENT, self._segment())
-        window = f"PARTITION BY {', '.join(self._keys)}, {SEGMENT} ORDER BY {self._order}"
-        folds = [f"{scan.fold.format(value=scan.value, window=window)} AS _inside_{name}" for name, scan in scans.items()]
-        scanned = rows.selectExpr("*", *folds)
+        window = Window.partitionBy(*self._keys, SEGMENT).orderBy(*self._order)
+        scanned = rows.withColumns({name: scan.fold(scan.value, window) for name, scan in scans.items()})
+        outside = dict.fromkeys(scans, F.lit(None))
         if self._cuts:
-            # One row per segment of a busy key, and `busy_key_cuts` bounds the number of those.
+            # At most two rows per cut, and the number of cuts is bounded whatever the size of the data.
             scanned = scanned.join(F.broadcast(self._carry(rows, scans)), [*self._keys, SEGMENT], "left")
-        results = [
-            scan.combine.format(
-                inside=f"_inside_{name}", outside=f"_outside_{name}" if self._cuts else "NULL", value=scan.value
-            )
-            + f" AS {name}"
-            for name, scan in scans.items()
-        ]
-        return scanned.selectExpr(*(f"`{name}`" for name in rows.columns), *results)
-
-    def _is_busy(self) -> str:
-        return f"{key_digest(self._keys)} IN ({', '.join(f'{digest}L' for digest in self._cuts)})"
+            outside = {name: F.col(f"_outside_{name}") for name in scans}
+        results = (scan.combine(F.col(name), outside[name]).alias(name) for name, scan in scans.items())
+        return scanned.select(*rows.columns, *results)
+
+    def _find_cuts(self, like: DataFrame) -> list[list[int]]:
+        """The ascending places at which a busy key has filled another slice."""
+        sample = sample_slices(like)
+        if sample is None:
+            return []
+        places = sample.select(self._digest.alias("digest"), self._place.alias("place"))
+        ranked = places.withColumn("rank", F.row_number().over(Window.partitionBy("digest").orderBy("place")))
+        return sorted(cut.place for cut in ranked.where(F.col("rank") % SAMPLES_PER_SLICE == 0).collect())
+
+    def _is_busy(self) -> Column:
+        return self._digest.isin(sorted({digest for digest, *_ in self._cuts}))
 
     def _segment(self) -> Column:
         """For rows of busy keys, the number of cuts at or before them, found by bisection; else 0."""
         if not self._cuts:
             return F.lit(0)
-        cuts = sorted([digest, *cut] for digest, found in self._cuts.items() for cut in found)
-        table = f"from_json('{json.dumps(cuts)}', 'array<array<bigint>>')"
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
-        position = f"array({key_digest(self._keys)}, {', '.join(self._position)})"
-        return F.expr(f"""IF({self._is_busy()}, aggregate(array({strides}), 0, (passed, stride) ->
-            IF(get({table}, passed + stride - 1) <= {position}, passed + stride, passed)), 0)""")
-
-    def _carry(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        # As JSON the cuts reach Spark in one call, and it folds them into a constant.
+        cuts = F.from_json(F.lit(json.dumps(self._cuts)), "array<array<bigint>>")
+        strides = [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]
+
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(cuts, passed + stride - 1) <= self._place, passed + stride).otherwise(passed)
+
+        return F.when(self._is_busy(), F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
+
+    def _carry(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         """What each segment of a busy key takes over from the key's other segments."""
-        summaries = [
-            F.expr(f"{scan.summary.format(value=scan.value, order=self._order)} AS _summary_{name}")
-            for name, scan in scans.items()
-        ]
-        window = f"PARTITION BY {', '.join(self._keys)} ORDER BY {SEGMENT}"
-        folds = [
-            f"{scan.fold.format(value=f'_summary_{name}', window=window)} AS _outside_{name}"
-            for name, scan in scans.items()
-        ]
+        summaries = (scan.summary(F.struct(*self._order)).alias(name) for name, scan in scans.items())
         segments = rows.where(self._is_busy()).groupBy(*self._keys, SEGMENT).agg(*summaries)
-        return segments.selectExpr(*self._keys, SEGMENT, *folds)
+        window = Window.partitionBy(*self._keys).orderBy(SEGMENT)
+        folds = (scan.fold(F.col(name), window).alias(f"_outside_{name}") for name, scan in scans.items())
+        return segments.select(*self._keys, SEGMENT, *folds)

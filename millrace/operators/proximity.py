@@ -10,15 +10,15 @@ holds few, and cut into eight otherwise. Equal places are one weighted point.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.frames import materialize, materialize_if_any
 from millrace.operators.components import label_components
 from millrace.operators.skew import crowded_keys, lookup_join
-from millrace.storage import materialize
 
 EARTH_RADIUS_METRES = 6_371_000
 
@@ -26,10 +26,9 @@ _AXES = ("x", "y", "z")
 # Coordinates are scaled so that cells have side 1 and the reach just exceeds a cell's diagonal.
 _REACH = 1.75
 # The search starts from blocks of 4 x 4 x 4 cells, of which a point's reach touches at most eight.
-_BLOCK_LEVEL = -2
+_BLOCK_SIDE = 4.0
 # Three cell coordinates of this many bits make one bigint, which holds for distances from 11 metres up.
 _CELL_BITS = 21
-_CELL = " + ".join(f"shiftleft(floor({axis}), {_CELL_BITS * i})" for i, axis in enumerate(_AXES))
 
 
 def is_located() -> Column:
@@ -37,85 +36,102 @@ def is_located() -> Column:
     return F.expr("abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude != 0 OR longitude != 0)")
 
 
-def count_neighbours(rows: DataFrame, metres: float, by: Sequence[str] = (), box_points: int = 128) -> DataFrame:
+def count_neighbours(
+    rows: DataFrame, metres: float, by: Sequence[str] = (), box_points: int = 128
+) -> DataFrame:
     """Add `neighbours`: how many other rows with the same non-null `by` columns lie within `metres`."""
     located = materialize(_with_coordinates(rows, metres))
-    points = located.groupBy(*by, *_AXES).agg(F.expr("count(*) AS weight"))
-    counts = _within_reach(points, by, box_points).groupBy(*by, *_AXES).agg(F.expr("sum(found) - 1 AS neighbours"))
+    points = located.groupBy(*by, *_AXES).agg(F.count("*").alias("weight"))
+    found = _within_reach(points, by, box_points)
+    counts = found.groupBy(*by, *_AXES).agg((F.sum("found") - 1).alias("neighbours"))
     return lookup_join(located, materialize(counts), [*by, *_AXES]).drop(*_AXES)
 
 
 def label_sites(rows: DataFrame, metres: float, box_points: int = 128) -> DataFrame:
     """Add `component`: a number shared by the rows that a chain of steps of at most `metres` connects."""
     located = materialize(_with_coordinates(rows, metres))
-    found = _within_reach(located.selectExpr(*_AXES, "1L AS weight").distinct(), (), box_points)
-    links = found.selectExpr(f"{_CELL} AS a", "cell AS b").where("a < b").distinct()
-    return label_components(located.selectExpr("*", f"{_CELL} AS _cell"), "_cell", links).drop("_cell", *_AXES)
+    found = _within_reach(located.select(*_AXES, F.lit(1).alias("weight")).distinct(), (), box_points)
+    links = found.select(_cell().alias("a"), F.col("cell").alias("b"))
+    return label_components(located.withColumn("_cell", _cell()), "_cell", links).drop("_cell", *_AXES)
 
 
 def _with_coordinates(rows: DataFrame, metres: float) -> DataFrame:
     radius = _REACH / (2 * math.sin(metres / (2 * EARTH_RADIUS_METRES))) if metres > 0 else math.inf
     if radius >= 2 ** (_CELL_BITS - 1) - 1 or metres > math.pi * EARTH_RADIUS_METRES:
         raise ValueError("the distance must lie between 11 metres and half the globe")
-    return rows.selectExpr(
-        "*",
-        f"{radius!r}D * cos(radians(latitude)) * cos(radians(longitude)) AS x",
-        f"{radius!r}D * cos(radians(latitude)) * sin(radians(longitude)) AS y",
-        f"{radius!r}D * sin(radians(latitude)) AS z",
+    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+    return rows.withColumns(
+        {
+            "x": radius * F.cos(latitude) * F.cos(longitude),
+            "y": radius * F.cos(latitude) * F.sin(longitude),
+            "z": radius * F.sin(latitude),
+        }
     )
 
 
-def _cube(level: int) -> str:
-    """SQL naming the cube of side 2 ** -level that holds a point."""
-    return f"array({', '.join(f'floor({axis} * {2.0**level!r}D)' for axis in _AXES)})"
+def _cell() -> Column:
+    """The number of the cell that holds a point."""
+    return sum(F.shiftleft(F.floor(axis), _CELL_BITS * index) for index, axis in enumerate(_AXES))
 
 
-def _in_reach(difference: str) -> str:
-    """SQL: is the vector whose coordinates follow the template `difference` no longer than the reach?"""
-    return " + ".join(f"pow({difference.format(axis)}, 2)" for axis in _AXES) + f" <= {_REACH**2!r}D"
+def _cube(side: float) -> Column:
+    """The coordinates of the cube of this side that holds a point."""
+    return F.array(*(F.floor(F.col(axis) / side) for axis in _AXES))
+
+
+def _in_reach(offsets: Iterable[Column]) -> Column:
+    return sum(offset * offset for offset in offsets) <= _REACH**2
+
+
+def _with_blocks_in_reach(points: DataFrame) -> DataFrame:
+    """Each point once for every block that its reach touches, named `parent`."""
+    blocks = [f"block_{axis}" for axis in _AXES]
+    for axis, block in zip(_AXES, blocks):
+        first, last = (F.floor((F.col(axis) + offset) / _BLOCK_SIDE) for offset in (-_REACH, _REACH))
+        points = points.withColumn(block, F.explode(F.sequence(first, last)))
+    return points.withColumn("parent", F.array(*blocks)).drop(*blocks)
 
 
 def _within_reach(points: DataFrame, by: Sequence[str], box_points: int) -> DataFrame:
     """Rows (by, x, y, z, cell, found) whose `found` add up to the weight within reach of each point."""
-    some_of_box = _in_reach("greatest(low_{0} - {0}, {0} - high_{0}, 0)")
-    all_of_box = _in_reach("greatest({0} - low_{0}, high_{0} - {0})")
-    found = f"""IF({all_of_box}, weight, aggregate(members, 0L,
-        (so_far, member) -> so_far + IF({_in_reach("member.{0} - {0}")}, member.weight, 0)))"""
-
-    seekers = points.drop("weight")
-    for axis in _AXES:
-        first, last = (f"floor(({axis} {sign} {_REACH}D) * {2.0**_BLOCK_LEVEL}D)" for sign in "-+")
-        seekers = seekers.selectExpr("*", f"explode(sequence({first}, {last})) AS block_{axis}")
-    seekers = seekers.selectExpr(*by, *_AXES, "array(block_x, block_y, block_z) AS parent")
-
-    results, parent_level, level = [], _BLOCK_LEVEL, 0
-    while True:
-        points = points.selectExpr(*by, *_AXES, "weight", f"{_cube(parent_level)} AS parent", f"{_cube(level)} AS box")
-        boxes, points = _boxes(points, by, box_points)
-        met = lookup_join(seekers, boxes, [*by, "parent"]).where(some_of_box)
-        results.append(met.selectExpr(*by, *_AXES, "cell", f"{found} AS found").where("found > 0"))
+
+    def add_if_in_reach(weight: Column, member: Column) -> Column:
+        is_near = _in_reach(member[axis] - F.col(axis) for axis in _AXES)
+        return F.when(is_near, weight + member["weight"]).otherwise(weight)
+
+    spans = [(F.col(f"low_{axis}") - F.col(axis), F.col(f"high_{axis}") - F.col(axis)) for axis in _AXES]
+    reaches_box = _in_reach(F.greatest(low, -high, F.lit(0.0)) for low, high in spans)
+    covers_box = _in_reach(F.greatest(-low, high) for low, high in spans)
+    members_in_reach = F.aggregate("members", F.lit(0).cast("bigint"), add_if_in_reach)
+    found = F.when(covers_box, F.col("weight")).otherwise(members_in_reach).alias("found")
+
+    seekers, results = _with_blocks_in_reach(points.drop("weight")), []
+    parent_side, side = _BLOCK_SIDE, 1.0
+    while seekers is not None:
+        boxed = points.withColumns({"parent": _cube(parent_side), "box": _cube(side)})
+        boxes, points = _boxes(boxed, by, box_points)
+        met = lookup_join(seekers, boxes, [*by, "parent"]).where(reaches_box)
+        results.append(met.select(*by, *_AXES, "cell", found).where("found > 0"))
         if points is None:
             break
-        undecided = met.where(f"size(members) = 0 AND NOT ({all_of_box})")
-        seekers = materialize(undecided.selectExpr(*by, *_AXES, "box AS parent"))
-        if seekers.isEmpty():
-            break
-        parent_level, level = level, level + 1
+        undecided = met.where((F.size("members") == 0) & ~covers_box)
+        seekers = materialize_if_any(undecided.select(*by, *_AXES, F.col("box").alias("parent")))
+        parent_side, side = side, side / 2
     return reduce(DataFrame.unionByName, results)
 
 
 def _boxes(points: DataFrame, by: Sequence[str], box_points: int) -> tuple[DataFrame, DataFrame | None]:
     """One row per box, listing its members unless it is crowded; and the points of crowded boxes, if any."""
+    member, deeper = F.struct(*_AXES, "weight"), None
     crowded = crowded_keys(points, [*by, "box"], box_points)
-    if crowded is None:
-        points, deeper = points.selectExpr("*", "boolean(NULL) AS crowded"), None
-    else:
-        points = materialize(lookup_join(points, crowded.selectExpr("*", "true AS crowded"), [*by, "box"], "left"))
-        deeper = points.where("crowded")
-    boxes = points.groupBy(*by, "parent", "box", F.expr(f"{_CELL} AS cell")).agg(
-        F.expr("sum(weight) AS weight"),
-        F.expr("collect_list(struct(x, y, z, weight)) FILTER (WHERE crowded IS NULL) AS members"),
-        *(F.expr(f"min({axis}) AS low_{axis}") for axis in _AXES),
-        *(F.expr(f"max({axis}) AS high_{axis}") for axis in _AXES),
+    if crowded is not None:
+        marks = crowded.withColumn("crowded", F.lit(True))
+        points = materialize(lookup_join(points, marks, [*by, "box"], "left"))
+        member, deeper = F.when(F.isnull("crowded"), member), points.where("crowded").drop("crowded")
+    boxes = points.groupBy(*by, "parent", "box", _cell().alias("cell")).agg(
+        F.sum("weight").alias("weight"),
+        F.collect_list(member).alias("members"),
+        *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
     )
     return boxes, deeper

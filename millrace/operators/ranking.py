@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.changelog import Order
 
-def top(rows: DataFrame, order: Sequence[str | Column], count: int) -> DataFrame:
+
+def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first `count` rows with their `place` from 1. Only those rows reach the numbering."""
     return rows.orderBy(*order).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first `count` rows of each group with their `place` from 1.
 
     Spark applies the limit in every task before the shuffle, so the size of a group does not matter.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(f"place <= {count}")
+    return rows.withColumn("place", place).where(F.col("place") <= count)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.avro_binary import ReaderField, decode_avro, encode_avro
-from millrace.functions.messages import frame, framed_body, framed_schema_id
+from millrace.functions.messages import frame_for, frame_of, framed_body
 from millrace.operators.skew import lookup_join
 
 
@@ -19,36 +19,46 @@ def decode_messages(messages: DataFrame, schemas: DataFrame, reader: Sequence[Re
     is deleted (null payload), bad_frame, unknown_schema, incompatible (the writer cannot supply the reader's
     fields), corrupt or ok. `record` is null unless it is ok. No payload makes the job fail.
     """
-    writers = schemas.selectExpr("schema_id AS _schema_id", "version_no AS writer_version", "layout AS _layout")
-    framed = lookup_join(messages.withColumn("_schema_id", framed_schema_id("payload")), writers, ["_schema_id"], "left")
-    body = F.when(F.expr("_layout IS NOT NULL"), framed_body("payload"))
-    values, bad_text = [], ["false"]
+    writers = schemas.select(
+        frame_for("schema_id").alias("_frame"),
+        F.col("version_no").alias("writer_version"),
+        F.col("layout").alias("_layout"),
+    )
+    framed = lookup_join(messages.withColumn("_frame", frame_of("payload")), writers, ["_frame"], "left")
+    body = F.when(F.isnotnull("_layout"), framed_body("payload"))
+
+    values, has_bad_text = [], F.lit(False)
     for index, field in enumerate(reader):
-        value = f"_read.field_{index}"
+        value = F.col(f"_read.field_{index}")
         if field.type == "string":
-            value = f"string({value})"
-            bad_text.append(f"NOT is_valid_utf8({value})")
-        values.append(f"{value} AS `{field.name}`")
-    judged = framed.withColumn("_read", decode_avro("_layout", body, reader)).selectExpr(
-        "*",
-        f"""CASE
-            WHEN payload IS NULL THEN 'deleted'
-            WHEN _schema_id IS NULL THEN 'bad_frame'
-            WHEN _layout IS NULL THEN 'unknown_schema'
-            WHEN _read.status = 'ok' AND ({" OR ".join(bad_text)}) THEN 'corrupt'
-            ELSE _read.status END AS status""",
+            value = value.cast("string")
+            has_bad_text |= ~F.is_valid_utf8(value)
+        values.append(value.alias(field.name))
+    status = (
+        F.when(F.isnull("payload"), "deleted")
+        .when(F.isnull("_frame"), "bad_frame")
+        .when(F.isnull("_layout"), "unknown_schema")
+        .when((F.col("_read.status") == "ok") & has_bad_text, "corrupt")
+        .otherwise(F.col("_read.status"))
     )
-    record = f"IF(status = 'ok', struct({', '.join(values)}), NULL) AS record"
-    return judged.selectExpr(*messages.columns, "status", "writer_version", record)
+    judged = framed.withColumn("_read", decode_avro("_layout", body, reader)).withColumn("status", status)
+    record = F.when(F.col("status") == "ok", F.struct(*values))
+    return judged.select(*messages.columns, "status", "writer_version", record.alias("record"))
+
+
+def unreadable(decoded: DataFrame) -> DataFrame:
+    """The decoded messages that belong in quarantine, with their `reason`. Delete markers do not."""
+    return decoded.where("status NOT IN ('ok', 'deleted')").withColumnRenamed("status", "reason")
 
 
 def encode_messages(rows: DataFrame, writers: DataFrame, on: Sequence[str], record: Column) -> DataFrame:
-    """Add `schema_id` and the framed `payload` of the struct `record`, or the `reason` why there is none.
+    """Add the framed `payload` of the struct `record`, or the `reason` why there is none.
 
     A row's writer is the row of `writers`, a selection of registered schemas, that agrees with it in the
     columns `on`. The reason is unknown_schema or does_not_fit.
     """
-    matched = lookup_join(rows, writers.select(*on, "schema_id", "layout"), on, "left")
-    encoded = matched.withColumn("_body", encode_avro("layout", record)).withColumn("payload", frame("schema_id", "_body"))
-    reason = "CASE WHEN layout IS NULL THEN 'unknown_schema' WHEN payload IS NULL THEN 'does_not_fit' END"
-    return encoded.selectExpr(*rows.columns, "schema_id", "payload", f"{reason} AS reason")
+    frames = writers.select(*on, frame_for("schema_id").alias("_frame"), F.col("layout").alias("_layout"))
+    matched = lookup_join(rows, frames, on, "left")
+    encoded = matched.withColumn("payload", F.concat("_frame", encode_avro("_layout", record)))
+    reason = F.when(F.isnull("_frame"), "unknown_schema").when(F.isnull("payload"), "does_not_fit")
+    return encoded.select(*rows.columns, "payload", reason.alias("reason"))

@@ -2,37 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import MICROS, period_no, shift_time
+from millrace.frames import is_known_empty
+from millrace.functions.times import period_no, shift_time
+
+# An aggregate function that can be applied to its own results, such as `F.sum` or `F.max`.
+Merge = Callable[[str], Column]
 
 
-def merge_spans(spans: DataFrame, key: str, gap_seconds: int, **aggregates: str) -> DataFrame:
+def merge_spans(spans: DataFrame, key: str, gap_seconds: int, **merges: Merge) -> DataFrame:
     """Unite a key's spans (first_time, last_time) that lie at most `gap_seconds` apart.
 
-    An event is a span of no length, and sessions can be fed in again with new events. `aggregates` names
-    further columns and the function that merges each, such as sum or max.
+    An event is a span of no length, and sessions can be fed in again with new events. `merges` names
+    further columns and the function that merges each.
 
     Spans that start in the same period of one gap always belong together, so they are aggregated first.
     The ordered pass then sees at most one row per period of a key, however many events it has.
     """
-    merged = [
-        F.expr(f"{function}({name}) AS {name}")
-        for name, function in {"first_time": "min", "last_time": "max", **aggregates}.items()
-    ]
+    merges = {"first_time": F.min, "last_time": F.max, **merges}
+    merged = [merge(name).alias(name) for name, merge in merges.items()]
     periods = spans.groupBy(key, period_no("first_time", gap_seconds).alias("_period")).agg(*merged)
-    window = f"PARTITION BY {key} ORDER BY _period ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    silence = f"unix_micros(first_time) - unix_micros(max(last_time) OVER ({window} 1 PRECEDING))"
-    marked = periods.selectExpr("*", f"IF({silence} > {gap_seconds * MICROS}L, 1, 0) AS _opens")
-    numbered = marked.selectExpr("*", f"sum(_opens) OVER ({window} CURRENT ROW) AS _session")
-    return numbered.groupBy(key, "_session").agg(*merged).drop("_session")
+
+    by_time = Window.partitionBy(key).orderBy("_period")
+    last_seen = F.max("last_time").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = periods.withColumn("_opens", F.col("first_time") > shift_time(last_seen, gap_seconds))
+    session_no = F.count_if("_opens").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return marked.withColumn("_session", session_no).groupBy(key, "_session").agg(*merged).drop("_session")
 
 
 def sessions_near(sessions: DataFrame, spans: DataFrame, key: str, gap_seconds: int) -> DataFrame:
     """The stored sessions that new `spans` could extend or unite."""
+    if is_known_empty(sessions):
+        return sessions
     reach = spans.groupBy(F.col(key).alias("_key")).agg(
-        shift_time("min(first_time)", -gap_seconds).alias("_from"),
-        shift_time("max(last_time)", gap_seconds).alias("_until"),
+        shift_time(F.min("first_time"), -gap_seconds).alias("_from"),
+        shift_time(F.max("last_time"), gap_seconds).alias("_until"),
     )
-    return sessions.join(reach, F.expr(f"{key} = _key AND last_time >= _from AND first_time <= _until"), "left_semi")
+    overlaps = F.expr("last_time >= _from AND first_time <= _until")
+    return sessions.join(reach, (F.col(key) == F.col("_key")) & overlaps, "left_semi")

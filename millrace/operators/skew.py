@@ -1,78 +1,67 @@
-"""Finding the keys that are too busy for one task, and joining in spite of them."""
+"""Finding the keys that are too busy for one task, and joining in spite of them.
+
+A *slice* is a quarter of the rows that a task gets from an even shuffle. A key is *busy* if it fills more
+than one. Busy keys are found in a sample, so they affect the balance of a job but never its result.
+"""
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.storage import materialize
+from millrace.frames import estimated_bytes, is_small, materialize_if_any
 
-# Inputs that the optimizer sizes below this many bytes are not searched for busy keys.
-MIN_BYTES_SETTING = "spark.millrace.skew.minInputBytes"
-DEFAULT_MIN_BYTES = 1 << 20
+SAMPLES_PER_SLICE = 32
 
+_SLICES_PER_TASK = 4
 _MAX_SLICES = 32_768
-_SAMPLES_PER_SLICE = 32
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, the one that Spark's own broadcast decision uses."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+# Adaptive execution gives less than this to a single task whatever its keys are.
+_ONE_TASK_BYTES = 1 << 20
 
 
-def key_digest(keys: Sequence[str]) -> str:
-    """SQL for a 64-bit digest of the keys. It only steers placement, so collisions do no harm."""
-    return f"xxhash64({', '.join(keys)})"
+def sample_slices(rows: DataFrame) -> DataFrame | None:
+    """About `SAMPLES_PER_SLICE` rows for each slice of `rows`; None if they are too few to be split."""
+    if is_small(rows) and estimated_bytes(rows) < _ONE_TASK_BYTES:
+        return None
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(_SLICES_PER_TASK * tasks, _MAX_SLICES) * SAMPLES_PER_SLICE
+    return rows.sample(wanted / max(wanted, rows.count()), seed=1)
 
 
-def busy_key_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> dict[int, list[list[int]]]:
-    """Where to cut the keys that hold more than half a task's share of `rows` into slices of that size.
-
-    Maps the digest of each such key to ascending values of `order`, a list of bigint expressions. The cuts
-    come from a sample of fixed size, and there are at most `_MAX_SLICES` of them in all.
-    """
-    spark = rows.sparkSession
-    if estimated_bytes(rows) < int(spark.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES))):
-        return {}
-    slices = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(1, rows.count()))
-    sample = rows.selectExpr(key_digest(keys), *order).sample(fraction, seed=1).collect()
-    step = len(sample) // slices + 1
-    positions = defaultdict(list)
-    for digest, *position in sample:
-        positions[digest].append(position)
-    return {digest: sorted(seen)[step::step] for digest, seen in positions.items() if len(seen) > step}
+def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Each busy `_key` as a struct, with the `_slices` that it fills: at most one row per slice in all."""
+    sample = sample_slices(rows)
+    if sample is None:
+        return None
+    slices = F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("_slices")
+    return materialize_if_any(sample.groupBy(F.struct(*keys).alias("_key")).agg(slices).where("_slices > 1"))
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts to a table with few rows per key. `how` is inner, left, left_semi or left_anti.
 
     The table is broadcast if it is within `spark.sql.autoBroadcastJoinThreshold`. Beyond that the facts of
-    each busy key are dealt over as many salts as their share needs, and only that key's table rows are
+    each busy key are dealt over as many salts as they fill slices, and only that key's table rows are
     copied. Adaptive skew handling would not do: it skips joins that directly follow an aggregate.
     """
-    spark, on = facts.sparkSession, list(on)
-    if estimated_bytes(lookup) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    on = list(on)
+    if is_small(lookup):
         return facts.join(F.broadcast(lookup), on, how)
-    cuts = busy_key_cuts(facts, on)
-    if not cuts:
+    busy = _busy_keys(facts, on)
+    if busy is None:
         return facts.join(lookup, on, how)
 
-    shares = json.dumps([{"_digest": digest, "_ways": len(found) + 1} for digest, found in cuts.items()])
-    busy = spark.sql(f"SELECT inline(from_json('{shares}', 'array<struct<_digest bigint, _ways int>>'))")
-    types = dict(facts.dtypes)
-    is_busy = F.expr(f"_digest = {key_digest([f'CAST({key} AS {types[key]})' for key in on])}")
+    def with_slices(rows: DataFrame) -> DataFrame:
+        sized = rows.join(F.broadcast(busy), F.struct(*on) == F.col("_key"), "left")
+        return sized.drop("_key").fillna({"_slices": 1})
+
     # The salt depends on content and source partition only, so a retried task deals its rows alike.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.expr("coalesce(_ways, 1)"))
-    every_salt = F.expr("explode(sequence(0L, coalesce(_ways, 1) - 1L))")
-    dealt, copied = (
-        side.join(F.broadcast(busy), is_busy, "left").withColumn("_salt", value).drop("_digest", "_ways")
-        for side, value in ((facts, salt), (lookup, every_salt))
-    )
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), "_slices")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    dealt = with_slices(facts).withColumn("_salt", one_salt).drop("_slices")
+    copied = with_slices(lookup).withColumn("_salt", every_salt).drop("_slices")
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
@@ -81,5 +70,4 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame
 
     Operators that gather a key's rows in an array call this first and treat these keys another way.
     """
-    crowded = rows.groupBy(*keys).count().where(f"count > {limit}").drop("count")
-    return None if crowded.isEmpty() else materialize(crowded)
+    return materialize_if_any(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))

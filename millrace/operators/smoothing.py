@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from millrace.operators.ordered import SEGMENT, OrderedGroups, running_sum
+from millrace.operators.ordered import OrderedGroups, row_number
 
 # Floats span 84 decimal orders and a double resolves 16 more. A reading whose weight has fallen by this
 # many orders can no longer change any bit of the result.
@@ -26,14 +27,16 @@ def smooth_exponentially(
     """
     if not 0 < weight < 1:
         raise ValueError("weight must lie between 0 and 1")
-    decay = 1 - weight
-    memory = math.ceil(_VANISHING_ORDERS / -math.log10(decay))
-    block = memory + memory // 2
-
-    numbered = OrderedGroups(rows, keys, order).scan(rows.distinct(), _no=running_sum("1L")).drop(SEGMENT)
-    placed = numbered.selectExpr("*", f"explode(sequence(_no div {block}, (_no + {memory}) div {block})) AS _block")
-    scale = f"pow({decay!r}D, _no - _block * {block})"
-    term = f"IF(_no = 1, 1D, {weight!r}D) * {value} / {scale}"
-    window = f"PARTITION BY {', '.join(keys)}, _block ORDER BY _no ROWS UNBOUNDED PRECEDING"
-    smoothed = placed.selectExpr("*", f"IF(_no = 1, double({value}), {scale} * sum({term}) OVER ({window})) AS {name}")
-    return smoothed.where(f"_block = _no div {block}").select(*rows.columns, name)
+    memory = math.ceil(_VANISHING_ORDERS / -math.log10(1 - weight))
+    block_size = memory + memory // 2
+
+    number, block, reading = F.col("_number"), F.col("_block"), F.col(value).cast("double")
+    own_block, last_block = F.floor(number / block_size), F.floor((number + memory) / block_size)
+    numbered = OrderedGroups(rows, keys, order).scan(rows.distinct(), _number=row_number())
+    placed = numbered.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
+
+    scale = F.pow(1 - weight, number - block * block_size)
+    term = F.when(number == 1, reading).otherwise(weight * reading) / scale
+    so_far = Window.partitionBy(*keys, block).orderBy(number).rowsBetween(Window.unboundedPreceding, 0)
+    smoothed = F.when(number == 1, reading).otherwise(scale * F.sum(term).over(so_far))
+    return placed.withColumn(name, smoothed).where(block == own_block).select(*rows.columns, name)

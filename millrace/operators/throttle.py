@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.frames import materialize, materialize_if_any
 from millrace.functions.times import MICROS
 from millrace.operators.asof import next_time
 from millrace.operators.ordered import OrderedGroups, previous
 from millrace.operators.skew import crowded_keys, lookup_join
-from millrace.storage import materialize
 
 
 def throttle(
-    events: DataFrame, keys: Sequence[str], time: str, seconds: int, array_limit: int = 100_000
+    events: DataFrame, keys: Sequence[str], time: str, seconds: int, array_limit: int = 20_000
 ) -> DataFrame:
     """One row per event that passes: the keys, `sent_at`, and how many events were `held_back` behind it.
 
@@ -23,8 +23,10 @@ def throttle(
     Each choice depends on the one before. Keys with at most `array_limit` events are therefore walked as an
     array; for larger ones the chain of choices is found by joins.
     """
+    if seconds < 1:
+        raise ValueError("the cooldown must last at least a second")
     keys, cooldown = list(keys), seconds * MICROS
-    moments = events.groupBy(*keys, F.expr(f"unix_micros({time}) AS moment")).agg(F.expr("count(*) AS events"))
+    moments = events.groupBy(*keys, F.unix_micros(time).alias("moment")).agg(F.count("*").alias("events"))
     crowded = crowded_keys(events, keys, array_limit)
     if crowded is None:
         bursts = _walk_arrays(moments, keys, cooldown)
@@ -32,44 +34,52 @@ def throttle(
         few = lookup_join(moments, crowded, keys, "left_anti")
         many = materialize(lookup_join(moments, crowded, keys, "left_semi"))
         bursts = _walk_arrays(few, keys, cooldown).unionByName(_follow_hops(many, keys, cooldown))
-    return bursts.selectExpr(*keys, "timestamp_micros(moment) AS sent_at", "events - 1 AS held_back")
+    held_back = F.col("events") - 1
+    return bursts.select(*keys, F.timestamp_micros("moment").alias("sent_at"), held_back.alias("held_back"))
 
 
 def _walk_arrays(moments: DataFrame, keys: list[str], cooldown: int) -> DataFrame:
-    series = moments.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(moment, events))) AS series"))
-    return series.selectExpr(
-        *keys,
-        f"""inline(aggregate(
-            slice(series, 2, size(series)),
-            named_struct('closed', slice(series, 1, 0), 'open', series[0]),
-            (walk, step) -> IF(
-                step.moment - walk.open.moment >= {cooldown}L,
-                named_struct('closed', concat(walk.closed, array(walk.open)), 'open', step),
-                named_struct('closed', walk.closed, 'open',
-                    named_struct('moment', walk.open.moment, 'events', walk.open.events + step.events))),
-            walk -> concat(walk.closed, array(walk.open))))""",
-    )
+    """The bursts of each key: a moment that passes, and the events until its cooldown ends."""
+
+    def bursts(closed: Column, current: Column) -> Column:
+        return F.struct(closed.alias("closed"), current.alias("current"))
+
+    def all_of(walk: Column) -> Column:
+        return F.concat(walk["closed"], F.array(walk["current"]))
+
+    def take(walk: Column, step: Column) -> Column:
+        current = walk["current"]
+        held_back = bursts(walk["closed"], current.withField("events", current["events"] + step["events"]))
+        passes = step["moment"] - current["moment"] >= cooldown
+        return F.when(passes, bursts(all_of(walk), step)).otherwise(held_back)
+
+    series = F.col("series")
+    start, rest = bursts(F.slice(series, 1, 0), series[0]), F.slice(series, 2, F.size(series))
+    gathered = F.sort_array(F.collect_list(F.struct("moment", "events"))).alias("series")
+    return moments.groupBy(*keys).agg(gathered).select(*keys, F.inline(F.aggregate(rest, start, take, all_of)))
 
 
 def _follow_hops(moments: DataFrame, keys: list[str], cooldown: int) -> DataFrame:
-    """Pointer doubling. Every moment hops to the first one past its cooldown, and the events that pass are
-    those reached from the key's first. Each pass doubles both the known chain and the length of a hop.
+    """The same bursts by pointer doubling.
+
+    Every moment hops to the first one past its cooldown, and the events that pass are those reached from
+    the key's first. Each pass doubles both the known chain and the length of a hop.
     """
-    last_blocked = moments.selectExpr(*keys, f"moment + {cooldown - 1}L AS moment")
+    last_blocked = moments.select(*keys, (F.col("moment") + (cooldown - 1)).alias("moment"))
     hops = next_time(last_blocked, moments, keys, "moment", "target").where("target IS NOT NULL")
-    hops = materialize(hops.selectExpr(*keys, f"moment - {cooldown - 1}L AS moment", "target"))
-    passed = materialize(moments.groupBy(*keys).agg(F.expr("min(moment) AS moment")))
+    hops = materialize(hops.withColumn("moment", F.col("moment") - (cooldown - 1)))
+    passed = materialize(moments.groupBy(*keys).agg(F.min("moment").alias("moment")))
     while True:
-        reached = hops.join(passed, [*keys, "moment"], "left_semi").selectExpr(*keys, "target AS moment")
-        reached = materialize(reached)
-        if reached.isEmpty():
+        taken = hops.join(passed, [*keys, "moment"], "left_semi")
+        reached = materialize_if_any(taken.select(*keys, F.col("target").alias("moment")))
+        if reached is None:
             break
         passed = passed.unionByName(reached)
-        onward = hops.selectExpr(*keys, "moment AS target", "target AS beyond")
+        onward = hops.select(*keys, F.col("moment").alias("target"), F.col("target").alias("beyond"))
         doubled = lookup_join(hops, onward, [*keys, "target"])
-        hops = materialize(doubled.selectExpr(*keys, "moment", "beyond AS target"))
+        hops = materialize(doubled.select(*keys, "moment", F.col("beyond").alias("target")))
 
-    marked = moments.join(passed.selectExpr("*", "moment AS sent"), [*keys, "moment"], "left")
-    owned = OrderedGroups(moments, keys, ["moment"]).scan(marked, last_sent=previous("sent"))
-    bursts = owned.groupBy(*keys, F.expr("coalesce(sent, last_sent) AS moment"))
-    return bursts.agg(F.expr("sum(events) AS events"))
+    marked = moments.join(passed.withColumn("sent", F.col("moment")), [*keys, "moment"], "left")
+    owned = OrderedGroups(moments, keys, ["moment"]).scan(marked, last_sent=previous(F.col("sent")))
+    bursts = owned.groupBy(*keys, F.coalesce("sent", "last_sent").alias("moment"))
+    return bursts.agg(F.sum("events").alias("events"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import instant_from_millis
@@ -23,19 +23,25 @@ def extract_key(rows: DataFrame, field: str) -> DataFrame:
     return rows.withColumn("record_key", F.col("record_key")[field])
 
 
+def routed_topic(topic: str, pattern: str, replacement: str) -> Column:
+    """The column `topic`, replaced where the whole name matches `pattern`; `$1` is the first group."""
+    return F.regexp_replace(topic, rf"\A(?:{pattern})\z", replacement)
+
+
 def route_topic(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
-    """Rename the topics whose whole name matches `pattern`; `$1` in the replacement is the first group."""
-    return rows.withColumn("topic", F.regexp_replace("topic", rf"\A(?:{pattern})\z", replacement))
+    """Send each record to its `routed_topic`."""
+    return rows.withColumn("topic", routed_topic("topic", pattern, replacement))
 
 
 def millis_to_timestamp(rows: DataFrame, field: str) -> DataFrame:
     """Turn a field of epoch milliseconds into an instant; null outside the years 1000 to 9999."""
-    return rows.withColumn(field, instant_from_millis(f"`{field}`"))
+    return rows.withColumn(field, instant_from_millis(field))
 
 
 def decimals_to_double(rows: DataFrame) -> DataFrame:
     """Replace every decimal by the nearest double, for consumers that have no decimal type."""
-    return rows.withColumns({name: F.col(name).cast("double") for name, kind in rows.dtypes if kind.startswith("decimal")})
+    decimals = (name for name, kind in rows.dtypes if kind.startswith("decimal"))
+    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
 
 
 TRANSFORMS = {
@@ -55,6 +61,12 @@ def apply_transforms(rows: DataFrame, steps: Sequence[Mapping[str, Any]]) -> Dat
     return rows
 
 
+def routed_name(spark: SparkSession, topic: str, steps: Sequence[Mapping[str, Any]]) -> str:
+    """The topic in which the configured steps leave the records of `topic`."""
+    routes = [step for step in steps if step.get("type") == route_topic.__name__]
+    return apply_transforms(spark.sql("VALUES (?) AS source(topic)", [topic]), routes).first().topic
+
+
 def table_name(template: str, topic: str) -> str:
     """The name that a template such as `${topic}_v2` gives to one topic's table."""
     return template.replace(TOPIC_PLACEHOLDER, topic)

@@ -1,17 +1,17 @@
-"""Readings above their device's own threshold: live alerts, replays and the choice of thresholds."""
+"""Readings above their device's own threshold: live alerts, their replay, and the readings that they miss."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import total
+from millrace.frames import materialize, measured
+from millrace.functions.numbers import only_if
 from millrace.operators.asof import join_as_of
-from millrace.operators.changelog import records
 from millrace.operators.skew import lookup_join
 from millrace.plans.catalog import job, query
-from millrace.plans.devices.master import device_table, keep_device_table, live_devices
-from millrace.sinks.folders import LoadFolder, read_folder
+from millrace.plans.devices.master import device_table, keep_device_table
+from millrace.sinks.folders import LoadFolder, read_output
 from millrace.sources.datasets import DEVICE_UPDATES, POSITION, TELEMETRY
 from millrace.storage import scratch
 from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch
@@ -22,20 +22,21 @@ CRITICAL_ALERTS = """record_key string, id bigint, temperature int, temperature_
 
 # An alert is HIGH from this many degrees above the threshold, and a WARNING below that.
 HIGH_EXCESS = 5
-CANDIDATE_THRESHOLDS = range(35, 41)
 
-_IS_HIGH = f"excess >= {HIGH_EXCESS}"
-_IS_WARNING = f"excess > 0 AND excess < {HIGH_EXCESS}"
 
+def _excess(threshold: str) -> Column:
+    return F.col("temperature").cast("bigint") - F.col(threshold)
 
-def _with_excess(readings: DataFrame, threshold: str = "temperature_threshold") -> DataFrame:
-    return readings.selectExpr("*", f"bigint(temperature) - {threshold} AS excess")
+
+def alert_level(threshold: str = "temperature_threshold") -> Column:
+    """HIGH or WARNING for a temperature above the column `threshold`, else null."""
+    return F.when(_excess(threshold) >= HIGH_EXCESS, "HIGH").when(_excess(threshold) > 0, "WARNING")
 
 
 def graded_alerts(readings: DataFrame) -> DataFrame:
     """The readings above their temperature_threshold, with `excess` and `alert_level`."""
-    alerts = _with_excess(readings).where("excess > 0")
-    return alerts.selectExpr("*", f"IF({_IS_HIGH}, 'HIGH', 'WARNING') AS alert_level")
+    grades = {"excess": _excess("temperature_threshold"), "alert_level": alert_level()}
+    return readings.where("temperature > temperature_threshold").withColumns(grades)
 
 
 @job
@@ -47,103 +48,76 @@ def raise_critical_alerts(
     The device changes that have arrived are merged first. Changes that arrive later apply to later readings
     only, and a reading whose device is not there yet raises nothing.
     """
-    alerts = LoadFolder(spark, output, CRITICAL_ALERTS)
+    alerts, table = LoadFolder(spark, output, CRITICAL_ALERTS), f"{state}/devices"
 
-    def merge_device_changes() -> None:
-        keep_device_table(spark, devices, f"{state}/devices", f"{state}/device_changes")
+    def catch_up_with_devices() -> None:
+        keep_device_table(spark, devices, table, f"{state}/device_changes")
 
     def alert(batch: DataFrame, load: str) -> Report:
         if run.interval is not None:
-            merge_device_changes()
-        thresholds = device_table(spark, f"{state}/devices").read().select("record_key", "temperature_threshold")
+            catch_up_with_devices()
+        thresholds = device_table(spark, table).read().select("record_key", "temperature_threshold")
         raised = graded_alerts(lookup_join(batch, thresholds, ["record_key"]))
         return {"alerts": alerts.append(raised.withColumn("alert_timestamp", F.localtimestamp()), load)}
 
-    merge_device_changes()
+    catch_up_with_devices()
     readings = TELEMETRY.stream(spark, source, run.files_per_batch)
     return for_each_batch(readings.select("record_key", "id", "temperature", "log_time"), alert, state, run)
 
 
 @query
 def critical_temperature_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The critical-temperature topic: a graded alert for every reading above its device's present threshold."""
-    work = scratch(spark)
-    raise_critical_alerts(
-        spark, TELEMETRY.path(data_dir), DEVICE_UPDATES.path(data_dir), work / CRITICAL_TOPIC, work / "state"
-    )
-    return read_folder(spark, work / CRITICAL_TOPIC, CRITICAL_ALERTS)
+    """The critical-temperature topic: a graded alert for every reading above its device's threshold."""
+    work, source, devices = scratch(spark), TELEMETRY.path(data_dir), DEVICE_UPDATES.path(data_dir)
+    raise_critical_alerts(spark, source, devices, work / CRITICAL_TOPIC, work / "state")
+    return read_output(spark, work / CRITICAL_TOPIC, CRITICAL_ALERTS)
 
 
-def _readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    readings = TELEMETRY.load(spark, data_dir).where("temperature IS NOT NULL")
-    return readings.select(*POSITION, "record_key", *columns)
+def replay_alerts(telemetry: DataFrame, updates: DataFrame) -> DataFrame:
+    """One alert per record that was above the threshold its device had at the record's time."""
+    readings = telemetry.select(*POSITION, "record_key", "log_time", "temperature")
+    # Most readings are below every threshold that their device ever had, and need not be put in order.
+    lowest = measured(updates.groupBy("record_key").agg(F.min("temperature_threshold").alias("lowest")))
+    warm = lookup_join(readings, lowest, ["record_key"]).where("temperature > lowest").drop("lowest")
+    matched = join_as_of(materialize(warm), updates, "record_key", ["id", "temperature_threshold"], "device")
+    live = matched.where("device.id IS NOT NULL")
+    return graded_alerts(live.select(*readings.columns, "device.temperature_threshold"))
 
 
 @query
 def critical_alerts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts by the threshold that each device had at the time of the reading."""
-    readings = _readings(spark, data_dir, "log_time", "temperature")
-    updates = DEVICE_UPDATES.load(spark, data_dir)
-    matched = join_as_of(readings, updates, "record_key", ["id", "temperature_threshold"], "device")
-    return graded_alerts(matched.where("device.id IS NOT NULL").select(*readings.columns, "device.temperature_threshold"))
+    return replay_alerts(TELEMETRY.load(spark, data_dir), DEVICE_UPDATES.load(spark, data_dir))
 
 
-@query
-def unmatched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that found no live device at their time, counted by key and cause."""
-    readings = _readings(spark, data_dir, "log_time")
-    updates = DEVICE_UPDATES.load(spark, data_dir)
-    keyed = join_as_of(readings, updates, "record_key", ["id"], "device").where("device.id IS NULL")
-    lost = keyed.unionByName(readings.where("record_key IS NULL").distinct(), allowMissingColumns=True)
-    counts = lost.groupBy("record_key", F.expr("device IS NOT NULL AS deleted")).agg(
-        F.expr("count(*) AS readings"), F.expr("min(log_time) AS first_time"), F.expr("max(log_time) AS last_time")
+def readings_without_device(telemetry: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per key and `reason`, the records that found no live device at their time."""
+    readings = telemetry.where("temperature IS NOT NULL").select(*POSITION, "record_key", "log_time")
+    lives = updates.groupBy("record_key").agg(
+        F.min("log_time").alias("registered_at"),
+        F.min(only_if("log_time", F.isnull("id"))).alias("first_deleted_at"),
     )
-    ever_registered = updates.selectExpr("record_key", "true AS registered").distinct()
-    reason = """CASE WHEN record_key IS NULL THEN 'null_key' WHEN deleted THEN 'deleted'
-        WHEN registered THEN 'not_yet_registered' ELSE 'unknown_device' END AS reason"""
-    explained = counts.join(ever_registered, "record_key", "left")
-    return explained.selectExpr("record_key", reason, "readings", "first_time", "last_time")
-
-
-def _temperature_counts(readings: DataFrame) -> DataFrame:
-    """Records per key and temperature. Joining these instead of the readings takes the skew out of busy keys."""
-    keyed = records(readings.where("record_key IS NOT NULL"), "record_key", "temperature")
-    return keyed.groupBy("record_key", "temperature").agg(F.expr("count(*) AS records"))
-
-
-@query
-def alert_rates_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model and firmware of the live devices, the share of readings that raise an alert."""
-    devices = live_devices(DEVICE_UPDATES.load(spark, data_dir), "model", "firmware", "temperature_threshold")
-    counts = _temperature_counts(_readings(spark, data_dir, "temperature"))
-    per_device = (
-        _with_excess(devices.join(counts, "record_key", "left"))
-        .groupBy("record_key", "model", "firmware")
-        .agg(
-            total("records").alias("readings"),
-            total("records", _IS_WARNING).alias("warnings"),
-            total("records", _IS_HIGH).alias("high_alerts"),
-        )
+    reason = (
+        F.when(F.isnull("record_key"), "null_key")
+        .when(F.isnull("registered_at"), "unknown_device")
+        .when(F.col("log_time") < F.col("registered_at"), "not_yet_registered")
+        .when(F.col("log_time") >= F.col("first_deleted_at"), "deleted")
     )
-    per_model = per_device.groupBy("model", "firmware").agg(
-        F.expr("count(*) AS devices"), *(F.sum(name).alias(name) for name in ("readings", "warnings", "high_alerts"))
+    judged = lookup_join(readings, measured(lives), ["record_key"], "left")
+    suspects = materialize(judged.select(*readings.columns, reason.alias("reason")).where("reason IS NOT NULL"))
+
+    # A deleted device may have returned, so only these readings need its history.
+    since_delete = join_as_of(suspects.where("reason = 'deleted'"), updates, "record_key", ["id"], "device")
+    while_deleted = since_delete.where("device.id IS NULL").drop("device")
+    lost = suspects.where("reason != 'deleted'").distinct().unionByName(while_deleted)
+    return lost.groupBy("record_key", "reason").agg(
+        F.count("*").alias("readings"),
+        F.min("log_time").alias("first_time"),
+        F.max("log_time").alias("last_time"),
     )
-    return per_model.selectExpr("*", "try_divide(warnings + high_alerts, readings) AS alert_rate")
 
 
 @query
-def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model, the alerts and alerting devices under each common threshold from 35 to 40."""
-    devices = live_devices(DEVICE_UPDATES.load(spark, data_dir), "model")
-    counts = _temperature_counts(_readings(spark, data_dir, "temperature")).join(devices, "record_key")
-    tried = counts.withColumn("candidate", F.explode(F.lit(list(CANDIDATE_THRESHOLDS))))
-    per_device = (
-        _with_excess(tried, "candidate")
-        .groupBy("record_key", "model", "candidate")
-        .agg(total("records", _IS_WARNING).alias("warned"), total("records", _IS_HIGH).alias("alarmed"))
-    )
-    return per_device.groupBy("model", "candidate").agg(
-        F.expr("sum(warned) AS warnings"),
-        F.expr("sum(alarmed) AS high_alerts"),
-        F.expr("count_if(warned + alarmed > 0) AS devices_alerted"),
-    )
+def unmatched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that a live join to the device table loses, counted by key and cause."""
+    return readings_without_device(TELEMETRY.load(spark, data_dir), DEVICE_UPDATES.load(spark, data_dir))

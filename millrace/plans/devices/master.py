@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators.changelog import latest_per_key
 from millrace.operators.ordered import OrderedGroups, following, previous
@@ -22,21 +23,25 @@ def live_devices(updates: DataFrame, *columns: str) -> DataFrame:
 
 
 def device_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Joins read the table far more often than it changes, so every load is merged into a full copy."""
-    return KeyedTable(spark, path, DEVICE_UPDATES.schema, ["record_key"], version=LOG_ORDER, pending_loads=0)
+    return KeyedTable(spark, path, DEVICE_UPDATES.schema, ["record_key"], version=LOG_ORDER)
 
 
 def merge_device_changes(table: KeyedTable, updates: DataFrame, load: str) -> int:
     """Insert, update and delete devices. Loads may come in any order, and more than once."""
-    return table.merge(updates.where("record_key IS NOT NULL"), load, delete_when="id IS NULL")
+    return table.merge(updates.where("record_key IS NOT NULL"), load, keep_when=F.isnotnull("id"))
 
 
 @job
-def keep_device_table(spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG) -> Report:
+def keep_device_table(
+    spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG
+) -> Report:
     """Merge new device changes into the stored device table."""
     table = device_table(spark, output)
-    updates = DEVICE_UPDATES.stream(spark, source, run.files_per_batch)
-    return for_each_batch(updates, lambda batch, load: {"written": merge_device_changes(table, batch, load)}, state, run)
+
+    def merge(batch: DataFrame, load: str) -> Report:
+        return {"written": merge_device_changes(table, batch, load)}
+
+    return for_each_batch(DEVICE_UPDATES.stream(spark, source, run.files_per_batch), merge, state, run)
 
 
 @query
@@ -46,15 +51,26 @@ def device_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table = device_table(spark, scratch(spark) / "devices")
     merge_device_changes(table, updates.where("id IS NOT NULL"), "upserts")
     merge_device_changes(table, updates.where("id IS NULL"), "deletes")
-    return table.read().selectExpr("record_key", *CONFIGURATION, "latitude", "longitude", "log_time AS updated_at")
+    updated_at = F.col("log_time").alias("updated_at")
+    return table.read().select("record_key", *CONFIGURATION, "latitude", "longitude", updated_at)
+
+
+def configuration_history(updates: DataFrame) -> DataFrame:
+    """Each key's configurations with `valid_from` and `valid_to`, which is excluded and null while it holds.
+
+    Of simultaneous updates the last in the log counts. Moves and updates that change nothing start no new
+    interval, and a delete only ends one.
+    """
+    keyed = updates.where("record_key IS NOT NULL")
+    states = keyed.select("record_key", *TIME_ORDER, F.struct(*CONFIGURATION).alias("setup"))
+    by_time, setup = OrderedGroups(keyed, ["record_key"], ["log_time"]), F.col("setup")
+    compared = by_time.scan(latest_per_key(states, ["record_key", "log_time"]), earlier=previous(setup))
+    runs = by_time.scan(compared.where("NOT setup <=> earlier"), valid_to=following(F.col("log_time")))
+    live = runs.where("setup.id IS NOT NULL")
+    return live.select("record_key", F.col("log_time").alias("valid_from"), "valid_to", "setup.*")
 
 
 @query
 def device_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From when until when each device had each configuration. Moves and updates that change nothing merge."""
-    updates = DEVICE_UPDATES.load(spark, data_dir).where("record_key IS NOT NULL")
-    states = updates.selectExpr("record_key", *TIME_ORDER, f"struct({', '.join(CONFIGURATION)}) AS setup")
-    by_time = OrderedGroups(updates, ["record_key"], ["log_time"])
-    compared = by_time.scan(latest_per_key(states, ["record_key", "log_time"]), earlier=previous("setup"))
-    runs = by_time.scan(compared.where("NOT setup <=> earlier"), valid_to=following("log_time"))
-    return runs.where("setup.id IS NOT NULL").selectExpr("record_key", "log_time AS valid_from", "valid_to", "setup.*")
+    """From when until when each device had each configuration."""
+    return configuration_history(DEVICE_UPDATES.load(spark, data_dir))

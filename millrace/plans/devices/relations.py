@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.frames import materialize, measured
 from millrace.functions.times import HOUR, period_no
 from millrace.operators.components import label_components
 from millrace.operators.proximity import count_neighbours, is_located, label_sites
@@ -12,57 +13,76 @@ from millrace.operators.skew import lookup_join
 from millrace.plans.catalog import query
 from millrace.plans.devices.master import live_devices
 from millrace.sources.datasets import DEVICE_UPDATES, TELEMETRY
-from millrace.storage import materialize
 
 NEIGHBOUR_METRES = 1000
 SITE_LINK_METRES = 500
 
-# Stands in for the number of an hour in rows that say where a device is, alerting or not.
+# Stands in for the number of an hour in rows that say where a device is, alerting or not. One search then
+# counts both kinds of neighbours.
 _ANY_HOUR = -(2**62)
 
 
-@query
-def neighbour_confirmed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per device and UTC hour with an alert: the devices within a kilometre, and those of them alerting too.
+def alerts_with_neighbours(
+    telemetry: DataFrame, updates: DataFrame, metres: float = NEIGHBOUR_METRES
+) -> DataFrame:
+    """Per located device and UTC hour with an alert: the devices within `metres`, and those alerting too.
 
     Many alerting neighbours point to heat at the site, none to a fault in the device.
     """
-    updates = DEVICE_UPDATES.load(spark, data_dir)
     devices = live_devices(updates, "temperature_threshold", "latitude", "longitude").where(is_located())
-    readings = TELEMETRY.load(spark, data_dir)
-    peaks = readings.groupBy("record_key", period_no("log_time", HOUR).alias("hour")).agg(F.expr("max(temperature) AS peak"))
-    alerting = peaks.join(devices, "record_key").where("peak > temperature_threshold")
-
-    place = ("record_key", "latitude", "longitude")
-    present = alerting.select(*place, "hour").union(devices.selectExpr(*place, f"{_ANY_HOUR}L"))
-    counted = count_neighbours(present, NEIGHBOUR_METRES, by=["hour"])
-    standing = counted.where(f"hour = {_ANY_HOUR}L").select("record_key", "neighbours")
-    hourly = counted.where(f"hour != {_ANY_HOUR}L").selectExpr(
-        "record_key", f"timestamp_seconds(hour * {HOUR}) AS hour_start", "neighbours AS alerting_neighbours"
+    peaks = telemetry.groupBy("record_key", period_no("log_time", HOUR).alias("hour")).agg(
+        F.max("temperature").alias("peak")
     )
-    return hourly.join(standing, "record_key").select("record_key", "hour_start", "neighbours", "alerting_neighbours")
+    alerting = peaks.join(devices, "record_key").where("peak > temperature_threshold").drop("peak")
+    present = alerting.unionByName(devices.withColumn("hour", F.lit(_ANY_HOUR)))
+    counted = count_neighbours(present.drop("temperature_threshold"), metres, by=["hour"])
+
+    standing = counted.where(F.col("hour") == _ANY_HOUR).select("record_key", "neighbours")
+    hourly = counted.where(F.col("hour") != _ANY_HOUR).withColumnRenamed("neighbours", "alerting_neighbours")
+    hour_start = F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start")
+    both = hourly.join(standing, "record_key")
+    return both.select("record_key", hour_start, "neighbours", "alerting_neighbours")
 
 
 @query
-def device_site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each located device's site: all devices that steps of at most 500 metres connect, named by the lowest key."""
-    devices = live_devices(DEVICE_UPDATES.load(spark, data_dir), "latitude", "longitude").where(is_located())
-    labelled = label_sites(devices, SITE_LINK_METRES)
-    sites = labelled.groupBy("component").agg(F.expr("min(record_key) AS site_key"), F.expr("count(*) AS site_size"))
-    return lookup_join(labelled, materialize(sites), ["component"]).select("record_key", "site_key", "site_size")
+def neighbour_confirmed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and UTC hour with an alert: the devices within a kilometre, and those of them alerting."""
+    return alerts_with_neighbours(TELEMETRY.load(spark, data_dir), DEVICE_UPDATES.load(spark, data_dir))
+
+
+def device_sites(updates: DataFrame, metres: float = SITE_LINK_METRES) -> DataFrame:
+    """Each located device with the lowest key and the size of its site: all that steps of `metres` reach."""
+    labelled = label_sites(live_devices(updates, "latitude", "longitude").where(is_located()), metres)
+    sites = labelled.groupBy("component").agg(
+        F.min("record_key").alias("site_key"), F.count("*").alias("site_size")
+    )
+    return lookup_join(labelled, measured(sites), ["component"]).select("record_key", "site_key", "site_size")
 
 
 @query
-def hardware_lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's group: all devices that boards they ever shared connect, named by the lowest id."""
-    updates = DEVICE_UPDATES.load(spark, data_dir).where("id IS NOT NULL")
-    fittings = updates.selectExpr("id", "nullif(serial, '') AS serial")
+def device_site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each located device's site: all devices that steps of at most 500 metres connect."""
+    return device_sites(DEVICE_UPDATES.load(spark, data_dir))
+
+
+def lineage_groups(updates: DataFrame) -> DataFrame:
+    """Each id with the lowest id, the size and the number of boards of the group that shared boards form."""
+    fittings = updates.where("id IS NOT NULL").select("id", F.nullif("serial", F.lit("")).alias("serial"))
     # Linking every user of a board to its lowest user connects them all without pairing them.
-    anchors = fittings.where("serial IS NOT NULL").groupBy("serial").agg(F.expr("min(id) AS anchor"))
+    anchors = fittings.where("serial IS NOT NULL").groupBy("serial").agg(F.min("id").alias("anchor"))
     anchored = materialize(lookup_join(fittings.distinct(), anchors, ["serial"], "left").drop("serial"))
-    devices = anchored.groupBy("id").agg(F.expr("count_if(id = anchor) AS anchored_serials"))
+    devices = anchored.groupBy("id").agg(F.count_if(F.col("id") == F.col("anchor")).alias("anchored_serials"))
     labelled = label_components(devices, "id", anchored.selectExpr("id AS a", "anchor AS b"))
     groups = labelled.groupBy("component").agg(
-        F.expr("min(id) AS group_id"), F.expr("count(*) AS group_size"), F.expr("sum(anchored_serials) AS serial_count")
+        F.min("id").alias("group_id"),
+        F.count("*").alias("group_size"),
+        F.sum("anchored_serials").alias("serial_count"),
     )
-    return lookup_join(labelled, materialize(groups), ["component"]).select("id", "group_id", "group_size", "serial_count")
+    grouped = lookup_join(labelled, measured(groups), ["component"])
+    return grouped.select("id", "group_id", "group_size", "serial_count")
+
+
+@query
+def hardware_lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's group: all devices that boards they ever shared connect, named by the lowest id."""
+    return lineage_groups(DEVICE_UPDATES.load(spark, data_dir))

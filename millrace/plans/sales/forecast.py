@@ -6,10 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.frames import materialize
 from millrace.functions.times import HOUR, period_no
 from millrace.plans.catalog import query
 from millrace.sources.datasets import SALES_TABLE
-from millrace.storage import materialize
 
 WEEK_HOURS = 7 * 24
 # Sales lose half their weight in this many hours, which lets the forecast follow a slow trend.
@@ -23,8 +23,8 @@ def _weekly_shares(training: DataFrame, training_hours: int) -> list[float]:
     That is 31 numbers instead of 168 per category, so even a few weeks pin it down.
     """
     revenue = np.zeros(WEEK_HOURS)
-    for slot, amount in training.groupBy(F.expr(f"pmod(ahead, {WEEK_HOURS})")).sum("weighted").collect():
-        revenue[slot] = max(amount, 0)
+    for hour_of_week, amount in training.groupBy(F.pmod("ahead", WEEK_HOURS)).sum("weighted").collect():
+        revenue[hour_of_week] = max(amount, 0)
     ages = np.arange(1, training_hours + 1)
     exposure = np.bincount(-ages % WEEK_HOURS, 0.5 ** (ages / HALF_LIFE_HOURS), WEEK_HOURS).reshape(7, 24)
     revenue = revenue.reshape(7, 24) if revenue.any() else exposure
@@ -40,22 +40,31 @@ def _weekly_shares(training: DataFrame, training_hours: int) -> list[float]:
     return (rhythm / (rhythm * exposure).sum()).ravel().tolist()
 
 
-@query
-def sales_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast and actual revenue per category and hour of the last seven UTC days, learnt from earlier days."""
-    sales = SALES_TABLE.load(spark, data_dir).groupBy("category", period_no("inserted_at", HOUR).alias("hour"))
-    hourly = materialize(sales.agg(F.expr("sum(price) AS revenue")))
+def forecast_last_week(sales: DataFrame) -> DataFrame:
+    """Forecast and actual revenue per category and hour of the last seven UTC days, learnt from earlier ones.
+
+    A forecast is the category's level, its weighted revenue so far, times the hour's share of the rhythm.
+    """
+    hours = sales.groupBy("category", period_no("inserted_at", HOUR).alias("hour"))
+    hourly = materialize(hours.agg(F.sum("price").alias("revenue")))
     first_day, last_day = ((hour or 0) // 24 for hour in hourly.agg(F.min("hour"), F.max("hour")).first())
-    week_start = (last_day - 6) * 24
-    timed = hourly.selectExpr("category", "revenue", f"hour - {week_start} AS ahead")
-
-    training = timed.where("ahead < 0").selectExpr("*", f"revenue * pow(2, ahead / {HALF_LIFE_HOURS}) AS weighted")
-    shares = ", ".join(f"{share!r}D" for share in _weekly_shares(training, week_start - first_day * 24))
-    levels = training.groupBy("category").agg(F.expr("greatest(sum(weighted), 0) AS level"))
-    forecasts = levels.selectExpr("*", f"posexplode(array({shares})) AS (ahead, share)")
-    return forecasts.join(timed.where("ahead >= 0"), ["category", "ahead"], "left").selectExpr(
+    week_start, ahead = (last_day - 6) * 24, F.col("ahead")
+    timed = hourly.select("category", "revenue", (F.col("hour") - week_start).alias("ahead"))
+
+    weighted = F.col("revenue") * F.pow(2, ahead / HALF_LIFE_HOURS)
+    training = timed.where(ahead < 0).withColumn("weighted", weighted)
+    shares = _weekly_shares(training, week_start - first_day * 24)
+    levels = training.groupBy("category").agg(F.greatest(F.sum("weighted"), F.lit(0.0)).alias("level"))
+    forecasts = levels.select("*", F.posexplode(F.lit(shares)).alias("ahead", "share"))
+    return forecasts.join(timed.where(ahead >= 0), ["category", "ahead"], "left").select(
         "category",
-        f"timestamp_seconds((ahead + {week_start}L) * {HOUR}) AS hour_start",
-        "CAST(coalesce(revenue, 0) AS decimal(20,2)) AS actual_revenue",
-        "level * share AS forecast_revenue",
+        F.timestamp_seconds((ahead.cast("bigint") + week_start) * HOUR).alias("hour_start"),
+        F.zeroifnull("revenue").cast("decimal(20,2)").alias("actual_revenue"),
+        (F.col("level") * F.col("share")).alias("forecast_revenue"),
     )
+
+
+@query
+def sales_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and actual revenue per category and hour of the sales table's last week."""
+    return forecast_last_week(SALES_TABLE.load(spark, data_dir))

@@ -10,8 +10,8 @@ from millrace.functions.times import floor_time
 from millrace.operators.changelog import earliest_per_key, not_yet_stored
 from millrace.operators.contracts import Contract
 from millrace.plans.catalog import job, query
-from millrace.sinks.folders import quarantine_folder
-from millrace.sinks.tables import DefinedTable
+from millrace.sinks.folders import Quarantine, accepted
+from millrace.sinks.tables import Table, open_table
 from millrace.sources.datasets import SALES_TABLE, TILL_FEED
 from millrace.storage import scratch
 from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch
@@ -27,57 +27,77 @@ SALES_DEFINITION = """
 PRIMARY_KEY = ("transaction_id", "inserted_at")
 
 
-def create_sales_table(spark: SparkSession, path: str) -> DefinedTable:
-    """The sales table at `path`, created empty if it is not there."""
-    return DefinedTable(spark, path).admit(Contract.parse(SALES_DEFINITION), evolve=False)
+def sales_table(spark: SparkSession, tables: str) -> Table:
+    """The sales table in a folder of tables or a database, created empty if it is not there."""
+    return open_table(spark, tables, SALES_TABLE.name).admit(Contract.parse(SALES_DEFINITION), evolve=False)
 
 
 def as_table_rows(feed: DataFrame) -> DataFrame:
     """Feed rows with the table's price type and default time. The price as sent is kept as till_price."""
-    return feed.withColumns({"till_price": F.col("price"), "price": to_cents("price"), "inserted_at": floor_time("log_time", 1)})
+    return feed.withColumnRenamed("price", "till_price").withColumns(
+        {"price": to_cents("till_price"), "inserted_at": floor_time("log_time", 1)}
+    )
+
+
+def _first_per_key(rows: DataFrame) -> DataFrame:
+    return earliest_per_key(rows.drop("till_price", "log_time"), PRIMARY_KEY)
 
 
 @job
-def load_till_feed(spark: SparkSession, source: str, table: str, quarantine: str, state: str, run: Run = BACKLOG) -> Report:
+def load_till_feed(
+    spark: SparkSession, source: str, tables: str, quarantine: str, state: str, run: Run = BACKLOG
+) -> Report:
     """Insert valid till transactions into the sales table and quarantine the others.
 
-    Stored rows are never changed, and among new rows with the same primary key the first in the log wins.
+    `tables` is a folder of tables or a JDBC URL. Stored rows are never changed, and among new rows with the
+    same primary key the first in the log wins.
     """
-    sales = create_sales_table(spark, table)
-    rejects = quarantine_folder(spark, quarantine, TILL_FEED.schema)
-    bad_price = F.expr("IF(till_price IS NOT NULL AND price IS NULL, 'invalid_price', NULL)")
+    sales, rejects = sales_table(spark, tables), Quarantine(spark, quarantine, TILL_FEED.schema)
+    bad_price = F.when(F.isnotnull("till_price") & F.isnull("price"), "invalid_price")
+    reason = F.coalesce(bad_price, Contract.parse(SALES_DEFINITION).violation())
 
     def insert(batch: DataFrame, load: str) -> Report:
-        judged = as_table_rows(batch).withColumn("reason", F.coalesce(bad_price, sales.definition.violation()))
-        valid = earliest_per_key(judged.where("reason IS NULL").drop("reason", "till_price", "log_time"), PRIMARY_KEY)
-        invalid = judged.where("reason IS NOT NULL").withColumn("price", F.col("till_price"))
-        return {
-            "inserted": sales.append(not_yet_stored(valid, sales.read(), PRIMARY_KEY, along="inserted_at"), load),
-            "rejected": rejects.append(invalid, load),
-        }
+        new = not_yet_stored(_first_per_key(accepted(batch)), sales.read(), PRIMARY_KEY, along="inserted_at")
+        as_sent = batch.withColumn("price", F.col("till_price"))
+        return {"inserted": sales.append(new, load), "rejected": rejects.take(as_sent, load)}
 
-    return for_each_batch(TILL_FEED.stream(spark, source, run.files_per_batch), insert, state, run)
+    judged = as_table_rows(TILL_FEED.stream(spark, source, run.files_per_batch)).withColumn("reason", reason)
+    return for_each_batch(judged, insert, state, run)
 
 
 @query
 def sales_feed_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the sales table after the till feed has been loaded into it."""
     work = scratch(spark)
-    sales = create_sales_table(spark, work / SALES_TABLE.name)
+    sales = sales_table(spark, work / "tables")
     sales.append(SALES_TABLE.load(spark, data_dir), "opening")
-    load_till_feed(spark, TILL_FEED.path(data_dir), work / SALES_TABLE.name, work / "quarantine", work / "state")
+    load_till_feed(spark, TILL_FEED.path(data_dir), work / "tables", work / "quarantine", work / "state")
     return sales.read()
 
 
+def reconcile(feed: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per primary key since the feed began: its `status`, and its price in the feed and in the table."""
+    fed = as_table_rows(feed.where("transaction_id IS NOT NULL"))
+    since_feed = sales.where(F.col("inserted_at") >= fed.agg(F.min("inserted_at")).scalar())
+    sale = F.struct("product_id", "category", "quantity", "price")
+    sent = _first_per_key(fed).select(*PRIMARY_KEY, sale.alias("sent"))
+    stored = since_feed.select(*PRIMARY_KEY, sale.alias("stored"))
+    # The table has no nulls, so a null in the feed makes the structs differ.
+    status = (
+        F.when(F.isnull("stored"), "missing_in_table")
+        .when(F.isnull("sent"), "missing_in_feed")
+        .when(F.col("sent") == F.col("stored"), "equal")
+        .otherwise("differs")
+    )
+    return sent.join(stored, list(PRIMARY_KEY), "full").select(
+        *PRIMARY_KEY,
+        status.alias("status"),
+        F.col("sent.price").alias("feed_price"),
+        F.col("stored.price").alias("table_price"),
+    )
+
+
 @query
 def feed_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per primary key since the feed began: is the sale in both feed and table, and the same in both?"""
-    feed = as_table_rows(TILL_FEED.load(spark, data_dir).where("transaction_id IS NOT NULL"))
-    table = SALES_TABLE.load(spark, data_dir).where(F.col("inserted_at") >= feed.agg(F.min("inserted_at")).scalar())
-    sale = "struct(product_id, category, quantity, price)"
-    sent = earliest_per_key(feed.drop("till_price", "log_time"), PRIMARY_KEY).selectExpr(*PRIMARY_KEY, f"{sale} AS sent")
-    both = sent.join(table.selectExpr(*PRIMARY_KEY, f"{sale} AS stored"), list(PRIMARY_KEY), "full")
-    # The table has no nulls, so a null in the feed makes the structs differ.
-    status = """CASE WHEN stored IS NULL THEN 'missing_in_table' WHEN sent IS NULL THEN 'missing_in_feed'
-        WHEN sent = stored THEN 'equal' ELSE 'differs' END AS status"""
-    return both.selectExpr(*PRIMARY_KEY, status, "sent.price AS feed_price", "stored.price AS table_price")
+    """Per sale since the feed began: is it in both the feed and the table, and the same in both?"""
+    return reconcile(TILL_FEED.load(spark, data_dir), SALES_TABLE.load(spark, data_dir))

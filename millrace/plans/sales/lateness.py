@@ -5,38 +5,62 @@ These summaries group by the record's key, which the export sets to the category
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import total
+from millrace.frames import cached
+from millrace.functions.numbers import only_if, total
 from millrace.functions.times import DAY, HOUR, MINUTE, floor_time
-from millrace.operators.changelog import extent, records
+from millrace.operators.changelog import records, within_range
 from millrace.operators.lateness import clock_ticks, flag_late
 from millrace.plans.catalog import job, query
 from millrace.plans.sales.summary import SUMMARY_KEY, SUMMARY_TOPIC
-from millrace.sinks.folders import LoadFolder
+from millrace.sinks.folders import LoadFolder, load_name
 from millrace.sinks.keyed import KeyedTable
 from millrace.sources.datasets import POSITION, SALES_TOPIC
-from millrace.storage import cached, scratch
+from millrace.storage import scratch
 from millrace.streaming.changes import ChangeTopic
 from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch
 
 GRACE_CHOICES = (0, 10, MINUTE, 10 * MINUTE, HOUR, DAY)
+# The name under which a stretch of the log is split unless the caller names it.
+DEFAULT_LOAD = "backlog"
 
 
 def _keyed_sales(sales: DataFrame) -> DataFrame:
-    keyed = sales.where("record_key IS NOT NULL").selectExpr(*POSITION, "log_time", "record_key AS category", "quantity", "price")
-    return keyed.withColumn("window_start", floor_time("log_time", MINUTE))
+    return sales.where("record_key IS NOT NULL").select(
+        *POSITION,
+        "log_time",
+        F.col("record_key").alias("category"),
+        floor_time("log_time", MINUTE).alias("window_start"),
+        "quantity",
+        "price",
+    )
 
 
 def strict_summary_topic(spark: SparkSession, path: str) -> ChangeTopic:
     """Window bounds are epoch milliseconds here."""
-    schema = "category string, total_quantity bigint, total_sales double, window_start bigint, window_end bigint"
+    schema = """category string, total_quantity bigint, total_sales double, window_start bigint,
+        window_end bigint"""
     return ChangeTopic(spark, path, schema, SUMMARY_KEY)
 
 
+def _timely_totals(judged: DataFrame) -> DataFrame:
+    is_timely = ~F.col("late")
+    return judged.groupBy("category", F.unix_millis("window_start").alias("window_start")).agg(
+        total(only_if("quantity", is_timely)).alias("quantity"),
+        total(only_if("price", is_timely)).alias("sales"),
+        F.count_if(is_timely).alias("accepted"),
+        F.count_if("late").alias("dropped"),
+    )
+
+
 @job
-def publish_strict_summary(spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG) -> Report:
+def publish_strict_summary(
+    spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG
+) -> Report:
     """Publish the changed totals per key and minute, and drop and count the sales whose minute had closed.
 
     The offsets at which each partition reached each minute are kept, so a row gets the same verdict in
@@ -47,24 +71,20 @@ def publish_strict_summary(spark: SparkSession, source: str, output: str, state:
 
     def publish(batch: DataFrame, load: str) -> Report:
         clock.append(clock_ticks(batch, MINUTE), load)
-        judged = flag_late(batch, MINUTE, clock=clock.read(), late=0)
-        windows = judged.groupBy("category", F.expr("unix_millis(window_start) AS window_start")).agg(
-            total("quantity", "NOT late").alias("quantity"),
-            total("price", "NOT late").alias("sales"),
-            F.expr("count_if(NOT late) AS accepted"),
-            F.expr("count_if(late) AS dropped"),
-        )
-        with cached(windows):
-            published = topic.last_published().where(F.col("window_start").between(*extent(windows, "window_start")))
-            changes = windows.where("accepted > 0").join(published, list(SUMMARY_KEY), "left").selectExpr(
+        with cached(_timely_totals(flag_late(batch, MINUTE, clock=clock.read(), late=0))) as added:
+            published = within_range(topic.last_published(), added, "window_start")
+            both = added.where("accepted > 0").join(published, list(SUMMARY_KEY), "left")
+            changes = both.select(
                 *SUMMARY_KEY,
-                "coalesce(total_quantity, 0) + quantity AS total_quantity",
-                "coalesce(total_sales, 0) + sales AS total_sales",
-                f"window_start + {MINUTE * 1000} AS window_end",
+                (F.zeroifnull("total_quantity") + F.col("quantity")).alias("total_quantity"),
+                (F.zeroifnull("total_sales") + F.col("sales")).alias("total_sales"),
+                (F.col("window_start") + MINUTE * 1000).alias("window_end"),
             )
-            return {"written": topic.merge(changes, load), "dropped_late": windows.agg(total("dropped")).first()[0]}
+            written = topic.merge(changes, load)
+            return {"written": written, "dropped_late": added.agg(total("dropped")).first()[0]}
 
-    return for_each_batch(_keyed_sales(SALES_TOPIC.stream(spark, source, run.files_per_batch)), publish, state, run)
+    sales = _keyed_sales(SALES_TOPIC.stream(spark, source, run.files_per_batch))
+    return for_each_batch(sales, publish, state, run)
 
 
 @query
@@ -75,55 +95,67 @@ def sales_summary_no_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     return strict_summary_topic(spark, work / SUMMARY_TOPIC).last_published()
 
 
+def losses_by_grace(sales: DataFrame, choices: Iterable[int] = GRACE_CHOICES) -> DataFrame:
+    """Per choice of `grace_seconds`: the records that it would drop, their windows and their revenue."""
+    graces = {f"late_{seconds}": seconds for seconds in choices}
+
+    def lost_in_window(late: str) -> Column:
+        revenue = F.sum(only_if("price", F.col(late)))
+        return F.struct(F.count_if(late).alias("records"), revenue.alias("revenue")).alias(late)
+
+    def lost_in_all(late: str) -> Column:
+        return F.struct(
+            F.lit(graces[late]).alias("grace_seconds"),
+            total(f"{late}.records").alias("dropped_records"),
+            F.count_if(F.col(f"{late}.records") > 0).alias("windows_affected"),
+            total(f"{late}.revenue").alias("lost_revenue"),
+        )
+
+    # What the shortest grace keeps, every other keeps too.
+    at_risk = flag_late(_keyed_sales(sales), MINUTE, **graces).where(min(graces, key=graces.get))
+    once = records(at_risk, *SUMMARY_KEY, "price", *graces)
+    windows = once.groupBy(*SUMMARY_KEY).agg(*map(lost_in_window, graces))
+    return windows.agg(F.array(*map(lost_in_all, graces)).alias("losses")).select(F.inline("losses"))
+
+
 @query
 def grace_period_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """For graces from none to a day: the sales, windows and revenue that lateness would cost."""
-    graces = {f"late_{seconds}": seconds for seconds in GRACE_CHOICES}
-    judged = flag_late(_keyed_sales(SALES_TOPIC.load(spark, data_dir)), MINUTE, **graces)
-    late = records(judged.where(" OR ".join(graces)), *SUMMARY_KEY, "price", *graces)
-    windows = late.groupBy(*SUMMARY_KEY).agg(
-        *(F.expr(f"struct(count_if({name}) AS sales, sum(price) FILTER (WHERE {name}) AS revenue) AS {name}") for name in graces)
-    )
-    losses = [
-        f"""named_struct(
-            'grace_seconds', {seconds},
-            'dropped_records', coalesce(sum({name}.sales), 0),
-            'windows_affected', count_if({name}.sales > 0),
-            'lost_revenue', coalesce(sum({name}.revenue), 0))"""
-        for name, seconds in graces.items()
-    ]
-    return windows.selectExpr(f"inline(array({', '.join(losses)}))")
-
-
-def _stored_summary(spark: SparkSession, path: str) -> KeyedTable:
+    return losses_by_grace(SALES_TOPIC.load(spark, data_dir))
+
+
+def stored_summary(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, "category string, window_start timestamp, total_sales double", SUMMARY_KEY)
 
 
 def _late_sales(spark: SparkSession, path: str) -> LoadFolder:
-    schema = """log_partition int, log_offset bigint, log_time timestamp, category string, quantity int,
-        price double, window_start timestamp"""
+    schema = """log_partition int, log_offset bigint, log_time timestamp, category string,
+        window_start timestamp, quantity int, price double"""
     return LoadFolder(spark, path, schema)
 
 
-def _with_sales_added(summary: DataFrame, sales: DataFrame) -> DataFrame:
-    """The windows that `sales` fall in, with their number and the window's total without and with them."""
-    added = sales.groupBy(*SUMMARY_KEY).agg(F.expr("count(*) AS added_rows"), total("price").alias("added"))
-    return added.join(summary, list(SUMMARY_KEY), "left").selectExpr(
-        *SUMMARY_KEY, "added_rows", "total_sales AS sales_before", "coalesce(total_sales, 0) + added AS sales_after"
-    )
+def _beside_summary(sales: DataFrame, summary: DataFrame) -> DataFrame:
+    """The windows that `sales` fall in, with their number and sum, and the summary's total if it has one."""
+    added = sales.groupBy(*SUMMARY_KEY).agg(F.count("*").alias("added_rows"), total("price").alias("added"))
+    return added.join(summary.withColumnRenamed("total_sales", "sales_before"), list(SUMMARY_KEY), "left")
 
 
 def _add_sales(summary: KeyedTable, sales: DataFrame, load: str) -> int:
-    changes = _with_sales_added(summary.read(before=load), sales)
-    return summary.merge(changes.withColumnRenamed("sales_after", "total_sales"), load)
+    windows = _beside_summary(sales, summary.read(before=load))
+    return summary.merge(windows.withColumn("total_sales", F.zeroifnull("sales_before") + F.col("added")), load)
 
 
 @job
-def split_late_sales(spark: SparkSession, source: str, summary: str, late: str, load: str = "backlog") -> Report:
-    """Add the timely sales of a stretch of the log to the stored summary, and set the late ones aside."""
-    judged = flag_late(_keyed_sales(SALES_TOPIC.read(spark, source)), MINUTE, late=0)
+def split_late_sales(
+    spark: SparkSession, source: str, summary: str, late: str, load: str = DEFAULT_LOAD
+) -> Report:
+    """Add the timely sales of a stretch of the log to the stored summary, and set the late ones aside.
+
+    Each stretch needs a `load` name of its own; a name that has been used changes nothing.
+    """
+    load, judged = load_name(load), flag_late(_keyed_sales(SALES_TOPIC.read(spark, source)), MINUTE, late=0)
     return {
-        "windows": _add_sales(_stored_summary(spark, summary), judged.where("NOT late"), f"timely-{load}"),
+        "windows": _add_sales(stored_summary(spark, summary), judged.where("NOT late"), f"timely-{load}"),
         "late": _late_sales(spark, late).append(judged.where("late"), load),
     }
 
@@ -131,15 +163,15 @@ def split_late_sales(spark: SparkSession, source: str, summary: str, late: str,
 @job
 def backfill_late_sales(spark: SparkSession, summary: str, late: str) -> Report:
     """Merge the late sales that were set aside into the stored summary, each load of them once."""
-    table, set_aside = _stored_summary(spark, summary), _late_sales(spark, late)
+    table, set_aside = stored_summary(spark, summary), _late_sales(spark, late)
     pending = [load for load in set_aside.loads() if f"late-{load}" not in table]
     return {"corrected": sum(_add_sales(table, set_aside.read(load), f"late-{load}") for load in pending)}
 
 
-def backfill_corrections(spark: SparkSession, summary: str, late: str, load: str = "backlog") -> DataFrame:
+def backfill_corrections(spark: SparkSession, summary: str, late: str, load: str = DEFAULT_LOAD) -> DataFrame:
     """The windows that one load of late sales corrected, with their stored totals before it and now."""
-    table = _stored_summary(spark, summary)
-    corrected = _with_sales_added(table.read(before=f"late-{load}"), _late_sales(spark, late).read(load))
+    table = stored_summary(spark, summary)
+    corrected = _beside_summary(_late_sales(spark, late).read(load), table.read(before=f"late-{load}"))
     return corrected.join(table.read(), list(SUMMARY_KEY)).selectExpr(
         *SUMMARY_KEY, "added_rows AS late_rows", "sales_before", "total_sales AS sales_after"
     )

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import MINUTE, floor_time
-from millrace.operators.changelog import extent, latest_per_key, not_yet_stored
-from millrace.operators.ordered import OrderedGroups, running_sum
+from millrace.operators.changelog import latest_per_key, not_yet_stored, within_range
+from millrace.operators.ordered import OrderedGroups, row_number, running_sum
 from millrace.operators.ranking import top
 from millrace.operators.skew import lookup_join
 from millrace.plans.catalog import job, query
 from millrace.plans.sales.summary import SUMMARY_KEY, SUMMARY_TOPIC
-from millrace.sinks.folders import LoadFolder, read_folder
+from millrace.sinks.folders import LoadFolder, read_output
 from millrace.sources.datasets import LOG_ORDER, POSITION, SALES_TOPIC
 from millrace.storage import scratch
 from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch
@@ -28,7 +28,8 @@ PUSH_LIMIT = 100
 
 def _windowed_sales(spark: SparkSession, source: str, run: Run) -> DataFrame:
     sales = SALES_TOPIC.stream(spark, source, run.files_per_batch).where("category IS NOT NULL")
-    return sales.select(*POSITION, "category", floor_time("log_time", MINUTE).alias("window_start"), "quantity", "price")
+    window_start = floor_time("log_time", MINUTE).alias("window_start")
+    return sales.select(*POSITION, "category", window_start, "quantity", "price")
 
 
 def _unpublished(batch: DataFrame, published: DataFrame) -> DataFrame:
@@ -40,23 +41,24 @@ def refine(sales: DataFrame, published: DataFrame, like: DataFrame) -> DataFrame
 
     `like` is a cheap frame that is distributed like `sales` and covers their windows.
     """
-    nearby = published.where(F.col("window_start").between(*extent(like, "window_start")))
-    totals = nearby.selectExpr(*SUMMARY_KEY, "struct(total_quantity, total_revenue, sales) AS opening")
-    opening = latest_per_key(totals, SUMMARY_KEY, ["opening.sales"])
-    running = OrderedGroups(like, SUMMARY_KEY, LOG_ORDER).scan(
-        sales, units=running_sum("quantity"), revenue=running_sum("price"), sale_no=running_sum("1L")
-    )
-    return lookup_join(running, opening, SUMMARY_KEY, "left").selectExpr(
-        *sales.columns,
-        "coalesce(opening.total_quantity, 0) + units AS total_quantity",
-        "coalesce(opening.total_revenue, 0) + revenue AS total_revenue",
-        "coalesce(opening.sales, 0) + sale_no AS sales",
-    )
+    totals = {
+        "total_quantity": running_sum(F.col("quantity")),
+        "total_revenue": running_sum(F.col("price")),
+        "sales": row_number(),
+    }
+    nearby = within_range(published, like, "window_start")
+    history = nearby.select(*SUMMARY_KEY, F.struct(*totals).alias("opening"))
+    opening = latest_per_key(history, SUMMARY_KEY, ["opening.sales"])
+    running = OrderedGroups(like, SUMMARY_KEY, LOG_ORDER).scan(sales, **totals)
+    continued = ((F.zeroifnull(f"opening.{name}") + F.col(name)).alias(name) for name in totals)
+    return lookup_join(running, opening, SUMMARY_KEY, "left").select(*sales.columns, *continued)
 
 
 @job
-def publish_sales_refinements(spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG) -> Report:
-    """Publish one change per sale. The topic is also the job's memory of totals and of the sales it has seen."""
+def publish_sales_refinements(
+    spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG
+) -> Report:
+    """Publish one change per sale. The topic is also the job's memory of totals and of the sales it saw."""
     topic = LoadFolder(spark, output, REFINEMENTS)
 
     def publish(batch: DataFrame, load: str) -> Report:
@@ -71,7 +73,7 @@ def sales_summary_refinements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changelog of the per-minute summary: for each sale, its window's totals up to and including it."""
     work = scratch(spark)
     publish_sales_refinements(spark, SALES_TOPIC.path(data_dir), work / SUMMARY_TOPIC, work / "state")
-    return read_folder(spark, work / SUMMARY_TOPIC, REFINEMENTS).drop("sales")
+    return read_output(spark, work / SUMMARY_TOPIC, REFINEMENTS).drop("sales")
 
 
 @job
@@ -94,18 +96,20 @@ def push_sales_changes(
 
     def push(batch: DataFrame, load: str) -> Report:
         nonlocal delivered
-        if delivered >= limit and load not in pushed:
-            return {}
-        earlier = pushed.read()
-        first = top(_unpublished(batch, earlier), LOG_ORDER, max(0, limit - delivered))
-        added = pushed.append(refine(first, earlier, like=first).selectExpr("*", f"place + {delivered} AS change_no"), load)
+        added = 0
+        if delivered < limit:
+            earlier = pushed.read()
+            first = top(_unpublished(batch, earlier), LOG_ORDER, limit - delivered)
+            changes = refine(first, earlier, like=first).withColumn("change_no", F.col("place") + delivered)
+            added = pushed.append(changes, load)
         if subscriber:
-            for change in sorted(pushed.read(load).drop("sales").collect(), key=lambda row: row.change_no):
+            for change in pushed.read(load).drop("sales").orderBy("change_no").take(limit):
                 subscriber(change)
         delivered += added
         return {"changes": added}
 
-    return for_each_batch(_windowed_sales(spark, source, run), push, state, run, until=lambda: delivered >= limit)
+    sales = _windowed_sales(spark, source, run)
+    return for_each_batch(sales, push, state, run, until=lambda: delivered >= limit)
 
 
 @query
@@ -113,4 +117,4 @@ def sales_summary_push(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100 changes that a subscriber to the per-minute summary receives."""
     work = scratch(spark)
     push_sales_changes(spark, SALES_TOPIC.path(data_dir), work / "changes", work / "state")
-    return read_folder(spark, work / "changes", PUSHED_CHANGES).drop(*POSITION, "sales")
+    return read_output(spark, work / "changes", PUSHED_CHANGES).drop(*POSITION, "sales")

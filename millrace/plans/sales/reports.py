@@ -5,60 +5,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import total
+from millrace.functions.numbers import only_if, total
 from millrace.functions.times import HOUR, floor_time, instant_from_millis, utc_date, utc_monday
 from millrace.operators.changelog import records
 from millrace.operators.ranking import top_per_group
 from millrace.plans.catalog import query
 from millrace.sources.datasets import SALES_TABLE, SALES_TOPIC
 
+# The levels of a cube over day and category, in the order of their grouping ids.
+GRAINS = ("day_category", "day", "category", "all")
 
-@query
-def sales_rollup_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact totals by UTC day and category, by each of the two alone, and overall."""
-    sales = SALES_TABLE.load(spark, data_dir)
+
+def totals_by_level(sales: DataFrame) -> DataFrame:
+    """Exact totals at each `grain`. The day or the category is null where a grain does not use it."""
     # A cube copies its input once per level, so it gets the finest totals instead of the sales.
     finest = sales.groupBy(utc_date("inserted_at").alias("sale_date"), "category").agg(
-        F.expr("count(*) AS sales"),
-        F.expr("sum(quantity) AS units"),
-        F.expr("sum(price) AS revenue"),
-        F.expr("sum(price * quantity) AS gross"),
+        F.count("*").alias("sales"),
+        F.sum("quantity").alias("units"),
+        F.sum("price").alias("revenue"),
+        F.sum(F.col("price") * F.col("quantity")).alias("gross"),
     )
     levels = finest.cube("sale_date", "category").agg(
-        F.expr("array('day_category', 'day', 'category', 'all')[int(grouping_id())] AS grain"),
-        F.expr("sum(sales) AS row_count"),
-        F.expr("sum(units) AS total_quantity"),
-        F.expr("CAST(sum(revenue) AS decimal(20,2)) AS total_revenue"),
-        F.expr("CAST(sum(gross) AS decimal(31,2)) AS gross_value"),
+        F.get(F.lit(list(GRAINS)), F.grouping_id().cast("int")).alias("grain"),
+        F.sum("sales").alias("row_count"),
+        F.sum("units").alias("total_quantity"),
+        F.sum("revenue").cast("decimal(20,2)").alias("total_revenue"),
+        F.sum("gross").cast("decimal(31,2)").alias("gross_value"),
     )
     return levels.select("grain", *levels.drop("grain").columns)
 
 
+@query
+def sales_rollup_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact totals by UTC day and category, by each of the two alone, and overall."""
+    return totals_by_level(SALES_TABLE.load(spark, data_dir))
+
+
+def top_products(sales: DataFrame, count: int = 5) -> DataFrame:
+    """The `count` products with the most revenue in each UTC week and category; the lower id wins a tie."""
+    products = sales.groupBy(utc_monday("inserted_at").alias("week_start"), "category", "product_id").agg(
+        F.sum("price").alias("total_revenue"), F.sum("quantity").alias("total_quantity")
+    )
+    contest = ["week_start", "category"]
+    ranked = top_per_group(products, contest, [F.desc("total_revenue"), "product_id"], count)
+    return ranked.select(*contest, "place", "product_id", "total_revenue", "total_quantity")
+
+
 @query
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products with the most revenue in each UTC week and category."""
-    sales = SALES_TABLE.load(spark, data_dir)
-    products = sales.groupBy(utc_monday("inserted_at").alias("week_start"), "category", "product_id").agg(
-        F.expr("sum(price) AS total_revenue"), F.expr("sum(quantity) AS total_quantity")
+    return top_products(SALES_TABLE.load(spark, data_dir))
+
+
+def revenue_by_both_clocks(sales: DataFrame) -> DataFrame:
+    """Records and revenue per category and UTC hour, by log time and by time of sale.
+
+    A sale without a usable time of its own goes by the log time on both clocks.
+    """
+    log_hour = floor_time("log_time", HOUR).alias("log")
+    sale_hour = floor_time(F.coalesce(instant_from_millis("sold_ms"), "log_time"), HOUR).alias("sale")
+    once = records(sales.where("category IS NOT NULL"), "category", "price", log_hour, sale_hour)
+    by_clock = once.unpivot(["category", "price"], ["log", "sale"], "clock", "hour_start")
+    by_log = F.col("clock") == "log"
+    return by_clock.groupBy("category", "hour_start").agg(
+        F.count_if(by_log).alias("records_by_log"),
+        total(only_if("price", by_log)).alias("revenue_by_log"),
+        F.count_if(~by_log).alias("records_by_sale"),
+        total(only_if("price", ~by_log)).alias("revenue_by_sale"),
     )
-    ranked = top_per_group(products, ["week_start", "category"], [F.desc("total_revenue"), "product_id"], 5)
-    return ranked.select("week_start", "category", "place", "product_id", "total_revenue", "total_quantity")
 
 
 @query
 def sales_event_time_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and revenue per category and UTC hour, once by the log's time and once by the time of sale."""
-    sales = records(
-        SALES_TOPIC.load(spark, data_dir).where("category IS NOT NULL"),
-        "category",
-        "price",
-        "log_time",
-        F.coalesce(instant_from_millis("sold_ms"), "log_time").alias("sale_time"),
-    )
-    by_clock = sales.unpivot(["category", "price"], ["log_time", "sale_time"], "clock", "moment")
-    return by_clock.groupBy("category", floor_time("moment", HOUR).alias("hour_start")).agg(
-        F.expr("count_if(clock = 'log_time') AS records_by_log"),
-        total("price", "clock = 'log_time'").alias("revenue_by_log"),
-        F.expr("count_if(clock = 'sale_time') AS records_by_sale"),
-        total("price", "clock = 'sale_time'").alias("revenue_by_sale"),
-    )
+    return revenue_by_both_clocks(SALES_TOPIC.load(spark, data_dir))

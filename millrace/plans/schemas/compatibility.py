@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.avro_schema import added_without_default, parse_schema, retyped_beyond_reading
 from millrace.functions.messages import framed_schema_id
+from millrace.functions.numbers import only_if
 from millrace.functions.times import utc_date
 from millrace.operators.changelog import records
 from millrace.operators.skew import lookup_join
@@ -21,61 +22,84 @@ def compare_with_latest(proposals: DataFrame, schemas: DataFrame) -> DataFrame:
     `verdict` is invalid, new_subject, compatible or incompatible. The registry is only read, so proposals do
     not affect each other.
     """
-    latest = latest_versions(schemas).selectExpr("subject", "version_no AS latest_version", "fields AS latest_fields")
+    latest = latest_versions(schemas).selectExpr("subject", "version_no AS latest_version", "fields AS latest")
     parsed = proposals.withColumn("proposed", parse_schema("schema_text")).drop("schema_text")
-    objections = {
-        "missing_defaults": added_without_default("proposed.fields", "latest_fields"),
-        "type_conflicts": retyped_beyond_reading("proposed.fields", "latest_fields"),
-    }
     compared = lookup_join(parsed, latest, ["subject"], "left").withColumns(
-        {name: F.concat_ws(",", fields) for name, fields in objections.items()}
+        {
+            "missing_defaults": F.concat_ws(",", added_without_default("proposed.fields", "latest")),
+            "type_conflicts": F.concat_ws(",", retyped_beyond_reading("proposed.fields", "latest")),
+        }
     )
-    verdict = """CASE WHEN proposed.fields IS NULL THEN 'invalid' WHEN latest_version IS NULL THEN 'new_subject'
-        WHEN missing_defaults = '' AND type_conflicts = '' THEN 'compatible' ELSE 'incompatible' END AS verdict"""
-    return compared.selectExpr("*", "proposed.fingerprint", verdict).drop("proposed", "latest_fields")
+    verdict = (
+        F.when(F.isnull("proposed.fields"), "invalid")
+        .when(F.isnull("latest_version"), "new_subject")
+        .when(F.concat("missing_defaults", "type_conflicts") == "", "compatible")
+        .otherwise("incompatible")
+    )
+    return compared.select("*", "proposed.fingerprint", verdict.alias("verdict")).drop("proposed", "latest")
 
 
 @query
 def schema_backward_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each proposal is backward compatible, with the fields that lack a default or changed type."""
     schemas = registered_schemas(spark, SCHEMA_VERSIONS.path(data_dir))
-    return compare_with_latest(SCHEMA_PROPOSALS.load(spark, data_dir), schemas).selectExpr(
-        "proposal_id",
-        "verdict",
-        "IF(verdict = 'invalid', NULL, latest_version) AS checked_version",
-        "missing_defaults",
-        "type_conflicts",
+    compared = compare_with_latest(SCHEMA_PROPOSALS.load(spark, data_dir), schemas)
+    checked_version = only_if("latest_version", F.col("verdict") != "invalid").alias("checked_version")
+    return compared.select("proposal_id", "verdict", checked_version, "missing_defaults", "type_conflicts")
+
+
+def gate_writers(proposals: DataFrame, schemas: DataFrame) -> DataFrame:
+    """The `outcome` of each proposal, and the `version_no` under which its producer may write, if any.
+
+    A known schema may always write. A new one needs automatic registration and backward compatibility.
+    """
+    known = schemas.groupBy("subject", "fingerprint").agg(F.min("version_no").alias("known_version"))
+    compared = lookup_join(compare_with_latest(proposals, schemas), known, ["subject", "fingerprint"], "left")
+    outcome = (
+        F.when(F.col("verdict") == "invalid", "invalid")
+        .when(F.isnotnull("known_version"), "known")
+        .when(F.expr("auto_register IS NOT TRUE"), "not_found")
+        .when(F.col("verdict") == "incompatible", "incompatible")
+        .otherwise("registered")
     )
+    new_version = F.when(outcome == "registered", F.zeroifnull("latest_version") + 1)
+    version_no = F.coalesce("known_version", new_version)
+    return compared.select("proposal_id", outcome.alias("outcome"), version_no.alias("version_no"))
 
 
 @query
 def schema_write_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each producer may write: its schema is known, or it may register a compatible new version."""
     schemas = registered_schemas(spark, SCHEMA_VERSIONS.path(data_dir))
-    known = schemas.groupBy("subject", "fingerprint").agg(F.expr("min(version_no) AS known_version"))
-    compared = compare_with_latest(SCHEMA_PROPOSALS.load(spark, data_dir), schemas)
-    outcome = """CASE
-        WHEN verdict = 'invalid' THEN 'invalid'
-        WHEN known_version IS NOT NULL THEN 'known'
-        WHEN auto_register IS NOT TRUE THEN 'not_found'
-        WHEN verdict = 'incompatible' THEN 'incompatible'
-        ELSE 'registered' END AS outcome"""
-    decided = lookup_join(compared, known, ["subject", "fingerprint"], "left").selectExpr("*", outcome)
-    version = "IF(outcome = 'registered', coalesce(latest_version, 0) + 1, known_version) AS version_no"
-    return decided.selectExpr("proposal_id", "outcome", version)
+    return gate_writers(SCHEMA_PROPOSALS.load(spark, data_dir), schemas)
 
 
-@query
-def schema_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic and UTC day, the share of each schema id and whether it is latest, outdated, foreign or unknown."""
-    framed = MESSAGES.load(spark, data_dir).withColumn("schema_id", framed_schema_id("payload")).where("schema_id IS NOT NULL")
+def schema_usage(messages: DataFrame, versions: DataFrame) -> DataFrame:
+    """Records and `day_share` per topic, UTC day and schema id, with the id's `standing` in the registry."""
+    framed = messages.withColumn("schema_id", framed_schema_id("payload")).where("schema_id IS NOT NULL")
     dated = records(framed, "topic", utc_date("log_time").alias("log_date"), "schema_id")
-    usage = dated.groupBy("topic", "log_date", "schema_id").agg(F.expr("count(*) AS records"))
-    registry = SCHEMA_VERSIONS.load(spark, data_dir).selectExpr(
-        "schema_id", "subject", "version_no", "version_no = max(version_no) OVER (PARTITION BY subject) AS is_latest"
+    usage = dated.groupBy("topic", "log_date", "schema_id").agg(F.count("*").alias("records"))
+    latest_version = F.max("version_no").over(Window.partitionBy("subject")).alias("latest_version")
+    registry = versions.select("schema_id", "subject", "version_no", latest_version)
+    standing = (
+        F.when(F.isnull("subject"), "unknown")
+        .when(F.col("subject") != subject_of("topic"), "foreign")
+        .when(F.col("version_no") == F.col("latest_version"), "latest")
+        .otherwise("outdated")
     )
-    known = usage.join(registry, "schema_id", "left").withColumn("own_subject", subject_of("topic"))
-    standing = """CASE WHEN subject IS NULL THEN 'unknown' WHEN subject != own_subject THEN 'foreign'
-        WHEN is_latest THEN 'latest' ELSE 'outdated' END AS standing"""
-    share = "records / sum(records) OVER (PARTITION BY topic, log_date) AS day_share"
-    return known.selectExpr("topic", "log_date", "schema_id", "subject", "version_no", standing, "records", share)
+    return usage.join(registry, "schema_id", "left").select(
+        "topic",
+        "log_date",
+        "schema_id",
+        "subject",
+        "version_no",
+        standing.alias("standing"),
+        "records",
+        (F.col("records") / F.sum("records").over(Window.partitionBy("topic", "log_date"))).alias("day_share"),
+    )
+
+
+@query
+def schema_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and UTC day, each schema's share and whether it is latest, outdated, foreign or unknown."""
+    return schema_usage(MESSAGES.load(spark, data_dir), SCHEMA_VERSIONS.load(spark, data_dir))

@@ -5,47 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.json_text import distinct_members, integer_value, json_members, last_member
+from millrace.frames import cached, materialize
+from millrace.functions.json_text import distinct_members, has_value, integer_value, json_members, last_member
 from millrace.functions.messages import split_keyed_line
 from millrace.plans.catalog import job, query
-from millrace.sinks.folders import LoadFolder, new_load, read_folder
+from millrace.sinks.folders import LoadFolder, Quarantine, accepted, load_name, read_output
 from millrace.sources.datasets import CONSOLE_LINES
-from millrace.storage import cached, materialize, scratch
+from millrace.storage import scratch
 from millrace.streaming.runner import Report
 
 LINE_READINGS = "line_id bigint, record_key string, id bigint, temperature int"
-BAD_LINES = "line_id bigint, record_key string, line_text string, reason string"
+BAD_LINES = "line_id bigint, record_key string, line_text string"
 
 
 def _with_members(lines: DataFrame) -> DataFrame:
     key, value = split_keyed_line("line_text")
-    return lines.withColumns({"record_key": key, "value": value}).withColumn("members", json_members("value"))
+    return lines.withColumns({"record_key": key, "members": json_members(value)})
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Each line with its key, its id and temperature, and the `reason` if it is not a valid reading."""
     picked = _with_members(lines).withColumns(
-        {"id_member": last_member("members", "id"), "temperature_member": last_member("members", "temperature")}
+        {f"{name}_member": last_member("members", name) for name in ("id", "temperature")}
     )
     typed = picked.withColumns(
         {"id": integer_value("id_member", "bigint"), "temperature": integer_value("temperature_member", "int")}
     )
-    reason = """CASE
-        WHEN record_key IS NULL THEN 'no_separator'
-        WHEN members IS NULL THEN 'malformed'
-        WHEN (id_member.kind != 'null' AND temperature_member.kind != 'null') IS NOT TRUE THEN 'missing_field'
-        WHEN id IS NULL OR temperature IS NULL THEN 'wrong_type' END AS reason"""
-    return typed.selectExpr(*lines.columns, "record_key", "id", "temperature", reason)
+    reason = (
+        F.when(F.isnull("record_key"), "no_separator")
+        .when(F.isnull("members"), "malformed")
+        .when(~has_value("id_member") | ~has_value("temperature_member"), "missing_field")
+        .when(F.isnull("id") | F.isnull("temperature"), "wrong_type")
+    )
+    return typed.select(*lines.columns, "record_key", "id", "temperature", reason.alias("reason"))
 
 
 @job
-def decode_json_lines(spark: SparkSession, source: str, output: str, quarantine: str, load: str | None = None) -> Report:
+def decode_json_lines(
+    spark: SparkSession, source: str, output: str, quarantine: str, load: str | None = None
+) -> Report:
     """Write the lines that are valid readings to a typed table, and the others to quarantine."""
-    load = load or new_load()
+    load = load_name(load)
     with cached(decode_lines(CONSOLE_LINES.read(spark, source))) as lines:
         return {
-            "decoded": LoadFolder(spark, output, LINE_READINGS).append(lines.where("reason IS NULL"), load),
-            "quarantined": LoadFolder(spark, quarantine, BAD_LINES).append(lines.where("reason IS NOT NULL"), load),
+            "decoded": LoadFolder(spark, output, LINE_READINGS).append(accepted(lines), load),
+            "quarantined": Quarantine(spark, quarantine, BAD_LINES).take(lines, load),
         }
 
 
@@ -54,19 +58,29 @@ def json_decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every console line as a typed reading, or with the reason why it was set aside."""
     work = scratch(spark)
     decode_json_lines(spark, CONSOLE_LINES.path(data_dir), work / "readings", work / "quarantine")
-    good = read_folder(spark, work / "readings", LINE_READINGS).withColumn("reason", F.lit("ok"))
-    both = good.unionByName(read_folder(spark, work / "quarantine", BAD_LINES), allowMissingColumns=True)
-    return both.selectExpr("line_id", "record_key", "reason AS status", "id", "temperature")
+    good = read_output(spark, work / "readings", LINE_READINGS).withColumn("reason", F.lit("ok"))
+    bad = Quarantine(spark, work / "quarantine", BAD_LINES).read()
+    both = good.unionByName(bad, allowMissingColumns=True)
+    return both.select("line_id", "record_key", F.col("reason").alias("status"), "id", "temperature")
+
+
+def profile_members(lines: DataFrame) -> DataFrame:
+    """Per top-level member name and JSON type: the lines that have it, their share and the first of them."""
+    # Each object also gets one nameless member, so the pass that counts members counts the objects too.
+    member = F.explode(F.array_append(distinct_members("members"), None)).alias("member")
+    counts = materialize(
+        _with_members(lines)
+        .select("line_id", member)
+        .groupBy(F.col("member.name").alias("member_name"), F.col("member.kind").alias("json_type"))
+        .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
+    )
+    objects = counts.where("member_name IS NULL").agg(F.max("line_count")).scalar()
+    share = (F.col("line_count") / objects).alias("object_share")
+    named = counts.where("member_name IS NOT NULL")
+    return named.select("member_name", "json_type", "line_count", share, "first_line_id")
 
 
 @query
 def json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every top-level member name and JSON type in the lines, with how many of the objects have it."""
-    objects = _with_members(CONSOLE_LINES.load(spark, data_dir))
-    # Each object also gets one nameless member, so the pass that counts members counts the objects too.
-    members = objects.select("line_id", F.explode(F.array_append(distinct_members("members"), None)).alias("member"))
-    groups = members.groupBy(F.expr("member.name AS member_name"), F.expr("member.kind AS json_type"))
-    counts = materialize(groups.agg(F.expr("count(*) AS line_count"), F.expr("min(line_id) AS first_line_id")))
-    share = F.col("line_count") / counts.where("member_name IS NULL").agg(F.max("line_count")).scalar()
-    named = counts.where("member_name IS NOT NULL")
-    return named.select("member_name", "json_type", "line_count", share.alias("object_share"), "first_line_id")
+    return profile_members(CONSOLE_LINES.load(spark, data_dir))

@@ -2,34 +2,34 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.frames import materialize, no_rows
 from millrace.functions.avro_binary import ReaderField
+from millrace.functions.times import local_time_from_micros
 from millrace.operators.contracts import Contract, Field
-from millrace.operators.serde import decode_messages
+from millrace.operators.serde import decode_messages, unreadable
 from millrace.plans.catalog import job, query
-from millrace.plans.schemas.readers import unreadable
-from millrace.sinks.folders import new_load, quarantine_folder
-from millrace.sinks.tables import DefinedTable
+from millrace.sinks.folders import Quarantine, load_name
+from millrace.sinks.tables import FolderTable
+from millrace.sources.broker import read_messages
 from millrace.sources.datasets import MESSAGES, SCHEMA_VERSIONS
 from millrace.sources.registry import latest_versions, registered_schemas, subject_of
-from millrace.storage import Folder, materialize, no_rows, scratch
+from millrace.storage import Folder, scratch
 from millrace.streaming.runner import Report
 
-COLUMN_DESCRIPTIONS = "topic string, column_name string, column_no int, column_type string, nullable boolean, filled_rows bigint"
+COLUMN_DESCRIPTIONS = """topic string, column_name string, column_no int, column_type string,
+    nullable boolean, filled_rows bigint"""
 
-# Column types of the Avro primitives that SQL names differently, and of the logical types of a long.
-_RENAMED_TYPES = {"long": "bigint", "bytes": "binary", "null": "binary"}
+# The column types of a long's logical types, and how each is made from microseconds.
 _TIME_TYPES = {"timestamp-millis": "timestamp", "local-timestamp-millis": "timestamp_ntz"}
-# Times count microseconds in a bigint, so they are null for milliseconds that are too large for that.
-_FROM_MILLIS = {
-    "timestamp": "timestamp_micros(try_multiply({}, 1000L))",
-    "timestamp_ntz": "TIMESTAMP_NTZ'1970-01-01' + try_multiply({}, 1000L) * INTERVAL '0.000001' SECOND",
-}
+_FROM_MICROS = {"timestamp": F.timestamp_micros, "timestamp_ntz": local_time_from_micros}
 _TABLE_PREFIX = "topic="
 
 
@@ -38,24 +38,29 @@ def _reader_field(field: Row) -> ReaderField:
     return ReaderField(field.name, kind, nullable="null" in field.branches, default_json=field.default_json)
 
 
-def _column(field: Row) -> Field:
-    reader = _reader_field(field)
-    time_type = _TIME_TYPES.get(field.logical_type) if reader.type == "long" else None
-    return Field(field.name, time_type or _RENAMED_TYPES.get(reader.type, reader.type), required=not reader.nullable)
+def table_definition(fields: Sequence[Row]) -> Contract:
+    """The columns that hold the `fields` of a registered schema."""
 
+    def column(field: Row) -> Field:
+        reader = _reader_field(field)
+        time_type = _TIME_TYPES.get(field.logical_type) if reader.type == "long" else None
+        return Field(field.name, time_type or reader.sql_type, required=not reader.nullable)
 
-def _decode_for_table(messages: DataFrame, schemas: DataFrame, fields: list[Row]) -> DataFrame:
-    """Decode with the latest schema as reader, giving `record` the column types of the table."""
+    return Contract(tuple(map(column, fields)))
+
+
+def decode_as_registered(messages: DataFrame, schemas: DataFrame, fields: Sequence[Row]) -> DataFrame:
+    """Decode with a registered schema as reader, giving `record` the types of its `table_definition`."""
     decoded = decode_messages(messages, schemas, [_reader_field(field) for field in fields])
-    values, overflows = [], ["false"]
-    for column in map(_column, fields):
-        written = f"record.`{column.name}`"
-        value = _FROM_MILLIS.get(column.type, "{}").format(written)
-        values.append(f"{value} AS `{column.name}`")
-        if column.type in _FROM_MILLIS:
-            overflows.append(f"({written} IS NOT NULL AND {value} IS NULL)")
-    status = f"IF({' OR '.join(overflows)}, 'time_out_of_range', status) AS status"
-    return decoded.selectExpr(*messages.columns, status, f"struct({', '.join(values)}) AS record")
+    values, overflows = [], F.lit(False)
+    for column in table_definition(fields).fields:
+        value = written = F.col("record")[column.name]
+        if column.type in _FROM_MICROS:
+            value = _FROM_MICROS[column.type](F.try_multiply(written, F.lit(1000)))
+            overflows |= written.isNotNull() & value.isNull()
+        values.append(value.alias(column.name))
+    status = F.when(overflows, "time_out_of_range").otherwise(F.col("status"))
+    return decoded.withColumns({"status": status, "record": F.struct(*values)})
 
 
 @job
@@ -64,44 +69,49 @@ def sink_registered_topics(
 ) -> Report:
     """Load each record of every registered topic into that topic's table in the folder `tables`.
 
-    Only schemas of the topic's own subject are accepted. Fields that an older writer lacks take their default.
+    Only schemas of the topic's own subject are accepted. Fields that an older writer lacks take their
+    default.
     """
-    load, messages = load or new_load(), MESSAGES.read(spark, source)
+    load, messages = load_name(load), read_messages(spark, source)
     schemas = materialize(registered_schemas(spark, registry))
+    rejects = Quarantine(spark, quarantine, MESSAGES.schema)
     topics = messages.select("topic").distinct().withColumn("subject", subject_of("topic"))
     # One row per table to be made.
     targets = topics.join(latest_versions(schemas).where("size(fields) > 0"), "subject").collect()
 
-    def sink(target: Row) -> tuple[int, int]:
-        name = _TABLE_PREFIX + quote(target.topic, safe="")
-        table = DefinedTable(spark, f"{tables}/{name}").admit(Contract(tuple(map(_column, target.fields))))
+    report = Counter(tables=len(targets))
+    for target in targets:
+        table = FolderTable(spark, f"{tables}/{_TABLE_PREFIX}{quote(target.topic, safe='')}")
+        table.admit(table_definition(target.fields))
         once = messages.where(F.col("topic") == target.topic).distinct()
-        decoded = materialize(_decode_for_table(once, schemas.where(F.col("subject") == target.subject), target.fields))
-        rejects = quarantine_folder(spark, quarantine, MESSAGES.schema)
-        loaded = table.append(decoded.where("status = 'ok'").select("record.*"), load)
-        return loaded, rejects.append(unreadable(decoded), f"{load}-{target.schema_id}")
-
-    counts = [sink(target) for target in targets]
-    return {
-        "tables": len(counts),
-        "loaded": sum(loaded for loaded, _ in counts),
-        "quarantined": sum(rejected for _, rejected in counts),
-    }
+        writers = schemas.where(F.col("subject") == target.subject)
+        decoded = materialize(decode_as_registered(once, writers, target.fields))
+        report["loaded"] += table.append(decoded.where("status = 'ok'").select("record.*"), load)
+        report["quarantined"] += rejects.take(unreadable(decoded), f"{load}-{target.schema_id}")
+    return dict(report)
+
+
+def _describe_table(table: FolderTable) -> DataFrame:
+    columns = (
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(number).alias("column_no"),
+            F.lit(field.type).alias("column_type"),
+            F.lit(not field.required).alias("nullable"),
+            F.count(field.name).alias("filled_rows"),
+        )
+        for number, field in enumerate(table.definition.fields, start=1)
+    )
+    return table.read().agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def describe_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Every column of every topic's table, with its definition and its number of stored values."""
     descriptions = [no_rows(spark, COLUMN_DESCRIPTIONS)]
-    for name in Folder(spark, tables).names():
-        table = DefinedTable(spark, f"{tables}/{name}")
-        columns = [
-            f"""named_struct('name', '{field.name}', 'no', {number}, 'type', '{field.type}',
-                'nullable', {not field.required}, 'filled', count(`{field.name}`))"""
-            for number, field in enumerate(table.definition.fields, start=1)
-        ]
-        counted = table.read().selectExpr(f"inline(array({', '.join(columns)}))")
-        descriptions.append(counted.select(F.lit(unquote(name.removeprefix(_TABLE_PREFIX))), "*"))
-    return reduce(DataFrame.union, descriptions)
+    for name in Folder(spark, tables):
+        columns = _describe_table(FolderTable(spark, f"{tables}/{name}"))
+        descriptions.append(columns.withColumn("topic", F.lit(unquote(name.removeprefix(_TABLE_PREFIX)))))
+    return reduce(DataFrame.unionByName, descriptions)
 
 
 @query

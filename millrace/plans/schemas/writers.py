@@ -7,109 +7,130 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import only_if
 from millrace.functions.times import local_time_from_millis
 from millrace.operators.contracts import Contract
 from millrace.plans.catalog import job, query
-from millrace.sinks.folders import LoadFolder, new_load, quarantine_folder
-from millrace.sinks.tables import DefinedTable
+from millrace.sinks.folders import LoadFolder, Quarantine, accepted, load_name, read_output
+from millrace.sinks.tables import open_table
 from millrace.sources.datasets import POSITION, SENSOR_READINGS, TELEMETRY
 from millrace.storage import scratch
 from millrace.streaming.runner import Report
 
-_SOURCE = "log_partition int NOT NULL, log_offset bigint NOT NULL"
-
 # The fields of a temperature reading in each schema version.
 TELEMETRY_VERSIONS = {
     1: "id bigint NOT NULL, temperature int NOT NULL",
     2: "id bigint NOT NULL, temperature int NOT NULL, humidity int",
     3: "id bigint NOT NULL, temperature int NOT NULL, humidity int, read_at timestamp_ntz",
 }
-FIELD_READING = """sensor_id string NOT NULL, measured_at timestamp NOT NULL, temperature float NOT NULL,
-    humidity float NOT NULL, soil_fertility float NOT NULL"""
+FIELD_READING = """
+    sensor_id string NOT NULL,
+    measured_at timestamp NOT NULL,
+    temperature float NOT NULL,
+    humidity float NOT NULL,
+    soil_fertility float NOT NULL"""
+
+_SOURCE = "log_partition int NOT NULL, log_offset bigint NOT NULL"
+
+
+def as_versioned(telemetry: DataFrame) -> DataFrame:
+    """Readings with only the fields that their own schema version has, and read_at as a local time."""
+    version = F.col("schema_version")
+    return telemetry.withColumns(
+        {
+            "humidity": only_if("humidity", version >= 2),
+            "read_at": F.when(version >= 3, local_time_from_millis("read_at")),
+        }
+    )
 
 
 @job
 def write_approved_telemetry(
     spark: SparkSession,
     source: str,
-    table: str,
+    tables: str,
     quarantine: str,
+    table: str = TELEMETRY.name,
     approved_versions: Sequence[int] = (1, 2),
     load: str | None = None,
 ) -> Report:
     """Write the readings of approved schema versions to a table that never gains columns; refuse the rest.
 
-    Besides the contract's fields, the table records where each row came from and under which version.
+    `tables` is a folder of tables or a JDBC URL. Besides the fields of the newest approved version, the
+    table records where each row came from and under which version.
     """
-    load, provenance = load or new_load(), f"{_SOURCE}, schema_version int NOT NULL"
-    contracts = {version: Contract.parse(f"{provenance}, {TELEMETRY_VERSIONS[version]}") for version in approved_versions}
-    target = DefinedTable(spark, table).admit(contracts[max(contracts)], evolve=False)
-    reason = f"""CASE
-        WHEN id IS NULL THEN 'no_value'
-        WHEN (schema_version IN ({", ".join(map(str, contracts))})) IS NOT TRUE THEN 'unknown_schema'
-        WHEN temperature IS NULL THEN 'missing_temperature' END AS reason"""
-    judged = TELEMETRY.read(spark, source).selectExpr("*", reason)
-
-    # A row supplies only the fields that its own version has.
-    supplied = {
-        name: F.when(F.col("schema_version").isin([v for v in contracts if name in contracts[v].names]), F.col(name))
-        for name in contracts[max(contracts)].names
-        if name not in contracts[min(contracts)].names
-    }
-    accepted = _with_local_time(judged.where("reason IS NULL")).withColumns(supplied)
+    load, fields = load_name(load), TELEMETRY_VERSIONS[max(approved_versions)]
+    contract = Contract.parse(f"{_SOURCE}, schema_version int NOT NULL, {fields}")
+    target = open_table(spark, tables, table).admit(contract, evolve=False)
+    is_approved = F.isnotnull("schema_version") & F.col("schema_version").isin(*approved_versions)
+    reason = (
+        F.when(F.isnull("id"), "no_value")
+        .when(~is_approved, "unknown_schema")
+        .when(F.isnull("temperature"), "missing_temperature")
+    )
+    judged = TELEMETRY.read(spark, source).withColumn("reason", reason)
     return {
-        "written": target.append(contracts[max(contracts)].project(accepted), load),
-        "refused": quarantine_folder(spark, quarantine, TELEMETRY.schema).append(judged.where("reason IS NOT NULL"), load),
+        "written": target.append(contract.project(as_versioned(accepted(judged))), load),
+        "refused": Quarantine(spark, quarantine, TELEMETRY.schema).take(judged, load),
     }
 
 
-def _with_local_time(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("read_at", local_time_from_millis("read_at"))
-
-
 @query
 def telemetry_strict_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its outcome when only versions 1 and 2 may be written."""
     work = scratch(spark)
-    write_approved_telemetry(spark, TELEMETRY.path(data_dir), work / "readings", work / "quarantine")
-    written = DefinedTable(spark, work / "readings").read().withColumn("reason", F.lit("written"))
-    refused = quarantine_folder(spark, work / "quarantine", TELEMETRY.schema).read().drop("humidity")
-    both = written.unionByName(refused, allowMissingColumns=True)
-    return both.selectExpr(*POSITION, "schema_version", "reason AS outcome", "id", "temperature", "humidity")
+    write_approved_telemetry(spark, TELEMETRY.path(data_dir), work / "tables", work / "quarantine")
+    written = open_table(spark, work / "tables", TELEMETRY.name).read().withColumn("reason", F.lit("written"))
+    refused = Quarantine(spark, work / "quarantine", TELEMETRY.schema).read().drop("humidity")
+    both = written.unionByName(refused, allowMissingColumns=True).withColumnRenamed("reason", "outcome")
+    return both.select(*POSITION, "schema_version", "outcome", "id", "temperature", "humidity")
 
 
 @job
-def load_telemetry_version(spark: SparkSession, source: str, table: str, version: int, load: str | None = None) -> Report:
-    """Append the complete readings of one schema version to a table that is created and widened to fit them."""
+def load_telemetry_version(
+    spark: SparkSession,
+    source: str,
+    tables: str,
+    version: int,
+    table: str = TELEMETRY.name,
+    load: str | None = None,
+) -> Report:
+    """Append the complete readings of one schema version to a table that is created and widened to fit.
+
+    `tables` is a folder of tables or a JDBC URL.
+    """
     record = Contract.parse(f"{_SOURCE}, {TELEMETRY_VERSIONS[version]}")
-    readings = TELEMETRY.read(spark, source).where(f"schema_version = {version} AND id IS NOT NULL AND temperature IS NOT NULL")
-    rows = record.project(_with_local_time(readings))
-    return {"inserted": DefinedTable(spark, table).admit(record).append(rows, load or new_load())}
+    target = open_table(spark, tables, table).admit(record)
+    readings = TELEMETRY.read(spark, source).where(F.col("schema_version") == version)
+    complete = readings.where("id IS NOT NULL AND temperature IS NOT NULL")
+    return {"inserted": target.append(record.project(as_versioned(complete)), load_name(load))}
 
 
 @query
 def telemetry_table_auto_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """One table after the three schema versions have been loaded into it in turn."""
-    table = scratch(spark).path
+    tables = scratch(spark).path
     for version in TELEMETRY_VERSIONS:
-        load_telemetry_version(spark, TELEMETRY.path(data_dir), table, version)
-    return DefinedTable(spark, table).read()
+        load_telemetry_version(spark, TELEMETRY.path(data_dir), tables, version)
+    return open_table(spark, tables, TELEMETRY.name).read()
 
 
 @job
-def conform_field_readings(spark: SparkSession, source: str, table: str, quarantine: str, load: str | None = None) -> Report:
+def conform_field_readings(
+    spark: SparkSession, source: str, table: str, quarantine: str, load: str | None = None
+) -> Report:
     """Write the field readings that have every required field to a table, and quarantine the others.
 
     The input is read with its own schema, so that a missing or retyped column stops the job. A quarantined
     row's reason lists its null fields.
     """
-    load, contract = load or new_load(), Contract.parse(FIELD_READING)
+    load, contract = load_name(load), Contract.parse(FIELD_READING)
     readings = spark.read.parquet(source)
     contract.check(readings)
     judged = readings.withColumn("reason", contract.missing_fields())
     return {
-        "conforming": LoadFolder(spark, table, SENSOR_READINGS.schema).append(judged.where("reason = ''"), load),
-        "quarantined": quarantine_folder(spark, quarantine, SENSOR_READINGS.schema).append(judged.where("reason != ''"), load),
+        "conforming": LoadFolder(spark, table, SENSOR_READINGS.schema).append(accepted(judged), load),
+        "quarantined": Quarantine(spark, quarantine, SENSOR_READINGS.schema).take(judged, load),
     }
 
 
@@ -118,7 +139,7 @@ def sensor_contract_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field reading, with whether it conforms and which required fields it lacks."""
     work = scratch(spark)
     conform_field_readings(spark, SENSOR_READINGS.path(data_dir), work / "readings", work / "quarantine")
-    conforming = LoadFolder(spark, work / "readings", SENSOR_READINGS.schema).read().withColumn("reason", F.lit(""))
-    both = conforming.unionByName(quarantine_folder(spark, work / "quarantine", SENSOR_READINGS.schema).read())
+    conforming = read_output(spark, work / "readings", SENSOR_READINGS.schema).withColumn("reason", F.lit(""))
+    both = conforming.unionByName(Quarantine(spark, work / "quarantine", SENSOR_READINGS.schema).read())
     fields = Contract.parse(FIELD_READING).names
     return both.selectExpr(*POSITION, *fields, "reason = '' AS conforms", "reason AS missing_fields")

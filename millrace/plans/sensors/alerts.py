@@ -5,32 +5,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.frames import cached
 from millrace.functions.avro_binary import ReaderField
 from millrace.functions.numbers import exceeds
 from millrace.functions.times import utc_date
-from millrace.operators.changelog import not_yet_stored
-from millrace.operators.serde import decode_messages, encode_messages
+from millrace.operators.serde import decode_messages, encode_messages, unreadable
 from millrace.plans.catalog import job, query
-from millrace.plans.schemas.readers import SENSOR_READER, SENSOR_TOPIC, unreadable
-from millrace.sinks.folders import LoadFolder, quarantine_folder, read_folder
+from millrace.plans.schemas.readers import SENSOR_READER
+from millrace.sinks.documents import FolderCollection, open_collection
+from millrace.sinks.folders import Quarantine, read_output
+from millrace.sinks.topics import SENT_MESSAGES, addressed, open_topic
 from millrace.sources.broker import stream_messages
-from millrace.sources.datasets import MESSAGES, POSITION, SCHEMA_VERSIONS, SENSOR_READINGS, Dataset
-from millrace.sources.registry import SUBJECT_SUFFIX, latest_versions, registered_schemas
-from millrace.storage import cached, scratch
+from millrace.sources.datasets import (
+    MESSAGES,
+    POSITION,
+    SCHEMA_VERSIONS,
+    SENSOR_READINGS,
+    SENSOR_TOPIC,
+    Dataset,
+)
+from millrace.sources.registry import latest_versions, registered_schemas, subject_of
+from millrace.storage import scratch
 from millrace.streaming.runner import BACKLOG, Report, Run, append_stream, counted, for_each_batch
 
 # A field is too hot above this temperature and too dry below this humidity.
 MAX_TEMPERATURE = 35
 MIN_HUMIDITY = 20
 # The alert types and the exact texts that consumers of the alert topic expect with them.
-DETAILS = {"HIGH_TEMPERATURE": "Temperature exceed 35ºC", "LOW_HUMIDITY": "humidity below 20%"}
+HEAT, DROUGHT = "HIGH_TEMPERATURE", "LOW_HUMIDITY"
+DETAILS = {HEAT: "Temperature exceed 35ºC", DROUGHT: "humidity below 20%"}
 
 ALERT_TOPIC = Dataset(
     "sensor-alerts",
     """log_partition int, log_offset bigint, log_time timestamp, record_key string, sensor_id string,
     alert_type string, details string, alert_ms bigint""",
 )
-ALERT_MESSAGES = "topic string, record_key string, log_time timestamp, payload binary"
 ALERT_READER = (
     ReaderField("sensor_id", "string"),
     ReaderField("alert_type", "string"),
@@ -38,6 +47,8 @@ ALERT_READER = (
     ReaderField("timestamp", "long"),
 )
 ALERT_COLLECTION = "sensor_alerts"
+ALERT_DOCUMENTS = """log_partition int, log_offset bigint, document_id string, sensor_id string,
+    alert_type string, details string, alert_ms bigint"""
 
 
 def is_hot() -> Column:
@@ -45,24 +56,29 @@ def is_hot() -> Column:
 
 
 def is_dry() -> Column:
-    return F.expr(f"humidity < {MIN_HUMIDITY}")
+    return F.col("humidity") < MIN_HUMIDITY
 
 
 def alert_type() -> Column:
     """The type of alert that a reading raises, or null. Heat wins when both apply."""
-    return F.when(is_hot(), "HIGH_TEMPERATURE").when(is_dry(), "LOW_HUMIDITY")
+    return F.when(is_hot(), HEAT).when(is_dry(), DROUGHT)
 
 
 def field_alerts(readings: DataFrame) -> DataFrame:
     """The alerting readings with alert_type, details and alert_ms, the time of processing."""
-    details = F.when(is_hot(), DETAILS["HIGH_TEMPERATURE"]).otherwise(DETAILS["LOW_HUMIDITY"])
     return readings.where(is_hot() | is_dry()).withColumns(
-        {"alert_type": alert_type(), "details": details, "alert_ms": F.expr("unix_millis(current_timestamp())")}
+        {
+            "alert_type": alert_type(),
+            "details": F.when(is_hot(), DETAILS[HEAT]).otherwise(DETAILS[DROUGHT]),
+            "alert_ms": F.unix_millis(F.current_timestamp()),
+        }
     )
 
 
 @job
-def raise_field_alerts(spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG) -> Report:
+def raise_field_alerts(
+    spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG
+) -> Report:
     """Publish an alert, keyed by sensor, for every reading that is too hot or too dry."""
     alerts = field_alerts(SENSOR_READINGS.stream(spark, source, run.files_per_batch)).selectExpr(
         *POSITION, "log_time", "sensor_id AS record_key", "sensor_id", "alert_type", "details", "alert_ms"
@@ -72,33 +88,32 @@ def raise_field_alerts(spark: SparkSession, source: str, output: str, state: str
 
 @query
 def farm_sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert topic: one alert per delivered reading above 35 degrees or below 20% humidity."""
+    """The alert topic: one alert per delivered reading above 35 degrees or below 20 percent humidity."""
     work = scratch(spark)
     raise_field_alerts(spark, SENSOR_READINGS.path(data_dir), work / ALERT_TOPIC.name, work / "state")
-    topic = read_folder(spark, work / ALERT_TOPIC.name, ALERT_TOPIC.schema)
+    topic = read_output(spark, work / ALERT_TOPIC.name, ALERT_TOPIC.schema)
     return topic.select("sensor_id", "alert_type", "details", "log_time", "alert_ms")
 
 
-def alert_collection(spark: SparkSession, path: str) -> LoadFolder:
-    """JSON documents, one per line, laid out by the day of the reading."""
-    schema = """log_partition int, log_offset bigint, document_id string, sensor_id string, alert_type string,
-        details string, alert_ms bigint, log_date date"""
-    return LoadFolder(spark, path, schema, partition_by=["log_date"], file_format="json")
-
-
 @job
-def store_alert_documents(spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG) -> Report:
-    """Follow the alert topic and store one document per alerting record, identified by that record's position."""
-    collection = alert_collection(spark, output)
+def store_alert_documents(
+    spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG
+) -> Report:
+    """Follow the alert topic and store one document per alerting record, identified by its position.
+
+    `output` is a folder or the URI of a MongoDB collection.
+    """
+    collection = open_collection(spark, output, ALERT_DOCUMENTS)
 
     def store(batch: DataFrame, load: str) -> Report:
         # Alerts for repeated deliveries of a record differ only in when they were processed.
-        documents = batch.groupBy(*batch.drop("alert_ms").columns).agg(F.expr("min(alert_ms) AS alert_ms"))
-        new = not_yet_stored(documents, collection.read(), POSITION, along="log_date")
-        return {"documents": collection.append(new.withColumn("document_id", F.concat_ws(":", *POSITION)), load)}
+        once = batch.groupBy(*batch.drop("alert_ms").columns).agg(F.min("alert_ms").alias("alert_ms"))
+        documents = once.withColumn("document_id", F.concat_ws(":", *POSITION))
+        return {"documents": collection.insert(documents, load)}
 
-    alerts = ALERT_TOPIC.stream(spark, source, run.files_per_batch).withColumn("log_date", utc_date("log_time"))
-    return for_each_batch(alerts.drop("log_time", "record_key"), store, state, run)
+    alerts = ALERT_TOPIC.stream(spark, source, run.files_per_batch)
+    dated = alerts.withColumn("log_date", utc_date("log_time")).drop("log_time", "record_key")
+    return for_each_batch(dated, store, state, run)
 
 
 @query
@@ -107,40 +122,54 @@ def sensor_alert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch(spark)
     raise_field_alerts(spark, SENSOR_READINGS.path(data_dir), work / ALERT_TOPIC.name, work / "alerter")
     store_alert_documents(spark, work / ALERT_TOPIC.name, work / ALERT_COLLECTION, work / "storer")
-    return alert_collection(spark, work / ALERT_COLLECTION).read().drop("log_date")
+    return FolderCollection(spark, work / ALERT_COLLECTION, ALERT_DOCUMENTS).read().drop("log_date")
+
+
+def _encoded_alerts(alerts: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Alerts as messages under the alert topic's latest schema. One that does not fit it is an error."""
+    messages = addressed(alerts, ALERT_TOPIC.name).withColumn("subject", subject_of("topic"))
+    record = F.struct("sensor_id", "alert_type", "details", F.col("alert_ms").alias("timestamp"))
+    encoded = encode_messages(messages, latest_versions(schemas), ["subject"], record)
+    failure = F.raise_error(F.format_string("cannot write an alert as %s: %s", "subject", "reason"))
+    return encoded.withColumn("payload", F.coalesce("payload", failure))
 
 
 @job
 def raise_avro_field_alerts(
-    spark: SparkSession, source: str, registry: str, output: str, quarantine: str, state: str, run: Run = BACKLOG
+    spark: SparkSession,
+    source: str,
+    registry: str,
+    topics: str,
+    quarantine: str,
+    state: str,
+    run: Run = BACKLOG,
 ) -> Report:
     """Decode raw field readings and publish their alerts as Avro under the alert topic's latest schema.
 
-    Unreadable input is quarantined. An alert that cannot be written stops the job instead, because then the
-    registry is at fault and no alert would get through.
+    `topics` is a broker or a folder of topics. Unreadable input is quarantined. An alert that cannot be
+    written stops the job instead, because then the registry is at fault and no alert would get through.
     """
-    topic = LoadFolder(spark, output, ALERT_MESSAGES)
-    rejects = quarantine_folder(spark, quarantine, MESSAGES.schema)
-    subject = ALERT_TOPIC.name + SUBJECT_SUFFIX
-    record = F.expr("struct(sensor_id, alert_type, details, alert_ms AS timestamp)")
-    payload = F.expr(f"coalesce(payload, raise_error(concat('cannot write an alert as {subject}: ', reason)))")
+    topic = open_topic(spark, topics, ALERT_TOPIC.name)
+    rejects = Quarantine(spark, quarantine, MESSAGES.schema)
 
     def alert(batch: DataFrame, load: str) -> Report:
         schemas = registered_schemas(spark, registry)
         with cached(decode_messages(batch, schemas, SENSOR_READER)) as decoded:
-            readings = decoded.where("status = 'ok'").selectExpr("record_key", "log_time", "record.*", f"'{subject}' AS subject")
-            encoded = encode_messages(field_alerts(readings), latest_versions(schemas), ["subject"], record)
-            alerts = encoded.withColumns({"topic": F.lit(ALERT_TOPIC.name), "payload": payload})
-            return {"alerts": topic.append(alerts, load), "quarantined": rejects.append(unreadable(decoded), load)}
+            alerts = field_alerts(decoded.where("status = 'ok'").select("record_key", "log_time", "record.*"))
+            return {
+                "alerts": topic.append(_encoded_alerts(alerts, schemas), load),
+                "quarantined": rejects.take(unreadable(decoded), load),
+            }
 
-    return for_each_batch(stream_messages(spark, source, [SENSOR_TOPIC], run.files_per_batch), alert, state, run)
+    messages = stream_messages(spark, source, [SENSOR_TOPIC], run.files_per_batch)
+    return for_each_batch(messages, alert, state, run)
 
 
 @query
 def sensor_alerts_avro_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Avro alert topic that the raw field readings give, decoded again."""
-    work, registry = scratch(spark), SCHEMA_VERSIONS.path(data_dir)
-    output = work / ALERT_TOPIC.name
-    raise_avro_field_alerts(spark, MESSAGES.path(data_dir), registry, output, work / "quarantine", work / "state")
-    alerts = decode_messages(read_folder(spark, output, ALERT_MESSAGES), registered_schemas(spark, registry), ALERT_READER)
+    work, source, registry = scratch(spark), MESSAGES.path(data_dir), SCHEMA_VERSIONS.path(data_dir)
+    raise_avro_field_alerts(spark, source, registry, work.path, work / "quarantine", work / "state")
+    topic = read_output(spark, work / ALERT_TOPIC.name, SENT_MESSAGES)
+    alerts = decode_messages(topic, registered_schemas(spark, registry), ALERT_READER)
     return alerts.select("record_key", "log_time", "record.*").withColumnRenamed("timestamp", "alert_ms")

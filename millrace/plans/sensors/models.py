@@ -2,65 +2,77 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.frames import materialize
 from millrace.functions.numbers import is_finite
-from millrace.functions.times import utc_date
+from millrace.functions.times import DAY, floor_time
 from millrace.operators.changelog import records
 from millrace.operators.clustering import cluster
 from millrace.plans.catalog import query
 from millrace.plans.sensors.series import MEASURES
 from millrace.sources.datasets import POSITION, SENSOR_READINGS
-from millrace.storage import materialize
 
 ZONES = 4
+CLIMATE = {"mean_temperature": "temperature", "mean_humidity": "humidity", "mean_fertility": "soil_fertility"}
 # The 99.9% point of the chi-squared distribution with three degrees of freedom.
 ANOMALY_SCORE = 16.27
 # A correlation matrix with a smaller eigenvalue than this is singular up to rounding.
 SINGULAR_BELOW = 1e-12
 
 
+def growing_zones(readings: DataFrame, zones: int = ZONES) -> DataFrame:
+    """Each sensor's mean measures, and the `zone` of the sensors that are most like it."""
+    complete = readings.where("sensor_id IS NOT NULL").where(is_finite(*MEASURES))
+    sensors = records(complete, "sensor_id", *MEASURES).groupBy("sensor_id")
+    climates = materialize(sensors.agg(*(F.avg(measure).alias(name) for name, measure in CLIMATE.items())))
+    return cluster(climates, list(CLIMATE), zones, "zone")
+
+
 @query
 def sensor_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's typical temperature, humidity and fertility, and which of four growing zones it is in."""
-    readings = SENSOR_READINGS.load(spark, data_dir).where("sensor_id IS NOT NULL").where(is_finite(*MEASURES))
-    means = dict(zip(("mean_temperature", "mean_humidity", "mean_fertility"), MEASURES))
-    sensors = records(readings, "sensor_id", *MEASURES).groupBy("sensor_id")
-    climates = materialize(sensors.agg(*(F.avg(measure).alias(name) for name, measure in means.items())))
-    return cluster(climates, list(means), ZONES, "zone")
+    return growing_zones(SENSOR_READINGS.load(spark, data_dir))
 
 
-def mahalanobis_score(training: DataFrame, measures: tuple[str, ...]) -> Column:
+def _has_inverse(covariance: np.ndarray) -> bool:
+    deviations = np.sqrt(covariance.diagonal())
+    if not deviations.all():
+        return False
+    return np.linalg.eigvalsh(covariance / np.outer(deviations, deviations))[0] >= SINGULAR_BELOW
+
+
+def mahalanobis_score(training: DataFrame, measures: Sequence[str]) -> Column:
     """The squared Mahalanobis distance from the training rows; null if their covariance has no inverse."""
-    size = len(measures)
-    count, means, covariances = training.selectExpr(
-        "count(*)",
-        f"array({', '.join(f'avg({measure})' for measure in measures)})",
-        f"array({', '.join(f'covar_samp({a}, {b})' for a in measures for b in measures)})",
+    count, means, covariance = training.agg(
+        F.count("*"),
+        F.array(*map(F.avg, measures)),
+        F.array(*(F.array(*(F.covar_samp(one, other) for other in measures)) for one in measures)),
     ).first()
-    unknown = F.expr("double(NULL)")
-    if count <= size:
-        return unknown
-    covariance = np.reshape(covariances, (size, size))
-    deviations = np.sqrt(covariance.diagonal())
-    if not deviations.all() or np.linalg.eigvalsh(covariance / np.outer(deviations, deviations))[0] < SINGULAR_BELOW:
-        return unknown
+    if count <= len(measures) or not _has_inverse(np.array(covariance)):
+        return F.lit(None).cast("double")
 
     # The inverse Cholesky factor turns the distance into a plain sum of squares.
-    squares = []
-    for weights in np.linalg.inv(np.linalg.cholesky(covariance)).tolist():
-        terms = [f"{weight!r}D * ({name} - {mean!r}D)" for weight, name, mean in zip(weights, measures, means)]
-        squares.append(f"pow({' + '.join(terms)}, 2)")
-    return F.expr(" + ".join(squares))
+    whitening = np.linalg.inv(np.linalg.cholesky(covariance)).tolist()
+    centred = [F.col(measure) - mean for measure, mean in zip(measures, means)]
+    return sum(sum(weight * value for weight, value in zip(row, centred)) ** 2 for row in whitening)
+
+
+def score_newest_day(readings: DataFrame, limit: float = ANOMALY_SCORE) -> DataFrame:
+    """The `score` of each record of the newest UTC day against all earlier ones; `anomalous` over `limit`."""
+    complete = readings.where(is_finite(*MEASURES))
+    day_start = complete.agg(floor_time(F.max("log_time"), DAY)).scalar()
+    training = records(complete.where(F.col("log_time") < day_start), *MEASURES)
+    newest = records(complete.where(F.col("log_time") >= day_start), "sensor_id", *MEASURES)
+    scored = newest.select(*POSITION, "sensor_id", mahalanobis_score(training, MEASURES).alias("score"))
+    return scored.withColumn("anomalous", F.col("score") > limit)
 
 
 @query
 def sensor_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each reading of the newest UTC day is, given how the measures varied together before it."""
-    readings = SENSOR_READINGS.load(spark, data_dir).where(is_finite(*MEASURES))
-    is_scored = utc_date("log_time") == readings.agg(utc_date("max(log_time)")).scalar()
-    score = mahalanobis_score(records(readings.where(~is_scored), *MEASURES), MEASURES)
-    scored = records(readings.where(is_scored), "sensor_id", *MEASURES).withColumn("score", score)
-    return scored.selectExpr(*POSITION, "sensor_id", "score", f"score > {ANOMALY_SCORE}D AS anomalous")
+    return score_newest_day(SENSOR_READINGS.load(spark, data_dir))

@@ -1,54 +1,57 @@
-"""Live monitors of the field sensors. Late readings revise what was reported, so batching does not matter."""
+"""Live monitors of the field sensors: moving averages, and sensors that have fallen silent."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import finite_or_null
 from millrace.functions.times import DAY, HOUR, MINUTE, shift_time
-from millrace.operators.asof import next_time
-from millrace.operators.changelog import extent, not_yet_stored
-from millrace.operators.skew import lookup_join
-from millrace.operators.throttle import throttle
 from millrace.plans.catalog import job, query
-from millrace.plans.sensors.alerts import alert_type, is_dry, is_hot
-from millrace.sinks.folders import LoadFolder
 from millrace.sinks.keyed import KeyedTable
-from millrace.sources.datasets import LOG_ORDER, POSITION, SENSOR_READINGS
-from millrace.storage import materialize, scratch
+from millrace.sources.datasets import SENSOR_READINGS
+from millrace.storage import scratch
 from millrace.streaming.changes import publish_changes
 from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch
 from millrace.streaming.sessions import extend_sessions
+from millrace.streaming.windows import aggregate_windows
 
+AVERAGES_STEP = 15 * MINUTE
 AVERAGES_GRACE = 3 * DAY
 SILENCE = 6 * HOUR
-COOLDOWN = 30 * MINUTE
-DROUGHT_WITHIN = 30 * MINUTE
 
 
-def _identified_readings(spark: SparkSession, source: str, run: Run) -> DataFrame:
+def identified_readings(spark: SparkSession, source: str, run: Run) -> DataFrame:
+    """The stream of the readings that name their sensor."""
     return SENSOR_READINGS.stream(spark, source, run.files_per_batch).where("sensor_id IS NOT NULL")
 
 
 def averages_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = "sensor_id string, window_start timestamp, readings bigint, mean_temperature double, mean_humidity double"
+    schema = """sensor_id string, window_start timestamp, readings bigint, mean_temperature double,
+        mean_humidity double"""
     return KeyedTable(spark, path, schema, ["sensor_id", "window_start"])
 
 
 @job
 def keep_hopping_averages(
-    spark: SparkSession, source: str, output: str, state: str, grace_seconds: int = AVERAGES_GRACE, run: Run = BACKLOG
+    spark: SparkSession,
+    source: str,
+    output: str,
+    state: str,
+    window_seconds: int = HOUR,
+    step_seconds: int = AVERAGES_STEP,
+    grace_seconds: int = AVERAGES_GRACE,
+    run: Run = BACKLOG,
 ) -> Report:
-    """Keep a table of one-hour averages per sensor that advance every quarter hour."""
-    readings = _identified_readings(spark, source, run).withWatermark("log_time", f"{grace_seconds} seconds")
-    averages = readings.groupBy("sensor_id", F.window("log_time", "1 hour", "15 minutes")).agg(
-        F.expr("count(*) AS readings"),
+    """Keep a table of each sensor's averages over overlapping windows, by default an hour every quarter."""
+    measures = [
+        F.count("*").alias("readings"),
         F.avg(finite_or_null("temperature")).alias("mean_temperature"),
         F.avg(finite_or_null("humidity")).alias("mean_humidity"),
-    )
-    changes = averages.withColumn("window_start", F.col("window.start")).drop("window")
-    return publish_changes(changes, state, run, table=averages_table(spark, output))
+    ]
+    readings = identified_readings(spark, source, run)
+    windows = aggregate_windows(readings, ["sensor_id"], measures, window_seconds, grace_seconds, step_seconds)
+    return publish_changes(windows, state, run, table=averages_table(spark, output))
 
 
 @query
@@ -60,27 +63,35 @@ def sensor_hopping_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silence_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, "sensor_id string, last_seen timestamp, back_at timestamp", ["sensor_id", "last_seen"])
+    schema = "sensor_id string, last_seen timestamp, back_at timestamp"
+    return KeyedTable(spark, path, schema, ["sensor_id", "last_seen"])
 
 
 def silences_between(activity: DataFrame, seconds: int) -> DataFrame:
     """The gaps between each sensor's sessions, and the open gap after its last one once that is long enough.
 
-    The present is the latest sign of life of any sensor. A sensor has at most one session per `seconds`, which
-    bounds the window over them.
+    The present is the latest sign of life of any sensor. A sensor has at most one session per `seconds`,
+    which bounds the window over them.
     """
-    gaps = activity.selectExpr(
-        "sensor_id", "last_time AS last_seen", "lead(first_time) OVER (PARTITION BY sensor_id ORDER BY first_time) AS back_at"
-    )
+    back_at = F.lead("first_time").over(Window.partitionBy("sensor_id").orderBy("first_time"))
+    gaps = activity.select("sensor_id", F.col("last_time").alias("last_seen"), back_at.alias("back_at"))
     present = activity.agg(F.max("last_time")).scalar()
-    return gaps.where(F.expr("back_at IS NOT NULL") | (shift_time("last_seen", seconds) < present))
+    return gaps.where(F.isnotnull("back_at") | (shift_time("last_seen", seconds) < present))
 
 
 @job
 def watch_for_silence(
-    spark: SparkSession, source: str, output: str, state: str, silence_seconds: int = SILENCE, run: Run = BACKLOG
+    spark: SparkSession,
+    source: str,
+    output: str,
+    state: str,
+    silence_seconds: int = SILENCE,
+    run: Run = BACKLOG,
 ) -> Report:
-    """Keep a table of long silences. One is listed as soon as it is long enough, and closed when it ends."""
+    """Keep a table of long silences. One is listed as soon as it is long enough, and closed when it ends.
+
+    A late reading shortens or cancels the silence that it falls in.
+    """
     schema = "sensor_id string, first_time timestamp, last_time timestamp"
     activity = KeyedTable(spark, f"{state}/activity", schema, ["sensor_id", "first_time"])
     silences = silence_table(spark, output)
@@ -90,7 +101,8 @@ def watch_for_silence(
         current = silences_between(activity.read(), silence_seconds)
         return {"written": silences.replace(silences.read(before=load), current, load)}
 
-    return for_each_batch(_identified_readings(spark, source, run).select("sensor_id", "log_time"), revise, state, run)
+    signs_of_life = identified_readings(spark, source, run).select("sensor_id", "log_time")
+    return for_each_batch(signs_of_life, revise, state, run)
 
 
 @query
@@ -99,93 +111,3 @@ def silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch(spark)
     watch_for_silence(spark, SENSOR_READINGS.path(data_dir), work / "silences", work / "state")
     return silence_table(spark, work / "silences").read()
-
-
-def sent_alert_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = "sensor_id string, alert_type string, sent_at timestamp, held_back bigint"
-    return KeyedTable(spark, path, schema, ["sensor_id", "alert_type", "sent_at"])
-
-
-@job
-def throttle_field_alerts(
-    spark: SparkSession, source: str, output: str, state: str, cooldown_seconds: int = COOLDOWN, run: Run = BACKLOG
-) -> Report:
-    """Keep a table of the alerts to send, one per sensor and type in each cooldown, with those held back.
-
-    For every sensor and type in a batch, alerts are judged again from the last one sent before the batch's
-    earliest. With timely input that is just the open cooldown.
-    """
-    kind = ["sensor_id", "alert_type"]
-    schema = "log_partition int, log_offset bigint, log_time timestamp, sensor_id string, alert_type string"
-    history, sent = LoadFolder(spark, f"{state}/alerts", schema), sent_alert_table(spark, output)
-
-    def judge(batch: DataFrame, load: str) -> Report:
-        history.append(not_yet_stored(batch.distinct(), history.read(), POSITION, along="log_time"), load)
-        new = history.read(load)
-        if history.loads() == [load]:
-            return {"written": sent.merge(throttle(new, kind, "log_time", cooldown_seconds), load)}
-
-        horizon = new.agg(F.min(shift_time("log_time", -cooldown_seconds))).scalar()
-        earliest = new.groupBy(*kind).agg(F.expr("min(log_time) AS restart_at"))
-        recent = sent.read(before=load).where(F.col("sent_at") > horizon).join(earliest, kind)
-        undone = recent.where(shift_time("sent_at", cooldown_seconds) > F.col("restart_at"))
-        restarts = earliest.union(undone.select(*kind, "sent_at")).groupBy(*kind).agg(F.expr("min(restart_at) AS restart_at"))
-        redo = lookup_join(history.read().where(F.col("log_time") > horizon), restarts, kind).where("log_time >= restart_at")
-        return {"written": sent.replace(undone, throttle(materialize(redo), kind, "log_time", cooldown_seconds), load)}
-
-    readings = _identified_readings(spark, source, run).where(is_hot() | is_dry())
-    alerts = readings.select(*POSITION, "log_time", "sensor_id", alert_type().alias("alert_type"))
-    return for_each_batch(alerts, judge, state, run)
-
-
-@query
-def sensor_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The field alerts that are sent with a cooldown of 30 minutes, and how many each one held back."""
-    work = scratch(spark)
-    throttle_field_alerts(spark, SENSOR_READINGS.path(data_dir), work / "sent", work / "state")
-    return sent_alert_table(spark, work / "sent").read()
-
-
-def heat_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = "log_partition int, log_offset bigint, sensor_id string, hot_time timestamp, first_dry_time timestamp"
-    # The time adds nothing to the position as a key, but it lets reads of a time range skip files.
-    return KeyedTable(spark, path, schema, [*POSITION, "hot_time"])
-
-
-@job
-def follow_heat_to_drought(
-    spark: SparkSession, source: str, output: str, state: str, within_seconds: int = DROUGHT_WITHIN, run: Run = BACKLOG
-) -> Report:
-    """Keep a table of the hot readings, each with the first dry reading of its sensor that follows in time.
-
-    A stream-stream join would pair every hot reading with every dry one in range. This looks up only the
-    nearest, and revisits just the stored hot readings that a batch can affect.
-    """
-    table = heat_table(spark, output)
-    dry_times = LoadFolder(spark, f"{state}/dry_times", "sensor_id string, log_time timestamp")
-
-    def match(batch: DataFrame, load: str) -> Report:
-        dry_times.append(batch.where("dry"), load)
-        earliest = batch.agg(F.min(shift_time("log_time", -within_seconds))).scalar()
-        latest = batch.agg(F.max(shift_time("log_time", within_seconds))).scalar()
-        affected = table.read(before=load).where(F.col("hot_time").between(earliest, latest))
-        hot = batch.where("hot").select(*POSITION, "sensor_id", "log_time").union(affected.drop("first_dry_time"))
-        dry = dry_times.read()
-        if dry_times.loads() != [load]:
-            dry = dry.where(F.col("log_time").between(earliest, latest))
-        matched = next_time(hot, dry, ["sensor_id"], "log_time", "next_dry", ties=LOG_ORDER)
-        soon = F.when(F.col("next_dry") <= shift_time("log_time", within_seconds), F.col("next_dry"))
-        current = matched.withColumns({"hot_time": F.col("log_time"), "first_dry_time": soon})
-        return {"written": table.replace(affected, current, load)}
-
-    readings = _identified_readings(spark, source, run).where(is_hot() | is_dry())
-    marked = readings.select(*POSITION, "sensor_id", "log_time", is_hot().alias("hot"), is_dry().alias("dry"))
-    return for_each_batch(marked, match, state, run)
-
-
-@query
-def heat_followed_by_dry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hot reading, with the time of the sensor's first dry reading in the next 30 minutes, if any."""
-    work = scratch(spark)
-    follow_heat_to_drought(spark, SENSOR_READINGS.path(data_dir), work / "heat", work / "state")
-    return heat_table(spark, work / "heat").read()

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.frames import measured
 from millrace.functions.numbers import finite_or_null, is_finite
 from millrace.functions.times import DAY, HOUR, MICROS, MINUTE, utc_date
-from millrace.operators.changelog import latest_per_key, records
+from millrace.operators.changelog import records
 from millrace.operators.clipping import clip_outliers
-from millrace.operators.ordered import OrderedGroups, following
+from millrace.operators.resampling import resample
 from millrace.operators.skew import lookup_join
 from millrace.operators.smoothing import smooth_exponentially
 from millrace.plans.catalog import query
-from millrace.plans.sensors.alerts import alert_type
-from millrace.sources.datasets import LOG_ORDER, POSITION, SENSOR_READINGS, TIME_ORDER
+from millrace.plans.sensors.alerts import DROUGHT, HEAT, alert_type
+from millrace.sources.datasets import POSITION, SENSOR_READINGS, TIME_ORDER
 
 MEASURES = ("temperature", "humidity", "soil_fertility")
 
@@ -26,101 +29,100 @@ PERCENTS = (1, 5, 50, 95, 99)
 QUANTILE_ACCURACY = 1000
 
 
-def _finite(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
-    return SENSOR_READINGS.load(spark, data_dir).where("sensor_id IS NOT NULL").where(is_finite(measure))
+def finite_series(readings: DataFrame, measure: str, *columns: str) -> DataFrame:
+    """Position, sensor, `columns` and one measure of the rows in which that has an ordinary value."""
+    usable = readings.where("sensor_id IS NOT NULL").where(is_finite(measure))
+    return usable.select(*POSITION, "sensor_id", *columns, measure)
 
 
-@query
-def sensor_daily_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_conditions(readings: DataFrame) -> DataFrame:
     """Per sensor and UTC day on its own clock: temperature range, mean humidity and fertility, and alerts."""
-    readings = SENSOR_READINGS.load(spark, data_dir).where("sensor_id IS NOT NULL AND measured_at IS NOT NULL")
-    dated = records(readings, "sensor_id", utc_date("measured_at").alias("measured_date"), *MEASURES)
-    days = dated.withColumn("alert_type", alert_type()).groupBy("sensor_id", "measured_date")
-    return days.agg(
-        F.expr("count(*) AS readings"),
+    usable = readings.where("sensor_id IS NOT NULL AND measured_at IS NOT NULL")
+    dated = records(usable, "sensor_id", utc_date("measured_at").alias("measured_date"), *MEASURES)
+    return dated.groupBy("sensor_id", "measured_date").agg(
+        F.count("*").alias("readings"),
         F.min(finite_or_null("temperature")).alias("min_temperature"),
         F.max(finite_or_null("temperature")).alias("max_temperature"),
         F.avg(finite_or_null("humidity")).alias("mean_humidity"),
         F.avg(finite_or_null("soil_fertility")).alias("mean_fertility"),
-        F.expr("count_if(alert_type = 'HIGH_TEMPERATURE') AS heat_alerts"),
-        F.expr("count_if(alert_type = 'LOW_HUMIDITY') AS dry_alerts"),
+        F.count_if(alert_type() == HEAT).alias("heat_alerts"),
+        F.count_if(alert_type() == DROUGHT).alias("dry_alerts"),
     )
 
 
+@query
+def sensor_daily_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's day: temperature range, mean humidity and fertility, and alerts by type."""
+    return daily_conditions(SENSOR_READINGS.load(spark, data_dir))
+
+
 @query
 def sensor_smoothed_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finite humidity reading, smoothed: a fifth of it and four fifths of the sensor's value before."""
-    readings = _finite(spark, data_dir, "humidity").select(*POSITION, "sensor_id", "log_time", "humidity")
-    smoothed = smooth_exponentially(readings, ["sensor_id"], TIME_ORDER, "humidity", SMOOTHING_WEIGHT, "smoothed_humidity")
+    series = finite_series(SENSOR_READINGS.load(spark, data_dir), "humidity", "log_time")
+    smoothed = smooth_exponentially(
+        series, ["sensor_id"], TIME_ORDER, "humidity", SMOOTHING_WEIGHT, name="smoothed_humidity"
+    )
     return smoothed.drop("humidity")
 
 
 @query
 def sensor_grid_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Humidity on the quarter hours: as read, or interpolated between readings at most an hour apart."""
-    readings = _finite(spark, data_dir, "humidity").where("measured_at IS NOT NULL")
-    points = readings.selectExpr("sensor_id", "unix_micros(measured_at) AS moment", "double(humidity) AS value", *LOG_ORDER)
-    by_time = OrderedGroups(points, ["sensor_id"], ["moment"])
-    paired = by_time.scan(latest_per_key(points, ["sensor_id", "moment"]), later=following("struct(moment, value)"))
-
-    # A reading supplies the grid times from its own up to, but not including, that of the next reading.
-    step = GRID_STEP * MICROS
-    spans = paired.selectExpr(
-        "*",
-        f"moment + pmod(-moment, {step}L) AS first_tick",
-        f"IF(later.moment - moment <= {LONGEST_BRIDGED_GAP * MICROS}L, later.moment - 1, moment) AS span_end",
-    )
-    ticks = spans.where("first_tick <= span_end").selectExpr("*", f"explode(sequence(first_tick, span_end, {step}L)) AS tick")
-    return ticks.selectExpr(
-        "sensor_id",
-        "timestamp_micros(tick) AS grid_time",
-        "IF(tick = moment, value, value + (later.value - value) * (tick - moment) / (later.moment - moment)) AS humidity",
-        "tick != moment AS interpolated",
-    )
+    series = finite_series(SENSOR_READINGS.load(spark, data_dir), "humidity", "measured_at")
+    return resample(series, "sensor_id", "measured_at", "humidity", GRID_STEP, LONGEST_BRIDGED_GAP)
 
 
 @query
 def sensor_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's normal temperature: mean and deviation once no value is over three deviations off."""
-    readings = _finite(spark, data_dir, "temperature").select(*POSITION, "sensor_id", "temperature")
-    baselines = clip_outliers(readings, "sensor_id", "temperature")
-    return baselines.withColumnsRenamed({"passes": "rounds", "mean": "mean_temperature", "deviation": "stddev_temperature"})
+    series = finite_series(SENSOR_READINGS.load(spark, data_dir), "temperature")
+    return clip_outliers(series, "sensor_id", "temperature").withColumnsRenamed(
+        {"passes": "rounds", "mean": "mean_temperature", "deviation": "stddev_temperature"}
+    )
 
 
-@query
-def soil_fertility_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor, the least-squares slope of soil fertility per day, and the fitted value at its last reading."""
-    readings = _finite(spark, data_dir, "soil_fertility")
-    last_times = readings.groupBy("sensor_id").agg(F.expr("max(log_time) AS last_time"))
+def linear_trends(readings: DataFrame, measure: str) -> DataFrame:
+    """Per sensor, the least-squares slope of a measure per day, and the fitted value at its last reading."""
+    series = finite_series(readings, measure, "log_time")
+    last_times = measured(series.groupBy("sensor_id").agg(F.max("log_time").alias("last_time")))
     # Counting days from the last reading keeps full precision, and makes the intercept the fitted value.
-    points = lookup_join(readings, last_times, ["sensor_id"]).selectExpr(
-        "*", f"(unix_micros(log_time) - unix_micros(last_time)) / {DAY * MICROS}D AS days"
-    )
+    days = (F.unix_micros("log_time") - F.unix_micros("last_time")) / (DAY * MICROS)
+    points = lookup_join(series, last_times, ["sensor_id"]).withColumn("days", days)
+    slope = F.regr_slope(measure, "days")
+    is_level = (F.min(measure) == F.max(measure)) & slope.isNotNull()
     return (
-        records(points, "sensor_id", "days", "soil_fertility")
+        records(points, "sensor_id", "days", measure)
         .groupBy("sensor_id")
         .agg(
-            F.expr("count(*) AS readings"),
-            F.expr("regr_slope(soil_fertility, days) AS slope_per_day"),
-            F.expr("regr_intercept(soil_fertility, days) AS fitted_last"),
-            F.expr("min(soil_fertility) = max(soil_fertility) AS level"),
-        )
-        .selectExpr(
-            "sensor_id", "readings", "IF(level AND slope_per_day IS NOT NULL, 0D, slope_per_day) AS slope_per_day", "fitted_last"
+            F.count("*").alias("readings"),
+            F.when(is_level, 0.0).otherwise(slope).alias("slope_per_day"),
+            F.regr_intercept(measure, "days").alias("fitted_last"),
         )
     )
 
 
 @query
-def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated tail quantiles and medians of each measure per UTC day, to judge where thresholds belong."""
-    readings = SENSOR_READINGS.load(spark, data_dir).select(utc_date("log_time").alias("log_date"), *MEASURES)
-    values = readings.unpivot("log_date", list(MEASURES), "measure_name", "value").where(is_finite("value"))
-    fractions = [percent / 100 for percent in PERCENTS]
+def soil_fertility_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, how fast its soil gains or loses fertility, and where that leaves it now."""
+    return linear_trends(SENSOR_READINGS.load(spark, data_dir), "soil_fertility")
+
+
+def daily_quantiles(readings: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
+    """An `estimate` per UTC day, measure and `percent`, from a sketch of bounded size."""
+    dated = readings.select(utc_date("log_time").alias("log_date"), *MEASURES)
+    values = dated.unpivot("log_date", list(MEASURES), "measure_name", "value").where(is_finite("value"))
+    fractions = [percent / 100 for percent in percents]
     summaries = values.groupBy("log_date", "measure_name").agg(
-        F.expr("count(*) AS n_values"),
-        F.percentile_approx(F.expr("double(value)"), fractions, QUANTILE_ACCURACY).alias("estimate"),
+        F.count("*").alias("n_values"),
+        F.lit(list(percents)).alias("percent"),
+        F.percentile_approx(F.col("value").cast("double"), fractions, QUANTILE_ACCURACY).alias("estimate"),
     )
-    listed = summaries.withColumn("percent", F.lit(list(PERCENTS)))
-    quantiles = listed.selectExpr("log_date", "measure_name", "n_values", "inline(arrays_zip(percent, estimate))")
-    return quantiles.select("log_date", "measure_name", "percent", "n_values", "estimate")
+    listed = summaries.withColumn("pair", F.explode(F.arrays_zip("percent", "estimate")))
+    return listed.select("log_date", "measure_name", "pair.percent", "n_values", "pair.estimate")
+
+
+@query
+def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated tail quantiles and medians of each measure per UTC day, to judge where thresholds belong."""
+    return daily_quantiles(SENSOR_READINGS.load(spark, data_dir))

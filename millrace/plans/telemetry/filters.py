@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import only_if, total
 from millrace.plans.catalog import job, query
-from millrace.sinks.folders import LoadFolder, read_folder
+from millrace.sinks.folders import LoadFolder, append_split, read_output
 from millrace.sources.datasets import POSITION, TELEMETRY
-from millrace.storage import cached, scratch
+from millrace.storage import Folder, scratch
 from millrace.streaming.runner import BACKLOG, Report, Run, append_stream, counted, for_each_batch
 
 # Readings from this temperature up are high; the topics take the high and the low ones.
@@ -22,25 +23,36 @@ BRANCH_COUNTS = "branch string, row_count bigint, min_temperature int, max_tempe
 
 @job
 def forward_high_temperatures(
-    spark: SparkSession, source: str, output: str, state: str, limit: int = HIGH_TEMPERATURE, run: Run = BACKLOG
+    spark: SparkSession,
+    source: str,
+    output: str,
+    state: str,
+    limit: int = HIGH_TEMPERATURE,
+    run: Run = BACKLOG,
 ) -> Report:
     """Forward the readings at or above the limit, unchanged, and count what comes in and goes out."""
     readings = counted(TELEMETRY.stream(spark, source, run.files_per_batch), "incoming")
-    return append_stream(counted(readings.where(f"temperature >= {limit}"), "outgoing"), output, state, run)
+    high = readings.where(F.col("temperature") >= limit)
+    return append_stream(counted(high, "outgoing"), output, state, run)
 
 
 @query
 def high_temperature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-temperature topic: every delivered reading of 30 degrees or more."""
-    work, source = scratch(spark), TELEMETRY.path(data_dir)
-    forward_high_temperatures(spark, source, work / HIGH_TOPIC, work / "state")
-    topic = read_folder(spark, work / HIGH_TOPIC, TELEMETRY.schema)
+    work = scratch(spark)
+    forward_high_temperatures(spark, TELEMETRY.path(data_dir), work / HIGH_TOPIC, work / "state")
+    topic = read_output(spark, work / HIGH_TOPIC, TELEMETRY.schema)
     return topic.select("record_key", "id", "temperature", "log_time")
 
 
 @job
 def publish_low_temperatures(
-    spark: SparkSession, source: str, output: str, state: str, limit: int = HIGH_TEMPERATURE, run: Run = BACKLOG
+    spark: SparkSession,
+    source: str,
+    output: str,
+    state: str,
+    limit: int = HIGH_TEMPERATURE,
+    run: Run = BACKLOG,
 ) -> Report:
     """Publish every update of a key that is below the limit.
 
@@ -48,7 +60,7 @@ def publish_low_temperatures(
     publishes nothing and withdraws nothing. No update depends on another, so the job needs no keyed state.
     """
     updates = TELEMETRY.stream(spark, source, run.files_per_batch)
-    low = updates.where(f"record_key IS NOT NULL AND id IS NOT NULL AND temperature < {limit}")
+    low = updates.where("record_key IS NOT NULL AND id IS NOT NULL").where(F.col("temperature") < limit)
     return append_stream(counted(low, "published"), output, state, run)
 
 
@@ -57,10 +69,21 @@ def low_temperature_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The low-temperature topic: every keyed update below 30 degrees, with its place in the source."""
     work = scratch(spark)
     publish_low_temperatures(spark, TELEMETRY.path(data_dir), work / LOW_TOPIC, work / "state")
-    topic = read_folder(spark, work / LOW_TOPIC, TELEMETRY.schema)
+    topic = read_output(spark, work / LOW_TOPIC, TELEMETRY.schema)
     return topic.select("record_key", "id", "temperature", "log_time", *POSITION)
 
 
+def _tally(branch: str, rows: str, lowest: str, highest: str) -> Column:
+    """Aggregate: one branch's row of counts, whether or not the branch has rows."""
+    is_own = F.col("branch") == branch
+    return F.struct(
+        F.lit(branch).alias("branch"),
+        total(only_if(rows, is_own)).alias("row_count"),
+        F.min(only_if(lowest, is_own)).alias("min_temperature"),
+        F.max(only_if(highest, is_own)).alias("max_temperature"),
+    )
+
+
 @job
 def fan_out_temperatures(
     spark: SparkSession,
@@ -72,45 +95,47 @@ def fan_out_temperatures(
     limit: int = HIGH_TEMPERATURE,
     run: Run = BACKLOG,
 ) -> Report:
-    """Feed the high and the low topic from one read, and record per batch where every row went."""
-    topics = {"high": LoadFolder(spark, high, TELEMETRY.schema), "low": LoadFolder(spark, low, TELEMETRY.schema)}
-    ledger = LoadFolder(spark, counts, BRANCH_COUNTS)
-    branch = f"""CASE WHEN temperature >= {limit} THEN 'high'
-        WHEN temperature < {limit} AND record_key IS NOT NULL THEN 'low' ELSE 'dropped' END AS branch"""
+    """Feed the high and the low topic from one read, and record per batch where every row went.
 
-    def fan_out(batch: DataFrame, load: str) -> Report:
-        with cached(batch):
-            written = {name: topic.append(batch.where(f"branch = '{name}'"), load) for name, topic in topics.items()}
-            tally = batch.groupBy("branch").agg(
-                F.expr("count(*) AS row_count"),
-                F.expr("min(temperature) AS min_temperature"),
-                F.expr("max(temperature) AS max_temperature"),
-            )
-            ledger.append(tally, load)
-        return written
+    The counts are observed during the write. They go to a JSON file per batch in the folder `counts`.
+    """
+    topics = {
+        "high": LoadFolder(spark, high, TELEMETRY.schema),
+        "low": LoadFolder(spark, low, TELEMETRY.schema),
+    }
+    ledger = Folder(spark, counts)
+    tallies = [_tally(branch, "one", "temperature", "temperature") for branch in BRANCHES]
+    metrics = [
+        F.concat_ws("\n", *map(F.to_json, tallies)).alias("lines"),
+        *(tally["row_count"].alias(branch) for branch, tally in zip(BRANCHES, tallies)),
+    ]
 
+    def fan_out(batch: DataFrame, load: str) -> Report:
+        if f"{load}.json" in ledger:
+            return {}
+        seen = Observation()
+        observed = batch.withColumn("one", F.lit(1)).observe(seen, *metrics).drop("one")
+        append_split(observed, "branch", topics, load)
+        report = seen.get
+        ledger.write_text(f"{load}.json", report.pop("lines"))
+        return report
+
+    is_low = (F.col("temperature") < limit) & F.isnotnull("record_key")
+    branch = F.when(F.col("temperature") >= limit, "high").when(is_low, "low").otherwise("dropped")
     readings = TELEMETRY.stream(spark, source, run.files_per_batch)
-    return for_each_batch(readings.selectExpr("*", branch), fan_out, state, run)
+    return for_each_batch(readings.withColumn("branch", branch), fan_out, state, run)
 
 
-def branch_totals(batch_counts: DataFrame) -> DataFrame:
+def branch_totals(spark: SparkSession, counts: str) -> DataFrame:
     """The recorded counts of all batches as one row per branch, used or not."""
-    totals = [
-        f"""named_struct(
-            'branch', '{name}',
-            'row_count', coalesce(sum(row_count) FILTER (WHERE branch = '{name}'), 0),
-            'min_temperature', min(min_temperature) FILTER (WHERE branch = '{name}'),
-            'max_temperature', max(max_temperature) FILTER (WHERE branch = '{name}'))"""
-        for name in BRANCHES
-    ]
-    return batch_counts.selectExpr(f"inline(array({', '.join(totals)}))")
+    batches = read_output(spark, counts, BRANCH_COUNTS, file_format="json")
+    tallies = (_tally(branch, "row_count", "min_temperature", "max_temperature") for branch in BRANCHES)
+    return batches.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
 
 @query
 def telemetry_fanout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and temperature range of the high, low and dropped branch; together they are the whole input."""
-    work = scratch(spark)
-    fan_out_temperatures(
-        spark, TELEMETRY.path(data_dir), work / HIGH_TOPIC, work / LOW_TOPIC, work / "counts", work / "state"
-    )
-    return branch_totals(read_folder(spark, work / "counts", BRANCH_COUNTS))
+    work, source = scratch(spark), TELEMETRY.path(data_dir)
+    fan_out_temperatures(spark, source, work / HIGH_TOPIC, work / LOW_TOPIC, work / "counts", work / "state")
+    return branch_totals(spark, work / "counts")

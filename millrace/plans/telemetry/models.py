@@ -3,97 +3,117 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.frames import materialize
+from millrace.functions.numbers import only_if
 from millrace.functions.times import utc_date
 from millrace.operators.changelog import records
 from millrace.operators.skew import lookup_join
 from millrace.plans.catalog import query
 from millrace.sources.datasets import POSITION, TELEMETRY
-from millrace.storage import materialize
 
 OVERHEATED_ABOVE = 35
 RISK_FEATURES = ("mean_temperature", "mean_peak", "activity")
+# Where no model can be fitted, this many degrees of mean temperature multiply the odds by e.
+FALLBACK_DEGREES = 5
 # A device's own humidity offset gets half its weight at this many readings.
 OFFSET_SHRINKAGE = 3
+FALLBACK_HUMIDITY = 50.0
 
 
-def _plausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def plausible_readings(telemetry: DataFrame) -> DataFrame:
     """Readings of known devices without fault codes, with their UTC `day`."""
-    readings = TELEMETRY.load(spark, data_dir).where("id IS NOT NULL AND temperature BETWEEN -60 AND 100")
+    readings = telemetry.where("id IS NOT NULL AND temperature BETWEEN -60 AND 100")
     return readings.withColumn("day", utc_date("log_time"))
 
 
-def days_with_history(readings: DataFrame) -> DataFrame:
-    """Per device and day after its first: whether it `overheated`, and what was known of it the day before."""
-    days = records(readings, "id", "day", "temperature").groupBy("id", "day")
-    summaries = days.agg(
-        F.expr("count(*) AS readings"), F.expr("sum(temperature) AS degrees"), F.expr("max(temperature) AS peak")
+def device_days(readings: DataFrame, limit: int) -> DataFrame:
+    """Per device and day: whether it `overheated`, and the risk features as known the day before."""
+    days = (
+        records(readings, "id", "day", "temperature")
+        .groupBy("id", "day")
+        .agg(
+            F.count("*").alias("readings"),
+            F.sum("temperature").alias("degrees"),
+            F.max("temperature").alias("peak"),
+        )
     )
-    earlier = "OVER (PARTITION BY id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    described = summaries.selectExpr(
+    earlier = Window.partitionBy("id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select(
         "id",
         "day",
-        f"peak > {OVERHEATED_ABOVE} AS overheated",
-        f"sum(degrees) {earlier} / sum(readings) {earlier} AS mean_temperature",
-        f"avg(peak) {earlier} AS mean_peak",
-        f"ln(avg(readings) {earlier}) AS activity",
+        (F.col("peak") > limit).alias("overheated"),
+        (F.sum("degrees").over(earlier) / F.sum("readings").over(earlier)).alias("mean_temperature"),
+        F.avg("peak").over(earlier).alias("mean_peak"),
+        F.ln(F.avg("readings").over(earlier)).alias("activity"),
     )
-    return described.where("mean_temperature IS NOT NULL")
 
 
-@query
-def overheat_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's risk of exceeding 35 degrees on the newest day, next to whether it did.
+def overheat_risks(telemetry: DataFrame, limit: int = OVERHEATED_ABOVE) -> DataFrame:
+    """Each device's `risk` of exceeding the limit on the newest day, and whether it `overheated`.
 
     A logistic regression learns from every earlier day how a device's past predicts its next day.
     """
-    history = materialize(days_with_history(_plausible_readings(spark, data_dir)))
-    test_day = F.lit(_plausible_readings(spark, data_dir).agg(F.max("day")).first()[0])
-    features = array_to_vector(F.array(*RISK_FEATURES))
-    examples = history.withColumns({"features": features, "label": F.expr("double(overheated)")})
+    days = materialize(device_days(plausible_readings(telemetry), limit))
+    test_day = F.lit(days.agg(F.max("day")).first()[0])
+    examples = days.where("mean_temperature IS NOT NULL").withColumns(
+        {"features": array_to_vector(F.array(*RISK_FEATURES)), "label": F.col("overheated").cast("double")}
+    )
     training, test = examples.where(F.col("day") < test_day), examples.where(F.col("day") == test_day)
 
-    # Without an example of each outcome there is nothing to fit, and warmer devices simply rank higher.
-    log_odds = f"(mean_temperature - {OVERHEATED_ABOVE}) / 5"
-    if training.agg(F.expr("min(label) < max(label)")).first()[0]:
-        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(training)
-        terms = [f"{weight!r}D * {name}" for weight, name in zip(model.coefficients.toArray().tolist(), RISK_FEATURES)]
-        log_odds = " + ".join([f"{model.intercept!r}D", *terms])
-    return test.selectExpr("id", "overheated", f"1 / (1 + exp(-({log_odds}))) AS risk")
-
-
-def fit_humidity(training: DataFrame) -> tuple[str, DataFrame]:
-    """SQL for the least-squares line of humidity on temperature, and each device's `offset` from that line."""
-    devices = materialize(
-        training.groupBy("id").agg(
-            F.expr("count(*) AS n"),
-            F.expr("sum(temperature) AS t"),
-            F.expr("sum(humidity) AS h"),
-            F.expr("sum(temperature * temperature) AS tt"),
-            F.expr("sum(temperature * humidity) AS th"),
-        )
-    )
-    n, t, h, tt, th = (total or 0 for total in devices.drop("id").groupBy().sum().first())
-    spread = n * tt - t * t
-    slope = (n * th - t * h) / spread if spread else 0.0
-    intercept = (h - slope * t) / n if n else 50.0
-    offset = f"(h - {intercept!r}D * n - {slope!r}D * t) / (n + {OFFSET_SHRINKAGE}) AS offset"
-    return f"{intercept!r}D + {slope!r}D * temperature", devices.selectExpr("id", offset)
+    if training.agg(F.min("label") < F.max("label")).first()[0]:
+        test = LogisticRegression(regParam=0.001, tol=1e-4).fit(training).transform(test)
+        risk = vector_to_array(F.col("probability"))[1]
+    else:
+        # Without an example of each outcome there is nothing to fit, and warmer devices simply rank higher.
+        risk = 1 / (1 + F.exp((limit - F.col("mean_temperature")) / FALLBACK_DEGREES))
+    return test.select("id", "overheated", risk.alias("risk"))
 
 
 @query
-def humidity_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated humidity for the readings without a valid one, and for those of the newest day as a test.
+def overheat_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's risk of exceeding 35 degrees on the newest day, next to whether it did."""
+    return overheat_risks(TELEMETRY.load(spark, data_dir))
+
+
+def fit_humidity(training: DataFrame) -> tuple[Column, DataFrame]:
+    """The least-squares line of humidity on temperature, and each device's `offset` from that line.
+
+    Both follow from the same exact sums per device, so the readings are read once.
+    """
+    x, y = F.col("temperature"), F.col("humidity")
+    terms = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
+    devices = materialize(training.groupBy("id").agg(*(F.sum(terms[name]).alias(name) for name in terms)))
+    sums = devices.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in terms)).first()
+
+    spread = sums.n * sums.xx - sums.x**2
+    slope = (sums.n * sums.xy - sums.x * sums.y) / spread if spread else 0.0
+    intercept = (sums.y - slope * sums.x) / sums.n if sums.n else FALLBACK_HUMIDITY
+    residual = F.col("y") - intercept * F.col("n") - slope * F.col("x")
+    offsets = devices.select("id", (residual / (F.col("n") + OFFSET_SHRINKAGE)).alias("offset"))
+    return intercept + slope * x, offsets
+
+
+def impute_humidity(telemetry: DataFrame) -> DataFrame:
+    """`predicted_humidity` for the records without a valid one, and for those of the newest day as a test.
 
     The estimate is a line on temperature plus the device's own offset; unseen devices get the line alone.
     """
-    known = F.expr("IF(humidity BETWEEN 0 AND 100, humidity, NULL)")
-    readings = _plausible_readings(spark, data_dir).withColumn("humidity", known)
-    trains = F.expr("humidity IS NOT NULL") & (F.col("day") < F.lit(readings.agg(F.max("day")).first()[0]))
+    valid_humidity = only_if("humidity", F.col("humidity").between(0, 100))
+    readings = plausible_readings(telemetry).withColumn("humidity", valid_humidity)
+    trains = F.isnotnull("humidity") & (F.col("day") < F.lit(readings.agg(F.max("day")).first()[0]))
     line, offsets = fit_humidity(records(readings.where(trains), "id", "temperature", "humidity"))
-    wanted = records(readings.where(~trains), "id", "temperature", "humidity")
-    estimate = f"least(100D, greatest(0D, {line} + coalesce(offset, 0))) AS predicted_humidity"
-    return lookup_join(wanted, offsets, ["id"], "left").selectExpr(*POSITION, "id", "humidity AS known_humidity", estimate)
+
+    wanted = records(readings.where(~trains), "id", "temperature", F.col("humidity").alias("known_humidity"))
+    estimate = F.least(F.greatest(line + F.zeroifnull("offset"), F.lit(0.0)), F.lit(100.0))
+    estimated = lookup_join(wanted, offsets, ["id"], "left")
+    return estimated.select(*POSITION, "id", "known_humidity", estimate.alias("predicted_humidity"))
+
+
+@query
+def humidity_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated humidity for the readings that lack one, and for the held-out ones of the newest day."""
+    return impute_humidity(TELEMETRY.load(spark, data_dir))

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import only_if
 from millrace.functions.times import MINUTE, floor_time, utc_date
 from millrace.operators.ordered import OrderedGroups, previous, running_sum
 from millrace.operators.ranking import top_per_group
 from millrace.operators.skew import lookup_join
 from millrace.plans.catalog import job, query
 from millrace.plans.telemetry.filters import HIGH_TEMPERATURE
-from millrace.plans.telemetry.windows import IS_KEYED_READING
-from millrace.sinks.folders import LoadFolder, read_folder
+from millrace.plans.telemetry.windows import keyed_readings
+from millrace.sinks.folders import LoadFolder, read_output
 from millrace.sinks.keyed import KeyedTable
-from millrace.sources.datasets import POSITION, TELEMETRY, TIME_ORDER
+from millrace.sources.datasets import TELEMETRY, TIME_ORDER
 from millrace.storage import scratch
 from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch
 
@@ -22,6 +23,21 @@ JUMP_DEGREES = 10
 JUMPS = """log_partition int, log_offset bigint, record_key string, log_time timestamp,
     previous_temperature int, temperature int, jump bigint"""
 
+# Offsets order the readings of a key only within one partition.
+_SERIES = ("record_key", "log_partition")
+_LAST_READINGS = "record_key string, log_partition int, log_offset bigint, temperature int"
+
+
+def with_jumps(readings: DataFrame, last_readings: DataFrame) -> DataFrame:
+    """Each record that follows its series' last known one, with `previous_temperature` and `jump`."""
+    known = last_readings.select(*_SERIES, F.struct("log_offset", "temperature").alias("known"))
+    new = lookup_join(readings, known, _SERIES, "left").where("known IS NULL OR log_offset > known.log_offset")
+    by_offset = OrderedGroups(readings, _SERIES, ["log_offset"])
+    paired = by_offset.scan(new.distinct(), earlier=previous(F.col("temperature")))
+    before = F.coalesce("earlier", "known.temperature")
+    jump = F.col("temperature").cast("bigint") - before
+    return paired.select(*readings.columns, before.alias("previous_temperature"), jump.alias("jump"))
+
 
 @job
 def alert_on_jumps(
@@ -32,26 +48,17 @@ def alert_on_jumps(
     The last reading of each key and partition is kept between batches. A row at or before its offset is a
     repeated delivery and is skipped.
     """
-    series = ["record_key", "log_partition"]
     alerts = LoadFolder(spark, output, JUMPS)
-    schema = "record_key string, log_partition int, log_offset bigint, temperature int"
-    last_readings = KeyedTable(spark, f"{state}/last_readings", schema, series, version=["log_offset"])
+    last_readings = KeyedTable(spark, f"{state}/readings", _LAST_READINGS, _SERIES, version=["log_offset"])
 
     def compare(batch: DataFrame, load: str) -> Report:
-        known = last_readings.read(before=load).selectExpr(*series, "struct(log_offset, temperature) AS known")
-        fresh = lookup_join(batch, known, series, "left").where("known IS NULL OR log_offset > known.log_offset")
-        paired = OrderedGroups(batch, series, ["log_offset"]).scan(fresh.distinct(), earlier=previous("temperature"))
-        jumps = (
-            paired.selectExpr("*", "coalesce(earlier, known.temperature) AS previous_temperature")
-            .selectExpr("*", "bigint(temperature) - previous_temperature AS jump")
-            .where(f"abs(jump) >= {degrees}")
-        )
+        jumps = with_jumps(batch, last_readings.read(before=load)).where(F.abs("jump") >= degrees)
         raised = alerts.append(jumps, load)
         last_readings.merge(batch, load)
         return {"alerts": raised}
 
-    readings = TELEMETRY.stream(spark, source, run.files_per_batch).where(IS_KEYED_READING)
-    return for_each_batch(readings.select(*POSITION, "record_key", "log_time", "temperature"), compare, state, run)
+    readings = keyed_readings(TELEMETRY.stream(spark, source, run.files_per_batch))
+    return for_each_batch(readings, compare, state, run)
 
 
 @query
@@ -59,34 +66,46 @@ def temperature_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that differ by ten degrees or more from the device's previous one."""
     work = scratch(spark)
     alert_on_jumps(spark, TELEMETRY.path(data_dir), work / "jumps", work / "state")
-    return read_folder(spark, work / "jumps", JUMPS)
+    return read_output(spark, work / "jumps", JUMPS)
 
 
-@query
-def overheat_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unbroken run of a key's high readings, with its peak and the time of the reading that ended it."""
-    readings = TELEMETRY.load(spark, data_dir).where(IS_KEYED_READING).select("record_key", *TIME_ORDER, "temperature")
-    is_hot = f"temperature >= {HIGH_TEMPERATURE}"
+def heat_episodes(telemetry: DataFrame, limit: int = HIGH_TEMPERATURE) -> DataFrame:
+    """Each unbroken run of a key's readings at or above the limit, numbered in order of time."""
+    readings, is_hot = keyed_readings(telemetry), F.col("temperature") >= limit
     by_time = OrderedGroups(readings, ["record_key"], TIME_ORDER)
     # Only hot readings and the first cool one after them matter from here on.
-    involved = by_time.scan(readings.distinct(), was_hot=previous(is_hot)).where(f"{is_hot} OR was_hot")
-    numbered = by_time.scan(involved, episode_no=running_sum(f"IF({is_hot} AND was_hot IS NOT TRUE, 1L, 0L)"))
+    involved = by_time.scan(readings.distinct(), was_hot=previous(is_hot)).where(is_hot | F.col("was_hot"))
+    numbered = by_time.scan(involved, episode_no=running_sum(F.when(F.col("was_hot"), 0).otherwise(1)))
     return numbered.groupBy("record_key", "episode_no").agg(
-        F.expr("min(log_time) AS started_at"),
-        F.expr(f"max(log_time) FILTER (WHERE {is_hot}) AS last_hot_at"),
-        F.expr(f"max(log_time) FILTER (WHERE NOT {is_hot}) AS recovered_at"),
-        F.expr(f"count_if({is_hot}) AS readings"),
-        F.expr("max(temperature) AS peak_temperature"),
+        F.min("log_time").alias("started_at"),
+        F.max(only_if("log_time", is_hot)).alias("last_hot_at"),
+        F.max(only_if("log_time", ~is_hot)).alias("recovered_at"),
+        F.count_if(is_hot).alias("readings"),
+        F.max("temperature").alias("peak_temperature"),
     )
 
 
 @query
-def hottest_devices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per UTC day, the ten keys with the most minutes that hold a high reading."""
-    hot = TELEMETRY.load(spark, data_dir).where(f"record_key IS NOT NULL AND temperature >= {HIGH_TEMPERATURE}")
-    minutes = hot.groupBy("record_key", floor_time("log_time", MINUTE).alias("minute")).agg(F.expr("max(temperature) AS peak"))
+def overheat_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unbroken run of a key's high readings, with its peak and the time of the reading that ended it."""
+    return heat_episodes(TELEMETRY.load(spark, data_dir))
+
+
+def hottest_devices(telemetry: DataFrame, count: int = 10, limit: int = HIGH_TEMPERATURE) -> DataFrame:
+    """Per UTC day, the `count` keys with the most minutes that hold a reading at or above the limit."""
+    hot = keyed_readings(telemetry).where(F.col("temperature") >= limit)
+    minutes = hot.groupBy("record_key", floor_time("log_time", MINUTE).alias("minute")).agg(
+        F.max("temperature").alias("peak")
+    )
     days = minutes.groupBy(utc_date("minute").alias("log_date"), "record_key").agg(
-        F.expr("int(count(*)) AS hot_minutes"), F.expr("max(peak) AS peak_temperature")
+        F.count("*").cast("int").alias("hot_minutes"), F.max("peak").alias("peak_temperature")
     )
-    ranked = top_per_group(days, ["log_date"], [F.desc("hot_minutes"), F.desc("peak_temperature"), "record_key"], 10)
+    order = [F.desc("hot_minutes"), F.desc("peak_temperature"), "record_key"]
+    ranked = top_per_group(days, ["log_date"], order, count)
     return ranked.select("log_date", "place", "record_key", "hot_minutes", "peak_temperature")
+
+
+@query
+def hottest_devices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, the ten keys with the most minutes at 30 degrees or more."""
+    return hottest_devices(TELEMETRY.load(spark, data_dir))

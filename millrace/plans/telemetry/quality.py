@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import only_if
 from millrace.functions.times import DAY, HOUR, MICROS, floor_time
-from millrace.operators.changelog import extent, not_yet_stored, records
+from millrace.operators.changelog import not_yet_stored, records, within_range
 from millrace.operators.ordered import OrderedGroups, max_before
 from millrace.plans.catalog import job, query
-from millrace.sinks.folders import LoadFolder, read_folder
+from millrace.sinks.folders import LoadFolder, read_output
 from millrace.sinks.keyed import KeyedTable
-from millrace.sources.datasets import TELEMETRY
+from millrace.sources.datasets import POSITION, TELEMETRY
 from millrace.storage import scratch
 from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch
 
@@ -32,7 +33,7 @@ def remove_retries(spark: SparkSession, source: str, output: str, state: str, ru
         new = not_yet_stored(batch.distinct(), messages.read(), batch.columns, along="log_time")
         return {"messages": messages.append(new, load)}
 
-    content = TELEMETRY.stream(spark, source, run.files_per_batch).drop("log_partition", "log_offset")
+    content = TELEMETRY.stream(spark, source, run.files_per_batch).drop(*POSITION)
     return for_each_batch(content, append_new, state, run)
 
 
@@ -41,75 +42,97 @@ def telemetry_retry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The telemetry without producer retries and repeated deliveries."""
     work = scratch(spark)
     remove_retries(spark, TELEMETRY.path(data_dir), work / "messages", work / "state")
-    return read_folder(spark, work / "messages", MESSAGE_CONTENT)
+    return read_output(spark, work / "messages", MESSAGE_CONTENT)
 
 
-@query
-def key_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per key, what undermines its order: several partitions, times that run backwards, other devices' ids."""
-    keyed = TELEMETRY.load(spark, data_dir).where("record_key IS NOT NULL")
-    by_offset = OrderedGroups(keyed, ["record_key", "log_partition"], ["log_offset"])
-    scanned = by_offset.scan(records(keyed, "record_key", "log_time", "id"), latest=max_before("log_time"))
+def audit_key_order(telemetry: DataFrame) -> DataFrame:
+    """Per key: its records and partitions, the records stamped before an earlier one, and foreign ids."""
+    keyed = telemetry.where("record_key IS NOT NULL")
+    is_foreign = (F.col("id").cast("string") != F.col("record_key")).alias("is_foreign")
+    scanned = OrderedGroups(keyed, ["record_key", "log_partition"], ["log_offset"]).scan(
+        records(keyed, "record_key", "log_time", is_foreign), latest=max_before(F.col("log_time"))
+    )
+    delay = F.unix_micros("latest") - F.unix_micros("log_time")
     partitions = scanned.groupBy("record_key", "log_partition").agg(
-        F.expr("count(*) AS records"),
-        F.expr("count_if(log_time < latest) AS out_of_order"),
-        F.expr("max(unix_micros(latest) - unix_micros(log_time)) AS delay"),
-        F.expr("count_if(string(id) != record_key) AS wrong_key"),
+        F.count("*").alias("records"),
+        F.count_if(delay > 0).alias("out_of_order"),
+        F.max(F.greatest(delay, F.lit(0))).alias("delay"),
+        F.count_if("is_foreign").alias("wrong_key"),
     )
     return partitions.groupBy("record_key").agg(
-        F.expr("sum(records) AS records"),
-        F.expr("int(count(*)) AS partition_count"),
-        F.expr("sum(out_of_order) AS out_of_order"),
-        F.expr("greatest(max(delay), 0) div 1000 AS worst_delay_ms"),
-        F.expr("sum(wrong_key) AS wrong_key"),
+        F.sum("records").alias("records"),
+        F.count("*").cast("int").alias("partition_count"),
+        F.sum("out_of_order").alias("out_of_order"),
+        F.expr("max(delay) div 1000").alias("worst_delay_ms"),
+        F.sum("wrong_key").alias("wrong_key"),
     )
 
 
 @query
-def read_at_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per device, how many read_at values make sense as milliseconds, only as seconds, or not at all.
+def key_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key, what undermines its order: several partitions, times that run backwards, others' ids."""
+    return audit_key_order(TELEMETRY.load(spark, data_dir))
+
 
-    A value makes sense within a day of the log time, which allows for any local clock.
+def audit_clock_units(telemetry: DataFrame, margin_seconds: int = DAY) -> DataFrame:
+    """Per device, how many read_at values lie near the log time as milliseconds, as seconds, or not at all.
+
+    The default margin allows for any local clock.
     """
-    stamped = TELEMETRY.load(spark, data_dir).where("id IS NOT NULL AND read_at IS NOT NULL")
-    near_log_time = f"BETWEEN unix_micros(log_time) - {DAY * MICROS}L AND unix_micros(log_time) + {DAY * MICROS}L"
-    unit = f"""CASE WHEN try_multiply(read_at, 1000L) {near_log_time} THEN 'millis'
-        WHEN try_multiply(read_at, {MICROS}L) {near_log_time} THEN 'seconds' END AS unit"""
-    judged = records(stamped, "id", "log_time", "read_at").selectExpr("id", "log_time", unit)
+
+    def is_near_log_time(micros_per_unit: int) -> Column:
+        logged, margin = F.unix_micros("log_time"), margin_seconds * MICROS
+        return F.try_multiply("read_at", F.lit(micros_per_unit)).between(logged - margin, logged + margin)
+
+    unit = F.when(is_near_log_time(1000), "millis").when(is_near_log_time(MICROS), "seconds")
+    stamped = telemetry.where("id IS NOT NULL AND read_at IS NOT NULL")
+    judged = records(stamped, "id", "log_time", unit.alias("unit"))
     return judged.groupBy("id").agg(
-        F.expr("count_if(unit = 'millis') AS as_millis"),
-        F.expr("count_if(unit = 'seconds') AS as_seconds"),
-        F.expr("count_if(unit IS NULL) AS unexplained"),
-        F.expr("max(log_time) FILTER (WHERE unit = 'seconds') AS last_seconds_time"),
+        F.count_if(F.col("unit") == "millis").alias("as_millis"),
+        F.count_if(F.col("unit") == "seconds").alias("as_seconds"),
+        F.count_if(F.isnull("unit")).alias("unexplained"),
+        F.max(only_if("log_time", F.col("unit") == "seconds")).alias("last_seconds_time"),
     )
 
 
+@query
+def read_at_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, how many read_at values make sense as milliseconds, only as seconds, or not at all."""
+    return audit_clock_units(TELEMETRY.load(spark, data_dir))
+
+
 def sketch_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, "hour_start timestamp, devices binary", ["hour_start"])
 
 
 @job
-def sketch_active_devices(spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG) -> Report:
+def sketch_active_devices(
+    spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG
+) -> Report:
     """Keep one HyperLogLog sketch of the reporting devices per UTC hour."""
     table = sketch_table(spark, output)
 
     def add(batch: DataFrame, load: str) -> Report:
         new = batch.groupBy("hour_start").agg(F.hll_sketch_agg("id", SKETCH_BITS).alias("devices"))
-        stored = table.read(before=load).where(F.col("hour_start").between(*extent(batch, "hour_start")))
-        united = new.unionByName(stored).groupBy("hour_start").agg(F.expr("hll_union_agg(devices) AS devices"))
+        stored = within_range(table.read(before=load), batch, "hour_start")
+        united = new.unionByName(stored).groupBy("hour_start").agg(F.hll_union_agg("devices").alias("devices"))
         return {"written": table.merge(united, load)}
 
     readings = TELEMETRY.stream(spark, source, run.files_per_batch).where("id IS NOT NULL")
-    return for_each_batch(readings.select(floor_time("log_time", HOUR).alias("hour_start"), "id"), add, state, run)
+    hourly = readings.select(floor_time("log_time", HOUR).alias("hour_start"), "id")
+    return for_each_batch(hourly, add, state, run)
 
 
 def active_devices(sketches: DataFrame) -> DataFrame:
     """Estimates per hour, per day and overall, from the hourly sketches alone."""
-    estimate = F.expr("hll_sketch_estimate(hll_union_agg(devices)) AS active_devices")
-    hours = sketches.selectExpr("'hour' AS grain", "hour_start AS period_start", "hll_sketch_estimate(devices) AS active_devices")
-    days = sketches.groupBy(floor_time("hour_start", DAY).alias("period_start")).agg(estimate)
-    overall = sketches.agg(estimate).selectExpr("'all'", "timestamp(NULL)", "active_devices")
-    return hours.union(days.selectExpr("'day'", "*")).union(overall)
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("active_devices")
+
+    def per(seconds: int, grain: str) -> DataFrame:
+        periods = sketches.groupBy(floor_time("hour_start", seconds).alias("period_start")).agg(estimate)
+        return periods.select(F.lit(grain).alias("grain"), "*")
+
+    overall = sketches.agg(F.lit("all").alias("grain"), estimate)
+    return per(HOUR, "hour").unionByName(per(DAY, "day")).unionByName(overall, allowMissingColumns=True)
 
 
 @query

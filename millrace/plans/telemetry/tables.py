@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.plans.catalog import job, query
 from millrace.plans.telemetry.filters import HIGH_TEMPERATURE
@@ -24,10 +25,13 @@ def keep_latest_readings(
 
     The condition is not a filter on the input: a record that fails it deletes its key, like a delete marker.
     """
-    table = reading_table(spark, output)
-    leaves_table = f"id IS NULL OR ({condition}) IS NOT TRUE"
+    table, stays = reading_table(spark, output), F.isnotnull("id") & F.expr(condition)
+
+    def merge(batch: DataFrame, load: str) -> Report:
+        return {"written": table.merge(batch, load, keep_when=stays)}
+
     updates = TELEMETRY.stream(spark, source, run.files_per_batch).where("record_key IS NOT NULL")
-    return for_each_batch(updates, lambda batch, load: {"written": table.merge(batch, load, leaves_table)}, state, run)
+    return for_each_batch(updates, merge, state, run)
 
 
 def _latest_readings(spark: SparkSession, data_dir: str, condition: str) -> DataFrame:

@@ -6,29 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import DAY, MINUTE, floor_time
-from millrace.operators.changelog import records
 from millrace.operators.lateness import flag_late
 from millrace.plans.catalog import job, query
 from millrace.sinks.keyed import KeyedTable
-from millrace.sources.datasets import TELEMETRY
+from millrace.sources.datasets import POSITION, TELEMETRY
 from millrace.storage import scratch
 from millrace.streaming.changes import ChangeTopic, publish_changes
 from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch
 from millrace.streaming.sessions import extend_sessions
+from millrace.streaming.windows import aggregate_windows
 
 MAXIMA_TOPIC = "temperature-telemetry-max"
-# A minute accepts readings until 24 hours after it starts.
+# A maximum starts out at 0, and its minute accepts readings until 24 hours after it starts.
+MAXIMA_FLOOR = 0
 MAXIMA_GRACE = DAY - MINUTE
 SESSION_GAP = 5 * MINUTE
 
-IS_KEYED_READING = "record_key IS NOT NULL AND temperature IS NOT NULL"
 
+def keyed_readings(telemetry: DataFrame) -> DataFrame:
+    """Position, key, time and temperature of the rows that have them all."""
+    complete = telemetry.where("record_key IS NOT NULL AND temperature IS NOT NULL")
+    return complete.select(*POSITION, "record_key", "log_time", "temperature")
 
-def minute_maxima(readings: DataFrame, floor: int | None = 0) -> DataFrame:
+
+def minute_maxima(
+    telemetry: DataFrame, floor: int | None = MAXIMA_FLOOR, grace_seconds: int = MAXIMA_GRACE
+) -> DataFrame:
     """The highest temperature per key and minute, but at least `floor`. Works on batches and streams."""
-    windows = readings.groupBy("record_key", F.window("log_time", "1 minute"))
-    maxima = windows.agg(F.greatest(F.max("temperature"), F.lit(floor)).alias("max_temperature"))
-    return maxima.selectExpr("record_key", "window.start AS window_start", "max_temperature")
+    maximum = F.greatest(F.max("temperature"), F.lit(floor)).alias("max_temperature")
+    return aggregate_windows(keyed_readings(telemetry), ["record_key"], [maximum], MINUTE, grace_seconds)
 
 
 def maxima_topic(spark: SparkSession, path: str) -> ChangeTopic:
@@ -38,12 +44,17 @@ def maxima_topic(spark: SparkSession, path: str) -> ChangeTopic:
 
 @job
 def publish_minute_maxima(
-    spark: SparkSession, source: str, output: str, state: str, grace_seconds: int = MAXIMA_GRACE, run: Run = BACKLOG
+    spark: SparkSession,
+    source: str,
+    output: str,
+    state: str,
+    floor: int | None = MAXIMA_FLOOR,
+    grace_seconds: int = MAXIMA_GRACE,
+    run: Run = BACKLOG,
 ) -> Report:
-    """Publish each key's maximum per minute as text whenever a batch touches it, without waiting for its end."""
-    readings = TELEMETRY.stream(spark, source, run.files_per_batch).where(IS_KEYED_READING)
-    maxima = minute_maxima(readings.withWatermark("log_time", f"{grace_seconds} seconds"))
-    as_text = maxima.withColumn("max_temperature", F.expr("string(max_temperature)"))
+    """Publish each key's maximum per minute as text whenever a batch touches it, not waiting for its end."""
+    maxima = minute_maxima(TELEMETRY.stream(spark, source, run.files_per_batch), floor, grace_seconds)
+    as_text = maxima.select("record_key", "window_start", F.col("max_temperature").cast("string"))
     return publish_changes(as_text, state, run, topic=maxima_topic(spark, output))
 
 
@@ -55,37 +66,48 @@ def max_temperature_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return maxima_topic(spark, work / MAXIMA_TOPIC).last_published()
 
 
+def replay_minute_maxima(
+    telemetry: DataFrame, floor: int | None = MAXIMA_FLOOR, grace_seconds: int = MAXIMA_GRACE
+) -> DataFrame:
+    """`minute_maxima` without the readings that came after their minute's grace, which are counted."""
+    readings = keyed_readings(telemetry)
+    judged = flag_late(readings.distinct(), MINUTE, clock=readings, late=grace_seconds)
+    return judged.groupBy("record_key", floor_time("log_time", MINUTE).alias("window_start")).agg(
+        F.max(F.when(~F.col("late"), F.greatest("temperature", F.lit(floor)))).alias("max_temperature"),
+        F.count_if(~F.col("late")).alias("accepted"),
+        F.count_if("late").alias("expired"),
+    )
+
+
 @query
 def max_temperature_grace_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maxima of a run that took the log record by record, with the readings accepted and expired."""
-    readings = TELEMETRY.load(spark, data_dir).where(IS_KEYED_READING)
-    once = records(readings, "record_key", "log_time", "temperature")
-    judged = flag_late(once, MINUTE, clock=readings, late=MAXIMA_GRACE)
-    return judged.groupBy("record_key", floor_time("log_time", MINUTE).alias("window_start")).agg(
-        F.expr("max(greatest(temperature, 0)) FILTER (WHERE NOT late) AS max_temperature"),
-        F.expr("count_if(NOT late) AS accepted"),
-        F.expr("count_if(late) AS expired"),
-    )
+    return replay_minute_maxima(TELEMETRY.load(spark, data_dir))
 
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = "record_key string, first_time timestamp, last_time timestamp, readings bigint, max_temperature int"
+    schema = """record_key string, first_time timestamp, last_time timestamp, readings bigint,
+        max_temperature int"""
     return KeyedTable(spark, path, schema, ["record_key", "first_time"])
 
 
 @job
 def keep_activity_sessions(
-    spark: SparkSession, source: str, output: str, state: str, gap_seconds: int = SESSION_GAP, run: Run = BACKLOG
+    spark: SparkSession,
+    source: str,
+    output: str,
+    state: str,
+    gap_seconds: int = SESSION_GAP,
+    run: Run = BACKLOG,
 ) -> Report:
     """Keep a table of each key's sessions, open ones included. A late reading may unite two of them."""
-    table = session_table(spark, output)
-    readings = TELEMETRY.stream(spark, source, run.files_per_batch).where(IS_KEYED_READING)
-    events = readings.selectExpr("record_key", "log_time", "1L AS readings", "temperature AS max_temperature")
+    table, merges = session_table(spark, output), {"readings": F.sum, "max_temperature": F.max}
 
     def extend(batch: DataFrame, load: str) -> Report:
-        written = extend_sessions(table, batch, load, "record_key", gap_seconds, readings="sum", max_temperature="max")
-        return {"written": written}
+        return {"written": extend_sessions(table, batch, load, "record_key", gap_seconds, **merges)}
 
+    readings = keyed_readings(TELEMETRY.stream(spark, source, run.files_per_batch))
+    events = readings.selectExpr("record_key", "log_time", "1L AS readings", "temperature AS max_temperature")
     return for_each_batch(events, extend, state, run)
 
 

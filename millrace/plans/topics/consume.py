@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.messages import header_text
 from millrace.plans.catalog import job, query
-from millrace.plans.schemas.readers import TELEMETRY_TOPIC
-from millrace.sinks.folders import read_folder
-from millrace.sources.broker import connection_options, is_broker, stream_messages, to_broker_columns
-from millrace.sources.datasets import MESSAGES, POSITION
+from millrace.sinks.folders import read_output
+from millrace.sinks.topics import producer_options, to_broker_columns
+from millrace.sources.broker import is_broker, stream_messages
+from millrace.sources.datasets import MESSAGES, POSITION, TELEMETRY_TOPIC
 from millrace.storage import scratch
 from millrace.streaming.runner import BACKLOG, Report, Run, append_stream, counted, run_stream
 
@@ -26,10 +26,10 @@ def describe_messages(messages: DataFrame) -> DataFrame:
     return messages.select(
         "topic",
         *POSITION,
-        F.expr("unix_millis(log_time) AS log_ms"),
+        F.unix_millis("log_time").alias("log_ms"),
         "record_key",
-        F.expr("hex(payload) AS payload_hex"),
-        F.expr("coalesce(array_size(headers), 0) AS header_count"),
+        F.hex("payload").alias("payload_hex"),
+        F.zeroifnull(F.array_size("headers")).alias("header_count"),
         header_text("headers", "client").alias("client"),
     )
 
@@ -57,7 +57,7 @@ def topic_dump_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered message of every topic, with its position, time and client header."""
     work = scratch(spark)
     consume_topics(spark, MESSAGES.path(data_dir), work.path, work / "state")
-    return read_folder(spark, work / DEFAULT_GROUP, DESCRIBED_MESSAGES)
+    return read_output(spark, work / DEFAULT_GROUP, DESCRIBED_MESSAGES)
 
 
 @query
@@ -65,7 +65,7 @@ def timed_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a consumer gets that follows the telemetry topic for a second and then finishes its batch."""
     work, run = scratch(spark), Run(interval=1, seconds=1)
     consume_topics(spark, MESSAGES.path(data_dir), work.path, work / "state", [TELEMETRY_TOPIC], run=run)
-    return read_folder(spark, work / DEFAULT_GROUP, DESCRIBED_MESSAGES)
+    return read_output(spark, work / DEFAULT_GROUP, DESCRIBED_MESSAGES)
 
 
 @job
@@ -76,5 +76,5 @@ def relay_messages(
     messages = counted(stream_messages(spark, source, topics, run.files_per_batch), "relayed")
     if not is_broker(output):
         return append_stream(messages, output, state, run)
-    writer = to_broker_columns(messages).writeStream.format("kafka").options(**connection_options(output))
-    return run_stream(spark, writer.option("kafka.acks", "all"), state, run)
+    writer = to_broker_columns(messages).writeStream.format("kafka").options(**producer_options(output))
+    return run_stream(spark, writer, state, run)

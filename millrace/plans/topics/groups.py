@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.frames import materialize
 from millrace.operators.changelog import records
 from millrace.operators.skew import lookup_join
 from millrace.plans.catalog import job, query
@@ -18,12 +19,17 @@ from millrace.sources.datasets import GROUP_COMMITS, MESSAGES, POSITION
 from millrace.storage import scratch
 from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch
 
-ASSIGNMENT = ("group_name", "topic", "log_partition")
+PARTITION = ["topic", "log_partition"]
+ASSIGNMENT = ["group_name", *PARTITION]
+
+# Lag is added up from blocks of 2 ** 12 offsets.
+_BLOCK_BITS = 12
 
 
 def positions(commits: DataFrame) -> DataFrame:
     """next_offset of each group in each partition for which it has a commit."""
-    return commits.groupBy(*ASSIGNMENT).agg(F.expr("max_by(next_offset, struct(commit_id, committed_at)) AS next_offset"))
+    latest = F.max_by("next_offset", F.struct("commit_id", "committed_at"))
+    return commits.groupBy(*ASSIGNMENT).agg(latest.alias("next_offset"))
 
 
 def subscriptions(commits: DataFrame) -> DataFrame:
@@ -38,11 +44,10 @@ def unread(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def _commits_after(delivered: DataFrame, earlier: DataFrame) -> DataFrame:
-    """A commit just past the last delivered offset of each partition, numbered on from the earlier ones."""
-    progress = delivered.groupBy(*ASSIGNMENT).agg(F.expr("max(log_offset) + 1 AS next_offset"))
-    # One row per group and partition is left, few enough to be numbered by one task.
+    """A commit just past the last delivered offset of each partition, numbered above the earlier ones."""
+    progress = delivered.groupBy(*ASSIGNMENT).agg((F.max("log_offset") + 1).alias("next_offset"))
     commit_id = earlier.agg(F.max("commit_id")).scalar() + 1 + F.monotonically_increasing_id()
-    return progress.coalesce(1).withColumns({"commit_id": commit_id, "committed_at": F.current_timestamp()})
+    return progress.withColumns({"commit_id": commit_id, "committed_at": F.current_timestamp()})
 
 
 def delivery_folder(spark: SparkSession, path: str) -> LoadFolder:
@@ -50,7 +55,9 @@ def delivery_folder(spark: SparkSession, path: str) -> LoadFolder:
 
 
 @job
-def deliver_to_groups(spark: SparkSession, source: str, commits: str, output: str, state: str, run: Run = BACKLOG) -> Report:
+def deliver_to_groups(
+    spark: SparkSession, source: str, commits: str, output: str, state: str, run: Run = BACKLOG
+) -> Report:
     """Deliver to every group the records from its position on, each once, and then commit its progress.
 
     `commits` holds the commits made elsewhere and is only read. The job's own go to `commits` under `state`,
@@ -60,30 +67,53 @@ def deliver_to_groups(spark: SparkSession, source: str, commits: str, output: st
     own_commits = LoadFolder(spark, f"{state}/commits", GROUP_COMMITS.schema)
 
     def deliver(batch: DataFrame, load: str) -> Report:
-        known = GROUP_COMMITS.read(spark, commits).unionByName(own_commits.read(), allowMissingColumns=True)
+        known = GROUP_COMMITS.read(spark, commits).unionByName(own_commits.read())
         delivered = deliveries.append(unread(batch.distinct(), known), load)
-        return {"delivered": delivered, "commits": own_commits.append(_commits_after(deliveries.read(load), known), load)}
+        committed = own_commits.append(_commits_after(deliveries.read(load), known), load)
+        return {"delivered": delivered, "commits": committed}
 
-    return for_each_batch(stream_messages(spark, source, files_per_batch=run.files_per_batch), deliver, state, run)
+    messages = stream_messages(spark, source, files_per_batch=run.files_per_batch)
+    return for_each_batch(messages, deliver, state, run)
 
 
 @query
 def consumer_group_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that each consumer group receives when it goes on from its committed offsets."""
-    work = scratch(spark)
-    deliver_to_groups(spark, MESSAGES.path(data_dir), GROUP_COMMITS.path(data_dir), work / "delivered", work / "state")
+    work, source, commits = scratch(spark), MESSAGES.path(data_dir), GROUP_COMMITS.path(data_dir)
+    deliver_to_groups(spark, source, commits, work / "delivered", work / "state")
     delivered = delivery_folder(spark, work / "delivered").read()
     return delivered.select("group_name", "topic", *POSITION, "record_key", "log_time")
 
 
+def _stretches(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Runs of records that no group's position divides, with their last offset and their oldest time.
+
+    A block of offsets is one run unless a position lies in it. So records are not copied for every group.
+    """
+    marks = positions(commits).select(*PARTITION, F.shiftright("next_offset", _BLOCK_BITS).alias("block"))
+    divided = marks.distinct().withColumn("divided", F.lit(True))
+    once = records(messages, "topic", "log_time").withColumn("block", F.shiftright("log_offset", _BLOCK_BITS))
+    blocks = lookup_join(once, divided, [*PARTITION, "block"], "left")
+    single_record = F.when(F.col("divided"), F.col("log_offset")).alias("single_record")
+    return blocks.groupBy(*PARTITION, "block", single_record).agg(
+        F.count("*").alias("records"),
+        F.max("log_offset").alias("log_offset"),
+        F.min("log_time").alias("log_time"),
+    )
+
+
+def group_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per group and partition: position, end of the log, and the number and oldest time of unread records."""
+    stretches = materialize(_stretches(messages, commits))
+    ends = stretches.groupBy(*PARTITION).agg((F.max("log_offset") + 1).alias("end_offset"))
+    backlog = unread(stretches, commits).groupBy(*ASSIGNMENT)
+    lags = backlog.agg(F.sum("records").alias("lag_records"), F.min("log_time").alias("oldest_unread"))
+    assigned = subscriptions(commits).join(ends, "topic").join(positions(commits), ASSIGNMENT, "full")
+    behind = assigned.join(lags, ASSIGNMENT, "left").fillna({"lag_records": 0})
+    return behind.select(*ASSIGNMENT, "next_offset", "end_offset", "lag_records", "oldest_unread")
+
+
 @query
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per group and partition: position, end of the log, and the number and oldest time of unread records."""
-    messages, commits = MESSAGES.load(spark, data_dir), GROUP_COMMITS.load(spark, data_dir)
-    ends = messages.groupBy("topic", "log_partition").agg(F.expr("max(log_offset) + 1 AS end_offset"))
-    backlog = unread(records(messages, "topic", "log_time"), commits).groupBy(*ASSIGNMENT)
-    lags = backlog.agg(F.expr("count(*) AS waiting"), F.expr("min(log_time) AS oldest_unread"))
-    assigned = subscriptions(commits).join(ends, "topic").join(positions(commits), list(ASSIGNMENT), "full")
-    return assigned.join(lags, list(ASSIGNMENT), "left").selectExpr(
-        *ASSIGNMENT, "next_offset", "end_offset", "coalesce(waiting, 0) AS lag_records", "oldest_unread"
-    )
+    """How far each consumer group is behind in every partition of its topics."""
+    return group_lag(MESSAGES.load(spark, data_dir), GROUP_COMMITS.load(spark, data_dir))

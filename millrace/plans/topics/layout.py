@@ -6,20 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.hashing import key_hash
-from millrace.functions.numbers import total
+from millrace.functions.numbers import only_if, total
 from millrace.functions.times import utc_date
 from millrace.operators.changelog import latest_per_key, not_yet_stored
-from millrace.operators.ordered import OrderedGroups, running_sum
-from millrace.operators.transforms import route_topic, table_name_column
+from millrace.operators.ordered import OrderedGroups, row_number
+from millrace.operators.transforms import routed_topic, table_name_column
 from millrace.plans.catalog import job, query
-from millrace.sinks.folders import read_folder, write_rows
-from millrace.sources.broker import stream_messages
+from millrace.plans.sales.export import EXPORT_TOPIC, SOURCE_TOPIC
+from millrace.plans.users.tables import TYPED_TABLE_TEMPLATE
+from millrace.sinks.folders import read_output
+from millrace.sources.broker import read_messages, stream_messages
 from millrace.sources.datasets import MESSAGES, POSITION
-from millrace.storage import scratch
+from millrace.storage import scratch, write_rows
 from millrace.streaming.runner import BACKLOG, Report, Run, append_stream, counted, for_each_batch
 
+HASHED_MESSAGES = f"{MESSAGES.schema}, key_hash int, new_partition int"
+DEALT_MESSAGES = f"{MESSAGES.schema}, new_partition int, new_offset bigint"
+ROUTED_MESSAGES = f"table_name string, routed_topic string, {MESSAGES.schema}"
 ARCHIVED_MESSAGES = f"{MESSAGES.schema}, log_date date"
 
+_BY_PARTITION = ("topic", "new_partition")
+_BY_DAY = ("topic", "log_date")
+
 
 @job
 def compact_topics(spark: SparkSession, source: str, output: str) -> Report:
@@ -27,10 +35,9 @@ def compact_topics(spark: SparkSession, source: str, output: str) -> Report:
 
     Delete markers survive, so that readers still learn of the delete. Messages without a key do not.
     """
-    messages = MESSAGES.read(spark, source)
-    keyed = messages.where("record_key IS NOT NULL")
+    keyed = read_messages(spark, source).where("record_key IS NOT NULL")
     survivors = latest_per_key(keyed, ["topic", "log_partition", "record_key"], ["log_offset"])
-    return {"kept": write_rows(survivors.select(*messages.columns), output)}
+    return {"kept": write_rows(survivors.select(*keyed.columns), output)}
 
 
 @query
@@ -38,9 +45,9 @@ def topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that survive compaction."""
     output = scratch(spark).path
     compact_topics(spark, MESSAGES.path(data_dir), output)
-    return MESSAGES.read(spark, output).selectExpr(
-        "topic", "log_partition", "record_key", "log_offset", "log_time", "hex(payload) AS payload_hex"
-    )
+    payload_hex = F.hex("payload").alias("payload_hex")
+    compacted = read_output(spark, output, MESSAGES.schema)
+    return compacted.select("topic", "log_partition", "record_key", "log_offset", "log_time", payload_hex)
 
 
 @job
@@ -49,9 +56,9 @@ def place_by_key(spark: SparkSession, source: str, output: str, partitions: int
 
     Records without a key are spread by their old position, which a retried task repeats.
     """
-    hashed = MESSAGES.read(spark, source).distinct().withColumn("key_hash", key_hash("record_key"))
-    placed = hashed.selectExpr("*", f"pmod(coalesce(key_hash, hash(log_partition, log_offset)), {partitions}) AS new_partition")
-    return {"placed": write_rows(placed, output, ["topic", "new_partition"])}
+    hashed = read_messages(spark, source).distinct().withColumn("key_hash", key_hash("record_key"))
+    new_partition = F.pmod(F.coalesce("key_hash", F.hash(*POSITION)), partitions)
+    return {"placed": write_rows(hashed.withColumn("new_partition", new_partition), output, _BY_PARTITION)}
 
 
 @query
@@ -59,21 +66,23 @@ def key_hash_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's key hash and its place among six partitions; both null where any partition would do."""
     output = scratch(spark).path
     place_by_key(spark, MESSAGES.path(data_dir), output)
-    placed = read_folder(spark, output, f"{MESSAGES.schema}, key_hash int, new_partition int", ["topic"])
-    return placed.selectExpr(
-        "topic", *POSITION, "record_key", "key_hash", "IF(record_key IS NULL, NULL, new_partition) AS new_partition"
-    )
+    new_partition = only_if("new_partition", F.isnotnull("record_key")).alias("new_partition")
+    placed = read_output(spark, output, HASHED_MESSAGES, _BY_PARTITION)
+    return placed.select("topic", *POSITION, "record_key", "key_hash", new_partition)
 
 
 @job
 def place_in_turn(spark: SparkSession, source: str, output: str, partitions: int = 3) -> Report:
     """Deal each topic's records over new partitions in order of time, and give them offsets without gaps."""
-    messages = MESSAGES.read(spark, source)
+    messages = read_messages(spark, source)
     by_time = OrderedGroups(messages, ["topic"], ["log_time", *POSITION])
-    placed = by_time.scan(messages.distinct(), turn=running_sum("1L")).selectExpr(
-        *messages.columns, f"int((turn - 1) % {partitions}) AS new_partition", f"(turn - 1) div {partitions} AS new_offset"
+    turn = F.col("number") - 1
+    placed = by_time.scan(messages.distinct(), number=row_number()).select(
+        *messages.columns,
+        (turn % partitions).cast("int").alias("new_partition"),
+        F.floor(turn / partitions).alias("new_offset"),
     )
-    return {"placed": write_rows(placed, output, ["topic", "new_partition"])}
+    return {"placed": write_rows(placed, output, _BY_PARTITION)}
 
 
 @query
@@ -81,8 +90,8 @@ def round_robin_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's partition and offset after its topic has been dealt evenly over three partitions."""
     output = scratch(spark).path
     place_in_turn(spark, MESSAGES.path(data_dir), output)
-    schema = "topic string, log_partition int, log_offset bigint, new_partition int, new_offset bigint"
-    return read_folder(spark, output, schema, ["topic"])
+    placed = read_output(spark, output, DEALT_MESSAGES, _BY_PARTITION)
+    return placed.select("topic", *POSITION, "new_partition", "new_offset")
 
 
 @job
@@ -91,19 +100,16 @@ def route_to_tables(
     source: str,
     output: str,
     state: str,
-    pattern: str = "mysql-sales_transactions",
-    replacement: str = "sales-transactions",
-    name_template: str = "${topic}_v2",
+    pattern: str = SOURCE_TOPIC,
+    replacement: str = EXPORT_TOPIC,
+    name_template: str = TYPED_TABLE_TEMPLATE,
     run: Run = BACKLOG,
 ) -> Report:
     """Rename the topics that match a pattern, and write each message unchanged to its topic's table folder."""
-    messages = stream_messages(spark, source, files_per_batch=run.files_per_batch)
-    routed = route_topic(messages.withColumn("source_topic", F.col("topic")), pattern, replacement)
-    named = routed.select(
-        table_name_column(name_template, "topic").alias("table_name"),
-        F.expr("topic AS routed_topic"),
-        F.expr("source_topic AS topic"),
-        *messages.drop("topic").columns,
+    named = (
+        stream_messages(spark, source, files_per_batch=run.files_per_batch)
+        .withColumn("routed_topic", routed_topic("topic", pattern, replacement))
+        .withColumn("table_name", table_name_column(name_template, "routed_topic"))
     )
     return append_stream(counted(named, "routed"), output, state, run, partition_by=["table_name"])
 
@@ -113,12 +119,13 @@ def topic_routing_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered message with the topic that it was routed to and the table that holds it."""
     work = scratch(spark)
     route_to_tables(spark, MESSAGES.path(data_dir), work / "tables", work / "state")
-    tables = read_folder(spark, work / "tables", f"table_name string, routed_topic string, {MESSAGES.schema}")
-    return tables.selectExpr("table_name", "routed_topic", "topic", *POSITION, "record_key", "length(payload) AS payload_bytes")
+    payload_bytes = F.length("payload").alias("payload_bytes")
+    tables = read_output(spark, work / "tables", ROUTED_MESSAGES)
+    return tables.select("table_name", "routed_topic", "topic", *POSITION, "record_key", payload_bytes)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return read_folder(spark, path, ARCHIVED_MESSAGES, ["topic"])
+    return read_output(spark, path, ARCHIVED_MESSAGES, _BY_DAY)
 
 
 @job
@@ -130,20 +137,22 @@ def archive_topics(spark: SparkSession, source: str, output: str, state: str, ru
     """
 
     def store(batch: DataFrame, load: str) -> Report:
-        new = not_yet_stored(batch.distinct(), read_archive(spark, output), ["topic", *POSITION], along="log_date")
-        return {"archived": write_rows(new, output, ["topic", "log_date"], mode="append")}
+        archive = read_archive(spark, output)
+        new = not_yet_stored(batch.distinct(), archive, ["topic", *POSITION], along="log_date")
+        return {"archived": write_rows(new, output, _BY_DAY, mode="append")}
 
     messages = stream_messages(spark, source, files_per_batch=run.files_per_batch)
     return for_each_batch(messages.withColumn("log_date", utc_date("log_time")), store, state, run)
 
 
 def archive_manifest(archive: DataFrame) -> DataFrame:
-    return archive.groupBy("topic", "log_date", "log_partition").agg(
-        F.expr("count(*) AS records"),
-        F.expr("min(log_offset) AS first_offset"),
-        F.expr("max(log_offset) AS last_offset"),
-        total("length(payload)").alias("payload_bytes"),
-        total("array_size(headers)").alias("header_count"),
+    """What an archive holds per topic, day and partition."""
+    return archive.groupBy(*_BY_DAY, "log_partition").agg(
+        F.count("*").alias("records"),
+        F.min("log_offset").alias("first_offset"),
+        F.max("log_offset").alias("last_offset"),
+        total(F.length("payload")).alias("payload_bytes"),
+        total(F.array_size("headers")).alias("header_count"),
     )
 
 

@@ -1,25 +1,28 @@
-"""Producers: keyed text lines, JSON messages and Avro messages, written to folders that stand for topics."""
+"""Producers of keyed text lines, JSON messages and Avro messages.
+
+Naming a `load` makes a run safe to repeat on a folder. A broker knows no loads and takes it again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.frames import cached, measured
 from millrace.functions.hashing import key_hash
-from millrace.functions.messages import framed_schema_id, headers_of, split_keyed_line
-from millrace.operators.ordered import OrderedGroups, running_sum
+from millrace.functions.messages import framed_schema_id, split_keyed_line
+from millrace.operators.ordered import OrderedGroups, row_number
 from millrace.operators.serde import encode_messages
 from millrace.operators.skew import lookup_join
 from millrace.plans.catalog import job, query
-from millrace.plans.schemas.readers import TELEMETRY_TOPIC
-from millrace.sinks.folders import LoadFolder, new_load, quarantine_folder, read_folder
-from millrace.sources.datasets import CONSOLE_LINES, HEADERS, SCHEMA_VERSIONS, TELEMETRY
+from millrace.sinks.folders import LoadFolder, Quarantine, accepted, load_name, read_output
+from millrace.sinks.topics import SENT_MESSAGES, addressed, open_topic
+from millrace.sources.datasets import CONSOLE_LINES, SCHEMA_VERSIONS, TELEMETRY, TELEMETRY_TOPIC
 from millrace.sources.registry import SUBJECT_SUFFIX, registered_schemas
-from millrace.storage import cached, materialize, scratch
+from millrace.storage import scratch
 from millrace.streaming.runner import Report
 
 LINE_RECORDS = "line_id bigint, record_key string, record_value string, log_partition int, log_offset bigint"
-PRODUCED_MESSAGES = f"topic string, record_key string, log_time timestamp, payload binary, {HEADERS}"
 
 # The exact text of a JSON reading, and the client names that consumers know the two producers by.
 JSON_READING = '{"id":%s, "temperature":%s}'
@@ -29,6 +32,16 @@ AVRO_CLIENT = "python"
 _IS_COMPLETE = "id IS NOT NULL AND temperature IS NOT NULL"
 
 
+def with_positions(lines: DataFrame, log: DataFrame, partitions: int) -> DataFrame:
+    """Keyed lines placed by the hash of their key, with offsets that go on from the ends of `log`."""
+    placed = lines.withColumn("log_partition", key_hash("record_key") % partitions)
+    numbered = OrderedGroups(placed, ["log_partition"], ["line_id"]).scan(placed, number=row_number())
+    ends = log.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("end_offset"))
+    continued = lookup_join(numbered, measured(ends), ["log_partition"], "left")
+    offset = F.zeroifnull("end_offset") + F.col("number") - 1
+    return continued.select(*placed.columns, offset.alias("log_offset"))
+
+
 @job
 def produce_lines(
     spark: SparkSession,
@@ -40,25 +53,17 @@ def produce_lines(
     partitions: int = 3,
     load: str | None = None,
 ) -> Report:
-    """Append lines of the form key,value to a topic's folder in `topics`, placed by the hash of their key.
-
-    Offsets follow the order of the lines and go on from the partition's end. Naming the `load` makes it safe
-    to repeat.
-    """
+    """Append lines of the form key,value to a topic's folder in `topics`, and quarantine the others."""
     if not separator or partitions < 1:
         raise ValueError("a separator and at least one partition are needed")
-    load, log = load or new_load(), LoadFolder(spark, f"{topics}/{topic}", LINE_RECORDS)
+    load, log = load_name(load), LoadFolder(spark, f"{topics}/{topic}", LINE_RECORDS)
     key, value = split_keyed_line("line_text", separator)
-    lines = CONSOLE_LINES.read(spark, source).withColumns({"record_key": key, "record_value": value})
-
-    placed = lines.where("record_key IS NOT NULL").withColumn("log_partition", key_hash("record_key") % partitions)
-    numbered = OrderedGroups(placed, ["log_partition"], ["line_id"]).scan(placed, line_no=running_sum("1L"))
-    ends = log.read().groupBy("log_partition").agg(F.expr("max(log_offset) AS last_offset"))
-    continued = lookup_join(numbered, materialize(ends) if log.loads() else ends, ["log_partition"], "left")
-    unkeyed = lines.where("record_key IS NULL").withColumn("reason", F.lit("no_separator"))
+    lines = CONSOLE_LINES.read(spark, source).withColumns(
+        {"record_key": key, "record_value": value, "reason": F.when(key.isNull(), "no_separator")}
+    )
     return {
-        "delivered": log.append(continued.selectExpr("*", "coalesce(last_offset, -1) + line_no AS log_offset"), load),
-        "refused": quarantine_folder(spark, quarantine, CONSOLE_LINES.schema).append(unkeyed, load),
+        "delivered": log.append(with_positions(accepted(lines), log.read(), partitions), load),
+        "refused": Quarantine(spark, quarantine, CONSOLE_LINES.schema).take(lines, load),
     }
 
 
@@ -67,12 +72,11 @@ def console_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """A three-partition topic, read from its beginning, after the console lines have been produced to it."""
     work = scratch(spark)
     produce_lines(spark, CONSOLE_LINES.path(data_dir), work.path, work / "quarantine")
-    return read_folder(spark, work / TELEMETRY_TOPIC, LINE_RECORDS)
+    return read_output(spark, work / TELEMETRY_TOPIC, LINE_RECORDS)
 
 
-def _addressed(readings: DataFrame, topic: str, client: str) -> DataFrame:
-    """Readings with what makes them messages besides the payload. The key is the device's id."""
-    return readings.withColumns({"topic": F.lit(topic), "record_key": F.expr("string(id)"), "headers": headers_of(client=client)})
+def _keyed_by_device(readings: DataFrame, topic: str, client: str) -> DataFrame:
+    return addressed(readings, topic, client=client).withColumn("record_key", F.col("id").cast("string"))
 
 
 @job
@@ -84,25 +88,29 @@ def produce_json_readings(
     client: str = JSON_CLIENT,
     load: str | None = None,
 ) -> Report:
-    """Publish the readings that have an id and a temperature as JSON messages, and refuse the others."""
-    load, log = load or new_load(), LoadFolder(spark, f"{topics}/{topic}", PRODUCED_MESSAGES)
+    """Publish the readings that have an id and a temperature as JSON messages, and refuse the others.
+
+    `topics` is a broker or a folder of topics.
+    """
+    load, log = load_name(load), open_topic(spark, topics, topic)
     if load in log:
         return {"delivered": 0, "refused": 0}
     offered = Observation()
     readings = TELEMETRY.read(spark, source).select("id", "temperature", "log_time")
-    complete = readings.observe(offered, F.expr("count(*) AS rows")).where(_IS_COMPLETE)
-    opening, middle, closing = (F.lit(part) for part in JSON_READING.split("%s"))
-    payload = F.concat(opening, F.expr("string(id)"), middle, F.expr("string(temperature)"), closing).cast("binary")
-    delivered = log.append(_addressed(complete, topic, client).withColumn("payload", payload), load)
+    complete = readings.observe(offered, F.count("*").alias("rows")).where(_IS_COMPLETE)
+    # Joining the pieces is several times faster than `format_string`.
+    opening, middle, closing = map(F.lit, JSON_READING.split("%s"))
+    payload = F.concat_ws("", opening, "id", middle, "temperature", closing).cast("binary")
+    delivered = log.append(_keyed_by_device(complete, topic, client).withColumn("payload", payload), load)
     return {"delivered": delivered, "refused": offered.get["rows"] - delivered}
 
 
 @query
 def json_telemetry_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON messages that the readings become, with value and client header shown as text."""
-    work = scratch(spark)
-    produce_json_readings(spark, TELEMETRY.path(data_dir), work.path)
-    return read_folder(spark, work / TELEMETRY_TOPIC, PRODUCED_MESSAGES).selectExpr(
+    topics = scratch(spark)
+    produce_json_readings(spark, TELEMETRY.path(data_dir), topics.path)
+    return read_output(spark, topics / TELEMETRY_TOPIC, SENT_MESSAGES).selectExpr(
         "topic",
         "record_key",
         "string(payload) AS record_value",
@@ -123,25 +131,34 @@ def produce_avro_readings(
     client: str = AVRO_CLIENT,
     load: str | None = None,
 ) -> Report:
-    """Publish each reading as Avro under the registered schema of its version. No schema is registered."""
-    load, log = load or new_load(), LoadFolder(spark, f"{topics}/{topic}", PRODUCED_MESSAGES)
-    readings = TELEMETRY.read(spark, source)
-    writers = registered_schemas(spark, registry).where(F.col("subject") == topic + SUBJECT_SUFFIX)
-    writers = writers.withColumnRenamed("version_no", "schema_version")
-    encoded = encode_messages(readings, writers, ["schema_version"], F.struct("id", "temperature", "humidity", "read_at"))
-    with cached(encoded.withColumn("reason", F.expr(f"IF({_IS_COMPLETE}, reason, 'missing_field')"))) as judged:
-        rejects = quarantine_folder(spark, quarantine, TELEMETRY.schema)
+    """Publish each reading as Avro under the registered schema of its version. No schema is registered.
+
+    `topics` is a broker or a folder of topics.
+    """
+    load, log = load_name(load), open_topic(spark, topics, topic)
+    schemas = registered_schemas(spark, registry).where(F.col("subject") == topic + SUBJECT_SUFFIX)
+    encoded = encode_messages(
+        TELEMETRY.read(spark, source),
+        writers=schemas.withColumnRenamed("version_no", "schema_version"),
+        on=["schema_version"],
+        record=F.struct("id", "temperature", "humidity", "read_at"),
+    )
+    reason = F.when(F.expr(_IS_COMPLETE), F.col("reason")).otherwise("missing_field")
+    with cached(encoded.withColumn("reason", reason)) as judged:
         return {
-            "delivered": log.append(_addressed(judged.where("reason IS NULL"), topic, client), load),
-            "refused": rejects.append(judged.where("reason IS NOT NULL"), load),
+            "delivered": log.append(_keyed_by_device(accepted(judged), topic, client), load),
+            "refused": Quarantine(spark, quarantine, TELEMETRY.schema).take(judged, load),
         }
 
 
 @query
 def avro_telemetry_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The framed Avro messages that the readings become, with their payload in hexadecimal."""
-    work = scratch(spark)
-    produce_avro_readings(spark, TELEMETRY.path(data_dir), SCHEMA_VERSIONS.path(data_dir), work.path, work / "quarantine")
-    return read_folder(spark, work / TELEMETRY_TOPIC, PRODUCED_MESSAGES).select(
-        "record_key", "log_time", framed_schema_id("payload").alias("schema_id"), F.expr("hex(payload) AS payload_hex")
+    work, source, registry = scratch(spark), TELEMETRY.path(data_dir), SCHEMA_VERSIONS.path(data_dir)
+    produce_avro_readings(spark, source, registry, work.path, work / "quarantine")
+    return read_output(spark, work / TELEMETRY_TOPIC, SENT_MESSAGES).select(
+        "record_key",
+        "log_time",
+        framed_schema_id("payload").alias("schema_id"),
+        F.hex("payload").alias("payload_hex"),
     )

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import total
+from millrace.frames import measured
+from millrace.functions.numbers import only_if, total
 from millrace.operators.changelog import records
+from millrace.operators.ranking import top_per_group
+from millrace.operators.skew import lookup_join
 from millrace.plans.catalog import job, query
 from millrace.sinks.keyed import KeyedTable
 from millrace.sources.broker import stream_messages
-from millrace.sources.datasets import MESSAGES, POSITION, SCHEMA_VERSIONS
+from millrace.sources.datasets import LOG_ORDER, MESSAGES, POSITION, SCHEMA_VERSIONS
 from millrace.sources.registry import latest_versions, registered_schemas, subject_of
 from millrace.storage import scratch
 from millrace.streaming.changes import publish_changes
@@ -22,51 +25,77 @@ HOT_SHARE = 0.015
 CANDIDATE_KEYS = 100
 TRACKED_KEYS = 3000
 
+# The start of a topic is located in blocks of 2 ** 10 offsets.
+_BLOCK_BITS = 10
+
+
+def first_records(messages: DataFrame, count: int = 5) -> DataFrame:
+    """The first `count` records of every topic in log order, with their `place`.
+
+    They lie in the topic's first `count` blocks of offsets that hold anything. Two narrow columns tell which
+    those are, so no other message is sorted or shuffled.
+    """
+    blocked = messages.withColumn("block", F.shiftright("log_offset", _BLOCK_BITS))
+    blocks = top_per_group(blocked.select("topic", "block").distinct(), ["topic"], ["block"], count)
+    early = lookup_join(blocked.drop("headers"), measured(blocks), ["topic", "block"], "left_semi")
+    return top_per_group(records(early, "topic", "record_key", "payload"), ["topic"], LOG_ORDER, count)
+
 
 @query
 def first_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five records of every topic."""
-    # Repeated rows share a dense rank, and Spark applies its limit in every task. So only a few rows per
-    # task are shuffled, and copies are removed among those.
-    place = "dense_rank() OVER (PARTITION BY topic ORDER BY log_offset, log_partition) AS place"
-    ranked = MESSAGES.load(spark, data_dir).selectExpr("topic", place, *POSITION, "record_key", "payload")
-    return ranked.where("place <= 5").distinct().withColumn("payload_hex", F.hex("payload")).drop("payload")
+    first = first_records(MESSAGES.load(spark, data_dir))
+    return first.select("topic", "place", *POSITION, "record_key", F.hex("payload").alias("payload_hex"))
+
+
+def describe_topics(messages: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Every topic with its size and time range, and its latest schema's version and fields if it has one."""
+    once = records(messages, "topic", "log_time", F.isnull("payload").alias("is_delete"))
+    topics = once.groupBy("topic").agg(
+        F.count_distinct("log_partition").cast("int").alias("partition_count"),
+        F.count("*").alias("records"),
+        F.count_if("is_delete").alias("delete_markers"),
+        F.min("log_time").alias("first_time"),
+        F.max("log_time").alias("last_time"),
+    )
+    latest = latest_versions(schemas).select(
+        "subject",
+        F.col("version_no").alias("latest_version"),
+        F.array_join("fields.name", ",").alias("field_names"),
+    )
+    return topics.join(latest, F.col("subject") == subject_of("topic"), "left").drop("subject")
 
 
 @query
 def topic_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic with its size, its time range and the fields of its latest schema."""
-    messages = records(MESSAGES.load(spark, data_dir), "topic", "log_time", F.expr("payload IS NULL AS deleted"))
-    topics = messages.groupBy("topic").agg(
-        F.expr("int(count(DISTINCT log_partition)) AS partition_count"),
-        F.expr("count(*) AS records"),
-        F.expr("count_if(deleted) AS delete_markers"),
-        F.expr("min(log_time) AS first_time"),
-        F.expr("max(log_time) AS last_time"),
-    )
-    latest = latest_versions(registered_schemas(spark, SCHEMA_VERSIONS.path(data_dir)))
-    described = topics.join(latest, F.col("subject") == subject_of("topic"), "left")
-    return described.selectExpr(*topics.columns, "version_no AS latest_version", "array_join(fields.name, ',') AS field_names")
+    schemas = registered_schemas(spark, SCHEMA_VERSIONS.path(data_dir))
+    return describe_topics(MESSAGES.load(spark, data_dir), schemas)
 
 
-@query
-def partition_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_loads(messages: DataFrame) -> DataFrame:
     """Per partition: its share of the topic, its bytes and keys, and the key with the most records."""
-    messages = records(MESSAGES.load(spark, data_dir), "topic", "record_key", F.expr("length(payload) AS size"))
-    keys = messages.groupBy("topic", "log_partition", "record_key").agg(F.expr("count(*) AS uses"), total("size").alias("bytes"))
-    partitions = keys.groupBy("topic", "log_partition").agg(
-        F.expr("sum(uses) AS records"),
-        F.expr("sum(bytes) AS payload_bytes"),
-        F.expr("count(record_key) AS distinct_keys"),
-        F.expr("min_by(record_key, struct(-uses, record_key)) FILTER (WHERE record_key IS NOT NULL) AS top_key"),
-        F.expr("max(IF(record_key IS NULL, 0, uses)) AS top_key_records"),
+    once = records(messages, "topic", "record_key", F.length("payload").alias("size"))
+    keys = once.groupBy("topic", "log_partition", "record_key").agg(
+        F.count("*").alias("uses"), total("size").alias("bytes")
     )
-    share = "records / sum(records) OVER (PARTITION BY topic) AS topic_share"
-    return partitions.selectExpr(
-        "topic", "log_partition", "records", share, "payload_bytes", "distinct_keys", "top_key", "top_key_records"
+    has_key, topic = F.isnotnull("record_key"), Window.partitionBy("topic")
+    return keys.groupBy("topic", "log_partition").agg(
+        F.sum("uses").alias("records"),
+        (F.sum("uses") / F.sum(F.sum("uses")).over(topic)).alias("topic_share"),
+        F.sum("bytes").alias("payload_bytes"),
+        F.count("record_key").alias("distinct_keys"),
+        F.min_by("record_key", F.when(has_key, F.struct(-F.col("uses"), "record_key"))).alias("top_key"),
+        F.zeroifnull(F.max(only_if("uses", has_key))).alias("top_key_records"),
     )
 
 
+@query
+def partition_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the partitions of each topic are filled, and the heaviest key of each."""
+    return partition_loads(MESSAGES.load(spark, data_dir))
+
+
 def hot_key_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = "topic string, topic_rows bigint, candidates array<struct<item string, count bigint>>"
     return KeyedTable(spark, path, schema, ["topic"])
@@ -75,18 +104,21 @@ def hot_key_table(spark: SparkSession, path: str) -> KeyedTable:
 @job
 def watch_hot_keys(spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG) -> Report:
     """Keep a table of each topic's most frequent keys. The state is one frequent-items sketch per topic."""
-    keyed = stream_messages(spark, source, files_per_batch=run.files_per_batch).where("record_key IS NOT NULL")
-    topics = keyed.groupBy("topic").agg(
-        F.expr("count(*) AS topic_rows"),
-        F.expr(f"approx_top_k(record_key, {CANDIDATE_KEYS}, {TRACKED_KEYS}) AS candidates"),
+    frequent = F.call_function("approx_top_k", F.col("record_key"), F.lit(CANDIDATE_KEYS), F.lit(TRACKED_KEYS))
+    topics = (
+        stream_messages(spark, source, files_per_batch=run.files_per_batch)
+        .where("record_key IS NOT NULL")
+        .groupBy("topic")
+        .agg(F.count("*").alias("topic_rows"), frequent.alias("candidates"))
     )
     return publish_changes(topics, state, run, table=hot_key_table(spark, output))
 
 
 def hot_keys(topics: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     """The candidates in the stored table that are estimated above `share` of their topic's keyed rows."""
-    candidates = topics.selectExpr("topic", "inline(candidates) AS (record_key, estimated_rows)", "topic_rows")
-    return candidates.where(f"estimated_rows > {share} * topic_rows")
+    candidate = F.inline("candidates").alias("record_key", "estimated_rows")
+    candidates = topics.select("topic", candidate, "topic_rows")
+    return candidates.where(F.col("estimated_rows") > share * F.col("topic_rows"))
 
 
 @query

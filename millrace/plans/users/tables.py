@@ -1,27 +1,30 @@
-"""The users topic in tables: as it comes, with typed times, and as live counts per region."""
+"""The users topic in tables: as it comes, and with typed times."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import instant_from_millis
 from millrace.operators.contracts import Contract
-from millrace.operators.ranking import top
-from millrace.operators.transforms import millis_to_timestamp, table_name
+from millrace.operators.transforms import TOPIC_PLACEHOLDER, millis_to_timestamp, table_name
 from millrace.plans.catalog import job, query
-from millrace.sinks.folders import quarantine_folder
-from millrace.sinks.keyed import KeyedTable
-from millrace.sinks.tables import DefinedTable
-from millrace.sources.datasets import LOG_ORDER, USER_RECORDS
+from millrace.sinks.folders import Quarantine, accepted
+from millrace.sinks.tables import open_table
+from millrace.sources.datasets import USER_RECORDS
 from millrace.storage import scratch
 from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch
 
 USERS_TOPIC = "users"
-USER_FIELDS = "registertime bigint NOT NULL, userid string NOT NULL, regionid string NOT NULL, gender string NOT NULL"
+USER_FIELDS = """
+    registertime bigint NOT NULL,
+    userid string NOT NULL,
+    regionid string NOT NULL,
+    gender string NOT NULL"""
 TYPED_TABLE_TEMPLATE = "${topic}_v2"
 
 
@@ -32,89 +35,58 @@ def sink_users(
     tables: str,
     quarantine: str,
     state: str,
-    name_template: str = "${topic}",
+    name_template: str = TOPIC_PLACEHOLDER,
     timestamp_fields: Sequence[str] = (),
     new_fields: Sequence[str] = (),
+    auto_create: bool = True,
+    auto_evolve: bool = True,
     run: Run = BACKLOG,
 ) -> Report:
-    """Insert user records into a table in the folder `tables`, creating and widening it as the record requires.
+    """Insert user records into a table, which is created and widened as the record requires.
 
-    `new_fields` declares what the record has gained, such as "email string". `timestamp_fields` are converted
-    from epoch milliseconds on the way. A column's type never changes, so converting needs a table of its own.
+    `tables` is a folder of tables or a JDBC URL. `new_fields` declares what the record has gained, such as
+    "email string". `timestamp_fields` are converted from epoch milliseconds on the way. A column's type
+    never changes, so converting needs a table of its own.
     """
     users = replace(USER_RECORDS, schema=", ".join([USER_RECORDS.schema, *new_fields]))
     as_sent = Contract.parse(", ".join([USER_FIELDS, *new_fields]))
     as_stored = as_sent.retyped(dict.fromkeys(timestamp_fields, "timestamp"))
-    table = DefinedTable(spark, f"{tables}/{table_name(name_template, USERS_TOPIC)}").admit(as_stored)
-    rejects = quarantine_folder(spark, quarantine, users.schema)
-    bad_times = [
-        F.when(F.col(name).isNotNull() & instant_from_millis(name).isNull(), f"invalid_{name}") for name in timestamp_fields
-    ]
+    table = open_table(spark, tables, table_name(name_template, USERS_TOPIC))
+    table.admit(as_stored, auto_create, auto_evolve)
+    rejects = Quarantine(spark, quarantine, users.schema)
+    bad_times = (
+        F.when(F.isnotnull(name) & instant_from_millis(name).isNull(), f"invalid_{name}")
+        for name in timestamp_fields
+    )
+    reason = F.coalesce(as_sent.violation(), *bad_times)
 
     def insert(batch: DataFrame, load: str) -> Report:
-        judged = batch.withColumn("reason", F.coalesce(as_sent.violation(), *bad_times))
-        accepted = judged.where("reason IS NULL")
-        for name in timestamp_fields:
-            accepted = millis_to_timestamp(accepted, name)
-        return {"inserted": table.append(accepted, load), "rejected": rejects.append(judged.where("reason IS NOT NULL"), load)}
+        converted = reduce(millis_to_timestamp, timestamp_fields, accepted(batch))
+        return {"inserted": table.append(converted, load), "rejected": rejects.take(batch, load)}
 
-    return for_each_batch(users.stream(spark, source, run.files_per_batch), insert, state, run)
+    judged = users.stream(spark, source, run.files_per_batch).withColumn("reason", reason)
+    return for_each_batch(judged, insert, state, run)
 
 
 @query
 def users_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table users: every complete user record, with its registration time still in epoch milliseconds."""
     work = scratch(spark)
-    sink_users(spark, USER_RECORDS.path(data_dir), work.path, work / "quarantine", work / "state")
-    return DefinedTable(spark, work / USERS_TOPIC).read()
+    sink_users(spark, USER_RECORDS.path(data_dir), work / "tables", work / "quarantine", work / "state")
+    return open_table(spark, work / "tables", USERS_TOPIC).read()
 
 
 @query
 def users_to_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table users_v2: every complete user record, with its registration time as a timestamp."""
-    work, source = scratch(spark), USER_RECORDS.path(data_dir)
-    sink_users(spark, source, work.path, work / "quarantine", work / "state", TYPED_TABLE_TEMPLATE, ["registertime"])
-    name = table_name(TYPED_TABLE_TEMPLATE, USERS_TOPIC)
-    return DefinedTable(spark, work / name).read().select(F.lit(name).alias("table_name"), "*")
-
-
-@query
-def newest_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most recent registrations, with their time also as a timestamp."""
-    registered = USER_RECORDS.load(spark, data_dir).where("registertime IS NOT NULL")
-    newest = top(registered, [F.desc("registertime"), *LOG_ORDER], 10)
-    registered_at = instant_from_millis("registertime").alias("registered_at")
-    return newest.select("place", "registertime", "userid", "regionid", "gender", registered_at)
-
-
-def region_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = "regionid string, gender string, user_count bigint, newest_registertime bigint"
-    return KeyedTable(spark, path, schema, ["regionid", "gender"])
-
-
-@job
-def count_users_per_region(spark: SparkSession, source: str, users: str, counts: str, state: str, run: Run = BACKLOG) -> Report:
-    """Keep a table of each user's current record, and one of the users per region and gender.
-
-    A maximum cannot be taken back when its user moves away, so the counts are derived from the user table
-    after each batch, and only those that changed are stored.
-    """
-    current = KeyedTable(spark, users, USER_RECORDS.schema, ["userid"], version=LOG_ORDER)
-    regions = region_table(spark, counts)
-
-    def recount(batch: DataFrame, load: str) -> Report:
-        changed_users = current.merge(batch, load)
-        groups = current.read().groupBy("regionid", "gender")
-        tally = groups.agg(F.expr("count(*) AS user_count"), F.expr("max(registertime) AS newest_registertime"))
-        return {"users": changed_users, "groups": regions.replace(regions.read(before=load), tally, load)}
-
-    updates = USER_RECORDS.stream(spark, source, run.files_per_batch).where("userid IS NOT NULL")
-    return for_each_batch(updates, recount, state, run)
-
-
-@query
-def users_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users and their newest registration per region and gender, by each user's current record."""
-    work = scratch(spark)
-    count_users_per_region(spark, USER_RECORDS.path(data_dir), work / "users", work / "counts", work / "state")
-    return region_table(spark, work / "counts").read()
+    work, name = scratch(spark), table_name(TYPED_TABLE_TEMPLATE, USERS_TOPIC)
+    sink_users(
+        spark,
+        USER_RECORDS.path(data_dir),
+        work / "tables",
+        work / "quarantine",
+        work / "state",
+        name_template=TYPED_TABLE_TEMPLATE,
+        timestamp_fields=["registertime"],
+    )
+    return open_table(spark, work / "tables", name).read().select(F.lit(name).alias("table_name"), "*")

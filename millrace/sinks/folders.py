@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.frames import no_rows
 from millrace.sources.folders import LOAD_COLUMN, read_folder, stream_folder
-from millrace.storage import Folder, no_rows, write_rows
+from millrace.storage import Folder, write_rows
 
 
 def load_name(given: str | None = None) -> str:
@@ -21,9 +22,21 @@ def load_name(given: str | None = None) -> str:
     return given or f"run-{uuid.uuid4().hex}"
 
 
-def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The columns of `schema` from a Parquet folder that a job writes; no rows if it has written none yet."""
-    return read_folder(spark, path, schema) if Folder(spark, path).exists() else no_rows(spark, schema)
+def read_output(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+) -> DataFrame:
+    """The columns of `schema` from a folder that a job writes; no rows if it has written none yet.
+
+    Folder names cannot tell empty text from null, so text columns in `partition_by` are read as never null.
+    """
+    if not any(Folder(spark, path)):
+        return no_rows(spark, schema)
+    rows = read_folder(spark, path, schema, file_format)
+    return rows.fillna("", list(partition_by)) if partition_by else rows
 
 
 class LoadFolder:
@@ -48,7 +61,7 @@ class LoadFolder:
         return _child(load) in self.folder
 
     def loads(self) -> list[str]:
-        return [name.removeprefix(_child("")) for name in self.folder.names()]
+        return sorted(name.removeprefix(_child("")) for name in self.folder)
 
     def append(self, rows: DataFrame, load: str) -> int:
         """Add the folder's columns of `rows` unless the load is there; return the number of rows added."""
@@ -60,10 +73,8 @@ class LoadFolder:
 
     def read(self, load: str | None = None) -> DataFrame:
         """All rows, or those of one load."""
-        if load is None and not self.loads():
-            return no_rows(self._spark, self.schema)
         path = self.folder / _child(load) if load else self.folder.path
-        return read_folder(self._spark, path, self.schema, self._format)
+        return read_output(self._spark, path, self.schema, self._partition_by, self._format)
 
     def stream(self) -> DataFrame:
         """Follow a folder of Parquet loads as a stream."""

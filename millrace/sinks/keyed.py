@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.frames import is_known_empty, no_rows
 from millrace.operators.changelog import latest_per_key
-from millrace.storage import Folder, estimated_bytes, no_rows, write_rows
+from millrace.storage import Folder, write_rows
 
 
 class _Part(NamedTuple):
@@ -32,7 +33,7 @@ class _Part(NamedTuple):
 
 
 def _parts(folder: Folder) -> list[_Part]:
-    return [_Part.parse(name) for name in folder.names()]
+    return sorted(map(_Part.parse, folder))
 
 
 def _live(parts: list[_Part]) -> list[_Part]:
@@ -92,17 +93,17 @@ class KeyedTable:
             rows = self._winners(rows)
         return rows.where("NOT _deleted").select(*self._columns)
 
-    def merge(self, changes: DataFrame, load: str, delete_when: str = "false") -> int:
-        """Upsert `changes`, but delete the keys of those that meet `delete_when`; return the rows written.
+    def merge(self, changes: DataFrame, load: str, keep_when: Column | bool = True) -> int:
+        """Upsert the `changes` that meet `keep_when` and delete the others' keys; return the rows written.
 
         Without version columns, `changes` must have one row per key.
         """
-        deleted = F.expr(f"coalesce({delete_when}, false) AS _deleted")
-        return self._apply(changes.select(*self._columns, deleted), load)
+        deleted = ~F.lit(keep_when).eqNullSafe(True)
+        return self._apply(changes.select(*self._columns, deleted.alias("_deleted")), load)
 
     def replace(self, old: DataFrame, new: DataFrame, load: str) -> int:
         """Make the rows `old`, read from this table, into the rows `new`, storing only what differs."""
-        if not estimated_bytes(old):
+        if is_known_empty(old):
             return self.merge(new, load)
         added = new.select(*self._columns, F.lit(False).alias("_deleted"))
         both = added.union(old.select(*self._columns, F.lit(True)))

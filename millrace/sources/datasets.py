@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.functions.messages import HEADER_LIST
 from millrace.sources.folders import read_folder, stream_folder
 
 # What identifies a record, the order of arrival, and the order by the sender's clock.
@@ -18,7 +19,10 @@ POSITION = ("log_partition", "log_offset")
 LOG_ORDER = ("log_offset", "log_partition")
 TIME_ORDER = ("log_time", *LOG_ORDER)
 
-HEADERS = "headers array<struct<header_key string, header_value binary>>"
+TELEMETRY_TOPIC = "temperature-telemetry"
+SENSOR_TOPIC = "sensor-telemetry"
+
+HEADERS = f"headers {HEADER_LIST}"
 _LOG = "log_offset bigint, log_partition int, log_time timestamp"
 
 

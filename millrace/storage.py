@@ -24,8 +24,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._locate = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._locate = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._locate(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -51,17 +50,12 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
-    def names(self) -> list[str]:
-        """Sorted names of the children that Spark does not treat as hidden; none if the folder is missing."""
-        if not self.exists():
-            return []
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
-            self._files.listStatus(self._root)
-        )
-        # One call into the JVM instead of several per child: a stream's folders get one child per batch.
-        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
-        names = (path.rpartition("/")[2] for path in listing.split("\n") if path)
-        return sorted(name for name in names if "=" in name or not name.startswith(("_", ".")))
+    def __iter__(self) -> Iterator[str]:
+        """Names of the children that Spark does not treat as hidden; none if the folder is missing."""
+        for child in self._files.listStatus(self._root) if self.exists() else ():
+            name = child.getPath().getName()
+            if "=" in name or not name.startswith(("_", ".")):
+                yield name
 
     def staging_path(self) -> str:
         """A new hidden path in this folder, which readers ignore."""
@@ -105,12 +99,11 @@ class Journal:
 
     def latest(self) -> Any:
         """The last value written, or None."""
-        names = self._folder.names()
-        return json.loads(self._folder.read_text(names[-1])) if names else None
+        last = max(self._folder, default=None)
+        return last and json.loads(self._folder.read_text(last))
 
     def append(self, value: Any) -> None:
-        names = self._folder.names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 0
+        number = int(max(self._folder, default="-1").removesuffix(".json")) + 1
         self._folder.write_text(f"{number:010d}.json", json.dumps(value))
 
 
@@ -146,50 +139,3 @@ def scratch(spark: SparkSession) -> Folder:
         root = tempfile.mkdtemp(prefix="millrace-")
         spark.sparkContext.setCheckpointDir(root)
     return Folder(spark, f"{root.rstrip('/')}/millrace-{uuid.uuid4().hex}")
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to scratch and read them back.
-
-    This cuts the lineage in a way that survives lost executors, and gives the optimizer their real size.
-    """
-    path = scratch(rows.sparkSession).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def materialize_if_any(rows: DataFrame) -> DataFrame | None:
-    """Like `materialize`, but None without rows, so that a loop can end without a further pass."""
-    path = scratch(rows.sparkSession).path
-    return rows.sparkSession.read.schema(rows.schema).parquet(path) if write_rows(rows, path) else None
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the actions inside the block. Lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS blank) WHERE false")
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, on which Spark bases its own broadcasts; 0 only for `no_rows`."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Is the frame within `spark.sql.autoBroadcastJoinThreshold`, and so fit for a broadcast or one task?"""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= max(limit, 0)
-
-
-def measured(summary: DataFrame) -> DataFrame:
-    """An aggregate with its real size. Estimates take it to be as large as its input."""
-    return summary if is_small(summary) else materialize(summary)

@@ -35,7 +35,7 @@ def _result(function: Callable[[Duck], Iterable[tuple]]) -> Callable[[Duck], Ite
 
 
 def _rows(duck: Duck, statement: str) -> list[SimpleNamespace]:
-    return [SimpleNamespace(**row) for row in duck.execute(statement).to_arrow_table().to_pylist()]
+    return [SimpleNamespace(**row) for row in duck.sql(statement).to_arrow_table().to_pylist()]
 
 
 def _registry(duck: Duck) -> dict[int, SimpleNamespace]:

@@ -4,34 +4,37 @@ from __future__ import annotations
 
 import os
 import random
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from millrace.operators.skew import MIN_BYTES_SETTING
 from millrace.session import build_session
 from millrace.sources.datasets import DATASETS
-from millrace.streaming.runner import session_settings
 from tests.awkward import awkward_datasets
-from tests.support import add_file, connect_to_datasets
+from tests.support import add_file
+
+_CASES_AT_ONCE = 6
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption("--dataset", default="sf0.01", help="folder in TEST_DATA_DIR on which whole queries are checked")
+    parser.addoption("--dataset", default="sf0.01", help="folder in TEST_DATA_DIR to check whole queries on")
     parser.addoption("--awkward-seed", type=int, default=1, help="seed of the datasets that the tests build")
-    parser.addoption("--spark-conf", action="append", default=[], metavar="KEY=VALUE", help="a further Spark setting")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory, pytestconfig: pytest.Config) -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Thousands of tiny queries finish sooner without the optimizing compiler.
+        "spark.driver.extraJavaOptions": (
+            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={derby_log}"
+        ),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        **dict(setting.split("=", 1) for setting in pytestconfig.getoption("--spark-conf")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -39,36 +42,51 @@ def spark(tmp_path_factory: pytest.TempPathFactory, pytestconfig: pytest.Config)
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark_at_scale(spark: SparkSession) -> SparkSession:
+    """A session that takes the paths meant for large inputs: nothing is small, and busy keys are split.
+
+    Its time zone differs from UTC in both days and hours.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir(pytestconfig: pytest.Config) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("--dataset"))
 
 
 @pytest.fixture(scope="session")
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    return connect_to_datasets(data_dir)
+def awkward_seed(pytestconfig: pytest.Config) -> int:
+    return pytestconfig.getoption("--awkward-seed")
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory, pytestconfig: pytest.Config) -> str:
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory, awkward_seed: int) -> str:
     """The awkward datasets, each shuffled over two files."""
-    folder, seed = tmp_path_factory.mktemp("awkward"), pytestconfig.getoption("--awkward-seed")
-    for name, rows in awkward_datasets(seed).items():
-        shuffled = random.Random(seed).sample(rows, len(rows))
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, rows in awkward_datasets(awkward_seed).items():
+        shuffled = random.Random(awkward_seed).sample(rows, len(rows))
         add_file(folder, DATASETS[name], shuffled[::2])
         add_file(folder, DATASETS[name], shuffled[1::2])
     return str(folder)
 
 
-@pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Take the paths meant for large inputs: nothing is small enough to broadcast, and busy keys are split."""
-    with session_settings(spark, {MIN_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield
+@pytest.fixture(scope="module")
+def start_cases(request: pytest.FixtureRequest) -> Iterator[Callable]:
+    """`start_cases(test, work)` starts `work(name)` for every selected case of a test; futures by name.
+
+    Jobs on small data mostly wait for planning, so several at once take little longer than one.
+    """
 
+    def start(test: Callable, work: Callable[[str], object]) -> dict[str, Future]:
+        cases = [item for item in request.session.items if getattr(item, "function", None) is test]
+        names = (case.callspec.params["name"] for case in cases)
+        return {name: pool.submit(work, name) for name in names}
 
-@pytest.fixture
-def far_from_utc(spark: SparkSession) -> Iterator[None]:
-    """A session time zone whose days and hours both differ from UTC's."""
-    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
-        yield
+    pool = ThreadPoolExecutor(_CASES_AT_ONCE)
+    yield start
+    pool.shutdown(cancel_futures=True)

@@ -73,13 +73,15 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(value.timestamp() if getattr(value, "tzinfo", None) else value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
+    floats = [f"{value:.6e}" for value in row if isinstance(value, float)]
+    others = [value for value in row if not isinstance(value, float)]
+    return [repr(value.timestamp() if getattr(value, "tzinfo", None) else value) for value in others], floats
 
 
 def _alike(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(actual) and math.isnan(expected))
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
     return actual == expected
 
 
@@ -91,32 +93,24 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence])
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, statement: str) -> pa.Table:
-    """The columns that the statement gives have the same types and rows in `result`, which is returned."""
-    expected, whole = connection.execute(statement).to_arrow_table(), result.toArrow()
-    actual = whole.select([name for name in whole.column_names if name in expected.column_names])
-
-    def types(table: pa.Table) -> list[tuple]:
-        return [(field.name, "instant" if getattr(field.type, "tz", None) else field.type) for field in table.schema]
-
-    assert types(actual) == types(expected), f"{types(actual)} instead of {types(expected)}"
-    assert_same_rows(actual, rows_of(expected))
-    return whole
+def _column_types(table: pa.Table) -> list[tuple]:
+    return [(field.name, "instant" if getattr(field.type, "tz", None) else field.type) for field in table.schema]
 
 
 def has_exact_answer(query: Query) -> bool:
     return query.__name__ in brute_force.RESULTS or check_sql(query) is not None
 
 
-def assert_exact_answer(query: Query, result: DataFrame, connection: duckdb.DuckDBPyConnection) -> None:
-    """`result` is what the query's SQL or its brute-force version gives. Columns they leave out are filled."""
+def assert_exact_answer(query: Query, result: pa.Table, connection: duckdb.DuckDBPyConnection) -> None:
+    """`result` is what the query's SQL or brute-force version gives. Columns they leave out are filled."""
     statement = check_sql(query)
     if statement:
-        whole = assert_matches_sql(result, connection, statement)
-        stated = [column for column, *_ in connection.execute(f"DESCRIBE {statement}").fetchall()]
+        expected = connection.sql(statement).to_arrow_table()
+        stated = result.select([name for name in result.column_names if name in expected.column_names])
+        assert _column_types(stated) == _column_types(expected), f"{stated.schema} instead of {expected.schema}"
+        assert_same_rows(stated, rows_of(expected))
     else:
-        whole = result.toArrow()
-        stated = [column for column in whole.column_names if column != "alert_ms"]
-        assert_same_rows(whole.select(stated), brute_force.RESULTS[query.__name__](connection))
-    for column in set(whole.column_names) - set(stated):
-        assert whole[column].null_count == 0, f"{column} is assigned by the job and must be filled"
+        stated = result.select([name for name in result.column_names if name != "alert_ms"])
+        assert_same_rows(stated, brute_force.RESULTS[query.__name__](connection))
+    for name in set(result.column_names) - set(stated.column_names):
+        assert result[name].null_count == 0, f"{name} is assigned by the job and must be filled"

@@ -6,21 +6,30 @@ import pytest
 
 from millrace.plans.catalog import all_queries
 from millrace.sources.datasets import DATASETS
-from tests.support import add_file, assert_exact_answer, connect_to_datasets, has_exact_answer
+from tests.support import add_file, assert_exact_answer, connect_to_datasets, has_exact_answer, rows_of
 
 QUERIES = all_queries()
 EXACT = [name for name, query in QUERIES.items() if has_exact_answer(query)]
 
 
+@pytest.fixture(scope="module")
+def shared_results(start_cases, spark, data_dir):
+    return start_cases(test_on_the_shared_datasets, lambda name: QUERIES[name](spark, data_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_on_the_shared_datasets(spark, data_dir, duck, name):
-    assert_exact_answer(QUERIES[name], QUERIES[name](spark, data_dir), duck)
+def test_on_the_shared_datasets(shared_results, data_dir, name):
+    assert_exact_answer(QUERIES[name], shared_results[name].result(), connect_to_datasets(data_dir))
+
+
+@pytest.fixture(scope="module")
+def awkward_results(start_cases, spark_at_scale, awkward_dir):
+    return start_cases(test_on_awkward_rows, lambda name: QUERIES[name](spark_at_scale, awkward_dir).toArrow())
 
 
-@pytest.mark.usefixtures("as_if_large", "far_from_utc")
 @pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_rows_with_busy_keys_split(spark, awkward_dir, name):
-    assert_exact_answer(QUERIES[name], QUERIES[name](spark, awkward_dir), connect_to_datasets(awkward_dir))
+def test_on_awkward_rows(awkward_results, awkward_dir, name):
+    assert_exact_answer(QUERIES[name], awkward_results[name].result(), connect_to_datasets(awkward_dir))
 
 
 @pytest.fixture(scope="module")
@@ -31,10 +40,15 @@ def empty_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def empty_results(start_cases, spark, empty_dir):
+    return start_cases(test_on_empty_datasets, lambda name: QUERIES[name](spark, empty_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_datasets(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_on_empty_datasets(empty_results, empty_dir, name):
+    result = empty_results[name].result()
     if name in EXACT:
         assert_exact_answer(QUERIES[name], result, connect_to_datasets(empty_dir))
     else:
-        assert result.collect() == ([("all", None, 0)] if name == "approx_active_devices" else [])
+        assert rows_of(result) == ([("all", None, 0)] if name == "approx_active_devices" else [])
