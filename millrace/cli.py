@@ -8,7 +8,7 @@ import json
 import logging
 import signal
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from types import NoneType, UnionType
@@ -33,25 +33,30 @@ def _option_settings(annotation: Any) -> dict[str, Any]:
     """How argparse reads a parameter of this type."""
     if get_origin(annotation) is UnionType:
         (annotation,) = set(get_args(annotation)) - {NoneType}
-    if get_origin(annotation) is Sequence:
-        return {**_option_settings(get_args(annotation)[0]), "nargs": "*"}
-    if get_origin(annotation) is Mapping:
-        return {"type": json.loads, "metavar": "JSON"}
-    if get_origin(annotation) is Callable:
+    container, items = get_origin(annotation), get_args(annotation)
+    if container is Callable:
         return {"action": "store_const", "const": _print_row, "help": "print each row as it arises"}
+    if container is Sequence and get_origin(items[0]) is None:
+        return {"type": items[0], "nargs": "*"}
+    if container is not None:
+        return {"type": json.loads, "metavar": "JSON"}
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
     return {"type": datetime.fromisoformat if annotation is datetime else annotation}
 
 
+def _add_run_options(command: argparse.ArgumentParser) -> None:
+    options = command.add_argument_group("streaming", "By default the job takes what is there and stops.")
+    options.add_argument("--interval", type=float, help="keep running, with a batch every so many seconds")
+    options.add_argument("--seconds", type=float, help="stop after this long")
+    options.add_argument("--files-per-batch", type=int, help="most input files in one batch")
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     types = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         if types[name] is Run:
-            stream = command.add_argument_group("streaming", "By default the job takes what is there and stops.")
-            stream.add_argument("--interval", type=float, help="keep running, and look for input this often (seconds)")
-            stream.add_argument("--seconds", type=float, help="stop after this long")
-            stream.add_argument("--files-per-batch", type=int, help="most input files in one batch")
+            _add_run_options(command)
         elif types[name] is not SparkSession:
             if parameter.default is parameter.empty:
                 settings = {"required": True}
@@ -70,16 +75,16 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--data-dir", required=True)
     command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     for name, job in all_jobs().items():
-        command = commands.add_parser(name.replace("_", "-"), help=_summary(job), description=inspect.getdoc(job))
-        _add_job_options(command, job)
+        texts = {"help": _summary(job), "description": inspect.getdoc(job)}
+        _add_job_options(commands.add_parser(name.replace("_", "-"), **texts), job)
     return parser
 
 
 @contextmanager
 def _stop_on_signal() -> Iterator[threading.Event]:
     """An event that an interrupt or a request to terminate sets, instead of ending the process."""
-    stop = threading.Event()
-    before = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    stop, signals = threading.Event(), (signal.SIGINT, signal.SIGTERM)
+    before = {number: signal.signal(number, lambda *_: stop.set()) for number in signals}
     try:
         yield stop
     finally:

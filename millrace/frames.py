@@ -16,7 +16,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and gives the optimizer their real size.
     """
     path = scratch(rows.sparkSession).path
-    rows.write.parquet(path)
+    write_rows(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

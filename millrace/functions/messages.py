@@ -45,7 +45,7 @@ def framed_schema_id(payload: str) -> Column:
     return F.conv(F.hex(frame_of(payload)), 16, 10).cast("bigint")
 
 
-def frame_for(schema_id: str) -> Column:
+def frame_for(schema_id: Column) -> Column:
     """The frame that names a schema; null if the id does not fit one."""
     digits = F.lpad(F.hex(schema_id), 2 * FRAME_BYTES, "0")
-    return F.when(F.col(schema_id).between(0, LARGEST_SCHEMA_ID), F.unhex(digits))
+    return F.when(schema_id.between(0, LARGEST_SCHEMA_ID), F.unhex(digits))

@@ -13,6 +13,7 @@ DAY = 24 * HOUR
 MICROS = 1_000_000
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_LOCAL_EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
 
 # Epoch milliseconds of the first and last instant in the years 1000 to 9999, the range of an SQL DATETIME.
 EARLIEST_MILLIS = -30_610_224_000_000
@@ -60,7 +61,7 @@ def instant_from_millis(millis: str) -> Column:
 
 def local_time_from_micros(micros: Column) -> Column:
     """Microseconds since 1970 on a local clock as a time without zone."""
-    return F.expr("TIMESTAMP_NTZ'1970-01-01'") + micros * F.expr("INTERVAL '0.000001' SECOND")
+    return F.expr(_LOCAL_EPOCH) + micros * F.expr("INTERVAL '0.000001' SECOND")
 
 
 def local_time_from_millis(millis: str) -> Column:
@@ -68,6 +69,11 @@ def local_time_from_millis(millis: str) -> Column:
     return local_time_from_micros(_within_calendar(millis) * 1000)
 
 
+def local_millis(time: str) -> Column:
+    """A time without zone as whole milliseconds since 1970 on its own clock."""
+    return F.timestamp_diff("millisecond", F.expr(_LOCAL_EPOCH), time)
+
+
 def epoch_micros(moment: datetime) -> int:
     """Microseconds since the epoch; a datetime without zone is taken as UTC."""
     return (moment.replace(tzinfo=moment.tzinfo or UTC) - EPOCH) // timedelta(microseconds=1)

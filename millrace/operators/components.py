@@ -51,4 +51,4 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their labels, where they have one."""
     renamed = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
     joined = lookup_join(rows, renamed, [column], "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

@@ -98,9 +98,10 @@ class OrderedGroups:
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
         times = {name for name, kind in like.dtypes if kind == "timestamp"}
+        position = (F.unix_micros(name) if name in times else name for name in order)
         # The digest only steers placement, so collisions do no harm.
         self._digest = F.xxhash64(*keys)
-        self._place = F.array(self._digest, *(F.unix_micros(name) if name in times else name for name in order))
+        self._place = F.array(self._digest, *position)
         self._cuts = self._find_cuts(like)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:

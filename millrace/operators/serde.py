@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.functions.avro_binary import ReaderField, decode_avro, encode_avro
@@ -12,6 +12,10 @@ from millrace.functions.messages import frame_for, frame_of, framed_body
 from millrace.operators.skew import lookup_join
 
 
+def _writer_columns(schema_id: Column, layout: Column) -> list[Column]:
+    return [frame_for(schema_id).alias("_frame"), layout.alias("_layout")]
+
+
 def decode_messages(messages: DataFrame, schemas: DataFrame, reader: Sequence[ReaderField]) -> DataFrame:
     """Add `status`, `writer_version` and the struct `record` of the reader's fields to every message.
 
@@ -19,11 +23,8 @@ def decode_messages(messages: DataFrame, schemas: DataFrame, reader: Sequence[Re
     is deleted (null payload), bad_frame, unknown_schema, incompatible (the writer cannot supply the reader's
     fields), corrupt or ok. `record` is null unless it is ok. No payload makes the job fail.
     """
-    writers = schemas.select(
-        frame_for("schema_id").alias("_frame"),
-        F.col("version_no").alias("writer_version"),
-        F.col("layout").alias("_layout"),
-    )
+    version = F.col("version_no").alias("writer_version")
+    writers = schemas.select(version, *_writer_columns(F.col("schema_id"), F.col("layout")))
     framed = lookup_join(messages.withColumn("_frame", frame_of("payload")), writers, ["_frame"], "left")
     body = F.when(F.isnotnull("_layout"), framed_body("payload"))
 
@@ -51,14 +52,25 @@ def unreadable(decoded: DataFrame) -> DataFrame:
     return decoded.where("status NOT IN ('ok', 'deleted')").withColumnRenamed("status", "reason")
 
 
+def _encoded(rows: DataFrame, record: Column) -> DataFrame:
+    """Turn the writer columns of `rows` into `payload` and `reason`."""
+    encoded = rows.withColumn("payload", F.concat("_frame", encode_avro("_layout", record)))
+    reason = F.when(F.isnull("_frame"), "unknown_schema").when(F.isnull("payload"), "does_not_fit")
+    return encoded.withColumn("reason", reason).drop("_frame", "_layout")
+
+
 def encode_messages(rows: DataFrame, writers: DataFrame, on: Sequence[str], record: Column) -> DataFrame:
     """Add the framed `payload` of the struct `record`, or the `reason` why there is none.
 
     A row's writer is the row of `writers`, a selection of registered schemas, that agrees with it in the
     columns `on`. The reason is unknown_schema or does_not_fit.
     """
-    frames = writers.select(*on, frame_for("schema_id").alias("_frame"), F.col("layout").alias("_layout"))
-    matched = lookup_join(rows, frames, on, "left")
-    encoded = matched.withColumn("payload", F.concat("_frame", encode_avro("_layout", record)))
-    reason = F.when(F.isnull("_frame"), "unknown_schema").when(F.isnull("payload"), "does_not_fit")
-    return encoded.select(*rows.columns, "payload", reason.alias("reason"))
+    frames = writers.select(*on, *_writer_columns(F.col("schema_id"), F.col("layout")))
+    return _encoded(lookup_join(rows, frames, on, "left"), record)
+
+
+def encode_under(rows: DataFrame, writer: Row | None, record: Column) -> DataFrame:
+    """`encode_messages` with one registered schema, or none, as the writer of every row."""
+    schema_id = F.lit(writer and writer.schema_id).cast("bigint")
+    layout = F.lit(writer and writer.layout).cast("string")
+    return _encoded(rows.select("*", *_writer_columns(schema_id, layout)), record)

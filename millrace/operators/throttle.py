@@ -55,8 +55,9 @@ def _walk_arrays(moments: DataFrame, keys: list[str], cooldown: int) -> DataFram
 
     series = F.col("series")
     start, rest = bursts(F.slice(series, 1, 0), series[0]), F.slice(series, 2, F.size(series))
-    gathered = F.sort_array(F.collect_list(F.struct("moment", "events"))).alias("series")
-    return moments.groupBy(*keys).agg(gathered).select(*keys, F.inline(F.aggregate(rest, start, take, all_of)))
+    in_order = F.sort_array(F.collect_list(F.struct("moment", "events")))
+    gathered = moments.groupBy(*keys).agg(in_order.alias("series"))
+    return gathered.select(*keys, F.inline(F.aggregate(rest, start, take, all_of)))
 
 
 def _follow_hops(moments: DataFrame, keys: list[str], cooldown: int) -> DataFrame:

@@ -103,8 +103,8 @@ def readings_without_device(telemetry: DataFrame, updates: DataFrame) -> DataFra
         .when(F.col("log_time") < F.col("registered_at"), "not_yet_registered")
         .when(F.col("log_time") >= F.col("first_deleted_at"), "deleted")
     )
-    judged = lookup_join(readings, measured(lives), ["record_key"], "left")
-    suspects = materialize(judged.select(*readings.columns, reason.alias("reason")).where("reason IS NOT NULL"))
+    judged = lookup_join(readings, measured(lives), ["record_key"], "left").withColumn("reason", reason)
+    suspects = materialize(judged.where("reason IS NOT NULL").select(*readings.columns, "reason"))
 
     # A deleted device may have returned, so only these readings need its history.
     since_delete = join_as_of(suspects.where("reason = 'deleted'"), updates, "record_key", ["id"], "device")

@@ -1,4 +1,4 @@
-"""How well the thresholds suit the devices: alert rates as they are, and as other thresholds would have them."""
+"""How well the thresholds suit the devices: alert rates as they are, and under other thresholds."""
 
 from __future__ import annotations
 

@@ -142,7 +142,8 @@ def _beside_summary(sales: DataFrame, summary: DataFrame) -> DataFrame:
 
 def _add_sales(summary: KeyedTable, sales: DataFrame, load: str) -> int:
     windows = _beside_summary(sales, summary.read(before=load))
-    return summary.merge(windows.withColumn("total_sales", F.zeroifnull("sales_before") + F.col("added")), load)
+    new_total = F.zeroifnull("sales_before") + F.col("added")
+    return summary.merge(windows.withColumn("total_sales", new_total), load)
 
 
 @job

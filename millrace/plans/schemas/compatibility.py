@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.avro_schema import added_without_default, parse_schema, retyped_beyond_reading
@@ -22,7 +22,9 @@ def compare_with_latest(proposals: DataFrame, schemas: DataFrame) -> DataFrame:
     `verdict` is invalid, new_subject, compatible or incompatible. The registry is only read, so proposals do
     not affect each other.
     """
-    latest = latest_versions(schemas).selectExpr("subject", "version_no AS latest_version", "fields AS latest")
+    latest = latest_versions(schemas).selectExpr(
+        "subject", "version_no AS latest_version", "fields AS latest"
+    )
     parsed = proposals.withColumn("proposed", parse_schema("schema_text")).drop("schema_text")
     compared = lookup_join(parsed, latest, ["subject"], "left").withColumns(
         {
@@ -48,6 +50,41 @@ def schema_backward_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select("proposal_id", "verdict", checked_version, "missing_defaults", "type_conflicts")
 
 
+def compatibility_levels(proposals: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Per valid proposal, whether it would pass each level of compatibility. A new subject passes all.
+
+    Backward means that it reads the latest version's data, and forward that the latest version reads its.
+    The transitive levels ask the same of every version.
+    """
+
+    def reads(reader: str, writer: str) -> Column:
+        objections = F.concat(added_without_default(reader, writer), retyped_beyond_reading(reader, writer))
+        return F.isnull("version_no") | (F.size(objections) == 0)
+
+    parsed = proposals.select("proposal_id", "subject", parse_schema("schema_text").alias("proposed"))
+    valid = parsed.where("proposed.fields IS NOT NULL")
+    compared = lookup_join(valid, schemas.select("subject", "version_no", "fields"), ["subject"], "left")
+    verdicts = compared.select(
+        "proposal_id",
+        F.zeroifnull("version_no").alias("version_no"),
+        reads("proposed.fields", "fields").alias("reads_version"),
+        reads("fields", "proposed.fields").alias("read_by_version"),
+    )
+    return verdicts.groupBy("proposal_id").agg(
+        F.max_by("reads_version", "version_no").alias("backward"),
+        F.max_by("read_by_version", "version_no").alias("forward"),
+        F.bool_and("reads_version").alias("backward_transitive"),
+        F.bool_and("read_by_version").alias("forward_transitive"),
+    )
+
+
+@query
+def schema_compatibility_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stricter compatibility levels each valid proposal would pass, to see what adopting one costs."""
+    schemas = registered_schemas(spark, SCHEMA_VERSIONS.path(data_dir))
+    return compatibility_levels(SCHEMA_PROPOSALS.load(spark, data_dir), schemas)
+
+
 def gate_writers(proposals: DataFrame, schemas: DataFrame) -> DataFrame:
     """The `outcome` of each proposal, and the `version_no` under which its producer may write, if any.
 
@@ -87,6 +124,7 @@ def schema_usage(messages: DataFrame, versions: DataFrame) -> DataFrame:
         .when(F.col("version_no") == F.col("latest_version"), "latest")
         .otherwise("outdated")
     )
+    records_of_day = F.sum("records").over(Window.partitionBy("topic", "log_date"))
     return usage.join(registry, "schema_id", "left").select(
         "topic",
         "log_date",
@@ -95,7 +133,7 @@ def schema_usage(messages: DataFrame, versions: DataFrame) -> DataFrame:
         "version_no",
         standing.alias("standing"),
         "records",
-        (F.col("records") / F.sum("records").over(Window.partitionBy("topic", "log_date"))).alias("day_share"),
+        (F.col("records") / records_of_day).alias("day_share"),
     )
 
 

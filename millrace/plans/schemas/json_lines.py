@@ -29,7 +29,10 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         {f"{name}_member": last_member("members", name) for name in ("id", "temperature")}
     )
     typed = picked.withColumns(
-        {"id": integer_value("id_member", "bigint"), "temperature": integer_value("temperature_member", "int")}
+        {
+            "id": integer_value("id_member", "bigint"),
+            "temperature": integer_value("temperature_member", "int"),
+        }
     )
     reason = (
         F.when(F.isnull("record_key"), "no_separator")

@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.frames import materialize, no_rows
-from millrace.functions.avro_binary import ReaderField
-from millrace.functions.times import local_time_from_micros
-from millrace.operators.contracts import Contract, Field
 from millrace.operators.serde import decode_messages, unreadable
+from millrace.operators.typed_records import columns_of_schema, from_record, reader_of_schema
 from millrace.plans.catalog import job, query
 from millrace.sinks.folders import Quarantine, load_name
 from millrace.sinks.tables import FolderTable
@@ -27,42 +24,9 @@ from millrace.streaming.runner import Report
 COLUMN_DESCRIPTIONS = """topic string, column_name string, column_no int, column_type string,
     nullable boolean, filled_rows bigint"""
 
-# The column types of a long's logical types, and how each is made from microseconds.
-_TIME_TYPES = {"timestamp-millis": "timestamp", "local-timestamp-millis": "timestamp_ntz"}
-_FROM_MICROS = {"timestamp": F.timestamp_micros, "timestamp_ntz": local_time_from_micros}
 _TABLE_PREFIX = "topic="
 
 
-def _reader_field(field: Row) -> ReaderField:
-    kind = next((branch for branch in field.branches if branch != "null"), "null")
-    return ReaderField(field.name, kind, nullable="null" in field.branches, default_json=field.default_json)
-
-
-def table_definition(fields: Sequence[Row]) -> Contract:
-    """The columns that hold the `fields` of a registered schema."""
-
-    def column(field: Row) -> Field:
-        reader = _reader_field(field)
-        time_type = _TIME_TYPES.get(field.logical_type) if reader.type == "long" else None
-        return Field(field.name, time_type or reader.sql_type, required=not reader.nullable)
-
-    return Contract(tuple(map(column, fields)))
-
-
-def decode_as_registered(messages: DataFrame, schemas: DataFrame, fields: Sequence[Row]) -> DataFrame:
-    """Decode with a registered schema as reader, giving `record` the types of its `table_definition`."""
-    decoded = decode_messages(messages, schemas, [_reader_field(field) for field in fields])
-    values, overflows = [], F.lit(False)
-    for column in table_definition(fields).fields:
-        value = written = F.col("record")[column.name]
-        if column.type in _FROM_MICROS:
-            value = _FROM_MICROS[column.type](F.try_multiply(written, F.lit(1000)))
-            overflows |= written.isNotNull() & value.isNull()
-        values.append(value.alias(column.name))
-    status = F.when(overflows, "time_out_of_range").otherwise(F.col("status"))
-    return decoded.withColumns({"status": status, "record": F.struct(*values)})
-
-
 @job
 def sink_registered_topics(
     spark: SparkSession, source: str, registry: str, tables: str, quarantine: str, load: str | None = None
@@ -81,12 +45,12 @@ def sink_registered_topics(
 
     report = Counter(tables=len(targets))
     for target in targets:
-        table = FolderTable(spark, f"{tables}/{_TABLE_PREFIX}{quote(target.topic, safe='')}")
-        table.admit(table_definition(target.fields))
+        columns = columns_of_schema(target.fields)
+        table = FolderTable(spark, f"{tables}/{_TABLE_PREFIX}{quote(target.topic, safe='')}").admit(columns)
         once = messages.where(F.col("topic") == target.topic).distinct()
         writers = schemas.where(F.col("subject") == target.subject)
-        decoded = materialize(decode_as_registered(once, writers, target.fields))
-        report["loaded"] += table.append(decoded.where("status = 'ok'").select("record.*"), load)
+        decoded = materialize(decode_messages(once, writers, reader_of_schema(target.fields)))
+        report["loaded"] += table.append(decoded.where("status = 'ok'").select(from_record(columns)), load)
         report["quarantined"] += rejects.take(unreadable(decoded), f"{load}-{target.schema_id}")
     return dict(report)
 

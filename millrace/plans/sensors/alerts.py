@@ -9,7 +9,7 @@ from millrace.frames import cached
 from millrace.functions.avro_binary import ReaderField
 from millrace.functions.numbers import exceeds
 from millrace.functions.times import utc_date
-from millrace.operators.serde import decode_messages, encode_messages, unreadable
+from millrace.operators.serde import decode_messages, encode_under, unreadable
 from millrace.plans.catalog import job, query
 from millrace.plans.schemas.readers import SENSOR_READER
 from millrace.sinks.documents import FolderCollection, open_collection
@@ -24,7 +24,7 @@ from millrace.sources.datasets import (
     SENSOR_TOPIC,
     Dataset,
 )
-from millrace.sources.registry import latest_versions, registered_schemas, subject_of
+from millrace.sources.registry import SUBJECT_SUFFIX, latest_version, registered_schemas
 from millrace.storage import scratch
 from millrace.streaming.runner import BACKLOG, Report, Run, append_stream, counted, for_each_batch
 
@@ -127,10 +127,10 @@ def sensor_alert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _encoded_alerts(alerts: DataFrame, schemas: DataFrame) -> DataFrame:
     """Alerts as messages under the alert topic's latest schema. One that does not fit it is an error."""
-    messages = addressed(alerts, ALERT_TOPIC.name).withColumn("subject", subject_of("topic"))
+    subject = ALERT_TOPIC.name + SUBJECT_SUFFIX
     record = F.struct("sensor_id", "alert_type", "details", F.col("alert_ms").alias("timestamp"))
-    encoded = encode_messages(messages, latest_versions(schemas), ["subject"], record)
-    failure = F.raise_error(F.format_string("cannot write an alert as %s: %s", "subject", "reason"))
+    failure = F.raise_error(F.concat(F.lit(f"cannot write an alert as {subject}: "), "reason"))
+    encoded = encode_under(addressed(alerts, ALERT_TOPIC.name), latest_version(schemas, subject), record)
     return encoded.withColumn("payload", F.coalesce("payload", failure))
 
 

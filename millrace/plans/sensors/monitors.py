@@ -50,7 +50,9 @@ def keep_hopping_averages(
         F.avg(finite_or_null("humidity")).alias("mean_humidity"),
     ]
     readings = identified_readings(spark, source, run)
-    windows = aggregate_windows(readings, ["sensor_id"], measures, window_seconds, grace_seconds, step_seconds)
+    windows = aggregate_windows(
+        readings, ["sensor_id"], measures, window_seconds, grace_seconds, step_seconds
+    )
     return publish_changes(windows, state, run, table=averages_table(spark, output))
 
 

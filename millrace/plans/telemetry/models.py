@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,25 +52,30 @@ def device_days(readings: DataFrame, limit: int) -> DataFrame:
     )
 
 
+def _fit_log_odds(training: DataFrame, limit: int) -> Column:
+    """The log odds of overheating as a column expression, which scores faster than the model itself."""
+    examples = training.select(
+        array_to_vector(F.array(*RISK_FEATURES)).alias("features"),
+        F.col("overheated").cast("double").alias("label"),
+    )
+    if not examples.agg(F.min("label") < F.max("label")).first()[0]:
+        # Without an example of each outcome there is nothing to fit, and warmer devices simply rank higher.
+        return (F.col("mean_temperature") - limit) / FALLBACK_DEGREES
+    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples)
+    weights = model.coefficients.toArray().tolist()
+    return model.intercept + sum(weight * F.col(name) for weight, name in zip(weights, RISK_FEATURES))
+
+
 def overheat_risks(telemetry: DataFrame, limit: int = OVERHEATED_ABOVE) -> DataFrame:
     """Each device's `risk` of exceeding the limit on the newest day, and whether it `overheated`.
 
     A logistic regression learns from every earlier day how a device's past predicts its next day.
     """
     days = materialize(device_days(plausible_readings(telemetry), limit))
-    test_day = F.lit(days.agg(F.max("day")).first()[0])
-    examples = days.where("mean_temperature IS NOT NULL").withColumns(
-        {"features": array_to_vector(F.array(*RISK_FEATURES)), "label": F.col("overheated").cast("double")}
-    )
-    training, test = examples.where(F.col("day") < test_day), examples.where(F.col("day") == test_day)
-
-    if training.agg(F.min("label") < F.max("label")).first()[0]:
-        test = LogisticRegression(regParam=0.001, tol=1e-4).fit(training).transform(test)
-        risk = vector_to_array(F.col("probability"))[1]
-    else:
-        # Without an example of each outcome there is nothing to fit, and warmer devices simply rank higher.
-        risk = 1 / (1 + F.exp((limit - F.col("mean_temperature")) / FALLBACK_DEGREES))
-    return test.select("id", "overheated", risk.alias("risk"))
+    is_test = F.col("day") == F.lit(days.agg(F.max("day")).first()[0])
+    with_past = days.where("mean_temperature IS NOT NULL")
+    risk = 1 / (1 + F.exp(-_fit_log_odds(with_past.where(~is_test), limit)))
+    return with_past.where(is_test).select("id", "overheated", risk.alias("risk"))
 
 
 @query

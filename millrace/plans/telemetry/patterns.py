@@ -31,7 +31,8 @@ _LAST_READINGS = "record_key string, log_partition int, log_offset bigint, tempe
 def with_jumps(readings: DataFrame, last_readings: DataFrame) -> DataFrame:
     """Each record that follows its series' last known one, with `previous_temperature` and `jump`."""
     known = last_readings.select(*_SERIES, F.struct("log_offset", "temperature").alias("known"))
-    new = lookup_join(readings, known, _SERIES, "left").where("known IS NULL OR log_offset > known.log_offset")
+    matched = lookup_join(readings, known, _SERIES, "left")
+    new = matched.where("known IS NULL OR log_offset > known.log_offset")
     by_offset = OrderedGroups(readings, _SERIES, ["log_offset"])
     paired = by_offset.scan(new.distinct(), earlier=previous(F.col("temperature")))
     before = F.coalesce("earlier", "known.temperature")

@@ -115,8 +115,8 @@ def sketch_active_devices(
     def add(batch: DataFrame, load: str) -> Report:
         new = batch.groupBy("hour_start").agg(F.hll_sketch_agg("id", SKETCH_BITS).alias("devices"))
         stored = within_range(table.read(before=load), batch, "hour_start")
-        united = new.unionByName(stored).groupBy("hour_start").agg(F.hll_union_agg("devices").alias("devices"))
-        return {"written": table.merge(united, load)}
+        hours = new.unionByName(stored).groupBy("hour_start")
+        return {"written": table.merge(hours.agg(F.hll_union_agg("devices").alias("devices")), load)}
 
     readings = TELEMETRY.stream(spark, source, run.files_per_batch).where("id IS NOT NULL")
     hourly = readings.select(floor_time("log_time", HOUR).alias("hour_start"), "id")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.ordered import OrderedGroups, previous
 from millrace.plans.catalog import job, query
 from millrace.plans.telemetry.filters import HIGH_TEMPERATURE
 from millrace.sinks.keyed import KeyedTable
-from millrace.sources.datasets import LOG_ORDER, TELEMETRY
+from millrace.sources.datasets import LOG_ORDER, POSITION, TELEMETRY
 from millrace.storage import scratch
 from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch
 
@@ -52,3 +53,21 @@ def low_temperature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys whose last reading is below 30 degrees."""
     latest = _latest_readings(spark, data_dir, f"temperature < {HIGH_TEMPERATURE}")
     return latest.select("record_key", "id", "temperature", "log_time")
+
+
+def table_transitions(telemetry: DataFrame, condition: Column) -> DataFrame:
+    """The records at which a key has `entered` or `left` the table of last readings that meet `condition`."""
+    is_member = (F.isnotnull("id") & condition).eqNullSafe(True).alias("is_member")
+    keyed = telemetry.where("record_key IS NOT NULL")
+    updates = keyed.select(*POSITION, "record_key", "log_time", "temperature", is_member)
+    in_log_order = OrderedGroups(updates, ["record_key"], LOG_ORDER)
+    compared = in_log_order.scan(updates.distinct(), was_member=previous(F.col("is_member")))
+    changes = compared.where("is_member != coalesce(was_member, false)")
+    change = F.when(F.col("is_member"), "entered").otherwise("left")
+    return changes.select(*POSITION, "record_key", "log_time", "temperature", change.alias("change"))
+
+
+@query
+def low_temperature_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each key entered and left the low-temperature table, which its changelog does not tell."""
+    return table_transitions(TELEMETRY.load(spark, data_dir), F.col("temperature") < HIGH_TEMPERATURE)

@@ -6,10 +6,11 @@ commit there, even if that went backwards; without one it starts at the earliest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.frames import materialize
+from millrace.functions.times import HOUR, floor_time
 from millrace.operators.changelog import records
 from millrace.operators.skew import lookup_join
 from millrace.plans.catalog import job, query
@@ -117,3 +118,17 @@ def group_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group is behind in every partition of its topics."""
     return group_lag(MESSAGES.load(spark, data_dir), GROUP_COMMITS.load(spark, data_dir))
+
+
+def seek_offsets(messages: DataFrame, seconds: int = HOUR) -> DataFrame:
+    """Per partition and period with messages, the lowest offset of any record stamped `since` its start."""
+    periods = messages.groupBy(*PARTITION, floor_time("log_time", seconds).alias("since"))
+    from_then_on = Window.partitionBy(*PARTITION).orderBy(F.desc("since"))
+    firsts = periods.agg(F.min("log_offset").alias("first_offset"))
+    return firsts.select(*PARTITION, "since", F.min("first_offset").over(from_then_on).alias("next_offset"))
+
+
+@query
+def hourly_seek_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offset to which a group must be rewound in each partition to miss nothing from a UTC hour on."""
+    return seek_offsets(MESSAGES.load(spark, data_dir))

@@ -105,7 +105,7 @@ def route_to_tables(
     name_template: str = TYPED_TABLE_TEMPLATE,
     run: Run = BACKLOG,
 ) -> Report:
-    """Rename the topics that match a pattern, and write each message unchanged to its topic's table folder."""
+    """Rename the topics that match a pattern, and write each message unchanged to its topic's table."""
     named = (
         stream_messages(spark, source, files_per_batch=run.files_per_batch)
         .withColumn("routed_topic", routed_topic("topic", pattern, replacement))

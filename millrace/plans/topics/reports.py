@@ -1,4 +1,4 @@
-"""What the topics hold, and how evenly their keys spread it."""
+"""What the topics hold, who sends it, and how evenly the keys spread it."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.frames import measured
+from millrace.functions.messages import framed_schema_id, header_text
 from millrace.functions.numbers import only_if, total
 from millrace.operators.changelog import records
 from millrace.operators.ranking import top_per_group
@@ -96,6 +97,34 @@ def partition_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_loads(MESSAGES.load(spark, data_dir))
 
 
+def client_conduct(messages: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per topic and client header: the records, and how many of them no consumer could attribute or read."""
+    once = records(
+        messages,
+        "topic",
+        header_text("headers", "client").alias("client"),
+        framed_schema_id("payload").alias("schema_id"),
+        F.isnull("payload").alias("is_delete"),
+        F.isnull("record_key").alias("is_unkeyed"),
+    )
+    kinds = once.groupBy(*once.drop(*POSITION).columns).agg(F.count("*").alias("sent"))
+    faults = {
+        "unkeyed": F.col("is_unkeyed"),
+        "unframed": F.isnull("schema_id") & ~F.col("is_delete"),
+        "unknown_schema": F.isnotnull("schema_id") & F.isnull("subject"),
+        "foreign_schema": F.col("subject") != subject_of("topic"),
+    }
+    counts = (total(only_if("sent", fault)).alias(name) for name, fault in faults.items())
+    registered = kinds.join(versions.select("schema_id", "subject"), "schema_id", "left")
+    return registered.groupBy("topic", "client").agg(F.sum("sent").alias("records"), *counts)
+
+
+@query
+def producer_client_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which clients send each topic messages without a key, without a frame, or under a wrong schema."""
+    return client_conduct(MESSAGES.load(spark, data_dir), SCHEMA_VERSIONS.load(spark, data_dir))
+
+
 def hot_key_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = "topic string, topic_rows bigint, candidates array<struct<item string, count bigint>>"
     return KeyedTable(spark, path, schema, ["topic"])
@@ -104,7 +133,9 @@ def hot_key_table(spark: SparkSession, path: str) -> KeyedTable:
 @job
 def watch_hot_keys(spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG) -> Report:
     """Keep a table of each topic's most frequent keys. The state is one frequent-items sketch per topic."""
-    frequent = F.call_function("approx_top_k", F.col("record_key"), F.lit(CANDIDATE_KEYS), F.lit(TRACKED_KEYS))
+    frequent = F.call_function(
+        "approx_top_k", F.col("record_key"), F.lit(CANDIDATE_KEYS), F.lit(TRACKED_KEYS)
+    )
     topics = (
         stream_messages(spark, source, files_per_batch=run.files_per_batch)
         .where("record_key IS NOT NULL")

@@ -64,17 +64,18 @@ class FolderTable(Table):
         super().__init__(path, stored and Contract(tuple(Field(**field) for field in stored)))
 
     def append(self, rows: DataFrame, load: str) -> int:
-        return self._rows().append(self.definition.project(rows), load)
+        return self.storage().append(self.definition.project(rows), load)
 
     def read(self) -> DataFrame:
-        return self._rows().read()
+        return self.storage().read()
+
+    def storage(self) -> LoadFolder:
+        """The table load by load."""
+        return LoadFolder(self._spark, self._name, self.definition.schema)
 
     def _define(self, definition: Contract) -> None:
         self._definitions.append([asdict(field) for field in definition.fields])
 
-    def _rows(self) -> LoadFolder:
-        return LoadFolder(self._spark, self._name, self.definition.schema)
-
 
 class DatabaseTable(Table):
     """A table in a JDBC database, with a ledger table of the loads that it has taken.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.avro_schema import parse_schema
@@ -32,3 +32,9 @@ def registered_schemas(spark: SparkSession, path: str) -> DataFrame:
 def latest_versions(schemas: DataFrame) -> DataFrame:
     """The highest version of each subject."""
     return latest_per_key(schemas, ["subject"], ["version_no", "schema_id"])
+
+
+def latest_version(schemas: DataFrame, subject: str) -> Row | None:
+    """The highest version of one subject, if it has any."""
+    versions = schemas.where(F.col("subject") == subject)
+    return versions.orderBy(F.desc("version_no"), F.desc("schema_id")).first()

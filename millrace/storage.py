@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A folder counts as complete when it is published or its writer returns, so it needs no marker file.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """A path on HDFS, an object store or a local disk. `folder / name` is the path of a child."""
@@ -123,7 +126,7 @@ def write_rows(
         rows = rows.hint("rebalance", *partition_by)
     written = Observation()
     counted = rows.observe(written, F.expr("count(*) AS rows"))
-    counted.write.save(path, file_format, mode, list(partition_by) or None)
+    counted.write.save(path, file_format, mode, list(partition_by) or None, **_NO_MARKER)
     return written.get["rows"]
 
 
@@ -134,7 +137,7 @@ def scratch(spark: SparkSession) -> Folder:
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="millrace-")
         spark.sparkContext.setCheckpointDir(root)

@@ -34,19 +34,36 @@ _HUMIDITY = ("humidity", ["null", "int"], None)
 _READ_AT = ("read_at", ["null", {"type": "long", "logicalType": "local-timestamp-millis"}], None)
 _MEASURES = (("temperature", "float"), ("humidity", "float"), ("soil_fertility", "float"))
 _ALERT = (("sensor_id", "string"), ("alert_type", "string"), ("timestamp", "long"), ("details", "string"))
+_SALE = (("transaction_id", "string"), ("product_id", "string"), ("category", "string"), ("quantity", "int"))
 SCHEMAS = [
     (3, "temperature-telemetry-value", 1, schema_text(("id", "int"), ("temperature", "int"))),
     (140, "temperature-telemetry-value", 2, schema_text(*_READING, _HUMIDITY)),
     (2**31 + 5, "temperature-telemetry-value", 3, schema_text(*_READING, _HUMIDITY, _READ_AT)),
     (9, "temperature-telemetry-value", 4, schema_text(("id", {"type": "array", "items": "long"}))),
-    (10, "probe-value", 1, schema_text(("note", "string"), ("temperature", "int"), ("on", "boolean"), ("id", "long"))),
+    (
+        10,
+        "probe-value",
+        1,
+        schema_text(("note", "string"), ("temperature", "int"), ("on", "boolean"), ("id", "long")),
+    ),
     (11, "probe-value", 2, schema_text(*_READING, ("humidity", "double"))),
     (12, "probe-value", 3, schema_text(*_READING, ("humidity", "double"))),
-    (7, "sensor-telemetry-value", 1, schema_text(("sensor_id", "string"), ("timestamp", _MILLIS), *_MEASURES)),
+    (
+        7,
+        "sensor-telemetry-value",
+        1,
+        schema_text(("sensor_id", "string"), ("timestamp", _MILLIS), *_MEASURES),
+    ),
     (8, "sensor-alerts-value", 1, schema_text(*_ALERT)),
     (18, "sensor-alerts-value", 2, schema_text(*reversed(_ALERT), ("source", "string", "field"))),
     (20, "users-value", 1, schema_text(("userid", "string"), ("visits", "int"))),
     (21, "users-value", 2, schema_text(("visits", "double"), ("userid", "bytes"), ("on", "boolean", True))),
+    (
+        25,
+        "mysql-sales_transactions-value",
+        1,
+        schema_text(*_SALE, ("price", "double"), ("timestamp", "long")),
+    ),
     (30, "broken-value", 1, '{"type": "record", "name": "Cut'),
 ]
 
@@ -98,6 +115,7 @@ JSON_VALUES = (
 class _Maker(random.Random):
     def __init__(self, seed: int, longest_delay: float):
         super().__init__(seed)
+        self.longest_delay = longest_delay
         self.delays = [delay for delay in _DELAYS if delay <= longest_delay]
 
     def mostly(self, usual: object, *others: object, odds: float = 0.85) -> object:
@@ -106,15 +124,18 @@ class _Maker(random.Random):
     def key(self) -> str | None:
         return self.mostly("7", *_KEYS, odds=1 / 3)
 
-    def log(self, size: int, content: Callable[[datetime], tuple], steps: Sequence[float] = _STEPS) -> list[tuple]:
-        """Rows in order of arrival. Partitions share offsets, and some rows are retried or delivered again."""
+    def log(
+        self, size: int, content: Callable[[datetime], tuple], steps: Sequence[float] = _STEPS
+    ) -> list[tuple]:
+        """Rows in order of arrival. Partitions share offsets, and some rows are retried or repeated."""
         rows, clock, position = [], START, 0
         for _ in range(size):
             position += self.randint(1, 4)
             clock += timedelta(seconds=self.mostly(self.choice(steps), 6 * 3600, odds=0.995))
             sent = clock - timedelta(seconds=self.mostly(0, *self.delays))
-            rest = rows[-1][2:] if rows and self.random() < 0.05 else (sent, *content(sent))
-            rows.append((*divmod(position, 3), *rest))
+            retried = self.choice(rows[-200:])[2:] if rows and self.random() < 0.08 else None
+            in_time = retried and (clock - retried[0]).total_seconds() <= self.longest_delay
+            rows.append((*divmod(position, 3), *(retried if in_time else (sent, *content(sent)))))
             if self.random() < 0.08:
                 rows.append(self.choice(rows))
         return rows
@@ -129,7 +150,9 @@ class _Maker(random.Random):
             self.mostly(self.randint(1, 9), None, -1, 2**40),
             self.mostly(self.choice((-3, 19, 20, 29, 30, 31, 35, 36, 39, 40, 45)), None, -(2**31), 2**31 - 1),
             self.mostly(self.randint(0, 100), None, 120),
-            self.choice((None, millis, millis // 1000, millis + 86_400_000, millis - 86_400_001, 2**63 - 1, -(2**63))),
+            self.choice(
+                (None, millis, millis // 1000, millis + 86_400_000, millis - 86_400_001, 2**63 - 1, -(2**63))
+            ),
         )
 
     def device(self, sent: datetime) -> tuple:
@@ -137,7 +160,10 @@ class _Maker(random.Random):
         if self.random() < 0.1:
             return (key, *[None] * 7)
         latitude, longitude = self.choice(((40.4, -3.7), (-16.5, 180.0), (89.99, 20.0)))
-        place = (latitude + self.uniform(-0.01, 0.01), (longitude + self.uniform(-0.015, 0.015) + 180) % 360 - 180)
+        place = (
+            latitude + self.uniform(-0.01, 0.01),
+            (longitude + self.uniform(-0.015, 0.015) + 180) % 360 - 180,
+        )
         return (
             key,
             self.mostly(1, *range(2, 60), odds=0.5),
@@ -145,7 +171,9 @@ class _Maker(random.Random):
             self.mostly("v1", None, "v2"),
             self.mostly("A", None, "a", "A "),
             self.mostly(35, None, -10, 40),
-            *self.mostly(place, (0.0, 0.0), (NAN, 1.0), (None, 1.0), (999.0, 0.0), (90.0, -180.0), (40.4, -3.7)),
+            *self.mostly(
+                place, (0.0, 0.0), (NAN, 1.0), (None, 1.0), (999.0, 0.0), (90.0, -180.0), (40.4, -3.7)
+            ),
         )
 
     def measures(self, *missing: None) -> tuple:
@@ -156,8 +184,11 @@ class _Maker(random.Random):
         )
 
     def field_reading(self, sent: datetime) -> tuple:
-        on_grid, long_ago = sent.replace(minute=15, second=0, microsecond=0), datetime(1969, 12, 31, 23, 50, tzinfo=UTC)
-        measured_at = self.mostly(sent, on_grid, on_grid, long_ago, long_ago + timedelta(hours=1), None, odds=0.7)
+        on_grid = sent.replace(minute=15, second=0, microsecond=0)
+        long_ago = datetime(1969, 12, 31, 23, 50, tzinfo=UTC)
+        measured_at = self.mostly(
+            sent, on_grid, on_grid, long_ago, long_ago + timedelta(hours=1), None, odds=0.7
+        )
         return (self.key(), measured_at, *self.measures(None))
 
     def sale(self, *odd: str | None) -> tuple:
@@ -168,7 +199,9 @@ class _Maker(random.Random):
         )
 
     def till_sale(self, sent: datetime) -> tuple:
-        price = self.choice((10.0, 10.0, 19.99, 0.125, -0.125, 1.005, 2.675, 99_999_992.0, 1e8, NAN, INF, None))
+        price = self.choice(
+            (10.0, 10.0, 19.99, 0.125, -0.125, 1.005, 2.675, 99_999_992.0, 1e8, NAN, INF, None)
+        )
         return (*self.sale(None, "x" * 51, "x" * 101), self.mostly(1, 0, -2, None), price)
 
     def topic_sale(self, sent: datetime) -> tuple:
@@ -180,7 +213,9 @@ class _Maker(random.Random):
     def user(self, sent: datetime) -> tuple:
         return (
             self.randint(1, 2),
-            self.mostly(1_700_000_000_108, None, 0, -1, 2**62, 253_402_300_799_999, -30_610_224_000_001, odds=0.7),
+            self.mostly(
+                1_700_000_000_108, None, 0, -1, 2**62, 253_402_300_799_999, -30_610_224_000_001, odds=0.7
+            ),
             self.mostly(f"user{self.randint(1, 25)}", None, "USER1", ""),
             self.mostly(f"region{self.randint(1, 6)}", None, "", "r" * 5000),
             self.mostly("OTHER", None, "FEMALE", "MALE", odds=0.5),
@@ -204,7 +239,9 @@ class _Maker(random.Random):
             record.update(zip(("temperature", "humidity", "soil_fertility"), self.measures()))
         whole = framed(schema_id, write_record(fields, record))
         damaged = (None, b"", whole[:4], whole[:5], whole[:-1], whole + b"\0\0", b"\1" + whole[1:])
-        return self.mostly(whole, *damaged, framed(9, whole[5:]), framed(2**32 - 1, b""), whole[:5] + b"\xff" * 12, odds=0.7)
+        return self.mostly(
+            whole, *damaged, framed(9, whole[5:]), framed(2**32 - 1, b""), whole[:5] + b"\xff" * 12, odds=0.7
+        )
 
     def message(self, sent: datetime) -> tuple:
         topic = self.mostly(
@@ -216,24 +253,43 @@ class _Maker(random.Random):
         own = {"temperature-telemetry": (3, 140, 2**31 + 5), "sensor-telemetry": (7,)}.get(topic, (20, 21))
         payload = self.payload(self.mostly(self.choice(own), 3, 7, 10, 11, 20))
         if topic == "temperature-telemetry" and self.random() < 0.3:
-            payload = self.mostly(self.choice(JSON_VALUES[:5] * 4 + JSON_VALUES).encode(), b'{"id":1,"temperature":1,"x":"\xff"}')
+            payload = self.mostly(
+                self.choice(JSON_VALUES[:5] * 4 + JSON_VALUES).encode(),
+                b'{"id":1,"temperature":1,"x":"\xff"}',
+            )
         client = [("client", b"java")]
-        headers = self.mostly(client, None, [], [*client, ("client", "ñ".encode()), ("Client", b"x")], odds=0.6)
-        return (topic, self.key(), payload, self.mostly(headers, [*client, ("client", None)], [("client", b"\xff")]))
+        headers = self.mostly(
+            client, None, [], [*client, ("client", "ñ".encode()), ("Client", b"x")], odds=0.6
+        )
+        return (
+            topic,
+            self.key(),
+            payload,
+            self.mostly(headers, [*client, ("client", None)], [("client", b"\xff")]),
+        )
 
 
 def awkward_datasets(seed: int = 1, longest_delay: float = INF) -> dict[str, list[tuple]]:
-    """Rows by dataset name. No row of a log is more than `longest_delay` seconds late on its first delivery."""
+    """Rows by dataset name. No record is over `longest_delay` seconds late on its first delivery."""
     make = _Maker(seed, longest_delay)
     feed = make.log(300, make.till_sale, steps=(0, 0, 0, 0.001, 0.999, 1, 3595))
 
     sales = {}
     for _, _, sent, transaction, product, category, *_ in make.sample(feed, 60):
-        sales[transaction or "tx0", sent.replace(microsecond=0)] = (product or "p0", category or "", 1, Decimal("10.00"))
+        sales[transaction or "tx0", sent.replace(microsecond=0)] = (
+            product or "p0",
+            category or "",
+            1,
+            Decimal("10.00"),
+        )
     for _ in range(250):
         transaction, *sale = make.sale()
         inserted_at = START - timedelta(hours=make.randrange(600), seconds=make.choice((0, 4, 5, 6, 1800)))
-        sales[transaction, inserted_at] = (*sale, make.mostly(2, -1, 2**31 - 1), Decimal(make.choice(("0.10", "-7.35", "99999999.99"))))
+        sales[transaction, inserted_at] = (
+            *sale,
+            make.mostly(2, -1, 2**31 - 1),
+            Decimal(make.choice(("0.10", "-7.35", "99999999.99"))),
+        )
 
     proposed = [text for _, _, _, text in SCHEMAS]
     proposed += [json.dumps(json.loads(text), indent=2, sort_keys=True) for text in proposed[:7]]
@@ -241,16 +297,34 @@ def awkward_datasets(seed: int = 1, longest_delay: float = INF) -> dict[str, lis
         *(None, "", "[]", '{"type": "record", "name": "Bare"}', proposed[0] + "x", schema_text()),
         schema_text(*_READING, _HUMIDITY, doc="documented"),
         schema_text(*_READING, ("zone", "int"), ("Zone", ["null", "int"]), ("site", "string", "")),
-        schema_text(("id", "double"), ("temperature", ["float", "null"]), ("humidity", "int"), ("note", "bytes")),
+        schema_text(
+            ("id", "double"), ("temperature", ["float", "null"]), ("humidity", "int"), ("note", "bytes")
+        ),
         schema_text(("id", "long"), ("id", "long")),
         schema_text(("id", ["long", _MILLIS])),
         schema_text(("no name", "long")),
     ]
     subjects = ("temperature-telemetry-value", "probe-value", "broken-value", "Probe-value")
-    proposals = [(subject, text, auto) for subject in subjects for text in proposed for auto in (True, make.choice((False, None)))]
-    lines = [f"{make.key() or ''},{value}" for value in JSON_VALUES * 2] + ["", "no comma", "1，2", ",", ",,", "a\n,\nb"]
+    proposals = [
+        (subject, text, auto)
+        for subject in subjects
+        for text in proposed
+        for auto in (True, make.choice((False, None)))
+    ]
+    lines = [f"{make.key() or ''},{value}" for value in JSON_VALUES * 2] + [
+        "",
+        "no comma",
+        "1，2",
+        ",",
+        ",,",
+        "a\n,\nb",
+    ]
     assignments = [
-        (make.choice(("audit", "Audit", "a/b", "")), make.choice(("temperature-telemetry", "users", "gone")), make.randrange(4))
+        (
+            make.choice(("audit", "Audit", "a/b", "")),
+            make.choice(("temperature-telemetry", "users", "gone")),
+            make.randrange(4),
+        )
         for _ in range(30)
     ]
     return {
@@ -258,12 +332,16 @@ def awkward_datasets(seed: int = 1, longest_delay: float = INF) -> dict[str, lis
         "device_updates": make.log(300, make.device),
         "sensor_telemetry": make.log(600, make.field_reading),
         "transaction_feed": feed,
-        "sales_transactions": [(transaction, *sale, inserted_at) for (transaction, inserted_at), sale in sales.items()],
+        "sales_transactions": [
+            (transaction, *sale, inserted_at) for (transaction, inserted_at), sale in sales.items()
+        ],
         "sales_topic": make.log(500, make.topic_sale),
         "user_records": make.log(150, make.user),
         "console_lines": [(7 * number - 100, line) for number, line in enumerate(lines)],
         "wire_messages": make.log(600, make.message, steps=_STEPS[:-2]),
         "schema_versions": SCHEMAS,
         "schema_proposals": [(number, *proposal) for number, proposal in enumerate(proposals)],
-        "group_commits": [(number, *place, make.randrange(600), START) for number, place in enumerate(assignments)],
+        "group_commits": [
+            (number, *place, make.randrange(600), START) for number, place in enumerate(assignments)
+        ],
     }

@@ -56,7 +56,9 @@ def _from_millis(millis: int | None, zone: object = None) -> datetime | None:
     return datetime(1970, 1, 1, tzinfo=zone) + timedelta(milliseconds=millis)
 
 
-def _decode(payload: bytes | None, writer: SimpleNamespace | None, required: dict[str, str]) -> tuple[str, dict]:
+def _decode(
+    payload: bytes | None, writer: SimpleNamespace | None, required: dict[str, str]
+) -> tuple[str, dict]:
     if payload is None:
         return "deleted", {}
     if writer is None:
@@ -76,7 +78,9 @@ def _decode(payload: bytes | None, writer: SimpleNamespace | None, required: dic
         return "corrupt", {}
 
 
-def _decoded(duck: Duck, topic: str, required: dict[str, str], distinct: str = "") -> Iterator[SimpleNamespace]:
+def _decoded(
+    duck: Duck, topic: str, required: dict[str, str], distinct: str = ""
+) -> Iterator[SimpleNamespace]:
     registry = _registry(duck)
     for message in _rows(duck, f"SELECT {distinct} * FROM wire_messages WHERE topic = '{topic}'"):
         message.place = (message.log_partition, message.log_offset)
@@ -89,7 +93,11 @@ def _decoded(duck: Duck, topic: str, required: dict[str, str], distinct: str = "
 def telemetry_read_as_v2(duck: Duck) -> Iterator[tuple]:
     for message in _decoded(duck, "temperature-telemetry", _READING):
         if message.status == "ok":
-            yield (*message.place, message.record_key, *map(message.record.get, ("id", "temperature", "humidity")))
+            yield (
+                *message.place,
+                message.record_key,
+                *map(message.record.get, ("id", "temperature", "humidity")),
+            )
 
 
 @_result
@@ -112,7 +120,14 @@ def mixed_format_telemetry(duck: Duck) -> Iterator[tuple]:
         if plain.is_integer(record.get("id"), 64) and plain.is_integer(record.get("temperature"), 32):
             humidity = record["humidity"] if plain.is_integer(record.get("humidity"), 32) else None
             wire_format = "avro" if message.record else "json"
-            yield (*message.place, message.record_key, wire_format, record["id"], record["temperature"], humidity)
+            yield (
+                *message.place,
+                message.record_key,
+                wire_format,
+                record["id"],
+                record["temperature"],
+                humidity,
+            )
 
 
 @_result
@@ -137,14 +152,40 @@ def sensor_alerts_avro_to_avro(duck: Duck) -> Iterator[tuple]:
 
 @_result
 def avro_telemetry_publish(duck: Duck) -> Iterator[tuple]:
-    writers = {one.version_no: one for one in _registry(duck).values() if one.subject == "temperature-telemetry-value"}
+    writers = {
+        one.version_no: one
+        for one in _registry(duck).values()
+        if one.subject == "temperature-telemetry-value"
+    }
     for reading in _rows(duck, "FROM temperature_telemetry WHERE id IS NOT NULL AND temperature IS NOT NULL"):
         try:
             writer = writers[reading.schema_version]
-            payload = plain.framed(writer.schema_id, plain.write_record(writer.fields, vars(reading)))
+            payload = _payload_hex(writer, vars(reading))
         except (KeyError, plain.Damaged):
             continue
-        yield (str(reading.id), reading.log_time, writer.schema_id, payload.hex().upper())
+        yield (str(reading.id), reading.log_time, writer.schema_id, payload)
+
+
+def _payload_hex(writer: SimpleNamespace, record: dict) -> str:
+    return plain.framed(writer.schema_id, plain.write_record(writer.fields, record)).hex().upper()
+
+
+@_result
+def high_temperature_avro_to_avro(duck: Duck) -> Iterator[tuple]:
+    latest, subject = _latest(duck), "temperature-telemetry-value"
+    for message in _decoded(duck, "temperature-telemetry", _READING):
+        if message.record.get("temperature", 0) >= 30 and message.writer.subject == subject:
+            payload = _payload_hex(latest[subject], message.record)
+            yield ("temperature-telemetry-high-temperature", message.record_key, message.log_time, payload)
+
+
+@_result
+def sales_table_to_avro_topic(duck: Duck) -> Iterator[tuple]:
+    writer = _latest(duck).get("mysql-sales_transactions-value")
+    sales = """SELECT * REPLACE (price::DOUBLE AS price), epoch_ms(inserted_at) AS timestamp,
+        date_trunc('hour', inserted_at + INTERVAL 3605 SECOND) AS poll_time FROM sales_transactions"""
+    for sale in _rows(duck, sales) if writer else ():
+        yield ("sales-transactions", sale.category, sale.poll_time, _payload_hex(writer, vars(sale)))
 
 
 def _as_table_row(payload: bytes, writer: SimpleNamespace, fields: list[dict]) -> dict | None:
@@ -169,7 +210,9 @@ def topics_to_auto_created_tables(duck: Duck) -> Iterator[tuple]:
         if message.subject in latest:
             writer = registry.get(plain.frame_id(message.payload))
             own = writer and writer.subject == message.subject
-            tables[message.topic].append(own and _as_table_row(message.payload, writer, latest[message.subject].fields))
+            tables[message.topic].append(
+                own and _as_table_row(message.payload, writer, latest[message.subject].fields)
+            )
     for topic, rows in tables.items():
         for number, field in enumerate(latest[f"{topic}-value"].fields, start=1):
             kinds, declared = plain.branches(field), str(field["type"])
@@ -187,7 +230,24 @@ def topic_catalog(duck: Duck) -> Iterator[tuple]:
         min(log_time), max(log_time) FROM (SELECT DISTINCT * FROM wire_messages) GROUP BY topic"""
     for row in duck.execute(sizes).fetchall():
         schema = latest.get(f"{row[0]}-value")
-        yield (*row, schema and schema.version_no, schema and ",".join(field["name"] for field in schema.fields))
+        yield (
+            *row,
+            schema and schema.version_no,
+            schema and ",".join(field["name"] for field in schema.fields),
+        )
+
+
+def _objections(reader: list[dict], writer: list[dict]) -> tuple[str, str]:
+    """The reader's fields that lack a default, and those that cannot take the writer's type."""
+    old = {field["name"]: plain.branches(field) for field in writer}
+    missing = {field["name"] for field in reader if field["name"] not in old and "default" not in field}
+    conflicts = {
+        field["name"]
+        for field in reader
+        for written in old.get(field["name"], ())
+        if not any(plain.fits(written, branch) for branch in plain.branches(field))
+    }
+    return ",".join(sorted(missing)), ",".join(sorted(conflicts))
 
 
 @_result
@@ -197,17 +257,22 @@ def schema_backward_check(duck: Duck) -> Iterator[tuple]:
         fields, current = plain.flat_fields(proposal.schema_text), latest.get(proposal.subject)
         if fields is None or current is None:
             yield (proposal.proposal_id, "invalid" if fields is None else "new_subject", None, "", "")
-            continue
-        old = {field["name"]: plain.branches(field) for field in current.fields}
-        missing = {field["name"] for field in fields if field["name"] not in old and "default" not in field}
-        conflicts = {
-            field["name"]
-            for field in fields
-            for written in old.get(field["name"], ())
-            if not any(plain.fits(written, branch) for branch in plain.branches(field))
-        }
-        verdict = "incompatible" if missing or conflicts else "compatible"
-        yield (proposal.proposal_id, verdict, current.version_no, ",".join(sorted(missing)), ",".join(sorted(conflicts)))
+        else:
+            objections = _objections(fields, current.fields)
+            verdict = "incompatible" if any(objections) else "compatible"
+            yield (proposal.proposal_id, verdict, current.version_no, *objections)
+
+
+@_result
+def schema_compatibility_levels(duck: Duck) -> Iterator[tuple]:
+    registry = _registry(duck).values()
+    for proposal in _rows(duck, "FROM schema_proposals"):
+        fields = plain.flat_fields(proposal.schema_text)
+        if fields is not None:
+            versions = [one.fields for one in registry if one.subject == proposal.subject]
+            backward = [not any(_objections(fields, version)) for version in versions]
+            forward = [not any(_objections(version, fields)) for version in versions]
+            yield (proposal.proposal_id, all(backward[-1:]), all(forward[-1:]), all(backward), all(forward))
 
 
 @_result
@@ -218,7 +283,8 @@ def schema_write_gate(duck: Duck) -> Iterator[tuple]:
         equal = [
             one.version_no
             for one in registry.values()
-            if one.subject == proposal.subject and plain.json_object(one.schema_text) == plain.json_object(proposal.schema_text)
+            if one.subject == proposal.subject
+            and plain.json_object(one.schema_text) == plain.json_object(proposal.schema_text)
         ]
         if verdict == "invalid":
             yield (proposal.proposal_id, "invalid", None)
@@ -251,7 +317,15 @@ def json_decode_quarantine(duck: Duck) -> Iterator[tuple]:
 
 @_result
 def json_field_profile(duck: Duck) -> list[tuple]:
-    kinds = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object", int: "integer", float: "number"}
+    kinds = {
+        type(None): "null",
+        bool: "boolean",
+        str: "string",
+        list: "array",
+        dict: "object",
+        int: "integer",
+        float: "number",
+    }
     objects, seen = 0, defaultdict(list)
     for line in _rows(duck, "FROM console_lines"):
         members = plain.json_object(line.line_text.partition(",")[2])
@@ -265,7 +339,12 @@ def json_field_profile(duck: Duck) -> list[tuple]:
 def key_hash_placement(duck: Duck) -> Iterator[tuple]:
     keys = "SELECT DISTINCT topic, log_partition, log_offset, record_key FROM wire_messages"
     for *place, key in duck.execute(keys).fetchall():
-        yield (*place, None, None, None) if key is None else (*place, key, plain.murmur2(key), plain.murmur2(key) % 6)
+        yield (*place, None, None, None) if key is None else (
+            *place,
+            key,
+            plain.murmur2(key),
+            plain.murmur2(key) % 6,
+        )
 
 
 def clip(values: list[float]) -> tuple:
@@ -289,7 +368,9 @@ def sensor_clipped_baseline(duck: Duck) -> list[tuple]:
 
 @_result
 def sensor_anomaly_scores(duck: Duck) -> Iterator[tuple]:
-    readings = _rows(duck, "SELECT DISTINCT *, [temperature, humidity, soil_fertility] AS point FROM sensor_telemetry")
+    readings = _rows(
+        duck, "SELECT DISTINCT *, [temperature, humidity, soil_fertility] AS point FROM sensor_telemetry"
+    )
     readings = [one for one in readings if None not in one.point and all(map(math.isfinite, one.point))]
     last_day = max((one.log_time.date() for one in readings), default=None)
     earlier = np.array([one.point for one in readings if one.log_time.date() < last_day])

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 import random
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from millrace.session import build_session
 from millrace.sources.datasets import DATASETS
+from millrace.storage import Folder
 from tests.awkward import awkward_datasets
 from tests.support import add_file
 
@@ -75,6 +78,18 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory, a
     return str(folder)
 
 
+@pytest.fixture
+def work(spark: SparkSession, tmp_path: Path) -> Folder:
+    """A new folder, in which `work / name` is a location for a job."""
+    return Folder(spark, str(tmp_path))
+
+
+@pytest.fixture
+def database() -> str:
+    """The URL of a new database that lives in the memory of Spark's own process."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture(scope="module")
 def start_cases(request: pytest.FixtureRequest) -> Iterator[Callable]:
     """`start_cases(test, work)` starts `work(name)` for every selected case of a test; futures by name.

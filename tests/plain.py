@@ -48,10 +48,11 @@ def flat_fields(text: str | None) -> list[dict] | None:
     """The fields of a valid flat record schema."""
     schema = json_object(text) or {}
     fields = schema.get("fields")
-    if schema.get("type") != "record" or not isinstance(schema.get("name"), str) or not isinstance(fields, list):
+    is_record = schema.get("type") == "record" and isinstance(schema.get("name"), str)
+    if not is_record or not isinstance(fields, list):
         return None
     names = [field.get("name", "") for field in fields]
-    if len(set(names)) < len(names) or not all(re.fullmatch(r"[A-Za-z_]\w*", name, re.ASCII) for name in names):
+    if len({name for name in names if re.fullmatch(r"[A-Za-z_]\w*", name, re.ASCII)}) < len(names):
         return None
     for kinds in map(branches, fields):
         if not kinds or any(kind not in PRIMITIVES or kinds.count(kind) > 1 for kind in kinds):

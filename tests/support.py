@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -54,6 +56,23 @@ def logged(offset: int, seconds: float, partition: int = 0, **columns: object) -
     return {"log_offset": offset, "log_partition": partition, "log_time": at(seconds), **columns}
 
 
+def forget_last_commits(folder: Path) -> int:
+    """Leave each stream under `folder` as if it had died just before committing its last batch."""
+    logs = list(folder.glob("**/checkpoint/commits"))
+    for log in logs:
+        last = max(int(commit.name) for commit in log.glob("[0-9]*"))
+        (log / str(last)).unlink()
+        (log / f".{last}.crc").unlink(missing_ok=True)
+    return len(logs)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def connect_to_datasets(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each dataset that is in the folder."""
     connection = duckdb.connect()
@@ -94,7 +113,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence])
 
 
 def _column_types(table: pa.Table) -> list[tuple]:
-    return [(field.name, "instant" if getattr(field.type, "tz", None) else field.type) for field in table.schema]
+    return [
+        (field.name, "instant" if getattr(field.type, "tz", None) else field.type) for field in table.schema
+    ]
 
 
 def has_exact_answer(query: Query) -> bool:
@@ -107,7 +128,7 @@ def assert_exact_answer(query: Query, result: pa.Table, connection: duckdb.DuckD
     if statement:
         expected = connection.sql(statement).to_arrow_table()
         stated = result.select([name for name in result.column_names if name in expected.column_names])
-        assert _column_types(stated) == _column_types(expected), f"{stated.schema} instead of {expected.schema}"
+        assert _column_types(stated) == _column_types(expected), f"{stated.schema} is not {expected.schema}"
         assert_same_rows(stated, rows_of(expected))
     else:
         stated = result.select([name for name in result.column_names if name != "alert_ms"])

@@ -24,7 +24,9 @@ def test_on_the_shared_datasets(shared_results, data_dir, name):
 
 @pytest.fixture(scope="module")
 def awkward_results(start_cases, spark_at_scale, awkward_dir):
-    return start_cases(test_on_awkward_rows, lambda name: QUERIES[name](spark_at_scale, awkward_dir).toArrow())
+    return start_cases(
+        test_on_awkward_rows, lambda name: QUERIES[name](spark_at_scale, awkward_dir).toArrow()
+    )
 
 
 @pytest.mark.parametrize("name", EXACT)
