@@ -88,15 +88,13 @@ def parse_schema(text: str) -> Column:
     """struct<fingerprint, layout, fields> of a schema text; null unless it is a valid flat record.
 
     Texts that are equal as parsed JSON share a `fingerprint`. `layout` is the short form that the binary
-    codec works from. Texts repeat a lot, so each distinct text of a batch is parsed once.
+    codec works from.
     """
     result_type = StructType.fromDDL(_PARSED)
     arrow_type = to_arrow_type(result_type)
 
     def parse_avro_schema(texts: pa.Array) -> pa.Array:
-        encoded = texts.dictionary_encode()
-        parsed = [describe_schema(distinct) for distinct in encoded.dictionary.to_pylist()]
-        return pa.array(parsed, arrow_type).take(encoded.indices)
+        return pa.array(list(map(describe_schema, texts.to_pylist())), arrow_type)
 
     # Declared nondeterministic so that filters on the result are not given their own copy of the call.
     return F.arrow_udf(parse_avro_schema, result_type).asNondeterministic()(text)

@@ -31,7 +31,7 @@ def join_as_of(
     changed = changes.select(key, *TIME_ORDER, F.struct(*values).alias("_change"))
     both = _interleave(events, changed).where(F.col(key).isNotNull())
     by_time = OrderedGroups(both, [key], ["log_time", "_side", *LOG_ORDER])
-    scanned = by_time.scan(both.distinct(), **{name: previous(F.col("_change"))})
+    scanned = by_time.scan(both, **{name: previous(F.col("_change"))})
     return scanned.where(F.col("_side") == _SEEKING).select(*events.columns, name)
 
 
@@ -45,5 +45,5 @@ def next_time(
     both = _interleave(rows, others.select(*keys, time, *(F.lit(0).alias(tie) for tie in ties)))
     by_time = OrderedGroups(both, keys, [time, "_side", *ties])
     sought_time = F.when(F.col("_side") == _SOUGHT, F.col(time))
-    scanned = by_time.scan(both.distinct(), **{name: following(sought_time)})
+    scanned = by_time.scan(both, **{name: following(sought_time)})
     return scanned.where(F.col("_side") == _SEEKING).select(*rows.columns, name)

@@ -2,27 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import sys
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.frames import materialize, materialize_if_any
 from millrace.operators.skew import lookup_join
 
+# Tasks get this module's code with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task holds at most this many Arrow batches of edges at a time.
+_CHUNK_BATCHES = 100
+
 
 def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add `component` to `rows`: a number shared by exactly those whose bigint `node` is connected.
 
-    `edges` has the bigint columns a and b. Every pass merges each node into the lowest-ranking node within
-    two steps. Ranks are hashes that change with the pass, so even a long chain shrinks by a constant factor
-    each time. When no edge is left, the merges are followed back to the original nodes.
+    `edges` has the bigint columns a and b. In every pass each task reduces its own edges to stars, and each
+    node then merges into the lowest-ranking centre that any task found for it. Ranks are hashes that change
+    with the pass, so however the edges are spread, even a long chain shrinks by a constant factor each time.
+    When no edge is left, the merges are followed back to the original nodes.
     """
     merges = []
-    remaining = materialize_if_any(_simplified(edges))
-    while remaining is not None:
-        one_step = materialize(_lowest_around(remaining, seed=len(merges)))
-        merges.append(materialize(_relabel(one_step, "label", one_step)))
-        contracted = _relabel(_relabel(remaining, "a", merges[-1]), "b", merges[-1])
-        remaining = materialize_if_any(_simplified(contracted))
+    while (stars := materialize_if_any(_stars(edges, seed=len(merges)))) is not None:
+        lowest = F.min_by("b", _rank("b", seed=len(merges))).alias("label")
+        merges.append(materialize(stars.groupBy(F.col("a").alias("node")).agg(lowest)))
+        edges = _relabel(_relabel(stars, "a", merges[-1]), "b", merges[-1])
 
     unmerged = rows.withColumn("component", F.col(node))
     if not merges:
@@ -33,18 +45,32 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return _relabel(unmerged, "component", labels)
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    """Each link between two different nodes once."""
+def _rank(node: str, seed: int) -> Column:
+    """A random order of the nodes. On a single bigint this hash is one-to-one, so there are no ties."""
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _stars(edges: DataFrame, seed: int) -> DataFrame:
+    """The same connections, from every node `a` to a centre `b`: itself or a lower-ranking one."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where("a < b").distinct()
+    ranks = {"rank_a": _rank("a", seed), "rank_b": _rank("b", seed)}
+    return ordered.where("a < b").distinct().withColumns(ranks).mapInArrow(
+        _unite_chunks, "a bigint, b bigint"
+    )
 
 
-def _lowest_around(edges: DataFrame, seed: int) -> DataFrame:
-    """Each `node` with the `label` of the lowest-ranking one among itself and its neighbours."""
-    rank_a, rank_b, rank = (F.xxhash64(F.lit(seed), name) for name in ("a", "b", "offer"))
-    lower = F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", rank).alias("label"))
+def _unite_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find per chunk of edges: hook roots to lower roots and shorten paths until all edges agree."""
+    while chunk := list(islice(batches, _CHUNK_BATCHES)):
+        a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+        _, first, ends = np.unique(np.concatenate([rank_a, rank_b]), return_index=True, return_inverse=True)
+        nodes, root, ends = np.concatenate([a, b])[first], np.arange(len(first)), ends.reshape(2, -1)
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+            ends = root[ends]
+        yield pa.record_batch({"a": nodes, "b": nodes[root]})
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -62,12 +63,17 @@ def max_before(value: Column) -> Scan:
     )
 
 
+def _placed(value: Column, order: Column) -> Column:
+    """A non-null value behind its order. Catalyst knows that copies cannot change a minimum or maximum."""
+    return F.when(value.isNotNull(), F.struct(order, value.alias("value")))
+
+
 def previous(value: Column) -> Scan:
     """The nearest non-null value among the earlier rows."""
     return Scan(
         value,
         fold=lambda column, window: F.last(column, ignorenulls=True).over(_earlier(window)),
-        summary=lambda order: F.max_by(value, F.when(value.isNotNull(), order)),
+        summary=lambda order: F.max(_placed(value, order))["value"],
         combine=F.coalesce,
     )
 
@@ -82,7 +88,7 @@ def following(value: Column) -> Scan:
     return Scan(
         value,
         fold=lead_ignoring_nulls,
-        summary=lambda order: F.min_by(value, F.when(value.isNotNull(), order)),
+        summary=lambda order: F.min(_placed(value, order))["value"],
         combine=F.coalesce,
     )
 
@@ -90,9 +96,9 @@ def following(value: Column) -> Scan:
 class OrderedGroups:
     """A way to cut the rows of each key into ordered segments of balanced size.
 
-    `like` only has to be distributed like the rows that are scanned later, so pass the cheapest frame, for
-    example the one before de-duplication. Keys must not be null. The `order` columns are non-null integers
-    or timestamps that tell a key's rows apart.
+    `like` only has to be distributed like the rows that are scanned later, so pass the cheapest such frame.
+    Keys must not be null. The `order` columns are non-null integers or timestamps. Rows that agree in keys
+    and order must be copies of each other, and count once.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -106,14 +112,17 @@ class OrderedGroups:
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. The result keeps its segments, so scanning it again needs no shuffle."""
+        window = Window.partitionBy(*self._keys, SEGMENT).orderBy(*self._order)
+        once = summarised = rows
         if SEGMENT not in rows.columns:
             rows = rows.withColumn(SEGMENT, self._segment())
-        window = Window.partitionBy(*self._keys, SEGMENT).orderBy(*self._order)
-        scanned = rows.withColumns({name: scan.fold(scan.value, window) for name, scan in scans.items()})
+            once, summarised = self._without_copies(rows, window), rows.distinct()
+        scanned = once.withColumns({name: scan.fold(scan.value, window) for name, scan in scans.items()})
         outside = dict.fromkeys(scans, F.lit(None))
         if self._cuts:
             # At most two rows per cut, and the number of cuts is bounded whatever the size of the data.
-            scanned = scanned.join(F.broadcast(self._carry(rows, scans)), [*self._keys, SEGMENT], "left")
+            carry = F.broadcast(self._carry(summarised, scans))
+            scanned = scanned.join(carry, [*self._keys, SEGMENT], "left")
             outside = {name: F.col(f"_outside_{name}") for name in scans}
         results = (scan.combine(F.col(name), outside[name]).alias(name) for name, scan in scans.items())
         return scanned.select(*rows.columns, *results)
@@ -127,6 +136,17 @@ class OrderedGroups:
         ranked = places.withColumn("rank", F.row_number().over(Window.partitionBy("digest").orderBy("place")))
         return sorted(cut.place for cut in ranked.where(F.col("rank") % SAMPLES_PER_SLICE == 0).collect())
 
+    def _without_copies(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
+        """Copies are neighbours in the window, so dropping them there needs no shuffle of its own.
+
+        Equal cuts show that the copies of one row fill a slice. Those must collapse before the shuffle.
+        """
+        if any(cut == next_cut for cut, next_cut in pairwise(self._cuts)):
+            return rows.distinct()
+        position = F.struct(*self._order)
+        marked = rows.withColumn("_is_copy", F.lag(position).over(window).eqNullSafe(position))
+        return marked.where("NOT _is_copy").drop("_is_copy")
+
     def _is_busy(self) -> Column:
         return self._digest.isin(sorted({digest for digest, *_ in self._cuts}))
 

@@ -10,7 +10,7 @@ holds few, and cut into eight otherwise. Equal places are one weighted point.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +29,8 @@ _REACH = 1.75
 _BLOCK_SIDE = 4.0
 # Three cell coordinates of this many bits make one bigint, which holds for distances from 11 metres up.
 _CELL_BITS = 21
+# A box with more points than this is crowded.
+_BOX_POINTS = 64
 
 
 def is_located() -> Column:
@@ -37,22 +39,40 @@ def is_located() -> Column:
 
 
 def count_neighbours(
-    rows: DataFrame, metres: float, by: Sequence[str] = (), box_points: int = 128
+    rows: DataFrame, metres: float, by: Sequence[str] = (), box_points: int = _BOX_POINTS
 ) -> DataFrame:
     """Add `neighbours`: how many other rows with the same non-null `by` columns lie within `metres`."""
-    located = materialize(_with_coordinates(rows, metres))
-    points = located.groupBy(*by, *_AXES).agg(F.count("*").alias("weight"))
-    found = _within_reach(points, by, box_points)
-    counts = found.groupBy(*by, *_AXES).agg((F.sum("found") - 1).alias("neighbours"))
-    return lookup_join(located, materialize(counts), [*by, *_AXES]).drop(*_AXES)
-
-
-def label_sites(rows: DataFrame, metres: float, box_points: int = 128) -> DataFrame:
-    """Add `component`: a number shared by the rows that a chain of steps of at most `metres` connects."""
-    located = materialize(_with_coordinates(rows, metres))
-    found = _within_reach(located.select(*_AXES, F.lit(1).alias("weight")).distinct(), (), box_points)
-    links = found.select(_cell().alias("a"), F.col("cell").alias("b"))
-    return label_components(located.withColumn("_cell", _cell()), "_cell", links).drop("_cell", *_AXES)
+    place, located = [*by, *_AXES], materialize(_with_coordinates(rows, metres))
+    points = located.groupBy(*place).agg(F.count("*").alias("weight"))
+    seekers, found = _with_blocks_in_reach(points.drop("weight")), []
+    for boxes, is_finest in _levels(points, by, box_points):
+        met = _meet(seekers, boxes, by)
+        found.append(_reached(met).select(*place, "reached.weight"))
+        if is_finest or (seekers := materialize_if_any(_undecided(met).select(*place, "parent"))) is None:
+            break
+    counts = reduce(DataFrame.union, found).groupBy(*place).agg((F.sum("weight") - 1).alias("neighbours"))
+    return lookup_join(located, materialize(counts), place).select(*rows.columns, "neighbours")
+
+
+def label_sites(rows: DataFrame, metres: float, box_points: int = _BOX_POINTS) -> DataFrame:
+    """Add `component`: a number shared by the rows that a chain of steps of at most `metres` connects.
+
+    Cells are linked rather than points, and the search between two cells ends with their first link.
+    """
+    located = materialize(_with_coordinates(rows, metres).withColumn("_cell", _cell()))
+    points = located.select(*_AXES, F.col("_cell").alias("a"), F.lit(1).alias("weight")).distinct()
+    seekers, links = _with_blocks_in_reach(points.drop("weight")), []
+    for boxes, is_finest in _levels(points, (), box_points):
+        met = _meet(seekers, boxes.withColumnRenamed("cell", "b"), ()).where("a < b")
+        links.append(_reached(met).select("a", "b"))
+        if is_finest:
+            break
+        links[-1] = materialize(links[-1].distinct())
+        undecided = _undecided(met).select(*seekers.columns, "b")
+        unlinked = lookup_join(undecided, links[-1], ["a", "b"], "left_anti")
+        if (seekers := materialize_if_any(unlinked.drop("b"))) is None:
+            break
+    return label_components(located, "_cell", reduce(DataFrame.union, links)).drop("_cell", *_AXES)
 
 
 def _with_coordinates(rows: DataFrame, metres: float) -> DataFrame:
@@ -92,46 +112,46 @@ def _with_blocks_in_reach(points: DataFrame) -> DataFrame:
     return points.withColumn("parent", F.array(*blocks)).drop(*blocks)
 
 
-def _within_reach(points: DataFrame, by: Sequence[str], box_points: int) -> DataFrame:
-    """Rows (by, x, y, z, cell, found) whose `found` add up to the weight within reach of each point."""
-
-    def add_if_in_reach(weight: Column, member: Column) -> Column:
-        is_near = _in_reach(member[axis] - F.col(axis) for axis in _AXES)
-        return F.when(is_near, weight + member["weight"]).otherwise(weight)
-
-    spans = [(F.col(f"low_{axis}") - F.col(axis), F.col(f"high_{axis}") - F.col(axis)) for axis in _AXES]
-    reaches_box = _in_reach(F.greatest(low, -high, F.lit(0.0)) for low, high in spans)
-    covers_box = _in_reach(F.greatest(-low, high) for low, high in spans)
-    members_in_reach = F.aggregate("members", F.lit(0).cast("bigint"), add_if_in_reach)
-    found = F.when(covers_box, F.col("weight")).otherwise(members_in_reach).alias("found")
-
-    seekers, results = _with_blocks_in_reach(points.drop("weight")), []
-    parent_side, side = _BLOCK_SIDE, 1.0
-    while seekers is not None:
-        boxed = points.withColumns({"parent": _cube(parent_side), "box": _cube(side)})
-        boxes, points = _boxes(boxed, by, box_points)
-        met = lookup_join(seekers, boxes, [*by, "parent"]).where(reaches_box)
-        results.append(met.select(*by, *_AXES, "cell", found).where("found > 0"))
-        if points is None:
-            break
-        undecided = met.where((F.size("members") == 0) & ~covers_box)
-        seekers = materialize_if_any(undecided.select(*by, *_AXES, F.col("box").alias("parent")))
-        parent_side, side = side, side / 2
-    return reduce(DataFrame.unionByName, results)
+def _levels(points: DataFrame, by: Sequence[str], box_points: int) -> Iterator[tuple[DataFrame, bool]]:
+    """The boxes of the cells, then of the eighths of crowded boxes, and so on; and if they are the finest."""
+    member, parent_side, side = F.struct(*_AXES, "weight"), _BLOCK_SIDE, 1.0
+    while True:
+        points = points.withColumns({"parent": _cube(parent_side), "box": _cube(side)})
+        crowded = crowded_keys(points, [*by, "box"], box_points)
+        if crowded is None:
+            yield _boxes(points, by, member), True
+            return
+        marks = crowded.withColumn("crowded", F.lit(True))
+        marked = materialize(lookup_join(points, marks, [*by, "box"], "left"))
+        yield _boxes(marked, by, F.when(F.isnull("crowded"), member)), False
+        points, parent_side, side = marked.where("crowded").drop("crowded"), side, side / 2
 
 
-def _boxes(points: DataFrame, by: Sequence[str], box_points: int) -> tuple[DataFrame, DataFrame | None]:
-    """One row per box, listing its members unless it is crowded; and the points of crowded boxes, if any."""
-    member, deeper = F.struct(*_AXES, "weight"), None
-    crowded = crowded_keys(points, [*by, "box"], box_points)
-    if crowded is not None:
-        marks = crowded.withColumn("crowded", F.lit(True))
-        points = materialize(lookup_join(points, marks, [*by, "box"], "left"))
-        member, deeper = F.when(F.isnull("crowded"), member), points.where("crowded").drop("crowded")
-    boxes = points.groupBy(*by, "parent", "box", _cell().alias("cell")).agg(
+def _boxes(points: DataFrame, by: Sequence[str], member: Column) -> DataFrame:
+    """One row per box, with its weight, its bounds and a list of the non-null values of `member`."""
+    return points.groupBy(*by, "parent", "box", _cell().alias("cell")).agg(
         F.sum("weight").alias("weight"),
         F.collect_list(member).alias("members"),
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
         *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
     )
-    return boxes, deeper
+
+
+def _meet(seekers: DataFrame, boxes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each point with the boxes of its `parent` that its reach touches, and whether it `covers` them."""
+    spans = [(F.col(f"low_{axis}") - F.col(axis), F.col(f"high_{axis}") - F.col(axis)) for axis in _AXES]
+    touches = _in_reach(F.greatest(low, -high, F.lit(0.0)) for low, high in spans)
+    covers = _in_reach(F.greatest(-low, high) for low, high in spans)
+    return lookup_join(seekers, boxes, [*by, "parent"]).where(touches).withColumn("covers", covers)
+
+
+def _reached(met: DataFrame) -> DataFrame:
+    """A row for each member `reached`. A covered box counts as one member at the point's own place."""
+    members = F.when(F.col("covers"), F.array(F.struct(*_AXES, "weight"))).otherwise(F.col("members"))
+    is_near = _in_reach(F.col(f"reached.{axis}") - F.col(axis) for axis in _AXES)
+    return met.withColumn("reached", F.explode(members)).where(is_near)
+
+
+def _undecided(met: DataFrame) -> DataFrame:
+    """The points that reach part of a crowded box, with that box as the `parent` to look into next."""
+    return met.where((F.size("members") == 0) & ~F.col("covers")).withColumn("parent", F.col("box"))

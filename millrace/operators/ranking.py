@@ -7,7 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.frames import measured
 from millrace.operators.changelog import Order
+from millrace.operators.skew import lookup_join
+
+# The start of a log is located in blocks of 2 ** 8 offsets.
+_BLOCK_BITS = 8
 
 
 def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
@@ -22,3 +27,15 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def start_of_log(log: DataFrame, count: int, keys: Sequence[str] = ()) -> DataFrame:
+    """Few rows that are sure to include the first `count` records in log order, overall or per `keys`.
+
+    Those lie in the first `count` blocks of offsets that hold anything. A small aggregate tells which blocks
+    they are, so the rest of the log is neither sorted nor shuffled.
+    """
+    blocked = log.withColumn("_block", F.shiftright("log_offset", _BLOCK_BITS))
+    blocks = blocked.select(*keys, "_block").distinct()
+    first = top_per_group(blocks, keys, ["_block"], count) if keys else top(blocks, ["_block"], count)
+    return lookup_join(blocked, measured(first), blocks.columns, "left_semi").select(*log.columns)

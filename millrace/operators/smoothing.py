@@ -32,7 +32,7 @@ def smooth_exponentially(
 
     number, block, reading = F.col("_number"), F.col("_block"), F.col(value).cast("double")
     own_block, last_block = F.floor(number / block_size), F.floor((number + memory) / block_size)
-    numbered = OrderedGroups(rows, keys, order).scan(rows.distinct(), _number=row_number())
+    numbered = OrderedGroups(rows, keys, order).scan(rows, _number=row_number())
     placed = numbered.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
 
     scale = F.pow(1 - weight, number - block * block_size)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from millrace.frames import materialize, materialize_if_any
 from millrace.functions.times import MICROS
 from millrace.operators.asof import next_time
-from millrace.operators.ordered import OrderedGroups, previous
 from millrace.operators.skew import crowded_keys, lookup_join
 
 
@@ -60,27 +59,38 @@ def _walk_arrays(moments: DataFrame, keys: list[str], cooldown: int) -> DataFram
     return gathered.select(*keys, F.inline(F.aggregate(rest, start, take, all_of)))
 
 
-def _follow_hops(moments: DataFrame, keys: list[str], cooldown: int) -> DataFrame:
-    """The same bursts by pointer doubling.
+def _passing_moments(moments: DataFrame, keys: list[str], cooldown: int) -> DataFrame:
+    """The moments that pass, by pointer doubling.
 
-    Every moment hops to the first one past its cooldown, and the events that pass are those reached from
-    the key's first. Each pass doubles both the known chain and the length of a hop.
+    Every moment hops to the first one past its cooldown, and those that pass are reached from the key's
+    first. Each pass doubles the length of the hops, and forgets the moments on which no hop lands. Taking or
+    leaving one hop of each length then visits every moment of the chain once.
     """
+    place = [*keys, "moment"]
+    first = materialize(moments.groupBy(*keys).agg(F.min("moment").alias("moment")))
     last_blocked = moments.select(*keys, (F.col("moment") + (cooldown - 1)).alias("moment"))
-    hops = next_time(last_blocked, moments, keys, "moment", "target").where("target IS NOT NULL")
-    hops = materialize(hops.withColumn("moment", F.col("moment") - (cooldown - 1)))
-    passed = materialize(moments.groupBy(*keys).agg(F.min("moment").alias("moment")))
-    while True:
-        taken = hops.join(passed, [*keys, "moment"], "left_semi")
-        reached = materialize_if_any(taken.select(*keys, F.col("target").alias("moment")))
-        if reached is None:
-            break
-        passed = passed.unionByName(reached)
+    single = next_time(last_blocked, moments, keys, "moment", "target").where("target IS NOT NULL")
+    hops, lengths = single.withColumn("moment", F.col("moment") - (cooldown - 1)), []
+    while (hops := materialize_if_any(hops)) is not None:
+        lengths.append(hops)
+        landings = hops.select(*keys, F.col("target").alias("moment")).union(first).distinct()
         onward = hops.select(*keys, F.col("moment").alias("target"), F.col("target").alias("beyond"))
-        doubled = lookup_join(hops, onward, [*keys, "target"])
-        hops = materialize(doubled.select(*keys, "moment", F.col("beyond").alias("target")))
+        doubled = lookup_join(hops.join(landings, place, "left_semi"), onward, [*keys, "target"])
+        hops = doubled.select(*place, F.col("beyond").alias("target"))
+
+    passed, stay_or_hop = first, F.explode(F.array_compact(F.array("moment", "target"))).alias("moment")
+    for hops in reversed(lengths):
+        passed = passed.join(hops, place, "left").select(*keys, stay_or_hop)
+    return materialize(passed)
 
-    marked = moments.join(passed.withColumn("sent", F.col("moment")), [*keys, "moment"], "left")
-    owned = OrderedGroups(moments, keys, ["moment"]).scan(marked, last_sent=previous(F.col("sent")))
-    bursts = owned.groupBy(*keys, F.coalesce("sent", "last_sent").alias("moment"))
-    return bursts.agg(F.sum("events").alias("events"))
+
+def _follow_hops(moments: DataFrame, keys: list[str], cooldown: int) -> DataFrame:
+    """The same bursts as from `_walk_arrays`, without gathering a key."""
+    period = F.call_function("div", F.col("moment"), F.lit(cooldown))
+    # A cooldown reaches from its own period of that length into the next.
+    sent = _passing_moments(moments, keys, cooldown).select(
+        *keys, F.col("moment").alias("sent"), F.explode(F.array(period, period + 1)).alias("period")
+    )
+    nearby = lookup_join(moments.withColumn("period", period), sent, [*keys, "period"])
+    owned = nearby.where((F.col("moment") - F.col("sent")).between(0, cooldown - 1))
+    return owned.groupBy(*keys, F.col("sent").alias("moment")).agg(F.sum("events").alias("events"))

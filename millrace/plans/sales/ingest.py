@@ -59,7 +59,7 @@ def load_till_feed(
     def insert(batch: DataFrame, load: str) -> Report:
         new = not_yet_stored(_first_per_key(accepted(batch)), sales.read(), PRIMARY_KEY, along="inserted_at")
         as_sent = batch.withColumn("price", F.col("till_price"))
-        return {"inserted": sales.append(new, load), "rejected": rejects.take(as_sent, load)}
+        return {"inserted": sales.append(new, load), "rejected": rejects.set_aside(as_sent, load)}
 
     judged = as_table_rows(TILL_FEED.stream(spark, source, run.files_per_batch)).withColumn("reason", reason)
     return for_each_batch(judged, insert, state, run)

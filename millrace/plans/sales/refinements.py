@@ -7,10 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.frames import materialize
 from millrace.functions.times import MINUTE, floor_time
 from millrace.operators.changelog import latest_per_key, not_yet_stored, within_range
 from millrace.operators.ordered import OrderedGroups, row_number, running_sum
-from millrace.operators.ranking import top
+from millrace.operators.ranking import start_of_log, top
 from millrace.operators.skew import lookup_join
 from millrace.plans.catalog import job, query
 from millrace.plans.sales.summary import SUMMARY_KEY, SUMMARY_TOPIC
@@ -33,7 +34,7 @@ def _windowed_sales(spark: SparkSession, source: str, run: Run) -> DataFrame:
 
 
 def _unpublished(batch: DataFrame, published: DataFrame) -> DataFrame:
-    return not_yet_stored(batch.distinct(), published, POSITION, along="window_start")
+    return not_yet_stored(batch, published, POSITION, along="window_start")
 
 
 def refine(sales: DataFrame, published: DataFrame, like: DataFrame) -> DataFrame:
@@ -99,7 +100,8 @@ def push_sales_changes(
         added = 0
         if delivered < limit:
             earlier = pushed.read()
-            first = top(_unpublished(batch, earlier), LOG_ORDER, limit - delivered)
+            early = _unpublished(materialize(start_of_log(batch, limit).distinct()), earlier)
+            first = top(early, LOG_ORDER, limit - delivered)
             changes = refine(first, earlier, like=first).withColumn("change_no", F.col("place") + delivered)
             added = pushed.append(changes, load)
         if subscriber:

@@ -68,7 +68,7 @@ def decode_to_log(
             )
             return {
                 "decoded": LoadFolder(spark, output, rows.schema.toDDL()).append(rows, load),
-                "quarantined": rejects.take(unreadable(decoded), load),
+                "quarantined": rejects.set_aside(unreadable(decoded), load),
             }
 
     Folder(spark, output).create()
@@ -105,7 +105,7 @@ def encode_to_topic(
         writer = latest_version(registered_schemas(spark, registry), subject or topic + SUBJECT_SUFFIX)
         with cached(encode_under(batch, writer, record)) as encoded:
             messages = addressed(accepted(encoded), topic).withColumns(envelope)
-            return {"delivered": log.append(messages, load), "refused": rejects.take(encoded, load)}
+            return {"delivered": log.append(messages, load), "refused": rejects.set_aside(encoded, load)}
 
     return for_each_batch(rows, encode, state, run)
 

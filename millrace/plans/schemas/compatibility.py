@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.frames import materialize
 from millrace.functions.avro_schema import added_without_default, parse_schema, retyped_beyond_reading
 from millrace.functions.messages import framed_schema_id
 from millrace.functions.numbers import only_if
@@ -15,21 +18,26 @@ from millrace.plans.catalog import query
 from millrace.sources.datasets import MESSAGES, SCHEMA_PROPOSALS, SCHEMA_VERSIONS
 from millrace.sources.registry import latest_versions, registered_schemas, subject_of
 
+_TEXT = ["subject", "digest"]
 
-def compare_with_latest(proposals: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Add whether each proposed schema can read the data of its subject's latest version, and if not, why.
 
-    `verdict` is invalid, new_subject, compatible or incompatible. The registry is only read, so proposals do
-    not affect each other.
+def _per_distinct_text(proposals: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the columns that `judge` gives for each subject and text, which it finds parsed as `proposed`.
+
+    Producers ask with the same few texts again and again, so each is parsed and compared only once.
     """
-    latest = latest_versions(schemas).selectExpr(
-        "subject", "version_no AS latest_version", "fields AS latest"
-    )
-    parsed = proposals.withColumn("proposed", parse_schema("schema_text")).drop("schema_text")
-    compared = lookup_join(parsed, latest, ["subject"], "left").withColumns(
+    digested = proposals.fillna({"schema_text": ""}).withColumn("digest", F.sha2("schema_text", 256))
+    texts = digested.select(*_TEXT, "schema_text").distinct()
+    verdicts = judge(texts.select(*_TEXT, parse_schema("schema_text").alias("proposed")))
+    return lookup_join(digested.drop("schema_text"), materialize(verdicts), _TEXT).drop("digest")
+
+
+def _against_latest(texts: DataFrame, schemas: DataFrame) -> DataFrame:
+    latest = latest_versions(schemas).selectExpr("subject", "version_no AS latest_version", "fields")
+    compared = lookup_join(texts, latest, ["subject"], "left").withColumns(
         {
-            "missing_defaults": F.concat_ws(",", added_without_default("proposed.fields", "latest")),
-            "type_conflicts": F.concat_ws(",", retyped_beyond_reading("proposed.fields", "latest")),
+            "missing_defaults": F.concat_ws(",", added_without_default("proposed.fields", "fields")),
+            "type_conflicts": F.concat_ws(",", retyped_beyond_reading("proposed.fields", "fields")),
         }
     )
     verdict = (
@@ -38,7 +46,16 @@ def compare_with_latest(proposals: DataFrame, schemas: DataFrame) -> DataFrame:
         .when(F.concat("missing_defaults", "type_conflicts") == "", "compatible")
         .otherwise("incompatible")
     )
-    return compared.select("*", "proposed.fingerprint", verdict.alias("verdict")).drop("proposed", "latest")
+    return compared.select("*", "proposed.fingerprint", verdict.alias("verdict")).drop("proposed", "fields")
+
+
+def compare_with_latest(proposals: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Add whether each proposed schema can read the data of its subject's latest version, and if not, why.
+
+    `verdict` is invalid, new_subject, compatible or incompatible. The registry is only read, so proposals do
+    not affect each other.
+    """
+    return _per_distinct_text(proposals, lambda texts: _against_latest(texts, schemas))
 
 
 @query
@@ -51,7 +68,7 @@ def schema_backward_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compatibility_levels(proposals: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Per valid proposal, whether it would pass each level of compatibility. A new subject passes all.
+    """The valid proposals, with whether each would pass each level of compatibility. A new subject does.
 
     Backward means that it reads the latest version's data, and forward that the latest version reads its.
     The transitive levels ask the same of every version.
@@ -61,28 +78,30 @@ def compatibility_levels(proposals: DataFrame, schemas: DataFrame) -> DataFrame:
         objections = F.concat(added_without_default(reader, writer), retyped_beyond_reading(reader, writer))
         return F.isnull("version_no") | (F.size(objections) == 0)
 
-    parsed = proposals.select("proposal_id", "subject", parse_schema("schema_text").alias("proposed"))
-    valid = parsed.where("proposed.fields IS NOT NULL")
-    compared = lookup_join(valid, schemas.select("subject", "version_no", "fields"), ["subject"], "left")
-    verdicts = compared.select(
-        "proposal_id",
-        F.zeroifnull("version_no").alias("version_no"),
-        reads("proposed.fields", "fields").alias("reads_version"),
-        reads("fields", "proposed.fields").alias("read_by_version"),
-    )
-    return verdicts.groupBy("proposal_id").agg(
-        F.max_by("reads_version", "version_no").alias("backward"),
-        F.max_by("read_by_version", "version_no").alias("forward"),
-        F.bool_and("reads_version").alias("backward_transitive"),
-        F.bool_and("read_by_version").alias("forward_transitive"),
-    )
+    def against_all(texts: DataFrame) -> DataFrame:
+        valid = texts.where("proposed.fields IS NOT NULL")
+        verdicts = lookup_join(valid, schemas, ["subject"], "left").select(
+            *_TEXT,
+            F.zeroifnull("version_no").alias("version_no"),
+            reads("proposed.fields", "fields").alias("reads_version"),
+            reads("fields", "proposed.fields").alias("read_by_version"),
+        )
+        return verdicts.groupBy(*_TEXT).agg(
+            F.max_by("reads_version", "version_no").alias("backward"),
+            F.max_by("read_by_version", "version_no").alias("forward"),
+            F.bool_and("reads_version").alias("backward_transitive"),
+            F.bool_and("read_by_version").alias("forward_transitive"),
+        )
+
+    return _per_distinct_text(proposals, against_all)
 
 
 @query
 def schema_compatibility_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stricter compatibility levels each valid proposal would pass, to see what adopting one costs."""
     schemas = registered_schemas(spark, SCHEMA_VERSIONS.path(data_dir))
-    return compatibility_levels(SCHEMA_PROPOSALS.load(spark, data_dir), schemas)
+    levels = compatibility_levels(SCHEMA_PROPOSALS.load(spark, data_dir), schemas)
+    return levels.drop("subject", "auto_register")
 
 
 def gate_writers(proposals: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -90,8 +109,11 @@ def gate_writers(proposals: DataFrame, schemas: DataFrame) -> DataFrame:
 
     A known schema may always write. A new one needs automatic registration and backward compatibility.
     """
-    known = schemas.groupBy("subject", "fingerprint").agg(F.min("version_no").alias("known_version"))
-    compared = lookup_join(compare_with_latest(proposals, schemas), known, ["subject", "fingerprint"], "left")
+
+    def against_known(texts: DataFrame) -> DataFrame:
+        known = schemas.groupBy("subject", "fingerprint").agg(F.min("version_no").alias("known_version"))
+        return _against_latest(texts, schemas).join(known, ["subject", "fingerprint"], "left")
+
     outcome = (
         F.when(F.col("verdict") == "invalid", "invalid")
         .when(F.isnotnull("known_version"), "known")
@@ -100,8 +122,9 @@ def gate_writers(proposals: DataFrame, schemas: DataFrame) -> DataFrame:
         .otherwise("registered")
     )
     new_version = F.when(outcome == "registered", F.zeroifnull("latest_version") + 1)
-    version_no = F.coalesce("known_version", new_version)
-    return compared.select("proposal_id", outcome.alias("outcome"), version_no.alias("version_no"))
+    return _per_distinct_text(proposals, against_known).select(
+        "proposal_id", outcome.alias("outcome"), F.coalesce("known_version", new_version).alias("version_no")
+    )
 
 
 @query

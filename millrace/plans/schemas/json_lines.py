@@ -52,7 +52,7 @@ def decode_json_lines(
     with cached(decode_lines(CONSOLE_LINES.read(spark, source))) as lines:
         return {
             "decoded": LoadFolder(spark, output, LINE_READINGS).append(accepted(lines), load),
-            "quarantined": Quarantine(spark, quarantine, BAD_LINES).take(lines, load),
+            "quarantined": Quarantine(spark, quarantine, BAD_LINES).set_aside(lines, load),
         }
 
 

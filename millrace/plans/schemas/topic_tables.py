@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.frames import materialize, no_rows
@@ -25,6 +27,8 @@ COLUMN_DESCRIPTIONS = """topic string, column_name string, column_no int, column
     nullable boolean, filled_rows bigint"""
 
 _TABLE_PREFIX = "topic="
+# A small topic cannot keep a cluster busy on its own.
+_TOPICS_AT_ONCE = 4
 
 
 @job
@@ -43,16 +47,21 @@ def sink_registered_topics(
     # One row per table to be made.
     targets = topics.join(latest_versions(schemas).where("size(fields) > 0"), "subject").collect()
 
-    report = Counter(tables=len(targets))
-    for target in targets:
+    def sink(target: Row) -> Counter:
         columns = columns_of_schema(target.fields)
         table = FolderTable(spark, f"{tables}/{_TABLE_PREFIX}{quote(target.topic, safe='')}").admit(columns)
         once = messages.where(F.col("topic") == target.topic).distinct()
         writers = schemas.where(F.col("subject") == target.subject)
         decoded = materialize(decode_messages(once, writers, reader_of_schema(target.fields)))
-        report["loaded"] += table.append(decoded.where("status = 'ok'").select(from_record(columns)), load)
-        report["quarantined"] += rejects.take(unreadable(decoded), f"{load}-{target.schema_id}")
-    return dict(report)
+        return Counter(
+            tables=1,
+            loaded=table.append(decoded.where("status = 'ok'").select(from_record(columns)), load),
+            quarantined=rejects.set_aside(unreadable(decoded), f"{load}-{target.schema_id}"),
+        )
+
+    with ThreadPoolExecutor(_TOPICS_AT_ONCE) as pool:
+        reports = [pool.submit(inheritable_thread_target(spark)(sink), target) for target in targets]
+        return dict(sum((report.result() for report in reports), Counter()))
 
 
 def _describe_table(table: FolderTable) -> DataFrame:

@@ -71,7 +71,7 @@ def write_approved_telemetry(
     judged = TELEMETRY.read(spark, source).withColumn("reason", reason)
     return {
         "written": target.append(contract.project(as_versioned(accepted(judged))), load),
-        "refused": Quarantine(spark, quarantine, TELEMETRY.schema).take(judged, load),
+        "refused": Quarantine(spark, quarantine, TELEMETRY.schema).set_aside(judged, load),
     }
 
 
@@ -130,7 +130,7 @@ def conform_field_readings(
     judged = readings.withColumn("reason", contract.missing_fields())
     return {
         "conforming": LoadFolder(spark, table, SENSOR_READINGS.schema).append(accepted(judged), load),
-        "quarantined": Quarantine(spark, quarantine, SENSOR_READINGS.schema).take(judged, load),
+        "quarantined": Quarantine(spark, quarantine, SENSOR_READINGS.schema).set_aside(judged, load),
     }
 
 

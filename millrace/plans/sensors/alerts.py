@@ -158,7 +158,7 @@ def raise_avro_field_alerts(
             alerts = field_alerts(decoded.where("status = 'ok'").select("record_key", "log_time", "record.*"))
             return {
                 "alerts": topic.append(_encoded_alerts(alerts, schemas), load),
-                "quarantined": rejects.take(unreadable(decoded), load),
+                "quarantined": rejects.set_aside(unreadable(decoded), load),
             }
 
     messages = stream_messages(spark, source, [SENSOR_TOPIC], run.files_per_batch)

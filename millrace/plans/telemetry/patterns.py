@@ -34,7 +34,7 @@ def with_jumps(readings: DataFrame, last_readings: DataFrame) -> DataFrame:
     matched = lookup_join(readings, known, _SERIES, "left")
     new = matched.where("known IS NULL OR log_offset > known.log_offset")
     by_offset = OrderedGroups(readings, _SERIES, ["log_offset"])
-    paired = by_offset.scan(new.distinct(), earlier=previous(F.col("temperature")))
+    paired = by_offset.scan(new, earlier=previous(F.col("temperature")))
     before = F.coalesce("earlier", "known.temperature")
     jump = F.col("temperature").cast("bigint") - before
     return paired.select(*readings.columns, before.alias("previous_temperature"), jump.alias("jump"))
@@ -75,7 +75,7 @@ def heat_episodes(telemetry: DataFrame, limit: int = HIGH_TEMPERATURE) -> DataFr
     readings, is_hot = keyed_readings(telemetry), F.col("temperature") >= limit
     by_time = OrderedGroups(readings, ["record_key"], TIME_ORDER)
     # Only hot readings and the first cool one after them matter from here on.
-    involved = by_time.scan(readings.distinct(), was_hot=previous(is_hot)).where(is_hot | F.col("was_hot"))
+    involved = by_time.scan(readings, was_hot=previous(is_hot)).where(is_hot | F.col("was_hot"))
     numbered = by_time.scan(involved, episode_no=running_sum(F.when(F.col("was_hot"), 0).otherwise(1)))
     return numbered.groupBy("record_key", "episode_no").agg(
         F.min("log_time").alias("started_at"),

@@ -47,11 +47,10 @@ def telemetry_retry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_key_order(telemetry: DataFrame) -> DataFrame:
     """Per key: its records and partitions, the records stamped before an earlier one, and foreign ids."""
-    keyed = telemetry.where("record_key IS NOT NULL")
     is_foreign = (F.col("id").cast("string") != F.col("record_key")).alias("is_foreign")
-    scanned = OrderedGroups(keyed, ["record_key", "log_partition"], ["log_offset"]).scan(
-        records(keyed, "record_key", "log_time", is_foreign), latest=max_before(F.col("log_time"))
-    )
+    keyed = telemetry.where("record_key IS NOT NULL").select(*POSITION, "record_key", "log_time", is_foreign)
+    by_offset = OrderedGroups(keyed, ["record_key", "log_partition"], ["log_offset"])
+    scanned = by_offset.scan(keyed, latest=max_before(F.col("log_time")))
     delay = F.unix_micros("latest") - F.unix_micros("log_time")
     partitions = scanned.groupBy("record_key", "log_partition").agg(
         F.count("*").alias("records"),

@@ -61,7 +61,7 @@ def table_transitions(telemetry: DataFrame, condition: Column) -> DataFrame:
     keyed = telemetry.where("record_key IS NOT NULL")
     updates = keyed.select(*POSITION, "record_key", "log_time", "temperature", is_member)
     in_log_order = OrderedGroups(updates, ["record_key"], LOG_ORDER)
-    compared = in_log_order.scan(updates.distinct(), was_member=previous(F.col("is_member")))
+    compared = in_log_order.scan(updates, was_member=previous(F.col("is_member")))
     changes = compared.where("is_member != coalesce(was_member, false)")
     change = F.when(F.col("is_member"), "entered").otherwise("left")
     return changes.select(*POSITION, "record_key", "log_time", "temperature", change.alias("change"))

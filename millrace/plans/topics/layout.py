@@ -77,7 +77,7 @@ def place_in_turn(spark: SparkSession, source: str, output: str, partitions: int
     messages = read_messages(spark, source)
     by_time = OrderedGroups(messages, ["topic"], ["log_time", *POSITION])
     turn = F.col("number") - 1
-    placed = by_time.scan(messages.distinct(), number=row_number()).select(
+    placed = by_time.scan(messages, number=row_number()).select(
         *messages.columns,
         (turn % partitions).cast("int").alias("new_partition"),
         F.floor(turn / partitions).alias("new_offset"),

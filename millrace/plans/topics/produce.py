@@ -29,13 +29,22 @@ JSON_READING = '{"id":%s, "temperature":%s}'
 JSON_CLIENT = "java"
 AVRO_CLIENT = "python"
 
+_WIDEST_ID_RANGE = 2**44
 _IS_COMPLETE = "id IS NOT NULL AND temperature IS NOT NULL"
 
 
 def with_positions(lines: DataFrame, log: DataFrame, partitions: int) -> DataFrame:
-    """Keyed lines placed by the hash of their key, with offsets that go on from the ends of `log`."""
+    """Keyed lines placed by the hash of their key, with offsets that go on from the ends of `log`.
+
+    Offsets may have gaps, so they simply keep the distances of the line ids, which needs no shuffle. Only
+    ids so far apart that they would use up the offsets are replaced by their rank.
+    """
     placed = lines.withColumn("log_partition", key_hash("record_key") % partitions)
-    numbered = OrderedGroups(placed, ["log_partition"], ["line_id"]).scan(placed, number=row_number())
+    first, last = (bound or 0 for bound in lines.agg(F.min("line_id"), F.max("line_id")).first())
+    if last - first < _WIDEST_ID_RANGE:
+        numbered = placed.withColumn("number", F.col("line_id") - first + 1)
+    else:
+        numbered = OrderedGroups(placed, ["log_partition"], ["line_id"]).scan(placed, number=row_number())
     ends = log.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("end_offset"))
     continued = lookup_join(numbered, measured(ends), ["log_partition"], "left")
     offset = F.zeroifnull("end_offset") + F.col("number") - 1
@@ -63,7 +72,7 @@ def produce_lines(
     )
     return {
         "delivered": log.append(with_positions(accepted(lines), log.read(), partitions), load),
-        "refused": Quarantine(spark, quarantine, CONSOLE_LINES.schema).take(lines, load),
+        "refused": Quarantine(spark, quarantine, CONSOLE_LINES.schema).set_aside(lines, load),
     }
 
 
@@ -147,7 +156,7 @@ def produce_avro_readings(
     with cached(encoded.withColumn("reason", reason)) as judged:
         return {
             "delivered": log.append(_keyed_by_device(accepted(judged), topic, client), load),
-            "refused": Quarantine(spark, quarantine, TELEMETRY.schema).take(judged, load),
+            "refused": Quarantine(spark, quarantine, TELEMETRY.schema).set_aside(judged, load),
         }
 
 

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.frames import measured
 from millrace.functions.messages import framed_schema_id, header_text
 from millrace.functions.numbers import only_if, total
 from millrace.operators.changelog import records
-from millrace.operators.ranking import top_per_group
-from millrace.operators.skew import lookup_join
+from millrace.operators.ranking import start_of_log, top_per_group
 from millrace.plans.catalog import job, query
 from millrace.sinks.keyed import KeyedTable
 from millrace.sources.broker import stream_messages
@@ -26,19 +24,10 @@ HOT_SHARE = 0.015
 CANDIDATE_KEYS = 100
 TRACKED_KEYS = 3000
 
-# The start of a topic is located in blocks of 2 ** 10 offsets.
-_BLOCK_BITS = 10
-
 
 def first_records(messages: DataFrame, count: int = 5) -> DataFrame:
-    """The first `count` records of every topic in log order, with their `place`.
-
-    They lie in the topic's first `count` blocks of offsets that hold anything. Two narrow columns tell which
-    those are, so no other message is sorted or shuffled.
-    """
-    blocked = messages.withColumn("block", F.shiftright("log_offset", _BLOCK_BITS))
-    blocks = top_per_group(blocked.select("topic", "block").distinct(), ["topic"], ["block"], count)
-    early = lookup_join(blocked.drop("headers"), measured(blocks), ["topic", "block"], "left_semi")
+    """The first `count` records of every topic in log order, with their `place`."""
+    early = start_of_log(messages, count, ["topic"])
     return top_per_group(records(early, "topic", "record_key", "payload"), ["topic"], LOG_ORDER, count)
 
 

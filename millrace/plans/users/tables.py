@@ -62,7 +62,7 @@ def sink_users(
 
     def insert(batch: DataFrame, load: str) -> Report:
         converted = reduce(millis_to_timestamp, timestamp_fields, accepted(batch))
-        return {"inserted": table.append(converted, load), "rejected": rejects.take(batch, load)}
+        return {"inserted": table.append(converted, load), "rejected": rejects.set_aside(batch, load)}
 
     judged = users.stream(spark, source, run.files_per_batch).withColumn("reason", reason)
     return for_each_batch(judged, insert, state, run)

@@ -105,11 +105,11 @@ class Quarantine(LoadFolder):
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path, f"{schema}, reason string")
 
-    def take(self, judged: DataFrame, load: str) -> int:
+    def set_aside(self, judged: DataFrame, load: str) -> int:
         """Append the rows that have a reason; return their number."""
         return self.append(judged.where("reason IS NOT NULL"), load)
 
 
 def accepted(judged: DataFrame) -> DataFrame:
-    """The rows that a quarantine does not take."""
+    """The rows that a quarantine does not set aside."""
     return judged.where("reason IS NULL").drop("reason")

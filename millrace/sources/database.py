@@ -1,4 +1,4 @@
-"""A JDBC database as a Spark catalog. Its driver must be on the class path."""
+"""A JDBC database as a Spark catalog. Its JDBC library must be on the class path."""
 
 from __future__ import annotations
 

@@ -12,6 +12,8 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A stream runs in a copy of the session. If isolated, it compiles all code and starts all workers anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # With a single stateful operator, late rows are judged by the current watermark, not the one before.
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }

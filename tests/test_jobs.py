@@ -227,12 +227,15 @@ def test_the_users_table_grows_with_the_record_but_keeps_its_types(spark, work):
     assert_same_rows(stored, [(*user.values(), None), (*user.values(), "n")])
 
 
-def test_offsets_of_produced_lines_go_on_from_the_end_of_their_partition(spark, work):
-    source = add_file(work.path, CONSOLE_LINES, [(1, "k=a=b"), (2, "no separator"), (3, "k=")])
+@pytest.mark.parametrize(
+    "first, last, offsets", [(-1, 2, [0, 3, 4, 7]), (-(2**63), 2**63 - 1, [0, 1, 2, 3])], ids=["near", "far"]
+)
+def test_offsets_of_produced_lines_go_on_from_the_end_of_their_partition(spark, work, first, last, offsets):
+    source = add_file(work.path, CONSOLE_LINES, [(first, "k=a=b"), (0, "no separator"), (last, "k=")])
     for load in ("first", "first", "second"):
         produce_lines(spark, source, work.path, work / "bad", topic="notes", separator="=", load=load)
-    topic = read_output(spark, work / "notes", "log_offset bigint, record_value string")
-    assert_same_rows(topic, enumerate(["a=b", "", "a=b", ""]))
+    topic = read_output(spark, work / "notes", "log_partition int, log_offset bigint, record_value string")
+    assert_same_rows(topic, zip([plain.murmur2("k") % 3] * 4, offsets, ["a=b", ""] * 2))
     assert rows_of(read_output(spark, work / "bad", "line_text string")) == [("no separator",)] * 2
 
 
@@ -258,8 +261,8 @@ def test_a_topic_survives_the_bridges_and_unreadable_bytes_are_kept(spark, work)
         (whole[:-1], "corrupt")
     ]
     places = (work.path, SENSOR_TOPIC, work / "refused", work / "encoder")
-    renames = {"measured_at": "timestamp"}
-    report = encode_to_topic(spark, work / "log", SENSOR_READINGS.schema, registry, *places, renames=renames)
+    options = {"key": "sensor_id", "renames": {"measured_at": "timestamp"}}
+    report = encode_to_topic(spark, work / "log", SENSOR_READINGS.schema, registry, *places, **options)
     assert report == {"delivered": 1, "refused": 1}
     assert rows_of(read_output(spark, work / SENSOR_TOPIC, "payload binary")) == [(whole,)]
 

@@ -58,11 +58,13 @@ def _connected(nodes, edges):
     return _groups(labels.items())
 
 
-def test_scans_cross_the_segments_of_a_busy_key(spark_at_scale, chance):
+@pytest.mark.parametrize("copies", [2, 500])
+def test_scans_cross_the_segments_of_a_busy_key_and_count_copies_once(spark_at_scale, chance, copies):
     # A long stretch of nulls makes values travel across whole segments.
     values = [None if 200 < step < 700 else chance.choice((None, -5, 1, step)) for step in range(1000)]
     rows = list(zip(_skewed_keys(chance, 1000), range(-500, 500), values))
-    table, value = frame(spark_at_scale, "key string, step int, value int", rows), F.col("value")
+    delivered = rows + rows[::7] + rows[100:101] * copies
+    table, value = frame(spark_at_scale, "key string, step int, value int", delivered), F.col("value")
     scanned = ordered.OrderedGroups(table, ["key"], ["step"]).scan(
         table,
         number=ordered.row_number(),
@@ -97,6 +99,9 @@ def test_a_salted_join_equals_a_plain_one(spark_at_scale, chance, how):
 
 
 def test_components_of_a_long_chain_a_star_and_loners(spark):
+    # With one edge per batch, a task sees only a small part of the graph at a time.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
     edges = [
         *pairwise(range(400)),
         *((-1, leaf) for leaf in range(500, 700)),
