@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.session import size_setting
 from millrace.storage import scratch, write_rows
 
 
@@ -52,8 +53,8 @@ def is_known_empty(rows: DataFrame) -> bool:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Is the frame within `spark.sql.autoBroadcastJoinThreshold`, and so fit for a broadcast?"""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Is the frame within the session's size limit for a broadcast?"""
+    limit = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return estimated_bytes(rows) <= max(limit, 0)
 
 

@@ -12,21 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.frames import estimated_bytes, is_small, materialize_if_any
+from millrace.session import shuffle_tasks
 
 SAMPLES_PER_SLICE = 32
 
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 32_768
-# Adaptive execution gives less than this to a single task whatever its keys are.
-_ONE_TASK_BYTES = 1 << 20
 
 
 def sample_slices(rows: DataFrame) -> DataFrame | None:
-    """About `SAMPLES_PER_SLICE` rows for each slice of `rows`; None if they are too few to be split."""
-    if is_small(rows) and estimated_bytes(rows) < _ONE_TASK_BYTES:
+    """About `SAMPLES_PER_SLICE` rows for each slice of `rows`; None if Spark would not split them anyway."""
+    spark = rows.sparkSession
+    if is_small(rows) and shuffle_tasks(spark, estimated_bytes(rows)) == 1:
         return None
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(_SLICES_PER_TASK * tasks, _MAX_SLICES) * SAMPLES_PER_SLICE
+    wanted = min(_SLICES_PER_TASK * shuffle_tasks(spark), _MAX_SLICES) * SAMPLES_PER_SLICE
     return rows.sample(wanted / max(wanted, rows.count()), seed=1)
 
 

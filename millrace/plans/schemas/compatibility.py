@@ -122,16 +122,16 @@ def gate_writers(proposals: DataFrame, schemas: DataFrame) -> DataFrame:
         .otherwise("registered")
     )
     new_version = F.when(outcome == "registered", F.zeroifnull("latest_version") + 1)
-    return _per_distinct_text(proposals, against_known).select(
-        "proposal_id", outcome.alias("outcome"), F.coalesce("known_version", new_version).alias("version_no")
-    )
+    version_no = F.coalesce("known_version", new_version)
+    judged = _per_distinct_text(proposals, against_known)
+    return judged.select("proposal_id", "subject", outcome.alias("outcome"), version_no.alias("version_no"))
 
 
 @query
 def schema_write_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each producer may write: its schema is known, or it may register a compatible new version."""
     schemas = registered_schemas(spark, SCHEMA_VERSIONS.path(data_dir))
-    return gate_writers(SCHEMA_PROPOSALS.load(spark, data_dir), schemas)
+    return gate_writers(SCHEMA_PROPOSALS.load(spark, data_dir), schemas).drop("subject")
 
 
 def schema_usage(messages: DataFrame, versions: DataFrame) -> DataFrame:

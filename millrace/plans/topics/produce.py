@@ -17,7 +17,9 @@ from millrace.operators.skew import lookup_join
 from millrace.plans.catalog import job, query
 from millrace.sinks.folders import LoadFolder, Quarantine, accepted, load_name, read_output
 from millrace.sinks.topics import SENT_MESSAGES, addressed, open_topic
+from millrace.sources.broker import is_broker
 from millrace.sources.datasets import CONSOLE_LINES, SCHEMA_VERSIONS, TELEMETRY, TELEMETRY_TOPIC
+from millrace.sources.folders import read_lines
 from millrace.sources.registry import SUBJECT_SUFFIX, registered_schemas
 from millrace.storage import scratch
 from millrace.streaming.runner import Report
@@ -60,19 +62,30 @@ def produce_lines(
     topic: str = TELEMETRY_TOPIC,
     separator: str = ",",
     partitions: int = 3,
+    plain_text: bool = False,
     load: str | None = None,
 ) -> Report:
-    """Append lines of the form key,value to a topic's folder in `topics`, and quarantine the others."""
+    """Send lines of the form key,value to a topic, and quarantine the others.
+
+    The source is a dataset of numbered lines unless it is `plain_text`. `topics` is a folder of topics, or a
+    broker, which places the records itself and keeps their order only within a task.
+    """
     if not separator or partitions < 1:
         raise ValueError("a separator and at least one partition are needed")
-    load, log = load_name(load), LoadFolder(spark, f"{topics}/{topic}", LINE_RECORDS)
-    key, value = split_keyed_line("line_text", separator)
-    lines = CONSOLE_LINES.read(spark, source).withColumns(
+    load, (key, value) = load_name(load), split_keyed_line("line_text", separator)
+    lines = read_lines(spark, source) if plain_text else CONSOLE_LINES.read(spark, source)
+    judged = lines.withColumns(
         {"record_key": key, "record_value": value, "reason": F.when(key.isNull(), "no_separator")}
     )
+    if is_broker(topics):
+        log = open_topic(spark, topics, topic)
+        records = addressed(accepted(judged), topic).withColumn("payload", value.cast("binary"))
+    else:
+        log = LoadFolder(spark, f"{topics}/{topic}", LINE_RECORDS)
+        records = with_positions(accepted(judged), log.read(), partitions)
     return {
-        "delivered": log.append(with_positions(accepted(lines), log.read(), partitions), load),
-        "refused": Quarantine(spark, quarantine, CONSOLE_LINES.schema).set_aside(lines, load),
+        "delivered": log.append(records, load),
+        "refused": Quarantine(spark, quarantine, CONSOLE_LINES.schema).set_aside(judged, load),
     }
 
 

@@ -1,12 +1,16 @@
-"""The Spark session used by the command line. Library functions accept any session."""
+"""The session that the command line uses, and session settings. Library functions accept any session."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SMALLEST_PARTITION = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -41,3 +45,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as `10MB` in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)
+
+
+def shuffle_tasks(spark: SparkSession, size: int | None = None) -> int:
+    """The tasks that a shuffle gets; given its `size` in bytes, as many as adaptive execution would keep."""
+    tasks = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    if size is None or any(spark.conf.get(switch).lower() != "true" for switch in switches):
+        return tasks
+    return min(tasks, size // size_setting(spark, _SMALLEST_PARTITION) + 1)

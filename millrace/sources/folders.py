@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.frames import materialize
 from millrace.storage import Folder
 
 # The partition column of folders that grow by named loads.
@@ -24,6 +26,20 @@ def read_folder(spark: SparkSession, path: str, schema: str, file_format: str =
     return _declared_columns(spark.read.load(path, file_format, schema), schema)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The `line_text` of plain text files, with a `line_id` that rises by file name and then by line."""
+    split, number = ["file_path", "file_block_start"], F.monotonically_increasing_id().alias("no")
+    # The numbers depend on how files are split, which may change from one read to the next.
+    lines = materialize(
+        spark.read.text(path).select("value", number, *(f"_metadata.{name}" for name in split))
+    )
+    # A task numbers the lines of a split without gaps, so only one row per split has to be put in order.
+    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("no").alias("last_no"))
+    shift = F.sum("lines").over(Window.orderBy(*split)) - F.col("last_no")
+    shifted = lines.join(materialize(splits.select(*split, shift.alias("shift"))), split)
+    return shifted.selectExpr("no + shift AS line_id", "value AS line_text")
+
+
 def stream_folder(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from millrace.session import SHUFFLE_PARTITIONS, shuffle_tasks
 from millrace.storage import Folder
 
 EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -33,7 +33,6 @@ _LOCAL_CHECKPOINTS = {
     ),
 }
 _HEAP_STATE_INPUT_BYTES = 16 << 20
-_INPUT_BYTES_PER_STATE_PARTITION = 1 << 20
 
 
 def stream_settings(spark: SparkSession, checkpoint: Folder, total_bytes: int | None) -> dict[str, str]:
@@ -46,6 +45,5 @@ def stream_settings(spark: SparkSession, checkpoint: Folder, total_bytes: int |
     settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     if total_bytes is not None:
         # Adaptive execution does not resize stateful shuffles, and each partition costs files per batch.
-        wanted = total_bytes // _INPUT_BYTES_PER_STATE_PARTITION + 1
-        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), wanted))
+        settings[SHUFFLE_PARTITIONS] = str(shuffle_tasks(spark, total_bytes))
     return settings

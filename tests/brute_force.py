@@ -298,6 +298,19 @@ def schema_write_gate(duck: Duck) -> Iterator[tuple]:
             yield (proposal.proposal_id, "registered", (version or 0) + 1)
 
 
+@_result
+def schema_registration(duck: Duck) -> Iterator[tuple]:
+    outcomes, first = {row[0]: row[1:] for row in schema_write_gate(duck)}, {}
+    for proposal in _rows(duck, "FROM schema_proposals ORDER BY proposal_id"):
+        if outcomes[proposal.proposal_id][0] == "registered":
+            first.setdefault(proposal.subject, proposal.schema_text)
+    versions = duck.sql("SELECT schema_id, subject, version_no, schema_text FROM schema_versions").fetchall()
+    yield from versions
+    for schema_id, subject in enumerate(first, start=max((row[0] for row in versions), default=0) + 1):
+        last_version = max((row[2] for row in versions if row[1] == subject), default=0)
+        yield (schema_id, subject, last_version + 1, first[subject])
+
+
 @_result
 def json_decode_quarantine(duck: Duck) -> Iterator[tuple]:
     for line in _rows(duck, "FROM console_lines"):

@@ -100,4 +100,4 @@ def test_a_new_field_needs_a_default_and_leave_to_register(spark):
     )
     registry = valid_schemas(frame(spark, datasets.SCHEMA_VERSIONS.schema, SCHEMAS[:1]))
     expected = [(0, "known", 1), (1, "registered", 2), (2, "not_found", None), (3, "incompatible", None)]
-    assert_same_rows(gate_writers(proposals, registry), expected)
+    assert_same_rows(gate_writers(proposals, registry).drop("subject"), expected)

@@ -25,6 +25,7 @@ from millrace.plans.sales.lateness import (
 )
 from millrace.plans.sales.refinements import push_sales_changes
 from millrace.plans.schemas.bridges import decode_to_log, encode_to_topic
+from millrace.plans.schemas.registration import register_schemas
 from millrace.plans.schemas.writers import conform_field_readings
 from millrace.plans.sensors.monitors import silence_table, watch_for_silence
 from millrace.plans.telemetry.filters import forward_high_temperatures
@@ -33,6 +34,7 @@ from millrace.plans.topics.consume import consume_topics, relay_messages
 from millrace.plans.topics.groups import deliver_to_groups
 from millrace.plans.topics.produce import produce_json_readings, produce_lines
 from millrace.plans.users.tables import sink_users
+from millrace.session import session_settings
 from millrace.sinks.folders import read_output
 from millrace.sinks.tables import open_table
 from millrace.sources.datasets import (
@@ -42,6 +44,7 @@ from millrace.sources.datasets import (
     MESSAGES,
     SALES_TABLE,
     SALES_TOPIC,
+    SCHEMA_PROPOSALS,
     SCHEMA_VERSIONS,
     SENSOR_READINGS,
     SENSOR_TOPIC,
@@ -52,7 +55,7 @@ from millrace.sources.datasets import (
 )
 from millrace.streaming.runner import Run
 from tests import plain
-from tests.awkward import SCHEMAS
+from tests.awkward import SCHEMAS, schema_text
 from tests.support import add_file, assert_same_rows, at, logged, rows_of
 
 DAY = 86_400
@@ -239,6 +242,28 @@ def test_offsets_of_produced_lines_go_on_from_the_end_of_their_partition(spark,
     assert rows_of(read_output(spark, work / "bad", "line_text string")) == [("no separator",)] * 2
 
 
+def test_text_lines_keep_their_order_across_files_and_splits(spark, work, tmp_path):
+    (tmp_path / "text").mkdir()
+    for name, numbers in {"b.txt": range(20, 300), "a.txt": range(20)}.items():
+        (tmp_path / "text" / name).write_text("".join(f"k{number % 5},{number}\n" for number in numbers))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        produce_lines(spark, work / "text", work.path, work / "bad", topic="notes", plain_text=True)
+    topic = read_output(spark, work / "notes", "log_offset bigint, record_value string")
+    assert_same_rows(topic, enumerate(map(str, range(300))))
+
+
+def test_a_registered_schema_is_what_later_proposals_are_judged_by(spark, work):
+    def with_zone(kind):
+        return schema_text(("id", "long"), ("zone", ["null", kind], None))
+
+    texts = [schema_text(("id", "long")), with_zone("int"), with_zone("string")]
+    proposals = add_file(work.path, SCHEMA_PROPOSALS, [(n, "s", text, True) for n, text in enumerate(texts)])
+    assert [register_schemas(spark, proposals, work / "registry")["registered"] for _ in "123"] == [1, 1, 0]
+    assert_same_rows(
+        SCHEMA_VERSIONS.read(spark, work / "registry"), [(1, "s", 1, texts[0]), (2, "s", 2, texts[1])]
+    )
+
+
 def test_a_producer_reports_what_it_delivered_and_refused(spark, work):
     source = add_file(work.path, TELEMETRY, [reading(1, 0, -3), reading(2, 0, None)])
     assert produce_json_readings(spark, source, work.path, topic="json") == {"delivered": 1, "refused": 1}

@@ -13,6 +13,7 @@ from millrace.plans.sales.reports import top_products_per_category
 from millrace.plans.telemetry.patterns import hottest_devices_daily
 from millrace.plans.telemetry.windows import keyed_readings
 from millrace.plans.users.reports import newest_users
+from millrace.session import shuffle_tasks
 from millrace.sources.datasets import DEVICE_UPDATES, SALES_TABLE, TELEMETRY, TIME_ORDER
 from millrace.sources.scans import scan_table
 from millrace.streaming.settings import stream_settings
@@ -66,4 +67,12 @@ def test_state_is_kept_on_disk_unless_the_input_is_known_to_be_small(spark, work
     endless, large, small = (stream_settings(spark, work, size) for size in (None, 10**12, 1000))
     assert "RocksDB" in endless[provider] and partitions not in endless
     assert "RocksDB" in large[provider] and large[partitions] == spark.conf.get(partitions)
-    assert provider not in small
+    assert provider not in small and small[partitions] == "1"
+
+
+def test_small_inputs_keep_all_tasks_where_spark_does_not_merge_them(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "2kb")
+    assert shuffle_tasks(session, 5000) == 3
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert shuffle_tasks(session, 5000) == shuffle_tasks(session)
