@@ -11,8 +11,8 @@ from millrace.frames import measured
 from millrace.operators.changelog import Order
 from millrace.operators.skew import lookup_join
 
-# The start of a log is located in blocks of 2 ** 8 offsets.
-_BLOCK_BITS = 8
+# The start of a log is located in blocks of 256 offsets.
+_BLOCK_MASK = 0xFF
 
 
 def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
@@ -35,7 +35,9 @@ def start_of_log(log: DataFrame, count: int, keys: Sequence[str] = ()) -> DataFr
     Those lie in the first `count` blocks of offsets that hold anything. A small aggregate tells which blocks
     they are, so the rest of the log is neither sorted nor shuffled.
     """
-    blocked = log.withColumn("_block", F.shiftright("log_offset", _BLOCK_BITS))
-    blocks = blocked.select(*keys, "_block").distinct()
-    first = top_per_group(blocks, keys, ["_block"], count) if keys else top(blocks, ["_block"], count)
-    return lookup_join(blocked, measured(first), blocks.columns, "left_semi").select(*log.columns)
+    blocks = log.select(*keys, F.col("log_offset").bitwiseOR(_BLOCK_MASK).alias("_block_end")).distinct()
+    reach = F.max("_block_end").alias("_reach")
+    if not keys:
+        return log.where(F.col("log_offset") <= blocks.orderBy("_block_end").limit(count).agg(reach).scalar())
+    reaches = top_per_group(blocks, keys, ["_block_end"], count).groupBy(*keys).agg(reach)
+    return lookup_join(log, measured(reaches), keys).where("log_offset <= _reach").select(*log.columns)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import utc_date
 from millrace.plans.catalog import job, query
 from millrace.sinks.folders import load_name, read_output
+from millrace.sources.database import is_database
 from millrace.sources.datasets import SALES_TABLE
 from millrace.sources.scans import scan_table
 from millrace.storage import Journal, scratch, write_rows
@@ -71,7 +72,9 @@ def snapshot_sales(
     sales = scan_table(spark, source, replace(SALES_TABLE, name=table), "inserted_at")
     dated, name = sales.withColumn("sale_date", utc_date("inserted_at")), load_name()
     copy = f"{output}/{table}/{name}"
-    copied = write_rows(dated, f"{copy}/rows", ["sale_date"])
+    # A database is read in slices of time already.
+    by_time = dated if is_database(source) else dated.repartitionByRange("inserted_at", "transaction_id")
+    copied = write_rows(by_time, f"{copy}/rows", ["sale_date"])
     write_rows(control_totals(read_output(spark, f"{copy}/rows", DATED_SALES)), f"{copy}/totals")
 
     both = control_totals(dated).unionByName(read_output(spark, f"{copy}/totals", CONTROL_TOTALS))

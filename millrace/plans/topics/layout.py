@@ -135,11 +135,13 @@ def archive_topics(spark: SparkSession, source: str, output: str, state: str, ru
     A batch adds only what its days do not hold yet. That removes repeated deliveries however late they come,
     and lets a batch that was cut short be written again.
     """
+    order = (*_BY_DAY, *POSITION)
 
     def store(batch: DataFrame, load: str) -> Report:
         archive = read_archive(spark, output)
         new = not_yet_stored(batch.distinct(), archive, ["topic", *POSITION], along="log_date")
-        return {"archived": write_rows(new, output, _BY_DAY, mode="append")}
+        in_replay_order = new.repartitionByRange(*order).sortWithinPartitions(*order)
+        return {"archived": write_rows(in_replay_order, output, _BY_DAY, mode="append")}
 
     messages = stream_messages(spark, source, files_per_batch=run.files_per_batch)
     return for_each_batch(messages.withColumn("log_date", utc_date("log_time")), store, state, run)

@@ -21,7 +21,8 @@ class FolderCollection(LoadFolder):
 
     def insert(self, documents: DataFrame, load: str) -> int:
         """Add the documents whose `document_id` is new, reading only their days; return their number."""
-        return self.append(not_yet_stored(documents, self.read(), ["document_id"], along="log_date"), load)
+        new = not_yet_stored(documents, self.read(), ["document_id"], along="log_date")
+        return self.append(new.repartitionByRange("log_date", "document_id"), load)
 
 
 class MongoCollection:

@@ -119,11 +119,9 @@ def write_rows(
 ) -> int:
     """Write `rows` to a folder, which by default must be new, and return their number.
 
-    Rows are rebalanced by the partition columns: adaptive execution gathers small values into few files and
-    splits large ones over many tasks.
+    Each task writes a file for every partition that it has rows of. Where partitions can be many, such as
+    days, repartition by range first: that keeps files few and still splits a large partition over tasks.
     """
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
     written = Observation()
     counted = rows.observe(written, F.expr("count(*) AS rows"))
     counted.write.save(path, file_format, mode, list(partition_by) or None, **_NO_MARKER)
