@@ -66,6 +66,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="millrace", description="Spark jobs for keyed event logs.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -101,6 +102,7 @@ def _run_job(spark: SparkSession, job: Callable[..., Report], options: dict[str,
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A job's report is printed as a line of JSON."""
     options = vars(build_parser().parse_args(arguments))
     command, master = options.pop("command"), options.pop("master")
     if command == "queries":

@@ -37,6 +37,7 @@ def frame_of(payload: str) -> Column:
 
 
 def framed_body(payload: str) -> Column:
+    """What follows the frame in a payload."""
     return F.substr(payload, F.lit(FRAME_BYTES + 1))
 
 

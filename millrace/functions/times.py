@@ -41,6 +41,7 @@ def shift_time(time: str | Column, seconds: int) -> Column:
 
 
 def utc_date(time: str | Column) -> Column:
+    """The date of `time` in UTC."""
     return F.date_from_unix_date(period_no(time, DAY).cast("int"))
 
 

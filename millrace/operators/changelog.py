@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.frames import is_known_empty
 from millrace.sources.datasets import LOG_ORDER, POSITION
 
 Order = Sequence[str | Column]
@@ -43,25 +42,11 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Order = LOG_OR
     return _one_per_key(rows, keys, order, F.min_by)
 
 
-def within_range(stored: DataFrame, batch: DataFrame, along: str) -> DataFrame:
-    """The stored rows whose column `along` lies between its least and its greatest value in `batch`.
-
-    The bounds are scalar subqueries, which file scans use to skip partitions and row groups.
-    """
-    if is_known_empty(stored):
-        return stored
-    least, greatest = (batch.agg(bound(along)).scalar() for bound in (F.min, F.max))
-    return stored.where(F.col(along).between(least, greatest))
-
-
-def not_yet_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str], along: str) -> DataFrame:
+def not_yet_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of `batch` whose keys are not in `stored`; null equals null.
 
-    `along` is a time or date on which rows with equal keys agree. Only the stored rows within the batch's
-    range of it are read, so the output itself serves as the memory of what was seen, for ever and at a
-    cost that follows the batch.
+    Given the stored rows near the batch in time, an output serves as the memory of what was seen: for ever,
+    unlike state under a watermark, and at a cost that follows the batch.
     """
-    if is_known_empty(stored):
-        return batch
-    seen = within_range(stored, batch, along).select(*(F.col(key).alias(f"_seen_{key}") for key in keys))
+    seen = stored.select(*(F.col(key).alias(f"_seen_{key}") for key in keys))
     return batch.join(seen, [F.col(key).eqNullSafe(F.col(f"_seen_{key}")) for key in keys], "left_anti")

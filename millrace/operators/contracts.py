@@ -16,6 +16,8 @@ class ContractError(ValueError):
 
 @dataclass(frozen=True)
 class Field:
+    """A column with its SQL type, whether it may be null, and for text its limit in characters."""
+
     name: str
     type: str
     required: bool = False
@@ -35,6 +37,8 @@ class Field:
 
 @dataclass(frozen=True)
 class Contract:
+    """The columns of a record or a table, in order."""
+
     fields: tuple[Field, ...]
 
     @classmethod

@@ -38,11 +38,13 @@ def _import_plans() -> None:
 
 
 def all_queries() -> dict[str, Query]:
+    """Every query by name, in alphabetical order."""
     _import_plans()
     return dict(sorted(_queries.items()))
 
 
 def all_jobs() -> dict[str, Callable[..., Report]]:
+    """Every job by name, in alphabetical order."""
     _import_plans()
     return dict(sorted(_jobs.items()))
 

@@ -23,6 +23,7 @@ def live_devices(updates: DataFrame, *columns: str) -> DataFrame:
 
 
 def device_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored table of each live device's last update."""
     return KeyedTable(spark, path, DEVICE_UPDATES.schema, ["record_key"], version=LOG_ORDER)
 
 

@@ -29,7 +29,8 @@ PRIMARY_KEY = ("transaction_id", "inserted_at")
 
 def sales_table(spark: SparkSession, tables: str) -> Table:
     """The sales table in a folder of tables or a database, created empty if it is not there."""
-    return open_table(spark, tables, SALES_TABLE.name).admit(Contract.parse(SALES_DEFINITION), evolve=False)
+    table = open_table(spark, tables, SALES_TABLE.name, along="inserted_at")
+    return table.admit(Contract.parse(SALES_DEFINITION), evolve=False)
 
 
 def as_table_rows(feed: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def load_till_feed(
     reason = F.coalesce(bad_price, Contract.parse(SALES_DEFINITION).violation())
 
     def insert(batch: DataFrame, load: str) -> Report:
-        new = not_yet_stored(_first_per_key(accepted(batch)), sales.read(), PRIMARY_KEY, along="inserted_at")
+        new = not_yet_stored(_first_per_key(accepted(batch)), sales.near(batch), PRIMARY_KEY)
         as_sent = batch.withColumn("price", F.col("till_price"))
         return {"inserted": sales.append(new, load), "rejected": rejects.set_aside(as_sent, load)}
 

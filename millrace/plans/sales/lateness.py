@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from millrace.frames import cached
 from millrace.functions.numbers import only_if, total
 from millrace.functions.times import DAY, HOUR, MINUTE, floor_time
-from millrace.operators.changelog import records, within_range
+from millrace.operators.changelog import records
 from millrace.operators.lateness import clock_ticks, flag_late
 from millrace.plans.catalog import job, query
 from millrace.plans.sales.summary import SUMMARY_KEY, SUMMARY_TOPIC
@@ -28,6 +28,8 @@ GRACE_CHOICES = (0, 10, MINUTE, 10 * MINUTE, HOUR, DAY)
 # The name under which a stretch of the log is split unless the caller names it.
 DEFAULT_LOAD = "backlog"
 
+_TICKS = "log_partition int, log_time timestamp, log_offset bigint"
+
 
 def _keyed_sales(sales: DataFrame) -> DataFrame:
     return sales.where("record_key IS NOT NULL").select(
@@ -44,7 +46,7 @@ def strict_summary_topic(spark: SparkSession, path: str) -> ChangeTopic:
     """Window bounds are epoch milliseconds here."""
     schema = """category string, total_quantity bigint, total_sales double, window_start bigint,
         window_end bigint"""
-    return ChangeTopic(spark, path, schema, SUMMARY_KEY)
+    return ChangeTopic(spark, path, schema, SUMMARY_KEY, along="window_start")
 
 
 def _timely_totals(judged: DataFrame) -> DataFrame:
@@ -67,12 +69,13 @@ def publish_strict_summary(
     whichever batch it is delivered.
     """
     topic = strict_summary_topic(spark, output)
-    clock = LoadFolder(spark, f"{state}/clock", "log_partition int, log_time timestamp, log_offset bigint")
+    clock = LoadFolder(spark, f"{state}/clock", _TICKS, along="log_time")
 
     def publish(batch: DataFrame, load: str) -> Report:
         clock.append(clock_ticks(batch, MINUTE), load)
-        with cached(_timely_totals(flag_late(batch, MINUTE, clock=clock.read(), late=0))) as added:
-            published = within_range(topic.last_published(), added, "window_start")
+        ticks = clock.within(clock.extent(load).onwards())
+        with cached(_timely_totals(flag_late(batch, MINUTE, clock=ticks, late=0))) as added:
+            published = topic.last_published(near=added)
             both = added.where("accepted > 0").join(published, list(SUMMARY_KEY), "left")
             changes = both.select(
                 *SUMMARY_KEY,
@@ -125,6 +128,7 @@ def grace_period_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_summary(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of sales per key and minute that late sales are merged into."""
     return KeyedTable(spark, path, "category string, window_start timestamp, total_sales double", SUMMARY_KEY)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.frames import materialize
 from millrace.functions.times import MINUTE, floor_time
-from millrace.operators.changelog import latest_per_key, not_yet_stored, within_range
+from millrace.operators.changelog import latest_per_key, not_yet_stored
 from millrace.operators.ordered import OrderedGroups, row_number, running_sum
 from millrace.operators.ranking import start_of_log, top
 from millrace.operators.skew import lookup_join
@@ -33,22 +33,17 @@ def _windowed_sales(spark: SparkSession, source: str, run: Run) -> DataFrame:
     return sales.select(*POSITION, "category", window_start, "quantity", "price")
 
 
-def _unpublished(batch: DataFrame, published: DataFrame) -> DataFrame:
-    return not_yet_stored(batch, published, POSITION, along="window_start")
-
-
 def refine(sales: DataFrame, published: DataFrame, like: DataFrame) -> DataFrame:
     """Add the totals after each new sale, going on from those last `published` for its window.
 
-    `like` is a cheap frame that is distributed like `sales` and covers their windows.
+    `like` is a cheap frame that is distributed like `sales`.
     """
     totals = {
         "total_quantity": running_sum(F.col("quantity")),
         "total_revenue": running_sum(F.col("price")),
         "sales": row_number(),
     }
-    nearby = within_range(published, like, "window_start")
-    history = nearby.select(*SUMMARY_KEY, F.struct(*totals).alias("opening"))
+    history = published.select(*SUMMARY_KEY, F.struct(*totals).alias("opening"))
     opening = latest_per_key(history, SUMMARY_KEY, ["opening.sales"])
     running = OrderedGroups(like, SUMMARY_KEY, LOG_ORDER).scan(sales, **totals)
     continued = ((F.zeroifnull(f"opening.{name}") + F.col(name)).alias(name) for name in totals)
@@ -60,11 +55,12 @@ def publish_sales_refinements(
     spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG
 ) -> Report:
     """Publish one change per sale. The topic is also the job's memory of totals and of the sales it saw."""
-    topic = LoadFolder(spark, output, REFINEMENTS)
+    topic = LoadFolder(spark, output, REFINEMENTS, along="window_start")
 
     def publish(batch: DataFrame, load: str) -> Report:
-        published = topic.read()
-        return {"changes": topic.append(refine(_unpublished(batch, published), published, like=batch), load)}
+        published = topic.near(batch)
+        new = not_yet_stored(batch, published, POSITION)
+        return {"changes": topic.append(refine(new, published, like=batch), load)}
 
     return for_each_batch(_windowed_sales(spark, source, run), publish, state, run)
 
@@ -100,8 +96,8 @@ def push_sales_changes(
         added = 0
         if delivered < limit:
             earlier = pushed.read()
-            early = _unpublished(materialize(start_of_log(batch, limit).distinct()), earlier)
-            first = top(early, LOG_ORDER, limit - delivered)
+            early = materialize(start_of_log(batch, limit).distinct())
+            first = top(not_yet_stored(early, earlier, POSITION), LOG_ORDER, limit - delivered)
             changes = refine(first, earlier, like=first).withColumn("change_no", F.col("place") + delivered)
             added = pushed.append(changes, load)
         if subscriber:

@@ -52,10 +52,12 @@ ALERT_DOCUMENTS = """log_partition int, log_offset bigint, document_id string, s
 
 
 def is_hot() -> Column:
+    """Is the temperature above the limit? Null and NaN are not."""
     return exceeds("temperature", MAX_TEMPERATURE)
 
 
 def is_dry() -> Column:
+    """Is the humidity below the limit? Null and NaN are not."""
     return F.col("humidity") < MIN_HUMIDITY
 
 

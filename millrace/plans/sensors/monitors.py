@@ -27,6 +27,7 @@ def identified_readings(spark: SparkSession, source: str, run: Run) -> DataFrame
 
 
 def averages_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that `keep_hopping_averages` keeps."""
     schema = """sensor_id string, window_start timestamp, readings bigint, mean_temperature double,
         mean_humidity double"""
     return KeyedTable(spark, path, schema, ["sensor_id", "window_start"])
@@ -65,6 +66,7 @@ def sensor_hopping_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silence_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that `watch_for_silence` keeps. back_at is null while a silence lasts."""
     schema = "sensor_id string, last_seen timestamp, back_at timestamp"
     return KeyedTable(spark, path, schema, ["sensor_id", "last_seen"])
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.frames import materialize
 from millrace.functions.numbers import only_if
-from millrace.functions.times import MINUTE, shift_time
+from millrace.functions.times import MICROS, MINUTE, shift_time
 from millrace.operators.asof import next_time
 from millrace.operators.changelog import not_yet_stored
 from millrace.operators.skew import lookup_join
@@ -29,25 +29,26 @@ DROUGHT_WITHIN = 30 * MINUTE
 
 # Each sensor has a cooldown for each type of alert.
 _KIND = ["sensor_id", "alert_type"]
-_ALERTS = "log_partition int, log_offset bigint, log_time timestamp, sensor_id string, alert_type string"
+_READING = "log_partition int, log_offset bigint, log_time timestamp, sensor_id string"
+_ALERTS = f"{_READING}, alert_type string"
+_MARKED = f"{_READING}, hot boolean, dry boolean"
 
 
 def sent_alert_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that `throttle_field_alerts` keeps."""
     schema = "sensor_id string, alert_type string, sent_at timestamp, held_back bigint"
     return KeyedTable(spark, path, schema, [*_KIND, "sent_at"])
 
 
-def _reopened(
-    new: DataFrame, history: DataFrame, sent: DataFrame, seconds: int
-) -> tuple[DataFrame, DataFrame]:
-    """The `sent` alerts that `new` ones may change, and all alerts from there on, to be judged again."""
-    horizon = new.agg(shift_time(F.min("log_time"), -seconds)).scalar()
-    earliest = new.groupBy(*_KIND).agg(F.min("log_time").alias("restart_at"))
-    recent = lookup_join(sent.where(F.col("sent_at") > horizon), earliest, _KIND)
+def _reopened(history: LoadFolder, load: str, sent: DataFrame, seconds: int) -> tuple[DataFrame, DataFrame]:
+    """The `sent` alerts that a load of new ones may change, and all alerts from there on, to judge again."""
+    horizon = history.extent(load).widened(before=seconds * MICROS).onwards()
+    earliest = history.read(load).groupBy(*_KIND).agg(F.min("log_time").alias("restart_at"))
+    recent = lookup_join(horizon.select(sent, "sent_at"), earliest, _KIND)
     undone = recent.where(shift_time("sent_at", seconds) > F.col("restart_at"))
     candidates = earliest.unionByName(undone.select(*_KIND, F.col("sent_at").alias("restart_at")))
     restarts = candidates.groupBy(*_KIND).agg(F.min("restart_at").alias("restart_at"))
-    again = lookup_join(history.where(F.col("log_time") > horizon), materialize(restarts), _KIND)
+    again = lookup_join(history.within(horizon), materialize(restarts), _KIND)
     return undone, materialize(again.where("log_time >= restart_at"))
 
 
@@ -65,13 +66,14 @@ def throttle_field_alerts(
     For every sensor and type in a batch, alerts are judged again from the cooldown in which the batch's
     earliest falls. With timely input that is just the open cooldown.
     """
-    history, sent = LoadFolder(spark, f"{state}/alerts", _ALERTS), sent_alert_table(spark, output)
+    history = LoadFolder(spark, f"{state}/alerts", _ALERTS, along="log_time")
+    sent = sent_alert_table(spark, output)
 
     def judge(batch: DataFrame, load: str) -> Report:
-        history.append(not_yet_stored(batch.distinct(), history.read(), POSITION, along="log_time"), load)
+        history.append(not_yet_stored(batch.distinct(), history.near(batch), POSITION), load)
         undone, alerts = sent.read(before=load), history.read(load)
         if history.loads() != [load]:
-            undone, alerts = _reopened(alerts, history.read(), undone, cooldown_seconds)
+            undone, alerts = _reopened(history, load, undone, cooldown_seconds)
         return {"written": sent.replace(undone, throttle(alerts, _KIND, "log_time", cooldown_seconds), load)}
 
     readings = identified_readings(spark, source, run).where(is_hot() | is_dry())
@@ -88,6 +90,7 @@ def sensor_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heat_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that `follow_heat_to_drought` keeps."""
     schema = """log_partition int, log_offset bigint, sensor_id string, hot_time timestamp,
         first_dry_time timestamp"""
     # The time adds nothing to the position as a key, but it lets reads of a time range skip files.
@@ -118,19 +121,17 @@ def follow_heat_to_drought(
     nearest, and revisits just the stored hot readings that a batch can affect.
     """
     table = heat_table(spark, output)
-    dry_times = LoadFolder(spark, f"{state}/dry_times", "sensor_id string, log_time timestamp")
+    history, margin = LoadFolder(
+        spark, f"{state}/readings", _MARKED, along="log_time"
+    ), within_seconds * MICROS
 
     def match(batch: DataFrame, load: str) -> Report:
-        dry_times.append(batch.where("dry"), load)
-        affected, dry = table.read(before=load), dry_times.read()
-        if dry_times.loads() != [load]:
-            earliest = batch.agg(shift_time(F.min("log_time"), -within_seconds)).scalar()
-            latest = batch.agg(shift_time(F.max("log_time"), within_seconds)).scalar()
-            affected = affected.where(F.col("hot_time").between(earliest, latest))
-            dry = dry.where(F.col("log_time").between(earliest, latest))
-        stored_hot = affected.drop("first_dry_time").withColumnRenamed("hot_time", "log_time")
-        hot = batch.where("hot").drop("hot", "dry").unionByName(stored_hot)
-        return {"written": table.replace(affected, with_first_dry_time(hot, dry, within_seconds), load)}
+        history.append(batch, load)
+        affected = history.extent(load).widened(before=margin)
+        hot = history.within(affected).where("hot").drop("hot", "dry")
+        dry = history.within(affected.widened(after=margin)).where("dry")
+        stored = affected.select(table.read(before=load), "hot_time")
+        return {"written": table.replace(stored, with_first_dry_time(hot, dry, within_seconds), load)}
 
     readings = identified_readings(spark, source, run).where(is_hot() | is_dry())
     marked = readings.select(*POSITION, "sensor_id", "log_time", is_hot().alias("hot"), is_dry().alias("dry"))

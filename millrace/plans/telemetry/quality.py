@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import only_if
 from millrace.functions.times import DAY, HOUR, MICROS, floor_time
-from millrace.operators.changelog import not_yet_stored, records, within_range
+from millrace.operators.changelog import not_yet_stored, records
 from millrace.operators.ordered import OrderedGroups, max_before
 from millrace.plans.catalog import job, query
 from millrace.sinks.folders import LoadFolder, read_output
 from millrace.sinks.keyed import KeyedTable
 from millrace.sources.datasets import POSITION, TELEMETRY
 from millrace.storage import scratch
+from millrace.streaming.changes import publish_changes
 from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch
 
 # What a producer sends. A retry repeats all of it under a new offset.
@@ -27,10 +28,10 @@ SKETCH_BITS = 14
 @job
 def remove_retries(spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG) -> Report:
     """Append each distinct message once, however far apart its retries and repeated deliveries arrive."""
-    messages = LoadFolder(spark, output, MESSAGE_CONTENT)
+    messages = LoadFolder(spark, output, MESSAGE_CONTENT, along="log_time")
 
     def append_new(batch: DataFrame, load: str) -> Report:
-        new = not_yet_stored(batch.distinct(), messages.read(), batch.columns, along="log_time")
+        new = not_yet_stored(batch.distinct(), messages.near(batch), batch.columns)
         return {"messages": messages.append(new, load)}
 
     content = TELEMETRY.stream(spark, source, run.files_per_batch).drop(*POSITION)
@@ -101,6 +102,7 @@ def read_at_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sketch_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that `sketch_active_devices` keeps."""
     return KeyedTable(spark, path, "hour_start timestamp, devices binary", ["hour_start"])
 
 
@@ -108,18 +110,11 @@ def sketch_table(spark: SparkSession, path: str) -> KeyedTable:
 def sketch_active_devices(
     spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG
 ) -> Report:
-    """Keep one HyperLogLog sketch of the reporting devices per UTC hour."""
-    table = sketch_table(spark, output)
-
-    def add(batch: DataFrame, load: str) -> Report:
-        new = batch.groupBy("hour_start").agg(F.hll_sketch_agg("id", SKETCH_BITS).alias("devices"))
-        stored = within_range(table.read(before=load), batch, "hour_start")
-        hours = new.unionByName(stored).groupBy("hour_start")
-        return {"written": table.merge(hours.agg(F.hll_union_agg("devices").alias("devices")), load)}
-
+    """Keep one HyperLogLog sketch of the reporting devices per UTC hour, however late they report."""
     readings = TELEMETRY.stream(spark, source, run.files_per_batch).where("id IS NOT NULL")
-    hourly = readings.select(floor_time("log_time", HOUR).alias("hour_start"), "id")
-    return for_each_batch(hourly, add, state, run)
+    hours = readings.groupBy(floor_time("log_time", HOUR).alias("hour_start"))
+    sketches = hours.agg(F.hll_sketch_agg("id", SKETCH_BITS).alias("devices"))
+    return publish_changes(sketches, state, run, table=sketch_table(spark, output))
 
 
 def active_devices(sketches: DataFrame) -> DataFrame:
@@ -137,6 +132,6 @@ def active_devices(sketches: DataFrame) -> DataFrame:
 @query
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct reporting devices per UTC hour, per UTC day and overall."""
-    work = scratch(spark)
-    sketch_active_devices(spark, TELEMETRY.path(data_dir), work / "sketches", work / "state")
+    work, source = scratch(spark), TELEMETRY.path(data_dir)
+    sketch_active_devices(spark, source, work / "sketches", work / "state", Run.only(spark, source))
     return active_devices(sketch_table(spark, work / "sketches").read())

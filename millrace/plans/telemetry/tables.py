@@ -15,6 +15,7 @@ from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch
 
 
 def reading_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that `keep_latest_readings` keeps."""
     return KeyedTable(spark, path, TELEMETRY.schema, ["record_key"], version=LOG_ORDER)
 
 

@@ -38,6 +38,7 @@ def minute_maxima(
 
 
 def maxima_topic(spark: SparkSession, path: str) -> ChangeTopic:
+    """The topic to which `publish_minute_maxima` publishes."""
     schema = "record_key string, window_start timestamp, max_temperature string"
     return ChangeTopic(spark, path, schema, ["record_key", "window_start"])
 
@@ -86,6 +87,7 @@ def max_temperature_grace_replay(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that `keep_activity_sessions` keeps."""
     schema = """record_key string, first_time timestamp, last_time timestamp, readings bigint,
         max_temperature int"""
     return KeyedTable(spark, path, schema, ["record_key", "first_time"])

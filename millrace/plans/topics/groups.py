@@ -34,6 +34,7 @@ def positions(commits: DataFrame) -> DataFrame:
 
 
 def subscriptions(commits: DataFrame) -> DataFrame:
+    """Each group with each of its topics."""
     return commits.select("group_name", "topic").distinct()
 
 
@@ -52,6 +53,7 @@ def _commits_after(delivered: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def delivery_folder(spark: SparkSession, path: str) -> LoadFolder:
+    """The messages that `deliver_to_groups` has delivered, laid out by group."""
     return LoadFolder(spark, path, f"group_name string, {MESSAGES.schema}", partition_by=["group_name"])
 
 

@@ -17,7 +17,8 @@ from millrace.plans.users.tables import TYPED_TABLE_TEMPLATE
 from millrace.sinks.folders import read_output
 from millrace.sources.broker import read_messages, stream_messages
 from millrace.sources.datasets import MESSAGES, POSITION
-from millrace.storage import scratch, write_rows
+from millrace.sources.folders import read_folder
+from millrace.storage import Folder, scratch, write_rows
 from millrace.streaming.runner import BACKLOG, Report, Run, append_stream, counted, for_each_batch
 
 HASHED_MESSAGES = f"{MESSAGES.schema}, key_hash int, new_partition int"
@@ -125,9 +126,20 @@ def topic_routing_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """All messages that `archive_topics` has stored, with their log_date."""
     return read_output(spark, path, ARCHIVED_MESSAGES, _BY_DAY)
 
 
+def _same_days(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+    """What the archive holds for the days of a batch. The files of other days are not even listed."""
+    archive = Folder(spark, path)
+    folders = [f"{topic}/{day}" for topic in archive for day in Folder(spark, archive / topic)]
+    if folders:
+        days = {day for (day,) in batch.select(F.col("log_date").cast("string")).distinct().collect()}
+        folders = [folder for folder in folders if folder.rpartition("=")[2] in days]
+    return read_folder(spark, path, ARCHIVED_MESSAGES, only=folders).fillna({"topic": ""})
+
+
 @job
 def archive_topics(spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG) -> Report:
     """Store every record once in an archive laid out by topic and UTC day.
@@ -138,8 +150,7 @@ def archive_topics(spark: SparkSession, source: str, output: str, state: str, ru
     order = (*_BY_DAY, *POSITION)
 
     def store(batch: DataFrame, load: str) -> Report:
-        archive = read_archive(spark, output)
-        new = not_yet_stored(batch.distinct(), archive, ["topic", *POSITION], along="log_date")
+        new = not_yet_stored(batch.distinct(), _same_days(spark, output, batch), ["topic", *POSITION])
         in_replay_order = new.repartitionByRange(*order).sortWithinPartitions(*order)
         return {"archived": write_rows(in_replay_order, output, _BY_DAY, mode="append")}
 

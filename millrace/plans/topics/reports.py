@@ -115,6 +115,7 @@ def producer_client_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_key_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that `watch_hot_keys` keeps."""
     schema = "topic string, topic_rows bigint, candidates array<struct<item string, count bigint>>"
     return KeyedTable(spark, path, schema, ["topic"])
 

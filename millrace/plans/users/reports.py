@@ -28,6 +28,7 @@ def newest_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of counts that `count_users_per_region` keeps."""
     schema = "regionid string, gender string, user_count bigint, newest_registertime bigint"
     return KeyedTable(spark, path, schema, ["regionid", "gender"])
 

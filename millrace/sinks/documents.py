@@ -17,11 +17,11 @@ class FolderCollection(LoadFolder):
     """One JSON document per line, laid out by `log_date`. Equal document ids must have equal dates."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, f"{schema}, log_date date", ["log_date"], "json")
+        super().__init__(spark, path, f"{schema}, log_date date", ["log_date"], "json", along="log_date")
 
     def insert(self, documents: DataFrame, load: str) -> int:
         """Add the documents whose `document_id` is new, reading only their days; return their number."""
-        new = not_yet_stored(documents, self.read(), ["document_id"], along="log_date")
+        new = not_yet_stored(documents, self.near(documents), ["document_id"])
         return self.append(new.repartitionByRange("log_date", "document_id"), load)
 
 
@@ -39,6 +39,7 @@ class MongoCollection:
 
 
 def open_collection(spark: SparkSession, location: str, schema: str) -> FolderCollection | MongoCollection:
+    """The collection at a MongoDB URI or in a folder."""
     if location.startswith(("mongodb://", "mongodb+srv://")):
         return MongoCollection(location)
     return FolderCollection(spark, location, schema)

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.frames import no_rows
+from millrace.operators.extents import Extent
 from millrace.sources.folders import LOAD_COLUMN, read_folder, stream_folder
 from millrace.storage import Folder, write_rows
 
+_EXTENT_NOTE = "_extent.json"
+
 
 def load_name(given: str | None = None) -> str:
     """The given name of a load, or one that is not the repetition of an earlier load."""
@@ -44,6 +48,9 @@ class LoadFolder:
 
     A load is a partition folder, so any Spark reader sees an ordinary dataset. Appending under a name that
     is already there does nothing, which makes replayed micro-batches and repeated runs harmless.
+
+    If `along` names a time column, each load notes its extent in it. A job can then look things up in the
+    loads `near` a batch without listing the files of the others.
     """
 
     def __init__(
@@ -53,29 +60,59 @@ class LoadFolder:
         schema: str,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        along: str | None = None,
     ):
         self.folder, self.schema = Folder(spark, path), schema
         self._spark, self._partition_by, self._format = spark, partition_by, file_format
+        self._along = along
+        self._extents: dict[str, Extent] = {}
 
     def __contains__(self, load: str) -> bool:
         return _child(load) in self.folder
 
     def loads(self) -> list[str]:
+        """The names of the loads, sorted."""
         return sorted(name.removeprefix(_child("")) for name in self.folder)
 
     def append(self, rows: DataFrame, load: str) -> int:
         """Add the folder's columns of `rows` unless the load is there; return the number of rows added."""
         if load in self:
             return 0
-        schema = StructType.fromDDL(self.schema)
+        schema, extent = StructType.fromDDL(self.schema), Observation()
+        rows = rows.select(*schema.names).to(schema)
+        if self._along:
+            rows = rows.observe(extent, *Extent.aggregates(rows, self._along))
         with self.folder.publishing(_child(load)) as staged:
-            return write_rows(rows.select(*schema.names).to(schema), staged, self._partition_by, self._format)
+            added = write_rows(rows, staged, self._partition_by, self._format)
+            if self._along:
+                Folder(self._spark, staged).write_text(_EXTENT_NOTE, json.dumps(extent.get))
+        return added
 
     def read(self, load: str | None = None) -> DataFrame:
         """All rows, or those of one load."""
         path = self.folder / _child(load) if load else self.folder.path
         return read_output(self._spark, path, self.schema, self._partition_by, self._format)
 
+    def extent(self, load: str) -> Extent:
+        """A load's extent as noted, or measured if its writer noted none."""
+        if load not in self._extents:
+            note = f"{_child(load)}/{_EXTENT_NOTE}"
+            if note in self.folder:
+                self._extents[load] = Extent(**json.loads(self.folder.read_text(note)))
+            else:
+                self._extents[load] = Extent.of(self.read(load), self._along)
+        return self._extents[load]
+
+    def within(self, extent: Extent) -> DataFrame:
+        """The rows whose `along` lies in the extent."""
+        children = [_child(load) for load in self.loads() if self.extent(load).overlaps(extent)]
+        rows = read_folder(self._spark, self.folder.path, self.schema, self._format, only=children)
+        return extent.select(rows, self._along)
+
+    def near(self, batch: DataFrame) -> DataFrame:
+        """The rows within the batch's extent of `along`."""
+        return self.within(Extent.of(batch, self._along)) if any(self.folder) else self.read()
+
     def stream(self) -> DataFrame:
         """Follow a folder of Parquet loads as a stream."""
         self.folder.create()

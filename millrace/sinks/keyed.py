@@ -98,7 +98,7 @@ class KeyedTable:
 
         Without version columns, `changes` must have one row per key.
         """
-        deleted = ~F.lit(keep_when).eqNullSafe(True)
+        deleted = ~F.coalesce(F.lit(keep_when), F.lit(False))
         return self._apply(changes.select(*self._columns, deleted.alias("_deleted")), load)
 
     def replace(self, old: DataFrame, new: DataFrame, load: str) -> int:

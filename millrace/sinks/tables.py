@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.contracts import Contract, ContractError, Field
+from millrace.operators.extents import Extent
 from millrace.sinks.folders import LoadFolder, load_name
 from millrace.sources.database import Database, is_database
 from millrace.storage import Journal
@@ -19,8 +20,8 @@ from millrace.storage import Journal
 class Table(ABC):
     """A table with a definition. Rows stored before a column was added read null in it."""
 
-    def __init__(self, name: str, definition: Contract | None):
-        self._name, self._definition = name, definition
+    def __init__(self, name: str, definition: Contract | None, along: str | None):
+        self._name, self._definition, self._along = name, definition, along
 
     @property
     def definition(self) -> Contract:
@@ -50,6 +51,10 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """All rows, in the columns of the present definition."""
 
+    @abstractmethod
+    def near(self, batch: DataFrame) -> DataFrame:
+        """The rows within the batch's extent of the time column that the table was opened `along`."""
+
     @abstractmethod
     def _define(self, definition: Contract) -> None:
         """Create the table, or add the columns that it lacks."""
@@ -58,10 +63,11 @@ class Table(ABC):
 class FolderTable(Table):
     """A folder of Parquet loads, with the definition stored beside them."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, along: str | None = None):
         self._spark, self._definitions = spark, Journal(spark, f"{path}/_definition")
         stored = self._definitions.latest()
-        super().__init__(path, stored and Contract(tuple(Field(**field) for field in stored)))
+        super().__init__(path, stored and Contract(tuple(Field(**field) for field in stored)), along)
+        self._storage: LoadFolder | None = None
 
     def append(self, rows: DataFrame, load: str) -> int:
         return self.storage().append(self.definition.project(rows), load)
@@ -69,9 +75,14 @@ class FolderTable(Table):
     def read(self) -> DataFrame:
         return self.storage().read()
 
+    def near(self, batch: DataFrame) -> DataFrame:
+        return self.storage().near(batch)
+
     def storage(self) -> LoadFolder:
         """The table load by load."""
-        return LoadFolder(self._spark, self._name, self.definition.schema)
+        if self._storage is None or self._storage.schema != self.definition.schema:
+            self._storage = LoadFolder(self._spark, self._name, self.definition.schema, along=self._along)
+        return self._storage
 
     def _define(self, definition: Contract) -> None:
         self._definitions.append([asdict(field) for field in definition.fields])
@@ -85,10 +96,10 @@ class DatabaseTable(Table):
     staged rows do not add up is refused, and can be repeated.
     """
 
-    def __init__(self, spark: SparkSession, url: str, name: str):
+    def __init__(self, spark: SparkSession, url: str, name: str, along: str | None = None):
         self._spark, self._database, self._ledger = spark, Database(spark, url), f"{name}_loads"
         columns = self._database.read(name).dtypes if name in self._database else None
-        super().__init__(name, columns and Contract(tuple(Field(*column) for column in columns)))
+        super().__init__(name, columns and Contract(tuple(Field(*column) for column in columns)), along)
 
     def append(self, rows: DataFrame, load: str) -> int:
         database, staged = self._database, f"staged_{uuid.uuid4().hex[:16]}"
@@ -115,6 +126,9 @@ class DatabaseTable(Table):
     def read(self) -> DataFrame:
         return self._database.read(self._name)
 
+    def near(self, batch: DataFrame) -> DataFrame:
+        return Extent.of(batch, self._along).select(self.read(), self._along)
+
     def _define(self, definition: Contract) -> None:
         table = self._database / self._name
         if self._definition is None:
@@ -124,8 +138,8 @@ class DatabaseTable(Table):
             self._spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.ddl})")
 
 
-def open_table(spark: SparkSession, tables: str, name: str) -> Table:
+def open_table(spark: SparkSession, tables: str, name: str, along: str | None = None) -> Table:
     """The table `name` in `tables`, which is a JDBC URL or a folder of tables."""
     if is_database(tables):
-        return DatabaseTable(spark, tables, name)
-    return FolderTable(spark, f"{tables}/{name}")
+        return DatabaseTable(spark, tables, name, along)
+    return FolderTable(spark, f"{tables}/{name}", along)

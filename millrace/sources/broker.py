@@ -17,10 +17,12 @@ BROKER_SCHEME = "kafka://"
 
 
 def is_broker(location: str) -> bool:
+    """Does the location name a broker rather than a path?"""
     return location.startswith(BROKER_SCHEME)
 
 
 def connection_options(location: str) -> dict[str, str]:
+    """The connector's options for reaching a broker."""
     return {"kafka.bootstrap.servers": location.removeprefix(BROKER_SCHEME).rstrip("/")}
 
 

@@ -11,6 +11,7 @@ _FETCH_ROWS = 10_000
 
 
 def is_database(location: str) -> bool:
+    """Is the location a JDBC URL rather than a path?"""
     return location.startswith("jdbc:")
 
 

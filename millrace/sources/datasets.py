@@ -38,12 +38,15 @@ class Dataset:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """The dataset at a path of its own."""
         return read_folder(spark, path, self.schema)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The dataset in a folder of datasets."""
         return self.read(spark, self.path(data_dir))
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+        """The dataset at `path` as a stream of its files."""
         return stream_folder(spark, path, self.schema, files_per_batch)
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.frames import materialize
+from millrace.frames import materialize, no_rows
 from millrace.storage import Folder
 
 # The partition column of folders that grow by named loads.
@@ -21,9 +22,18 @@ def _declared_columns(rows: DataFrame, schema: str) -> DataFrame:
     return rows if rows.columns == names else rows.select(*names)
 
 
-def read_folder(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
-    """The columns of `schema`. Those that a file lacks are null."""
-    return _declared_columns(spark.read.load(path, file_format, schema), schema)
+def read_folder(
+    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", only: Sequence[
+        str
+    ] | None = None
+) -> DataFrame:
+    """The columns of `schema` from all sub-folders, or `only` some. Those that a file lacks are null."""
+    if only is None:
+        return _declared_columns(spark.read.load(path, file_format, schema), schema)
+    if not only:
+        return no_rows(spark, schema)
+    paths = [f"{path}/{child}" for child in only]
+    return _declared_columns(spark.read.load(paths, file_format, schema, basePath=path), schema)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

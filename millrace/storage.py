@@ -79,6 +79,7 @@ class Folder:
         self.publish(staged, name)
 
     def write_text(self, name: str, text: str) -> None:
+        """Publish a new small file."""
         with self.publishing(name) as staged:
             stream = self._files.create(self._locate(staged), False)
             try:
@@ -87,6 +88,7 @@ class Folder:
                 stream.close()
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._locate(self / name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -106,6 +108,7 @@ class Journal:
         return last and json.loads(self._folder.read_text(last))
 
     def append(self, value: Any) -> None:
+        """Make `value` the latest."""
         number = int(max(self._folder, default="-1").removesuffix(".json")) + 1
         self._folder.write_text(f"{number:010d}.json", json.dumps(value))
 

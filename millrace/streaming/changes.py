@@ -16,17 +16,19 @@ from millrace.streaming.runner import Report, Run, for_each_batch
 class ChangeTopic(LoadFolder):
     """A folder standing for a changelog topic. A higher `revision` of a key supersedes the lower ones."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, f"{schema}, revision bigint")
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], along: str | None = None
+    ):
+        super().__init__(spark, path, f"{schema}, revision bigint", along=along)
         self._keys = keys
 
     def merge(self, changes: DataFrame, load: str) -> int:
         """Publish new values, one per key, unless the load is there."""
         return self.append(changes.withColumn("revision", F.lit(len(self.loads()))), load)
 
-    def last_published(self) -> DataFrame:
-        """What a consumer knows after reading the whole topic."""
-        rows = self.read()
+    def last_published(self, near: DataFrame | None = None) -> DataFrame:
+        """What a consumer knows after reading the whole topic, of all keys or of those `near` a batch."""
+        rows = self.read() if near is None else self.near(near)
         if len(self.loads()) > 1:
             rows = latest_per_key(rows, self._keys, ["revision"]).select(*rows.columns)
         return rows.drop("revision")

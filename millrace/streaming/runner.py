@@ -56,6 +56,7 @@ class Run:
         return cls(total_bytes=Folder(spark, source).size())
 
     def is_over(self, elapsed: float) -> bool:
+        """Should a stream that has run for `elapsed` seconds stop?"""
         timed_out = self.seconds is not None and elapsed >= self.seconds
         return timed_out or (self.stop is not None and self.stop.is_set())
 

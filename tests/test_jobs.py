@@ -28,6 +28,7 @@ from millrace.plans.schemas.bridges import decode_to_log, encode_to_topic
 from millrace.plans.schemas.registration import register_schemas
 from millrace.plans.schemas.writers import conform_field_readings
 from millrace.plans.sensors.monitors import silence_table, watch_for_silence
+from millrace.plans.sensors.sequences import follow_heat_to_drought, heat_table
 from millrace.plans.telemetry.filters import forward_high_temperatures
 from millrace.plans.telemetry.windows import maxima_topic, publish_minute_maxima
 from millrace.plans.topics.consume import consume_topics, relay_messages
@@ -169,6 +170,15 @@ def test_a_silence_is_reported_while_it_lasts_and_a_late_reading_cancels_it(spar
     assert silences_after(("quiet", 4)) == []
 
 
+def test_a_batch_of_only_late_readings_leaves_later_matches_alone(spark, work):
+    hot, dry = {"sensor_id": "s", "temperature": 40}, {"sensor_id": "s", "humidity": 5}
+    for rows in ([logged(1, 1700, **hot), logged(2, 3400, **dry)], [logged(3, 0, **hot)]):
+        source = add_file(work.path, SENSOR_READINGS, rows)
+        follow_heat_to_drought(spark, source, work / "out", work / "state")
+    matches = heat_table(spark, work / "out").read().select("hot_time", "first_dry_time")
+    assert_same_rows(matches, [(at(0), None), (at(1700), at(3400))])
+
+
 def test_sales_pass_through_a_database_and_wait_for_their_poll(spark, work, database):
     def export(seconds):
         return export_sales(spark, database, work / "topics", work / "export", now=at(seconds))["exported"]

@@ -34,6 +34,20 @@ def test_a_load_that_fails_leaves_nothing_and_one_that_is_repeated_adds_nothing(
     assert_same_rows(spark.read.parquet(str(tmp_path)).select("id"), zip([0, 0, 1, 1]))
 
 
+def test_a_lookup_reads_only_the_loads_near_its_batch(spark, tmp_path):
+    def times(*seconds):
+        return frame(spark, "time timestamp", zip(map(at, seconds)))
+
+    folder = LoadFolder(spark, str(tmp_path), "time timestamp", along="time")
+    for load, rows in {"early": times(0, 9), "touching": times(5, 10), "empty": times()}.items():
+        folder.append(rows, load)
+    LoadFolder(spark, str(tmp_path), "time timestamp").append(times(20, 21), "unnoted")
+    nearby = folder.near(times(10, 20))
+    assert_same_rows(nearby, [(at(10),), (at(20),)])
+    assert {Path(file).parent.name for file in nearby.inputFiles()} == {"_load=touching", "_load=unnoted"}
+    assert rows_of(folder.near(times())) == []
+
+
 def test_a_load_name_cannot_leave_its_folder():
     with pytest.raises(ValueError, match="load name"):
         load_name("../other")
