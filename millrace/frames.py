@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.session import size_setting
-from millrace.storage import scratch, write_rows
+from millrace.storage import NO_MARKER, scratch, write_rows
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and gives the optimizer their real size.
     """
     path = scratch(rows.sparkSession).path
-    write_rows(rows, path)
+    rows.write.options(**NO_MARKER).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

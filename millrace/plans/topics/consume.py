@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from millrace.functions.messages import header_text
 from millrace.plans.catalog import job, query
 from millrace.sinks.folders import read_output
-from millrace.sinks.topics import producer_options, to_broker_columns
+from millrace.sinks.topics import BrokerTopics
 from millrace.sources.broker import is_broker, stream_messages
 from millrace.sources.datasets import MESSAGES, POSITION, TELEMETRY_TOPIC
 from millrace.storage import scratch
-from millrace.streaming.runner import BACKLOG, Report, Run, append_stream, counted, run_stream
+from millrace.streaming.runner import BACKLOG, Report, Run, append_stream, counted, for_each_batch
 
 DEFAULT_GROUP = "console"
 DESCRIBED_MESSAGES = """topic string, log_partition int, log_offset bigint, log_ms bigint, record_key string,
@@ -73,8 +73,8 @@ def relay_messages(
     spark: SparkSession, source: str, output: str, state: str, topics: Sequence[str] = (), run: Run = BACKLOG
 ) -> Report:
     """Copy raw messages between brokers and folders: exactly once to a folder, at least once to a broker."""
-    messages = counted(stream_messages(spark, source, topics, run.files_per_batch), "relayed")
+    messages = stream_messages(spark, source, topics, run.files_per_batch)
     if not is_broker(output):
-        return append_stream(messages, output, state, run)
-    writer = to_broker_columns(messages).writeStream.format("kafka").options(**producer_options(output))
-    return run_stream(spark, writer, state, run)
+        return append_stream(counted(messages, "relayed"), output, state, run)
+    broker = BrokerTopics(output)
+    return for_each_batch(messages, lambda batch, load: {"relayed": broker.append(batch, load)}, state, run)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from millrace.operators.changelog import not_yet_stored
 from millrace.sinks.folders import LoadFolder
+from millrace.storage import save_rows
+
+CONNECTOR = "mongodb"
 
 
 class FolderCollection(LoadFolder):
@@ -34,8 +37,7 @@ class MongoCollection:
     def insert(self, documents: DataFrame, load: str) -> int:
         """Upsert the documents; return their number."""
         identified = documents.drop("log_date").withColumn("_id", F.col("document_id"))
-        identified.write.format("mongodb").mode("append").option("connection.uri", self._uri).save()
-        return documents.count()
+        return save_rows(identified, format=CONNECTOR, mode="append", **{"connection.uri": self._uri})
 
 
 def open_collection(spark: SparkSession, location: str, schema: str) -> FolderCollection | MongoCollection:

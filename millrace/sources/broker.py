@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from millrace.sources.datasets import MESSAGES
 
 BROKER_SCHEME = "kafka://"
+CONNECTOR = "kafka"
+
+# A topic has a handful of partitions, and by default each would be read by a single task.
+_SPLIT_PARTITIONS = {"maxRecordsPerPartition": "2000000"}
 
 
 def is_broker(location: str) -> bool:
@@ -22,18 +26,18 @@ def is_broker(location: str) -> bool:
 
 
 def connection_options(location: str) -> dict[str, str]:
-    """The connector's options for reaching a broker."""
-    return {"kafka.bootstrap.servers": location.removeprefix(BROKER_SCHEME).rstrip("/")}
+    """The format and options with which a reader or writer reaches a broker."""
+    return {"format": CONNECTOR, "kafka.bootstrap.servers": location.removeprefix(BROKER_SCHEME).rstrip("/")}
 
 
-def subscription_options(location: str, topics: Sequence[str]) -> dict[str, str]:
+def _subscription_options(location: str, topics: Sequence[str]) -> dict[str, str]:
     """Read the topics, or all that are not the broker's own, from their beginning and with headers."""
     selection = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": "(?!__).*"}
     from_beginning = {"startingOffsets": "earliest", "includeHeaders": "true"}
-    return connection_options(location) | selection | from_beginning
+    return connection_options(location) | selection | from_beginning | _SPLIT_PARTITIONS
 
 
-def from_broker_columns(rows: DataFrame) -> DataFrame:
+def _from_broker_columns(rows: DataFrame) -> DataFrame:
     """The connector's columns as a message log."""
     return rows.selectExpr(
         "offset AS log_offset",
@@ -53,7 +57,7 @@ def _of_topics(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
 def read_messages(spark: SparkSession, location: str, topics: Sequence[str] = ()) -> DataFrame:
     """The messages that the given topics, or all, hold now."""
     if is_broker(location):
-        return from_broker_columns(spark.read.load(format="kafka", **subscription_options(location, topics)))
+        return _from_broker_columns(spark.read.load(**_subscription_options(location, topics)))
     return _of_topics(MESSAGES.read(spark, location), topics)
 
 
@@ -62,6 +66,5 @@ def stream_messages(
 ) -> DataFrame:
     """Stream the messages of the given topics, or of all."""
     if is_broker(location):
-        rows = spark.readStream.load(format="kafka", **subscription_options(location, topics))
-        return from_broker_columns(rows)
+        return _from_broker_columns(spark.readStream.load(**_subscription_options(location, topics)))
     return _of_topics(MESSAGES.stream(spark, location, files_per_batch), topics)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # A folder counts as complete when it is published or its writer returns, so it needs no marker file.
-_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class Folder:
@@ -113,6 +113,13 @@ class Journal:
         self._folder.write_text(f"{number:010d}.json", json.dumps(value))
 
 
+def save_rows(rows: DataFrame, **options: Any) -> int:
+    """`rows.write.save(**options)`, returning the number of rows without a further pass over them."""
+    saved = Observation()
+    rows.observe(saved, F.expr("count(*) AS rows")).write.save(**options)
+    return saved.get["rows"]
+
+
 def write_rows(
     rows: DataFrame,
     path: str,
@@ -125,10 +132,8 @@ def write_rows(
     Each task writes a file for every partition that it has rows of. Where partitions can be many, such as
     days, repartition by range first: that keeps files few and still splits a large partition over tasks.
     """
-    written = Observation()
-    counted = rows.observe(written, F.expr("count(*) AS rows"))
-    counted.write.save(path, file_format, mode, list(partition_by) or None, **_NO_MARKER)
-    return written.get["rows"]
+    layout = {"format": file_format, "partitionBy": list(partition_by) or None}
+    return save_rows(rows, path=path, mode=mode, **layout, **NO_MARKER)
 
 
 def scratch(spark: SparkSession) -> Folder:

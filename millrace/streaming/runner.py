@@ -72,14 +72,12 @@ def counted(rows: DataFrame, name: str) -> DataFrame:
 def append_stream(
     rows: DataFrame, output: str, state: str, run: Run, partition_by: Sequence[str] = ()
 ) -> Report:
-    """Append a stream to a Parquet folder exactly once, through Spark's own file sink."""
-    writer = rows.writeStream.format("parquet").option("path", output).partitionBy(*partition_by)
-    return run_stream(rows.sparkSession, writer, state, run)
-
+    """Append a stream to a Parquet folder exactly once, through Spark's own file sink.
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, state: str, run: Run) -> Report:
-    """Run any stream writer to its end and report the totals of its `counted` points."""
-    query = _start(spark, writer, state, run, empty_batches=True)
+    The report has the totals of the stream's `counted` points.
+    """
+    writer = rows.writeStream.format("parquet").option("path", output).partitionBy(*partition_by)
+    query = _start(rows.sparkSession, writer, state, run, empty_batches=True)
     report, noted = Counter(), -1
 
     def note_progress() -> None:

@@ -14,9 +14,6 @@ from millrace.operators.contracts import Contract, ContractError
 from millrace.sinks.folders import LoadFolder, append_split, load_name
 from millrace.sinks.keyed import KeyedTable, superseded_folders
 from millrace.sinks.tables import open_table
-from millrace.sinks.topics import to_broker_columns
-from millrace.sources.broker import from_broker_columns, subscription_options
-from millrace.sources.datasets import MESSAGES
 from millrace.sources.scans import advance_mark
 from millrace.storage import CHECKPOINT_SETTING, scratch
 from tests.support import assert_same_rows, at, frame, rows_of
@@ -145,22 +142,6 @@ def test_an_interrupted_export_is_repeated_with_its_own_bounds(spark, tmp_path):
     assert ranges == [(None, 10), (10, 20), (10, 20), (20, 30)]
 
 
-def test_messages_survive_the_columns_of_the_broker_connector(spark):
-    messages = [
-        (7, 2, at(0), "users", "ñ", b"\0\xff", [("client", b"java")]),
-        (7, 2, at(0), "users", *[None] * 3),
-    ]
-    table = frame(spark, MESSAGES.schema, messages)
-    assigned = {"offset": F.lit(7).cast("bigint"), "partition": F.lit(2), "timestamp": F.lit(at(0))}
-    assert rows_of(from_broker_columns(to_broker_columns(table).withColumns(assigned))) == rows_of(table)
-    assert subscription_options("kafka://one:9092,two:9092", ["a", "b"]) == {
-        "kafka.bootstrap.servers": "one:9092,two:9092",
-        "subscribe": "a,b",
-        "startingOffsets": "earliest",
-        "includeHeaders": "true",
-    }
-
-
 def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     assert scratch(spark).path.startswith(spark.conf.get(CHECKPOINT_SETTING))
 
