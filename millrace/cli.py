@@ -16,13 +16,21 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import Row, SparkSession
 
-from millrace.plans.catalog import all_jobs, all_queries
+from millrace.plans.catalog import all_jobs, all_queries, catalog_text, purpose
 from millrace.session import build_session
 from millrace.streaming.runner import Report, Run
 
-
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+# What the options mean that many jobs share. A job's own description explains its others.
+_OPTION_HELP = {
+    "source": "where the input is read from",
+    "output": "where the result is written",
+    "state": "folder for the job's progress; use the same one again to resume",
+    "quarantine": "folder for rejected input, with the reason",
+    "registry": "the table of registered schemas",
+    "tables": "where the tables are kept",
+    "load": "a name for this run's data, which makes the run safe to repeat",
+    "grace_seconds": "how long after its end a window accepts late rows",
+}
 
 
 def _print_row(row: Row) -> None:
@@ -58,10 +66,11 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if types[name] is Run:
             _add_run_options(command)
         elif types[name] is not SparkSession:
+            meaning = _OPTION_HELP.get(name, "")
             if parameter.default is parameter.empty:
-                settings = {"required": True}
+                settings = {"required": True, "help": meaning}
             else:
-                settings = {"default": parameter.default, "help": "default: %(default)s"}
+                settings = {"default": parameter.default, "help": f"{meaning} (default: %(default)s)"}
             command.add_argument(f"--{name.replace('_', '-')}", **settings | _option_settings(types[name]))
 
 
@@ -70,14 +79,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description="Spark jobs for keyed event logs.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    commands.add_parser("queries", help="List the queries.")
+    commands.add_parser("catalog", help="List all jobs and queries with their purpose.")
     command = commands.add_parser("query", help="Run a query on a folder of datasets.")
     command.add_argument("name", choices=all_queries(), metavar="NAME")
     command.add_argument("--data-dir", required=True)
     command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     for name, job in all_jobs().items():
-        texts = {"help": _summary(job), "description": inspect.getdoc(job)}
-        _add_job_options(commands.add_parser(name.replace("_", "-"), **texts), job)
+        texts = {"help": purpose(job), "description": inspect.getdoc(job)}
+        _add_job_options(commands.add_parser(name, **texts), job)
     return parser
 
 
@@ -105,16 +114,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A job's report is printed as a line of JSON."""
     options = vars(build_parser().parse_args(arguments))
     command, master = options.pop("command"), options.pop("master")
-    if command == "queries":
-        for name, query in all_queries().items():
-            print(f"{name}: {_summary(query)}")
+    if command == "catalog":
+        print(catalog_text())
         return
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
     spark = build_session(master)
     if command != "query":
-        print(json.dumps(_run_job(spark, all_jobs()[command.replace("-", "_")], options)))
+        print(json.dumps(_run_job(spark, all_jobs()[command], options)))
         return
     result = all_queries()[options["name"]](spark, options["data_dir"])
     if options["output"]:

@@ -18,9 +18,9 @@ def split_keyed_line(line: str, separator: str = ",") -> tuple[Column, Column]:
     return F.substr(line, F.lit(1), at - 1), F.substr(line, at + len(separator))
 
 
-def headers_of(**values: str) -> Column:
-    """A header list with the given names and UTF-8 values."""
-    headers = (F.struct(F.lit(name), F.lit(value.encode())) for name, value in values.items())
+def headers_of(**values: object) -> Column:
+    """A header list with the given names, and their constants or columns as UTF-8 text."""
+    headers = (F.struct(F.lit(name), F.lit(value).cast("string")) for name, value in values.items())
     return F.array(*headers).cast(HEADER_LIST)
 
 

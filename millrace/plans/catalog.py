@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
@@ -28,7 +29,7 @@ def query(function: Query) -> Query:
 
 def job(function: Job) -> Job:
     """List a function among the jobs, which gives it a command with its parameters as options."""
-    _jobs[function.__name__] = function
+    _jobs[function.__name__.replace("_", "-")] = function
     return function
 
 
@@ -44,13 +45,37 @@ def all_queries() -> dict[str, Query]:
 
 
 def all_jobs() -> dict[str, Callable[..., Report]]:
-    """Every job by name, in alphabetical order."""
+    """Every job by the name of its command, in alphabetical order."""
     _import_plans()
     return dict(sorted(_jobs.items()))
 
 
+def _subject(function: Callable) -> str:
+    return function.__module__.rpartition(".")[0]
+
+
+def purpose(described: object) -> str:
+    """The first line of a docstring."""
+    return inspect.getdoc(described).splitlines()[0]
+
+
+def catalog_text() -> str:
+    """All jobs and queries with their purpose, by subject and in Markdown."""
+    lines = ["# Jobs and queries", "", "Written by `python -m millrace catalog`."]
+    for subject in sorted(set(map(_subject, all_queries().values()))):
+        lines += [
+            "",
+            f"## {subject.rpartition('.')[2].title()}",
+            "",
+            purpose(importlib.import_module(subject)),
+        ]
+        for heading, functions in {"Jobs": all_jobs(), "Queries": all_queries()}.items():
+            own = {name: function for name, function in functions.items() if _subject(function) == subject}
+            lines += ["", f"### {heading}", "", *(f"- `{name}`: {purpose(own[name])}" for name in own)]
+    return "\n".join(lines)
+
+
 def check_sql(function: Query) -> str | None:
     """The SQL statement of a query's result, if it has one."""
-    subject = function.__module__.rpartition(".")[0]
-    statement = resources.files(subject) / "sql" / f"{function.__name__}.sql"
+    statement = resources.files(_subject(function)) / "sql" / f"{function.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -86,7 +86,7 @@ def replay_alerts(telemetry: DataFrame, updates: DataFrame) -> DataFrame:
 
 @query
 def critical_alerts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts by the threshold that each device had at the time of the reading."""
+    """Critical alerts replayed with the threshold that each device had at the time of the reading."""
     return replay_alerts(TELEMETRY.load(spark, data_dir), DEVICE_UPDATES.load(spark, data_dir))
 
 

@@ -7,13 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.frames import cached
 from millrace.functions.numbers import only_if, total
 from millrace.functions.times import DAY, HOUR, MINUTE, floor_time
 from millrace.operators.changelog import records
+from millrace.operators.extents import Extent
 from millrace.operators.lateness import clock_ticks, flag_late
 from millrace.plans.catalog import job, query
 from millrace.plans.sales.summary import SUMMARY_KEY, SUMMARY_TOPIC
@@ -49,11 +49,21 @@ def strict_summary_topic(spark: SparkSession, path: str) -> ChangeTopic:
     return ChangeTopic(spark, path, schema, SUMMARY_KEY, along="window_start")
 
 
-def _timely_totals(judged: DataFrame) -> DataFrame:
+def _continued_totals(judged: DataFrame, published: DataFrame) -> DataFrame:
+    """The `published` totals plus the timely sales, with how many sales were `accepted` and `dropped`."""
     is_timely = ~F.col("late")
-    return judged.groupBy("category", F.unix_millis("window_start").alias("window_start")).agg(
-        total(only_if("quantity", is_timely)).alias("quantity"),
-        total(only_if("price", is_timely)).alias("sales"),
+    added = judged.select(
+        "category",
+        F.unix_millis("window_start").alias("window_start"),
+        only_if("quantity", is_timely).alias("total_quantity"),
+        only_if("price", is_timely).alias("total_sales"),
+        "late",
+    )
+    windows = added.unionByName(published, allowMissingColumns=True).groupBy(*SUMMARY_KEY)
+    return windows.agg(
+        total("total_quantity").alias("total_quantity"),
+        total("total_sales").alias("total_sales"),
+        (F.col("window_start") + MINUTE * 1000).alias("window_end"),
         F.count_if(is_timely).alias("accepted"),
         F.count_if("late").alias("dropped"),
     )
@@ -73,18 +83,13 @@ def publish_strict_summary(
 
     def publish(batch: DataFrame, load: str) -> Report:
         clock.append(clock_ticks(batch, MINUTE), load)
-        ticks = clock.within(clock.extent(load).onwards())
-        with cached(_timely_totals(flag_late(batch, MINUTE, clock=ticks, late=0))) as added:
-            published = topic.last_published(near=added)
-            both = added.where("accepted > 0").join(published, list(SUMMARY_KEY), "left")
-            changes = both.select(
-                *SUMMARY_KEY,
-                (F.zeroifnull("total_quantity") + F.col("quantity")).alias("total_quantity"),
-                (F.zeroifnull("total_sales") + F.col("sales")).alias("total_sales"),
-                (F.col("window_start") + MINUTE * 1000).alias("window_end"),
-            )
-            written = topic.merge(changes, load)
-            return {"written": written, "dropped_late": added.agg(total("dropped")).first()[0]}
+        minutes, seen = clock.extent(load), Observation()
+        if load in topic or not minutes:
+            return {}
+        judged = flag_late(batch, MINUTE, clock=clock.within(minutes.onwards()), late=0)
+        published = topic.last_published(Extent(minutes.least // 1000, minutes.greatest // 1000))
+        windows = _continued_totals(judged, published).observe(seen, total("dropped").alias("dropped_late"))
+        return {"written": topic.merge(windows.where("accepted > 0"), load), **seen.get}
 
     sales = _keyed_sales(SALES_TOPIC.stream(spark, source, run.files_per_batch))
     return for_each_batch(sales, publish, state, run)

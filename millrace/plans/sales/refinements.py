@@ -54,7 +54,10 @@ def refine(sales: DataFrame, published: DataFrame, like: DataFrame) -> DataFrame
 def publish_sales_refinements(
     spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG
 ) -> Report:
-    """Publish one change per sale. The topic is also the job's memory of totals and of the sales it saw."""
+    """Publish the new totals of a category and minute after every single sale.
+
+    The topic is also the job's memory of the totals and of the sales that it has seen.
+    """
     topic = LoadFolder(spark, output, REFINEMENTS, along="window_start")
 
     def publish(batch: DataFrame, load: str) -> Report:

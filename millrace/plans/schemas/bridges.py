@@ -24,7 +24,7 @@ from millrace.plans.sales.export import (
 )
 from millrace.plans.telemetry.filters import HIGH_TOPIC, forward_high_temperatures
 from millrace.sinks.folders import LoadFolder, Quarantine, accepted, read_output
-from millrace.sinks.topics import SENT_MESSAGES, addressed, open_topic
+from millrace.sinks.topics import addressed, open_topic
 from millrace.sources.broker import stream_messages
 from millrace.sources.datasets import MESSAGES, SALES_TABLE, SCHEMA_VERSIONS, TELEMETRY, TELEMETRY_TOPIC
 from millrace.sources.folders import stream_folder
@@ -111,7 +111,7 @@ def encode_to_topic(
 
 
 def _printable(spark: SparkSession, topic: str) -> DataFrame:
-    messages = read_output(spark, topic, SENT_MESSAGES)
+    messages = read_output(spark, topic, MESSAGES.schema)
     return messages.select("topic", "record_key", "log_time", F.hex("payload").alias("payload_hex"))
 
 

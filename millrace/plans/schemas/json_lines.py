@@ -47,7 +47,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 def decode_json_lines(
     spark: SparkSession, source: str, output: str, quarantine: str, load: str | None = None
 ) -> Report:
-    """Write the lines that are valid readings to a typed table, and the others to quarantine."""
+    """Decode keyed JSON lines into a typed table of readings, and quarantine the invalid ones."""
     load = load_name(load)
     with cached(decode_lines(CONSOLE_LINES.read(spark, source))) as lines:
         return {

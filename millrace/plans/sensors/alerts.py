@@ -14,7 +14,7 @@ from millrace.plans.catalog import job, query
 from millrace.plans.schemas.readers import SENSOR_READER
 from millrace.sinks.documents import FolderCollection, open_collection
 from millrace.sinks.folders import Quarantine, read_output
-from millrace.sinks.topics import SENT_MESSAGES, addressed, open_topic
+from millrace.sinks.topics import addressed, open_topic
 from millrace.sources.broker import stream_messages
 from millrace.sources.datasets import (
     MESSAGES,
@@ -172,6 +172,6 @@ def sensor_alerts_avro_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Avro alert topic that the raw field readings give, decoded again."""
     work, source, registry = scratch(spark), MESSAGES.path(data_dir), SCHEMA_VERSIONS.path(data_dir)
     raise_avro_field_alerts(spark, source, registry, work.path, work / "quarantine", work / "state")
-    topic = read_output(spark, work / ALERT_TOPIC.name, SENT_MESSAGES)
+    topic = read_output(spark, work / ALERT_TOPIC.name, MESSAGES.schema)
     alerts = decode_messages(topic, registered_schemas(spark, registry), ALERT_READER)
     return alerts.select("record_key", "log_time", "record.*").withColumnRenamed("timestamp", "alert_ms")

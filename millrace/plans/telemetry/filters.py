@@ -30,7 +30,7 @@ def forward_high_temperatures(
     limit: int = HIGH_TEMPERATURE,
     run: Run = BACKLOG,
 ) -> Report:
-    """Forward the readings at or above the limit, unchanged, and count what comes in and goes out."""
+    """Forward the readings at or above a temperature limit, and count what comes in and goes out."""
     readings = counted(TELEMETRY.stream(spark, source, run.files_per_batch), "incoming")
     high = readings.where(F.col("temperature") >= limit)
     return append_stream(counted(high, "outgoing"), output, state, run)
@@ -54,7 +54,7 @@ def publish_low_temperatures(
     limit: int = HIGH_TEMPERATURE,
     run: Run = BACKLOG,
 ) -> Report:
-    """Publish every update of a key that is below the limit.
+    """Publish every update of a device that is below a temperature limit.
 
     This is the changelog of the low-temperature table without its deletes: a key that warms up or is deleted
     publishes nothing and withdraws nothing. No update depends on another, so the job needs no keyed state.

@@ -44,7 +44,7 @@ def with_jumps(readings: DataFrame, last_readings: DataFrame) -> DataFrame:
 def alert_on_jumps(
     spark: SparkSession, source: str, output: str, state: str, degrees: int = JUMP_DEGREES, run: Run = BACKLOG
 ) -> Report:
-    """Alert when a reading differs that much from the one before it of the same key and partition.
+    """Alert when a temperature jumps, compared with the reading before it of the same key and partition.
 
     The last reading of each key and partition is kept between batches. A row at or before its offset is a
     repeated delivery and is skipped.

@@ -43,7 +43,7 @@ def compact_topics(spark: SparkSession, source: str, output: str) -> Report:
 
 @query
 def topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that survive compaction."""
+    """The last message of every key in each partition: what survives compaction."""
     output = scratch(spark).path
     compact_topics(spark, MESSAGES.path(data_dir), output)
     payload_hex = F.hex("payload").alias("payload_hex")

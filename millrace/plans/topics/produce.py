@@ -1,6 +1,7 @@
 """Producers of keyed text lines, JSON messages and Avro messages.
 
-Naming a `load` makes a run safe to repeat on a folder. A broker knows no loads and takes it again.
+`topics` is a broker or a folder of topics. Naming a `load` makes a run safe to repeat on a folder. A broker
+knows no loads and takes it again.
 """
 
 from __future__ import annotations
@@ -8,24 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.frames import cached, measured
-from millrace.functions.hashing import key_hash
-from millrace.functions.messages import framed_schema_id, split_keyed_line
+from millrace.frames import cached
+from millrace.functions.messages import framed_schema_id, header_text, split_keyed_line
+from millrace.operators.extents import Extent
 from millrace.operators.ordered import OrderedGroups, row_number
 from millrace.operators.serde import encode_messages
-from millrace.operators.skew import lookup_join
 from millrace.plans.catalog import job, query
-from millrace.sinks.folders import LoadFolder, Quarantine, accepted, load_name, read_output
-from millrace.sinks.topics import SENT_MESSAGES, addressed, open_topic
-from millrace.sources.broker import is_broker
-from millrace.sources.datasets import CONSOLE_LINES, SCHEMA_VERSIONS, TELEMETRY, TELEMETRY_TOPIC
+from millrace.sinks.folders import Quarantine, accepted, load_name
+from millrace.sinks.topics import DEFAULT_PARTITIONS, SEQUENCE, addressed, open_topic
+from millrace.sources.broker import read_messages
+from millrace.sources.datasets import CONSOLE_LINES, POSITION, SCHEMA_VERSIONS, TELEMETRY, TELEMETRY_TOPIC
 from millrace.sources.folders import read_lines
 from millrace.sources.registry import SUBJECT_SUFFIX, registered_schemas
 from millrace.storage import scratch
 from millrace.streaming.runner import Report
 
-LINE_RECORDS = "line_id bigint, record_key string, record_value string, log_partition int, log_offset bigint"
-
 # The exact text of a JSON reading, and the client names that consumers know the two producers by.
 JSON_READING = '{"id":%s, "temperature":%s}'
 JSON_CLIENT = "java"
@@ -35,22 +33,17 @@ _WIDEST_ID_RANGE = 2**44
 _IS_COMPLETE = "id IS NOT NULL AND temperature IS NOT NULL"
 
 
-def with_positions(lines: DataFrame, log: DataFrame, partitions: int) -> DataFrame:
-    """Keyed lines placed by the hash of their key, with offsets that go on from the ends of `log`.
+def _in_sequence(lines: DataFrame) -> DataFrame:
+    """Addressed lines with sequence numbers that rise with their ids.
 
-    Offsets may have gaps, so they simply keep the distances of the line ids, which needs no shuffle. Only
-    ids so far apart that they would use up the offsets are replaced by their rank.
+    The numbers simply keep the distances of the ids, which needs no shuffle. Only ids so far apart that they
+    would use up the topic's offsets are replaced by their rank.
     """
-    placed = lines.withColumn("log_partition", key_hash("record_key") % partitions)
-    first, last = (bound or 0 for bound in lines.agg(F.min("line_id"), F.max("line_id")).first())
-    if last - first < _WIDEST_ID_RANGE:
-        numbered = placed.withColumn("number", F.col("line_id") - first + 1)
-    else:
-        numbered = OrderedGroups(placed, ["log_partition"], ["line_id"]).scan(placed, number=row_number())
-    ends = log.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("end_offset"))
-    continued = lookup_join(numbered, measured(ends), ["log_partition"], "left")
-    offset = F.zeroifnull("end_offset") + F.col("number") - 1
-    return continued.select(*placed.columns, offset.alias("log_offset"))
+    ids = Extent.of(lines, "line_id")
+    if ids and ids.greatest - ids.least < _WIDEST_ID_RANGE:
+        return lines.withColumn(SEQUENCE, F.col("line_id") - ids.least)
+    ranked = OrderedGroups(lines, ["topic"], ["line_id"]).scan(lines, rank=row_number())
+    return ranked.withColumn(SEQUENCE, F.col("rank") - 1)
 
 
 @job
@@ -61,30 +54,24 @@ def produce_lines(
     quarantine: str,
     topic: str = TELEMETRY_TOPIC,
     separator: str = ",",
-    partitions: int = 3,
+    partitions: int = DEFAULT_PARTITIONS,
     plain_text: bool = False,
     load: str | None = None,
 ) -> Report:
     """Send lines of the form key,value to a topic, and quarantine the others.
 
-    The source is a dataset of numbered lines unless it is `plain_text`. `topics` is a folder of topics, or a
-    broker, which places the records itself and keeps their order only within a task.
+    The source is a dataset of numbered lines unless it is `plain_text`. A header carries each line's id.
     """
-    if not separator or partitions < 1:
-        raise ValueError("a separator and at least one partition are needed")
-    load, (key, value) = load_name(load), split_keyed_line("line_text", separator)
+    if not separator:
+        raise ValueError("the separator must not be empty")
+    load, log = load_name(load), open_topic(spark, topics, topic, partitions)
     lines = read_lines(spark, source) if plain_text else CONSOLE_LINES.read(spark, source)
-    judged = lines.withColumns(
-        {"record_key": key, "record_value": value, "reason": F.when(key.isNull(), "no_separator")}
-    )
-    if is_broker(topics):
-        log = open_topic(spark, topics, topic)
-        records = addressed(accepted(judged), topic).withColumn("payload", value.cast("binary"))
-    else:
-        log = LoadFolder(spark, f"{topics}/{topic}", LINE_RECORDS)
-        records = with_positions(accepted(judged), log.read(), partitions)
+    judged = lines.withColumn("reason", F.when(~F.col("line_text").contains(separator), "no_separator"))
+    key, value = split_keyed_line("line_text", separator)
+    keyed = accepted(judged).withColumns({"record_key": key, "payload": value.cast("binary")})
+    messages = addressed(keyed, topic, line_id=F.col("line_id")).withColumn("log_time", F.current_timestamp())
     return {
-        "delivered": log.append(records, load),
+        "delivered": log.append(_in_sequence(messages), load),
         "refused": Quarantine(spark, quarantine, CONSOLE_LINES.schema).set_aside(judged, load),
     }
 
@@ -94,7 +81,12 @@ def console_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """A three-partition topic, read from its beginning, after the console lines have been produced to it."""
     work = scratch(spark)
     produce_lines(spark, CONSOLE_LINES.path(data_dir), work.path, work / "quarantine")
-    return read_output(spark, work / TELEMETRY_TOPIC, LINE_RECORDS)
+    return read_messages(spark, work / TELEMETRY_TOPIC).select(
+        header_text("headers", "line_id").cast("bigint").alias("line_id"),
+        "record_key",
+        F.col("payload").cast("string").alias("record_value"),
+        *POSITION,
+    )
 
 
 def _keyed_by_device(readings: DataFrame, topic: str, client: str) -> DataFrame:
@@ -132,7 +124,7 @@ def json_telemetry_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON messages that the readings become, with value and client header shown as text."""
     topics = scratch(spark)
     produce_json_readings(spark, TELEMETRY.path(data_dir), topics.path)
-    return read_output(spark, topics / TELEMETRY_TOPIC, SENT_MESSAGES).selectExpr(
+    return read_messages(spark, topics / TELEMETRY_TOPIC).selectExpr(
         "topic",
         "record_key",
         "string(payload) AS record_value",
@@ -178,7 +170,7 @@ def avro_telemetry_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The framed Avro messages that the readings become, with their payload in hexadecimal."""
     work, source, registry = scratch(spark), TELEMETRY.path(data_dir), SCHEMA_VERSIONS.path(data_dir)
     produce_avro_readings(spark, source, registry, work.path, work / "quarantine")
-    return read_output(spark, work / TELEMETRY_TOPIC, SENT_MESSAGES).select(
+    return read_messages(spark, work / TELEMETRY_TOPIC).select(
         "record_key",
         "log_time",
         framed_schema_id("payload").alias("schema_id"),

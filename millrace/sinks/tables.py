@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from millrace.operators.contracts import Contract, ContractError, Field
 from millrace.operators.extents import Extent
 from millrace.sinks.folders import LoadFolder, load_name
-from millrace.sources.database import Database, is_database
+from millrace.sources.database import MAX_CONNECTIONS, Database, is_database
 from millrace.storage import Journal
 
 
@@ -111,7 +111,7 @@ class DatabaseTable(Table):
         columns = ", ".join(f"`{name}`" for name in rows.columns)
         self._spark.sql(f"CREATE TABLE {database / staged} ({self.definition.schema})")
         try:
-            rows.writeTo(database / staged).append()
+            rows.writeTo(database / staged).option("numPartitions", MAX_CONNECTIONS).append()
             expected = rows.count()
             if database.read(staged).count() != expected:
                 raise RuntimeError(f"load {load} of {self._name} was not staged exactly once; repeat it")

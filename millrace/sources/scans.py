@@ -7,13 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.database import Database, is_database
+from millrace.sources.database import MAX_CONNECTIONS, Database, is_database
 from millrace.sources.datasets import Dataset
 from millrace.storage import Journal
 
-# A database serves only so many connections, however large the cluster is.
-MAX_CONNECTIONS = 64
-
 
 def scan_table(
     spark: SparkSession,

@@ -19,6 +19,8 @@ START = datetime(2025, 6, 1, 22, tzinfo=UTC)
 _STEPS = (0, 0, 0, 0.001, 0.999, 10, 10, 50, 60, 60, 300, 300, 900, 1800, 3600)
 _DELAYS = (0.001, 10, 60, 70, 600, 3600, 6 * 3600, 86_340, 86_400, 86_460, 108_000)
 _KEYS = (*map(str, range(1, 10)), None, "", " 7", "ñ", "🌱", "～")
+# Topics and groups whose names do not make plain folder names.
+_ODD_NAMES = ("", "a=b/007", " 50% {x}, *", "ñ🌱", "é🌱", "_hidden")
 _CATEGORIES = ("soil", "Seeds", "seeds ", "", "tools/ñ", "c" * 100)
 
 
@@ -102,6 +104,7 @@ JSON_VALUES = (
     '﻿{"id": 1, "temperature": 1}',
     '\f{"id": 1, "temperature": 1}',
     '{"id": 1, "tempera',
+    '{"id": 1, "temperature": 2, "note": "' + '\\"cut' * 3000,
     '{"id": 1, "x": [{"a": 1}',
     '[{"id": 1, "temperature": 1}]',
     '"text"',
@@ -247,7 +250,7 @@ class _Maker(random.Random):
         topic = self.mostly(
             "temperature-telemetry",
             *["sensor-telemetry"] * 4,
-            *("users", "mysql-sales_transactions", "mysql-sales_transactions_old", "broken", "", "a=b/007"),
+            *("users", "mysql-sales_transactions", "mysql-sales_transactions_old", "broken", *_ODD_NAMES),
             odds=0.5,
         )
         own = {"temperature-telemetry": (3, 140, 2**31 + 5), "sensor-telemetry": (7,)}.get(topic, (20, 21))
@@ -321,7 +324,7 @@ def awkward_datasets(seed: int = 1, longest_delay: float = INF) -> dict[str, lis
     ]
     assignments = [
         (
-            make.choice(("audit", "Audit", "a/b", "")),
+            make.choice(("audit", "Audit", *_ODD_NAMES)),
             make.choice(("temperature-telemetry", "users", "gone")),
             make.randrange(4),
         )

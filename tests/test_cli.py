@@ -6,26 +6,27 @@ import json
 import signal
 import threading
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
 from millrace.cli import build_parser, main
-from millrace.plans.catalog import all_jobs, all_queries
+from millrace.plans.catalog import all_jobs
 from millrace.sources.datasets import TELEMETRY
 from tests.support import add_file, logged
 
 
 def test_every_command_explains_itself(capsys):
     parser = build_parser()
-    for arguments in [[], ["query"], *([name.replace("_", "-")] for name in all_jobs())]:
+    for arguments in [[], ["query"], *([name] for name in all_jobs())]:
         with pytest.raises(SystemExit) as stop:
             parser.parse_args([*arguments, "--help"])
         assert stop.value.code == 0 and "usage:" in capsys.readouterr().out
 
 
-def test_queries_are_listed_with_their_purpose(capsys):
-    main(["queries"])
-    assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
+def test_the_catalog_file_is_up_to_date(capsys):
+    main(["catalog"])
+    assert capsys.readouterr().out == (Path(__file__).parents[1] / "CATALOG.md").read_text(encoding="utf-8")
 
 
 def test_options_take_the_types_of_their_parameters():

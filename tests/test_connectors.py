@@ -95,7 +95,9 @@ def test_relayed_messages_keep_their_key_value_and_headers(spark, work, sent):
 def test_lines_are_sent_to_a_broker_as_key_and_value(spark, work, sent):
     source = add_file(work.path, CONSOLE_LINES, [(1, "k,a,b"), (2, "no key")])
     assert produce_lines(spark, source, BROKER, work / "bad", "notes") == {"delivered": 1, "refused": 1}
-    assert [row for _, row in sent()] == [{"topic": "notes", "key": b"k", "value": b"a,b", "headers": []}]
+    ((_, message),) = sent()
+    headers = [{"key": "line_id", "value": b"1"}]
+    assert message == {"topic": "notes", "key": b"k", "value": b"a,b", "headers": headers}
 
 
 def test_a_document_is_identified_by_its_reading(spark, work, sent):

@@ -25,6 +25,7 @@ from millrace.plans.sales.lateness import (
 )
 from millrace.plans.sales.refinements import push_sales_changes
 from millrace.plans.schemas.bridges import decode_to_log, encode_to_topic
+from millrace.plans.schemas.readers import decode_telemetry
 from millrace.plans.schemas.registration import register_schemas
 from millrace.plans.schemas.writers import conform_field_readings
 from millrace.plans.sensors.monitors import silence_table, watch_for_silence
@@ -33,7 +34,7 @@ from millrace.plans.telemetry.filters import forward_high_temperatures
 from millrace.plans.telemetry.windows import maxima_topic, publish_minute_maxima
 from millrace.plans.topics.consume import consume_topics, relay_messages
 from millrace.plans.topics.groups import deliver_to_groups
-from millrace.plans.topics.produce import produce_json_readings, produce_lines
+from millrace.plans.topics.produce import produce_avro_readings, produce_json_readings, produce_lines
 from millrace.plans.users.tables import sink_users
 from millrace.session import session_settings
 from millrace.sinks.folders import read_output
@@ -50,6 +51,7 @@ from millrace.sources.datasets import (
     SENSOR_READINGS,
     SENSOR_TOPIC,
     TELEMETRY,
+    TELEMETRY_TOPIC,
     TILL_FEED,
     USER_RECORDS,
     Dataset,
@@ -160,6 +162,13 @@ def test_late_sales_are_counted_and_backfilled_once(spark, work):
     )
 
 
+def test_a_batch_of_only_late_sales_publishes_nothing_and_says_so(spark, work):
+    for rows in ([sale(1, 0, 1.0), sale(2, 600, 2.0)], [sale(3, 1, 4.0), sale(4, 61, 8.0)]):
+        source = add_file(work.path, SALES_TOPIC, rows)
+        report = publish_strict_summary(spark, source, work / "topic", work / "state")
+    assert report == {"written": 0, "dropped_late": 2}
+
+
 def test_a_silence_is_reported_while_it_lasts_and_a_late_reading_cancels_it(spark, work):
     def silences_after(*signs):
         rows = [logged(hours, hours * 3600, sensor_id=sensor) for sensor, hours in signs]
@@ -247,19 +256,22 @@ def test_offsets_of_produced_lines_go_on_from_the_end_of_their_partition(spark,
     source = add_file(work.path, CONSOLE_LINES, [(first, "k=a=b"), (0, "no separator"), (last, "k=")])
     for load in ("first", "first", "second"):
         produce_lines(spark, source, work.path, work / "bad", topic="notes", separator="=", load=load)
-    topic = read_output(spark, work / "notes", "log_partition int, log_offset bigint, record_value string")
-    assert_same_rows(topic, zip([plain.murmur2("k") % 3] * 4, offsets, ["a=b", ""] * 2))
+    topic = MESSAGES.read(spark, work / "notes")
+    assert_same_rows(topic.select("log_offset", "payload"), zip(offsets, [b"a=b", b""] * 2))
+    assert rows_of(topic.select("log_partition").distinct()) in ([(0,)], [(1,)], [(2,)])
     assert rows_of(read_output(spark, work / "bad", "line_text string")) == [("no separator",)] * 2
 
 
 def test_text_lines_keep_their_order_across_files_and_splits(spark, work, tmp_path):
     (tmp_path / "text").mkdir()
     for name, numbers in {"b.txt": range(20, 300), "a.txt": range(20)}.items():
-        (tmp_path / "text" / name).write_text("".join(f"k{number % 5},{number}\n" for number in numbers))
+        (tmp_path / "text" / name).write_text("".join(f"k{number % 20},{number}\n" for number in numbers))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         produce_lines(spark, work / "text", work.path, work / "bad", topic="notes", plain_text=True)
-    topic = read_output(spark, work / "notes", "log_offset bigint, record_value string")
-    assert_same_rows(topic, enumerate(map(str, range(300))))
+    topic = MESSAGES.read(spark, work / "notes")
+    assert_same_rows(topic.selectExpr("log_offset", "string(payload)"), enumerate(map(str, range(300))))
+    places = set(rows_of(topic.select("record_key", "log_partition")))
+    assert len(places) == 20 and {partition for _, partition in places} == {0, 1, 2}
 
 
 def test_a_registered_schema_is_what_later_proposals_are_judged_by(spark, work):
@@ -280,6 +292,18 @@ def test_a_producer_reports_what_it_delivered_and_refused(spark, work):
     assert rows_of(read_output(spark, work / "json", "payload binary")) == [(b'{"id":1, "temperature":-3}',)]
 
 
+def test_what_a_producer_sends_a_consumer_reads_in_order(spark, work):
+    readings = [
+        reading(offset, 0, degrees) | {"schema_version": 2} for offset, degrees in enumerate((7, 7, 9))
+    ]
+    source, registry = add_file(work.path, TELEMETRY, readings), add_file(work.path, SCHEMA_VERSIONS, SCHEMAS)
+    for _ in range(2):
+        produce_avro_readings(spark, source, registry, work.path, work / "refused")
+        decode_telemetry(spark, work / TELEMETRY_TOPIC, registry, work / "out", work / "bad", work / "state")
+    consumed = TELEMETRY.read(spark, work / "out").select("log_offset", "temperature")
+    assert_same_rows(consumed, enumerate([7, 7, 9] * 2))
+
+
 def test_a_topic_survives_the_bridges_and_unreadable_bytes_are_kept(spark, work):
     schema_id, *_, text = next(schema for schema in SCHEMAS if schema[1] == f"{SENSOR_TOPIC}-value")
     record = {"sensor_id": "ñ", "timestamp": -1, "temperature": 0.1, "humidity": 2, "soil_fertility": 3}
