@@ -34,15 +34,15 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     while (stars := materialize_if_any(_stars(edges, seed=len(merges)))) is not None:
         lowest = F.min_by("b", _rank("b", seed=len(merges))).alias("label")
         merges.append(materialize(stars.groupBy(F.col("a").alias("node")).agg(lowest)))
-        edges = _relabel(_relabel(stars, "a", merges[-1]), "b", merges[-1])
+        edges = _relabel(stars, merges[-1], "a", "b")
 
     unmerged = rows.withColumn("component", F.col(node))
     if not merges:
         return unmerged
     labels = merges.pop()
     while merges:
-        labels = materialize(_relabel(merges.pop(), "label", labels))
-    return _relabel(unmerged, "component", labels)
+        labels = materialize(_relabel(merges.pop(), labels, "label"))
+    return _relabel(unmerged, labels, "component")
 
 
 def _rank(node: str, seed: int) -> Column:
@@ -73,8 +73,11 @@ def _unite_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"a": nodes, "b": nodes[root]})
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their labels, where they have one."""
-    renamed = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    joined = lookup_join(rows, renamed, [column], "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in `columns` by their labels, where they have one."""
+    relabelled = rows
+    for column in columns:
+        renamed = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
+        joined = lookup_join(relabelled, renamed, [column], "left", like=rows)
+        relabelled = joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+    return relabelled

@@ -38,17 +38,21 @@ def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return materialize_if_any(sample.groupBy(F.struct(*keys).alias("_key")).agg(slices).where("_slices > 1"))
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """Join facts to a table with few rows per key. `how` is inner, left, left_semi or left_anti.
 
     The table is broadcast if it is within `spark.sql.autoBroadcastJoinThreshold`. Beyond that the facts of
     each busy key are dealt over as many salts as they fill slices, and only that key's table rows are
     copied. Adaptive skew handling would not do: it skips joins that directly follow an aggregate.
+
+    If the facts are costly to compute, busy keys can be sought in a cheaper frame that is `like` them.
     """
     on = list(on)
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), on, how)
-    busy = _busy_keys(facts, on)
+    busy = _busy_keys(facts if like is None else like, on)
     if busy is None:
         return facts.join(lookup, on, how)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.frames import materialize, measured
+from millrace.frames import materialize
 from millrace.functions.times import HOUR, period_no
 from millrace.operators.components import label_components
 from millrace.operators.proximity import count_neighbours, is_located, label_sites
@@ -52,11 +52,12 @@ def neighbour_confirmed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_sites(updates: DataFrame, metres: float = SITE_LINK_METRES) -> DataFrame:
     """Each located device with the lowest key and the size of its site: all that steps of `metres` reach."""
-    labelled = label_sites(live_devices(updates, "latitude", "longitude").where(is_located()), metres)
+    located = live_devices(updates, "latitude", "longitude").where(is_located())
+    labelled = materialize(label_sites(located, metres).select("record_key", "component"))
     sites = labelled.groupBy("component").agg(
         F.min("record_key").alias("site_key"), F.count("*").alias("site_size")
     )
-    return lookup_join(labelled, measured(sites), ["component"]).select("record_key", "site_key", "site_size")
+    return lookup_join(labelled, sites, ["component"]).select("record_key", "site_key", "site_size")
 
 
 @query
@@ -70,15 +71,18 @@ def lineage_groups(updates: DataFrame) -> DataFrame:
     fittings = updates.where("id IS NOT NULL").select("id", F.nullif("serial", F.lit("")).alias("serial"))
     # Linking every user of a board to its lowest user connects them all without pairing them.
     anchors = fittings.where("serial IS NOT NULL").groupBy("serial").agg(F.min("id").alias("anchor"))
-    anchored = materialize(lookup_join(fittings.distinct(), anchors, ["serial"], "left").drop("serial"))
-    devices = anchored.groupBy("id").agg(F.count_if(F.col("id") == F.col("anchor")).alias("anchored_serials"))
-    labelled = label_components(devices, "id", anchored.selectExpr("id AS a", "anchor AS b"))
+    anchored = materialize(lookup_join(fittings, anchors, ["serial"], "left").distinct().drop("serial"))
+    labelled = materialize(
+        label_components(anchored, "id", anchored.selectExpr("id AS a", "anchor AS b"))
+        .groupBy("id", "component")
+        .agg(F.count_if(F.col("id") == F.col("anchor")).alias("anchored_serials"))
+    )
     groups = labelled.groupBy("component").agg(
         F.min("id").alias("group_id"),
         F.count("*").alias("group_size"),
         F.sum("anchored_serials").alias("serial_count"),
     )
-    grouped = lookup_join(labelled, measured(groups), ["component"])
+    grouped = lookup_join(labelled, groups, ["component"])
     return grouped.select("id", "group_id", "group_size", "serial_count")
 
 

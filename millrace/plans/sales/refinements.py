@@ -47,7 +47,7 @@ def refine(sales: DataFrame, published: DataFrame, like: DataFrame) -> DataFrame
     opening = latest_per_key(history, SUMMARY_KEY, ["opening.sales"])
     running = OrderedGroups(like, SUMMARY_KEY, LOG_ORDER).scan(sales, **totals)
     continued = ((F.zeroifnull(f"opening.{name}") + F.col(name)).alias(name) for name in totals)
-    return lookup_join(running, opening, SUMMARY_KEY, "left").select(*sales.columns, *continued)
+    return lookup_join(running, opening, SUMMARY_KEY, "left", like).select(*sales.columns, *continued)
 
 
 @job

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import utc_date
@@ -26,15 +26,16 @@ class SnapshotMismatch(RuntimeError):
     """A copy whose control totals are not those of its source."""
 
 
-def control_totals(sales: DataFrame) -> DataFrame:
-    """Totals per sale_date that change if a row is lost, doubled or altered in its numbers."""
+def control_totals(sales: DataFrame, *further: Column) -> DataFrame:
+    """Totals per sale_date that change if a row is lost, doubled or altered, and any `further` ones."""
     return sales.groupBy("sale_date").agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("transaction_id").alias("transaction_ids"),
         F.sum("quantity").alias("total_quantity"),
         F.sum("price").alias("total_price"),
         F.min("inserted_at").alias("first_inserted"),
         F.max("inserted_at").alias("last_inserted"),
+        F.bit_xor(F.xxhash64(*sorted(sales.columns))).alias("checksum"),
+        *further,
     )
 
 
@@ -75,9 +76,12 @@ def snapshot_sales(
     # A database is read in slices of time already.
     by_time = dated if is_database(source) else dated.repartitionByRange("inserted_at", "transaction_id")
     copied = write_rows(by_time, f"{copy}/rows", ["sale_date"])
-    write_rows(control_totals(read_output(spark, f"{copy}/rows", DATED_SALES)), f"{copy}/totals")
+    # The checksum covers the ids, so the shuffle that counts them is spent on the copy alone.
+    ids = F.count_distinct("transaction_id").alias("transaction_ids")
+    write_rows(control_totals(read_output(spark, f"{copy}/rows", DATED_SALES), ids), f"{copy}/totals")
 
-    both = control_totals(dated).unionByName(read_output(spark, f"{copy}/totals", CONTROL_TOTALS))
+    expected = control_totals(dated)
+    both = expected.union(read_output(spark, f"{copy}/totals", expected.schema.toDDL()))
     unmatched = both.groupBy(*both.columns).count().where("count != 2").first()
     if unmatched:
         raise SnapshotMismatch(f"the copy of {table} differs from its source on {unmatched.sale_date}")

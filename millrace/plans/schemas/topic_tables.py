@@ -11,16 +11,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.frames import materialize, no_rows
+from millrace.frames import cached, materialize, no_rows
 from millrace.operators.serde import decode_messages, unreadable
+from millrace.operators.skew import lookup_join
 from millrace.operators.typed_records import columns_of_schema, from_record, reader_of_schema
 from millrace.plans.catalog import job, query
 from millrace.sinks.folders import Quarantine, load_name
 from millrace.sinks.tables import FolderTable
 from millrace.sources.broker import read_messages
 from millrace.sources.datasets import MESSAGES, SCHEMA_VERSIONS
-from millrace.sources.registry import latest_versions, registered_schemas, subject_of
-from millrace.storage import Folder, scratch
+from millrace.sources.registry import SUBJECT_SUFFIX, latest_versions, registered_schemas, subject_of
+from millrace.storage import Folder, scratch, write_rows
 from millrace.streaming.runner import Report
 
 COLUMN_DESCRIPTIONS = """topic string, column_name string, column_no int, column_type string,
@@ -31,6 +32,15 @@ _TABLE_PREFIX = "topic="
 _TOPICS_AT_ONCE = 4
 
 
+def _sort_by_table(messages: DataFrame, latest: DataFrame) -> dict[int, str]:
+    """A scratch folder of records for each latest schema_id. One pass serves any number of topics."""
+    named = messages.withColumn("subject", subject_of("topic"))
+    once = lookup_join(named, latest.select("subject", "schema_id"), ["subject"]).drop("subject").distinct()
+    folder = scratch(messages.sparkSession)
+    write_rows(once, folder.path, ["schema_id"])
+    return {int(name.partition("=")[2]): folder / name for name in folder}
+
+
 @job
 def sink_registered_topics(
     spark: SparkSession, source: str, registry: str, tables: str, quarantine: str, load: str | None = None
@@ -40,24 +50,24 @@ def sink_registered_topics(
     Only schemas of the topic's own subject are accepted. Fields that an older writer lacks take their
     default.
     """
-    load, messages = load_name(load), read_messages(spark, source)
+    load, rejects = load_name(load), Quarantine(spark, quarantine, MESSAGES.schema)
     schemas = materialize(registered_schemas(spark, registry))
-    rejects = Quarantine(spark, quarantine, MESSAGES.schema)
-    topics = messages.select("topic").distinct().withColumn("subject", subject_of("topic"))
+    latest = latest_versions(schemas).where("size(fields) > 0")
+    sorted_out = _sort_by_table(read_messages(spark, source), latest)
     # One row per table to be made.
-    targets = topics.join(latest_versions(schemas).where("size(fields) > 0"), "subject").collect()
+    targets = latest.where(F.col("schema_id").isin(list(sorted_out))).collect()
 
     def sink(target: Row) -> Counter:
-        columns = columns_of_schema(target.fields)
-        table = FolderTable(spark, f"{tables}/{_TABLE_PREFIX}{quote(target.topic, safe='')}").admit(columns)
-        once = messages.where(F.col("topic") == target.topic).distinct()
+        columns, topic = columns_of_schema(target.fields), target.subject.removesuffix(SUBJECT_SUFFIX)
+        table = FolderTable(spark, f"{tables}/{_TABLE_PREFIX}{quote(topic, safe='')}").admit(columns)
+        messages = MESSAGES.read(spark, sorted_out[target.schema_id])
         writers = schemas.where(F.col("subject") == target.subject)
-        decoded = materialize(decode_messages(once, writers, reader_of_schema(target.fields)))
-        return Counter(
-            tables=1,
-            loaded=table.append(decoded.where("status = 'ok'").select(from_record(columns)), load),
-            quarantined=rejects.set_aside(unreadable(decoded), f"{load}-{target.schema_id}"),
-        )
+        with cached(decode_messages(messages, writers, reader_of_schema(target.fields))) as decoded:
+            return Counter(
+                tables=1,
+                loaded=table.append(decoded.where("status = 'ok'").select(from_record(columns)), load),
+                quarantined=rejects.set_aside(unreadable(decoded), f"{load}-{target.schema_id}"),
+            )
 
     with ThreadPoolExecutor(_TOPICS_AT_ONCE) as pool:
         reports = [pool.submit(inheritable_thread_target(spark)(sink), target) for target in targets]

@@ -114,7 +114,7 @@ def impute_humidity(telemetry: DataFrame) -> DataFrame:
 
     wanted = records(readings.where(~trains), "id", "temperature", F.col("humidity").alias("known_humidity"))
     estimate = F.least(F.greatest(line + F.zeroifnull("offset"), F.lit(0.0)), F.lit(100.0))
-    estimated = lookup_join(wanted, offsets, ["id"], "left")
+    estimated = lookup_join(wanted, offsets, ["id"], "left", like=readings.where(~trains))
     return estimated.select(*POSITION, "id", "known_humidity", estimate.alias("predicted_humidity"))
 
 

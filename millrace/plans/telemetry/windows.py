@@ -71,8 +71,7 @@ def replay_minute_maxima(
     telemetry: DataFrame, floor: int | None = MAXIMA_FLOOR, grace_seconds: int = MAXIMA_GRACE
 ) -> DataFrame:
     """`minute_maxima` without the readings that came after their minute's grace, which are counted."""
-    readings = keyed_readings(telemetry)
-    judged = flag_late(readings.distinct(), MINUTE, clock=readings, late=grace_seconds)
+    judged = flag_late(keyed_readings(telemetry), MINUTE, late=grace_seconds).distinct()
     return judged.groupBy("record_key", floor_time("log_time", MINUTE).alias("window_start")).agg(
         F.max(F.when(~F.col("late"), F.greatest("temperature", F.lit(floor)))).alias("max_temperature"),
         F.count_if(~F.col("late")).alias("accepted"),

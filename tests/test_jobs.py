@@ -16,7 +16,7 @@ from millrace.operators.contracts import ContractError
 from millrace.plans.devices.alerts import raise_critical_alerts
 from millrace.plans.sales import snapshots
 from millrace.plans.sales.export import EXPORT_TOPIC, export_sales
-from millrace.plans.sales.ingest import load_till_feed, sales_table
+from millrace.plans.sales.ingest import load_till_feed
 from millrace.plans.sales.lateness import (
     backfill_late_sales,
     publish_strict_summary,
@@ -207,7 +207,7 @@ def test_sales_pass_through_a_database_and_wait_for_their_poll(spark, work, data
         read_output(spark, work / "bad", "reason string"), [("invalid_price",), ("long_category",)]
     )
     assert load_till_feed(spark, source, database, work / "bad", work / "again")["inserted"] == 0
-    assert sales_table(spark, database).read().count() == 3
+    assert snapshots.snapshot_sales(spark, database, work / "copies") == {"copied": 3}
 
     assert [export(seconds) for seconds in (3599, 3600, 7199, 7200, DAY)] == [0, 2, 0, 1, 0]
     topic = read_output(spark, work / f"topics/{EXPORT_TOPIC}", "price double, poll_time timestamp")
