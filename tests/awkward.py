@@ -76,6 +76,9 @@ JSON_VALUES = (
     '{"\\u0069d": 4, "temperature": 5, "meta": {"id": 0, "id": [1, {}]}, "": [], "ñ\\"": "\\\\"}',
     '{"id": 1, "temperature": 2, "note": "' + 'a, \\"b\\" 🌱 ' * 3000 + '"}',
     '{"id": 9223372036854775808, "temperature": 1}',
+    '{"id":1,"temperature":-0, "id":-7,"x_1": 123456789012345678901234567890}',
+    '{"id": 1, "temperature": 1 2}',
+    '{"i d": 1, "temperature": 2, "a,b:c": 3}',
     '{"id": 1, "temperature": 2147483648, "big": ' + "9" * 1500 + ', "huge": -1e999}',
     '{"id": 1, "temperature": 1.0}',
     '{"id": 1e2, "temperature": 1E0}',

@@ -13,8 +13,6 @@ from decimal import ROUND_HALF_UP, Decimal
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from millrace.functions import times
@@ -42,18 +40,36 @@ READER = [
     ReaderField(field["name"], min(set(plain.branches(field)) - {"null"}), "null" in plain.branches(field))
     for field in FIELDS
 ]
-RECORDS = st.fixed_dictionaries(
-    {
-        "flag": st.booleans(),
-        "small": st.integers(-(2**31), 2**31 - 1),
-        "large": st.none() | st.integers(-(2**63), 2**63 - 1),
-        "single": st.floats(width=32, allow_nan=False),
-        "wide": st.none() | st.floats(allow_nan=False),
-        "raw": st.binary(max_size=200),
-        "text": st.text().map(str.encode),
-    }
-)
-repeatable = settings(deadline=None, derandomize=True, database=None)
+
+
+@pytest.fixture(scope="module")
+def records():
+    """Records with integers on both sides of every encoded length, extreme floats, and long texts."""
+    chance = random.Random(2)
+
+    def integer(bits):
+        limit = 2 ** chance.randrange(bits)
+        return chance.choice((-limit, limit - 1, limit // 2, chance.randrange(-limit, limit)))
+
+    def real(kind):
+        extremes = (0, -0.0, np.inf, -np.inf, np.finfo(kind).max, np.finfo(kind).smallest_subnormal)
+        return float(kind(chance.choice((*extremes, chance.uniform(-1e6, 1e6), chance.random()))))
+
+    def size():
+        return chance.choice((0, 1, 5, 63, 64, 300))
+
+    return [
+        {
+            "flag": chance.random() < 0.5,
+            "small": integer(32),
+            "large": chance.choice((None, integer(64), integer(64))),
+            "single": real(np.float32),
+            "wide": chance.choice((None, real(np.float64))),
+            "raw": chance.randbytes(size()),
+            "text": "".join(chance.choices("a\0ñ～🌱", k=size())).encode(),
+        }
+        for _ in range(5000)
+    ]
 
 
 def _decode(bodies, reader=READER, layout=LAYOUT):
@@ -61,17 +77,16 @@ def _decode(bodies, reader=READER, layout=LAYOUT):
     return [tuple(row.values()) for row in decoded.to_pylist()]
 
 
-@repeatable
-@given(st.lists(RECORDS, min_size=1, max_size=8))
-def test_avro_records_survive_the_round_trip(records):
-    bodies = encode_records(LAYOUT, pa.array(records)).to_pylist()
-    assert bodies == [plain.write_record(FIELDS, record) for record in records]
-    assert _decode(bodies) == [("ok", *(record[field.name] for field in READER)) for record in records]
+@pytest.mark.parametrize("batch_size", [1, 7, 5000])
+def test_avro_records_survive_the_round_trip(records, batch_size):
+    for start in range(0, 500, batch_size):
+        batch = records[start : start + batch_size]
+        bodies = encode_records(LAYOUT, pa.array(batch)).to_pylist()
+        assert bodies == [plain.write_record(FIELDS, record) for record in batch]
+        assert _decode(bodies) == [("ok", *record.values()) for record in batch]
 
 
-@repeatable
-@given(st.lists(st.tuples(RECORDS, st.integers(0, 40), st.binary(max_size=12)), min_size=1, max_size=8))
-def test_a_damaged_avro_record_is_reported_and_harms_no_other(damages):
+def test_a_damaged_avro_record_is_reported_and_harms_no_other(records):
     def verdict(body):
         try:
             plain.read_record(FIELDS, body)
@@ -79,8 +94,14 @@ def test_a_damaged_avro_record_is_reported_and_harms_no_other(damages):
             return "corrupt"
         return "ok"
 
-    bodies = [plain.write_record(FIELDS, record)[:kept] + junk for record, kept, junk in damages]
-    assert [row[0] for row in _decode(bodies)] == list(map(verdict, bodies))
+    def damaged(body):
+        cut = chance.randrange(40)
+        return body[:cut] + chance.randbytes(chance.randrange(13)) + chance.choice((b"", body[cut:]))
+
+    chance = random.Random(3)
+    bodies = [damaged(plain.write_record(FIELDS, record)) for record in records]
+    for batch in (bodies, [b""], *zip(bodies[:200])):
+        assert [row[0] for row in _decode(batch)] == list(map(verdict, batch))
 
 
 @pytest.mark.parametrize(
