@@ -33,13 +33,12 @@ _WIDEST_ID_RANGE = 2**44
 _IS_COMPLETE = "id IS NOT NULL AND temperature IS NOT NULL"
 
 
-def _in_sequence(lines: DataFrame) -> DataFrame:
-    """Addressed lines with sequence numbers that rise with their ids.
+def _in_sequence(lines: DataFrame, ids: Extent) -> DataFrame:
+    """Addressed lines with sequence numbers that rise with their ids, which lie within `ids`.
 
     The numbers simply keep the distances of the ids, which needs no shuffle. Only ids so far apart that they
     would use up the topic's offsets are replaced by their rank.
     """
-    ids = Extent.of(lines, "line_id")
     if ids and ids.greatest - ids.least < _WIDEST_ID_RANGE:
         return lines.withColumn(SEQUENCE, F.col("line_id") - ids.least)
     ranked = OrderedGroups(lines, ["topic"], ["line_id"]).scan(lines, rank=row_number())
@@ -71,7 +70,7 @@ def produce_lines(
     keyed = accepted(judged).withColumns({"record_key": key, "payload": value.cast("binary")})
     messages = addressed(keyed, topic, line_id=F.col("line_id")).withColumn("log_time", F.current_timestamp())
     return {
-        "delivered": log.append(_in_sequence(messages), load),
+        "delivered": log.append(_in_sequence(messages, Extent.of(lines, "line_id")), load),
         "refused": Quarantine(spark, quarantine, CONSOLE_LINES.schema).set_aside(judged, load),
     }
 
