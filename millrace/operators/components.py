@@ -59,18 +59,27 @@ def _stars(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def lowest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0, 1, ..., the lowest one that the edges `ends[0][i]` to `ends[1][i]` reach.
+
+    Roots are hooked to lower roots and paths are shortened until all edges agree.
+    """
+    root = np.arange(nodes)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    return root
+
+
 def _unite_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find per chunk of edges: hook roots to lower roots and shorten paths until all edges agree."""
+    """Union-find per chunk of edges."""
     while chunk := list(islice(batches, _CHUNK_BATCHES)):
         a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
         _, first, ends = np.unique(np.concatenate([rank_a, rank_b]), return_index=True, return_inverse=True)
-        nodes, root, ends = np.concatenate([a, b])[first], np.arange(len(first)), ends.reshape(2, -1)
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-        yield pa.record_batch({"a": nodes, "b": nodes[root]})
+        nodes = np.concatenate([a, b])[first]
+        yield pa.record_batch({"a": nodes, "b": nodes[lowest_connected(ends.reshape(2, -1), len(nodes))]})
 
 
 def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:

@@ -78,23 +78,33 @@ class Folder:
         yield staged
         self.publish(staged, name)
 
-    def write_text(self, name: str, text: str) -> None:
+    def uri(self, name: str) -> str:
+        """The path of a child, together with its file system."""
+        return self._files.makeQualified(self._locate(self / name)).toString()
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Publish a new small file."""
         with self.publishing(name) as staged:
             stream = self._files.create(self._locate(staged), False)
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         """The content of a small file."""
         stream = self._files.open(self._locate(self / name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
 
 class Journal:
     """A small JSON value with history, such as a table definition or a high-water mark."""
