@@ -103,8 +103,11 @@ def _compile(items: pa.Table, window_words: int, item_percent: int) -> tuple[pa.
     words = _SPLITTER.split(items["text"].combine_chunks())
     numbered = words.values.dictionary_encode()
     sequences = pa.LargeListArray.from_arrays(words.bounds, numbered.indices).to_pylist()
-    windows = [min(window_words, math.ceil(len(item) * item_percent / 100)) for item in sequences]
-    return numbered.dictionary, items["item_id"].to_pylist(), tuple(build_automaton(sequences, windows))
+    widths = [
+        range(min(window_words, math.ceil(size * item_percent / 100)), min(window_words, size) + 1)
+        for size in map(len, sequences)
+    ]
+    return numbered.dictionary, items["item_id"].to_pylist(), tuple(build_automaton(sequences, widths))
 
 
 def _scan(

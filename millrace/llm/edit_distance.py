@@ -17,8 +17,8 @@ from millrace.llm.columns import bind
 # The band and the carry of one addition fit a signed 64-bit word.
 LARGEST_THRESHOLD = 30
 
-# Characters are found by scanning UTF-8 from its start, so texts are cut into short stretches first.
-_STRETCH = 32
+# Characters are found by scanning UTF-8 from its start, so texts are cut into ever shorter stretches.
+_STRETCHES = (131_072, 2048, 32)
 
 
 def common_prefix_length(a: Column, b: Column) -> Column:
@@ -62,32 +62,34 @@ def _advance(band: Column, matches: Column, goal: Column, width: int) -> Column:
     return bind(_either(carried, matches, falls).bitwiseAND(mask), next_band)
 
 
-def _banded_distance(rows: Column, columns: Column, excess: Column, threshold: int) -> Column:
-    """`rows` starts with `threshold` fillers. The rest is `excess` characters longer than `columns`."""
+def _banded_distance(texts: Column, excess: Column, threshold: int) -> Column:
+    """`texts.rows` starts with `threshold` fillers. Its rest is `excess` longer than `texts.columns`."""
     width, above = 2 * threshold + 1, (1 << threshold) - 1
 
-    def unless_lost(band: Column, advanced: Column) -> Column:
-        return F.when(band["distance"] > threshold, band).otherwise(advanced)
+    def cross(band: Column, texts: Column, stretches: tuple[int, ...]) -> Column:
+        rows, columns = texts["rows"], texts["columns"]
 
-    def cross(band: Column, stretch: Column) -> Column:
-        def step(band: Column, at: Column) -> Column:
-            character = F.substring(stretch["columns"], at, 1)
-            equal = (F.substring(stretch["rows"], at + bit, 1) == character for bit in range(width))
-            matches = _either(*(F.when(same, 1 << bit).otherwise(0) for bit, same in enumerate(equal)))
-            return unless_lost(band, bind(matches, lambda bits: _advance(band, bits, excess + threshold, width)))
+        def cross_stretch(band: Column, at: Column) -> Column:
+            stretch = F.struct(
+                F.substring(rows, at, stretches[0] + width - 1).alias("rows"),
+                F.substring(columns, at, stretches[0]).alias("columns"),
+            )
+            return bind(stretch, lambda stretch: cross(band, stretch, stretches[1:]))
 
-        return F.aggregate(F.sequence(F.lit(1), F.length(stretch["columns"])), band, step)
+        def cross_character(band: Column, at: Column) -> Column:
+            equal = (F.substring(rows, at + bit, 1) == F.substring(columns, at, 1) for bit in range(width))
+            matches = _either(*(F.when(same, 1 << bit).otherwise(0) for bit, same in enumerate(equal)))
+            return bind(matches, lambda matches: _advance(band, matches, excess + threshold, width))
 
-    def cross_from(band: Column, start: Column) -> Column:
-        stretch = F.struct(
-            F.substring(rows, start, _STRETCH + width - 1).alias("rows"),
-            F.substring(columns, start, _STRETCH).alias("columns"),
+        stride, step = (stretches[0], cross_stretch) if stretches else (1, cross_character)
+        return F.aggregate(
+            F.sequence(F.lit(1), F.length(columns), F.lit(stride)),
+            band,
+            lambda band, at: F.when(band["distance"] > threshold, band).otherwise(step(band, at)),
         )
-        return unless_lost(band, bind(stretch, lambda stretch: cross(band, stretch)))
 
     first = _band(F.lit((1 << width) - 1 - above), F.lit(above), F.abs(excess))
-    starts = F.sequence(F.lit(1), F.length(columns), F.lit(_STRETCH))
-    return F.when(columns == "", F.abs(excess)).otherwise(F.aggregate(starts, first, cross_from)["distance"])
+    return F.when(texts["columns"] == "", first).otherwise(cross(first, texts, _STRETCHES))["distance"]
 
 
 def edit_distance(a: Column, b: Column, threshold: int) -> Column:
@@ -101,11 +103,11 @@ def edit_distance(a: Column, b: Column, threshold: int) -> Column:
 
     def after(shared: Column) -> Column:
         rests = F.struct(
-            F.concat(F.lit(" " * threshold), F.substr(a, shared + 1)).alias("a"),
-            F.substr(b, shared + 1).alias("b"),
+            F.concat(F.lit(" " * threshold), F.substr(a, shared + 1)).alias("rows"),
+            F.substr(b, shared + 1).alias("columns"),
             excess.alias("excess"),
         )
-        return bind(rests, lambda rest: _banded_distance(rest["a"], rest["b"], rest["excess"], threshold))
+        return bind(rests, lambda rests: _banded_distance(rests, rests["excess"], threshold))
 
     within_band = F.when(F.abs(excess) <= threshold, bind(common_prefix_length(a, b), after))
     return F.least(within_band, F.lit(threshold + 1))

@@ -1,8 +1,8 @@
 """A generalised suffix automaton over sequences of word numbers (Blumer et al., 1987), in flat arrays.
 
 The automaton accepts every stretch of every item. A text is streamed through it in one pass, which gives the
-longest stretch of an item that ends at each word. Each item has a *window* length, and a stretch of that
-length is a hit. A state knows the windows that are suffixes of its stretches, longest first.
+longest stretch of an item that ends at each word. Stretches of certain lengths are an item's *windows*, and
+count as hits. A state knows the windows that are suffixes of its stretches, longest first.
 """
 
 from __future__ import annotations
@@ -108,8 +108,8 @@ class _Builder:
         return added
 
 
-def build_automaton(items: Sequence[Sequence[int]], window_lengths: Sequence[int]) -> SuffixAutomaton:
-    """The automaton of the items, whose windows are the stretches of the given length for each."""
+def build_automaton(items: Sequence[Sequence[int]], widths: Sequence[Iterable[int]]) -> SuffixAutomaton:
+    """The automaton of the items. The windows of each are its stretches of any of its `widths`."""
     builder = _Builder()
     for item in items:
         state = 0
@@ -118,9 +118,9 @@ def build_automaton(items: Sequence[Sequence[int]], window_lengths: Sequence[int
     longest, link, arcs = builder.longest, builder.link, builder.arcs
 
     owners = defaultdict(list)
-    for number, (item, width) in enumerate(zip(items, window_lengths)):
+    for number, width in ((number, width) for number, own in enumerate(widths) for width in own):
         state = 0
-        for end, word in enumerate(item, 1):
+        for end, word in enumerate(items[number], 1):
             state = arcs[state][word]
             while longest[link[state]] >= width:
                 state = link[state]
