@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 _SUMMARY_CELLS = 20_000
 _CELLS_PER_DEVIATION = 4
+_FINEST_RESOLUTION = 2.0**40
 _RESTARTS = 24
 _MAX_PASSES = 100
 # Refinement ends when at most this share of the points would still change cluster.
@@ -38,9 +39,9 @@ def cluster(rows: DataFrame, features: Sequence[str], clusters: int, name: str,
     for _ in range(_MAX_PASSES):
         next_centroids, moving = _lloyd_pass(points, centroids, centres)
         if moving <= _SETTLED_SHARE:
-            break
+            return points.withColumn(name, _nearest(centres)).drop("_point")
         centres, centroids = centroids, next_centroids
-    return points.withColumn(name, _nearest(centres)).drop("_point")
+    raise RuntimeError(f"the clusters have not settled after {_MAX_PASSES} passes")
 
 
 def _standardised(rows: DataFrame, features: Sequence[str]) -> Column:
@@ -60,15 +61,22 @@ def _size_and_centroid(dimensions: int) -> list[Column]:
 
 
 def _summary(points: DataFrame, dimensions: int, clusters: int) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids and sizes of the fullest grid cells. Cells widen with the distance from the mean."""
-    grid = F.transform("_point", lambda value: F.floor(F.asinh(value) * _CELLS_PER_DEVIATION))
-    # If the grid cannot tell enough points apart, the distinct points themselves are the cells.
-    for cell in (grid, F.col("_point")):
-        cells = points.groupBy(cell.alias("cell")).agg(*_size_and_centroid(dimensions))
-        fullest = cells.orderBy(F.desc("size"), F.xxhash64("cell")).limit(_SUMMARY_CELLS).collect()
-        if len(fullest) >= clusters:
-            break
-    return np.array([row.centroid for row in fullest]), np.array([row.size for row in fullest], float)
+    """Centroids and sizes of all cells of a grid that widens with the distance from the mean.
+
+    The grid is made finer if it cannot tell enough points apart, and coarser while it has too many cells.
+    """
+
+    def cells_at(resolution: float) -> list[Row]:
+        grid = F.transform("_point", lambda value: F.rint(F.asinh(value) * resolution))
+        return points.groupBy(grid).agg(*_size_and_centroid(dimensions)).limit(_SUMMARY_CELLS + 1).collect()
+
+    cells = cells_at(resolution := _CELLS_PER_DEVIATION)
+    if len(cells) < clusters:
+        cells = cells_at(resolution := _FINEST_RESOLUTION)
+    while len(cells) > _SUMMARY_CELLS:
+        cells = cells_at(resolution := resolution / 2)
+    cells.sort(key=lambda cell: cell.centroid)
+    return np.array([cell.centroid for cell in cells]), np.array([cell.size for cell in cells], float)
 
 
 def _weighted_lloyd(

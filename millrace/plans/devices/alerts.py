@@ -61,7 +61,7 @@ def raise_critical_alerts(
         return {"alerts": alerts.append(raised.withColumn("alert_timestamp", F.localtimestamp()), load)}
 
     catch_up_with_devices()
-    readings = TELEMETRY.stream(spark, source, run.files_per_batch)
+    readings = TELEMETRY.stream(spark, source, run.pace)
     return for_each_batch(readings.select("record_key", "id", "temperature", "log_time"), alert, state, run)
 
 

@@ -42,7 +42,7 @@ def keep_device_table(
     def merge(batch: DataFrame, load: str) -> Report:
         return {"written": merge_device_changes(table, batch, load)}
 
-    return for_each_batch(DEVICE_UPDATES.stream(spark, source, run.files_per_batch), merge, state, run)
+    return for_each_batch(DEVICE_UPDATES.stream(spark, source, run.pace), merge, state, run)
 
 
 @query

@@ -45,9 +45,10 @@ def summarise_exported_sales(
     `event_time` is inserted_at for the time of the sale or poll_time for the time of its export.
     """
     sales = LoadFolder(spark, topic, EXPORTED_SALES).stream()
+    grace = run.grace(spark, state, grace_seconds)
     # A decimal(10,2) survives the trip through a double, so the sums can be exact again.
-    summary = minute_summary(sales, event_time, grace_seconds, revenue="CAST(price AS decimal(10,2))")
-    return publish_changes(summary, state, run, table=summary_table(spark, table, EXACT_SUMMARY))
+    summary = minute_summary(sales, event_time, grace, revenue="CAST(price AS decimal(10,2))")
+    return publish_changes(summary, state, run, table=summary_table(spark, table, EXACT_SUMMARY), grace=grace)
 
 
 @job
@@ -77,5 +78,5 @@ def run_sales_chain(
 def sales_round_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute summary, exact to the cent, of the till feed after its way through table and topic."""
     work, source = scratch(spark), TILL_FEED.path(data_dir)
-    run_sales_chain(spark, source, work.path, work / "state", run=Run.only(spark, source))
+    run_sales_chain(spark, source, work.path, work / "state")
     return summary_table(spark, work / SUMMARY_TABLE, EXACT_SUMMARY).read()

@@ -62,7 +62,7 @@ def load_till_feed(
         as_sent = batch.withColumn("price", F.col("till_price"))
         return {"inserted": sales.append(new, load), "rejected": rejects.set_aside(as_sent, load)}
 
-    judged = as_table_rows(TILL_FEED.stream(spark, source, run.files_per_batch)).withColumn("reason", reason)
+    judged = as_table_rows(TILL_FEED.stream(spark, source, run.pace_in_order)).withColumn("reason", reason)
     return for_each_batch(judged, insert, state, run)
 
 

@@ -25,8 +25,6 @@ from millrace.streaming.changes import ChangeTopic
 from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch
 
 GRACE_CHOICES = (0, 10, MINUTE, 10 * MINUTE, HOUR, DAY)
-# The name under which a stretch of the log is split unless the caller names it.
-DEFAULT_LOAD = "backlog"
 
 _TICKS = "log_partition int, log_time timestamp, log_offset bigint"
 
@@ -91,7 +89,7 @@ def publish_strict_summary(
         windows = _continued_totals(judged, published).observe(seen, total("dropped").alias("dropped_late"))
         return {"written": topic.merge(windows.where("accepted > 0"), load), **seen.get}
 
-    sales = _keyed_sales(SALES_TOPIC.stream(spark, source, run.files_per_batch))
+    sales = _keyed_sales(SALES_TOPIC.stream(spark, source, run.pace_in_order))
     return for_each_batch(sales, publish, state, run)
 
 
@@ -156,9 +154,7 @@ def _add_sales(summary: KeyedTable, sales: DataFrame, load: str) -> int:
 
 
 @job
-def split_late_sales(
-    spark: SparkSession, source: str, summary: str, late: str, load: str = DEFAULT_LOAD
-) -> Report:
+def split_late_sales(spark: SparkSession, source: str, summary: str, late: str, load: str) -> Report:
     """Add the timely sales of a stretch of the log to the stored summary, and set the late ones aside.
 
     Each stretch needs a `load` name of its own; a name that has been used changes nothing.
@@ -178,7 +174,7 @@ def backfill_late_sales(spark: SparkSession, summary: str, late: str) -> Report:
     return {"corrected": sum(_add_sales(table, set_aside.read(load), f"late-{load}") for load in pending)}
 
 
-def backfill_corrections(spark: SparkSession, summary: str, late: str, load: str = DEFAULT_LOAD) -> DataFrame:
+def backfill_corrections(spark: SparkSession, summary: str, late: str, load: str) -> DataFrame:
     """The windows that one load of late sales corrected, with their stored totals before it and now."""
     table = stored_summary(spark, summary)
     corrected = _beside_summary(_late_sales(spark, late).read(load), table.read(before=f"late-{load}"))
@@ -190,7 +186,7 @@ def backfill_corrections(spark: SparkSession, summary: str, late: str, load: str
 @query
 def late_sales_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections made to a stored summary without grace when its late sales are merged back in."""
-    work = scratch(spark)
-    split_late_sales(spark, SALES_TOPIC.path(data_dir), work / "summary", work / "late")
+    work, load = scratch(spark), "backlog"
+    split_late_sales(spark, SALES_TOPIC.path(data_dir), work / "summary", work / "late", load)
     backfill_late_sales(spark, work / "summary", work / "late")
-    return backfill_corrections(spark, work / "summary", work / "late")
+    return backfill_corrections(spark, work / "summary", work / "late", load)

@@ -28,7 +28,7 @@ PUSH_LIMIT = 100
 
 
 def _windowed_sales(spark: SparkSession, source: str, run: Run) -> DataFrame:
-    sales = SALES_TOPIC.stream(spark, source, run.files_per_batch).where("category IS NOT NULL")
+    sales = SALES_TOPIC.stream(spark, source, run.pace_in_order).where("category IS NOT NULL")
     window_start = floor_time("log_time", MINUTE).alias("window_start")
     return sales.select(*POSITION, "category", window_start, "quantity", "price")
 

@@ -72,7 +72,7 @@ def decode_to_log(
             }
 
     Folder(spark, output).create()
-    return for_each_batch(stream_messages(spark, source, [topic], run.files_per_batch), decode, state, run)
+    return for_each_batch(stream_messages(spark, source, [topic], run.pace), decode, state, run)
 
 
 @job
@@ -98,7 +98,7 @@ def encode_to_topic(
     """
     log, rejects = open_topic(spark, topics, topic), Quarantine(spark, quarantine, schema)
     envelope = {"record_key": F.col(key).cast("string"), "log_time": F.col(time)}
-    rows = stream_folder(spark, source, schema, run.files_per_batch)
+    rows = stream_folder(spark, source, schema, run.pace)
     record = as_record(rows, renames or {})
 
     def encode(batch: DataFrame, load: str) -> Report:

@@ -82,7 +82,7 @@ def raise_field_alerts(
     spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG
 ) -> Report:
     """Publish an alert, keyed by sensor, for every reading that is too hot or too dry."""
-    alerts = field_alerts(SENSOR_READINGS.stream(spark, source, run.files_per_batch)).selectExpr(
+    alerts = field_alerts(SENSOR_READINGS.stream(spark, source, run.pace)).selectExpr(
         *POSITION, "log_time", "sensor_id AS record_key", "sensor_id", "alert_type", "details", "alert_ms"
     )
     return append_stream(counted(alerts, "alerts"), output, state, run)
@@ -113,7 +113,7 @@ def store_alert_documents(
         documents = once.withColumn("document_id", F.concat_ws(":", *POSITION))
         return {"documents": collection.insert(documents, load)}
 
-    alerts = ALERT_TOPIC.stream(spark, source, run.files_per_batch)
+    alerts = ALERT_TOPIC.stream(spark, source, run.pace)
     dated = alerts.withColumn("log_date", utc_date("log_time")).drop("log_time", "record_key")
     return for_each_batch(dated, store, state, run)
 
@@ -163,7 +163,7 @@ def raise_avro_field_alerts(
                 "quarantined": rejects.set_aside(unreadable(decoded), load),
             }
 
-    messages = stream_messages(spark, source, [SENSOR_TOPIC], run.files_per_batch)
+    messages = stream_messages(spark, source, [SENSOR_TOPIC], run.pace)
     return for_each_batch(messages, alert, state, run)
 
 

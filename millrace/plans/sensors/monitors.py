@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import finite_or_null
-from millrace.functions.times import DAY, HOUR, MINUTE, shift_time
+from millrace.functions.times import HOUR, MINUTE, shift_time
 from millrace.plans.catalog import job, query
 from millrace.sinks.keyed import KeyedTable
 from millrace.sources.datasets import SENSOR_READINGS
@@ -17,13 +17,14 @@ from millrace.streaming.sessions import extend_sessions
 from millrace.streaming.windows import aggregate_windows
 
 AVERAGES_STEP = 15 * MINUTE
-AVERAGES_GRACE = 3 * DAY
 SILENCE = 6 * HOUR
 
+_AVERAGED = ("temperature", "humidity")
+
 
 def identified_readings(spark: SparkSession, source: str, run: Run) -> DataFrame:
     """The stream of the readings that name their sensor."""
-    return SENSOR_READINGS.stream(spark, source, run.files_per_batch).where("sensor_id IS NOT NULL")
+    return SENSOR_READINGS.stream(spark, source, run.pace).where("sensor_id IS NOT NULL")
 
 
 def averages_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -41,27 +42,26 @@ def keep_hopping_averages(
     state: str,
     window_seconds: int = HOUR,
     step_seconds: int = AVERAGES_STEP,
-    grace_seconds: int = AVERAGES_GRACE,
+    grace_seconds: int | None = None,
     run: Run = BACKLOG,
 ) -> Report:
-    """Keep a table of each sensor's averages over overlapping windows, by default an hour every quarter."""
-    measures = [
-        F.count("*").alias("readings"),
-        F.avg(finite_or_null("temperature")).alias("mean_temperature"),
-        F.avg(finite_or_null("humidity")).alias("mean_humidity"),
-    ]
-    readings = identified_readings(spark, source, run)
-    windows = aggregate_windows(
-        readings, ["sensor_id"], measures, window_seconds, grace_seconds, step_seconds
-    )
-    return publish_changes(windows, state, run, table=averages_table(spark, output))
+    """Keep a table of each sensor's averages over overlapping windows, by default an hour every quarter.
+
+    Unless a grace is given, no reading is ever late.
+    """
+    means = (F.avg(finite_or_null(name)).alias(f"mean_{name}") for name in _AVERAGED)
+    measures = [F.count("*").alias("readings"), *means]
+    readings = identified_readings(spark, source, run).select("sensor_id", "log_time", *_AVERAGED)
+    grace = run.grace(spark, state, grace_seconds)
+    windows = aggregate_windows(readings, ["sensor_id"], measures, window_seconds, grace, step_seconds)
+    return publish_changes(windows, state, run, table=averages_table(spark, output), grace=grace)
 
 
 @query
 def sensor_hopping_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, the mean finite temperature and humidity of every hour that starts on a quarter hour."""
     work, source = scratch(spark), SENSOR_READINGS.path(data_dir)
-    keep_hopping_averages(spark, source, work / "averages", work / "state", run=Run.only(spark, source))
+    keep_hopping_averages(spark, source, work / "averages", work / "state")
     return averages_table(spark, work / "averages").read()
 
 

@@ -31,7 +31,7 @@ def forward_high_temperatures(
     run: Run = BACKLOG,
 ) -> Report:
     """Forward the readings at or above a temperature limit, and count what comes in and goes out."""
-    readings = counted(TELEMETRY.stream(spark, source, run.files_per_batch), "incoming")
+    readings = counted(TELEMETRY.stream(spark, source, run.pace), "incoming")
     high = readings.where(F.col("temperature") >= limit)
     return append_stream(counted(high, "outgoing"), output, state, run)
 
@@ -59,7 +59,7 @@ def publish_low_temperatures(
     This is the changelog of the low-temperature table without its deletes: a key that warms up or is deleted
     publishes nothing and withdraws nothing. No update depends on another, so the job needs no keyed state.
     """
-    updates = TELEMETRY.stream(spark, source, run.files_per_batch)
+    updates = TELEMETRY.stream(spark, source, run.pace)
     low = updates.where("record_key IS NOT NULL AND id IS NOT NULL").where(F.col("temperature") < limit)
     return append_stream(counted(low, "published"), output, state, run)
 
@@ -122,7 +122,7 @@ def fan_out_temperatures(
 
     is_low = (F.col("temperature") < limit) & F.isnotnull("record_key")
     branch = F.when(F.col("temperature") >= limit, "high").when(is_low, "low").otherwise("dropped")
-    readings = TELEMETRY.stream(spark, source, run.files_per_batch)
+    readings = TELEMETRY.stream(spark, source, run.pace)
     return for_each_batch(readings.withColumn("branch", branch), fan_out, state, run)
 
 

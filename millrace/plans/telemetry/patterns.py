@@ -58,7 +58,7 @@ def alert_on_jumps(
         last_readings.merge(batch, load)
         return {"alerts": raised}
 
-    readings = keyed_readings(TELEMETRY.stream(spark, source, run.files_per_batch))
+    readings = keyed_readings(TELEMETRY.stream(spark, source, run.pace))
     return for_each_batch(readings, compare, state, run)
 
 

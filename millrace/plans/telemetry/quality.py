@@ -34,7 +34,7 @@ def remove_retries(spark: SparkSession, source: str, output: str, state: str, ru
         new = not_yet_stored(batch.distinct(), messages.near(batch), batch.columns)
         return {"messages": messages.append(new, load)}
 
-    content = TELEMETRY.stream(spark, source, run.files_per_batch).drop(*POSITION)
+    content = TELEMETRY.stream(spark, source, run.pace).drop(*POSITION)
     return for_each_batch(content, append_new, state, run)
 
 
@@ -111,7 +111,7 @@ def sketch_active_devices(
     spark: SparkSession, source: str, output: str, state: str, run: Run = BACKLOG
 ) -> Report:
     """Keep one HyperLogLog sketch of the reporting devices per UTC hour, however late they report."""
-    readings = TELEMETRY.stream(spark, source, run.files_per_batch).where("id IS NOT NULL")
+    readings = TELEMETRY.stream(spark, source, run.pace).where("id IS NOT NULL")
     hours = readings.groupBy(floor_time("log_time", HOUR).alias("hour_start"))
     sketches = hours.agg(F.hll_sketch_agg("id", SKETCH_BITS).alias("devices"))
     return publish_changes(sketches, state, run, table=sketch_table(spark, output))
@@ -133,5 +133,5 @@ def active_devices(sketches: DataFrame) -> DataFrame:
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct reporting devices per UTC hour, per UTC day and overall."""
     work, source = scratch(spark), TELEMETRY.path(data_dir)
-    sketch_active_devices(spark, source, work / "sketches", work / "state", Run.only(spark, source))
+    sketch_active_devices(spark, source, work / "sketches", work / "state")
     return active_devices(sketch_table(spark, work / "sketches").read())

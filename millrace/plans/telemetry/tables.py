@@ -32,7 +32,7 @@ def keep_latest_readings(
     def merge(batch: DataFrame, load: str) -> Report:
         return {"written": table.merge(batch, load, keep_when=stays)}
 
-    updates = TELEMETRY.stream(spark, source, run.files_per_batch).where("record_key IS NOT NULL")
+    updates = TELEMETRY.stream(spark, source, run.pace).where("record_key IS NOT NULL")
     return for_each_batch(updates, merge, state, run)
 
 

@@ -12,6 +12,7 @@ from millrace.sinks.keyed import KeyedTable
 from millrace.sources.datasets import POSITION, TELEMETRY
 from millrace.storage import scratch
 from millrace.streaming.changes import ChangeTopic, publish_changes
+from millrace.streaming.grace import Grace
 from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch
 from millrace.streaming.sessions import extend_sessions
 from millrace.streaming.windows import aggregate_windows
@@ -30,11 +31,12 @@ def keyed_readings(telemetry: DataFrame) -> DataFrame:
 
 
 def minute_maxima(
-    telemetry: DataFrame, floor: int | None = MAXIMA_FLOOR, grace_seconds: int = MAXIMA_GRACE
+    telemetry: DataFrame, floor: int | None = MAXIMA_FLOOR, grace: Grace | None = None
 ) -> DataFrame:
     """The highest temperature per key and minute, but at least `floor`. Works on batches and streams."""
     maximum = F.greatest(F.max("temperature"), F.lit(floor)).alias("max_temperature")
-    return aggregate_windows(keyed_readings(telemetry), ["record_key"], [maximum], MINUTE, grace_seconds)
+    readings = keyed_readings(telemetry).drop(*POSITION)
+    return aggregate_windows(readings, ["record_key"], [maximum], MINUTE, grace)
 
 
 def maxima_topic(spark: SparkSession, path: str) -> ChangeTopic:
@@ -54,16 +56,17 @@ def publish_minute_maxima(
     run: Run = BACKLOG,
 ) -> Report:
     """Publish each key's maximum per minute as text whenever a batch touches it, not waiting for its end."""
-    maxima = minute_maxima(TELEMETRY.stream(spark, source, run.files_per_batch), floor, grace_seconds)
+    grace = run.grace(spark, state, grace_seconds)
+    maxima = minute_maxima(TELEMETRY.stream(spark, source, run.pace), floor, grace)
     as_text = maxima.select("record_key", "window_start", F.col("max_temperature").cast("string"))
-    return publish_changes(as_text, state, run, topic=maxima_topic(spark, output))
+    return publish_changes(as_text, state, run, topic=maxima_topic(spark, output), grace=grace)
 
 
 @query
 def max_temperature_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published maximum of every key and minute; never below 0."""
     work, source = scratch(spark), TELEMETRY.path(data_dir)
-    publish_minute_maxima(spark, source, work / MAXIMA_TOPIC, work / "state", run=Run.only(spark, source))
+    publish_minute_maxima(spark, source, work / MAXIMA_TOPIC, work / "state")
     return maxima_topic(spark, work / MAXIMA_TOPIC).last_published()
 
 
@@ -107,7 +110,7 @@ def keep_activity_sessions(
     def extend(batch: DataFrame, load: str) -> Report:
         return {"written": extend_sessions(table, batch, load, "record_key", gap_seconds, **merges)}
 
-    readings = keyed_readings(TELEMETRY.stream(spark, source, run.files_per_batch))
+    readings = keyed_readings(TELEMETRY.stream(spark, source, run.pace))
     events = readings.selectExpr("record_key", "log_time", "1L AS readings", "temperature AS max_temperature")
     return for_each_batch(events, extend, state, run)
 

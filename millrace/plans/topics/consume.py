@@ -13,6 +13,7 @@ from millrace.sinks.folders import read_output
 from millrace.sinks.topics import BrokerTopics
 from millrace.sources.broker import is_broker, stream_messages
 from millrace.sources.datasets import MESSAGES, POSITION, TELEMETRY_TOPIC
+from millrace.sources.folders import Pace
 from millrace.storage import scratch
 from millrace.streaming.runner import BACKLOG, Report, Run, append_stream, counted, for_each_batch
 
@@ -20,6 +21,8 @@ DEFAULT_GROUP = "console"
 DESCRIBED_MESSAGES = """topic string, log_partition int, log_offset bigint, log_ms bigint, record_key string,
     payload_hex string, header_count int, client string"""
 
+_RECORDS_PER_CORE = 100_000
+
 
 def describe_messages(messages: DataFrame) -> DataFrame:
     """Messages in printable form, with their position, time and client header."""
@@ -46,9 +49,14 @@ def consume_topics(
 ) -> Report:
     """Write the messages of the topics, or of all, in printable form to the group's folder in `output`.
 
-    A group starts at the beginning and later goes on from where it stopped, whatever other groups do.
+    A group starts at the beginning and later goes on from where it stopped, whatever other groups do. A run
+    with a time limit takes only one task's worth of input per core at a time, unless it has a pace of its own,
+    so it can stop within a backlog and leave the rest to the next run.
     """
-    messages = describe_messages(stream_messages(spark, source, topics, run.files_per_batch))
+    pace, cores = run.pace, spark.sparkContext.defaultParallelism
+    if run.seconds is not None:
+        pace = Pace(pace.files or cores, pace.records or cores * _RECORDS_PER_CORE)
+    messages = describe_messages(stream_messages(spark, source, topics, pace))
     return append_stream(counted(messages, "consumed"), f"{output}/{group}", f"{state}/{group}", run)
 
 
@@ -62,9 +70,10 @@ def topic_dump_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def timed_consume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a consumer gets that follows the telemetry topic for a second and then finishes its batch."""
-    work, run = scratch(spark), Run(interval=1, seconds=1)
-    consume_topics(spark, MESSAGES.path(data_dir), work.path, work / "state", [TELEMETRY_TOPIC], run=run)
+    """What a consumer of the telemetry topic gets that stops after a second, and later takes the rest."""
+    work = scratch(spark)
+    for run in (Run(interval=0.1, seconds=1), BACKLOG):
+        consume_topics(spark, MESSAGES.path(data_dir), work.path, work / "state", [TELEMETRY_TOPIC], run=run)
     return read_output(spark, work / DEFAULT_GROUP, DESCRIBED_MESSAGES)
 
 
@@ -73,7 +82,7 @@ def relay_messages(
     spark: SparkSession, source: str, output: str, state: str, topics: Sequence[str] = (), run: Run = BACKLOG
 ) -> Report:
     """Copy raw messages between brokers and folders: exactly once to a folder, at least once to a broker."""
-    messages = stream_messages(spark, source, topics, run.files_per_batch)
+    messages = stream_messages(spark, source, topics, run.pace)
     if not is_broker(output):
         return append_stream(counted(messages, "relayed"), output, state, run)
     broker = BrokerTopics(output)

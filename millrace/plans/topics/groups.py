@@ -75,7 +75,7 @@ def deliver_to_groups(
         committed = own_commits.append(_commits_after(deliveries.read(load), known), load)
         return {"delivered": delivered, "commits": committed}
 
-    messages = stream_messages(spark, source, files_per_batch=run.files_per_batch)
+    messages = stream_messages(spark, source, pace=run.pace)
     return for_each_batch(messages, deliver, state, run)
 
 

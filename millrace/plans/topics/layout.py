@@ -108,7 +108,7 @@ def route_to_tables(
 ) -> Report:
     """Rename the topics that match a pattern, and write each message unchanged to its topic's table."""
     named = (
-        stream_messages(spark, source, files_per_batch=run.files_per_batch)
+        stream_messages(spark, source, pace=run.pace)
         .withColumn("routed_topic", routed_topic("topic", pattern, replacement))
         .withColumn("table_name", table_name_column(name_template, "routed_topic"))
     )
@@ -154,7 +154,7 @@ def archive_topics(spark: SparkSession, source: str, output: str, state: str, ru
         in_replay_order = new.repartitionByRange(*order).sortWithinPartitions(*order)
         return {"archived": write_rows(in_replay_order, output, _BY_DAY, mode="append")}
 
-    messages = stream_messages(spark, source, files_per_batch=run.files_per_batch)
+    messages = stream_messages(spark, source, pace=run.pace)
     return for_each_batch(messages.withColumn("log_date", utc_date("log_time")), store, state, run)
 
 

@@ -127,7 +127,7 @@ def watch_hot_keys(spark: SparkSession, source: str, output: str, state: str, ru
         "approx_top_k", F.col("record_key"), F.lit(CANDIDATE_KEYS), F.lit(TRACKED_KEYS)
     )
     topics = (
-        stream_messages(spark, source, files_per_batch=run.files_per_batch)
+        stream_messages(spark, source, pace=run.pace)
         .where("record_key IS NOT NULL")
         .groupBy("topic")
         .agg(F.count("*").alias("topic_rows"), frequent.alias("candidates"))
@@ -146,5 +146,5 @@ def hot_keys(topics: DataFrame, share: float = HOT_SHARE) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that carry a large share of their topic: all above 2% and none below 1%."""
     work, source = scratch(spark), MESSAGES.path(data_dir)
-    watch_hot_keys(spark, source, work / "hot_keys", work / "state", Run.only(spark, source))
+    watch_hot_keys(spark, source, work / "hot_keys", work / "state")
     return hot_keys(hot_key_table(spark, work / "hot_keys").read())

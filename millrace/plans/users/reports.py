@@ -51,7 +51,7 @@ def count_users_per_region(
         groups = current.read().groupBy("regionid", "gender").agg(*measures)
         return {"users": changed_users, "groups": regions.replace(regions.read(before=load), groups, load)}
 
-    updates = USER_RECORDS.stream(spark, source, run.files_per_batch).where("userid IS NOT NULL")
+    updates = USER_RECORDS.stream(spark, source, run.pace).where("userid IS NOT NULL")
     return for_each_batch(updates, recount, state, run)
 
 

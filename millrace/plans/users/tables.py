@@ -64,7 +64,7 @@ def sink_users(
         converted = reduce(millis_to_timestamp, timestamp_fields, accepted(batch))
         return {"inserted": table.append(converted, load), "rejected": rejects.set_aside(batch, load)}
 
-    judged = users.stream(spark, source, run.files_per_batch).withColumn("reason", reason)
+    judged = users.stream(spark, source, run.pace).withColumn("reason", reason)
     return for_each_batch(judged, insert, state, run)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.sources.datasets import MESSAGES
+from millrace.sources.folders import Pace
 
 BROKER_SCHEME = "kafka://"
 CONNECTOR = "kafka"
@@ -62,9 +63,10 @@ def read_messages(spark: SparkSession, location: str, topics: Sequence[str] = ()
 
 
 def stream_messages(
-    spark: SparkSession, location: str, topics: Sequence[str] = (), files_per_batch: int | None = None
+    spark: SparkSession, location: str, topics: Sequence[str] = (), pace: Pace = Pace()
 ) -> DataFrame:
     """Stream the messages of the given topics, or of all."""
     if is_broker(location):
-        return _from_broker_columns(spark.readStream.load(**_subscription_options(location, topics)))
-    return _of_topics(MESSAGES.stream(spark, location, files_per_batch), topics)
+        limit = {"maxOffsetsPerTrigger": pace.records} if pace.records else {}
+        return _from_broker_columns(spark.readStream.load(**_subscription_options(location, topics), **limit))
+    return _of_topics(MESSAGES.stream(spark, location, pace), topics)

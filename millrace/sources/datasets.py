@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.messages import HEADER_LIST
-from millrace.sources.folders import read_folder, stream_folder
+from millrace.sources.folders import Pace, read_folder, stream_folder
 
 # What identifies a record, the order of arrival, and the order by the sender's clock.
 POSITION = ("log_partition", "log_offset")
@@ -45,9 +45,9 @@ class Dataset:
         """The dataset in a folder of datasets."""
         return self.read(spark, self.path(data_dir))
 
-    def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, path: str, pace: Pace = Pace()) -> DataFrame:
         """The dataset at `path` as a stream of its files."""
-        return stream_folder(spark, path, self.schema, files_per_batch)
+        return stream_folder(spark, path, self.schema, pace)
 
 
 TELEMETRY = Dataset(

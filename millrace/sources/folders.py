@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,13 @@ from millrace.storage import Folder
 LOAD_COLUMN = "_load"
 
 
+class Pace(NamedTuple):
+    """The most that one batch takes: files of a folder, or records of a broker."""
+
+    files: int | None = None
+    records: int | None = None
+
+
 def _declared_columns(rows: DataFrame, schema: str) -> DataFrame:
     """Put partition columns back in their place, and leave out those that are not declared."""
     names = StructType.fromDDL(schema).names
@@ -23,9 +31,11 @@ def _declared_columns(rows: DataFrame, schema: str) -> DataFrame:
 
 
 def read_folder(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", only: Sequence[
-        str
-    ] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    file_format: str = "parquet",
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
     """The columns of `schema` from all sub-folders, or `only` some. Those that a file lacks are null."""
     if only is None:
@@ -50,9 +60,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return shifted.selectExpr("no + shift AS line_id", "value AS line_text")
 
 
-def stream_folder(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_folder(spark: SparkSession, path: str, schema: str, pace: Pace = Pace()) -> DataFrame:
     """Stream the Parquet files at `path`, oldest first. By default all that are new form one batch."""
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only, so a file is named by a pattern for itself.
@@ -60,6 +68,6 @@ def stream_folder(
         path = f"{parent}{slash}{{{name}}}"
     # A partition column that turns up while the stream runs must have been declared.
     reader = spark.readStream.schema(f"{schema}, {LOAD_COLUMN} string")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if pace.files:
+        reader = reader.option("maxFilesPerTrigger", pace.files)
     return _declared_columns(reader.parquet(path).drop(LOAD_COLUMN), schema)

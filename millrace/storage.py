@@ -1,7 +1,8 @@
 """Folders on whatever file system Spark is attached to, and the shared scratch area.
 
-Nothing here deletes or overwrites. New content is written under a hidden name and renamed into place, so
-the file system needs the same atomic rename that streaming checkpoints need.
+Nothing here overwrites, and all that is ever deleted are the scratch folders that a block has just made. New
+content is written under a hidden name and renamed into place, so the file system needs the same atomic
+rename that streaming checkpoints need.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +23,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A folder counts as complete when it is published or its writer returns, so it needs no marker file.
 NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_temporary: ContextVar[list[Folder]] = ContextVar("temporary")
+
 
 class Folder:
     """A path on HDFS, an object store or a local disk. `folder / name` is the path of a child."""
@@ -157,4 +161,19 @@ def scratch(spark: SparkSession) -> Folder:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="millrace-")
         spark.sparkContext.setCheckpointDir(root)
-    return Folder(spark, f"{root.rstrip('/')}/millrace-{uuid.uuid4().hex}")
+    folder = Folder(spark, f"{root.rstrip('/')}/millrace-{uuid.uuid4().hex}")
+    _temporary.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the folders that `scratch` makes for this thread inside the block, when the block ends."""
+    made: list[Folder] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in made:
+            folder._files.delete(folder._root, True)

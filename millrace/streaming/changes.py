@@ -11,6 +11,7 @@ from millrace.operators.changelog import latest_per_key
 from millrace.operators.extents import Extent
 from millrace.sinks.folders import LoadFolder
 from millrace.sinks.keyed import KeyedTable
+from millrace.streaming.grace import Grace
 from millrace.streaming.runner import Report, Run, for_each_batch
 
 
@@ -41,6 +42,7 @@ def publish_changes(
     run: Run,
     topic: ChangeTopic | None = None,
     table: KeyedTable | None = None,
+    grace: Grace | None = None,
 ) -> Report:
     """Run a streaming aggregate and send the rows that each batch changes to a topic, a table or both."""
     first = table if topic is None else topic
@@ -54,4 +56,4 @@ def publish_changes(
             table.merge(topic.read(load), load)
         return {"written": written}
 
-    return for_each_batch(aggregate, publish, state, run, output_mode="update")
+    return for_each_batch(aggregate, publish, state, run, output_mode="update", grace=grace)

@@ -11,15 +11,19 @@ import logging
 import threading
 import time
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from millrace.session import session_settings
-from millrace.storage import Folder
+from millrace.sources.folders import Pace
+from millrace.storage import Folder, temporary_scratch
+from millrace.streaming.grace import DROPPED_LATE, Grace
 from millrace.streaming.settings import EMPTY_BATCHES, stream_settings
 
 log = logging.getLogger(__name__)
@@ -47,13 +51,28 @@ class Run:
     stop: threading.Event | None = None
     # Take at most this many input files into one batch.
     files_per_batch: int | None = None
-    # The size of all input that the stream will ever see, if known; state is then sized to match.
-    total_bytes: int | None = None
-
-    @classmethod
-    def only(cls, spark: SparkSession, source: str) -> Run:
-        """A run over a source that will not grow."""
-        return cls(total_bytes=Folder(spark, source).size())
+    # Take at most this many records of a broker into one batch.
+    records_per_batch: int | None = None
+
+    @property
+    def pace(self) -> Pace:
+        """The limits on a batch, for a job whose result does not depend on the order of its batches."""
+        return Pace(self.files_per_batch, self.records_per_batch)
+
+    @property
+    def pace_in_order(self) -> Pace:
+        """The limits for a job that needs each partition in order. Files would come in any order."""
+        if self.files_per_batch:
+            raise ValueError("this job depends on the order of its input, so it cannot take it file by file")
+        return self.pace
+
+    def grace(self, spark: SparkSession, state: str, seconds: int | None) -> Grace | None:
+        """The grace of a windowed job in this run; none if its windows stay open for ever."""
+        if seconds is None:
+            return None
+        if any(self.pace) and self.interval is not None:
+            raise ValueError("windows stay open while input is paced, so pace the backlog and then follow it")
+        return Grace(spark, state, seconds, held=any(self.pace))
 
     def is_over(self, elapsed: float) -> bool:
         """Should a stream that has run for `elapsed` seconds stop?"""
@@ -65,32 +84,48 @@ BACKLOG = Run()
 
 
 def counted(rows: DataFrame, name: str) -> DataFrame:
-    """Have `append_stream` report under `name` how many rows pass this point, at no extra read."""
+    """Have the job report under `name` how many rows pass this point, at no extra read."""
     return rows.observe(name, F.expr("count(*) AS rows"))
 
 
 def append_stream(
-    rows: DataFrame, output: str, state: str, run: Run, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    output: str,
+    state: str,
+    run: Run,
+    partition_by: Sequence[str] = (),
+    grace: Grace | None = None,
 ) -> Report:
     """Append a stream to a Parquet folder exactly once, through Spark's own file sink.
 
     The report has the totals of the stream's `counted` points.
     """
     writer = rows.writeStream.format("parquet").option("path", output).partitionBy(*partition_by)
-    query = _start(rows.sparkSession, writer, state, run, empty_batches=True)
-    report, noted = Counter(), -1
+    return _run(lambda: _start(rows.sparkSession, writer, state, run, empty_batches=True), run, grace)
 
-    def note_progress() -> None:
-        nonlocal noted
-        for progress in query.recentProgress:
-            if progress.observedMetrics and progress.batchId > noted:
-                counts = {name: row["rows"] for name, row in progress.observedMetrics.items()}
-                log.info("batch %d of %s: %s", progress.batchId, state, counts)
-                report.update(counts)
-                noted = progress.batchId
 
-    _supervise(query, run, on_progress=note_progress)
-    return dict(report)
+class _Batches:
+    """Hands micro-batches to a handler under their load names, and adds up the counts that it returns.
+
+    The load name joins the checkpoint's identity to the batch number. A replay repeats it, while a stream
+    that starts afresh on the same outputs is not mistaken for a replay.
+    """
+
+    def __init__(self, spark: SparkSession, handle: BatchHandler, state: str):
+        self._handle, self._state = handle, Folder(spark, state)
+        self._report, self._handling = Counter(), threading.Lock()
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with self._handling, temporary_scratch():
+            stream_id = json.loads(self._state.read_text("checkpoint/metadata"))["id"]
+            counts = self._handle(batch, f"batch-{stream_id[:8]}-{batch_id:010d}")
+            log.info("batch %d of %s: %s", batch_id, self._state.path, counts)
+            self._report.update(counts)
+
+    def report(self) -> Report:
+        # Stopping does not interrupt Python, so a batch that had just begun may still be writing.
+        with self._handling:
+            return dict(self._report)
 
 
 def for_each_batch(
@@ -100,29 +135,67 @@ def for_each_batch(
     run: Run,
     output_mode: str = "append",
     until: Callable[[], bool] = lambda: False,
+    grace: Grace | None = None,
 ) -> Report:
-    """Hand every micro-batch to `handle` and add up the counts that it returns.
+    """Hand every micro-batch to `handle` and add up the counts. A batch's scratch is released after it."""
+    spark = rows.sparkSession
+    batches = _Batches(spark, handle, state)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(batches)
+    # In update mode a batch without input can emit nothing; the next real one releases old state as well.
+    empty_batches = output_mode != "update"
+    observed = _run(lambda: _start(spark, writer, state, run, empty_batches), run, grace, until)
+    return batches.report() | observed
 
-    The load name joins the checkpoint's identity to the batch number. A replay repeats it, while a stream
-    that starts afresh on the same outputs is not mistaken for a replay.
+
+@contextmanager
+def side_stream(rows: DataFrame, handle: BatchHandler, state: str, run: Run) -> Iterator[Callable[[], None]]:
+    """Handle a second input beside a job's main stream. Yields a function that waits until it is up to date.
+
+    For a backlog the side input is worked off first. For a job that keeps running, it is one stream too.
     """
-    spark, report, handling = rows.sparkSession, Counter(), threading.Lock()
-    folder = Folder(spark, state)
-
-    def handle_named(batch: DataFrame, batch_id: int) -> None:
-        with handling:
-            stream_id = json.loads(folder.read_text("checkpoint/metadata"))["id"]
-            counts = handle(batch, f"batch-{stream_id[:8]}-{batch_id:010d}")
-            log.info("batch %d of %s: %s", batch_id, state, counts)
+    if run.interval is None:
+        for_each_batch(rows, handle, state, BACKLOG)
+        yield lambda: None
+        return
+
+    def catch_up() -> None:
+        # The look for input that is under way may have begun before the input came.
+        for _ in range(2):
+            query.processAllAvailable()
+
+    batches, often = _Batches(rows.sparkSession, handle, state), Run(interval=min(run.interval, 1))
+    query = _start(rows.sparkSession, rows.writeStream.foreachBatch(batches), state, often, False)
+    try:
+        yield catch_up
+    finally:
+        query.stop()
+        batches.report()
+
+
+def _run(
+    start: Callable[[], StreamingQuery],
+    run: Run,
+    grace: Grace | None,
+    until: Callable[[], bool] = lambda: False,
+) -> Report:
+    """Run a stream to its end, and add up what its `counted` points and its watermark report."""
+    report = Counter()
+
+    def note(progress: StreamingQueryProgress) -> None:
+        counts = {name: row["rows"] for name, row in progress.observedMetrics.items()}
+        if "watermark" in progress.eventTime:
+            # Spark's own count covers windows that closed during this run, but takes a group's rows as one.
+            groups = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            counts[DROPPED_LATE] = max(counts.get(DROPPED_LATE, 0), groups)
+        if counts:
+            log.info("batch %d of stream %s: %s", progress.batchId, progress.id, counts)
             report.update(counts)
+        if grace:
+            grace.note(progress)
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_named)
-    # In update mode a batch without input can emit nothing; the next real one releases old state as well.
-    query = _start(spark, writer, state, run, empty_batches=output_mode != "update")
-    _supervise(query, run, until)
-    # Stopping does not interrupt Python, so a batch that had just begun may still be writing.
-    with handling:
-        return dict(report)
+    while _supervise(start(), run, until, note) and grace and grace.tick():
+        log.info("the backlog is worked off, so its windows may close")
+    return dict(report)
 
 
 def _start(
@@ -136,7 +209,7 @@ def _start(
 
     # A query copies the session's settings as it starts, so they need to hold for that moment only.
     with _starting:
-        settings = stream_settings(spark, checkpoint, run.total_bytes)
+        settings = stream_settings(spark, checkpoint)
         with session_settings(spark, settings | {EMPTY_BATCHES: str(empty_batches)}):
             return writer.option("checkpointLocation", checkpoint.path).start()
 
@@ -144,22 +217,33 @@ def _start(
 def _supervise(
     query: StreamingQuery,
     run: Run,
-    until: Callable[[], bool] = lambda: False,
-    on_progress: Callable[[], None] = lambda: None,
-) -> None:
-    started = reported = time.monotonic()
+    until: Callable[[], bool],
+    note: Callable[[StreamingQueryProgress], None],
+) -> bool:
+    """Show every finished batch to `note`; tell whether the stream ended by itself."""
+    started, noted = time.monotonic(), -1
+    reported = started
+
+    def note_new_batches() -> None:
+        nonlocal noted
+        for progress in query.recentProgress:
+            if "addBatch" in progress.durationMs and progress.batchId > noted:
+                note(progress)
+                noted = progress.batchId
+
     try:
-        while not query.awaitTermination(_POLL_SECONDS):
+        while not (finished := query.awaitTermination(_POLL_SECONDS)):
             now = time.monotonic()
             if now - reported >= _PROGRESS_SECONDS:
-                on_progress()
+                note_new_batches()
                 reported = now
             if run.is_over(now - started) or until():
                 _await_commit(query)
                 break
     finally:
         query.stop()
-    on_progress()
+    note_new_batches()
+    return finished
 
 
 def _await_commit(query: StreamingQuery) -> None:

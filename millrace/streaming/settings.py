@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from millrace.session import SHUFFLE_PARTITIONS, shuffle_tasks
 from millrace.storage import Folder
 
 EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -16,8 +15,8 @@ _DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # With a single stateful operator, late rows are judged by the current watermark, not the one before.
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-}
-_STATE_ON_DISK = {
+    # Either the data or the tick after a paced backlog moves the watermark.
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -32,18 +31,9 @@ _LOCAL_CHECKPOINTS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
-_HEAP_STATE_INPUT_BYTES = 16 << 20
 
 
-def stream_settings(spark: SparkSession, checkpoint: Folder, total_bytes: int | None) -> dict[str, str]:
-    """State lives in RocksDB and uses every shuffle partition, unless the input is known to stay small."""
-    defaults = dict(_DEFAULTS)
-    if checkpoint.is_local():
-        defaults |= _LOCAL_CHECKPOINTS
-    if total_bytes is None or total_bytes > _HEAP_STATE_INPUT_BYTES:
-        defaults |= _STATE_ON_DISK
-    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    if total_bytes is not None:
-        # Adaptive execution does not resize stateful shuffles, and each partition costs files per batch.
-        settings[SHUFFLE_PARTITIONS] = str(shuffle_tasks(spark, total_bytes))
-    return settings
+def stream_settings(spark: SparkSession, checkpoint: Folder) -> dict[str, str]:
+    """State lives in RocksDB and uses every shuffle partition, whatever the size of the input."""
+    defaults = _DEFAULTS | (_LOCAL_CHECKPOINTS if checkpoint.is_local() else {})
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
