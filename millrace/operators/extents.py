@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +13,9 @@ from pyspark.sql import functions as F
 # Per type of column, how a value becomes a number and how a number becomes a value again.
 _TO_NUMBER = {"timestamp": F.unix_micros, "date": F.unix_date, "bigint": F.col}
 _FROM_NUMBER = {"timestamp": F.timestamp_micros, "date": F.date_from_unix_date, "bigint": F.lit}
+# Per type of column, the width of a stretch: a day, or about a million offsets.
+_STRETCH = {"timestamp": 86_400_000_000, "date": 1, "bigint": 1 << 20}
+_MOST_STRETCHES = 100
 
 
 @dataclass(frozen=True)
@@ -30,6 +36,13 @@ class Extent:
         """Measure a column, which takes a pass over the rows."""
         return cls(*rows.agg(*cls.aggregates(rows, column)).first())
 
+    @classmethod
+    def stretches(cls, rows: DataFrame, column: str) -> list[Extent]:
+        """Extents that cover a column and leave out its large gaps, or one for all if there are many."""
+        stretch = F.floor(_TO_NUMBER[kind := dict(rows.dtypes)[column]](column) / _STRETCH[kind])
+        found = rows.groupBy(stretch).agg(*cls.aggregates(rows, column)).take(_MOST_STRETCHES + 1)
+        return [cls(*row[1:]) for row in found] if len(found) <= _MOST_STRETCHES else [cls.of(rows, column)]
+
     def __bool__(self) -> bool:
         return self.least is not None
 
@@ -46,8 +59,14 @@ class Extent:
         return bool(self and other) and self.least <= other.greatest and other.least <= self.greatest
 
     def select(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows within the extent. The bounds are constants, which files and databases can filter by."""
-        value = _FROM_NUMBER[dict(rows.dtypes)[column]]
-        if not self:
-            return rows.limit(0)
-        return rows.where(F.col(column).between(value(F.lit(self.least)), value(F.lit(self.greatest))))
+        """The rows within the extent."""
+        return select_within(rows, column, [self])
+
+
+def select_within(rows: DataFrame, column: str, extents: Sequence[Extent]) -> DataFrame:
+    """The rows within any of the extents. Files and databases can filter by these constant bounds."""
+    value = _FROM_NUMBER[dict(rows.dtypes)[column]]
+    bounds = [(value(F.lit(extent.least)), value(F.lit(extent.greatest))) for extent in extents if extent]
+    if not bounds:
+        return rows.limit(0)
+    return rows.where(reduce(or_, (F.col(column).between(*pair) for pair in bounds)))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.frames import estimated_bytes, is_small, materialize_if_any
+from millrace.frames import estimated_bytes, is_known_empty, is_small, materialize_if_any, measured
 from millrace.session import shuffle_tasks
 
 SAMPLES_PER_SLICE = 32
@@ -52,7 +52,7 @@ def lookup_join(
     on = list(on)
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), on, how)
-    busy = _busy_keys(facts if like is None else like, on)
+    busy = None if facts.isStreaming else _busy_keys(facts if like is None else like, on)
     if busy is None:
         return facts.join(lookup, on, how)
 
@@ -68,6 +68,18 @@ def lookup_join(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def with_keys_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The `rows` that agree with a row of `batch` in all of its columns; null equals null.
+
+    While the batch's distinct keys are few enough to broadcast, the other rows never reach a shuffle.
+    """
+    if is_known_empty(rows):
+        return rows
+    key = F.struct(*batch.columns).alias("_wanted")
+    wanted = measured(batch.select(key).distinct())
+    return lookup_join(rows.select("*", key), wanted, ["_wanted"], "left_semi").drop("_wanted")
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """Exactly the keys with more than `limit` rows, or None if there are none.
 

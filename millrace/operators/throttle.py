@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.frames import materialize, materialize_if_any
@@ -40,23 +44,20 @@ def throttle(
 def _walk_arrays(moments: DataFrame, keys: list[str], cooldown: int) -> DataFrame:
     """The bursts of each key: a moment that passes, and the events until its cooldown ends."""
 
-    def bursts(closed: Column, current: Column) -> Column:
-        return F.struct(closed.alias("closed"), current.alias("current"))
-
-    def all_of(walk: Column) -> Column:
-        return F.concat(walk["closed"], F.array(walk["current"]))
-
-    def take(walk: Column, step: Column) -> Column:
-        current = walk["current"]
-        held_back = bursts(walk["closed"], current.withField("events", current["events"] + step["events"]))
-        passes = step["moment"] - current["moment"] >= cooldown
-        return F.when(passes, bursts(all_of(walk), step)).otherwise(held_back)
-
-    series = F.col("series")
-    start, rest = bursts(F.slice(series, 1, 0), series[0]), F.slice(series, 2, F.size(series))
+    def bursts(series: pa.Array) -> pa.Array:
+        times, events = (field.to_numpy() for field in series.flatten().flatten())
+        bounds, ordered, passing = np.cumsum([0, *series.value_lengths().to_numpy()]), times.tolist(), []
+        for at, end in pairwise(bounds.tolist()):
+            while at < end:
+                passing.append(at)
+                at = bisect_left(ordered, ordered[at] + cooldown, at, end)
+        fields = [times[passing], np.add.reduceat(events, passing)]
+        found = pa.StructArray.from_arrays(fields, ["moment", "events"])
+        return pa.ListArray.from_arrays(np.searchsorted(passing, bounds), found)
+
+    walk = F.arrow_udf(bursts, "array<struct<moment bigint, events bigint>>").asNondeterministic()
     in_order = F.sort_array(F.collect_list(F.struct("moment", "events")))
-    gathered = moments.groupBy(*keys).agg(in_order.alias("series"))
-    return gathered.select(*keys, F.inline(F.aggregate(rest, start, take, all_of)))
+    return moments.groupBy(*keys).agg(in_order.alias("series")).select(*keys, F.inline(walk("series")))
 
 
 def _passing_moments(moments: DataFrame, keys: list[str], cooldown: int) -> DataFrame:

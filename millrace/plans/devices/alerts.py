@@ -10,11 +10,12 @@ from millrace.functions.numbers import only_if
 from millrace.operators.asof import join_as_of
 from millrace.operators.skew import lookup_join
 from millrace.plans.catalog import job, query
-from millrace.plans.devices.master import device_table, keep_device_table
+from millrace.plans.devices.master import device_table, merge_device_changes
 from millrace.sinks.folders import LoadFolder, read_output
+from millrace.sinks.keyed import KeyedTable
 from millrace.sources.datasets import DEVICE_UPDATES, POSITION, TELEMETRY
 from millrace.storage import scratch
-from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch
+from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch, side_stream
 
 CRITICAL_TOPIC = "temperature-telemetry-critical-temperature"
 CRITICAL_ALERTS = """record_key string, id bigint, temperature int, temperature_threshold int, excess bigint,
@@ -39,6 +40,13 @@ def graded_alerts(readings: DataFrame) -> DataFrame:
     return readings.where("temperature > temperature_threshold").withColumns(grades)
 
 
+def critical_alerts(readings: DataFrame, devices: KeyedTable) -> DataFrame:
+    """The `graded_alerts` of a batch under its devices' present thresholds, stamped with the local time."""
+    thresholds = devices.lookup(readings.select("record_key")).select("record_key", "temperature_threshold")
+    raised = graded_alerts(lookup_join(readings, thresholds, ["record_key"]))
+    return raised.withColumn("alert_timestamp", F.localtimestamp())
+
+
 @job
 def raise_critical_alerts(
     spark: SparkSession, source: str, devices: str, output: str, state: str, run: Run = BACKLOG
@@ -48,21 +56,19 @@ def raise_critical_alerts(
     The device changes that have arrived are merged first. Changes that arrive later apply to later readings
     only, and a reading whose device is not there yet raises nothing.
     """
-    alerts, table = LoadFolder(spark, output, CRITICAL_ALERTS), f"{state}/devices"
+    alerts, table = LoadFolder(spark, output, CRITICAL_ALERTS), device_table(spark, f"{state}/devices")
 
-    def catch_up_with_devices() -> None:
-        keep_device_table(spark, devices, table, f"{state}/device_changes")
+    def merge(batch: DataFrame, load: str) -> Report:
+        return {"written": merge_device_changes(table, batch, load)}
 
     def alert(batch: DataFrame, load: str) -> Report:
-        if run.interval is not None:
-            catch_up_with_devices()
-        thresholds = device_table(spark, table).read().select("record_key", "temperature_threshold")
-        raised = graded_alerts(lookup_join(batch, thresholds, ["record_key"]))
-        return {"alerts": alerts.append(raised.withColumn("alert_timestamp", F.localtimestamp()), load)}
-
-    catch_up_with_devices()
-    readings = TELEMETRY.stream(spark, source, run.pace)
-    return for_each_batch(readings.select("record_key", "id", "temperature", "log_time"), alert, state, run)
+        catch_up_with_devices()
+        return {"alerts": alerts.append(critical_alerts(batch, table), load)}
+
+    readings = TELEMETRY.stream(spark, source, run.pace).select("record_key", "id", "temperature", "log_time")
+    changes = DEVICE_UPDATES.stream(spark, devices)
+    with side_stream(changes, merge, f"{state}/device_changes", run) as catch_up_with_devices:
+        return for_each_batch(readings, alert, state, run)
 
 
 @query

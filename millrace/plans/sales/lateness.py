@@ -85,7 +85,8 @@ def publish_strict_summary(
         if load in topic or not minutes:
             return {}
         judged = flag_late(batch, MINUTE, clock=clock.within(minutes.onwards()), late=0)
-        published = topic.last_published(Extent(minutes.least // 1000, minutes.greatest // 1000))
+        touched = batch.select("category", F.unix_millis("window_start").alias("window_start"))
+        published = topic.last_published(Extent(minutes.least // 1000, minutes.greatest // 1000), touched)
         windows = _continued_totals(judged, published).observe(seen, total("dropped").alias("dropped_late"))
         return {"written": topic.merge(windows.where("accepted > 0"), load), **seen.get}
 

@@ -108,9 +108,7 @@ def store_alert_documents(
     collection = open_collection(spark, output, ALERT_DOCUMENTS)
 
     def store(batch: DataFrame, load: str) -> Report:
-        # Alerts for repeated deliveries of a record differ only in when they were processed.
-        once = batch.groupBy(*batch.drop("alert_ms").columns).agg(F.min("alert_ms").alias("alert_ms"))
-        documents = once.withColumn("document_id", F.concat_ws(":", *POSITION))
+        documents = batch.withColumn("document_id", F.concat_ws(":", *POSITION))
         return {"documents": collection.insert(documents, load)}
 
     alerts = ALERT_TOPIC.stream(spark, source, run.pace)

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.frames import materialize
 from millrace.functions.numbers import finite_or_null
-from millrace.functions.times import HOUR, MINUTE, shift_time
+from millrace.functions.times import HOUR, MICROS, MINUTE
+from millrace.operators.extents import Extent
 from millrace.plans.catalog import job, query
+from millrace.sinks.folders import LoadFolder
 from millrace.sinks.keyed import KeyedTable
 from millrace.sources.datasets import SENSOR_READINGS
 from millrace.storage import scratch
@@ -71,16 +74,15 @@ def silence_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["sensor_id", "last_seen"])
 
 
-def silences_between(activity: DataFrame, seconds: int) -> DataFrame:
-    """The gaps between each sensor's sessions, and the open gap after its last one once that is long enough.
+def silences_between(activity: DataFrame, silent_before: int) -> DataFrame:
+    """The gaps between each sensor's sessions, and the open gap after a last one that ended long enough ago.
 
-    The present is the latest sign of life of any sensor. A sensor has at most one session per `seconds`,
-    which bounds the window over them.
+    `silent_before` is in epoch microseconds. A sensor has at most one session per length of a silence, which
+    bounds the window over them.
     """
     back_at = F.lead("first_time").over(Window.partitionBy("sensor_id").orderBy("first_time"))
     gaps = activity.select("sensor_id", F.col("last_time").alias("last_seen"), back_at.alias("back_at"))
-    present = activity.agg(F.max("last_time")).scalar()
-    return gaps.where(F.isnotnull("back_at") | (shift_time("last_seen", seconds) < present))
+    return gaps.where(F.isnotnull("back_at") | (F.unix_micros("last_seen") < silent_before))
 
 
 @job
@@ -94,16 +96,28 @@ def watch_for_silence(
 ) -> Report:
     """Keep a table of long silences. One is listed as soon as it is long enough, and closed when it ends.
 
-    A late reading shortens or cancels the silence that it falls in.
+    The present is the latest sign of life of any sensor. A late reading shortens or cancels the silence that
+    it falls in. A batch revises its own sensors, and those with a last sign that has just become too old.
     """
     schema = "sensor_id string, first_time timestamp, last_time timestamp"
     activity = KeyedTable(spark, f"{state}/activity", schema, ["sensor_id", "first_time"])
     silences = silence_table(spark, output)
+    last_signs = LoadFolder(spark, f"{state}/signs", "sensor_id string, at timestamp", along="at")
+
+    def silent_before(loads: set[str]) -> int | None:
+        times = (extent.greatest for extent in map(last_signs.extent, loads) if extent)
+        return max((time - silence_seconds * MICROS for time in times), default=None)
 
     def revise(batch: DataFrame, load: str) -> Report:
         extend_sessions(activity, batch, load, "sensor_id", silence_seconds)
-        current = silences_between(activity.read(), silence_seconds)
-        return {"written": silences.replace(silences.read(before=load), current, load)}
+        last_signs.append(batch.groupBy("sensor_id").agg(F.max("log_time").alias("at")), load)
+        loads, sensors = set(last_signs.loads()), None
+        earlier, now = silent_before(loads - {load}), silent_before(loads)
+        if earlier is not None:
+            touched = last_signs.read(load).union(last_signs.within(Extent(earlier, now)))
+            sensors = materialize(touched.select("sensor_id").distinct())
+        current = silences_between(activity.read(keys=sensors), now or 0)
+        return {"written": silences.replace(silences.read(load, sensors), current, load)}
 
     signs_of_life = identified_readings(spark, source, run).select("sensor_id", "log_time")
     return for_each_batch(signs_of_life, revise, state, run)

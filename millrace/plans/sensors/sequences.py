@@ -13,7 +13,7 @@ from millrace.functions.numbers import only_if
 from millrace.functions.times import MICROS, MINUTE, shift_time
 from millrace.operators.asof import next_time
 from millrace.operators.changelog import not_yet_stored
-from millrace.operators.skew import lookup_join
+from millrace.operators.skew import lookup_join, with_keys_of
 from millrace.operators.throttle import throttle
 from millrace.plans.catalog import job, query
 from millrace.plans.sensors.alerts import alert_type, is_dry, is_hot
@@ -120,17 +120,17 @@ def follow_heat_to_drought(
     A stream-stream join would pair every hot reading with every dry one in range. This looks up only the
     nearest, and revisits just the stored hot readings that a batch can affect.
     """
-    table = heat_table(spark, output)
-    history, margin = LoadFolder(
-        spark, f"{state}/readings", _MARKED, along="log_time"
-    ), within_seconds * MICROS
+    table, margin = heat_table(spark, output), within_seconds * MICROS
+    history = LoadFolder(spark, f"{state}/readings", _MARKED, along="log_time")
 
     def match(batch: DataFrame, load: str) -> Report:
         history.append(batch, load)
         affected = history.extent(load).widened(before=margin)
-        hot = history.within(affected).where("hot").drop("hot", "dry")
-        dry = history.within(affected.widened(after=margin)).where("dry")
-        stored = affected.select(table.read(before=load), "hot_time")
+        nearby = history.within(affected.widened(after=margin))
+        if history.loads() != [load]:
+            nearby = materialize(with_keys_of(nearby, history.read(load).select("sensor_id")))
+        hot, dry = affected.select(nearby, "log_time").where("hot").drop("hot", "dry"), nearby.where("dry")
+        stored = affected.select(table.read(load, keys=hot.select(*POSITION)), "hot_time")
         return {"written": table.replace(stored, with_first_dry_time(hot, dry, within_seconds), load)}
 
     readings = identified_readings(spark, source, run).where(is_hot() | is_dry())

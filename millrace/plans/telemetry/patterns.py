@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.frames import is_known_empty
 from millrace.functions.numbers import only_if
 from millrace.functions.times import MINUTE, floor_time, utc_date
 from millrace.operators.ordered import OrderedGroups, previous, running_sum
@@ -13,7 +14,7 @@ from millrace.operators.skew import lookup_join
 from millrace.plans.catalog import job, query
 from millrace.plans.telemetry.filters import HIGH_TEMPERATURE
 from millrace.plans.telemetry.windows import keyed_readings
-from millrace.sinks.folders import LoadFolder, read_output
+from millrace.sinks.folders import LoadFolder, Quarantine, read_output
 from millrace.sinks.keyed import KeyedTable
 from millrace.sources.datasets import TELEMETRY, TIME_ORDER
 from millrace.storage import scratch
@@ -26,13 +27,17 @@ JUMPS = """log_partition int, log_offset bigint, record_key string, log_time tim
 # Offsets order the readings of a key only within one partition.
 _SERIES = ("record_key", "log_partition")
 _LAST_READINGS = "record_key string, log_partition int, log_offset bigint, temperature int"
+_READINGS = f"{_LAST_READINGS}, log_time timestamp"
+
+
+def _beside_last(readings: DataFrame, last_readings: DataFrame) -> DataFrame:
+    known = last_readings.select(*_SERIES, F.struct("log_offset", "temperature").alias("known"))
+    return lookup_join(readings, known, _SERIES, "left")
 
 
 def with_jumps(readings: DataFrame, last_readings: DataFrame) -> DataFrame:
     """Each record that follows its series' last known one, with `previous_temperature` and `jump`."""
-    known = last_readings.select(*_SERIES, F.struct("log_offset", "temperature").alias("known"))
-    matched = lookup_join(readings, known, _SERIES, "left")
-    new = matched.where("known IS NULL OR log_offset > known.log_offset")
+    new = _beside_last(readings, last_readings).where("known IS NULL OR log_offset > known.log_offset")
     by_offset = OrderedGroups(readings, _SERIES, ["log_offset"])
     paired = by_offset.scan(new, earlier=previous(F.col("temperature")))
     before = F.coalesce("earlier", "known.temperature")
@@ -46,19 +51,23 @@ def alert_on_jumps(
 ) -> Report:
     """Alert when a temperature jumps, compared with the reading before it of the same key and partition.
 
-    The last reading of each key and partition is kept between batches. A row at or before its offset is a
-    repeated delivery and is skipped.
+    The last reading of each key and partition is kept between batches. A row before its offset is either a
+    repeated delivery or out of order. It cannot be judged any more, so it is counted and kept in the folder
+    `out_of_order` under `state`.
     """
-    alerts = LoadFolder(spark, output, JUMPS)
+    alerts, rejects = LoadFolder(spark, output, JUMPS), Quarantine(spark, f"{state}/out_of_order", _READINGS)
     last_readings = KeyedTable(spark, f"{state}/readings", _LAST_READINGS, _SERIES, version=["log_offset"])
 
     def compare(batch: DataFrame, load: str) -> Report:
-        jumps = with_jumps(batch, last_readings.read(before=load)).where(F.abs("jump") >= degrees)
-        raised = alerts.append(jumps, load)
+        known = last_readings.lookup(batch.select(*_SERIES), before=load)
+        report = {"alerts": alerts.append(with_jumps(batch, known).where(F.abs("jump") >= degrees), load)}
+        if not is_known_empty(known):
+            behind = _beside_last(batch, known).where("log_offset < known.log_offset")
+            report["out_of_order"] = rejects.append(behind.withColumn("reason", F.lit("out_of_order")), load)
         last_readings.merge(batch, load)
-        return {"alerts": raised}
+        return report
 
-    readings = keyed_readings(TELEMETRY.stream(spark, source, run.pace))
+    readings = keyed_readings(TELEMETRY.stream(spark, source, run.pace_in_order))
     return for_each_batch(readings, compare, state, run)
 
 

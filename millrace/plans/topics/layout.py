@@ -59,7 +59,9 @@ def place_by_key(spark: SparkSession, source: str, output: str, partitions: int
     """
     hashed = read_messages(spark, source).distinct().withColumn("key_hash", key_hash("record_key"))
     new_partition = F.pmod(F.coalesce("key_hash", F.hash(*POSITION)), partitions)
-    return {"placed": write_rows(hashed.withColumn("new_partition", new_partition), output, _BY_PARTITION)}
+    # Rebalancing gathers each new partition in few files, and still splits a large one over tasks.
+    placed = hashed.withColumn("new_partition", new_partition).hint("rebalance", *_BY_PARTITION)
+    return {"placed": write_rows(placed, output, _BY_PARTITION)}
 
 
 @query
@@ -131,12 +133,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _same_days(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
-    """What the archive holds for the days of a batch. The files of other days are not even listed."""
-    archive = Folder(spark, path)
-    folders = [f"{topic}/{day}" for topic in archive for day in Folder(spark, archive / topic)]
-    if folders:
-        days = {day for (day,) in batch.select(F.col("log_date").cast("string")).distinct().collect()}
-        folders = [folder for folder in folders if folder.rpartition("=")[2] in days]
+    """What the archive holds for the days of a batch. Other days are not even listed."""
+    archive, folders = Folder(spark, path), []
+    if topics := list(archive):
+        days = batch.select(F.col("log_date").cast("string")).distinct().collect()
+        wanted = (f"{topic}/log_date={day}" for topic in topics for (day,) in days)
+        folders = [folder for folder in wanted if folder in archive]
     return read_folder(spark, path, ARCHIVED_MESSAGES, only=folders).fillna({"topic": ""})
 
 

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.frames import is_known_empty, materialize, materialize_if_any
 from millrace.functions.times import instant_from_millis
 from millrace.operators.ranking import top
+from millrace.operators.skew import with_keys_of
 from millrace.plans.catalog import job, query
 from millrace.sinks.keyed import KeyedTable
 from millrace.sources.datasets import LOG_ORDER, USER_RECORDS
 from millrace.storage import scratch
 from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch
 
+_GROUP = ("regionid", "gender")
+
 
 def newest_registrations(users: DataFrame, count: int = 10) -> DataFrame:
     """The `count` rows with the greatest registertime, which `registered_at` shows as a timestamp."""
@@ -30,7 +34,28 @@ def newest_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of counts that `count_users_per_region` keeps."""
     schema = "regionid string, gender string, user_count bigint, newest_registertime bigint"
-    return KeyedTable(spark, path, schema, ["regionid", "gender"])
+    return KeyedTable(spark, path, schema, _GROUP)
+
+
+def _counts(users: DataFrame) -> DataFrame:
+    measures = (F.count("*").alias("user_count"), F.max("registertime").alias("newest_registertime"))
+    return users.groupBy(*_GROUP).agg(*measures)
+
+
+def _moved_counts(stored: DataFrame, left: DataFrame, joined: DataFrame) -> DataFrame:
+    """The counts after some users have left and joined. A group `is_stale` if its newest may have left."""
+    newest = "newest_registertime"
+    changes = (
+        stored.select(*_GROUP, "user_count", F.col(newest).alias("stored"))
+        .unionByName(left.selectExpr(*_GROUP, "-user_count AS user_count", f"{newest} AS left"), True)
+        .unionByName(joined.select(*_GROUP, "user_count", F.col(newest).alias("joined")), True)
+    )
+    is_stale = F.expr("(max(left) = max(stored)) IS TRUE AND (max(joined) >= max(left)) IS NOT TRUE")
+    return changes.groupBy(*_GROUP).agg(
+        F.sum("user_count").alias("user_count"),
+        F.greatest(F.max("stored"), F.max("joined")).alias(newest),
+        is_stale.alias("is_stale"),
+    )
 
 
 @job
@@ -39,17 +64,23 @@ def count_users_per_region(
 ) -> Report:
     """Keep a table of each user's current record, and one of the users per region and gender.
 
-    A maximum cannot be taken back when its user moves away, so the counts are derived from the user table
-    after each batch, and only those that changed are stored.
+    A batch moves just its own users between the groups. A maximum cannot be taken back, so only a group that
+    loses its newest registration is counted anew from the user table.
     """
     current = KeyedTable(spark, users, USER_RECORDS.schema, ["userid"], version=LOG_ORDER)
     regions = region_table(spark, counts)
-    measures = (F.count("*").alias("user_count"), F.max("registertime").alias("newest_registertime"))
 
     def recount(batch: DataFrame, load: str) -> Report:
-        changed_users = current.merge(batch, load)
-        groups = current.read().groupBy("regionid", "gender").agg(*measures)
-        return {"users": changed_users, "groups": regions.replace(regions.read(before=load), groups, load)}
+        changed_users, touched = current.merge(batch, load), batch.select("userid")
+        if is_known_empty(current.read(before=load)):
+            return {"users": changed_users, "groups": regions.merge(_counts(current.read()), load)}
+        left, joined = (materialize(_counts(current.read(before, touched))) for before in (load, None))
+        stored = materialize(regions.read(load, keys=left.union(joined).select(*_GROUP)))
+        moved = _moved_counts(stored, left, joined).where("user_count > 0")
+        groups = moved.where("NOT is_stale").drop("is_stale")
+        if (stale := materialize_if_any(moved.where("is_stale").select(*_GROUP))) is not None:
+            groups = groups.union(_counts(with_keys_of(current.read(), stale)))
+        return {"users": changed_users, "groups": regions.replace(stored, groups, load)}
 
     updates = USER_RECORDS.stream(spark, source, run.pace).where("userid IS NOT NULL")
     return for_each_batch(updates, recount, state, run)

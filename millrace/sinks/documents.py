@@ -9,12 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.changelog import not_yet_stored
+from millrace.operators.changelog import earliest_per_key, not_yet_stored
 from millrace.sinks.folders import LoadFolder
 from millrace.storage import save_rows
 
 CONNECTOR = "mongodb"
 
+# A load writes a day's documents in at most this many files.
+_FILES_PER_DAY = 64
+
+
+def _once(documents: DataFrame, *also_by: str) -> DataFrame:
+    """One document for each id: the least, so that a repeated load picks the same."""
+    return earliest_per_key(documents, [*also_by, "document_id"], documents.columns)
+
 
 class FolderCollection(LoadFolder):
     """One JSON document per line, laid out by `log_date`. Equal document ids must have equal dates."""
@@ -23,9 +31,11 @@ class FolderCollection(LoadFolder):
         super().__init__(spark, path, f"{schema}, log_date date", ["log_date"], "json", along="log_date")
 
     def insert(self, documents: DataFrame, load: str) -> int:
-        """Add the documents whose `document_id` is new, reading only their days; return their number."""
+        """Add the documents whose `document_id` is new, once each, reading only their days; count them."""
         new = not_yet_stored(documents, self.near(documents), ["document_id"])
-        return self.append(new.repartitionByRange("log_date", "document_id"), load)
+        # One shuffle both brings equal ids together and gathers each day in few files.
+        dealt = new.withColumn("_file", F.pmod(F.xxhash64("document_id"), _FILES_PER_DAY))
+        return self.append(_once(dealt.repartition("log_date", "_file"), "log_date", "_file"), load)
 
 
 class MongoCollection:
@@ -36,7 +46,7 @@ class MongoCollection:
 
     def insert(self, documents: DataFrame, load: str) -> int:
         """Upsert the documents; return their number."""
-        identified = documents.drop("log_date").withColumn("_id", F.col("document_id"))
+        identified = _once(documents.drop("log_date")).withColumn("_id", F.col("document_id"))
         return save_rows(identified, format=CONNECTOR, mode="append", **{"connection.uri": self._uri})
 
 

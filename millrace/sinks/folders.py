@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.frames import no_rows
-from millrace.operators.extents import Extent
+from millrace.operators.changelog import not_yet_stored
+from millrace.operators.extents import Extent, select_within
 from millrace.sources.folders import LOAD_COLUMN, read_folder, stream_folder
 from millrace.storage import Folder, write_rows
 
@@ -39,7 +40,10 @@ def read_output(
     """
     if not any(Folder(spark, path)):
         return no_rows(spark, schema)
-    rows = read_folder(spark, path, schema, file_format)
+    return _with_empty_texts(read_folder(spark, path, schema, file_format), partition_by)
+
+
+def _with_empty_texts(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.fillna("", list(partition_by)) if partition_by else rows
 
 
@@ -66,13 +70,17 @@ class LoadFolder:
         self._spark, self._partition_by, self._format = spark, partition_by, file_format
         self._along = along
         self._extents: dict[str, Extent] = {}
+        # A folder has one writer, so once this object has written it need not list the loads again.
+        self._is_writer, self._listed = False, None
 
     def __contains__(self, load: str) -> bool:
         return _child(load) in self.folder
 
     def loads(self) -> list[str]:
         """The names of the loads, sorted."""
-        return sorted(name.removeprefix(_child("")) for name in self.folder)
+        if self._listed is None or not self._is_writer:
+            self._listed = {name.removeprefix(_child("")) for name in self.folder}
+        return sorted(self._listed)
 
     def append(self, rows: DataFrame, load: str) -> int:
         """Add the folder's columns of `rows` unless the load is there; return the number of rows added."""
@@ -86,8 +94,14 @@ class LoadFolder:
             added = write_rows(rows, staged, self._partition_by, self._format)
             if self._along:
                 Folder(self._spark, staged).write_text(_EXTENT_NOTE, json.dumps(extent.get))
+        self._listed = {*self._listed, load} if self._is_writer and self._listed is not None else None
+        self._is_writer = True
         return added
 
+    def append_new(self, rows: DataFrame, keys: Sequence[str], load: str) -> int:
+        """`append` the rows whose `keys` are not stored yet. Equal keys must be equal in `along`."""
+        return self.append(not_yet_stored(rows, self.near(rows), keys), load)
+
     def read(self, load: str | None = None) -> DataFrame:
         """All rows, or those of one load."""
         path = self.folder / _child(load) if load else self.folder.path
@@ -103,15 +117,15 @@ class LoadFolder:
                 self._extents[load] = Extent.of(self.read(load), self._along)
         return self._extents[load]
 
-    def within(self, extent: Extent) -> DataFrame:
-        """The rows whose `along` lies in the extent."""
-        children = [_child(load) for load in self.loads() if self.extent(load).overlaps(extent)]
+    def within(self, *extents: Extent) -> DataFrame:
+        """The rows whose `along` lies in any of the extents."""
+        children = [_child(load) for load in self.loads() if any(map(self.extent(load).overlaps, extents))]
         rows = read_folder(self._spark, self.folder.path, self.schema, self._format, only=children)
-        return extent.select(rows, self._along)
+        return select_within(_with_empty_texts(rows, self._partition_by), self._along, extents)
 
     def near(self, batch: DataFrame) -> DataFrame:
-        """The rows within the batch's extent of `along`."""
-        return self.within(Extent.of(batch, self._along)) if any(self.folder) else self.read()
+        """The rows in the stretches of `along` that the batch covers, so one old row adds just its own."""
+        return self.within(*Extent.stretches(batch, self._along)) if self.loads() else self.read()
 
     def stream(self) -> DataFrame:
         """Follow a folder of Parquet loads as a stream."""
@@ -139,8 +153,8 @@ def append_split(rows: DataFrame, by: str, outputs: Mapping[str, LoadFolder], lo
 class Quarantine(LoadFolder):
     """A folder for rejected input: the rows as they came, plus the `reason`."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, f"{schema}, reason string")
+    def __init__(self, spark: SparkSession, path: str, schema: str, along: str | None = None):
+        super().__init__(spark, path, f"{schema}, reason string", along=along)
 
     def set_aside(self, judged: DataFrame, load: str) -> int:
         """Append the rows that have a reason; return their number."""

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.frames import is_known_empty, no_rows
+from millrace.frames import is_known_empty, is_small, no_rows
 from millrace.operators.changelog import latest_per_key
+from millrace.operators.skew import with_keys_of
 from millrace.storage import Folder, write_rows
 
 
@@ -81,18 +82,30 @@ class KeyedTable:
         self._keys, self._version, self._fan_in = list(keys), list(version), fan_in
         self._stored_schema = f"{schema}, _deleted boolean, _number bigint"
         self._columns = StructType.fromDDL(schema).names
+        # The writer knows the parts without listing them again.
+        self._written: list[_Part] | None = None
 
     def __contains__(self, load: str) -> bool:
-        return any(part.load == load for part in _parts(self._folder))
+        return any(part.load == load for part in self._parts())
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The live rows, now or as they were before the named load. Filters on keys reach the files."""
-        parts = _live(list(takewhile(lambda part: part.load != before, _parts(self._folder))))
+    def read(self, before: str | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The live rows, now or as they were before the named load. Filters on keys reach the files.
+
+        `keys` has some or all of the key columns. Only rows with such values are then merged and returned.
+        """
+        parts = self._live(before)
         rows = self._scan(parts)
+        if keys is not None:
+            rows = with_keys_of(rows, keys)
         if len(parts) > 1:
             rows = self._winners(rows)
         return rows.where("NOT _deleted").select(*self._columns)
 
+    def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
+        """At least the rows with these `keys`, to join a batch to: all rows where that is cheaper."""
+        parts = self._live(before)
+        return self.read(before, None if len(parts) == 1 and is_small(self._scan(parts)) else keys)
+
     def merge(self, changes: DataFrame, load: str, keep_when: Column | bool = True) -> int:
         """Upsert the `changes` that meet `keep_when` and delete the others' keys; return the rows written.
 
@@ -113,8 +126,14 @@ class KeyedTable:
         differences = sides.where("_sides = 1").drop("_sides")
         return self._apply(latest_per_key(differences, self._keys, [~F.col("_deleted")]), load)
 
+    def _parts(self) -> list[_Part]:
+        return self._written or _parts(self._folder)
+
+    def _live(self, before: str | None) -> list[_Part]:
+        return _live(list(takewhile(lambda part: part.load != before, self._parts())))
+
     def _apply(self, changes: DataFrame, load: str) -> int:
-        parts = _parts(self._folder)
+        parts = self._parts()
         if any(part.load == load for part in parts):
             return 0
         number = parts[-1].number + 1 if parts else 0
@@ -131,8 +150,11 @@ class KeyedTable:
             rows = self._winners(rows)
         if since == 0 and not self._version:
             rows = rows.where("NOT _deleted")
-        with self._folder.publishing(_Part(number, since, load).name) as staged:
-            return write_rows(rows, staged)
+        part = _Part(number, since, load)
+        with self._folder.publishing(part.name) as staged:
+            written = write_rows(rows, staged)
+        self._written = [*parts, part]
+        return written
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.changelog import latest_per_key
 from millrace.operators.extents import Extent
+from millrace.operators.skew import with_keys_of
 from millrace.sinks.folders import LoadFolder
 from millrace.sinks.keyed import KeyedTable
 from millrace.streaming.grace import Grace
@@ -28,9 +29,11 @@ class ChangeTopic(LoadFolder):
         """Publish new values, one per key, unless the load is there."""
         return self.append(changes.withColumn("revision", F.lit(len(self.loads()))), load)
 
-    def last_published(self, extent: Extent | None = None) -> DataFrame:
-        """What a consumer knows after reading the whole topic, of all keys or of those within an extent."""
+    def last_published(self, extent: Extent | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """What a consumer knows after reading the whole topic: of all keys, or of some within an extent."""
         rows = self.read() if extent is None else self.within(extent)
+        if keys is not None:
+            rows = with_keys_of(rows, keys)
         if len(self.loads()) > 1:
             rows = latest_per_key(rows, self._keys, ["revision"]).select(*rows.columns)
         return rows.drop("revision")

@@ -20,5 +20,5 @@ def extend_sessions(
     Returns the number of rows written. `merges` is as for `merge_spans`.
     """
     spans = events.selectExpr(key, "log_time AS first_time", "log_time AS last_time", *merges)
-    touched = sessions_near(table.read(before=load), spans, key, gap_seconds)
+    touched = sessions_near(table.lookup(events.select(key), before=load), spans, key, gap_seconds)
     return table.replace(touched, merge_spans(spans.unionByName(touched), key, gap_seconds, **merges), load)
