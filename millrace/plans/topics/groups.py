@@ -6,18 +6,20 @@ commit there, even if that went backwards; without one it starts at the earliest
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.frames import materialize
+from millrace.frames import materialize, materialize_if_any
 from millrace.functions.times import HOUR, floor_time
-from millrace.operators.changelog import records
-from millrace.operators.skew import lookup_join
+from millrace.operators.changelog import not_yet_stored, records
+from millrace.operators.skew import lookup_join, with_keys_of
 from millrace.plans.catalog import job, query
-from millrace.sinks.folders import LoadFolder
-from millrace.sources.broker import stream_messages
+from millrace.sinks.folders import LoadFolder, load_name
+from millrace.sources.broker import read_messages, stream_messages
 from millrace.sources.datasets import GROUP_COMMITS, MESSAGES, POSITION
-from millrace.storage import scratch
+from millrace.storage import Folder, scratch
 from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch
 
 PARTITION = ["topic", "log_partition"]
@@ -25,12 +27,14 @@ ASSIGNMENT = ["group_name", *PARTITION]
 
 # Lag is added up from blocks of 2 ** 12 offsets.
 _BLOCK_BITS = 12
+# Stands for the commit of a partition that has none. Every real commit outranks it.
+_NO_COMMIT = -(2**63)
 
 
 def positions(commits: DataFrame) -> DataFrame:
-    """next_offset of each group in each partition for which it has a commit."""
-    latest = F.max_by("next_offset", F.struct("commit_id", "committed_at"))
-    return commits.groupBy(*ASSIGNMENT).agg(latest.alias("next_offset"))
+    """next_offset and commit_id of each group in each partition for which it has a commit."""
+    latest = F.max_by("next_offset", F.struct("commit_id", "next_offset"))
+    return commits.groupBy(*ASSIGNMENT).agg(latest.alias("next_offset"), F.max("commit_id").alias("commit_id"))
 
 
 def subscriptions(commits: DataFrame) -> DataFrame:
@@ -39,22 +43,23 @@ def subscriptions(commits: DataFrame) -> DataFrame:
 
 
 def unread(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """Each message once for every subscribed group that has not passed it."""
+    """Each message once for every subscribed group that has not passed it, with the deciding commit_id."""
     offered = lookup_join(messages, subscriptions(commits), ["topic"])
     placed = lookup_join(offered, positions(commits), ASSIGNMENT, "left")
-    return placed.where("next_offset IS NULL OR log_offset >= next_offset").drop("next_offset")
+    due = placed.where("next_offset IS NULL OR log_offset >= next_offset").drop("next_offset")
+    return due.withColumn("commit_id", F.coalesce("commit_id", F.lit(_NO_COMMIT)))
 
 
-def _commits_after(delivered: DataFrame, earlier: DataFrame) -> DataFrame:
-    """A commit just past the last delivered offset of each partition, numbered above the earlier ones."""
-    progress = delivered.groupBy(*ASSIGNMENT).agg((F.max("log_offset") + 1).alias("next_offset"))
-    commit_id = earlier.agg(F.max("commit_id")).scalar() + 1 + F.monotonically_increasing_id()
-    return progress.withColumns({"commit_id": commit_id, "committed_at": F.current_timestamp()})
+def _commits_after(delivered: DataFrame) -> DataFrame:
+    """A commit just past the last delivered offset of each partition, under the id that it goes on from."""
+    progress = delivered.groupBy(*ASSIGNMENT, "commit_id").agg((F.max("log_offset") + 1).alias("next_offset"))
+    return progress.withColumn("committed_at", F.current_timestamp())
 
 
 def delivery_folder(spark: SparkSession, path: str) -> LoadFolder:
     """The messages that `deliver_to_groups` has delivered, laid out by group."""
-    return LoadFolder(spark, path, f"group_name string, {MESSAGES.schema}", partition_by=["group_name"])
+    schema = f"group_name string, commit_id bigint, {MESSAGES.schema}"
+    return LoadFolder(spark, path, schema, partition_by=["group_name"], along="log_offset")
 
 
 @job
@@ -63,20 +68,44 @@ def deliver_to_groups(
 ) -> Report:
     """Deliver to every group the records from its position on, each once, and then commit its progress.
 
-    `commits` holds the commits made elsewhere and is only read. The job's own go to `commits` under `state`,
-    in the same form.
+    `commits` holds the commits made elsewhere and is only read. A new one there subscribes or moves a group,
+    which then gets every record from that position on, also those that the stream has passed. Records may
+    arrive in any order.
+
+    The job's own commits go to `commits` under `state`, in the same form. Each has the id of the commit that
+    it goes on from, so it never outranks a later one from elsewhere.
     """
     deliveries = delivery_folder(spark, output)
     own_commits = LoadFolder(spark, f"{state}/commits", GROUP_COMMITS.schema)
-
-    def deliver(batch: DataFrame, load: str) -> Report:
-        known = GROUP_COMMITS.read(spark, commits).unionByName(own_commits.read())
-        delivered = deliveries.append(unread(batch.distinct(), known), load)
-        committed = own_commits.append(_commits_after(deliveries.read(load), known), load)
-        return {"delivered": delivered, "commits": committed}
-
-    messages = stream_messages(spark, source, pace=run.pace)
-    return for_each_batch(messages, deliver, state, run)
+    served = LoadFolder(spark, f"{state}/served", GROUP_COMMITS.schema)
+
+    def deliver(messages: DataFrame, by: DataFrame, load: str) -> Counter:
+        delivery = [*ASSIGNMENT, "commit_id", "log_offset"]
+        new = not_yet_stored(unread(messages.distinct(), by), deliveries.near(messages), delivery)
+        report = Counter(delivered=deliveries.append(new, load))
+        for uncommitted in sorted(set(deliveries.loads()) - set(own_commits.loads())):
+            report["commits"] += own_commits.append(_commits_after(deliveries.read(uncommitted)), uncommitted)
+        return report
+
+    def serve_new_commits() -> Counter:
+        report = Counter()
+        new = materialize_if_any(GROUP_COMMITS.read(spark, commits).subtract(served.read()))
+        if new is not None:
+            if "checkpoint" in Folder(spark, state):
+                moved = with_keys_of(served.read().union(new), subscriptions(new))
+                passed = with_keys_of(read_messages(spark, source), new.select("topic"))
+                report = deliver(passed, materialize(moved), load_name())
+            served.append(new, load_name())
+        return report
+
+    def deliver_batch(batch: DataFrame, load: str) -> Report:
+        report = serve_new_commits()
+        report.update(deliver(batch, served.read(), load))
+        return report
+
+    report = serve_new_commits()
+    report.update(for_each_batch(stream_messages(spark, source, pace=run.pace), deliver_batch, state, run))
+    return dict(report)
 
 
 @query
