@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VarcharType
 
+# The default of a column that takes the time of the table's clock.
+CLOCK = "CURRENT_TIMESTAMP"
+
 
 class ContractError(ValueError):
     """Data or a schema change that a contract does not allow."""
@@ -16,12 +19,13 @@ class ContractError(ValueError):
 
 @dataclass(frozen=True)
 class Field:
-    """A column with its SQL type, whether it may be null, and for text its limit in characters."""
+    """A column with its SQL type, whether it may be null, its limit in characters, and its SQL default."""
 
     name: str
     type: str
     required: bool = False
     max_length: int | None = None
+    default: str | None = None
 
     @classmethod
     def of(cls, column: StructField) -> Field:
@@ -37,14 +41,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Contract:
-    """The columns of a record or a table, in order."""
+    """The columns of a record or a table, in order, and a table's primary key."""
 
     fields: tuple[Field, ...]
+    primary_key: tuple[str, ...] = ()
 
     @classmethod
-    def parse(cls, ddl: str) -> Contract:
-        """From column definitions such as `id bigint NOT NULL, name varchar(50)`."""
-        return cls(tuple(map(Field.of, StructType.fromDDL(ddl))))
+    def parse(cls, ddl: str, primary_key: Sequence[str] = (), **defaults: str) -> Contract:
+        """From column definitions such as `id bigint NOT NULL, name varchar(50)`, and defaults by column."""
+        fields = map(Field.of, StructType.fromDDL(ddl))
+        return cls(tuple(replace(one, default=defaults.get(one.name)) for one in fields), tuple(primary_key))
 
     @property
     def names(self) -> list[str]:
@@ -63,27 +69,30 @@ class Contract:
     def retyped(self, types: Mapping[str, str]) -> Contract:
         """The contract of the same rows after the named fields have been converted to other types."""
         fields = (replace(field, type=types.get(field.name, field.type)) for field in self.fields)
-        return Contract(tuple(fields))
+        return replace(self, fields=tuple(fields))
 
     def check(self, rows: DataFrame) -> None:
-        """Raise unless `rows` has every required column, and the contract's type in each one it has."""
+        """Raise unless `rows` has the required columns without a default, and the right type in each."""
         types = dict(rows.dtypes)
         for field in self.fields:
-            if field.required and field.name not in types:
+            if field.required and field.default is None and field.name not in types:
                 raise ContractError(f"required column {field.name} is missing")
             if types.get(field.name, field.type) != field.type:
                 raise ContractError(f"column {field.name} is {types[field.name]}, not {field.type}")
 
-    def project(self, rows: DataFrame) -> DataFrame:
-        """Read `rows` through the contract: other columns are dropped and absent optional ones are null."""
+    def project(self, rows: DataFrame, now: Column | None = None) -> DataFrame:
+        """Read `rows` through the contract: other columns are dropped, and absent ones take their default.
+
+        `now` is the time of the clock, by default the present.
+        """
         self.check(rows)
+
+        def default(field: Field) -> Column:
+            value = now if field.default == CLOCK and now is not None else F.expr(field.default or "NULL")
+            return value.cast(field.type).alias(field.name)
+
         present = set(rows.columns)
-        return rows.select(
-            *(
-                field.name if field.name in present else F.lit(None).cast(field.type).alias(field.name)
-                for field in self.fields
-            )
-        )
+        return rows.select(*(field.name if field.name in present else default(field) for field in self.fields))
 
     def missing_fields(self) -> Column:
         """Names of a row's required fields that are null, joined by commas; null if there are none."""
@@ -113,6 +122,7 @@ class Contract:
             if field.name not in known and field.required:
                 raise ContractError(f"new field {field.name} must be optional")
         for field in self.fields:
-            if field.required and field.name not in record.names:
+            if field.required and field.default is None and field.name not in record.names:
                 raise ContractError(f"required field {field.name} cannot be dropped")
-        return Contract(self.fields + tuple(field for field in record.fields if field.name not in known))
+        added = tuple(field for field in record.fields if field.name not in known)
+        return replace(self, fields=self.fields + added)

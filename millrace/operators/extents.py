@@ -63,10 +63,13 @@ class Extent:
         return select_within(rows, column, [self])
 
 
+def is_within(column: str, kind: str, extents: Sequence[Extent]) -> Column:
+    """Does a column of this type lie in any of the extents? Files and databases can filter by that."""
+    value = _FROM_NUMBER[kind]
+    bounds = ((value(F.lit(extent.least)), value(F.lit(extent.greatest))) for extent in extents if extent)
+    return reduce(or_, (F.col(column).between(*pair) for pair in bounds), F.lit(False))
+
+
 def select_within(rows: DataFrame, column: str, extents: Sequence[Extent]) -> DataFrame:
-    """The rows within any of the extents. Files and databases can filter by these constant bounds."""
-    value = _FROM_NUMBER[dict(rows.dtypes)[column]]
-    bounds = [(value(F.lit(extent.least)), value(F.lit(extent.greatest))) for extent in extents if extent]
-    if not bounds:
-        return rows.limit(0)
-    return rows.where(reduce(or_, (F.col(column).between(*pair) for pair in bounds)))
+    """The rows within any of the extents."""
+    return rows.where(is_within(column, dict(rows.dtypes)[column], extents))

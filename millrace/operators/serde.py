@@ -16,12 +16,16 @@ def _writer_columns(schema_id: Column, layout: Column) -> list[Column]:
     return [frame_for(schema_id).alias("_frame"), layout.alias("_layout")]
 
 
-def decode_messages(messages: DataFrame, schemas: DataFrame, reader: Sequence[ReaderField]) -> DataFrame:
+def decode_messages(
+    messages: DataFrame, schemas: DataFrame, reader: Sequence[ReaderField], names: Sequence[str] = ()
+) -> DataFrame:
     """Add `status`, `writer_version` and the struct `record` of the reader's fields to every message.
 
     Each payload is read with the one of `schemas` that its frame names, and fields match by name. The status
     is deleted (null payload), bad_frame, unknown_schema, incompatible (the writer cannot supply the reader's
     fields), corrupt or ok. `record` is null unless it is ok. No payload makes the job fail.
+
+    `names` may give the fields of `record` other names than the reader's, place by place.
     """
     version = F.col("version_no").alias("writer_version")
     writers = schemas.select(version, *_writer_columns(F.col("schema_id"), F.col("layout")))
@@ -34,7 +38,7 @@ def decode_messages(messages: DataFrame, schemas: DataFrame, reader: Sequence[Re
         if field.type == "string":
             value = value.cast("string")
             has_bad_text |= ~F.is_valid_utf8(value)
-        values.append(value.alias(field.name))
+        values.append(value.alias(names[index] if names else field.name))
     status = (
         F.when(F.isnull("payload"), "deleted")
         .when(F.isnull("_frame"), "bad_frame")

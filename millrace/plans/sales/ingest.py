@@ -30,7 +30,7 @@ PRIMARY_KEY = ("transaction_id", "inserted_at")
 def sales_table(spark: SparkSession, tables: str) -> Table:
     """The sales table in a folder of tables or a database, created empty if it is not there."""
     table = open_table(spark, tables, SALES_TABLE.name, along="inserted_at")
-    return table.admit(Contract.parse(SALES_DEFINITION), evolve=False)
+    return table.admit(Contract.parse(SALES_DEFINITION, PRIMARY_KEY), evolve=False)
 
 
 def as_table_rows(feed: DataFrame) -> DataFrame:

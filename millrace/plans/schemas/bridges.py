@@ -1,11 +1,11 @@
-"""Bridges between Avro topics and typed folders, which let any job work from topic to topic.
+"""Bridges between Avro topics and typed folders, for the jobs that have no topic form of their own.
 
 `renames` maps the names on the side that is read to those on the side that is written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from millrace.frames import cached
 from millrace.operators.contracts import Contract
 from millrace.operators.serde import decode_messages, encode_under, unreadable
-from millrace.operators.typed_records import as_record, from_record, reader_of_columns
+from millrace.operators.typed_records import (
+    STORABLE_MILLIS,
+    as_record,
+    from_record,
+    reader_of_columns,
+    refuse_far_times,
+)
 from millrace.plans.catalog import job, query
 from millrace.plans.sales.export import (
     EXPORT_TOPIC,
@@ -22,11 +28,10 @@ from millrace.plans.sales.export import (
     export_sales,
     when_all_is_due,
 )
-from millrace.plans.telemetry.filters import HIGH_TOPIC, forward_high_temperatures
 from millrace.sinks.folders import LoadFolder, Quarantine, accepted, read_output
 from millrace.sinks.topics import addressed, open_topic
 from millrace.sources.broker import stream_messages
-from millrace.sources.datasets import MESSAGES, SALES_TABLE, SCHEMA_VERSIONS, TELEMETRY, TELEMETRY_TOPIC
+from millrace.sources.datasets import LOG_ORDER, MESSAGES, SALES_TABLE, SCHEMA_VERSIONS
 from millrace.sources.folders import stream_folder
 from millrace.sources.registry import SUBJECT_SUFFIX, latest_version, registered_schemas
 from millrace.storage import Folder, scratch
@@ -47,19 +52,21 @@ def decode_to_log(
     quarantine: str,
     state: str,
     renames: Mapping[str, str] | None = None,
+    subject: str | None = None,
     run: Run = BACKLOG,
 ) -> Report:
     """Follow a registered topic and store it as a typed log with `fields`, such as "id bigint, at timestamp".
 
-    Only schemas of the topic's own subject are accepted. Fields that a writer lacks are null, as are all
-    fields of a delete marker.
+    Only schemas of the `subject` are accepted, by default the topic's own. Fields that a writer lacks are
+    null, as are all fields of a delete marker. A record with a time that no column can hold is quarantined.
     """
     columns = Contract(tuple(field for field in Contract.parse(fields).fields if field.name not in _ENVELOPE))
+    reader, is_own = reader_of_columns(columns), F.col("subject") == (subject or topic + SUBJECT_SUFFIX)
     rejects = Quarantine(spark, quarantine, MESSAGES.schema)
 
     def decode(batch: DataFrame, load: str) -> Report:
-        writers = registered_schemas(spark, registry).where(F.col("subject") == topic + SUBJECT_SUFFIX)
-        with cached(decode_messages(batch, writers, reader_of_columns(columns))) as decoded:
+        read = decode_messages(batch, registered_schemas(spark, registry).where(is_own), reader)
+        with cached(refuse_far_times(read, columns, -STORABLE_MILLIS, STORABLE_MILLIS)) as decoded:
             rows = (
                 decoded.where("status IN ('ok', 'deleted')")
                 .withColumnRenamed("writer_version", "schema_version")
@@ -89,61 +96,34 @@ def encode_to_topic(
     key: str = "record_key",
     time: str = "log_time",
     renames: Mapping[str, str] | None = None,
+    order: Sequence[str] = (),
+    deletes: str = "false",
     run: Run = BACKLOG,
 ) -> Report:
     """Follow a typed folder and publish its rows as Avro under a subject's latest schema.
 
     `schema` declares the folder's columns, of which `key` and `time` become the message's key and time.
-    `topics` is a broker or a folder of topics, and the subject is by default the topic's own.
+    `topics` is a broker or a folder of topics, and the subject is by default the topic's own. Messages are
+    sent in the `order` of some columns: by default the revision and position that rows have, then their time.
+    Rows that meet the SQL condition `deletes` become delete markers.
     """
     log, rejects = open_topic(spark, topics, topic), Quarantine(spark, quarantine, schema)
     envelope = {"record_key": F.col(key).cast("string"), "log_time": F.col(time)}
-    rows = stream_folder(spark, source, schema, run.pace)
-    record = as_record(rows, renames or {})
+    rows = stream_folder(spark, source, schema, run.pace_in_order)
+    order = order or [name for name in ("revision", *LOG_ORDER, time) if name in rows.columns]
+    record, has_value = as_record(rows, renames), ~F.expr(deletes).eqNullSafe(True)
+    unless_deleted = {name: F.when(has_value, F.col(name)) for name in ("payload", "reason")}
 
     def encode(batch: DataFrame, load: str) -> Report:
         writer = latest_version(registered_schemas(spark, registry), subject or topic + SUBJECT_SUFFIX)
-        with cached(encode_under(batch, writer, record)) as encoded:
+        with cached(encode_under(batch, writer, record).withColumns(unless_deleted)) as encoded:
             messages = addressed(accepted(encoded), topic).withColumns(envelope)
-            return {"delivered": log.append(messages, load), "refused": rejects.set_aside(encoded, load)}
+            delivered = log.append(messages, load, [*order, "payload"])
+            return {"delivered": delivered, "refused": rejects.set_aside(encoded, load)}
 
     return for_each_batch(rows, encode, state, run)
 
 
-def _printable(spark: SparkSession, topic: str) -> DataFrame:
-    messages = read_output(spark, topic, MESSAGES.schema)
-    return messages.select("topic", "record_key", "log_time", F.hex("payload").alias("payload_hex"))
-
-
-@query
-def high_temperature_avro_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw readings of 30 degrees or more, as Avro messages under the telemetry's latest schema."""
-    work, registry = scratch(spark), SCHEMA_VERSIONS.path(data_dir)
-    decode_to_log(
-        spark,
-        source=MESSAGES.path(data_dir),
-        registry=registry,
-        topic=TELEMETRY_TOPIC,
-        fields=TELEMETRY.schema,
-        output=work / "readings",
-        quarantine=work / "unreadable",
-        state=work / "decoder",
-    )
-    forward_high_temperatures(spark, work / "readings", work / "high", work / "filter")
-    encode_to_topic(
-        spark,
-        source=work / "high",
-        schema=TELEMETRY.schema,
-        registry=registry,
-        topics=work.path,
-        topic=HIGH_TOPIC,
-        quarantine=work / "refused",
-        state=work / "encoder",
-        subject=TELEMETRY_TOPIC + SUBJECT_SUFFIX,
-    )
-    return _printable(spark, work / HIGH_TOPIC)
-
-
 @query
 def sales_table_to_avro_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table's rows as Avro messages, keyed by category and stamped with the time of their poll."""
@@ -161,5 +141,7 @@ def sales_table_to_avro_topic(spark: SparkSession, data_dir: str) -> DataFrame:
         subject=SOURCE_TOPIC + SUBJECT_SUFFIX,
         time="poll_time",
         renames={"sold_ms": "timestamp"},
+        order=["inserted_at"],
     )
-    return _printable(spark, work / EXPORT_TOPIC)
+    messages = read_output(spark, work / EXPORT_TOPIC, MESSAGES.schema)
+    return messages.select("topic", "record_key", "log_time", F.hex("payload").alias("payload_hex"))

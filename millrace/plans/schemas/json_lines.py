@@ -44,15 +44,17 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
 
 @job
-def decode_json_lines(
-    spark: SparkSession, source: str, output: str, quarantine: str, load: str | None = None
-) -> Report:
-    """Decode keyed JSON lines into a typed table of readings, and quarantine the invalid ones."""
-    load = load_name(load)
+def decode_json_lines(spark: SparkSession, source: str, output: str, quarantine: str) -> Report:
+    """Decode keyed JSON lines into a typed table of readings, and quarantine the invalid ones.
+
+    A later run adds only the lines whose ids are new.
+    """
+    load, readings = load_name(), LoadFolder(spark, output, LINE_READINGS, along="line_id")
+    rejects = Quarantine(spark, quarantine, BAD_LINES, along="line_id")
     with cached(decode_lines(CONSOLE_LINES.read(spark, source))) as lines:
         return {
-            "decoded": LoadFolder(spark, output, LINE_READINGS).append(accepted(lines), load),
-            "quarantined": Quarantine(spark, quarantine, BAD_LINES).set_aside(lines, load),
+            "decoded": readings.append_new(accepted(lines), ["line_id"], load),
+            "quarantined": rejects.append_new(lines.where("reason IS NOT NULL"), ["line_id"], load),
         }
 
 

@@ -10,6 +10,7 @@ from millrace.operators.ordered import OrderedGroups, row_number
 from millrace.plans.catalog import job, query
 from millrace.plans.schemas.compatibility import gate_writers
 from millrace.sinks.folders import LoadFolder, load_name
+from millrace.sinks.registry import copy_registry
 from millrace.sources.datasets import SCHEMA_PROPOSALS, SCHEMA_VERSIONS
 from millrace.sources.registry import valid_schemas
 from millrace.storage import scratch
@@ -48,7 +49,6 @@ def register_schemas(spark: SparkSession, proposals: str, registry: str) -> Repo
 @query
 def schema_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the registry after each subject's first admissible proposal has been registered."""
-    registry = LoadFolder(spark, scratch(spark).path, SCHEMA_VERSIONS.schema)
-    registry.append(SCHEMA_VERSIONS.load(spark, data_dir), "opening")
-    register_schemas(spark, SCHEMA_PROPOSALS.path(data_dir), registry.folder.path)
-    return registry.read()
+    registry = copy_registry(spark, SCHEMA_VERSIONS.path(data_dir), scratch(spark).path)
+    register_schemas(spark, SCHEMA_PROPOSALS.path(data_dir), registry)
+    return SCHEMA_VERSIONS.read(spark, registry)

@@ -1,35 +1,120 @@
-"""A table for every registered topic, defined by the topic's latest schema."""
+"""Streaming Avro topics into tables and collections that take their columns from the registry.
+
+A table holds each record once, with its position before its fields. Spark does not tell names apart by case,
+so a field whose name is taken gets the column `name#place`, such as `ID#3` beside `id`.
+"""
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from urllib.parse import quote, unquote
+from dataclasses import replace
+from functools import cache, reduce
+from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.frames import cached, materialize, no_rows
+from millrace.functions.avro_binary import ReaderField
+from millrace.functions.messages import framed_schema_id
+from millrace.functions.times import EARLIEST_MILLIS, LATEST_MILLIS, utc_date
+from millrace.operators.changelog import not_yet_stored
+from millrace.operators.contracts import Contract, Field
 from millrace.operators.serde import decode_messages, unreadable
-from millrace.operators.skew import lookup_join
-from millrace.operators.typed_records import columns_of_schema, from_record, reader_of_schema
+from millrace.operators.skew import lookup_join, with_keys_of
+from millrace.operators.typed_records import (
+    STORABLE_MILLIS,
+    columns_of_schema,
+    from_record,
+    reader_of_columns,
+    reader_of_schema,
+    refuse_far_times,
+)
 from millrace.plans.catalog import job, query
-from millrace.sinks.folders import Quarantine, load_name
-from millrace.sinks.tables import FolderTable
-from millrace.sources.broker import read_messages
-from millrace.sources.datasets import MESSAGES, SCHEMA_VERSIONS
+from millrace.plans.users.tables import USERS_TOPIC
+from millrace.sinks.documents import open_collection
+from millrace.sinks.folders import LoadFolder, Quarantine
+from millrace.sinks.tables import Table, open_table
+from millrace.sources.broker import stream_messages
+from millrace.sources.database import is_database
+from millrace.sources.datasets import MESSAGES, POSITION, SCHEMA_VERSIONS, TELEMETRY_TOPIC
 from millrace.sources.registry import SUBJECT_SUFFIX, latest_versions, registered_schemas, subject_of
-from millrace.storage import Folder, scratch, write_rows
-from millrace.streaming.runner import Report
+from millrace.storage import scratch, write_rows
+from millrace.streaming.runner import BACKLOG, Report, Run, for_each_batch
 
 COLUMN_DESCRIPTIONS = """topic string, column_name string, column_no int, column_type string,
     nullable boolean, filled_rows bigint"""
+EVOLVED_TABLES = """topic string, log_partition int, log_offset bigint, registertime bigint, userid string,
+    regionid string, gender string, id bigint, temperature int, humidity int, read_at timestamp_ntz"""
 
-_TABLE_PREFIX = "topic="
+_POSITION = Contract((Field("log_partition", "int", True), Field("log_offset", "bigint", True)))
+_DOCUMENT = Contract((Field("document_id", "string"), Field("log_date", "date")))
 # A small topic cannot keep a cluster busy on its own.
-_TOPICS_AT_ONCE = 4
+_MOST_TOPICS_AT_ONCE = 64
+
+
+def topic_table(spark: SparkSession, tables: str, topic: str) -> Table:
+    """A topic's table in a folder of tables or a database."""
+    name = topic if is_database(tables) else f"topic={quote(topic, safe='')}"
+    return open_table(spark, tables, name, along="log_offset")
+
+
+def _field_name(column: Field) -> str:
+    return column.name.partition("#")[0]
+
+
+def _record_columns(columns: Contract) -> Contract:
+    """The columns after the two that identify a row."""
+    return Contract(columns.fields[2:])
+
+
+def _with_fields(columns: Contract, fields: Contract, required: bool = False) -> Contract:
+    """The columns, and one for each of the fields that they lack. It is optional unless both say otherwise."""
+    known = set(map(_field_name, _record_columns(columns).fields))
+    for field in (field for field in fields.fields if field.name not in known):
+        is_taken = field.name.lower() in map(str.lower, columns.names)
+        name = f"{field.name}#{len(columns.fields)}" if is_taken else field.name
+        columns = Contract((*columns.fields, replace(field, name=name, required=required and field.required)))
+    return columns
+
+
+def _decode_as(
+    messages: DataFrame, writers: DataFrame, columns: Contract, wanted: Sequence[ReaderField] = ()
+) -> DataFrame:
+    """`decode_messages` with a `record` of these columns. Only `wanted` fields are required or defaulted."""
+    rules = {field.name: field for field in wanted}
+    reader = [
+        rules.get(_field_name(column), optional)._replace(name=_field_name(column), type=optional.type)
+        for column, optional in zip(columns.fields, reader_of_columns(columns))
+    ]
+    return decode_messages(messages, writers, reader, names=columns.names)
+
+
+def _insert_new(table: Table, decoded: DataFrame, rejects: Quarantine, load: str) -> Counter:
+    """Insert the readable records that the table lacks, and quarantine the others."""
+    with cached(decoded):
+        fields = from_record(_record_columns(table.definition))
+        records = decoded.where("status = 'ok'").select(*POSITION, *fields)
+        quarantined = rejects.set_aside(unreadable(decoded), load)
+        loaded = table.append(not_yet_stored(records, table.near(records), POSITION), load)
+        return Counter(loaded=loaded, quarantined=quarantined)
+
+
+def _for_all(spark: SparkSession, sink: Callable[[Row], Counter], targets: Sequence[Row]) -> Report:
+    report = Counter()
+    with ThreadPoolExecutor(min(spark.sparkContext.defaultParallelism, _MOST_TOPICS_AT_ONCE)) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(sink), target) for target in targets]:
+            report.update(done.result())
+    return report
+
+
+def _used_schemas(schemas: DataFrame, messages: DataFrame) -> list[Row]:
+    """The registered schemas that the messages name, from the lowest version up."""
+    named = messages.select(framed_schema_id("payload").alias("schema_id"))
+    return with_keys_of(schemas, named).orderBy("version_no", "schema_id").collect()
 
 
 def _sort_by_table(messages: DataFrame, latest: DataFrame) -> dict[int, str]:
@@ -41,65 +126,188 @@ def _sort_by_table(messages: DataFrame, latest: DataFrame) -> dict[int, str]:
     return {int(name.partition("=")[2]): folder / name for name in folder}
 
 
+def _column_counts(spark: SparkSession, tables: str) -> LoadFolder:
+    """What each load added to each column, counted from its stored files."""
+    return LoadFolder(spark, f"{tables}/column_counts", COLUMN_DESCRIPTIONS)
+
+
+def _describe(topic: str, columns: Contract, rows: DataFrame) -> DataFrame:
+    descriptions = (
+        F.struct(
+            F.lit(topic).alias("topic"),
+            F.lit(_field_name(column)).alias("column_name"),
+            F.lit(number).alias("column_no"),
+            F.lit(column.type).alias("column_type"),
+            F.lit(not column.required).alias("nullable"),
+            F.count(column.name).alias("filled_rows"),
+        )
+        for number, column in enumerate(columns.fields, start=1)
+    )
+    return rows.agg(F.array(*descriptions).alias("columns")).select(F.inline("columns"))
+
+
 @job
 def sink_registered_topics(
-    spark: SparkSession, source: str, registry: str, tables: str, quarantine: str, load: str | None = None
+    spark: SparkSession,
+    source: str,
+    registry: str,
+    tables: str,
+    quarantine: str,
+    state: str,
+    run: Run = BACKLOG,
 ) -> Report:
-    """Load each record of every registered topic into that topic's table in the folder `tables`.
+    """Stream every registered topic into a table with the fields of its latest schema, in the folder `tables`.
 
     Only schemas of the topic's own subject are accepted. Fields that an older writer lacks take their
-    default.
+    default. A record with a time that no column can hold is quarantined.
     """
-    load, rejects = load_name(load), Quarantine(spark, quarantine, MESSAGES.schema)
-    schemas = materialize(registered_schemas(spark, registry))
-    latest = latest_versions(schemas).where("size(fields) > 0")
-    sorted_out = _sort_by_table(read_messages(spark, source), latest)
-    # One row per table to be made.
-    targets = latest.where(F.col("schema_id").isin(list(sorted_out))).collect()
-
-    def sink(target: Row) -> Counter:
-        columns, topic = columns_of_schema(target.fields), target.subject.removesuffix(SUBJECT_SUFFIX)
-        table = FolderTable(spark, f"{tables}/{_TABLE_PREFIX}{quote(topic, safe='')}").admit(columns)
-        messages = MESSAGES.read(spark, sorted_out[target.schema_id])
-        writers = schemas.where(F.col("subject") == target.subject)
-        with cached(decode_messages(messages, writers, reader_of_schema(target.fields))) as decoded:
-            return Counter(
-                tables=1,
-                loaded=table.append(decoded.where("status = 'ok'").select(from_record(columns)), load),
-                quarantined=rejects.set_aside(unreadable(decoded), f"{load}-{target.schema_id}"),
-            )
-
-    with ThreadPoolExecutor(_TOPICS_AT_ONCE) as pool:
-        reports = [pool.submit(inheritable_thread_target(spark)(sink), target) for target in targets]
-        return dict(sum((report.result() for report in reports), Counter()))
-
-
-def _describe_table(table: FolderTable) -> DataFrame:
-    columns = (
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(number).alias("column_no"),
-            F.lit(field.type).alias("column_type"),
-            F.lit(not field.required).alias("nullable"),
-            F.count(field.name).alias("filled_rows"),
-        )
-        for number, field in enumerate(table.definition.fields, start=1)
-    )
-    return table.read().agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    def sink_batch(batch: DataFrame, load: str) -> Report:
+        schemas = materialize(registered_schemas(spark, registry))
+        latest = latest_versions(schemas).where("size(fields) > 0")
+        sorted_out = _sort_by_table(batch, latest)
+
+        def sink(target: Row) -> Counter:
+            topic, own_load = target.subject.removesuffix(SUBJECT_SUFFIX), f"{load}-{target.schema_id}"
+            table, fields = topic_table(spark, tables, topic), columns_of_schema(target.fields)
+            table.admit(_with_fields(table.definition if table else _POSITION, fields, required=not table))
+            columns, writers = _record_columns(table.definition), schemas.where(schemas.subject == target.subject)
+            messages = MESSAGES.read(spark, sorted_out[target.schema_id])
+            decoded = _decode_as(messages, writers, columns, reader_of_schema(target.fields))
+            judged = refuse_far_times(decoded, columns, -STORABLE_MILLIS, STORABLE_MILLIS)
+            report = _insert_new(table, judged, Quarantine(spark, quarantine, MESSAGES.schema), own_load)
+            added = _describe(topic, columns, table.storage().read(own_load))
+            _column_counts(spark, tables).append(added, own_load)
+            return report
+
+        # One row for each table that the batch has messages for.
+        return _for_all(spark, sink, latest.where(F.col("schema_id").isin(list(sorted_out))).collect())
+
+    return for_each_batch(stream_messages(spark, source, pace=run.pace), sink_batch, state, run)
 
 
 def describe_tables(spark: SparkSession, tables: str) -> DataFrame:
-    """Every column of every topic's table, with its definition and its number of stored values."""
-    descriptions = [no_rows(spark, COLUMN_DESCRIPTIONS)]
-    for name in Folder(spark, tables):
-        columns = _describe_table(FolderTable(spark, f"{tables}/{name}"))
-        descriptions.append(columns.withColumn("topic", F.lit(unquote(name.removeprefix(_TABLE_PREFIX)))))
-    return reduce(DataFrame.unionByName, descriptions)
+    """Every field of every table that `sink_registered_topics` keeps, with its number of stored values."""
+    counts = _column_counts(spark, tables).read()
+    return counts.groupBy(*counts.columns[:-1]).agg(F.sum("filled_rows").alias("filled_rows"))
 
 
 @query
 def topics_to_auto_created_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the tables that the registered topics give, and how many values each holds."""
     work, source, registry = scratch(spark), MESSAGES.path(data_dir), SCHEMA_VERSIONS.path(data_dir)
-    sink_registered_topics(spark, source, registry, work / "tables", work / "quarantine")
+    sink_registered_topics(spark, source, registry, work / "tables", work / "quarantine", work / "state")
     return describe_tables(spark, work / "tables")
+
+
+@job
+def sink_topics_to_evolving_tables(
+    spark: SparkSession,
+    source: str,
+    registry: str,
+    topics: Sequence[str],
+    tables: str,
+    quarantine: str,
+    state: str,
+    run: Run = BACKLOG,
+) -> Report:
+    """Stream Avro topics into tables that start from their first schema and gain the fields that arrive.
+
+    `tables` is a folder of tables or a JDBC URL. Only schemas of the topic's own subject are accepted. Fields
+    that a record lacks are null. A column keeps its type, so a record that cannot be read as that type is
+    quarantined, as is one with a time outside the years 1000 to 9999. Delete markers delete nothing.
+    """
+    tables_by_subject = {topic + SUBJECT_SUFFIX: topic_table(spark, tables, topic) for topic in topics}
+
+    def widen(table: Table, versions: Sequence[Row]) -> None:
+        fields = (columns_of_schema(version.fields) for version in versions)
+        table.admit(reduce(_with_fields, fields, table.definition if table else _POSITION))
+
+    def create_tables(schemas: DataFrame) -> list[Row]:
+        own = schemas.where(F.col("subject").isin(*tables_by_subject))
+        firsts = own.groupBy("subject").agg(F.min_by(F.struct("schema_id", "fields"), "version_no").alias("v"))
+        for first in (targets := firsts.select("subject", "v.*").collect()):
+            widen(tables_by_subject[first.subject], [first])
+        return targets
+
+    def sink_batch(batch: DataFrame, load: str) -> Report:
+        schemas = materialize(registered_schemas(spark, registry))
+        targets = create_tables(schemas)
+        once = materialize(batch.distinct().withColumn("subject", subject_of("topic")))
+
+        def sink(target: Row) -> Counter:
+            table, is_own = tables_by_subject[target.subject], F.col("subject") == target.subject
+            widen(table, _used_schemas(schemas.where(is_own), once.where(is_own)))
+            columns = _record_columns(table.definition)
+            decoded = _decode_as(once.where(is_own), schemas.where(is_own), columns)
+            judged = refuse_far_times(decoded, columns, EARLIEST_MILLIS, LATEST_MILLIS)
+            rejects = Quarantine(spark, quarantine, MESSAGES.schema)
+            return _insert_new(table, judged, rejects, f"{load}-{target.schema_id}")
+
+        report = _for_all(spark, sink, targets)
+        if unregistered := tables_by_subject.keys() - {target.subject for target in targets}:
+            report["quarantined"] += _refuse(once.where(F.col("subject").isin(*unregistered)), quarantine, load)
+        return report
+
+    create_tables(registered_schemas(spark, registry))
+    return for_each_batch(stream_messages(spark, source, topics, run.pace), sink_batch, state, run)
+
+
+def _refuse(messages: DataFrame, quarantine: str, load: str) -> int:
+    """Quarantine messages for which there is no schema. Delete markers need none."""
+    reason = F.when(framed_schema_id("payload").isNull(), "bad_frame").otherwise("unknown_schema")
+    rejects = Quarantine(messages.sparkSession, quarantine, MESSAGES.schema)
+    return rejects.append(messages.where("payload IS NOT NULL").withColumn("reason", reason), load)
+
+
+@query
+def avro_topics_to_evolving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the tables that the raw users and telemetry topics create and widen by themselves."""
+    work, topics = scratch(spark), [USERS_TOPIC, TELEMETRY_TOPIC]
+    sources = MESSAGES.path(data_dir), SCHEMA_VERSIONS.path(data_dir)
+    sink_topics_to_evolving_tables(spark, *sources, topics, work / "tables", work / "bad", work / "state")
+    rows = listed = no_rows(spark, EVOLVED_TABLES)
+    for topic in topics:
+        if table := topic_table(spark, work / "tables", topic):
+            own = table.read().withColumn("topic", F.lit(topic))
+            shared = (F.col(name).try_cast(kind) for name, kind in listed.dtypes if name in own.columns)
+            rows = rows.unionByName(own.select(*shared), allowMissingColumns=True)
+    return rows
+
+
+@job
+def sink_topic_to_documents(
+    spark: SparkSession,
+    source: str,
+    registry: str,
+    topic: str,
+    collection: str,
+    quarantine: str,
+    state: str,
+    run: Run = BACKLOG,
+) -> Report:
+    """Store each record of an Avro topic as a document with the fields of the schema that wrote it.
+
+    `collection` is a folder or the URI of a MongoDB collection. A document's id is its record's position.
+    """
+    identifying = (F.concat_ws(":", "topic", *POSITION), utc_date("log_time"))
+    collection_for = cache(lambda schema: open_collection(spark, collection, f"document_id string, {schema}"))
+    rejects = Quarantine(spark, quarantine, MESSAGES.schema)
+
+    def store(batch: DataFrame, load: str) -> Report:
+        schemas = materialize(registered_schemas(spark, registry).where("size(fields) > 0"))
+        writers, schema_id = _used_schemas(schemas, batch), framed_schema_id("payload")
+        is_known = schema_id.isin([writer.schema_id for writer in writers]).eqNullSafe(True)
+        report = Counter(documents=0, quarantined=_refuse(batch.where(~is_known), quarantine, load))
+        for writer in writers:
+            plain = (Field(field.name, field.sql_type) for field in reader_of_schema(writer.fields))
+            columns = _record_columns(_with_fields(_DOCUMENT, Contract(tuple(plain))))
+            own_load, own = f"{load}-{writer.schema_id}", batch.where(schema_id == writer.schema_id)
+            with cached(_decode_as(own, schemas, columns)) as decoded:
+                records = decoded.where("status = 'ok'").select(*identifying, "record.*")
+                documents = records.toDF(*_DOCUMENT.names, *columns.names)
+                report["documents"] += collection_for(columns.schema).insert(documents, own_load)
+                report["quarantined"] += rejects.set_aside(unreadable(decoded), own_load)
+        return report
+
+    return for_each_batch(stream_messages(spark, source, [topic], run.pace), store, state, run)

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.frames import cached
 from millrace.functions.avro_binary import ReaderField
 from millrace.functions.numbers import exceeds
 from millrace.functions.times import utc_date
-from millrace.operators.serde import decode_messages, encode_under, unreadable
+from millrace.operators.serde import decode_messages
 from millrace.plans.catalog import job, query
 from millrace.plans.schemas.readers import SENSOR_READER
+from millrace.plans.schemas.topic_tables import sink_topic_to_documents
 from millrace.sinks.documents import FolderCollection, open_collection
-from millrace.sinks.folders import Quarantine, read_output
-from millrace.sinks.topics import addressed, open_topic
-from millrace.sources.broker import stream_messages
+from millrace.sinks.folders import read_output
 from millrace.sources.datasets import (
     MESSAGES,
     POSITION,
@@ -24,8 +22,9 @@ from millrace.sources.datasets import (
     SENSOR_TOPIC,
     Dataset,
 )
-from millrace.sources.registry import SUBJECT_SUFFIX, latest_version, registered_schemas
-from millrace.storage import scratch
+from millrace.sources.registry import registered_schemas
+from millrace.storage import Folder, scratch
+from millrace.streaming.avro_topics import AvroSink, AvroSource
 from millrace.streaming.runner import BACKLOG, Report, Run, append_stream, counted, for_each_batch
 
 # A field is too hot above this temperature and too dry below this humidity.
@@ -125,15 +124,6 @@ def sensor_alert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return FolderCollection(spark, work / ALERT_COLLECTION, ALERT_DOCUMENTS).read().drop("log_date")
 
 
-def _encoded_alerts(alerts: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Alerts as messages under the alert topic's latest schema. One that does not fit it is an error."""
-    subject = ALERT_TOPIC.name + SUBJECT_SUFFIX
-    record = F.struct("sensor_id", "alert_type", "details", F.col("alert_ms").alias("timestamp"))
-    failure = F.raise_error(F.concat(F.lit(f"cannot write an alert as {subject}: "), "reason"))
-    encoded = encode_under(addressed(alerts, ALERT_TOPIC.name), latest_version(schemas, subject), record)
-    return encoded.withColumn("payload", F.coalesce("payload", failure))
-
-
 @job
 def raise_avro_field_alerts(
     spark: SparkSession,
@@ -149,20 +139,13 @@ def raise_avro_field_alerts(
     `topics` is a broker or a folder of topics. Unreadable input is quarantined. An alert that cannot be
     written stops the job instead, because then the registry is at fault and no alert would get through.
     """
-    topic = open_topic(spark, topics, ALERT_TOPIC.name)
-    rejects = Quarantine(spark, quarantine, MESSAGES.schema)
+    alerts = AvroSink(spark, topics, registry, ALERT_TOPIC.name)
+    record = F.struct("sensor_id", "alert_type", "details", F.col("alert_ms").alias("timestamp"))
 
-    def alert(batch: DataFrame, load: str) -> Report:
-        schemas = registered_schemas(spark, registry)
-        with cached(decode_messages(batch, schemas, SENSOR_READER)) as decoded:
-            alerts = field_alerts(decoded.where("status = 'ok'").select("record_key", "log_time", "record.*"))
-            return {
-                "alerts": topic.append(_encoded_alerts(alerts, schemas), load),
-                "quarantined": rejects.set_aside(unreadable(decoded), load),
-            }
+    def alert(readings: DataFrame, load: str) -> Report:
+        return {"alerts": alerts.publish(field_alerts(readings), record, load)}
 
-    messages = stream_messages(spark, source, [SENSOR_TOPIC], run.pace)
-    return for_each_batch(messages, alert, state, run)
+    return AvroSource(spark, source, registry, SENSOR_TOPIC, SENSOR_READER, quarantine).relay(alert, state, run)
 
 
 @query
@@ -173,3 +156,16 @@ def sensor_alerts_avro_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = read_output(spark, work / ALERT_TOPIC.name, MESSAGES.schema)
     alerts = decode_messages(topic, registered_schemas(spark, registry), ALERT_READER)
     return alerts.select("record_key", "log_time", "record.*").withColumnRenamed("timestamp", "alert_ms")
+
+
+@query
+def avro_alerts_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert collection after the raw field readings have passed through the Avro alert topic."""
+    work, source, registry = scratch(spark), MESSAGES.path(data_dir), SCHEMA_VERSIONS.path(data_dir)
+    topic, collection, quarantine = work / ALERT_TOPIC.name, work / ALERT_COLLECTION, work / "quarantine"
+    Folder(spark, topic).create()
+    raise_avro_field_alerts(spark, source, registry, work.path, quarantine, work / "alerter")
+    sink_topic_to_documents(spark, topic, registry, ALERT_TOPIC.name, collection, quarantine, work / "storer")
+    fields = ", ".join(f"{field.name} {field.sql_type}" for field in ALERT_READER)
+    documents = FolderCollection(spark, collection, f"document_id string, {fields}").read()
+    return documents.drop("log_date").withColumnRenamed("timestamp", "alert_ms")

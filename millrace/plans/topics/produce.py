@@ -1,4 +1,4 @@
-"""Producers of keyed text lines, JSON messages and Avro messages.
+"""Producers of text messages, JSON messages and Avro messages.
 
 `topics` is a broker or a folder of topics. Naming a `load` makes a run safe to repeat on a folder. A broker
 knows no loads and takes it again.
@@ -6,19 +6,28 @@ knows no loads and takes it again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.frames import cached
 from millrace.functions.messages import framed_schema_id, header_text, split_keyed_line
-from millrace.operators.extents import Extent
 from millrace.operators.ordered import OrderedGroups, row_number
 from millrace.operators.serde import encode_messages
 from millrace.plans.catalog import job, query
-from millrace.sinks.folders import Quarantine, accepted, load_name
-from millrace.sinks.topics import DEFAULT_PARTITIONS, SEQUENCE, addressed, open_topic
+from millrace.sinks.folders import Quarantine, accepted, load_name, read_output
+from millrace.sinks.topics import DEFAULT_PARTITIONS, TO_PARTITION, addressed, open_topic
 from millrace.sources.broker import read_messages
-from millrace.sources.datasets import CONSOLE_LINES, POSITION, SCHEMA_VERSIONS, TELEMETRY, TELEMETRY_TOPIC
+from millrace.sources.datasets import (
+    CONSOLE_LINES,
+    LOG_ORDER,
+    MESSAGES,
+    POSITION,
+    SCHEMA_VERSIONS,
+    TELEMETRY,
+    TELEMETRY_TOPIC,
+)
 from millrace.sources.folders import read_lines
 from millrace.sources.registry import SUBJECT_SUFFIX, registered_schemas
 from millrace.storage import scratch
@@ -29,20 +38,26 @@ JSON_READING = '{"id":%s, "temperature":%s}'
 JSON_CLIENT = "java"
 AVRO_CLIENT = "python"
 
-_WIDEST_ID_RANGE = 2**44
+PARTITIONERS = ("key_hash", "round_robin")
+
 _IS_COMPLETE = "id IS NOT NULL AND temperature IS NOT NULL"
 
 
-def _in_sequence(lines: DataFrame, ids: Extent) -> DataFrame:
-    """Addressed lines with sequence numbers that rise with their ids, which lie within `ids`.
+def _lines(spark: SparkSession, source: str, plain_text: bool, separator: str) -> DataFrame:
+    """Numbered lines with the `record_key` before their first separator and the `record_value` after it.
 
-    The numbers simply keep the distances of the ids, which needs no shuffle. Only ids so far apart that they
-    would use up the topic's offsets are replaced by their rank.
+    A line without a separator is a value without a key.
     """
-    if ids and ids.greatest - ids.least < _WIDEST_ID_RANGE:
-        return lines.withColumn(SEQUENCE, F.col("line_id") - ids.least)
-    ranked = OrderedGroups(lines, ["topic"], ["line_id"]).scan(lines, rank=row_number())
-    return ranked.withColumn(SEQUENCE, F.col("rank") - 1)
+    if not separator:
+        raise ValueError("the separator must not be empty")
+    lines = read_lines(spark, source) if plain_text else CONSOLE_LINES.read(spark, source)
+    key, value = split_keyed_line("line_text", separator)
+    return lines.withColumns({"record_key": key, "record_value": F.coalesce(value, "line_text")})
+
+
+def _as_messages(lines: DataFrame, topic: str, **headers: object) -> DataFrame:
+    content = {"payload": F.col("record_value").cast("binary"), "log_time": F.current_timestamp()}
+    return addressed(lines, topic, **headers).withColumns(content)
 
 
 @job
@@ -61,16 +76,12 @@ def produce_lines(
 
     The source is a dataset of numbered lines unless it is `plain_text`. A header carries each line's id.
     """
-    if not separator:
-        raise ValueError("the separator must not be empty")
     load, log = load_name(load), open_topic(spark, topics, topic, partitions)
-    lines = read_lines(spark, source) if plain_text else CONSOLE_LINES.read(spark, source)
-    judged = lines.withColumn("reason", F.when(~F.col("line_text").contains(separator), "no_separator"))
-    key, value = split_keyed_line("line_text", separator)
-    keyed = accepted(judged).withColumns({"record_key": key, "payload": value.cast("binary")})
-    messages = addressed(keyed, topic, line_id=F.col("line_id")).withColumn("log_time", F.current_timestamp())
+    lines = _lines(spark, source, plain_text, separator)
+    judged = lines.withColumn("reason", F.when(F.isnull("record_key"), "no_separator"))
+    messages = _as_messages(accepted(judged), topic, line_id=F.col("line_id"))
     return {
-        "delivered": log.append(_in_sequence(messages, Extent.of(lines, "line_id")), load),
+        "delivered": log.append(messages, load, order=["line_id"]),
         "refused": Quarantine(spark, quarantine, CONSOLE_LINES.schema).set_aside(judged, load),
     }
 
@@ -88,6 +99,58 @@ def console_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def produce_text(
+    spark: SparkSession,
+    source: str,
+    topics: str,
+    topic: str,
+    client: str = AVRO_CLIENT,
+    partitioner: str = PARTITIONERS[0],
+    partitions: int = DEFAULT_PARTITIONS,
+    separator: str = ",",
+    plain_text: bool = False,
+    load: str | None = None,
+) -> Report:
+    """Send any lines as messages with an optional key and a client header, by key_hash or round_robin.
+
+    A key is what stands before the first separator, if there is one. Only a null line is refused. Round robin
+    deals the lines in turn, from partition 0. A folder keeps each line's id beside its message.
+    """
+    if partitioner not in PARTITIONERS:
+        raise ValueError(f"the partitioner must be one of {', '.join(PARTITIONERS)}")
+    load, log = load_name(load), open_topic(spark, topics, topic, partitions, notes="line_id bigint")
+    lines = _lines(spark, source, plain_text, separator)
+    messages = _as_messages(lines.where("record_value IS NOT NULL"), topic, client=client)
+    if partitioner == "round_robin":
+        numbered = OrderedGroups(messages, ["topic"], ["line_id"]).scan(messages, number=row_number())
+        messages = numbered.withColumn(TO_PARTITION, ((F.col("number") - 1) % partitions).cast("int"))
+    delivered = log.append(messages, load, order=["line_id"])
+    return {"delivered": delivered, "refused": lines.where("line_text IS NULL").count()}
+
+
+@query
+def text_messages_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two topics after all console lines, keyed or not, have been produced by key hash and by round robin."""
+    work = scratch(spark)
+
+    def produced(partitioner: str) -> DataFrame:
+        produce_text(spark, CONSOLE_LINES.path(data_dir), work.path, partitioner, partitioner=partitioner)
+        is_fixed = F.isnotnull("record_key") | F.lit(partitioner == "round_robin")
+        return read_output(spark, work / partitioner, f"{MESSAGES.schema}, line_id bigint").select(
+            F.lit(partitioner).alias("partitioner"),
+            "line_id",
+            "record_key",
+            F.col("payload").cast("string").alias("record_value"),
+            header_text("headers", "client").alias("client"),
+            "log_partition",
+            F.when(is_fixed, F.col("log_partition")).alias("fixed_partition"),
+            "log_offset",
+        )
+
+    return reduce(DataFrame.unionByName, map(produced, PARTITIONERS))
+
+
 def _keyed_by_device(readings: DataFrame, topic: str, client: str) -> DataFrame:
     return addressed(readings, topic, client=client).withColumn("record_key", F.col("id").cast("string"))
 
@@ -108,14 +171,13 @@ def produce_json_readings(
     load, log = load_name(load), open_topic(spark, topics, topic)
     if load in log:
         return {"delivered": 0, "refused": 0}
-    offered = Observation()
-    readings = TELEMETRY.read(spark, source).select("id", "temperature", "log_time")
-    complete = readings.observe(offered, F.count("*").alias("rows")).where(_IS_COMPLETE)
+    readings = TELEMETRY.read(spark, source).select(*LOG_ORDER, "id", "temperature", "log_time")
+    complete = readings.where(_IS_COMPLETE)
     # Joining the pieces is several times faster than `format_string`.
     opening, middle, closing = map(F.lit, JSON_READING.split("%s"))
     payload = F.concat_ws("", opening, "id", middle, "temperature", closing).cast("binary")
     delivered = log.append(_keyed_by_device(complete, topic, client).withColumn("payload", payload), load)
-    return {"delivered": delivered, "refused": offered.get["rows"] - delivered}
+    return {"delivered": delivered, "refused": readings.count() - delivered}
 
 
 @query

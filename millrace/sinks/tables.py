@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import asdict
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.contracts import Contract, ContractError, Field
-from millrace.operators.extents import Extent
+from millrace.operators.extents import Extent, is_within
 from millrace.sinks.folders import LoadFolder, load_name
 from millrace.sources.database import MAX_CONNECTIONS, Database, is_database
 from millrace.storage import Journal
@@ -23,6 +24,10 @@ class Table(ABC):
     def __init__(self, name: str, definition: Contract | None, along: str | None):
         self._name, self._definition, self._along = name, definition, along
 
+    def __bool__(self) -> bool:
+        """Does the table exist?"""
+        return self._definition is not None
+
     @property
     def definition(self) -> Contract:
         if self._definition is None:
@@ -44,8 +49,11 @@ class Table(ABC):
         return self
 
     @abstractmethod
-    def append(self, rows: DataFrame, load: str) -> int:
-        """Insert `rows`, all or none, unless the load is there; return the number of rows added."""
+    def append(self, rows: DataFrame, load: str, now: Column | None = None) -> int:
+        """Insert `rows`, all or none, unless the load is there; return the number of rows added.
+
+        Columns that the rows lack take the table's default. `now` sets the clock of a table that has none.
+        """
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -53,7 +61,7 @@ class Table(ABC):
 
     @abstractmethod
     def near(self, batch: DataFrame) -> DataFrame:
-        """The rows within the batch's extent of the time column that the table was opened `along`."""
+        """The rows near the batch in the column that the table was opened `along`."""
 
     @abstractmethod
     def _define(self, definition: Contract) -> None:
@@ -65,12 +73,13 @@ class FolderTable(Table):
 
     def __init__(self, spark: SparkSession, path: str, along: str | None = None):
         self._spark, self._definitions = spark, Journal(spark, f"{path}/_definition")
-        stored = self._definitions.latest()
-        super().__init__(path, stored and Contract(tuple(Field(**field) for field in stored)), along)
+        if stored := self._definitions.latest():
+            stored = Contract(tuple(Field(**field) for field in stored["fields"]), tuple(stored["primary_key"]))
+        super().__init__(path, stored, along)
         self._storage: LoadFolder | None = None
 
-    def append(self, rows: DataFrame, load: str) -> int:
-        return self.storage().append(self.definition.project(rows), load)
+    def append(self, rows: DataFrame, load: str, now: Column | None = None) -> int:
+        return self.storage().append(self.definition.project(rows, now), load)
 
     def read(self) -> DataFrame:
         return self.storage().read()
@@ -85,7 +94,7 @@ class FolderTable(Table):
         return self._storage
 
     def _define(self, definition: Contract) -> None:
-        self._definitions.append([asdict(field) for field in definition.fields])
+        self._definitions.append(asdict(definition))
 
 
 class DatabaseTable(Table):
@@ -98,18 +107,19 @@ class DatabaseTable(Table):
 
     def __init__(self, spark: SparkSession, url: str, name: str, along: str | None = None):
         self._spark, self._database, self._ledger = spark, Database(spark, url), f"{name}_loads"
-        columns = self._database.read(name).dtypes if name in self._database else None
-        super().__init__(name, columns and Contract(tuple(Field(*column) for column in columns)), along)
+        super().__init__(name, self._database.describe(name) if name in self._database else None, along)
 
-    def append(self, rows: DataFrame, load: str) -> int:
+    def append(self, rows: DataFrame, load: str, now: Column | None = None) -> int:
         database, staged = self._database, f"staged_{uuid.uuid4().hex[:16]}"
         self._spark.sql(f"CREATE TABLE IF NOT EXISTS {database / self._ledger} (load_name varchar(200))")
         if not database.read(self._ledger).where(F.col("load_name") == load).isEmpty():
             return 0
 
-        rows = self.definition.project(rows)
-        columns = ", ".join(f"`{name}`" for name in rows.columns)
-        self._spark.sql(f"CREATE TABLE {database / staged} ({self.definition.schema})")
+        # Only the record's own columns are inserted, so the database supplies its defaults for the others.
+        self.definition.check(rows)
+        own = Contract(tuple(field for field in self.definition.fields if field.name in rows.columns))
+        rows, columns = rows.select(*own.names), _quoted(own.names)
+        self._spark.sql(f"CREATE TABLE {database / staged} ({own.schema})")
         try:
             rows.writeTo(database / staged).option("numPartitions", MAX_CONNECTIONS).append()
             expected = rows.count()
@@ -124,18 +134,31 @@ class DatabaseTable(Table):
         return expected
 
     def read(self) -> DataFrame:
-        return self._database.read(self._name)
+        if self._along is None:
+            return self._database.read(self._name)
+        return self._database.read_in_slices(self._name, self._along, F.lit(True))
 
     def near(self, batch: DataFrame) -> DataFrame:
-        return Extent.of(batch, self._along).select(self.read(), self._along)
+        wanted = is_within(self._along, dict(batch.dtypes)[self._along], Extent.stretches(batch, self._along))
+        return self._database.read_in_slices(self._name, self._along, wanted)
 
     def _define(self, definition: Contract) -> None:
-        table = self._database / self._name
-        if self._definition is None:
-            self._spark.sql(f"CREATE TABLE {table} ({definition.ddl})")
-        else:
-            added = Contract(definition.fields[len(self._definition.fields) :])
+        table, changes = self._database / self._name, []
+        added = Contract(definition.fields[len(self._definition.fields) if self else 0 :])
+        if self:
             self._spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.ddl})")
+        else:
+            self._spark.sql(f"CREATE TABLE {table} ({added.ddl})")
+            if definition.primary_key:
+                changes.append(f"ADD PRIMARY KEY ({_quoted(definition.primary_key)})")
+        for field in added.fields:
+            if field.default is not None:
+                changes.append(f"ALTER COLUMN `{field.name}` SET DEFAULT {field.default}")
+        self._database.transaction(*(f"ALTER TABLE `{self._name}` {change}" for change in changes))
+
+
+def _quoted(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)
 
 
 def open_table(spark: SparkSession, tables: str, name: str, along: str | None = None) -> Table:

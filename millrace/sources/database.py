@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.operators.contracts import CLOCK, Contract, Field
 
 # A database serves only so many connections, however large the cluster is.
 MAX_CONNECTIONS = 64
 
 _CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 _FETCH_ROWS = 10_000
+# The JDBC codes of CHAR, VARCHAR, NCHAR and NVARCHAR, and how databases spell their clock.
+_LIMITED_TEXT = (1, 12, -15, -9)
+_CLOCKS = (CLOCK, "NOW()", "LOCALTIMESTAMP")
 
 
 def is_database(location: str) -> bool:
@@ -37,9 +45,39 @@ class Database:
         """A table; filters and aggregates on it run in the database."""
         return self._spark.read.options(fetchsize=_FETCH_ROWS, **options).table(self / name)
 
+    def read_in_slices(self, name: str, along: str, wanted: Column) -> DataFrame:
+        """The `wanted` rows of a table, read in parallel slices of a column of times or numbers."""
+        rows = self.read(name).where(wanted)
+        first, last = rows.agg(F.min(along).cast("string"), F.max(along).cast("string")).first()
+        if first is None:
+            return rows
+        slices = min(self._spark.sparkContext.defaultParallelism, MAX_CONNECTIONS)
+        sliced = self.read(name, partitionColumn=along, lowerBound=first, upperBound=last, numPartitions=slices)
+        return sliced.where(wanted)
+
+    def describe(self, name: str) -> Contract:
+        """A table's own definition: types, required columns, lengths, defaults and primary key."""
+        with closing(self._connect()) as connection:
+            catalog, place = connection.getMetaData(), (connection.getCatalog(), connection.getSchema(), name)
+            about = ("TABLE_NAME", "COLUMN_NAME", "IS_NULLABLE", "DATA_TYPE", "COLUMN_SIZE", "COLUMN_DEF")
+            listed = _results(catalog.getColumns(*place, "%"), *about)
+            columns = {column: rest for table, column, *rest in listed if table == name}
+            key = sorted(_results(catalog.getPrimaryKeys(*place), "KEY_SEQ", "COLUMN_NAME"))
+
+        def field(column: str, kind: str) -> Field:
+            nullable, code, size, default = columns[column]
+            default = CLOCK if str(default).upper().startswith(_CLOCKS) else default
+            return Field(column, kind, nullable == "NO", size if code in _LIMITED_TEXT else None, default)
+
+        fields = tuple(field(*column) for column in self.read(name).dtypes)
+        return Contract(fields, tuple(column for _, column in key))
+
+    def _connect(self):
+        return self._spark._jvm.java.sql.DriverManager.getConnection(self._url)
+
     def transaction(self, *statements: str) -> None:
         """Run all of the statements in the database, or none. They quote names with backticks."""
-        connection = self._spark._jvm.java.sql.DriverManager.getConnection(self._url)
+        connection = self._connect()
         try:
             connection.setAutoCommit(False)
             quote = connection.getMetaData().getIdentifierQuoteString()
@@ -51,3 +89,8 @@ class Database:
             raise
         finally:
             connection.close()
+
+
+def _results(found, *columns: str) -> Iterator[tuple]:
+    while found.next():
+        yield tuple(map(found.getObject, columns))

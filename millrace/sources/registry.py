@@ -38,3 +38,8 @@ def latest_version(schemas: DataFrame, subject: str) -> Row | None:
     """The highest version of one subject, if it has any."""
     versions = schemas.where(F.col("subject") == subject)
     return versions.orderBy(F.desc("version_no"), F.desc("schema_id")).first()
+
+
+def earliest_version(schemas: DataFrame, subject: str) -> Row | None:
+    """The lowest version of one subject, if it has any."""
+    return schemas.where(F.col("subject") == subject).orderBy("version_no", "schema_id").first()

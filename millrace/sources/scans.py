@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.database import MAX_CONNECTIONS, Database, is_database
+from millrace.sources.database import Database, is_database
 from millrace.sources.datasets import Dataset
 from millrace.storage import Journal
 
@@ -31,17 +31,7 @@ def scan_table(
         in_range &= F.col(time) < F.timestamp_micros(F.lit(until))
     if not is_database(location):
         return table.read(spark, location).where(in_range)
-
-    database = Database(spark, location)
-    rows = database.read(table.name).where(in_range)
-    first, last = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    if first is None:
-        return rows
-    slices = min(spark.sparkContext.defaultParallelism, MAX_CONNECTIONS)
-    sliced = database.read(
-        table.name, partitionColumn=time, lowerBound=first, upperBound=last, numPartitions=slices
-    )
-    return sliced.where(in_range)
+    return Database(spark, location).read_in_slices(table.name, time, in_range)
 
 
 def advance_mark(

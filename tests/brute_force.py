@@ -18,6 +18,14 @@ from duckdb import DuckDBPyConnection as Duck
 from tests import plain
 
 RESULTS: dict[str, Callable[[Duck], Iterable[tuple]]] = {}
+# The columns that a job assigns as it runs, which the results here leave out.
+ASSIGNED_BY_JOB = {
+    "avro_alerts_to_documents": ["document_id", "alert_ms"],
+    "critical_alerts_avro_to_avro": ["alert_timestamp"],
+    "low_temperature_avro_to_avro": ["new_partition", "new_offset"],
+    "sensor_alerts_avro_to_avro": ["alert_ms"],
+    "text_messages_publish": ["log_partition", "log_offset"],
+}
 
 _READING = {"id": "long", "temperature": "int"}
 _FIELD_READING = {
@@ -140,7 +148,6 @@ def avro_sensor_decode(duck: Duck) -> Iterator[tuple]:
 
 @_result
 def sensor_alerts_avro_to_avro(duck: Duck) -> Iterator[tuple]:
-    """Without alert_ms, which is the time of processing."""
     for message in _decoded(duck, "sensor-telemetry", _FIELD_READING):
         if message.status == "ok":
             about = (message.record_key, message.log_time, message.record["sensor_id"])
@@ -179,6 +186,81 @@ def high_temperature_avro_to_avro(duck: Duck) -> Iterator[tuple]:
             yield ("temperature-telemetry-high-temperature", message.record_key, message.log_time, payload)
 
 
+@_result
+def low_temperature_avro_to_avro(duck: Duck) -> Iterator[tuple]:
+    versions = [one for one in _registry(duck).values() if one.subject == "temperature-telemetry-value"]
+    for message in _decoded(duck, "temperature-telemetry", _READING):
+        if message.record_key is not None and message.record.get("temperature", 30) < 30:
+            record = {name: message.record[name] for name in _READING}
+            yield (message.record_key, message.log_time, _payload_hex(versions[0], record))
+
+
+def _minute(message: SimpleNamespace) -> datetime:
+    return message.log_time.replace(second=0, microsecond=0)
+
+
+@_result
+def max_temperature_avro_to_text(duck: Duck) -> list[tuple]:
+    maxima = defaultdict(int)
+    for message in _decoded(duck, "temperature-telemetry", _READING):
+        if message.record_key is not None and message.status == "ok":
+            window = (message.record_key, _minute(message))
+            maxima[window] = max(maxima[window], message.record["temperature"])
+    return [(*window, str(maximum).encode().hex()) for window, maximum in maxima.items()]
+
+
+@_result
+def sales_summary_avro_to_avro(duck: Duck) -> Iterator[tuple]:
+    texts = dict.fromkeys(("transaction_id", "product_id", "category"), "string")
+    windows = defaultdict(list)
+    for message in _decoded(duck, "mysql-sales_transactions", texts | {"quantity": "int", "price": "double"}):
+        if message.status == "ok":
+            windows[message.record["category"], _minute(message)].append(message.record)
+    for (category, start), sales in windows.items():
+        totals = (sum(sale[name] for sale in sales) for name in ("quantity", "price"))
+        yield (category, category, *totals, start, start + timedelta(minutes=1))
+
+
+@_result
+def critical_alerts_avro_to_avro(duck: Duck) -> Iterator[tuple]:
+    updates = _rows(duck, "FROM device_updates WHERE record_key NOT NULL ORDER BY log_offset, log_partition")
+    thresholds = {one.record_key: None if one.id is None else one.temperature_threshold for one in updates}
+    for message in _decoded(duck, "temperature-telemetry", _READING):
+        threshold = thresholds.get(message.record_key)
+        if message.status == "ok" and threshold is not None and message.record["temperature"] > threshold:
+            excess = message.record["temperature"] - threshold
+            grade = (threshold, excess, "HIGH" if excess >= 5 else "WARNING")
+            yield (message.record_key, message.log_time, *map(message.record.get, _READING), *grade)
+
+
+@_result
+def avro_alerts_to_documents(duck: Duck) -> list[tuple]:
+    return [alert[2:] for alert in sensor_alerts_avro_to_avro(duck)]
+
+
+@_result
+def avro_topics_to_evolving_tables(duck: Duck) -> Iterator[tuple]:
+    user = {"registertime": "long", "userid": "string", "regionid": "string", "gender": "string"}
+    reading = _READING | {"humidity": "int", "read_at": "long"}
+    for topic, columns in {"users": user, "temperature-telemetry": reading}.items():
+        fields = [{"name": name, "type": ["null", kind], "default": None} for name, kind in columns.items()]
+        for message in _decoded(duck, topic, {}, "DISTINCT"):
+            if message.status == "ok" and message.writer.subject == f"{topic}-value":
+                row = _as_table_row(message.payload, message.writer, fields)
+                if row and (row.get("read_at") is None or _from_millis(row["read_at"])):
+                    row["read_at"] = _from_millis(row.get("read_at"))
+                    yield (topic, *message.place, *map(row.get, user | reading))
+
+
+@_result
+def text_messages_publish(duck: Duck) -> Iterator[tuple]:
+    for turn, line in enumerate(_rows(duck, "FROM console_lines ORDER BY line_id")):
+        key, value = line.line_text.split(",", 1) if "," in line.line_text else (None, line.line_text)
+        sent = (line.line_id, key, value, "python")
+        yield ("round_robin", *sent, turn % 3)
+        yield ("key_hash", *sent, None if key is None else plain.murmur2(key) % 3)
+
+
 @_result
 def sales_table_to_avro_topic(duck: Duck) -> Iterator[tuple]:
     writer = _latest(duck).get("mysql-sales_transactions-value")
@@ -198,6 +280,8 @@ def _as_table_row(payload: bytes, writer: SimpleNamespace, fields: list[dict]) -
                 return None
             if kind in ("string", "bytes") and "string" in plain.branches(field):
                 row[field["name"]] = row[field["name"]].decode()
+            if "timestamp-millis" in str(field["type"]) and abs(row[field["name"]] or 0) > 2**63 // 1000:
+                return None
     except (KeyError, plain.Damaged, UnicodeDecodeError):
         return None
     return row

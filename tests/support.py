@@ -131,7 +131,7 @@ def assert_exact_answer(query: Query, result: pa.Table, connection: duckdb.DuckD
         assert _column_types(stated) == _column_types(expected), f"{stated.schema} is not {expected.schema}"
         assert_same_rows(stated, rows_of(expected))
     else:
-        stated = result.select([name for name in result.column_names if name != "alert_ms"])
+        stated = result.drop_columns(brute_force.ASSIGNED_BY_JOB.get(query.__name__, []))
         assert_same_rows(stated, brute_force.RESULTS[query.__name__](connection))
     for name in set(result.column_names) - set(stated.column_names):
         assert result[name].null_count == 0, f"{name} is assigned by the job and must be filled"

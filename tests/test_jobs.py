@@ -145,17 +145,17 @@ def test_a_run_from_the_new_commits_delivers_nothing(spark, work):
 
 
 def test_a_subscription_ends_the_stream_at_its_limit(spark, work):
-    for first in (0, 2, 4):
+    received = []
+    for first, run in ((0, Run()), (2, Run(interval=0.1))):
         source = add_file(work.path, SALES_TOPIC, [sale(first, 0, 1.0), sale(first + 1, 0, 1.0)])
-    received, endless = [], Run(interval=0.1, files_per_batch=1)
-    push_sales_changes(spark, source, work / "out", work / "state", 3, received.append, endless)
+        push_sales_changes(spark, source, work / "out", work / "state", 3, received.append, run)
     assert [(change.change_no, change.total_revenue) for change in received] == [(1, 1.0), (2, 2.0), (3, 3.0)]
 
 
 def test_late_sales_are_counted_and_backfilled_once(spark, work):
     source = add_file(work.path, SALES_TOPIC, [sale(1, 0, 1.0), sale(2, 60, 2.0), sale(3, 59, 4.0)])
     assert publish_strict_summary(spark, source, work / "topic", work / "state")["dropped_late"] == 1
-    assert split_late_sales(spark, source, work / "summary", work / "late") == {"windows": 2, "late": 1}
+    assert split_late_sales(spark, source, work / "summary", work / "late", "a") == {"windows": 2, "late": 1}
     assert [backfill_late_sales(spark, work / "summary", work / "late")["corrected"] for _ in "12"] == [1, 0]
     assert_same_rows(
         stored_summary(spark, work / "summary").read(), [("seeds", at(0), 5.0), ("seeds", at(60), 2.0)]
@@ -249,15 +249,13 @@ def test_the_users_table_grows_with_the_record_but_keeps_its_types(spark, work):
     assert_same_rows(stored, [(*user.values(), None), (*user.values(), "n")])
 
 
-@pytest.mark.parametrize(
-    "first, last, offsets", [(-1, 2, [0, 3, 4, 7]), (-(2**63), 2**63 - 1, [0, 1, 2, 3])], ids=["near", "far"]
-)
-def test_offsets_of_produced_lines_go_on_from_the_end_of_their_partition(spark, work, first, last, offsets):
+@pytest.mark.parametrize("first, last", [(-1, 2), (-(2**63), 2**63 - 1)], ids=["near", "far"])
+def test_offsets_of_produced_lines_go_on_from_the_end_of_their_partition(spark, work, first, last):
     source = add_file(work.path, CONSOLE_LINES, [(first, "k=a=b"), (0, "no separator"), (last, "k=")])
     for load in ("first", "first", "second"):
         produce_lines(spark, source, work.path, work / "bad", topic="notes", separator="=", load=load)
     topic = MESSAGES.read(spark, work / "notes")
-    assert_same_rows(topic.select("log_offset", "payload"), zip(offsets, [b"a=b", b""] * 2))
+    assert_same_rows(topic.select("log_offset", "payload"), enumerate([b"a=b", b""] * 2))
     assert rows_of(topic.select("log_partition").distinct()) in ([(0,)], [(1,)], [(2,)])
     assert rows_of(read_output(spark, work / "bad", "line_text string")) == [("no separator",)] * 2
 

@@ -62,12 +62,8 @@ def test_an_ordered_scan_shuffles_its_rows_once_and_in_segments(spark_at_scale,
     assert _shuffle_keys(scanned) == of_summaries + of_rows
 
 
-def test_state_is_kept_on_disk_unless_the_input_is_known_to_be_small(spark, work):
-    provider, partitions = "spark.sql.streaming.stateStore.providerClass", "spark.sql.shuffle.partitions"
-    endless, large, small = (stream_settings(spark, work, size) for size in (None, 10**12, 1000))
-    assert "RocksDB" in endless[provider] and partitions not in endless
-    assert "RocksDB" in large[provider] and large[partitions] == spark.conf.get(partitions)
-    assert provider not in small and small[partitions] == "1"
+def test_state_is_kept_on_disk(spark, work):
+    assert "RocksDB" in stream_settings(spark, work)["spark.sql.streaming.stateStore.providerClass"]
 
 
 def test_small_inputs_keep_all_tasks_where_spark_does_not_merge_them(spark):
