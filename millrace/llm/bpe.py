@@ -47,7 +47,7 @@ class BytePairCodec:
     def compile_lexicon(
         self, documents: DataFrame, words: int = LEXICON_WORDS, *, text_column: str = "text"
     ) -> str:
-        """Store a lexicon of the most frequent `words` of all the texts in shared scratch; return its path."""
+        """Store a lexicon of the most frequent `words` of all texts in shared scratch; return its path."""
         shared, added = self._model, self._added
 
         def words_of(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -121,7 +121,7 @@ def _scan(
     findings = [found or {"n_words": count, **nothing} for found, count in zip(earlier.to_pylist(), counts)]
 
     for row, hits in _stream(automaton, numbers_in(vocabulary, words.values, -1), words.bounds).items():
-        found, (_, windows, matches) = findings[row], zip(*hits)
+        found, windows = findings[row], [window for _, window, _ in hits]
         stretches = [(end - lengths[window], end) for end, window, _ in hits]
         stretches += [(span["start_word"], span["end_word"]) for span in found["spans"]]
         starts, ends = _SPLITTER.locate(texts[row].as_py())
@@ -129,7 +129,7 @@ def _scan(
         found["spans"] = [dict(zip(_SPAN.names, span)) for span in found["spans"]]
         found["items"] = sorted({*found["items"], *(item_ids[item] for item in automaton.owners_of(windows))})
         # A match of full length is a hit as a whole. A shorter one may only end in a hit.
-        whole = (match if match >= window_words else lengths[window] for window, match in zip(windows, matches))
+        whole = (match if match >= window_words else lengths[window] for _, window, match in hits)
         found["longest"] = max(found["longest"], *whole)
     return pa.array(findings, _FINDINGS)
 

@@ -36,7 +36,8 @@ def prose(chance: random.Random, words: int, vocabulary: int = 5000) -> str:
     """One sentence of invented words."""
     syllables = ("ka", "lo", "mi", "ne", "pu", "ré", "sa", "to", "vi", "zu")
     numbers = (str(chance.randrange(vocabulary)) for _ in range(words))
-    return " ".join("".join(syllables[int(digit)] for digit in number) for number in numbers).capitalize() + "."
+    spelled = ("".join(syllables[int(digit)] for digit in number) for number in numbers)
+    return " ".join(spelled).capitalize() + "."
 
 
 def edited(chance: random.Random, text: str, edits: int, alphabet: str = "abé😀 ") -> str:

@@ -65,7 +65,9 @@ def _near_an_earlier(lines: Sequence[str], max_edits: int) -> set[str]:
     """DuckDB compares all pairs. It counts bytes, so each character is first given a byte of its own."""
     single = {ord(character): code for code, character in enumerate(set("".join(lines)), 1)}
     assert len(single) < 128
-    table = pa.table({"no": range(len(lines)), "line": pa.array([line.translate(single) for line in lines], "str")})
+    table = pa.table(
+        {"no": range(len(lines)), "line": pa.array([line.translate(single) for line in lines], "str")}
+    )
     with duckdb.connect() as connection:
         close = connection.register("lines", table).sql(
             f"""SELECT DISTINCT later.no FROM lines AS later JOIN lines AS earlier ON earlier.no < later.no
@@ -83,8 +85,8 @@ def without_repeated_lines(texts: Sequence[str | None], max_edits: int, min_char
     for text in texts:
         fates = []
         for line in (text or "").split("\n"):
-            fate = "blank" if not words(line) else "exact" if line in seen else "near" if line in near else "new"
-            fates.append((fate, line))
+            fate = "exact" if line in seen else "near" if line in near else "new"
+            fates.append((fate if words(line) else "blank", line))
             seen.add(line)
         kinds = [fate for fate, _ in fates]
         clean = text and "\n".join(line for fate, line in fates if fate in ("blank", "new"))

@@ -64,7 +64,9 @@ def test_frequent_and_infrequent_words_find_their_part_of_speech(trained):
         classes[word.decode().rstrip("0123456789")].append(word_class)
     winners = [Counter(classes[part]).most_common(1)[0] for part in PARTS_OF_SPEECH]
     assert len({word_class for word_class, _ in winners}) == 3
-    assert all(words > max(30, 0.95 * len(classes[part])) for part, (_, words) in zip(PARTS_OF_SPEECH, winners))
+    assert all(
+        words > max(30, 0.95 * len(classes[part])) for part, (_, words) in zip(PARTS_OF_SPEECH, winners)
+    )
 
 
 def test_scores_are_smoothed_transitions_times_emissions(trained):
@@ -95,10 +97,14 @@ def test_scores_are_smoothed_transitions_times_emissions(trained):
 
     def score(tokens: list[str]) -> float:
         steps = zip(tokens, trigrams(tokens))
-        return sum(math.log10(transition(*ngram) * (counts[token] + 1) / sizes[ngram[-1]]) for token, ngram in steps)
+        return sum(
+            math.log10(transition(*ngram) * (counts[token] + 1) / sizes[ngram[-1]]) for token, ngram in steps
+        )
 
     assert in_id_order(scores, "score") == pytest.approx(list(map(score, documents)))
-    assert in_id_order(scores, "n_known") == [sum(token in counts for token in tokens) for tokens in documents]
+    assert in_id_order(scores, "n_known") == [
+        sum(token in counts for token in tokens) for tokens in documents
+    ]
     assert np.allclose(model.transitions.sum(axis=-1), 1)
 
 

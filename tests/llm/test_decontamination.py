@@ -28,16 +28,22 @@ def test_the_automaton_tracks_the_longest_match(items, text):
     assert [length for _, length in automaton.match(text.encode())] == expected
 
 
-@pytest.mark.parametrize(("window", "percent", "part_bytes"), [(10, 100, 10_000), (6, 60, 10_000), (7, 100, 500)])
+@pytest.mark.parametrize(
+    ("window", "percent", "part_bytes"), [(10, 100, 10_000), (6, 60, 10_000), (7, 100, 500)]
+)
 def test_hits_are_exactly_the_shared_runs(spark, window, percent, part_bytes):
     chance = random.Random(window)
 
     def babble(words: int) -> str:
-        return "".join(chance.choice(["a", "B", "é"]) + chance.choice([" ", ", ", "_\n"]) for _ in range(words))
+        return "".join(
+            chance.choice(["a", "B", "é"]) + chance.choice([" ", ", ", "_\n"]) for _ in range(words)
+        )
 
     items = [babble(chance.choice([4, 5, 6, 9, 10, 11, 25])) for _ in range(30)]
     items += [items[0], "a " + items[1], None, "?!"]
-    texts = [babble(chance.randrange(25)) + chance.choice(items[:30])[: chance.randrange(70)] for _ in range(150)]
+    texts = [
+        babble(chance.randrange(25)) + chance.choice(items[:30])[: chance.randrange(70)] for _ in range(150)
+    ]
     texts += ODD_TEXTS[:-1]
     marked = mark_contamination(
         numbered(spark, texts), numbered(spark, items, ITEMS), window, percent, part_bytes=part_bytes

@@ -35,12 +35,14 @@ def _in_documents(chance: random.Random, lines: list[str]) -> list[str]:
 @pytest.mark.parametrize(("max_edits", "min_chars"), [(1, 1), (2, 20), (3, 2)])
 def test_exactly_the_lines_near_an_earlier_one_go(spark, max_edits, min_chars):
     chance = random.Random(max_edits)
-    originals = [prose(chance, chance.randrange(1, 8)) for _ in range(90)] + ["ab", "b", "aaaaaaaaaaaaaaaaaaaaa"]
+    originals = [prose(chance, chance.randrange(1, 8)) for _ in range(90)] + ["ab", "b", "a" * 21]
     lines = [edited(chance, line, chance.randrange(max_edits + 2)) for line in originals for _ in range(7)]
     texts = [*_in_documents(chance, lines), *ODD_TEXTS, *ODD_TEXTS]
     expected = plain.without_repeated_lines(texts, max_edits, min_chars)
     assert sum(near for *_, near in expected) > 100
-    assert in_id_order(remove_repeated_lines(numbered(spark, texts), max_edits, min_chars), *RESULT) == expected
+    assert in_id_order(
+        remove_repeated_lines(numbered(spark, texts), max_edits, min_chars), *RESULT
+    ) == expected
 
 
 def test_crowded_buckets_lose_no_match(spark_at_scale):

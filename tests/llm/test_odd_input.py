@@ -26,9 +26,9 @@ from tests.support import frame, plan_of
 
 SCHEMA = "doc_id bigint, text string, n_chars bigint, url string, conv_id bigint, turn bigint, role string"
 # Names that the operators use for their results and along the way, and names that need quoting.
-CLASHING = """_fields best bucket classes clean_text component count DOCUMENT fields Fingerprint found held_out
-    high host id item kept key line listed n_hit n_lines N_WORDS n_tokens numbers part place plan position reason
-    row shard size slot token_ids word a.b `c`""".split()
+CLASHING = """_fields best bucket classes clean_text component count DOCUMENT fields Fingerprint found
+    held_out high host id item kept key line listed n_hit n_lines N_WORDS n_tokens numbers part place plan
+    position reason row shard size slot token_ids word a.b `c`""".split()
 
 
 def _round_trip(spark, rows, _):
@@ -40,7 +40,9 @@ OPERATORS = {
     "simhash": lambda spark, rows, _: near_duplicate_groups(rows),
     "lines": lambda spark, rows, _: remove_repeated_lines(rows),
     "quality": lambda spark, rows, _: judge_quality(rows),
-    "urls": lambda spark, rows, _: judge_urls(rows, spark.sql("SELECT 'block' verdict, 'net' host, '/' path")),
+    "urls": lambda spark, rows, _: judge_urls(
+        rows, spark.sql("SELECT 'block' verdict, 'net' host, '/' path")
+    ),
     "chat": lambda spark, rows, _: format_conversations(rows),
     "bpe": _round_trip,
     "overlap": lambda spark, rows, folder: mark_contamination(rows, BENCHMARK.load(spark, folder)),
@@ -54,7 +56,11 @@ ROW_FOR_ROW = {"simhash", "lines", "quality", "urls", "bpe", "overlap", "tokens"
 
 def _odd_rows() -> list[tuple]:
     texts = [*ODD_TEXTS, *(prose(random.Random(seed), 20) for seed in range(3))]
-    rows = [(number, text, None, f"http://a.net/{text}", number // 2, 0, "user") for number, text in enumerate(texts)]
+    rows = [
+        (number, text, None, f"http://a.net/{text}", number // 2, 0, "user") for number, text in enumerate(
+            texts
+        )
+    ]
     return [*rows, rows[-1], (None, texts[-2], *[None] * 5), (None,) * 7, (None,) * 7]
 
 
@@ -73,7 +79,9 @@ def test_odd_rows_foreign_columns_and_no_rows(outcomes, name):
     narrow, wide, empty = outcomes[name].result()
     assert empty.num_rows == 0 and empty.schema.types == narrow.schema.types
     assert narrow.num_rows == len(_odd_rows()) if name in ROW_FOR_ROW else narrow.num_rows > 0
-    assert Counter(map(str, wide.select(narrow.column_names).to_pylist())) == Counter(map(str, narrow.to_pylist()))
+    assert Counter(map(str, wide.select(narrow.column_names).to_pylist())) == Counter(
+        map(str, narrow.to_pylist())
+    )
     assert len({column.lower() for column in wide.column_names}) == wide.num_columns
     if "url" in narrow.column_names:
         for column in (column for column in CLASHING if column.lower() not in narrow.column_names):
@@ -82,4 +90,6 @@ def test_odd_rows_foreign_columns_and_no_rows(outcomes, name):
 
 @pytest.mark.parametrize("name", ["quality", "urls", "bpe", "overlap", "tokens"])
 def test_rows_are_judged_where_they_lie(spark, data_dir, name):
-    assert not re.search("Exchange|Join", plan_of(OPERATORS[name](spark, frame(spark, SCHEMA, _odd_rows()), data_dir)))
+    assert not re.search(
+        "Exchange|Join", plan_of(OPERATORS[name](spark, frame(spark, SCHEMA, _odd_rows()), data_dir))
+    )

@@ -34,7 +34,9 @@ def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, tmp_pat
         given, docs = docs, stored(stage(spark, docs, str(tmp_path)))
         assert docs.dtypes == given.dtypes
         gone[name] = {row[0] for row in rows_of(given)} - {row[0] for row in rows_of(docs)}
-    assert gone == {"quality_rules": {2, 3}, "line_dedup": {4}, "simhash_near_dedup": {5}, "decontamination": {7}}
+    assert gone == {
+        "quality_rules": {2, 3}, "line_dedup": {4}, "simhash_near_dedup": {5}, "decontamination": {7}
+    }
 
     left = {0: texts[0], 1: other, 6: f"{before} […]. {after}", 8: texts[8]}
     assert_same_rows(docs, [(number, text, None, "web", len(text)) for number, text in left.items()])

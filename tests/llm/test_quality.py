@@ -43,20 +43,22 @@ def test_empty_word_lists_match_nothing(spark):
 
 
 def test_lines_are_removed_before_the_document_is_judged(spark):
-    good = prose(random.Random(1), 30)
+    good, short = prose(random.Random(1), 30), "Only nine words stand in this very short text."
     half, more = (f"{good}\n{'x' * (len(good) + extra)}" for extra in (1, 2))
     verdicts = {
         f"Home | News | Sport\n{good}\n\nAll rights reserved.": (f"{good}\n", True, None),
         half: (good, True, None),
         more: (good, False, "lost_too_much"),
         f"{good} {good}": (f"{good} {good}", False, "repetitive"),
-        "Only nine words stand in this very short text.": ("Only nine words stand in this very short text.", False, "too_short"),
+        short: (short, False, "too_short"),
         "": ("", False, "too_short"),
         None: (None, False, "too_short"),
     }
     judged = judge_quality(numbered(spark, verdicts))
     assert in_id_order(judged, "clean_text", "kept", "reason") == list(verdicts.values())
-    counts = in_id_order(judged, "n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines", "removed_chars")
+    counts = in_id_order(
+        judged, "n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines", "removed_chars"
+    )
     assert counts[0] == (1, 1, 0, 39)
 
 
@@ -66,7 +68,9 @@ def test_repeated_windows_count_each_word_once(spark):
 
 
 def test_verdicts_agree_with_the_labels(spark, data_dir):
-    labelled = DOCUMENTS.load(spark, data_dir).join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
+    labelled = DOCUMENTS.load(spark, data_dir).join(
+        spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id"
+    )
     kept = judge_quality(labelled).where("NOT base_failed").groupBy("quality").agg(F.avg(F.expr("int(kept)")))
     shares = dict(kept.collect())
     assert shares[1] > 0.99 and shares[0] < 0.1

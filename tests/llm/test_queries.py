@@ -26,13 +26,16 @@ def folder(request, data_dir, tmp_path_factory) -> str:
         return data_dir
     # Texts, URLs and turns are made up for the test.
     made, chance = tmp_path_factory.mktemp("corpus"), random.Random(1)
-    texts = [text for text in ODD_TEXTS if "<0x" not in (text or "")] + [prose(chance, 40, 4) for _ in range(20)]
+    texts = [text for text in ODD_TEXTS if "<0x" not in (text or "")]
+    texts += [prose(chance, 40, 4) for _ in range(20)]
     urls = [None, "", "x", "://", "a://COM/", "a://b.net/es", "a://net/es/?/", "a://Adult-X.example.org#/"]
     add_file(made, queries.DOCUMENTS, [(number, text, None, None, None) for number, text in enumerate(texts)])
     add_file(made, queries.DOCUMENTS, [(-number, text, "", "", 0) for number, text in enumerate(texts, 1)])
     add_file(made, queries.BENCHMARK, enumerate([*texts[:9], texts[-1][:60], "ka lo mi"]))
     add_file(made, queries.PAGES, [(number, url, None) for number, url in enumerate(urls)])
-    add_file(made, queries.CONVERSATIONS, [(size, turn, "user", "Hi") for size in (1, 2) for turn in range(size)])
+    add_file(
+        made, queries.CONVERSATIONS, [(size, turn, "user", "Hi") for size in (1, 2) for turn in range(size)]
+    )
     return str(made)
 
 
@@ -80,7 +83,9 @@ def test_line_dedup_leaves_each_line_at_most_once(spark, folder, texts):
     cleaned = queries.line_dedup(spark, folder).toArrow().sort_by("doc_id")
     exact = plain.without_repeated_lines(list(texts.values()), 0, min_chars=10**9)
     assert cleaned["n_exact_repeats"].to_pylist() == [repeats for _, _, repeats, _ in exact]
-    left = [line for text in cleaned["text"].to_pylist() for line in (text or "").split("\n") if plain.words(line)]
+    left = [
+        line for text in cleaned["text"].to_pylist() for line in (text or "").split("\n") if plain.words(line)
+    ]
     counts = [pc.sum(cleaned[name]).as_py() for name in ("n_lines", "n_exact_repeats", "n_near_repeats")]
     assert len(set(left)) == len(left) == counts[0] - counts[1] - counts[2]
 

@@ -16,11 +16,15 @@ from tests.support import assert_same_rows, frame, rows_of
 
 def assert_even_and_gapless(places: list[tuple[int, int]], shards: int) -> None:
     rows, larger = divmod(len(places), shards)
-    assert sorted(places) == [(shard, slot) for shard in range(shards) for slot in range(rows + (shard < larger))]
+    assert sorted(places) == [
+        (shard, slot) for shard in range(shards) for slot in range(rows + (shard < larger))
+    ]
 
 
 def test_following_the_swaps_equals_carrying_them_out(spark):
-    sizes = frame(spark, "size int, seed bigint", [(size, seed) for size in (1, 2, 3, 8, 500) for seed in range(40)])
+    sizes = frame(
+        spark, "size int, seed bigint", [(size, seed) for size in (1, 2, 3, 8, 500) for seed in range(40)]
+    )
     draws = F.expr("transform(sequence(0, size - 1), step -> pmod(xxhash64(seed, step), step + 1))")
     for drawn, positions in sizes.select(draws, fisher_yates(F.col("size"), F.col("seed"))).collect():
         items = list(range(len(drawn)))

@@ -23,7 +23,9 @@ def _clustered(chance: random.Random) -> np.ndarray:
     """Lone points, loose clusters, and everything within two bits of one point."""
     points = {chance.getrandbits(64) for _ in range(1500)}
     for centre in list(points)[:60]:
-        points |= {centre ^ sum(1 << bit for bit in chance.sample(range(64), flips)) for flips in (1, 1, 2, 3, 4)}
+        points |= {
+            centre ^ sum(1 << bit for bit in chance.sample(range(64), flips)) for flips in (1, 1, 2, 3, 4)
+        }
     return _signed(points | {0} | {1 << a | 1 << b for a in range(40, 64) for b in range(40, 64)})
 
 
@@ -74,7 +76,9 @@ def test_groups_are_the_chains_of_close_fingerprints(spark_at_scale):
 
 
 def test_one_row_of_a_group_stays_whatever_the_ids(spark):
-    rows = [(None, "a b c"), (7, "A b  c"), (7, "A b  c"), (7, "other words here"), (None, "all alone"), (9, None)]
+    rows = [
+        (None, "a b c"), (7, "A b  c"), (7, "A b  c"), (7, "other words here"), (None, "all alone"), (9, None)
+    ]
     documents = frame(spark, TEXTS, [*rows, (8, "")])
     groups = near_duplicate_groups(documents).drop("fingerprint")
     assert_same_rows(groups, [(None, 7), (7, 7), (7, 7), (7, 7), (None, None), (9, 8), (8, 8)])

@@ -12,7 +12,9 @@ from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, in_id_order, long_text, numbered
 
 # So few different scores make many paths tie.
-_scores = st.dictionaries(st.text("abé", min_size=1, max_size=3), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1)
+_scores = st.dictionaries(
+    st.text("abé", min_size=1, max_size=3), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1
+)
 
 
 @settings(max_examples=1000, deadline=None, database=None, derandomize=True)

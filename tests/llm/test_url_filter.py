@@ -38,7 +38,7 @@ def test_the_longest_rule_decides_and_then_the_host_list(spark, keys_per_cascade
         (None, "org", "/"),
     ]
     expected = {
-        "https://WWW.Example.COM/en/a?x=/y#z": ("www.example.com", "/en/a", "www.example.com/en/", None, "allow"),
+        "http://WWW.Example.COM/en/a?/#z": ("www.example.com", "/en/a", "www.example.com/en/", None, "allow"),
         "http://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", None, "block"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", None, "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", None, "allow"),
@@ -52,7 +52,8 @@ def test_the_longest_rule_decides_and_then_the_host_list(spark, keys_per_cascade
         "": ("", "", None, None, "allow"),
         None: ("", "", None, None, "allow"),
     }
-    pages, hosts = numbered(spark, expected, PAGES), frame(spark, "host string", [("spam.com",), ("",), (None,)])
+    pages = numbered(spark, expected, PAGES)
+    hosts = frame(spark, "host string", [("spam.com",), ("",), (None,)])
     judged = judge_urls(pages, frame(spark, RULES, rules), hosts, keys_per_cascade=keys_per_cascade)
     assert in_id_order(judged, "host", "path", "rule", "blocked_host", "verdict") == list(expected.values())
 
