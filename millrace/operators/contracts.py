@@ -92,7 +92,7 @@ class Contract:
             return value.cast(field.type).alias(field.name)
 
         present = set(rows.columns)
-        return rows.select(*(field.name if field.name in present else default(field) for field in self.fields))
+        return rows.select(*(one.name if one.name in present else default(one) for one in self.fields))
 
     def missing_fields(self) -> Column:
         """Names of a row's required fields that are null, joined by commas; null if there are none."""

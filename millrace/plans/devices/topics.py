@@ -69,9 +69,9 @@ def raise_avro_critical_alerts(
     alerts = AvroSink(spark, topics, registry, CRITICAL_TOPIC)
     # An alert has the fields of a reading, but is not one.
     no_alerts = F.col("subject") != CRITICAL_TOPIC + SUBJECT_SUFFIX
-    reader, device_reader = TELEMETRY_READERS[1], reader_of_columns(Contract.parse(DEVICE_RECORD))
+    reader, whole = TELEMETRY_READERS[1], reader_of_columns(Contract.parse(DEVICE_RECORD))
     readings = AvroSource(spark, source, registry, TELEMETRY_TOPIC, reader, quarantine, writers=no_alerts)
-    changes = AvroSource(spark, devices, registry, DEVICE_TOPIC, device_reader, quarantine, keeps_deletes=True)
+    changes = AvroSource(spark, devices, registry, DEVICE_TOPIC, whole, quarantine, keeps_deletes=True)
 
     def merge(batch: DataFrame, load: str) -> Report:
         return {"written": merge_device_changes(table, batch, load)}

@@ -21,7 +21,7 @@ from millrace.frames import cached, materialize, no_rows
 from millrace.functions.avro_binary import ReaderField
 from millrace.functions.messages import framed_schema_id
 from millrace.functions.times import EARLIEST_MILLIS, LATEST_MILLIS, utc_date
-from millrace.operators.changelog import not_yet_stored
+from millrace.operators.changelog import earliest_per_key, not_yet_stored
 from millrace.operators.contracts import Contract, Field
 from millrace.operators.serde import decode_messages, unreadable
 from millrace.operators.skew import lookup_join, with_keys_of
@@ -72,7 +72,7 @@ def _record_columns(columns: Contract) -> Contract:
 
 
 def _with_fields(columns: Contract, fields: Contract, required: bool = False) -> Contract:
-    """The columns, and one for each of the fields that they lack. It is optional unless both say otherwise."""
+    """The columns, and one for each field that they lack. That is optional unless `required` allows."""
     known = set(map(_field_name, _record_columns(columns).fields))
     for field in (field for field in fields.fields if field.name not in known):
         is_taken = field.name.lower() in map(str.lower, columns.names)
@@ -156,7 +156,7 @@ def sink_registered_topics(
     state: str,
     run: Run = BACKLOG,
 ) -> Report:
-    """Stream every registered topic into a table with the fields of its latest schema, in the folder `tables`.
+    """Stream every registered topic into a table in the folder `tables`, defined by its latest schema.
 
     Only schemas of the topic's own subject are accepted. Fields that an older writer lacks take their
     default. A record with a time that no column can hold is quarantined.
@@ -171,7 +171,8 @@ def sink_registered_topics(
             topic, own_load = target.subject.removesuffix(SUBJECT_SUFFIX), f"{load}-{target.schema_id}"
             table, fields = topic_table(spark, tables, topic), columns_of_schema(target.fields)
             table.admit(_with_fields(table.definition if table else _POSITION, fields, required=not table))
-            columns, writers = _record_columns(table.definition), schemas.where(schemas.subject == target.subject)
+            columns = _record_columns(table.definition)
+            writers = schemas.where(F.col("subject") == target.subject)
             messages = MESSAGES.read(spark, sorted_out[target.schema_id])
             decoded = _decode_as(messages, writers, columns, reader_of_schema(target.fields))
             judged = refuse_far_times(decoded, columns, -STORABLE_MILLIS, STORABLE_MILLIS)
@@ -225,8 +226,8 @@ def sink_topics_to_evolving_tables(
 
     def create_tables(schemas: DataFrame) -> list[Row]:
         own = schemas.where(F.col("subject").isin(*tables_by_subject))
-        firsts = own.groupBy("subject").agg(F.min_by(F.struct("schema_id", "fields"), "version_no").alias("v"))
-        for first in (targets := firsts.select("subject", "v.*").collect()):
+        targets = earliest_per_key(own, ["subject"], ["version_no"]).collect()
+        for first in targets:
             widen(tables_by_subject[first.subject], [first])
         return targets
 
@@ -246,7 +247,8 @@ def sink_topics_to_evolving_tables(
 
         report = _for_all(spark, sink, targets)
         if unregistered := tables_by_subject.keys() - {target.subject for target in targets}:
-            report["quarantined"] += _refuse(once.where(F.col("subject").isin(*unregistered)), quarantine, load)
+            without_table = once.where(F.col("subject").isin(*unregistered))
+            report["quarantined"] += _refuse(without_table, quarantine, load)
         return report
 
     create_tables(registered_schemas(spark, registry))

@@ -142,10 +142,11 @@ def raise_avro_field_alerts(
     alerts = AvroSink(spark, topics, registry, ALERT_TOPIC.name)
     record = F.struct("sensor_id", "alert_type", "details", F.col("alert_ms").alias("timestamp"))
 
-    def alert(readings: DataFrame, load: str) -> Report:
-        return {"alerts": alerts.publish(field_alerts(readings), record, load)}
+    def alert(batch: DataFrame, load: str) -> Report:
+        return {"alerts": alerts.publish(field_alerts(batch), record, load)}
 
-    return AvroSource(spark, source, registry, SENSOR_TOPIC, SENSOR_READER, quarantine).relay(alert, state, run)
+    readings = AvroSource(spark, source, registry, SENSOR_TOPIC, SENSOR_READER, quarantine)
+    return readings.relay(alert, state, run)
 
 
 @query

@@ -50,8 +50,8 @@ def consume_topics(
     """Write the messages of the topics, or of all, in printable form to the group's folder in `output`.
 
     A group starts at the beginning and later goes on from where it stopped, whatever other groups do. A run
-    with a time limit takes only one task's worth of input per core at a time, unless it has a pace of its own,
-    so it can stop within a backlog and leave the rest to the next run.
+    with a time limit takes only one task's worth of input per core at a time, unless it has a pace of its
+    own, so it can stop within a backlog and leave the rest to the next run.
     """
     pace, cores = run.pace, spark.sparkContext.defaultParallelism
     if run.seconds is not None:

@@ -33,8 +33,8 @@ _NO_COMMIT = -(2**63)
 
 def positions(commits: DataFrame) -> DataFrame:
     """next_offset and commit_id of each group in each partition for which it has a commit."""
-    latest = F.max_by("next_offset", F.struct("commit_id", "next_offset"))
-    return commits.groupBy(*ASSIGNMENT).agg(latest.alias("next_offset"), F.max("commit_id").alias("commit_id"))
+    latest = F.max_by("next_offset", F.struct("commit_id", "next_offset")).alias("next_offset")
+    return commits.groupBy(*ASSIGNMENT).agg(latest, F.max("commit_id").alias("commit_id"))
 
 
 def subscriptions(commits: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ class FolderTable(Table):
     def __init__(self, spark: SparkSession, path: str, along: str | None = None):
         self._spark, self._definitions = spark, Journal(spark, f"{path}/_definition")
         if stored := self._definitions.latest():
-            stored = Contract(tuple(Field(**field) for field in stored["fields"]), tuple(stored["primary_key"]))
+            fields = tuple(Field(**field) for field in stored["fields"])
+            stored = Contract(fields, tuple(stored["primary_key"]))
         super().__init__(path, stored, along)
         self._storage: LoadFolder | None = None
 

@@ -52,8 +52,8 @@ class Database:
         if first is None:
             return rows
         slices = min(self._spark.sparkContext.defaultParallelism, MAX_CONNECTIONS)
-        sliced = self.read(name, partitionColumn=along, lowerBound=first, upperBound=last, numPartitions=slices)
-        return sliced.where(wanted)
+        bounds = {"partitionColumn": along, "lowerBound": first, "upperBound": last}
+        return self.read(name, **bounds, numPartitions=slices).where(wanted)
 
     def describe(self, name: str) -> Contract:
         """A table's own definition: types, required columns, lengths, defaults and primary key."""

@@ -240,16 +240,18 @@ def avro_alerts_to_documents(duck: Duck) -> list[tuple]:
 
 @_result
 def avro_topics_to_evolving_tables(duck: Duck) -> Iterator[tuple]:
-    user = {"registertime": "long", "userid": "string", "regionid": "string", "gender": "string"}
-    reading = _READING | {"humidity": "int", "read_at": "long"}
-    for topic, columns in {"users": user, "temperature-telemetry": reading}.items():
-        fields = [{"name": name, "type": ["null", kind], "default": None} for name, kind in columns.items()]
+    listed = ("registertime", "userid", "regionid", "gender", "id", "temperature", "humidity", "read_at")
+    for topic in ("users", "temperature-telemetry"):
+        versions = [one for one in _registry(duck).values() if one.subject == f"{topic}-value"]
+        first_types = {field["name"]: plain.branches(field) for one in versions[::-1] for field in one.fields}
+        fields = [
+            {"name": name, "type": ["null", *kind], "default": None} for name, kind in first_types.items()
+        ]
         for message in _decoded(duck, topic, {}, "DISTINCT"):
-            if message.status == "ok" and message.writer.subject == f"{topic}-value":
-                row = _as_table_row(message.payload, message.writer, fields)
-                if row and (row.get("read_at") is None or _from_millis(row["read_at"])):
-                    row["read_at"] = _from_millis(row.get("read_at"))
-                    yield (topic, *message.place, *map(row.get, user | reading))
+            row = message.writer in versions and _as_table_row(message.payload, message.writer, fields)
+            if row and (row.get("read_at") is None or _from_millis(row["read_at"])):
+                row["read_at"] = _from_millis(row.get("read_at"))
+                yield (topic, *message.place, *map(row.get, listed))
 
 
 @_result

@@ -21,7 +21,9 @@ JOBS = {
     "jumps": (TELEMETRY, alert_on_jumps),
     "sessions": (TELEMETRY, keep_activity_sessions),
     "silences": (SENSOR_READINGS, watch_for_silence),
-    "regions": (USER_RECORDS, lambda spark, log, *rest: count_users_per_region(spark, log, f"{log}-users", *rest)),
+    "regions": (
+        USER_RECORDS, lambda spark, log, *rest: count_users_per_region(spark, log, f"{log}-users", *rest)
+    ),
     "alerts": (TELEMETRY, lambda spark, log, *rest: raise_critical_alerts(spark, log, _devices(log), *rest)),
 }
 

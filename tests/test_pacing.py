@@ -20,7 +20,14 @@ from millrace.sources import datasets
 from millrace.sources.datasets import MESSAGES, SALES_TOPIC, SENSOR_READINGS, TELEMETRY
 from millrace.streaming.runner import Run
 from tests.awkward import awkward_datasets
-from tests.support import add_file, assert_exact_answer, assert_same_rows, connect_to_datasets, logged, rows_of
+from tests.support import (
+    add_file,
+    assert_exact_answer,
+    assert_same_rows,
+    connect_to_datasets,
+    logged,
+    rows_of,
+)
 
 QUERIES = all_queries()
 FILE_BY_FILE = Run(files_per_batch=1)
@@ -107,7 +114,9 @@ def test_without_a_grace_nothing_is_late(spark, work):
         keep_hopping_averages(spark, source, work / "averages", work / "state")
     assert averages_table(spark, work / "averages").read().count() == 8
 
-    add_file(work.path, SALES_TOPIC, [logged(1, 0, category="seeds"), logged(2, -30_000 * DAY, category="seeds")])
+    add_file(
+        work.path, SALES_TOPIC, [logged(1, 0, category="seeds"), logged(2, -30_000 * DAY, category="seeds")]
+    )
     assert sales_hourly_gross_value(spark, work.path).count() == 2
 
 

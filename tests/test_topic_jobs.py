@@ -86,7 +86,9 @@ def test_a_key_keeps_its_order_and_its_partition_across_unequal_files(spark, wor
 def test_a_new_or_rewound_group_gets_what_the_stream_has_passed(spark, work):
     def deliver(offsets=(), *commits):
         source = add_file(work.path, MESSAGES, [logged(offset, 0, topic="t") for offset in offsets])
-        known = add_file(work.path, GROUP_COMMITS, [(*commit[:2], "t", 0, commit[2], at(0)) for commit in commits])
+        known = add_file(
+            work.path, GROUP_COMMITS, [(*commit[:2], "t", 0, commit[2], at(0)) for commit in commits]
+        )
         return deliver_to_groups(spark, source, known, work / "out", work / "state")["delivered"]
 
     assert deliver(range(10), (1, "a", 0)) == 10
@@ -102,7 +104,9 @@ def test_a_topic_under_another_subject_can_be_decoded(spark, work, registry):
     source = add_file(work.path, MESSAGES, [message(1, temperature=29), message(2, temperature=30)])
     forward_high_avro_readings(spark, source, registry, work.path, work / "bad", work / "filter")
     places = (work / "log", work / "bad", work / "decoder")
-    report = decode_to_log(spark, work / HIGH_TOPIC, registry, HIGH_TOPIC, "id bigint", *places, subject=SUBJECT)
+    report = decode_to_log(
+        spark, work / HIGH_TOPIC, registry, HIGH_TOPIC, "id bigint", *places, subject=SUBJECT
+    )
     assert report == {"decoded": 1, "quarantined": 0}
 
 
@@ -121,14 +125,20 @@ def test_changes_on_the_device_topic_apply_to_later_readings(spark, work, regist
 
 
 def test_registered_tables_take_each_record_once_and_tell_names_apart(spark, work):
-    text = schema_text(("id", "long"), ("ID", "int"), ("at", {"type": "long", "logicalType": "timestamp-millis"}))
+    text = schema_text(
+        ("id", "long"), ("ID", "int"), ("at", {"type": "long", "logicalType": "timestamp-millis"})
+    )
     registry = add_file(work.path, SCHEMA_VERSIONS, [(1, "t-value", 1, text)])
     sent = partial(message, text=text, topic="t", ID=2, at=0)
     for messages in ([sent(1)], [sent(1), sent(2), sent(3, at=2**63 - 1)]):
         source = add_file(work.path, MESSAGES, messages)
-        report = sink_registered_topics(spark, source, registry, work / "tables", work / "bad", work / "state")
+        report = sink_registered_topics(
+            spark, source, registry, work / "tables", work / "bad", work / "state"
+        )
     assert report == {"loaded": 1, "quarantined": 1}
-    assert rows_of(read_output(spark, work / "bad", "log_offset bigint, reason string")) == [(3, "time_out_of_range")]
+    assert rows_of(read_output(spark, work / "bad", "log_offset bigint, reason string")) == [
+        (3, "time_out_of_range")
+    ]
     described = describe_tables(spark, work / "tables").select("column_name", "column_type", "filled_rows")
     assert_same_rows(described, [("id", "bigint", 2), ("ID", "int", 2), ("at", "timestamp", 2)])
 
@@ -147,7 +157,9 @@ def test_a_newly_registered_field_becomes_a_column_by_itself(spark, work, regist
     add_file(work.path, SCHEMA_VERSIONS, [(2, SUBJECT, 2, wider), (3, SUBJECT, 3, retyped)])
     later = [message(2, 2, wider, temperature=6, zone=7), message(3, 3, retyped, temperature="hot")]
     assert sink(message(1, temperature=5), *later) == {"loaded": 1, "quarantined": 1}
-    assert_same_rows(topic_table(spark, tables, TELEMETRY_TOPIC).read(), [(0, 1, 1, 5, None), (0, 2, 1, 6, 7)])
+    assert_same_rows(
+        topic_table(spark, tables, TELEMETRY_TOPIC).read(), [(0, 1, 1, 5, None), (0, 2, 1, 6, 7)]
+    )
 
 
 def test_a_document_has_the_fields_of_the_schema_that_wrote_it(spark, work, registry):
@@ -163,7 +175,9 @@ def test_a_document_has_the_fields_of_the_schema_that_wrote_it(spark, work, regi
 
 def test_decoding_again_adds_only_what_is_new(spark, work, registry):
     for number in (1, 2):
-        source = add_file(work.path, MESSAGES, [message(number, temperature=5), message(-number, 9, temperature=5)])
+        source = add_file(
+            work.path, MESSAGES, [message(number, temperature=5), message(-number, 9, temperature=5)]
+        )
         lines = add_file(work.path, CONSOLE_LINES, [(number, '1,{"id": 1, "temperature": 5}'), (-number, "")])
         for report in (
             unite_telemetry_formats(spark, source, registry, work / "united", work / "bad"),
@@ -178,7 +192,8 @@ def test_any_text_is_produced_in_order_and_only_null_is_refused(spark, work, par
     source = add_file(work.path, CONSOLE_LINES, reversed(lines))
     report = produce_text(spark, source, work.path, "notes", "till", partitioner, partitions=4)
     assert report == {"delivered": 80, "refused": 20}
-    sent = read_output(spark, work / "notes", f"{MESSAGES.schema}, line_id bigint").orderBy("log_offset").collect()
+    topic = read_output(spark, work / "notes", f"{MESSAGES.schema}, line_id bigint")
+    sent = topic.orderBy("log_offset").collect()
     assert [one.line_id for one in sent] == [number for number, text in lines if text is not None]
     assert len({one.log_offset for one in sent}) == 80 and {one.log_partition for one in sent} == {0, 1, 2, 3}
     assert sent[0].headers == [("client", b"till")]
@@ -192,9 +207,15 @@ def test_a_database_table_keeps_its_own_default_and_key(spark, work, database):
         PRIMARY KEY (`transaction_id`, `sold`))"""
     )
     sales = [("a", 1.25), ("a", 2.0), ("too long", 1.0), ("b", 10_000.0)]
-    feed = [logged(n, 0, transaction_id=name, category="c", quantity=1, price=price) for n, (name, price) in enumerate(sales)]
+    feed = [
+        logged(n, 0, transaction_id=name, category="c", quantity=1, price=price) for n, (name, price) in enumerate(
+            sales
+        )
+    ]
     places = (add_file(work.path, TILL_FEED, feed), database, work / "bad", work / "state")
-    assert load_existing_table(spark, *places, name="shop", time_column="sold") == {"inserted": 1, "rejected": 3}
+    assert load_existing_table(spark, *places, name="shop", time_column="sold") == {
+        "inserted": 1, "rejected": 3
+    }
     reasons = read_output(spark, work / "bad", "reason string")
     assert_same_rows(reasons, zip(["key_collision", "long_transaction_id", "invalid_price"]))
     stored = open_table(spark, database, "shop", along="sold").read()
