@@ -208,9 +208,8 @@ def test_a_database_table_keeps_its_own_default_and_key(spark, work, database):
     )
     sales = [("a", 1.25), ("a", 2.0), ("too long", 1.0), ("b", 10_000.0)]
     feed = [
-        logged(n, 0, transaction_id=name, category="c", quantity=1, price=price) for n, (name, price) in enumerate(
-            sales
-        )
+        logged(offset, 0, transaction_id=name, category="c", quantity=1, price=price)
+        for offset, (name, price) in enumerate(sales)
     ]
     places = (add_file(work.path, TILL_FEED, feed), database, work / "bad", work / "state")
     assert load_existing_table(spark, *places, name="shop", time_column="sold") == {
