@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import replace
 from functools import cache, reduce
 from urllib.parse import quote
@@ -104,9 +105,10 @@ def _insert_new(table: Table, decoded: DataFrame, rejects: Quarantine, load: str
 
 
 def _for_all(spark: SparkSession, sink: Callable[[Row], Counter], targets: Sequence[Row]) -> Report:
-    report = Counter()
+    """Run `sink` for several targets at once, as part of the batch that this thread is handling."""
+    report, in_thread = Counter(), inheritable_thread_target(spark)(sink)
     with ThreadPoolExecutor(min(spark.sparkContext.defaultParallelism, _MOST_TOPICS_AT_ONCE)) as pool:
-        for done in [pool.submit(inheritable_thread_target(spark)(sink), target) for target in targets]:
+        for done in [pool.submit(copy_context().run, in_thread, target) for target in targets]:
             report.update(done.result())
     return report
 

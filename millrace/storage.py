@@ -18,6 +18,8 @@ from typing import Any, Literal
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # A folder counts as complete when it is published or its writer returns, so it needs no marker file.
@@ -157,7 +159,7 @@ def scratch(spark: SparkSession) -> Folder:
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="millrace-")
         spark.sparkContext.setCheckpointDir(root)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from millrace.session import SHUFFLE_PARTITIONS, is_local
 from millrace.storage import Folder
 
 EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -36,4 +37,7 @@ _LOCAL_CHECKPOINTS = {
 def stream_settings(spark: SparkSession, checkpoint: Folder) -> dict[str, str]:
     """State lives in RocksDB and uses every shuffle partition, whatever the size of the input."""
     defaults = _DEFAULTS | (_LOCAL_CHECKPOINTS if checkpoint.is_local() else {})
+    if is_local(spark):
+        # Adaptive execution does not merge stateful partitions, and Spark's default is meant for a cluster.
+        defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
