@@ -22,7 +22,7 @@ from millrace.llm.batches import BatchFunction, blocks, map_slices, offsets_of,
 from millrace.llm.byte_pairs import BytePairModel, WordCutter, parse_tokenizer
 from millrace.llm.columns import text_of, with_fields
 from millrace.llm.transducer import Transducer, compile_transducer
-from millrace.llm.vocabulary import count_words, most_frequent
+from millrace.llm.vocabulary import LONGEST_FREQUENT_WORD, count_words, most_frequent
 from millrace.storage import Folder, scratch
 
 LEXICON_WORDS = 200_000
@@ -59,7 +59,8 @@ class BytePairCodec:
         def merged(words: pa.Array) -> pa.Array:
             return _merge_all(BytePairModel(*shared.value), words)
 
-        frequent = most_frequent(count_words(documents.select(_bytes_of(text_column)), words_of), words)
+        texts, is_short = documents.select(_bytes_of(text_column)), F.length("word") <= LONGEST_FREQUENT_WORD
+        frequent = most_frequent(count_words(texts, words_of, only=is_short), words)
         spread = frequent.repartition(self._spark.sparkContext.defaultParallelism)
         entries = spread.select("word", map_slices(F.col("word"), lambda: merged, "array<int>")).toArrow()
         stored = compile_transducer(zip(entries[0].to_pylist(), map(tuple, entries[1].to_pylist())))

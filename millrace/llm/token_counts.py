@@ -2,7 +2,7 @@
 
 An Aho-Corasick automaton lists all pieces in a word in one scan. The Viterbi recurrence keeps, for each
 position, the best score up to there and the number of tokens on that path, so nothing is traced back.
-Counting needs no shuffle, and each task remembers the counts of the words that it met last.
+Counting needs no shuffle, and each task remembers the counts of a bounded number of short words.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Mapping
-from functools import lru_cache
 from operator import itemgetter
 
 import ahocorasick
@@ -26,7 +25,8 @@ from millrace.storage import Folder
 # SentencePiece writes a space as U+2581. A word is a run of those and all that follows up to the next.
 _WORD = re.compile("▁+[^▁]*|[^▁]+")
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_WORDS = 1 << 20
+_LONGEST_REMEMBERED_WORD = 32
 
 
 class UnigramCounter:
@@ -68,6 +68,21 @@ class UnigramCounter:
         return counts[len(word) - 1]
 
 
+class _RememberedCounts(dict):
+    """Counts by word. Texts without spaces make very long words, so only short ones are kept."""
+
+    def __init__(self, counter: UnigramCounter):
+        self._counter = counter
+
+    def __missing__(self, word: str) -> int:
+        count = self._counter.count(word)
+        if len(word) <= _LONGEST_REMEMBERED_WORD:
+            if len(self) == _REMEMBERED_WORDS:
+                self.clear()
+            self[word] = count
+        return count
+
+
 def _counter_for(processor: sentencepiece.SentencePieceProcessor) -> UnigramCounter:
     ids = list(range(processor.get_piece_size()))
     kinds = (processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused)
@@ -93,7 +108,7 @@ def count_tokens(documents: DataFrame, model_path: str, *, text_column: str = "t
 
     def prepare() -> BatchFunction:
         processor = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
-        count_word = lru_cache(_REMEMBERED_WORDS)(_counter_for(processor).count)
+        count_word = _RememberedCounts(_counter_for(processor)).__getitem__
 
         def count(text: str) -> int:
             return sum(map(count_word, map(itemgetter(0), _WORD.finditer(processor.normalize(text)))))

@@ -120,5 +120,6 @@ def _candidates(address: Column, shapes: list[dict]) -> Column:
             _key(shape["kind"], host, path).alias("key"),
         )
 
-    layout = "array<struct<kind string, labels int, path_chars int>>"
-    return F.transform(F.from_json(F.lit(json.dumps(shapes)), layout), candidate)
+    listed = F.from_json(F.lit(json.dumps(shapes)), "array<struct<kind string, labels int, path_chars int>>")
+    possible = F.filter(listed, lambda shape: shape["path_chars"] <= F.octet_length(address["path"]))
+    return F.transform(possible, candidate)

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from millrace.llm.batches import SLICE_BYTES, column_slices
 from millrace.llm.columns import stored
 
-_LONGEST_FREQUENT_WORD = 64
+LONGEST_FREQUENT_WORD = 64
 
 
-def count_words(texts: DataFrame, words_of: Callable[[Iterator[pa.Array]], Iterator[pa.Array]]) -> DataFrame:
+def count_words(
+    texts: DataFrame, words_of: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], only: Column | bool = True
+) -> DataFrame:
     """Every binary `word` with its `count`, stored. `words_of` turns a task's slices of texts into words.
 
-    Words are counted within each slice first, so a very frequent word is no heavier than any other.
+    Words are counted within each slice first, so a very frequent word is no heavier than any other. `only`
+    may keep words that the caller has no use for out of the shuffle.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -27,7 +30,7 @@ def count_words(texts: DataFrame, words_of: Callable[[Iterator[pa.Array]], Itera
             distinct, counts = pc.value_counts(words).flatten()
             yield pa.record_batch({"word": distinct.cast(pa.binary()), "count": counts})
 
-    counted = texts.mapInArrow(count, "word binary, count bigint")
+    counted = texts.mapInArrow(count, "word binary, count bigint").where(F.lit(only))
     return stored(counted.groupBy("word").agg(F.sum("count").alias("count")))
 
 
@@ -54,7 +57,7 @@ def most_frequent(counted: DataFrame, words: int) -> DataFrame:
     A histogram of the counts first shows how frequent a word must be. Without that filter, every task would
     send its own `words` best rows to the one that picks the winners.
     """
-    short = counted.where(F.length("word") <= _LONGEST_FREQUENT_WORD)
+    short = counted.where(F.length("word") <= LONGEST_FREQUENT_WORD)
     level, lowest, found = F.floor(8 * F.log2("count")), 0, 0
     for lowest, rows in sorted(short.groupBy(level).count().collect(), reverse=True):
         found += rows

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import random
+from pathlib import Path
+
+import pytest
+import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import Unigram
@@ -9,7 +15,7 @@ from tokenizers.models import Unigram
 from millrace.llm.queries import PIECE_VOCABULARY
 from millrace.llm.token_counts import UnigramCounter, count_tokens
 from tests.llm import plain
-from tests.llm.corpus import ODD_TEXTS, in_id_order, long_text, numbered
+from tests.llm.corpus import ODD_TEXTS, in_id_order, long_text, numbered, prose
 
 # So few different scores make many paths tie.
 _scores = st.dictionaries(
@@ -35,3 +41,18 @@ def test_whole_texts_count_as_in_the_library(spark):
     texts = [text for text in (*ODD_TEXTS, long_text()) if "<0x" not in (text or "")]
     counted = count_tokens(numbered(spark, texts), plain.tokenizer_file(PIECE_VOCABULARY))
     assert in_id_order(counted, "n_tokens") == list(map(plain.unigram_count, texts))
+
+
+def test_a_unigram_file_counts_as_in_sentencepiece(spark, tmp_path):
+    # The pieces get made-up log-probabilities that single precision adds exactly, and that often tie.
+    model = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
+    model.ParseFromString(Path(plain.tokenizer_file(PIECE_VOCABULARY)).read_bytes())
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    for rank, piece in enumerate(model.pieces, 1):
+        piece.score = -round(math.log(rank))
+    (path := tmp_path / "unigram.model").write_bytes(model.SerializeToString())
+
+    texts = [*ODD_TEXTS, *(prose(random.Random(seed), 200) for seed in range(50))]
+    tokenizer = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    expected = [len(tokenizer.encode(text or "")) for text in texts]
+    assert in_id_order(count_tokens(numbered(spark, texts), str(path)), "n_tokens") == expected
