@@ -72,6 +72,13 @@ def test_the_query_agrees_with_its_sql(spark, folder, tables, query, statement):
     assert_same_rows(found, rows_of(expected))
 
 
+def test_classes_predict_held_out_documents_better_than_word_frequencies(spark, data_dir):
+    held_out = queries.class_model_scores(spark, data_dir).where("held_out")
+    measures = ("avg(int(score > base_score))", "sum(score - base_score) / sum(n_tokens)")
+    better, gain = held_out.selectExpr(*measures).first()
+    assert better > 0.9 and 10**gain > 1.5
+
+
 def test_simhash_groups(spark, folder, texts):
     fingerprints = {number: plain.simhash(text) for number, text in texts.items()}
     lowest = plain.lowest_reachable(fingerprints, 2)
