@@ -63,6 +63,10 @@ def topic_table(spark: SparkSession, tables: str, topic: str) -> Table:
     return open_table(spark, tables, name, along="log_offset")
 
 
+def _columns_of(table: Table) -> Contract:
+    return table.definition if table.exists else _POSITION
+
+
 def _field_name(column: Field) -> str:
     return column.name.partition("#")[0]
 
@@ -172,7 +176,7 @@ def sink_registered_topics(
         def sink(target: Row) -> Counter:
             topic, own_load = target.subject.removesuffix(SUBJECT_SUFFIX), f"{load}-{target.schema_id}"
             table, fields = topic_table(spark, tables, topic), columns_of_schema(target.fields)
-            table.admit(_with_fields(table.definition if table else _POSITION, fields, required=not table))
+            table.admit(_with_fields(_columns_of(table), fields, required=not table.exists))
             columns = _record_columns(table.definition)
             writers = schemas.where(F.col("subject") == target.subject)
             messages = MESSAGES.read(spark, sorted_out[target.schema_id])
@@ -224,7 +228,7 @@ def sink_topics_to_evolving_tables(
 
     def widen(table: Table, versions: Sequence[Row]) -> None:
         fields = (columns_of_schema(version.fields) for version in versions)
-        table.admit(reduce(_with_fields, fields, table.definition if table else _POSITION))
+        table.admit(reduce(_with_fields, fields, _columns_of(table)))
 
     def create_tables(schemas: DataFrame) -> list[Row]:
         own = schemas.where(F.col("subject").isin(*tables_by_subject))
@@ -272,7 +276,7 @@ def avro_topics_to_evolving_tables(spark: SparkSession, data_dir: str) -> DataFr
     sink_topics_to_evolving_tables(spark, *sources, topics, work / "tables", work / "bad", work / "state")
     rows = listed = no_rows(spark, EVOLVED_TABLES)
     for topic in topics:
-        if table := topic_table(spark, work / "tables", topic):
+        if (table := topic_table(spark, work / "tables", topic)).exists:
             own = table.read().withColumn("topic", F.lit(topic))
             shared = (F.col(name).try_cast(kind) for name, kind in listed.dtypes if name in own.columns)
             rows = rows.unionByName(own.select(*shared), allowMissingColumns=True)

@@ -24,8 +24,8 @@ class Table(ABC):
     def __init__(self, name: str, definition: Contract | None, along: str | None):
         self._name, self._definition, self._along = name, definition, along
 
-    def __bool__(self) -> bool:
-        """Does the table exist?"""
+    @property
+    def exists(self) -> bool:
         return self._definition is not None
 
     @property
@@ -39,7 +39,7 @@ class Table(ABC):
 
         A missing table is created if `create` allows. New optional fields become columns if `evolve` allows.
         """
-        is_new = self._definition is None
+        is_new = not self.exists
         definition = record if is_new and create else self.definition.evolve(record)
         if definition != self._definition:
             if not is_new and not evolve:
@@ -145,8 +145,8 @@ class DatabaseTable(Table):
 
     def _define(self, definition: Contract) -> None:
         table, changes = self._database / self._name, []
-        added = Contract(definition.fields[len(self._definition.fields) if self else 0 :])
-        if self:
+        added = Contract(definition.fields[len(self._definition.fields) if self.exists else 0 :])
+        if self.exists:
             self._spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.ddl})")
         else:
             self._spark.sql(f"CREATE TABLE {table} ({added.ddl})")
