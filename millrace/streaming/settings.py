@@ -24,6 +24,8 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Keeping this metric costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise even an empty state partition reserves megabytes of an executor's disk.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 # Hadoop's local file system keeps checksums already, and its default rename starts several processes.
 _LOCAL_CHECKPOINTS = {
