@@ -71,7 +71,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `token_ids`, and whether they decode to its text again. A null text has no tokens."""
     bound_arrow_batches(spark)
     codec = BytePairCodec(spark, tokenizer_path(BYTE_PAIR_TOKENIZER))
-    return codec.decode(codec.encode(docs.select("doc_id", "text"))).select(
+    return codec.encode(docs.select("doc_id", "text"), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         "token_ids",

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import BatchFunction, blocks, map_slices, offsets_of, slices
+from millrace.llm.batches import BatchFunction, blocks, map_slices, offsets_of, slices, struct_of
 from millrace.llm.byte_pairs import BytePairModel, WordCutter, parse_tokenizer
 from millrace.llm.columns import text_of, with_fields
 from millrace.llm.transducer import Transducer, compile_transducer
@@ -69,53 +70,64 @@ class BytePairCodec:
         return folder.uri(name)
 
     def encode(
-        self, documents: DataFrame, lexicon: str | None = None, *, text_column: str = "text"
+        self,
+        documents: DataFrame,
+        lexicon: str | None = None,
+        *,
+        packed: bool = False,
+        round_trip: bool = False,
+        text_column: str = "text",
     ) -> DataFrame:
         """Add `token_ids` to every row. Without a `lexicon`, one is compiled from these documents.
 
+        The ids are an array or, if `packed`, little-endian unsigned 32-bit numbers as training loaders map
+        them. `round_trip` also adds what `decode` would, without a second Python worker for each task.
+
         Every row is encoded alone, so ids and repeated rows do not matter. A null text has no tokens. Bytes
         that are not UTF-8 count as U+FFFD. The text of a special token becomes that token.
         """
         lexicon = lexicon or self.compile_lexicon(documents, text_column=text_column)
         # Spark gives every executor a local copy, also one that replaces a lost executor later on.
         self._spark.sparkContext.addFile(lexicon)
-        shared, name = self._model, lexicon.rpartition("/")[2]
+        model, tokens, name = self._model, self._tokens, lexicon.rpartition("/")[2]
 
         def prepare() -> BatchFunction:
             mapped = np.memmap(SparkFiles.get(name), mode="r")
-            return _Encoder(BytePairModel(*shared.value), Transducer(mapped))
+            encoder = _Encoder(BytePairModel(*model.value), Transducer(mapped))
+
+            def encoded(texts: pa.Array) -> pa.Array:
+                lists = encoder(texts)
+                decoded = {"decoded_text": _decoded(tokens.value, lists)} if round_trip else {}
+                return struct_of(token_ids=_packed(lists) if packed else lists, **decoded)
+
+            return encoded
 
-        token_ids = map_slices(_bytes_of(text_column), prepare, "array<int>", _SLICE_BYTES)
-        return with_fields(documents, F.struct(token_ids.alias("token_ids")))
+        layout = f"token_ids {'binary' if packed else 'array<int>'}" + ", decoded_text string" * round_trip
+        return with_fields(documents, map_slices(_bytes_of(text_column), prepare, layout, _SLICE_BYTES))
 
     def decode(self, rows: DataFrame, *, ids_column: str = "token_ids") -> DataFrame:
-        """Add `decoded_text` to every row, special tokens included.
+        """Add `decoded_text` to every row: the text of an array of ids, special tokens included.
 
-        A null list is empty, null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
+        A null array is empty, null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
         """
         tokens = self._tokens
-
-        def decoded(lists: pa.ListArray) -> pa.Array:
-            ids = lists.flatten()
-            is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens.value)))
-            pieces = tokens.value.take(pc.if_else(is_known, ids, None)).fill_null(b"")
-            offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"").to_pylist()
-            return pa.array([text.decode(errors="replace") for text in texts], pa.string())
-
-        text = map_slices(F.col(ids_column), lambda: decoded, "string", _SLICE_BYTES)
+        text = map_slices(F.col(ids_column), lambda: partial(_decoded, tokens.value), "string", _SLICE_BYTES)
         return with_fields(rows, F.struct(text.alias("decoded_text")))
 
 
-def packed_ids(ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit numbers, the layout that training loaders map."""
+def _decoded(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
+    ids = lists.flatten()
+    is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    pieces = tokens.take(pc.if_else(is_known, ids, None)).fill_null(b"")
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"").to_pylist()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    def packed(lists: pa.ListArray) -> pa.Array:
-        offsets = 4 * offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(lists.flatten().to_numpy().astype("<u4"))]
-        return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
 
-    return map_slices(ids, lambda: packed, "binary", _SLICE_BYTES)
+def _packed(lists: pa.ListArray) -> pa.Array:
+    offsets = 4 * offsets_of(lists.value_lengths().to_numpy())
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(lists.flatten().to_numpy().astype("<u4"))]
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
 
 
 def _bytes_of(text_column: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import SLICE_BYTES
-from millrace.llm.bpe import BytePairCodec, packed_ids
+from millrace.llm.bpe import BytePairCodec
 from millrace.llm.chat import format_conversations
 from millrace.llm.class_model import train_and_score
 from millrace.llm.columns import text_of
@@ -122,10 +122,10 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of the text decoded from them."""
     codec = BytePairCodec(spark, tokenizer_path(BYTE_PAIR_TOKENIZER))
-    return codec.decode(codec.encode(_documents(spark, data_dir))).select(
+    return codec.encode(_documents(spark, data_dir), packed=True, round_trip=True).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
