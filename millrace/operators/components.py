@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.frames import materialize, materialize_if_any
 from millrace.operators.skew import lookup_join
+from millrace.session import shuffle_tasks
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,19 +23,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CHUNK_BATCHES = 100
 
 
-def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+def label_components(rows: DataFrame, node: str, edges: DataFrame, task_edges: int = 500_000) -> DataFrame:
     """Add `component` to `rows`: a number shared by exactly those whose bigint `node` is connected.
 
     `edges` has the bigint columns a and b. In every pass each task reduces its own edges to stars, and each
     node then merges into the lowest-ranking centre that any task found for it. Ranks are hashes that change
     with the pass, so however the edges are spread, even a long chain shrinks by a constant factor each time.
+    As the edges dwindle, so do the tasks, to about `task_edges` each, which spares the long tail of passes.
     When no edge is left, the merges are followed back to the original nodes.
     """
-    merges = []
-    while (stars := materialize_if_any(_stars(edges, seed=len(merges)))) is not None:
+    merges, tasks = [], shuffle_tasks(rows.sparkSession)
+    while (stars := materialize_if_any(_stars(edges, tasks, seed=len(merges)))) is not None:
         lowest = F.min_by("b", _rank("b", seed=len(merges))).alias("label")
         merges.append(materialize(stars.groupBy(F.col("a").alias("node")).agg(lowest)))
-        edges = _relabel(stars, merges[-1], "a", "b")
+        edges, tasks = _relabel(stars, merges[-1], "a", "b"), stars.count() // task_edges + 1
 
     unmerged = rows.withColumn("component", F.col(node))
     if not merges:
@@ -50,13 +52,12 @@ def _rank(node: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), node)
 
 
-def _stars(edges: DataFrame, seed: int) -> DataFrame:
+def _stars(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """The same connections, from every node `a` to a centre `b`: itself or a lower-ranking one."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     ranks = {"rank_a": _rank("a", seed), "rank_b": _rank("b", seed)}
-    return ordered.where("a < b").distinct().withColumns(ranks).mapInArrow(
-        _unite_chunks, "a bigint, b bigint"
-    )
+    distinct = ordered.where("a < b").distinct().coalesce(tasks)
+    return distinct.withColumns(ranks).mapInArrow(_unite_chunks, "a bigint, b bigint")
 
 
 def lowest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:

@@ -111,7 +111,7 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     ]
     nodes = sorted({2**62, *(node for edge in edges for node in edge)})
     links = frame(spark, "a bigint, b bigint", [*edges, (2**62, None)])
-    labelled = label_components(frame(spark, "node bigint", zip(nodes)), "node", links)
+    labelled = label_components(frame(spark, "node bigint", zip(nodes)), "node", links, task_edges=50)
     assert _groups(rows_of(labelled)) == _connected(nodes, edges)
 
 
