@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -167,19 +168,24 @@ def _word_measures(text: Column, rules: QualityRules) -> Column:
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
-    return bind(F.regexp_extract_all(text, F.lit(r"\S+"), 0), measures)
+    # Plain replacing and splitting is faster than any regular expression.
+    spaced = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), "\t\n\v\f\r", text)
+    return bind(F.array_remove(F.split(spaced, " "), ""), measures)
 
 
 def _repeated_words(words: Column, width: int) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting makes equal windows neighbours."""
+    """How many words lie in a window that occurs twice or more.
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, width))
+    Most texts have no two windows with the same hash. In the others, sorting makes those windows neighbours.
+    """
 
     def repeated(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["words"] == window["words"] for step in (-1, 1))
-            return before | after
+            def is_twin(other: Column) -> Column:
+                own, others = (F.slice(words, one["start"] + 1, width) for one in (window, other))
+                return (other["hash"] == window["hash"]) & (own == others)
+
+            return is_twin(F.get(ordered, at - 1)) | is_twin(F.get(ordered, at + 1))
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -189,10 +195,11 @@ def _repeated_words(words: Column, width: int) -> Column:
 
         return _total(F.transform(starts, up_to_next))
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("start")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
+    def count(hashes: Column) -> Column:
+        numbered = F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start")))
+        has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(has_repeats, bind(bind(F.sort_array(numbered), repeated), covered)).otherwise(0)
 
-    windows = F.transform(F.sequence(F.lit(1), F.size(words) - width + 1), window_at)
-    return F.when(F.size(words) > width, bind(windows, count)).otherwise(0)
+    starts = F.sequence(F.lit(0), F.size(words) - width)
+    hashes = F.transform(starts, lambda start: F.xxhash64(*(words[start + step] for step in range(width))))
+    return F.when(F.size(words) > width, bind(hashes, count)).otherwise(0)
