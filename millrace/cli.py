@@ -31,6 +31,7 @@ _OPTION_HELP = {
     "load": "a name for this run's data, which makes the run safe to repeat",
     "grace_seconds": "how long after its end a window accepts late rows",
 }
+_RUN_OPTIONS = ("interval", "seconds", "files_per_batch", "records_per_batch")
 
 
 def _print_row(row: Row) -> None:
@@ -58,6 +59,7 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     options.add_argument("--interval", type=float, help="keep running, with a batch every so many seconds")
     options.add_argument("--seconds", type=float, help="stop after this long")
     options.add_argument("--files-per-batch", type=int, help="most input files in one batch")
+    options.add_argument("--records-per-batch", type=int, help="most records of a broker in one batch")
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
@@ -105,7 +107,7 @@ def _stop_on_signal() -> Iterator[threading.Event]:
 def _run_job(spark: SparkSession, job: Callable[..., Report], options: dict[str, Any]) -> Report:
     if "interval" not in options:
         return job(spark, **options)
-    pacing = {name: options.pop(name) for name in ("interval", "seconds", "files_per_batch")}
+    pacing = {name: options.pop(name) for name in _RUN_OPTIONS}
     with _stop_on_signal() as stop:
         return job(spark, **options, run=Run(stop=stop, **pacing))
 
