@@ -4,8 +4,9 @@ A chat service that logs the whole history with every request stores a conversat
 each a prefix of the next. A rolling hash over the turns gives every prefix a 128-bit name, and an anti-join
 keeps the conversations whose full name is no other's proper prefix.
 
-Everything here is DataFrame functions. Prefixes are made distinct before the join, so a system prompt that
-opens every conversation is one row. A very long conversation is scanned in segments and rendered in parts.
+Everything here is DataFrame functions. That choice is made on hashes alone, and the texts are shuffled only
+to be rendered. Prefixes are made distinct before the join, so a system prompt that opens every conversation
+is one row. A very long conversation is scanned in segments and rendered in parts.
 """
 
 from __future__ import annotations
@@ -15,14 +16,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.columns import stored, text_of
+from millrace.frames import materialize_if_any
+from millrace.llm.columns import bind, stored, text_of
 from millrace.operators.ordered import OrderedGroups, Scan, row_number
-from millrace.operators.skew import lookup_join
 
 TURNS_PER_PART = 1024
 
 _LAST_TURN = 2**63 - 1
 _HALVES = ("high", "low")
+_TURN_ORDER = ("turn", "high_digest")
 _WORD_JOINER = "\N{WORD JOINER}"
 
 
@@ -41,29 +43,42 @@ class ChatTemplate:
             text = F.replace(text, F.lit(marker), F.lit(marker[:1] + _WORD_JOINER + marker[1:]))
         return text
 
+    def render(self, turns: Column) -> Column:
+        """A struct of the `text` and the `trained_spans` of an array of turns with role and text."""
+
+        def piece(turn: Column) -> Column:
+            body = F.concat(self.defused(turn["text"]), F.lit(self.end))
+            text = F.concat(F.lit(self.start), self.defused(turn["role"]), F.lit("\n"), body, F.lit("\n"))
+            trained = F.when(turn["role"].isin(*self.trained_roles), F.length(body))
+            return F.struct(text.alias("text"), trained.alias("trained_chars"))
+
+        def span(piece: Column, end: Column) -> Column:
+            bounds = F.struct((end - 1 - piece["trained_chars"]).alias("start"), (end - 1).alias("end"))
+            return F.when(piece["trained_chars"].isNotNull(), bounds)
+
+        def joined(pieces: Column) -> Column:
+            def add_end(ends: Column, text: Column) -> Column:
+                return F.array_append(ends, F.zeroifnull(F.try_element_at(ends, F.lit(-1))) + F.length(text))
+
+            ends = F.aggregate(pieces["text"], F.array().cast("array<bigint>"), add_end)
+            spans = F.array_compact(F.zip_with(pieces, ends, span))
+            return F.struct(F.array_join(pieces["text"], "").alias("text"), spans.alias("trained_spans"))
+
+        return bind(F.transform(turns, piece), joined)
+
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """The turns of the conversations that no other conversation repeats or continues.
+    """`conv_id`, `n_turns` and `n_copies` of the conversations that no other repeats or continues.
 
-    `turns` has conv_id, an integer turn, role and text; other columns are ignored. The result has `conv_id`,
-    `position` (from 1), `role`, `text`, and the conversation's `n_turns` and `n_copies`. Only the sequence of
-    roles and texts is compared. Of equal conversations the lowest id stays, and `n_copies` counts them all.
+    `turns` has conv_id, an integer turn, role and text; other columns are ignored. Only the sequence of roles
+    and texts is compared. Of equal conversations the lowest id stays, and `n_copies` counts them all.
 
     A null role is "unknown", a null text is empty, and rows that are then equal count once. Null turn numbers
     come last, and a hash of role and text orders the rows that share a number. All rows without an id are one
     conversation.
     """
-    hashed = stored(_with_prefix_hashes(turns))
-    whole = hashed.groupBy("conversation").agg(
-        F.count("*").alias("n_turns"), *(F.bit_xor(f"{half}_term").alias(half) for half in _HALVES)
-    )
-    name = ["n_turns", *_HALVES]
-    lowest = F.struct(F.min("conversation.conv_id").alias("conv_id")).alias("conversation")
-    distinct = whole.groupBy(*name).agg(lowest, F.count("*").alias("n_copies"))
-    continued = hashed.select((F.col("position") - 1).alias("n_turns"), *_HALVES).distinct()
-    maximal = distinct.join(continued, name, "left_anti").drop(*_HALVES)
-    kept = lookup_join(hashed.select("conversation", "position", "role", "text"), maximal, ["conversation"])
-    return kept.select("conversation.conv_id", "position", "role", "text", "n_turns", "n_copies")
+    maximal = _maximal(stored(_prefix_hashes(_normalised(turns))))
+    return maximal.select("conversation.conv_id", "n_turns", "n_copies")
 
 
 def format_conversations(
@@ -75,24 +90,32 @@ def format_conversations(
     parts 1, 2, ..., whose texts add up to the whole. `trained_spans` are the ranges of code points in `text`,
     from 0 and without their `end`, on which to compute the loss.
     """
-    head = F.concat(F.lit(template.start), template.defused(F.col("role")), F.lit("\n"))
-    body = F.concat(template.defused(F.col("text")), F.lit(template.end))
-    rendered = maximal_conversations(turns).withColumns(
-        {
-            "part": F.floor((F.col("position") - 1) / turns_per_part),
-            "rendered": F.concat(head, body, F.lit("\n")),
-            "body_chars": F.length(body),
-        }
-    )
-    so_far = Window.partitionBy("conv_id", "part").orderBy("position")
-    placed = rendered.withColumn("end", F.sum(F.length("rendered")).over(so_far) - 1)
-    span = F.struct((F.col("end") - F.col("body_chars")).alias("start"), "end")
-    trained = F.when(F.col("role").isin(*template.trained_roles), span)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "rendered")))
-    return placed.groupBy("conv_id", "part", "n_turns", "n_copies").agg(
-        F.array_join(in_order["rendered"], "").alias("text"),
-        F.sort_array(F.collect_list(trained)).alias("trained_spans"),
+    rows, turn, parts = _normalised(turns), ["conversation", *_TURN_ORDER], ["conversation", "part"]
+    hashed, first = stored(_prefix_hashes(rows)), F.lit(0).cast("bigint")
+
+    def part_of(position: str) -> Column:
+        return F.floor((F.col(position) - 1) / turns_per_part)
+
+    later = materialize_if_any(hashed.select(*turn, part_of("position").alias("part")).where("part > 0"))
+    parted = rows.withColumn("part", first)
+    if later is not None:
+        parted = rows.join(later, turn, "left").fillna({"part": 0})
+    in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "role", "text")))
+    kept = _maximal(hashed).withColumn("part", F.explode(F.sequence(first, part_of("n_turns"))))
+    gathered = parted.groupBy(*parts).agg(in_order.alias("turns")).join(kept, parts)
+    rendered = F.inline(F.array(template.render(F.col("turns"))))
+    return gathered.select("conversation.conv_id", "part", "n_turns", "n_copies", rendered)
+
+
+def _normalised(turns: DataFrame) -> DataFrame:
+    """The turns without nulls, and with two digests of role and text."""
+    rows = turns.select(
+        F.struct("conv_id").alias("conversation"),
+        F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
+        F.coalesce("role", F.lit("unknown")).alias("role"),
+        text_of("text").alias("text"),
     )
+    return rows.withColumns({f"{half}_digest": F.xxhash64(F.lit(half), "role", "text") for half in _HALVES})
 
 
 def _xor_before(value: Column) -> Scan:
@@ -104,19 +127,26 @@ def _xor_before(value: Column) -> Scan:
     )
 
 
-def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Each turn with its position, its own two hash terms, and the hash `high`, `low` of the turns before it.
+def _prefix_hashes(rows: DataFrame) -> DataFrame:
+    """Each turn's position, its own two hash terms, and the hash `high`, `low` of the turns before it.
 
     A term covers the position, so the running exclusive or of the terms depends on the order of the turns.
     """
-    rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
-        F.coalesce("role", F.lit("unknown")).alias("role"),
-        text_of("text").alias("text"),
-    ).withColumn("digest", F.xxhash64("role", "text"))
-    groups = OrderedGroups(rows, ["conversation"], ["turn", "digest"])
-    terms = {f"{half}_term": F.xxhash64(F.lit(half), "position", "role", "text") for half in _HALVES}
-    numbered = groups.scan(rows, position=row_number()).withColumns(terms)
+    digests = stored(rows.drop("role", "text"))
+    groups = OrderedGroups(digests, ["conversation"], _TURN_ORDER)
+    terms = {f"{half}_term": F.xxhash64("position", f"{half}_digest") for half in _HALVES}
+    numbered = groups.scan(digests, position=row_number()).withColumns(terms)
     hashed = groups.scan(numbered, **{half: _xor_before(F.col(f"{half}_term")) for half in _HALVES})
-    return hashed.select("conversation", "position", "role", "text", *terms, *_HALVES)
+    return hashed.select("conversation", *_TURN_ORDER, "position", *terms, *_HALVES)
+
+
+def _maximal(hashed: DataFrame) -> DataFrame:
+    """One of each distinct conversation whose whole hash precedes no turn of any conversation."""
+    whole = hashed.groupBy("conversation").agg(
+        F.count("*").alias("n_turns"), *(F.bit_xor(f"{half}_term").alias(half) for half in _HALVES)
+    )
+    name = ["n_turns", *_HALVES]
+    lowest = F.struct(F.min("conversation.conv_id").alias("conv_id")).alias("conversation")
+    distinct = whole.groupBy(*name).agg(lowest, F.count("*").alias("n_copies"))
+    continued = hashed.select((F.col("position") - 1).alias("n_turns"), *_HALVES).distinct()
+    return distinct.join(continued, name, "left_anti").drop(*_HALVES)

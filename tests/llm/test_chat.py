@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from millrace.llm.chat import format_conversations
+from millrace.llm.chat import format_conversations, maximal_conversations
 from millrace.llm.queries import CONVERSATIONS
 from tests.llm import plain
 from tests.llm.corpus import long_text
@@ -66,3 +66,10 @@ def test_nulls_and_tied_turns_have_a_place(spark):
     assert found[1] == (2, 1, "<|im_start|>unknown\n<|im_end|>\n<|im_start|>user\nlast<|im_end|>\n")
     assert found[None] == (1, 1, "<|im_start|>user\nlost<|im_end|>\n")
     assert found[2][:2] == (2, 2) and 3 not in found
+
+
+def test_the_order_of_turns_tells_conversations_apart(spark):
+    logs = {1: "ab", 2: "ba", 3: "aa", 4: "a", 5: "ab", 6: "aaaa"}
+    turns = [(one, turn, "user", text) for one, log in logs.items() for turn, text in enumerate(log)]
+    maximal = maximal_conversations(frame(spark, CONVERSATIONS.schema, turns))
+    assert_same_rows(maximal, [(1, 2, 2), (2, 2, 1), (6, 4, 1)])
