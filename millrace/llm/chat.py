@@ -90,19 +90,20 @@ def format_conversations(
     parts 1, 2, ..., whose texts add up to the whole. `trained_spans` are the ranges of code points in `text`,
     from 0 and without their `end`, on which to compute the loss.
     """
-    rows, turn, parts = _normalised(turns), ["conversation", *_TURN_ORDER], ["conversation", "part"]
-    hashed, first = stored(_prefix_hashes(rows)), F.lit(0).cast("bigint")
+    rows, parts = _normalised(turns), ["conversation"]
+    hashed = stored(_prefix_hashes(rows))
 
     def part_of(position: str) -> Column:
         return F.floor((F.col(position) - 1) / turns_per_part)
 
+    # Only the turns beyond a conversation's first part need to be told their part.
+    turn = ["conversation", *_TURN_ORDER]
     later = materialize_if_any(hashed.select(*turn, part_of("position").alias("part")).where("part > 0"))
-    parted = rows.withColumn("part", first)
     if later is not None:
-        parted = rows.join(later, turn, "left").fillna({"part": 0})
+        rows, parts = rows.join(later, turn, "left").fillna({"part": 0}), [*parts, "part"]
     in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "role", "text")))
-    kept = _maximal(hashed).withColumn("part", F.explode(F.sequence(first, part_of("n_turns"))))
-    gathered = parted.groupBy(*parts).agg(in_order.alias("turns")).join(kept, parts)
+    kept = _maximal(hashed).withColumn("part", F.explode(F.sequence(F.lit(0), part_of("n_turns"))))
+    gathered = rows.groupBy(*parts).agg(in_order.alias("turns")).join(kept, parts)
     rendered = F.inline(F.array(template.render(F.col("turns"))))
     return gathered.select("conversation.conv_id", "part", "n_turns", "n_copies", rendered)
 
