@@ -35,6 +35,34 @@ def common_prefix_length(a: Column, b: Column) -> Column:
     return bind(F.least(F.length(a), F.length(b)), search)
 
 
+def _rests_reversed(pair: Column) -> Column:
+    """Two texts backwards and without their common start. Neither changes their distance."""
+
+    def rests(shared: Column) -> Column:
+        return F.transform(pair, lambda text: F.reverse(F.substr(text, shared + 1)))
+
+    return bind(common_prefix_length(pair[0], pair[1]), rests)
+
+
+def sketch(text: Column) -> Column:
+    """64 bits, of which each pair of neighbouring characters in the text flips one."""
+
+    def flipped(characters: Column) -> Column:
+        def bit(character: Column, at: Column) -> Column:
+            number = F.pmod(F.hash(character, F.get(characters, at + 1)), F.lit(64))
+            return F.call_function("shiftleft", F.lit(1).cast("bigint"), number)
+
+        bits = F.transform(characters, bit)
+        return F.aggregate(bits, F.lit(0).cast("bigint"), lambda so_far, bit: so_far.bitwiseXOR(bit))
+
+    return bind(F.split(text, ""), flipped)
+
+
+def may_be_within(sketch_a: Column, sketch_b: Column, threshold: int) -> Column:
+    """False only for texts beyond the threshold, since an edit takes two pairs and adds two at most."""
+    return F.bit_count(sketch_a.bitwiseXOR(sketch_b)) <= 4 * threshold
+
+
 def _either(*vectors: Column) -> Column:
     return reduce(lambda united, vector: united.bitwiseOR(vector), vectors)
 
@@ -101,13 +129,15 @@ def edit_distance(a: Column, b: Column, threshold: int) -> Column:
         raise ValueError(f"the threshold must be from 0 to {LARGEST_THRESHOLD}")
     excess = F.length(a) - F.length(b)
 
-    def after(shared: Column) -> Column:
+    def between(middles: Column) -> Column:
         rests = F.struct(
-            F.concat(F.lit(" " * threshold), F.substr(a, shared + 1)).alias("rows"),
-            F.substr(b, shared + 1).alias("columns"),
+            F.concat(F.lit(" " * threshold), middles[0]).alias("rows"),
+            middles[1].alias("columns"),
             excess.alias("excess"),
         )
         return bind(rests, lambda rests: _banded_distance(rests, rests["excess"], threshold))
 
-    within_band = F.when(F.abs(excess) <= threshold, bind(common_prefix_length(a, b), after))
+    # The band has to cross only what lies between the common start and the common end.
+    middles = bind(bind(F.array(a, b), _rests_reversed), _rests_reversed)
+    within_band = F.when(F.abs(excess) <= threshold, bind(middles, between))
     return F.least(within_band, F.lit(threshold + 1))

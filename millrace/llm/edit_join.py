@@ -5,10 +5,13 @@ long or a little longer contains it at one of a few known places. A *bucket* sta
 number and the segment's content. A text is *indexed* in the buckets of its own segments and *probes* those
 of the substrings at these places. Only texts that meet in a bucket are compared.
 
-Texts made from one template crowd a bucket. What all members share is then cut out, and their rests are
-partitioned again, which keeps every close pair together. What stays crowded are variants of one text with
-scattered edits. Those are compared in tiles, so that no task gets more than two blocks of a bucket. A text
-stops at its first match, and pairs never leave the join.
+A text is *open* until an earlier one is found close to it, and a bucket with many open texts is *crowded*:
+
+- Close variants of one text are settled by comparing each with two pivots of the bucket.
+- Texts made from one template lose what they all share, and their rests are partitioned again, which keeps
+  every close pair together.
+- What stays open is compared in tiles, so that no task gets more than two blocks of a bucket. Sketches rule
+  out most pairs there, a text stops at its first match, and pairs never leave the join.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.columns import stored
-from millrace.llm.edit_distance import common_prefix_length, edit_distance
+from millrace.llm.edit_distance import common_prefix_length, edit_distance, may_be_within, sketch
 from millrace.operators.skew import lookup_join
 from millrace.session import shuffle_tasks
 
@@ -28,6 +31,8 @@ BLOCK_SIZE = 512
 
 # Each repartition may double the rows of a bucket that it fails to break up.
 _REPARTITIONS = 3
+# In a smaller bucket, sketching a text costs more than the comparisons that it saves.
+_SKETCHED_SIZE = 32
 
 
 class _Cut(NamedTuple):
@@ -95,20 +100,31 @@ def near_repeats(candidates: DataFrame, max_edits: int, block_size: int = BLOCK_
     """The `place` of every `line` that is within `max_edits` of a line at a lower place, once or more.
 
     `candidates` is a stored result of `sharing_buckets` with these two columns. A bucket is crowded if it
-    has over `block_size` rows, which affects the work but never the result.
+    has over `block_size` open rows, which affects the work but never the result.
     """
-    entries, settled = _entries(candidates.withColumn("rest", F.col("line")), max_edits), []
+    texts = candidates.withColumns({"rest": F.col("line"), "is_open": F.lit(True)})
+    entries, is_crowded = _entries(texts, max_edits), F.col("open_rows") > block_size
+    if entries.where(is_crowded).isEmpty():
+        return _verify(entries, max_edits, block_size)
+
+    settled, roomy = stored(_near_pivots(entries.where(is_crowded), max_edits)), []
+    if not settled.isEmpty():
+        entries = _entries_after(settled, texts, max_edits, block_size)
     for _ in range(_REPARTITIONS):
-        crowded = entries.where(F.col("size") > block_size)
+        crowded = entries.where(is_crowded)
         if crowded.isEmpty():
             break
-        settled.append(entries.where(F.col("size") <= block_size))
+        roomy.append(entries.where(~is_crowded))
         entries = _entries(stored(sharing_buckets(_signed_rests(crowded, max_edits), max_edits)), max_edits)
-    return _verify(reduce(lambda a, b: a.unionByName(b), settled, entries), max_edits, block_size)
+    remaining = reduce(lambda a, b: a.unionByName(b), roomy, entries)
+    return _verify(remaining, max_edits, block_size).union(settled)
 
 
 def _entries(candidates: DataFrame, max_edits: int) -> DataFrame:
-    """A row for each shared bucket of a text. Its `rest` loses the segment that the bucket stands for."""
+    """A row for each shared bucket of a text. Its `rest` loses the segment that the bucket stands for.
+
+    At most `open_rows` of the bucket are open. `support` is the size of the text's smallest own bucket.
+    """
     rest = F.col("rest")
 
     def entry(number: int, cut: _Cut) -> Column:
@@ -119,8 +135,42 @@ def _entries(candidates: DataFrame, max_edits: int) -> DataFrame:
     cuts = F.array(*(entry(number, cut) for number, cut in enumerate(_cuts(max_edits))))
     entries = candidates.withColumn("length", F.length(rest)).select("*", F.inline(cuts))
     without = F.concat(F.left(rest, "before"), F.substr(rest, F.col("before") + F.col("width") + 1))
-    size = F.try_element_at("sizes", "bucket").alias("size")
-    return entries.select("place", "line", "bucket", "is_own", size, without.alias("rest")).where("size > 1")
+    size = F.try_element_at("sizes", "bucket")
+    own_sizes = (F.try_element_at("sizes", F.col("buckets")[own]) for own in range(max_edits + 1))
+    support = F.array_min(F.array(*map(F.zeroifnull, own_sizes)))
+    derived = {"size": size, "open_rows": size, "support": support, "rest": without}
+    columns = (value.alias(name) for name, value in derived.items())
+    return entries.select("place", "line", "is_open", "bucket", "is_own", *columns).where("size > 1")
+
+
+def _near_pivots(crowded: DataFrame, max_edits: int) -> DataFrame:
+    """The distinct `place` of each text that is close to an earlier pivot of one of its buckets.
+
+    The pivots are a bucket's first text and its best supported one, which is the likely original.
+    """
+    text = F.struct("place", "line")
+    original = F.min(F.struct((-F.col("support")).alias("rank"), text.alias("text")))["text"]
+    pivots = stored(crowded.groupBy("bucket").agg(F.array(original, F.min(text)).alias("pivots")))
+
+    def settles(pivot: Column) -> Column:
+        is_close = edit_distance(F.col("line"), pivot["line"], max_edits) <= max_edits
+        return (pivot["place"] < F.col("place")) & is_close
+
+    beside = lookup_join(crowded.select("bucket", "place", "line"), pivots, ["bucket"])
+    by_text = beside.repartition(shuffle_tasks(crowded.sparkSession), "place").groupBy("place", "line")
+    met = by_text.agg(F.array_distinct(F.flatten(F.collect_list("pivots"))).alias("pivots"))
+    return met.where(F.exists("pivots", settles)).select("place")
+
+
+def _entries_after(settled: DataFrame, texts: DataFrame, max_edits: int, block_size: int) -> DataFrame:
+    """The `_entries` in which the settled texts are no longer open. Open ones may still be close to them."""
+    closed = settled.withColumn("is_open", F.lit(False))
+    marked = stored(texts.drop("is_open", "rest").join(closed, "place", "left").fillna({"is_open": True}))
+    entries = _entries(marked.withColumn("rest", F.col("line")), max_edits)
+    large = entries.where(F.col("size") > block_size)
+    counts = stored(large.groupBy("bucket").agg(F.count_if("is_open").alias("open_rows")))
+    counted = lookup_join(entries.drop("open_rows"), counts, ["bucket"], "left")
+    return counted.withColumn("open_rows", F.coalesce("open_rows", "size")).where("open_rows > 0")
 
 
 def _signed_rests(crowded: DataFrame, max_edits: int) -> DataFrame:
@@ -140,23 +190,26 @@ def _signed_rests(crowded: DataFrame, max_edits: int) -> DataFrame:
     trimmed = lookup_join(crowded, shared, ["bucket"]).withColumn("rest", middle)
     buckets = signature(rest, F.length(rest), max_edits, within=F.col("bucket")).alias("buckets")
     row_id = F.monotonically_increasing_id().alias("row_id")
-    return stored(trimmed.select("place", "line", "rest", buckets, row_id))
+    return stored(trimmed.select("place", "line", "is_open", "rest", buckets, row_id))
 
 
 def _verify(entries: DataFrame, max_edits: int, block_size: int) -> DataFrame:
-    """Compare within tiles: each block of a bucket meets each block of it in a tile of their own."""
-    blocks = F.ceil(F.col("size") / block_size)
+    """Compare within tiles: each block of a bucket's open rows meets each block of all its rows in one."""
+    blocks = {"later": F.ceil(F.col("open_rows") / block_size), "earlier": F.ceil(F.col("size") / block_size)}
     tile, tasks = ["bucket", "later_block", "earlier_block"], shuffle_tasks(entries.sparkSession)
+    sketched = F.when(F.col("size") >= _SKETCHED_SIZE, sketch(F.col("line"))).otherwise(0)
 
-    def side(name: str, other: str) -> DataFrame:
-        own_block = F.pmod(F.xxhash64("place"), blocks).alias(f"{name}_block")
-        every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"{other}_block")
-        tiled = entries.select("place", "line", "is_own", "bucket", own_block, every_block)
+    def side(rows: DataFrame, name: str, other: str) -> DataFrame:
+        own_block = F.pmod(F.xxhash64("place"), blocks[name]).alias(f"{name}_block")
+        every_block = F.explode(F.sequence(F.lit(0), blocks[other] - 1)).alias(f"{other}_block")
+        columns = ("place", "line", "sketch", "is_own", "bucket", own_block, every_block)
+        tiled = rows.withColumn("sketch", sketched).select(*columns)
         # Tiles are small in bytes but not in work, so they are not coalesced into few tasks.
         return tiled.repartition(tasks, *tile).hint("merge").alias(name)
 
     same_tile = [F.col(f"later.{name}") == F.col(f"earlier.{name}") for name in tile]
     is_candidate = F.expr("(later.is_own OR earlier.is_own) AND earlier.place < later.place")
     is_close = edit_distance(F.col("later.line"), F.col("earlier.line"), max_edits) <= max_edits
-    later, earlier = side("later", "earlier"), side("earlier", "later")
-    return later.join(earlier, [*same_tile, is_candidate, is_close], "left_semi").select("place")
+    is_similar = may_be_within(F.col("later.sketch"), F.col("earlier.sketch"), max_edits)
+    later, earlier = side(entries.where("is_open"), "later", "earlier"), side(entries, "earlier", "later")
+    return later.join(earlier, [*same_tile, is_similar, is_candidate, is_close], "left_semi").select("place")

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm.edit_distance import edit_distance
+from millrace.llm.edit_distance import edit_distance, may_be_within, sketch
 from millrace.llm.line_dedup import remove_repeated_lines
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, TEXTS, edited, in_id_order, long_text, numbered, prose
@@ -19,7 +19,8 @@ RESULT = ("clean_text", "n_lines", "n_exact_repeats", "n_near_repeats")
 @pytest.mark.parametrize("threshold", [0, 1, 2, 5])
 def test_the_banded_distance_is_levenshteins_up_to_the_threshold(spark, threshold):
     chance = random.Random(threshold)
-    texts = ["".join(chance.choices("ab é😀", k=chance.choice([0, 1, 2, 5, 31, 33, 70]))) for _ in range(600)]
+    sizes = (chance.choice([0, 1, 2, 5, 31, 33, 70]) for _ in range(600))
+    texts = ["".join(chance.choices("ab é😀", k=size)) for size in sizes]
     pairs = [(text, edited(chance, text, chance.randrange(threshold + 3))) for text in texts]
     rows = frame(spark, "a string, b string", [*pairs, (None, "")])
     found = rows_of(rows.select(edit_distance(F.col("a"), F.col("b"), threshold)))
@@ -27,6 +28,18 @@ def test_the_banded_distance_is_levenshteins_up_to_the_threshold(spark, threshol
     assert [distance for (distance,) in found] == [*expected, threshold + 1]
 
 
+@pytest.mark.parametrize("threshold", [0, 1, 2])
+def test_sketches_rule_out_most_distant_texts_and_no_close_one(spark, threshold):
+    chance = random.Random(threshold)
+    texts = [prose(chance, 12) for _ in range(300)]
+    close = [(True, text, edited(chance, text, threshold)) for text in texts + ["", "a", "😀é"] * 20]
+    distant = [(False, text, edited(chance, text, 10)) for text in texts]
+    pairs = frame(spark, "is_close boolean, a string, b string", close + distant)
+    admitted = may_be_within(sketch(F.col("a")), sketch(F.col("b")), threshold)
+    shares = dict(pairs.groupBy("is_close").agg(F.avg(admitted.cast("int"))).collect())
+    assert shares[True] == 1 and shares[False] < 0.05
+
+
 def _in_documents(chance: random.Random, lines: list[str]) -> list[str]:
     chance.shuffle(lines)
     return ["\n".join(lines[start : start + 7]) for start in range(0, len(lines), 7)]
@@ -55,6 +68,16 @@ def test_crowded_buckets_lose_no_match(spark_at_scale):
     assert in_id_order(cleaned, *RESULT) == plain.without_repeated_lines(texts, 2, 20)
 
 
+def test_a_line_that_a_pivot_settles_still_counts_against_later_ones(spark):
+    chance, original = random.Random(6), "One and the same sentence, typed in haste by many."
+    typos = [edited(chance, original, 2) for _ in range(200)]
+    second_hand = [edited(chance, typo, 2) for typo in typos[-12:]]
+    texts = [*typos[:5], original, *typos[5:], *second_hand, edited(chance, original, 6)]
+    assert any(plain.levenshtein(line, original) > 2 for line in second_hand)
+    cleaned = remove_repeated_lines(numbered(spark, texts), block_size=20)
+    assert in_id_order(cleaned, *RESULT) == plain.without_repeated_lines(texts, 2, 20)
+
+
 def test_very_long_lines_are_compared_to_their_end(spark):
     line = long_text(40_000).replace("\n", " ")
     texts = [line, "x" + line[:-1], line[:-3] + "!!!"]
