@@ -16,7 +16,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.operators.skew import SAMPLES_PER_SLICE, sample_slices
+from millrace.operators.skew import SAMPLES_PER_SLICE, Like, sample_slices
 
 SEGMENT = "_segment"
 
@@ -101,14 +101,15 @@ class OrderedGroups:
     and order must be copies of each other, and count once.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, like: Like, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
-        times = {name for name, kind in like.dtypes if kind == "timestamp"}
-        position = (F.unix_micros(name) if name in times else name for name in order)
+        sample = sample_slices(like)
+        kinds = {} if sample is None else dict(sample.dtypes)
+        position = (F.unix_micros(name) if kinds.get(name) == "timestamp" else name for name in order)
         # The digest only steers placement, so collisions do no harm.
         self._digest = F.xxhash64(*keys)
         self._place = F.array(self._digest, *position)
-        self._cuts = self._find_cuts(like)
+        self._cuts = [] if sample is None else self._find_cuts(sample)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. The result keeps its segments, so scanning it again needs no shuffle."""
@@ -127,11 +128,8 @@ class OrderedGroups:
         results = (scan.combine(F.col(name), outside[name]).alias(name) for name, scan in scans.items())
         return scanned.select(*rows.columns, *results)
 
-    def _find_cuts(self, like: DataFrame) -> list[list[int]]:
+    def _find_cuts(self, sample: DataFrame) -> list[list[int]]:
         """The ascending places at which a busy key has filled another slice."""
-        sample = sample_slices(like)
-        if sample is None:
-            return []
         places = sample.select(self._digest.alias("digest"), self._place.alias("place"))
         ranked = places.withColumn("rank", F.row_number().over(Window.partitionBy("digest").orderBy("place")))
         return sorted(cut.place for cut in ranked.where(F.col("rank") % SAMPLES_PER_SLICE == 0).collect())

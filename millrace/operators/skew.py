@@ -7,11 +7,19 @@ than one. Busy keys are found in a sample, so they affect the balance of a job b
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.frames import estimated_bytes, is_known_empty, is_small, materialize_if_any, measured
+from millrace.frames import (
+    estimated_bytes,
+    is_known_empty,
+    is_small,
+    materialize,
+    materialize_if_any,
+    measured,
+)
 from millrace.session import shuffle_tasks
 
 SAMPLES_PER_SLICE = 32
@@ -20,8 +28,26 @@ _SLICES_PER_TASK = 4
 _MAX_SLICES = 32_768
 
 
-def sample_slices(rows: DataFrame) -> DataFrame | None:
+class SharedSample:
+    """Stands in for `rows` as the `like` of several operators, so that they are counted and sampled once."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+
+    @cached_property
+    def sampled(self) -> DataFrame | None:
+        """The stored `sample_slices`, taken when the first operator needs them."""
+        sample = sample_slices(self._rows)
+        return None if sample is None else materialize(sample)
+
+
+Like = DataFrame | SharedSample
+
+
+def sample_slices(rows: Like) -> DataFrame | None:
     """About `SAMPLES_PER_SLICE` rows for each slice of `rows`; None if Spark would not split them anyway."""
+    if isinstance(rows, SharedSample):
+        return rows.sampled
     spark = rows.sparkSession
     if is_small(rows) and shuffle_tasks(spark, estimated_bytes(rows)) == 1:
         return None
@@ -29,7 +55,7 @@ def sample_slices(rows: DataFrame) -> DataFrame | None:
     return rows.sample(wanted / max(wanted, rows.count()), seed=1)
 
 
-def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _busy_keys(rows: Like, keys: Sequence[str]) -> DataFrame | None:
     """Each busy `_key` as a struct, with the `_slices` that it fills: at most one row per slice in all."""
     sample = sample_slices(rows)
     if sample is None:
@@ -39,7 +65,7 @@ def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", like: Like | None = None
 ) -> DataFrame:
     """Join facts to a table with few rows per key. `how` is inner, left, left_semi or left_anti.
 

@@ -12,7 +12,7 @@ from millrace.functions.times import MINUTE, floor_time
 from millrace.operators.changelog import latest_per_key, not_yet_stored
 from millrace.operators.ordered import OrderedGroups, row_number, running_sum
 from millrace.operators.ranking import start_of_log, top
-from millrace.operators.skew import lookup_join
+from millrace.operators.skew import SharedSample, lookup_join
 from millrace.plans.catalog import job, query
 from millrace.plans.sales.summary import SUMMARY_KEY, SUMMARY_TOPIC
 from millrace.sinks.folders import LoadFolder, read_output
@@ -45,9 +45,10 @@ def refine(sales: DataFrame, published: DataFrame, like: DataFrame) -> DataFrame
     }
     history = published.select(*SUMMARY_KEY, F.struct(*totals).alias("opening"))
     opening = latest_per_key(history, SUMMARY_KEY, ["opening.sales"])
-    running = OrderedGroups(like, SUMMARY_KEY, LOG_ORDER).scan(sales, **totals)
+    sample = SharedSample(like.select(*SUMMARY_KEY, *LOG_ORDER))
+    running = OrderedGroups(sample, SUMMARY_KEY, LOG_ORDER).scan(sales, **totals)
     continued = ((F.zeroifnull(f"opening.{name}") + F.col(name)).alias(name) for name in totals)
-    return lookup_join(running, opening, SUMMARY_KEY, "left", like).select(*sales.columns, *continued)
+    return lookup_join(running, opening, SUMMARY_KEY, "left", sample).select(*sales.columns, *continued)
 
 
 @job

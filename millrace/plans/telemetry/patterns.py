@@ -10,7 +10,7 @@ from millrace.functions.numbers import only_if
 from millrace.functions.times import MINUTE, floor_time, utc_date
 from millrace.operators.ordered import OrderedGroups, previous, running_sum
 from millrace.operators.ranking import top_per_group
-from millrace.operators.skew import lookup_join
+from millrace.operators.skew import Like, SharedSample, lookup_join
 from millrace.plans.catalog import job, query
 from millrace.plans.telemetry.filters import HIGH_TEMPERATURE
 from millrace.plans.telemetry.windows import keyed_readings
@@ -30,15 +30,20 @@ _LAST_READINGS = "record_key string, log_partition int, log_offset bigint, tempe
 _READINGS = f"{_LAST_READINGS}, log_time timestamp"
 
 
-def _beside_last(readings: DataFrame, last_readings: DataFrame) -> DataFrame:
+def _beside_last(readings: DataFrame, last_readings: DataFrame, like: Like) -> DataFrame:
     known = last_readings.select(*_SERIES, F.struct("log_offset", "temperature").alias("known"))
-    return lookup_join(readings, known, _SERIES, "left")
+    return lookup_join(readings, known, _SERIES, "left", like)
 
 
-def with_jumps(readings: DataFrame, last_readings: DataFrame) -> DataFrame:
+def _sample_of(readings: DataFrame) -> SharedSample:
+    return SharedSample(readings.select(*_SERIES, "log_offset"))
+
+
+def with_jumps(readings: DataFrame, last_readings: DataFrame, like: Like | None = None) -> DataFrame:
     """Each record that follows its series' last known one, with `previous_temperature` and `jump`."""
-    new = _beside_last(readings, last_readings).where("known IS NULL OR log_offset > known.log_offset")
-    by_offset = OrderedGroups(readings, _SERIES, ["log_offset"])
+    like = _sample_of(readings) if like is None else like
+    new = _beside_last(readings, last_readings, like).where("known IS NULL OR log_offset > known.log_offset")
+    by_offset = OrderedGroups(like, _SERIES, ["log_offset"])
     paired = by_offset.scan(new, earlier=previous(F.col("temperature")))
     before = F.coalesce("earlier", "known.temperature")
     jump = F.col("temperature").cast("bigint") - before
@@ -59,10 +64,11 @@ def alert_on_jumps(
     last_readings = KeyedTable(spark, f"{state}/readings", _LAST_READINGS, _SERIES, version=["log_offset"])
 
     def compare(batch: DataFrame, load: str) -> Report:
-        known = last_readings.lookup(batch.select(*_SERIES), before=load)
-        report = {"alerts": alerts.append(with_jumps(batch, known).where(F.abs("jump") >= degrees), load)}
+        known, sample = last_readings.lookup(batch.select(*_SERIES), before=load), _sample_of(batch)
+        jumps = with_jumps(batch, known, sample).where(F.abs("jump") >= degrees)
+        report = {"alerts": alerts.append(jumps, load)}
         if not is_known_empty(known):
-            behind = _beside_last(batch, known).where("log_offset < known.log_offset")
+            behind = _beside_last(batch, known, sample).where("log_offset < known.log_offset")
             report["out_of_order"] = rejects.append(behind.withColumn("reason", F.lit("out_of_order")), load)
         last_readings.merge(batch, load)
         return report

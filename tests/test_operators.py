@@ -18,7 +18,7 @@ from millrace.operators.lateness import flag_late
 from millrace.operators.proximity import EARTH_RADIUS_METRES, count_neighbours, label_sites
 from millrace.operators.resampling import resample
 from millrace.operators.sessions import merge_spans
-from millrace.operators.skew import lookup_join
+from millrace.operators.skew import SharedSample, lookup_join
 from millrace.operators.smoothing import smooth_exponentially
 from millrace.operators.throttle import throttle
 from tests.brute_force import clip
@@ -98,6 +98,27 @@ def test_a_salted_join_equals_a_plain_one(spark_at_scale, chance, how):
     assert_same_rows(joined, rows_of(facts.join(lookup, "key", how)))
 
 
+def test_a_shared_sample_reads_its_rows_for_the_first_operator_only(spark_at_scale, chance):
+    rows = list(zip(_skewed_keys(chance, 1000), range(1000)))
+    facts = frame(spark_at_scale, "key string, step int", rows)
+    reads = spark_at_scale.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    sample = SharedSample(facts.mapInArrow(count_reads, facts.schema))
+    lookup = frame(spark_at_scale, "key string, found int", [("busy", 1)])
+    joined = lookup_join(facts, lookup, ["key"], like=sample)
+    after_the_join = reads.value
+    numbered = ordered.OrderedGroups(sample, ["key"], ["step"]).scan(joined, number=ordered.row_number())
+    steps = (step for key, step in rows if key == "busy")
+    assert_same_rows(numbered.select("number", "step"), enumerate(steps, 1))
+    assert "_salt" in plan_of(joined) and numbered.select(ordered.SEGMENT).distinct().count() > 1
+    assert reads.value == after_the_join > 0
+
+
 def test_components_of_a_long_chain_a_star_and_loners(spark):
     # With one edge per batch, a task sees only a small part of the graph at a time.
     spark = spark.newSession()
