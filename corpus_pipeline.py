@@ -7,13 +7,15 @@ whatever their names, nulls in them do not matter, and no documents in give none
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.bpe import BytePairCodec
-from millrace.llm.columns import stored
+from millrace.llm.columns import store_at
 from millrace.llm.decontamination import mark_contamination
 from millrace.llm.line_dedup import remove_repeated_lines
 from millrace.llm.quality import judge_quality
@@ -25,6 +27,8 @@ from millrace.llm.queries import (
     tokenizer_path,
 )
 from millrace.llm.simhash import drop_near_duplicates
+from millrace.session import build_session
+from millrace.storage import Folder, scratch, temporary_scratch
 
 # A document with more of its words in benchmark passages is a copy of the benchmark, answers and all.
 MAX_CONTAMINATED_PERCENT = 50
@@ -88,9 +92,39 @@ STAGES = [
 ]
 
 
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Write each stage's result to the Parquet folder of its name in `output`, and return the last.
+
+    A folder appears only when it is complete, and a stage that has its folder is not run again. After a stop,
+    the same call therefore goes on where it left off. Other documents or settings need another `output`.
+    """
+    results, docs = Folder(spark, output), DOCUMENTS.load(spark, sf_dir)
+    for name, stage in STAGES:
+        if name not in results:
+            # The encoder's lexicon must stay: every executor that joins the session later fetches it.
+            intermediates = nullcontext() if stage is encode else temporary_scratch()
+            with intermediates, results.publishing(name) as staged:
+                store_at(stage(spark, docs, sf_dir), staged)
+        docs = spark.read.parquet(results / name)
+    return docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next."""
-    docs = DOCUMENTS.load(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return run_into(spark, sf_dir, scratch(spark).path)
+
+
+def main() -> None:
+    """Run or resume the pipeline from the command line, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the stages' results; name it again to resume")
+    arguments = parser.parse_args()
+    spark = build_session()
+    run_into(spark, arguments.data, arguments.output)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{arguments.output}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()

@@ -54,3 +54,9 @@ def stored(rows: DataFrame) -> DataFrame:
     """`rows` read back from shared scratch. The shuffle files behind them are released at once."""
     with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         return materialize(rows)
+
+
+def store_at(rows: DataFrame, path: str) -> None:
+    """Write `rows` to a new Parquet folder, and release the shuffle files behind them."""
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import random
 
+import pytest
+from pyspark.errors import PySparkException
+
 import corpus_pipeline
 from millrace.llm.columns import stored
 from millrace.llm.queries import BENCHMARK, DOCUMENTS
+from millrace.storage import scratch
 from tests.llm import plain
 from tests.llm.corpus import long_text, prose
 from tests.support import add_file, assert_same_rows, rows_of
@@ -43,3 +47,27 @@ def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, tmp_pat
     ids = {number: plain.byte_pair_ids(text) for number, text in left.items()}
     expected = [(number, len(tokens), tokens, True) for number, tokens in ids.items()]
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize("documents", [0, 6])
+def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, tmp_path, monkeypatch, documents):
+    add_file(tmp_path, DOCUMENTS, [(number, "text", None, None, 4) for number in range(documents)])
+    calls, intermediates = [], []
+
+    def keep_even(spark, docs, sf_dir):
+        calls.append("even")
+        intermediates.append(scratch(spark))
+        intermediates[-1].create()
+        return stored(docs).where("doc_id % 2 = 0")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("ids")
+        failing = spark.range(2).selectExpr("if(id = 1, raise_error('stopped'), id) AS doc_id")
+        return failing if calls.count("ids") == 1 else docs.select("doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("ids", fail_once)])
+    arguments = (spark, str(tmp_path), str(tmp_path / "results"))
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.run_into(*arguments)
+    assert_same_rows(corpus_pipeline.run_into(*arguments), zip(range(0, documents, 2)))
+    assert calls == ["even", "ids", "ids"] and not intermediates[0].exists()
