@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from millrace.llm.bpe import BytePairCodec
 from millrace.llm.columns import store_at
 from millrace.llm.decontamination import mark_contamination
-from millrace.llm.line_dedup import remove_repeated_lines
+from millrace.llm.line_dedup import EDIT_PERCENT, remove_repeated_lines
 from millrace.llm.quality import judge_quality
 from millrace.llm.queries import (
     BENCHMARK,
@@ -54,7 +54,9 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Texts that had no lines to begin with stay as they are, and so do rows that are equal in id and text.
     """
     has_own_line = "n_lines = 0 OR n_lines > n_exact_repeats + n_near_repeats"
-    return _rewrite(docs, lambda rows: remove_repeated_lines(rows).where(has_own_line))
+    return _rewrite(
+        docs, lambda rows: remove_repeated_lines(rows, edit_percent=EDIT_PERCENT).where(has_own_line)
+    )
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -141,3 +141,12 @@ def edit_distance(a: Column, b: Column, threshold: int) -> Column:
     middles = bind(bind(F.array(a, b), _rests_reversed), _rests_reversed)
     within_band = F.when(F.abs(excess) <= threshold, bind(middles, between))
     return F.least(within_band, F.lit(threshold + 1))
+
+
+def is_within(a: Column, b: Column, threshold: Column) -> Column:
+    """Are two texts within a threshold that differs by row? Spark's own banded distance takes any width."""
+
+    def between(middles: Column) -> Column:
+        return F.call_function("levenshtein", middles[0], middles[1], threshold) >= 0
+
+    return bind(bind(bind(F.array(a, b), _rests_reversed), _rests_reversed), between)

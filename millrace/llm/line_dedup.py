@@ -1,8 +1,8 @@
 """Removing the lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
 Everything here is DataFrame functions. Lines travel as hashes: exact repeats collapse in an aggregate, so a
-line on every page sends one row per task. Only the few distinct lines that share a segment with another are
-fetched as text and compared.
+line on every page sends one row per task. Under the flat threshold, only the few distinct lines that share a
+segment with another are fetched as text. Lines whose threshold grows with their length are all fetched once.
 """
 
 from __future__ import annotations
@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from millrace.llm.columns import bind, identity, spare_name, stored, text_of, with_fields
 from millrace.llm.edit_join import BLOCK_SIZE, near_repeats, sharing_buckets, signature
+from millrace.llm.relative_join import LARGEST_PERCENT, relative_repeats
 
 MAX_EDITS = 2
+# For prose, whose lines are paragraphs: about one word in twenty may differ.
+EDIT_PERCENT = 5
 MIN_NEAR_CHARS = 20
 
 
@@ -22,6 +25,7 @@ def remove_repeated_lines(
     max_edits: int = MAX_EDITS,
     min_near_chars: int = MIN_NEAR_CHARS,
     *,
+    edit_percent: int = 0,
     block_size: int = BLOCK_SIZE,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -31,17 +35,28 @@ def remove_repeated_lines(
     Lines end at line feeds and are ordered by document id, then by their place in the text. A line goes if
     an earlier line is equal to it (by a 128-bit hash). It also goes if any earlier line, kept or not, is
     within `max_edits` insertions, deletions and substitutions and both have at least `min_near_chars`
-    characters. Lines of nothing but whitespace always stay and are not counted. A null text stays null.
+    characters. Where `edit_percent` of the line's own length, rounded down, is more than `max_edits`, that
+    many are allowed. Lines of nothing but whitespace always stay and are not counted. A null text stays null.
 
     Null ids come last, and a hash of the text orders documents that share an id. Rows that are equal in id
     and text are one document: they do not count against each other, and each gets the same result.
     """
+    if not 0 <= edit_percent <= LARGEST_PERCENT:
+        raise ValueError(f"the percentage of edits must be from 0 to {LARGEST_PERCENT}")
     texts = documents.select(
         identity(id_column, text_column).alias("document"), text_of(text_column).alias("text")
     )
-    distinct = stored(_distinct_lines(texts, max_edits, min_near_chars))
+    is_flat = F.col("length") >= min_near_chars
+    if edit_percent:
+        # The threshold grows from this length on. Each join also needs the lines that its own can reach.
+        growing = -(-100 * (max_edits + 1) // edit_percent)
+        is_flat &= F.col("length") < growing + max_edits
+    distinct = stored(_distinct_lines(texts, max_edits, is_flat))
     candidates = stored(_with_lines(stored(sharing_buckets(distinct, max_edits)), texts))
     near = near_repeats(candidates, max_edits, block_size)
+    if edit_percent:
+        longer = distinct.where(F.col("length") >= max(min_near_chars, growing - max_edits - 1))
+        near = near.union(_relative_repeats(longer, texts, edit_percent, block_size))
 
     key, numbers = spare_name(documents, "document"), spare_name(documents, "numbers")
     verdicts = stored(_verdicts(distinct, near)).toDF(key, numbers)
@@ -57,8 +72,8 @@ def _has_word(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def _distinct_lines(texts: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
-    """A `row_id`, the first `place` and the `buckets` of each distinct line."""
+def _distinct_lines(texts: DataFrame, max_edits: int, is_flat: Column) -> DataFrame:
+    """A `row_id`, the first `place` and the `length` of each distinct line, and `buckets` if it `is_flat`."""
     line, length = F.col("line"), F.col("length")
     lines = texts.select("document", F.posexplode(_lines(F.col("text"))).alias("number", "line"))
     measured = lines.where(_has_word(line)).withColumn("length", F.length(line))
@@ -66,24 +81,34 @@ def _distinct_lines(texts: DataFrame, max_edits: int, min_near_chars: int) -> Da
         F.xxhash64(line).alias("high"),
         F.xxhash64(length, line).alias("low"),
         F.struct("document", "number").alias("place"),
-        F.when(length >= min_near_chars, signature(line, length, max_edits)).alias("buckets"),
+        length,
+        F.when(is_flat, signature(line, length, max_edits)).alias("buckets"),
     )
-    firsts = hashed.groupBy("high", "low").agg(
+    firsts = hashed.groupBy("high", "low", "length").agg(
         F.min("place").alias("place"), F.first("buckets").alias("buckets")
     )
-    return firsts.select(F.monotonically_increasing_id().alias("row_id"), "place", "buckets")
+    return firsts.select(F.monotonically_increasing_id().alias("row_id"), "place", "length", "buckets")
+
+
+def _relative_repeats(distinct: DataFrame, texts: DataFrame, percent: int, block_size: int) -> DataFrame:
+    """The `place` of each of these lines that is within `percent` of its length of an earlier one."""
+    in_order = distinct.select("place", "length").orderBy("place.document", "place.number")
+    ranked = stored(in_order.withColumn("rank", F.monotonically_increasing_id()))
+    repeats = relative_repeats(stored(_with_lines(ranked, texts).drop("place")), percent, block_size)
+    return ranked.join(repeats, "rank", "left_semi").select("place")
 
 
 def _with_lines(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the text of each candidate as `line`. A document is split once, however many it holds."""
-    wanted = F.collect_list(F.struct("row_id", "place", "buckets", "sizes")).alias("wanted")
+    wanted = F.collect_list(F.struct(*candidates.columns)).alias("wanted")
     by_document = candidates.groupBy(F.col("place.document").alias("document")).agg(wanted)
 
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda row: row.withField("line", lines[row["place"]["number"]]))
 
     holders = texts.join(by_document, "document")
-    return holders.select(F.inline(bind(_lines(F.col("text")), picked))).dropDuplicates(["row_id"])
+    found = holders.select("document", bind(_lines(F.col("text")), picked).alias("found"))
+    return found.dropDuplicates(["document"]).select(F.inline("found"))
 
 
 def _verdicts(distinct: DataFrame, near: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from millrace.llm.chat import format_conversations
 from millrace.llm.class_model import train_and_score
 from millrace.llm.columns import text_of
 from millrace.llm.decontamination import mark_contamination
-from millrace.llm.line_dedup import remove_repeated_lines
+from millrace.llm.line_dedup import EDIT_PERCENT, remove_repeated_lines
 from millrace.llm.quality import judge_quality
 from millrace.llm.sharding import write_shards
 from millrace.llm.simhash import near_duplicate_groups
@@ -79,8 +79,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier one, exactly or within two edits."""
-    cleaned = remove_repeated_lines(DOCUMENTS.load(spark, data_dir))
+    """Each document without the lines that repeat an earlier one, within two edits or 5% of their length."""
+    cleaned = remove_repeated_lines(DOCUMENTS.load(spark, data_dir), edit_percent=EDIT_PERCENT)
     text = F.col("clean_text").alias("text")
     return cleaned.select("doc_id", "n_lines", "n_exact_repeats", "n_near_repeats", text)
 

@@ -61,7 +61,7 @@ def levenshtein(a: str, b: str) -> int:
     return row[-1]
 
 
-def _near_an_earlier(lines: Sequence[str], max_edits: int) -> set[str]:
+def _near_an_earlier(lines: Sequence[str], max_edits: int | str) -> set[str]:
     """DuckDB compares all pairs. It counts bytes, so each character is first given a byte of its own."""
     single = {ord(character): code for code, character in enumerate(set("".join(lines)), 1)}
     assert len(single) < 128
@@ -77,6 +77,11 @@ def _near_an_earlier(lines: Sequence[str], max_edits: int) -> set[str]:
         return {lines[number] for (number,) in close.fetchall()}
 
 
+def near_by_length(lines: Sequence[str], max_edits: int, percent: int) -> set[str]:
+    """The lines that are within `max_edits`, or `percent` of their length, of an earlier one."""
+    return _near_an_earlier(lines, f"greatest({max_edits}, length(later.line) * {percent} // 100)")
+
+
 def without_repeated_lines(texts: Sequence[str | None], max_edits: int, min_chars: int) -> list[tuple]:
     """For texts in their order: the clean text, and the numbers of lines, exact repeats and near repeats."""
     distinct = dict.fromkeys(line for text in texts for line in (text or "").split("\n") if words(line))

@@ -7,11 +7,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+from millrace.llm import queries, relative_join
 from millrace.llm.edit_distance import edit_distance, may_be_within, sketch
 from millrace.llm.line_dedup import remove_repeated_lines
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, TEXTS, edited, in_id_order, long_text, numbered, prose
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import add_file, assert_same_rows, frame, rows_of
 
 RESULT = ("clean_text", "n_lines", "n_exact_repeats", "n_near_repeats")
 
@@ -88,3 +90,43 @@ def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
     rows = [(None, "shared\nown"), (5, "shared\nshared\n\nrest"), (5, "shared\nshared\n\nrest"), (6, "rest")]
     cleaned = remove_repeated_lines(frame(spark, TEXTS, rows)).select("doc_id", "clean_text")
     assert_same_rows(cleaned, [(None, "own"), (5, "shared\n\nrest"), (5, "shared\n\nrest"), (6, "")])
+
+
+def test_the_query_and_the_stage_remove_paragraphs_with_a_few_words_replaced(spark, tmp_path):
+    # Made-up paragraphs, with every fiftieth word replaced for the test.
+    chance = random.Random(7)
+    originals = [prose(chance, words) for words in (60, 200, 1500)]
+    copies = [
+        " ".join("REPLACED" if at % 50 == 25 else word for at, word in enumerate(line.split()))
+        for line in originals
+    ]
+    rows = [(number, text, None, None, len(text)) for number, text in enumerate(originals + copies)]
+    add_file(tmp_path, queries.DOCUMENTS, rows)
+    assert in_id_order(queries.line_dedup(spark, str(tmp_path)), "text") == [*originals, "", "", ""]
+    documents = queries.DOCUMENTS.load(spark, str(tmp_path))
+    staged = corpus_pipeline.deduplicate_lines(spark, documents, str(tmp_path))
+    assert in_id_order(staged, "text") == originals
+
+
+@pytest.mark.parametrize(("percent", "large"), [(5, False), (10, True)])
+def test_exactly_the_lines_within_a_share_of_their_length_go(spark, monkeypatch, percent, large):
+    if large:
+        monkeypatch.setattr(relative_join, "_CELL_SEGMENTS", 0)
+        monkeypatch.setattr(relative_join, "_SMALLEST_PASS", 0)
+        monkeypatch.setattr(relative_join, "_PASSES", 2)
+    # Made-up lines, corrupted for the test to just within and just beyond their threshold.
+    chance, lines = random.Random(percent), []
+    for length in [*range(27, 34), *range(56, 64), *range(70, 700, 30)]:
+        line, edits = f"é😀{prose(chance, 300)}"[:length], length * percent // 100
+        lines += [line, ("to é " * 200)[:length]]
+        for count in (edits, edits + 1):
+            spoilt = {length * (2 * part + 1) // (2 * count) for part in range(count)}
+            mark = "#" if count == edits else "%"
+            lines.append("".join(mark if at in spoilt else letter for at, letter in enumerate(line)))
+            lines += [edited(chance, line, count), line[count:], line + mark * count]
+    chance.shuffle(lines)
+    lines = [line for line in dict.fromkeys(lines) if "\n" not in line]
+    near = plain.near_by_length(lines, 2, percent)
+    assert len(near - plain.near_by_length(lines, 2, 0)) > 30
+    cleaned = remove_repeated_lines(numbered(spark, lines), edit_percent=percent, block_size=16)
+    assert in_id_order(cleaned, "n_near_repeats") == [int(line in near) for line in lines]
