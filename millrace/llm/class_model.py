@@ -93,7 +93,9 @@ def train_and_score(
     """
     texts = _texts(documents, held_out, id_column, text_column)
     training = texts.where("NOT held_out").select("text")
-    lexicon = cluster_words(training, settings.classes, settings.leading_words, settings.min_count)
+    lexicon = cluster_words(
+        training, settings.classes, settings.leading_words, settings.min_count, settings.broadcast_words
+    )
     classified = _classify(texts, lexicon, settings)
     ngrams = _count_ngrams(classified.where("NOT held_out"), settings.classes, settings.order)
     model = ClassModel(lexicon, _interpolated(ngrams), settings)

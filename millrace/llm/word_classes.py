@@ -4,31 +4,28 @@ An exchange step moves a word to the class that makes the corpus most likely. Th
 much of the text, and each of their moves changes what is best for the others. They are exchanged one after
 another until none moves, on their exact bigram counts over the whole corpus. That matrix has a fixed size.
 
-Each remaining word is too small a part of any class to matter to the others, so all of them take their step
-at once, as a Spark job (Uszkoreit and Brants, 2008). The vocabulary has no limit and stays on the executors.
+Each remaining word is a small part of any class, so they take their steps together, in Spark, until the
+classes settle. Each step sees the current class of every neighbour; the leading words stay where they are.
+The vocabulary has no limit. Its words stay on the executors, and only their classes reach one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import WHITESPACE, Words, WordSplitter, column_slices, numbers_in
+from millrace.llm.batches import WHITESPACE, Words, WordSplitter, map_slices, numbers_in, offsets_of, struct_of
 from millrace.llm.columns import stored
+from millrace.llm.parallel_exchange import END, FIXED_CLASSES, RARE, BigramBlocks, n_log_n
 from millrace.llm.vocabulary import count_cells, count_words, most_frequent
-
-# The end of a text is a class of its own. The other holds unknown words, and those too rare to be placed.
-END, RARE = 0, 1
-FIXED_CLASSES = 2
+from millrace.operators.skew import lookup_join
+from millrace.storage import temporary_scratch
 
 _SPLITTER = WordSplitter(WHITESPACE)
-# Gains are whole numbers of this unit, so that their sums do not depend on the order of the terms.
-_GAIN_UNIT = 2.0**-12
 
 
 def tokens_of(texts: pa.Array) -> Words:
@@ -36,7 +33,9 @@ def tokens_of(texts: pa.Array) -> Words:
     return _SPLITTER.split(texts, end_marks=True)
 
 
-def cluster_words(texts: DataFrame, classes: int, leading_words: int, min_count: int) -> DataFrame:
+def cluster_words(
+    texts: DataFrame, classes: int, leading_words: int, min_count: int, broadcast_words: int
+) -> DataFrame:
     """Every `word` of a column of binary texts with its `count` and its `word_class`, stored."""
     counted = count_words(texts, lambda slices: (tokens_of(piece).values for piece in slices))
     frequent = most_frequent(counted.where(F.length("word") > 0), leading_words).toArrow()
@@ -45,11 +44,23 @@ def cluster_words(texts: DataFrame, classes: int, leading_words: int, min_count:
     bigrams = _count_bigrams(texts, leaders)
     assigned = exchange(bigrams, classes)
 
-    columns = {"word": leaders.cast(pa.binary()), "count": bigrams.sum(axis=0), "word_class": assigned}
-    placed = pa.table(columns).filter((np.arange(len(leaders)) != RARE) & (columns["count"] > 0))
-    contexts = _count_contexts(texts, leaders, assigned, classes)
-    others = _exchange_at_once(contexts, _class_bigrams(bigrams, assigned, classes), min_count)
-    return stored(others.unionByName(texts.sparkSession.createDataFrame(placed, others.schema)))
+    listed = pa.table({"word": leaders.cast(pa.binary()), "number": assigned.astype(np.int32)})
+    marked = counted.join(F.broadcast(texts.sparkSession.createDataFrame(listed)), "word", "left")
+    leading, others = marked.where("number IS NOT NULL"), marked.where("number IS NULL").drop("number")
+    movable, words, tokens = _numbered(others.where(F.col("count") >= min_count), classes)
+    numbered, settled = leading.unionByName(movable), np.arange(classes)
+    if words:
+        with temporary_scratch():
+            sequences = _sequences(texts, numbered, broadcast_words)
+            settled = BigramBlocks(sequences, _corrected, classes, words, tokens).exchange()
+    shared = texts.sparkSession.sparkContext.broadcast(settled)
+
+    def classes_of(numbers: pa.Array) -> pa.Array:
+        return pa.array(shared.value[numbers.to_numpy()].astype(np.int64))
+
+    placed = numbered.withColumn("word_class", map_slices(F.col("number"), lambda: classes_of, "bigint"))
+    rare = others.where(F.col("count") < min_count).withColumn("word_class", F.lit(RARE))
+    return stored(placed.drop("number").unionByName(rare))
 
 
 def _count_bigrams(texts: DataFrame, leaders: pa.Array) -> np.ndarray:
@@ -68,10 +79,6 @@ def _class_bigrams(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> n
     return membership.T @ bigrams @ membership
 
 
-def _n_log_n(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
-
-
 def exchange(bigrams: np.ndarray, classes: int) -> np.ndarray:
     """A class for each word of a bigram matrix, such that no single move makes the bigrams more likely.
 
@@ -105,65 +112,63 @@ def _add_word(pairs: np.ndarray, to: int, after: np.ndarray, before: np.ndarray,
 
 def _gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: int) -> np.ndarray:
     """What each class adds to the log-likelihood by taking in a word with these neighbours."""
-    now, within, sizes = _n_log_n(pairs), pairs.diagonal(), pairs.sum(axis=1) + before
-    in_rows, in_columns = _n_log_n(pairs + after) - now, _n_log_n(pairs + before[:, None]) - now
+    now, within, sizes = n_log_n(pairs), pairs.diagonal(), pairs.sum(axis=1) + before
+    in_rows, in_columns = n_log_n(pairs + after) - now, n_log_n(pairs + before[:, None]) - now
     between = in_rows.sum(axis=1) - in_rows.diagonal() + in_columns.sum(axis=0) - in_columns.diagonal()
-    inside = _n_log_n(within + after + before + doubled) - now.diagonal()
-    return between + inside - 2 * (_n_log_n(sizes + after.sum() + doubled) - _n_log_n(sizes))
-
-
-def _count_contexts(texts: DataFrame, leaders: pa.Array, assigned: np.ndarray, classes: int) -> DataFrame:
-    """For each slice and other `word` in it, the classes before and after it (`contexts`), with `counts`."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in column_slices(batches):
-            tokens = tokens_of(piece).values
-            token_classes = assigned[numbers_in(leaders, tokens, missing=RARE)]
-            at = np.flatnonzero(token_classes == RARE)
-            words = tokens.take(at).dictionary_encode()
-            first = words.indices.to_numpy().astype(np.int64) * 2 * classes
-            sides = [first + token_classes[at - 1], first + classes + token_classes[at + 1]]
-            cells, counts = np.unique(np.concatenate(sides), return_counts=True)
-            bounds = np.searchsorted(cells, np.arange(len(words.dictionary) + 1) * 2 * classes)
-            yield pa.record_batch(
-                {
-                    "word": words.dictionary.cast(pa.binary()),
-                    "contexts": pa.ListArray.from_arrays(bounds, (cells % (2 * classes)).astype(np.int16)),
-                    "counts": pa.ListArray.from_arrays(bounds, counts.astype(np.int32)),
-                }
-            )
-
-    return texts.mapInArrow(count, "word binary, contexts array<smallint>, counts array<int>")
-
-
-def _exchange_at_once(contexts: DataFrame, pairs: np.ndarray, min_count: int) -> DataFrame:
-    """Move every word with `min_count` occurrences from the rare class to the one that gains most.
-
-    For a word that is small beside the classes, the gain is the log-probability of its neighbours under the
-    class. That is a sum over rows, so a word's rows are streamed and never held together.
-    """
-    classes = len(pairs)
-    smoothed = np.concatenate([pairs, pairs.T])[:, FIXED_CLASSES:] + 0.5
-    weights = np.rint(np.log(2 * smoothed / smoothed.sum(axis=0)) / _GAIN_UNIT)
-
-    def placed(words: pa.Array, neighbours: np.ndarray) -> pa.RecordBatch:
-        counts = (neighbours.sum(axis=1) / 2).astype(np.int64)
-        best = np.where(counts >= min_count, FIXED_CLASSES + np.argmax(neighbours @ weights, axis=1), RARE)
-        return pa.record_batch({"word": words, "count": counts, "word_class": best})
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last word of a batch may go on in the next.
-        open_word, open_neighbours = pa.array([], pa.binary()), np.zeros((0, 2 * classes))
-        for batch in batches:
-            words = pa.concat_arrays([open_word, batch["word"].cast(pa.binary())]).dictionary_encode()
-            rows = words.indices[len(open_word) :].take(pc.list_parent_indices(batch["contexts"])).to_numpy()
-            neighbours = np.zeros((len(words.dictionary), 2 * classes))
-            neighbours[: len(open_word)] = open_neighbours
-            cells = rows.astype(np.int64) * 2 * classes + batch["contexts"].flatten().to_numpy()
-            np.add.at(neighbours.ravel(), cells, batch["counts"].flatten().to_numpy().astype(float))
-            yield placed(words.dictionary[:-1], neighbours[:-1])
-            open_word, open_neighbours = words.dictionary[-1:], neighbours[-1:]
-        yield placed(open_word, open_neighbours)
-
-    by_word = contexts.repartition("word").sortWithinPartitions("word")
-    return by_word.mapInArrow(place, "word binary, count bigint, word_class bigint")
+    inside = n_log_n(within + after + before + doubled) - now.diagonal()
+    return between + inside - 2 * (n_log_n(sizes + after.sum() + doubled) - n_log_n(sizes))
+
+
+def _numbered(words: DataFrame, first: int) -> tuple[DataFrame, int, int]:
+    """The words with a gapless `number` by falling count, how many they are, and their total count."""
+    ranked = stored(words.orderBy(F.desc("count"), "word").withColumn("id", F.monotonically_increasing_id()))
+    part = F.shiftright("id", 33).cast("int")
+    parts = ranked.groupBy(part).agg(F.count("*"), F.sum("count")).collect()
+    sizes = {number: size for number, size, _ in parts}
+    starts = offsets_of(np.array([sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)]))
+    number = F.lit(starts.tolist())[part] + F.col("id") % (1 << 33) + first
+    numbered = ranked.select("word", "count", number.cast("int").alias("number"))
+    return numbered, int(starts[-1]), sum(tokens for *_, tokens in parts)
+
+
+def _sequences(texts: DataFrame, numbered: DataFrame, broadcast_words: int) -> DataFrame:
+    """For each text, the `numbers` of its tokens, and `corrections` for the words that were not broadcast."""
+    frequent = most_frequent(numbered, broadcast_words).toArrow()
+    words = frequent["word"].cast(pa.large_binary()).combine_chunks()
+    numbers = np.append(frequent["number"].to_numpy(), RARE).astype(np.int32)
+    shared = texts.sparkSession.sparkContext.broadcast((words, numbers))
+
+    layout = "numbers binary, others array<struct<at int, word binary>>"
+    found = map_slices(texts[0], lambda: partial(_look_up, *shared.value), layout)
+    row = F.monotonically_increasing_id().alias("row")
+    partly = stored(texts.select(found.alias("found")).select(row, "found.*"))
+    joined = lookup_join(partly.select("row", F.inline("others")), numbered.drop("count"), ["word"])
+    rest = stored(joined.groupBy("row").agg(F.collect_list(F.struct("at", "number")).alias("corrections")))
+    corrections = F.coalesce("corrections", F.array()).alias("corrections")
+    return partly.join(rest, "row", "left").select(F.struct("numbers", corrections).alias("sequence"))
+
+
+def _look_up(words: pa.Array, numbers: np.ndarray, texts: pa.Array) -> pa.Array:
+    tokens, bounds = tokens_of(texts)
+    places = numbers_in(words, tokens, missing=len(words))
+    found, missing = numbers[places], np.flatnonzero(places == len(words))
+    found[bounds[1:] - 1] = END
+    missing_bounds = np.searchsorted(missing, bounds)
+    at = missing - np.repeat(bounds[:-1], np.diff(missing_bounds))
+    others = struct_of(at=at.astype(np.int32), word=tokens.take(missing).cast(pa.binary()))
+    buffers = [None, pa.py_buffer((found.itemsize * bounds).astype(np.int32)), pa.py_buffer(found)]
+    return struct_of(
+        numbers=pa.Array.from_buffers(pa.binary(), len(texts), buffers),
+        others=pa.ListArray.from_arrays(missing_bounds, others),
+    )
+
+
+def _corrected(sequences: pa.StructArray) -> np.ndarray:
+    """The token numbers of some `_sequences`, one text after the other."""
+    packed, corrections = sequences.flatten()
+    texts = packed.to_pylist()
+    numbers = np.frombuffer(bytearray().join(texts), np.int32)
+    starts = offsets_of(np.array([len(text) for text in texts]))[:-1] // numbers.itemsize
+    at, corrected = (field.to_numpy() for field in corrections.flatten().flatten())
+    numbers[np.repeat(starts, corrections.value_lengths().to_numpy()) + at] = corrected
+    return numbers

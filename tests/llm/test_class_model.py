@@ -69,6 +69,19 @@ def test_frequent_and_infrequent_words_find_their_part_of_speech(trained):
     )
 
 
+def test_a_language_without_leading_words_finds_its_parts_of_speech(spark):
+    # A made-up language, all of whose words are rarer than the leading ones.
+    chance, parts = random.Random(2), ("artikel", "nomen", "zeitwort")
+    foreign = [" ".join(f"{part}{chance.randrange(40)}" for part in parts * 8) for _ in range(60)]
+    model, _ = train_and_score(numbered(spark, _texts() + foreign), F.lit(False), SETTINGS)
+    classes = defaultdict(Counter)
+    for word, _, word_class in model.lexicon.where("count >= 3").collect():
+        classes[word.decode().rstrip("0123456789")][word_class] += 1
+    winners = [classes[part].most_common(1)[0] for part in parts]
+    assert len({word_class for word_class, _ in winners}) == 3
+    assert all(words >= 36 for _, words in winners)
+
+
 def test_scores_are_smoothed_transitions_times_emissions(trained):
     model, scores = trained
     documents = [[*plain.words(text), ""] for text in _texts()]
