@@ -111,11 +111,15 @@ def produce_text(
     separator: str = ",",
     plain_text: bool = False,
     load: str | None = None,
+    keep_order: bool = True,
 ) -> Report:
     """Send any lines as messages with an optional key and a client header, by key_hash or round_robin.
 
     A key is what stands before the first separator, if there is one. Only a null line is refused. Round robin
     deals the lines in turn, from partition 0. A folder keeps each line's id beside its message.
+
+    To `keep_order` on a broker, one task sends all of a key, or by round robin all of a partition. Without
+    it, all tasks send, and lines reach the same partitions in any order.
     """
     if partitioner not in PARTITIONERS:
         raise ValueError(f"the partitioner must be one of {', '.join(PARTITIONERS)}")
@@ -125,7 +129,7 @@ def produce_text(
     if partitioner == "round_robin":
         numbered = OrderedGroups(messages, ["topic"], ["line_id"]).scan(messages, number=row_number())
         messages = numbered.withColumn(TO_PARTITION, ((F.col("number") - 1) % partitions).cast("int"))
-    delivered = log.append(messages, load, order=["line_id"])
+    delivered = log.append(messages, load, order=["line_id"], keep_order=keep_order)
     return {"delivered": delivered, "refused": lines.where("line_text IS NULL").count()}
 
 
