@@ -130,3 +130,44 @@ def test_exactly_the_lines_within_a_share_of_their_length_go(spark, monkeypatch,
     assert len(near - plain.near_by_length(lines, 2, 0)) > 30
     cleaned = remove_repeated_lines(numbered(spark, lines), edit_percent=percent, block_size=16)
     assert in_id_order(cleaned, "n_near_repeats") == [int(line in near) for line in lines]
+
+
+def _shuffled_rows(spark) -> int:
+    """The rows that the stages of this thread's job group wrote to shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = tracker.getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id"))
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    known = (stage for stage in stages if tracker.getStageInfo(stage))
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
+@pytest.fixture
+def job_group(spark, request):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", request.node.name)
+    yield
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_large_cells_shuffle_fewer_rows_than_characters(spark_at_scale, monkeypatch, job_group):
+    monkeypatch.setattr(relative_join, "_CELL_SEGMENTS", 0)
+    monkeypatch.setattr(relative_join, "_ROW_WORDS", 64, raising=False)
+    # Made-up paragraphs, some of them repeated with typos for the test.
+    chance = random.Random(8)
+    originals = [prose(chance, 50) for _ in range(400)]
+    lines = originals + [edited(chance, line, 12) for line in originals[:20]]
+    cleaned = remove_repeated_lines(numbered(spark_at_scale, lines), edit_percent=5)
+    assert in_id_order(cleaned, "n_near_repeats") == [0] * 400 + [1] * 20
+    assert 0 < _shuffled_rows(spark_at_scale) < sum(map(len, lines)) / 2
+
+
+def test_the_pairs_of_a_family_of_variants_are_not_shuffled(spark, job_group):
+    # Made-up lines, most of which end too differently to be repeats.
+    chance = random.Random(9)
+    start = prose(chance, 30)[:87]
+    lines = [f"{start} {chance.randrange(10**10):010d}" for _ in range(1200)]
+    near = plain.near_by_length(lines, 2, 5)
+    assert 100 < len(near) < 700
+    cleaned = remove_repeated_lines(numbered(spark, lines), edit_percent=5)
+    assert in_id_order(cleaned, "n_near_repeats") == [int(line in near) for line in lines]
+    assert 0 < _shuffled_rows(spark) < 150 * len(lines)
