@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,10 +12,10 @@ from pyspark.errors import PySparkException
 import corpus_pipeline
 from millrace.llm.columns import stored
 from millrace.llm.queries import BENCHMARK, DOCUMENTS
-from millrace.storage import scratch
+from millrace.storage import CHECKPOINT_SETTING, scratch
 from tests.llm import plain
-from tests.llm.corpus import long_text, prose
-from tests.support import add_file, assert_same_rows, rows_of
+from tests.llm.corpus import long_text, numbered, prose
+from tests.support import add_file, assert_same_rows, plan_of, rows_of
 
 
 def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, tmp_path):
@@ -71,3 +73,19 @@ def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, tmp_path, monke
         corpus_pipeline.run_into(*arguments)
     assert_same_rows(corpus_pipeline.run_into(*arguments), zip(range(0, documents, 2)))
     assert calls == ["even", "ids", "ids"] and not intermediates[0].exists()
+
+
+def test_line_dedup_leaves_only_its_verdicts_for_later_stages(spark):
+    root, chance = Path(spark.conf.get(CHECKPOINT_SETTING)), random.Random(2)
+    texts, before = [prose(chance, 200) for _ in range(200)], set(root.glob("millrace-*"))
+    kept = corpus_pipeline.deduplicate_lines(spark, numbered(spark, [*texts, texts[0][9:]]), "")
+    assert_same_rows(kept, enumerate(texts))
+    left = [file for folder in set(root.glob("millrace-*")) - before for file in folder.rglob("*.parquet")]
+    assert len({file.parent for file in left}) == 1
+    assert sum(file.stat().st_size for file in left) < sum(map(len, texts)) / 10
+
+
+def test_near_dedup_shuffles_the_texts_once(spark_at_scale):
+    kept = corpus_pipeline.deduplicate_documents(spark_at_scale, numbered(spark_at_scale, ["a b", "A b"]), "")
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: .*(?:text|first)#.*#", plan_of(kept))) == 1
+    assert_same_rows(kept, [(0, "a b")])
