@@ -9,8 +9,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from millrace.llm import bpe
 from millrace.llm.batches import blocks
 from millrace.llm.bpe import BytePairCodec
 from millrace.llm.byte_pairs import WordCutter, parse_tokenizer
@@ -74,6 +76,20 @@ def test_the_lexicon_changes_no_id_and_decoding_gives_the_text_back(spark, codec
     assert in_id_order(coded, "token_ids", "decoded_text") == expected
 
 
+def test_the_lexicon_is_compiled_on_an_executor(spark, codec, monkeypatch):
+    def in_a_task(entries):
+        if TaskContext.get() is None:
+            raise MemoryError("the words were brought to the session's own process")
+        return compile_transducer(entries)
+
+    monkeypatch.setattr(bpe, "compile_transducer", in_a_task)
+    path = codec.compile_lexicon(numbered(spark, ["one two two", "one three"]), words=2)
+    lexicon = Transducer(Path(path.removeprefix("file:")).read_bytes())
+    known, ids = lexicon.look_up(pa.array([b"one", b" two", b" three"], pa.large_binary()))
+    assert known.tolist() == [True, True, False]
+    assert ids.to_pylist() == [plain.byte_pair_ids("one"), plain.byte_pair_ids(" two"), []]
+
+
 def test_odd_ids_decode_as_in_the_library(spark, codec):
     chance = random.Random(2)
     lists = [[chance.randrange(chance.choice([300, 51_000])) for _ in range(12)] for _ in range(300)]
