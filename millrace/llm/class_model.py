@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import map_slices, numbers_in, offsets_of, struct_of
-from millrace.llm.columns import stored, text_of
+from millrace.llm.columns import keeping, stored, text_of
 from millrace.llm.vocabulary import count_cells, most_frequent
 from millrace.llm.word_classes import END, FIXED_CLASSES, RARE, cluster_words, tokens_of
 from millrace.operators.skew import lookup_join
@@ -122,8 +122,13 @@ def _classify(texts: DataFrame, lexicon: DataFrame, settings: ModelSettings) ->
     layout = "classes binary, n_known bigint, log_counts double, others array<struct<at int, word binary>>"
     found = map_slices(F.col("text"), lambda: partial(_look_up, *shared.value), layout)
     row = F.monotonically_increasing_id().alias("row")
-    partly = stored(texts.withColumn("found", found).select("id", "held_out", row, "found.*"))
+    with keeping(texts.sparkSession) as keep:
+        partly = stored(texts.withColumn("found", found).select("id", "held_out", row, "found.*"))
+        return keep(_completed(partly, lexicon))
 
+
+def _completed(partly: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Classified texts with what the lexicon says of their `others`, the words that were not broadcast."""
     joined = lookup_join(partly.select("row", F.inline("others")), lexicon, ["word"])
     correction = F.col("at").cast("bigint") * _MOST_CLASSES + F.col("word_class")
     moved = F.when(F.col("word_class") != RARE, correction).alias("correction")
@@ -133,14 +138,13 @@ def _classify(texts: DataFrame, lexicon: DataFrame, settings: ModelSettings) ->
         F.sum(F.log10(F.col("count") + 1)).alias("more_log_counts"),
         F.collect_list("correction").alias("corrections"),
     )
-    completed = partly.join(rest, "row", "left").select(
+    return partly.join(stored(rest), "row", "left").select(
         "id",
         "held_out",
         (F.col("n_known") + F.zeroifnull("more_known")).alias("n_known"),
         (F.col("log_counts") + F.zeroifnull("more_log_counts")).alias("log_counts"),
         F.struct("classes", F.coalesce("corrections", F.array()).alias("corrections")).alias("sequence"),
     )
-    return stored(completed)
 
 
 def _look_up(words: pa.Array, classes: np.ndarray, log_counts: np.ndarray, texts: pa.Array) -> pa.Array:

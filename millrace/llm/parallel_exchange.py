@@ -7,7 +7,8 @@ broadcasts the current classes, at one byte a word, and reads the blocks.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -52,35 +53,46 @@ def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(steps), counts
 
 
+class Bigrams(NamedTuple):
+    """Pairs of neighbouring tokens, and what each adds to its count. A weight of -1 takes a pair back."""
+
+    first: np.ndarray
+    second: np.ndarray
+    weight: int = 1
+
+
+BigramsOf = Callable[[pa.Array], Iterable[Bigrams]]
+
+
+def _in_blocks(bigrams: Bigrams, classes: int, blocks: int) -> pa.RecordBatch:
+    """The packed `links` that some bigrams add to each `block`."""
+    first, second = bigrams.first.astype(np.int64), bigrams.second.astype(np.int64)
+    after = (first << 32 | 1 << 31 | second)[(first >= classes) | (second < classes)]
+    before = (second << 32 | first)[second >= classes]
+    keys, counts = np.unique(np.concatenate([after, before]), return_counts=True)
+    homes = ((keys >> 32) % blocks).astype(np.min_scalar_type(blocks))
+    order = np.argsort(homes, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(homes[order])) + 1)
+    links = [_packed(keys[part], bigrams.weight * counts[part]) for part in parts]
+    return pa.record_batch({"block": [int(homes[part[0]]) for part in parts], "links": links})
+
+
 class BigramBlocks:
-    """The bigram counts of a column that `numbers_of` turns into tokens, each text closed by an end.
+    """The bigram counts of some `sources`: columns, each with a function from its slices to bigrams.
 
     `words` may move, and they occur `tokens` times in all.
     """
 
-    def __init__(
-        self,
-        column: DataFrame,
-        numbers_of: Callable[[pa.Array], np.ndarray],
-        classes: int,
-        words: int,
-        tokens: int,
-    ):
-        tasks = shuffle_tasks(column.sparkSession)
+    def __init__(self, sources: list[tuple[DataFrame, BigramsOf]], classes: int, words: int, tokens: int):
+        tasks = shuffle_tasks(sources[0][0].sparkSession)
         blocks = max(tasks, words // _BLOCK_WORDS, tokens // _BLOCK_TOKENS)
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for piece in column_slices(batches, 4 << 20):
-                second = numbers_of(piece).astype(np.int64)
-                first = np.roll(second, 1)
-                after = (first << 32 | 1 << 31 | second)[(first >= classes) | (second < classes)]
-                before = (second << 32 | first)[second >= classes]
-                keys, counts = np.unique(np.concatenate([after, before]), return_counts=True)
-                homes = ((keys >> 32) % blocks).astype(np.min_scalar_type(blocks))
-                order = np.argsort(homes, kind="stable")
-                parts = np.split(order, np.flatnonzero(np.diff(homes[order])) + 1)
-                links = [_packed(keys[part], counts[part]) for part in parts]
-                yield pa.record_batch({"block": [int(homes[part[0]]) for part in parts], "links": links})
+        def counted(column: DataFrame, bigrams_of: BigramsOf) -> DataFrame:
+            def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for piece in column_slices(batches):
+                    yield from (_in_blocks(bigrams, classes, blocks) for bigrams in bigrams_of(piece))
+
+            return column.mapInArrow(count, "block bigint, links binary")
 
         def merge(parts: pa.Table) -> pa.Table:
             keys, counts = map(np.concatenate, zip(*map(_unpacked, parts["links"].to_pylist())))
@@ -88,7 +100,7 @@ class BigramBlocks:
             starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
             return pa.table({"links": [_packed(keys[order[starts]], np.add.reduceat(counts[order], starts))]})
 
-        parts = column.mapInArrow(count, "block bigint, links binary").repartition(tasks, "block")
+        parts = reduce(DataFrame.union, (counted(*source) for source in sources)).repartition(tasks, "block")
         self._stored = stored(parts.groupBy("block").applyInArrow(merge, "links binary"))
         self._classes, self._words, self._tokens = classes, words, tokens
 

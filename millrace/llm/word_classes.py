@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import WHITESPACE, Words, WordSplitter, map_slices, numbers_in, offsets_of, struct_of
-from millrace.llm.columns import stored
-from millrace.llm.parallel_exchange import END, FIXED_CLASSES, RARE, BigramBlocks, n_log_n
+from millrace.llm.columns import keeping, stored
+from millrace.llm.parallel_exchange import END, FIXED_CLASSES, RARE, BigramBlocks, Bigrams, BigramsOf, n_log_n
 from millrace.llm.vocabulary import count_cells, count_words, most_frequent
 from millrace.operators.skew import lookup_join
 from millrace.storage import temporary_scratch
@@ -37,6 +37,13 @@ def cluster_words(
     texts: DataFrame, classes: int, leading_words: int, min_count: int, broadcast_words: int
 ) -> DataFrame:
     """Every `word` of a column of binary texts with its `count` and its `word_class`, stored."""
+    with keeping(texts.sparkSession) as keep:
+        return keep(_clustered(texts, classes, leading_words, min_count, broadcast_words))
+
+
+def _clustered(
+    texts: DataFrame, classes: int, leading_words: int, min_count: int, broadcast_words: int
+) -> DataFrame:
     counted = count_words(texts, lambda slices: (tokens_of(piece).values for piece in slices))
     frequent = most_frequent(counted.where(F.length("word") > 0), leading_words).toArrow()
     # A space is no word. It holds the place of all the words that are not listed.
@@ -51,8 +58,8 @@ def cluster_words(
     numbered, settled = leading.unionByName(movable), np.arange(classes)
     if words:
         with temporary_scratch():
-            sequences = _sequences(texts, numbered, broadcast_words)
-            settled = BigramBlocks(sequences, _corrected, classes, words, tokens).exchange()
+            sources = _bigram_sources(texts, numbered, broadcast_words)
+            settled = BigramBlocks(sources, classes, words, tokens).exchange()
     shared = texts.sparkSession.sparkContext.broadcast(settled)
 
     def classes_of(numbers: pa.Array) -> pa.Array:
@@ -131,44 +138,63 @@ def _numbered(words: DataFrame, first: int) -> tuple[DataFrame, int, int]:
     return numbered, int(starts[-1]), sum(tokens for *_, tokens in parts)
 
 
-def _sequences(texts: DataFrame, numbered: DataFrame, broadcast_words: int) -> DataFrame:
-    """For each text, the `numbers` of its tokens, and `corrections` for the words that were not broadcast."""
+def _bigram_sources(
+    texts: DataFrame, numbered: DataFrame, broadcast_words: int
+) -> list[tuple[DataFrame, BigramsOf]]:
+    """The texts, in which every word that was not broadcast counts as rare, and the corrections for that.
+
+    Only the tokens of those words are stored and shuffled, each with the numbers of its two neighbours.
+    """
     frequent = most_frequent(numbered, broadcast_words).toArrow()
     words = frequent["word"].cast(pa.large_binary()).combine_chunks()
     numbers = np.append(frequent["number"].to_numpy(), RARE).astype(np.int32)
     shared = texts.sparkSession.sparkContext.broadcast((words, numbers))
 
-    layout = "numbers binary, others array<struct<at int, word binary>>"
-    found = map_slices(texts[0], lambda: partial(_look_up, *shared.value), layout)
+    def uncorrected(piece: pa.Array) -> list[Bigrams]:
+        found = _look_up(*shared.value, tokens_of(piece))
+        return [Bigrams(np.roll(found, 1), found)]
+
+    layout = "array<struct<at int, word binary, before int, after int>>"
+    found = map_slices(texts[0], lambda: partial(_others, *shared.value), layout)
     row = F.monotonically_increasing_id().alias("row")
-    partly = stored(texts.select(found.alias("found")).select(row, "found.*"))
-    joined = lookup_join(partly.select("row", F.inline("others")), numbered.drop("count"), ["word"])
-    rest = stored(joined.groupBy("row").agg(F.collect_list(F.struct("at", "number")).alias("corrections")))
-    corrections = F.coalesce("corrections", F.array()).alias("corrections")
-    return partly.join(rest, "row", "left").select(F.struct("numbers", corrections).alias("sequence"))
-
-
-def _look_up(words: pa.Array, numbers: np.ndarray, texts: pa.Array) -> pa.Array:
-    tokens, bounds = tokens_of(texts)
-    places = numbers_in(words, tokens, missing=len(words))
-    found, missing = numbers[places], np.flatnonzero(places == len(words))
-    found[bounds[1:] - 1] = END
-    missing_bounds = np.searchsorted(missing, bounds)
-    at = missing - np.repeat(bounds[:-1], np.diff(missing_bounds))
-    others = struct_of(at=at.astype(np.int32), word=tokens.take(missing).cast(pa.binary()))
-    buffers = [None, pa.py_buffer((found.itemsize * bounds).astype(np.int32)), pa.py_buffer(found)]
-    return struct_of(
-        numbers=pa.Array.from_buffers(pa.binary(), len(texts), buffers),
-        others=pa.ListArray.from_arrays(missing_bounds, others),
+    others = stored(texts.select(found.alias("others")).select(row, "others"))
+    joined = lookup_join(others.select("row", F.inline("others")), numbered.drop("count"), ["word"])
+    in_order = F.sort_array(F.collect_list(F.struct("at", "number", "before", "after"))).alias("tokens")
+    numbered_others = stored(joined.drop("word").repartition("row").groupBy("row").agg(in_order).drop("row"))
+    return [(texts, uncorrected), (numbered_others, _corrections)]
+
+
+def _look_up(words: pa.Array, numbers: np.ndarray, tokens: Words) -> np.ndarray:
+    """The number of each token, which is `RARE` exactly if it is neither one of the words nor an end."""
+    found = numbers[numbers_in(words, tokens.values, missing=len(words))]
+    found[tokens.bounds[1:] - 1] = END
+    return found
+
+
+def _others(words: pa.Array, numbers: np.ndarray, texts: pa.Array) -> pa.Array:
+    """For each text, the tokens that are none of the words, with the numbers `before` and `after` them."""
+    tokens = tokens_of(texts)
+    found = _look_up(words, numbers, tokens)
+    missing = np.flatnonzero(found == RARE)
+    bounds = np.searchsorted(missing, tokens.bounds)
+    others = struct_of(
+        at=(missing - np.repeat(tokens.bounds[:-1], np.diff(bounds))).astype(np.int32),
+        word=tokens.values.take(missing).cast(pa.binary()),
+        before=found[missing - 1],
+        after=found[missing + 1],
     )
+    return pa.ListArray.from_arrays(bounds, others)
+
+
+def _corrections(texts: pa.ListArray) -> list[Bigrams]:
+    """Take back the bigrams in which some tokens of each text counted as rare, and give their real ones."""
+    at, numbers, before, after = (field.to_numpy() for field in texts.flatten().flatten())
+    follows_one = np.diff(at, prepend=0) == 1
+    follows_one[offsets_of(texts.value_lengths().to_numpy())[:-1]] = False
+    # The bigram of two such tokens is corrected with the second.
+    is_last, rare = ~np.roll(follows_one, -1), np.full_like(numbers, RARE)
 
+    def around(earlier: np.ndarray, own: np.ndarray, weight: int) -> Bigrams:
+        return Bigrams(np.append(earlier, own[is_last]), np.append(own, after[is_last]), weight)
 
-def _corrected(sequences: pa.StructArray) -> np.ndarray:
-    """The token numbers of some `_sequences`, one text after the other."""
-    packed, corrections = sequences.flatten()
-    texts = packed.to_pylist()
-    numbers = np.frombuffer(bytearray().join(texts), np.int32)
-    starts = offsets_of(np.array([len(text) for text in texts]))[:-1] // numbers.itemsize
-    at, corrected = (field.to_numpy() for field in corrections.flatten().flatten())
-    numbers[np.repeat(starts, corrections.value_lengths().to_numpy()) + at] = corrected
-    return numbers
+    return [around(before, rare, -1), around(np.where(follows_one, np.roll(numbers, 1), before), numbers, 1)]

@@ -6,16 +6,18 @@ import math
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm.class_model import ModelSettings, train_and_score
-from millrace.llm.word_classes import END, FIXED_CLASSES, RARE, exchange
+from millrace.llm.word_classes import END, FIXED_CLASSES, RARE, cluster_words, exchange
+from millrace.storage import CHECKPOINT_SETTING
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, TEXTS, in_id_order, long_text, numbered
-from tests.support import frame
+from tests.support import assert_same_rows, frame, rows_of
 
 SETTINGS = ModelSettings(classes=5, leading_words=18, broadcast_words=25)
 PARTS_OF_SPEECH = ("article", "noun", "verb")
@@ -138,3 +140,30 @@ def test_without_training_rows_nothing_is_known(spark):
     first, second = scores.collect()
     assert first == second and first[:6] == (None, True, 3, 0, 0, 0.0)
     assert first.perplexity == pytest.approx(SETTINGS.classes)
+
+
+def _shuffled_bytes(spark) -> int:
+    """What the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def test_only_the_tokens_that_were_not_broadcast_are_shuffled(spark_at_scale):
+    # Made-up texts of a few frequent words, with infrequent ones at both ends and side by side.
+    chance, frequent, infrequent = random.Random(3), "abcdefghijklmnopqrst", [f"w{n}" for n in range(30)]
+    parts = ((infrequent, 3), (frequent, 10_000), (infrequent, 1), (frequent, 10_000), (infrequent, 2))
+    tokens = [[word for words, size in parts for word in chance.choices(words, k=size)] for _ in range(20)]
+    texts = numbered(spark_at_scale, map(" ".join, tokens)).select(F.col("text").cast("binary"))
+    before = _shuffled_bytes(spark_at_scale)
+    lexicon = cluster_words(texts, classes=8, leading_words=10, min_count=3, broadcast_words=20)
+    assert 0 < _shuffled_bytes(spark_at_scale) - before < sum(map(len, tokens)) / 2
+    assert_same_rows(lexicon, rows_of(cluster_words(texts, 8, 10, 3, broadcast_words=100)))
+
+
+def test_training_leaves_only_the_lexicon_and_the_classified_texts(spark):
+    root = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(root.glob("millrace-*"))
+    _, scores = train_and_score(numbered(spark, ["a b", "b c"]), F.lit(False), SETTINGS)
+    assert in_id_order(scores, "n_known") == [3, 3]
+    assert len(set(root.glob("millrace-*")) - before) == 2
