@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from millrace.llm import queries, relative_join
-from millrace.llm.edit_distance import edit_distance, may_be_within, sketch
+from millrace.llm.edit_distance import edit_distance, is_within, may_be_within, sketch
 from millrace.llm.line_dedup import remove_repeated_lines
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, TEXTS, edited, in_id_order, long_text, numbered, prose
@@ -132,6 +132,25 @@ def test_exactly_the_lines_within_a_share_of_their_length_go(spark, monkeypatch,
     assert in_id_order(cleaned, "n_near_repeats") == [int(line in near) for line in lines]
 
 
+def test_a_line_that_shares_one_phrase_each_with_many_others_is_compared_with_none(spark, monkeypatch):
+    # Made-up lines of random letters. Each patchwork takes one tenth each from ten originals of its own.
+    chance = random.Random(10)
+    originals = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=200)) for _ in range(100)]
+    patchworks = [
+        "".join(originals[first + part][20 * part : 20 * part + 20] for part in range(10))
+        for first in range(0, 100, 10)
+    ]
+
+    def guarded(line, other, threshold):
+        refusal = F.raise_error("a patchwork was compared")
+        return F.when(line.isin(patchworks), refusal).otherwise(is_within(line, other, threshold))
+
+    monkeypatch.setattr(relative_join, "is_within", guarded)
+    lines = [*originals, *patchworks, edited(chance, originals[0], 8)]
+    cleaned = remove_repeated_lines(numbered(spark, lines), edit_percent=5)
+    assert in_id_order(cleaned, "n_near_repeats") == [0] * 110 + [1]
+
+
 def _shuffled_rows(spark) -> int:
     """The rows that the stages of this thread's job group wrote to shuffles."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
