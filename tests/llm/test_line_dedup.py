@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from millrace.llm import queries, relative_join
+from millrace.llm import line_dedup, queries, relative_join
+from millrace.llm.columns import identity, stored
 from millrace.llm.edit_distance import edit_distance, is_within, may_be_within, sketch
 from millrace.llm.line_dedup import remove_repeated_lines
 from tests.llm import plain
@@ -151,14 +152,19 @@ def test_a_line_that_shares_one_phrase_each_with_many_others_is_compared_with_no
     assert in_id_order(cleaned, "n_near_repeats") == [0] * 110 + [1]
 
 
-def _shuffled_rows(spark) -> int:
-    """The rows that the stages of this thread's job group wrote to shuffles."""
+def _stages(spark) -> list:
+    """The measures of the stages of this thread's job group."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
     jobs = tracker.getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id"))
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
     known = (stage for stage in stages if tracker.getStageInfo(stage))
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
+
+
+def _shuffled_rows(spark) -> int:
+    """The rows that the stages of this thread's job group wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark))
 
 
 @pytest.fixture
@@ -190,3 +196,54 @@ def test_the_pairs_of_a_family_of_variants_are_not_shuffled(spark, job_group):
     cleaned = remove_repeated_lines(numbered(spark, lines), edit_percent=5)
     assert in_id_order(cleaned, "n_near_repeats") == [int(line in near) for line in lines]
     assert 0 < _shuffled_rows(spark) < 150 * len(lines)
+
+
+def test_a_threshold_that_differs_by_row_is_held_exactly(spark):
+    chance, pairs = random.Random(11), [(None, "a" * 50), ("a" * 50, None)]
+    for _ in range(1500):
+        alphabet = chance.choice(["a", "ab", "ab é😀\0", "abcdefghijklmnopqrstuvwxyz"])
+        text = "".join(chance.choices(alphabet, k=chance.choice([0, 1, 3, 15, 16, 17, 33, 70, 300])))
+        pairs.append((text, edited(chance, text[chance.randrange(3) :], chance.randrange(16))))
+    distance = F.coalesce(F.levenshtein("a", "b"), F.lit(1))
+    thresholds = F.explode(F.sequence(F.lit(0), distance + 1)).alias("threshold")
+    rows = frame(spark, "a string, b string", pairs).select("*", thresholds)
+    found = is_within(F.col("a"), F.col("b"), F.col("threshold"))
+    assert rows_of(rows.where(~found.eqNullSafe(F.levenshtein("a", "b") <= F.col("threshold")))) == []
+
+
+def test_comparing_long_lines_does_not_take_time_with_the_square_of_their_length(spark, job_group):
+    # A made-up line, corrupted for the test from its start to its end.
+    line = long_text(40_000).replace("\n", " ")[:100_000]
+    close = f"#{line[:50_000]}#{line[50_000:]}#"
+    distant = "#".join(line[at : at + 99] for at in range(0, len(line), 100))
+    pairs = frame(spark, "a string, b string", [(line, close), (line, distant)]).repartition(1)
+    found = pairs.select(F.length("b"), is_within(F.col("a"), F.col("b"), F.lit(200)))
+    assert_same_rows(found, [(100_003, True), (99_999, False)])
+    assert 0 < sum(stage.executorCpuTime() for stage in _stages(spark)) < 3e9
+
+
+def test_the_texts_are_shuffled_once_to_fetch_their_lines(spark_at_scale, job_group):
+    # Made-up lines of random letters, which a shuffle cannot compress.
+    chance = random.Random(12)
+    lines = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=5000)) for _ in range(100)]
+    texts = numbered(spark_at_scale, lines).select(identity("doc_id", "text").alias("document"), "text")
+    fetched = line_dedup._with_lines(stored(line_dedup._ranked_lines(texts)), texts, ["length"])
+    assert_same_rows(fetched, [(5000, line) for line in lines])
+    shuffled = sum(stage.shuffleWriteBytes() for stage in _stages(spark_at_scale))
+    assert 0 < shuffled < 1.5 * sum(map(len, lines))
+
+
+def test_characters_of_several_bytes_count_once_and_differ_by_all_of_them(spark):
+    # Made-up lines, corrupted for the test. The characters of the three alphabets end in the same bytes.
+    chance, lines = random.Random(13), []
+    for length in (60, 130, 400):
+        numbers, edits = chance.choices(range(16), k=length), length // 20
+        for first in (0x430, 0x4E30, 0x1F630):
+            line = "".join(chr(first + number) for number in numbers)
+            too_far = line[: -edits - 1] + "#" * (edits + 1)
+            dotted = "".join("." if at % 20 == 19 else letter for at, letter in enumerate(line))
+            lines += [line, dotted, "%" * edits + line, too_far]
+    near = plain.near_by_length(lines, 2, 5)
+    assert len(near) == 18
+    cleaned = remove_repeated_lines(numbered(spark, lines), edit_percent=5)
+    assert in_id_order(cleaned, "n_near_repeats") == [int(line in near) for line in lines]
