@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -12,6 +13,7 @@ from millrace.llm import line_dedup, queries, relative_join
 from millrace.llm.columns import identity, stored
 from millrace.llm.edit_distance import edit_distance, is_within, may_be_within, sketch
 from millrace.llm.line_dedup import remove_repeated_lines
+from millrace.operators.skew import SharedSample
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, TEXTS, edited, in_id_order, long_text, numbered, prose
 from tests.support import add_file, assert_same_rows, frame, rows_of
@@ -247,3 +249,53 @@ def test_characters_of_several_bytes_count_once_and_differ_by_all_of_them(spark)
     assert len(near) == 18
     cleaned = remove_repeated_lines(numbered(spark, lines), edit_percent=5)
     assert in_id_order(cleaned, "n_near_repeats") == [int(line in near) for line in lines]
+
+
+def test_only_the_lines_to_be_compared_are_shuffled_to_fetch_them(spark_at_scale, job_group):
+    # Made-up lines of random letters, which a shuffle cannot compress.
+    chance = random.Random(14)
+    rows = [(rank, "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=2000))) for rank in range(500)]
+    lines = stored(frame(spark_at_scale, "rank bigint, line string", rows))
+    ranks = frame(spark_at_scale, "rank bigint", [(rank,) for rank, _ in rows[::21]])
+    assert_same_rows(relative_join._named(lines, ranks), rows[::21])
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in _stages(spark_at_scale)) < 500 * 2000 / 5
+
+
+def test_ranks_that_share_a_bit_fetch_only_their_own_lines(spark, monkeypatch):
+    monkeypatch.setattr(relative_join, "_RANK_WORDS", 1)
+    lines = spark.range(400, numPartitions=2).select(F.monotonically_increasing_id().alias("rank"))
+    ranks = [(0,), (63,), (130,), (2**33 + 5,)]
+    assert_same_rows(relative_join._named(lines, frame(spark, "rank bigint", ranks * 2)), ranks)
+
+
+@pytest.mark.parametrize("block_size", [512, 16])
+def test_only_the_hits_of_crowded_buckets_are_shuffled_again(spark_at_scale, job_group, block_size):
+    # A hundred lines hold the same 200 segments. One family wants all of them, and four others the first.
+    columns = ("id div 100 AS bucket", "id % 100 AS rank", "100 AS length", "0 AS left", "0 AS right")
+    hits = stored(spark_at_scale.range(20_000).selectExpr(*columns))
+    families = {99: 200, 10: 1, 20: 1, 30: 1, 40: 1}
+    segment = "struct(100L AS size, bucket AS bucket, 0 AS `offset`)"
+    suspects = frame(spark_at_scale, "rank bigint, required bigint", list(families.items())).selectExpr(
+        *("*", "rank AS family", "100 AS length", "5 AS edits"),
+        f"transform(sequence(0L, required - 1), bucket -> {segment}) AS rarest",
+    )
+    relatives = relative_join._relatives(suspects, hits, SharedSample(hits.select("bucket")), block_size)
+    expected = [(family, rank, 100, count) for family, count in families.items() for rank in range(family)]
+    assert_same_rows(relatives, expected)
+    assert 0 < _shuffled_rows(spark_at_scale) < (1.5 if block_size == 512 else 2.5) * 20_000
+
+
+def test_sieves_are_not_copied_where_the_cells_alone_keep_the_cores_busy(spark, monkeypatch, job_group):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    # Made-up lines of many lengths.
+    chance = random.Random(15)
+    rows = [(length, length, length // 20, chance.randbytes(length)) for length in range(200, 1000, 4)]
+    lines = stored(frame(spark, "rank bigint, length int, edits int, letters binary", rows))
+    classes, shuffled = relative_join._classes(lines, 5).collect(), []
+    segments = relative_join._substrings(relative_join._pieces(lines, classes, own=True), own=True)
+    for cell_segments in (10**9, 0):
+        monkeypatch.setattr(relative_join, "_CELL_SEGMENTS", cell_segments)
+        before = _shuffled_rows(spark)
+        relative_join._hits(relative_join._pieces(lines, classes, own=False), segments, classes)
+        shuffled.append(_shuffled_rows(spark) - before)
+    assert 0 < shuffled[0] == shuffled[1]
